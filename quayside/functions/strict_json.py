@@ -60,6 +60,11 @@ def converted(reader: Reader, convert: Callable[[Column], Column]) -> Reader:
     return lambda document, path: convert(reader(document, path))
 
 
+def if_object(reader: Reader) -> Reader:
+    """What ``reader`` gives for an object, and null for any other value."""
+    return lambda document, path: F.when(is_object(document, path), reader(document, path))
+
+
 def array_of(reader: Reader) -> Reader:
     """An array with every element read by ``reader``."""
 

@@ -7,3 +7,21 @@ None of them may lose a row for being late, so none uses a watermark. What they
 good lies in tables rather than in Spark's state store, and every batch is written so that doing it
 twice gives the same tables as doing it once.
 """
+
+from quayside.streaming.ads import stream_campaign_spend
+from quayside.streaming.events import stream_event_dedup, stream_event_enrich, stream_event_metrics
+from quayside.streaming.league import stream_current_standings
+from quayside.streaming.listings import stream_listings
+from quayside.streaming.prices import stream_price_report
+from quayside.streaming.telemetry import stream_run_health
+
+__all__ = [
+    "stream_campaign_spend",
+    "stream_current_standings",
+    "stream_event_dedup",
+    "stream_event_enrich",
+    "stream_event_metrics",
+    "stream_listings",
+    "stream_price_report",
+    "stream_run_health",
+]
