@@ -1,4 +1,4 @@
-"""Numbers that arrive as text."""
+"""Numbers and dates that arrive as text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,3 +16,8 @@ def coerce_int(text: Column) -> Column:
 def parse_year(text: Column) -> Column:
     """The number in a text of one to four digits, otherwise null."""
     return F.regexp_substr(text, F.lit(r"^[0-9]{1,4}\z")).cast("int")
+
+
+def parse_date(text: Column) -> Column:
+    """A real date in exactly the form yyyy-MM-dd, otherwise null."""
+    return F.when(text.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))

@@ -1,185 +1,124 @@
 """Reading JSON text by a declared schema, without guessing.
 
-``from_json`` is too forgiving for landed payloads: it accepts text after the document, turns a
-number into a string, cannot tell an absent key from a null one, and loses a whole list to one
-mistyped element. Here a document is valid as a whole or not at all, and a value of the wrong type
-is null while its neighbours stay.
+Left to itself, ``from_json`` accepts single quotes and text after the document, and keeps whatever
+it had read before a syntax error. Here a document is valid as a whole or not at all, and a value of
+the wrong type is null while its neighbours stay.
 
-A schema is put together from the readers below::
-
-    TEAM = record(name=("team.name", string), points=("points", integer))
-    with_json(responses, "body", "table", record(teams=("response", array_of(TEAM))))
+A numeric field takes only JSON numbers, but a ``STRING`` field takes any value as its text. Where
+that is too lenient, declare the field ``VARIANT`` and read it with ``string``, ``strings`` and so on.
 """
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Reader = Callable[[Column, str], Column]
-"""Takes a variant and a JSON path into it; gives the value there, or null if it is no such one."""
+Reader = Callable[[Column], Column]
 
-_ROOT = "$"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Parsers stop after the first value. Finding this mark right behind it shows that nothing followed.
 _END_MARK = "end of document 7c1e52b9"
 _EMPTY_VALUES = ("null", '""', "[]", "{}")
 _FALSE_VALUES = ("false", "0", "0.0", "-0.0")
 
 
-def with_json(rows: DataFrame, source: Column | str, name: str, schema: Reader) -> DataFrame:
-    """Add the column ``name``: ``source`` read by ``schema``, or null if it is not valid JSON."""
-    # The parser stops after the first value. A mark behind the text shows that nothing else followed.
-    marked = F.try_parse_json(F.concat(F.lit("["), source, F.lit(f',"{_END_MARK}"]')))
-
-    def read(document: Column) -> Column:
-        return F.when(text(document, "$[1]") == _END_MARK, schema(document, "$[0]"))
-
-    # As the output of a generator, the text is parsed once however many filters use the result.
-    return rows.withColumn(name, F.explode(F.transform(F.array(marked), read)))
-
-
-def record(**fields: tuple[str, Reader]) -> Reader:
-    """A struct. Each field gives its dotted path (empty for the value itself) and its reader."""
-
-    def read(document: Column, path: str) -> Column:
-        values = [
-            reader(document, _beneath(path, step)).alias(name)
-            for name, (step, reader) in fields.items()
-        ]
-        return F.struct(*values)
-
-    return read
-
+def parse(text: Column | str, schema: str, finish: Reader = lambda value: value) -> Column:
+    """``finish`` of the value that ``text`` holds, or null if it is not exactly one JSON value.
 
-def at(step: str, reader: Reader) -> Reader:
-    """The one value at a dotted path."""
-    return lambda document, path: reader(document, _beneath(path, step))
+    A text that fits the schema is read once. Only one that does not is read again, to tell a wrong
+    type from broken syntax.
+    """
+    wrapped = F.concat(F.lit('{"document": {"value": '), text, F.lit(f', "{_END_MARK}": null}}}}'))
+    options = {**_STRICT, "columnNameOfCorruptRecord": "misfit"}
+    attempt = F.from_json(wrapped, f"document MAP<STRING, {schema}>, misfit STRING", options)
 
+    def accept(parsed: Column) -> Column:
+        document = parsed["document"]
+        mark = F.nvl2(parsed["misfit"], _value_behind(text), F.get(F.map_keys(document), 1))
+        return F.when(mark == _END_MARK, finish(document["value"]))
 
-def converted(reader: Reader, convert: Callable[[Column], Column]) -> Reader:
-    """What ``reader`` gives, passed through a column function."""
-    return lambda document, path: convert(reader(document, path))
+    return F.transform(F.array(attempt), accept)[0]
 
 
-def if_object(reader: Reader) -> Reader:
-    """What ``reader`` gives for an object, and null for any other value."""
-    return lambda document, path: F.when(is_object(document, path), reader(document, path))
+def _value_behind(text: Column | str) -> Column:
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_MARK}"]')))
+    return F.try_variant_get(marked, "$[1]", "string")
 
 
-def array_of(reader: Reader) -> Reader:
-    """An array with every element read by ``reader``."""
+def at(value: Column, path: str) -> Column:
+    """The part of a parsed value at a path such as ``$.response[0].league``; null if it is missing."""
+    for name, index in re.findall(r"\.(\w+)|\[(\d+)]", path):
+        value = value[name] if name else F.get(value, int(index))
+    return value
 
-    def read(document: Column, path: str) -> Column:
-        elements = F.try_variant_get(document, path, "array<variant>")
-        return F.transform(elements, lambda element: reader(element, _ROOT))
 
-    return read
+def records(text: Column | str, value: Column, path: str, schema: str) -> Column:
+    """The array of structs at ``path`` of ``value``, which was parsed from ``text``.
 
-
-def entries_of(reader: Reader) -> Reader:
-    """An object as an array of ``(key, value)``, with every value read by ``reader``."""
-
-    def read(document: Column, path: str) -> Column:
-        entries = F.try_variant_get(document, path, "map<string,variant>")
-        return _read_values(entries, reader)
-
-    return read
+    Spark gives up on such an array if one element is no object. It is then read element by element,
+    each by ``schema``.
+    """
+    elements = F.from_json(F.get_json_object(text, path), "ARRAY<STRING>")
+    one_by_one = F.transform(elements, lambda element: F.from_json(element, schema, _STRICT))
+    return F.coalesce(at(value, path), one_by_one)
 
 
-def entries_among(keys: Mapping[str, str], reader: Reader) -> Reader:
-    """Like ``entries_of``, for those of ``keys`` (new name to JSON key) that the object has."""
+def has_key(text: Column | str, value: Column, key: str) -> Column:
+    """Whether the object ``value``, which was parsed from ``text``, has a key, even with a null."""
+    return F.isnotnull(value[key]) | F.array_contains(F.json_object_keys(text), key)
 
-    def read(document: Column, path: str) -> Column:
-        values = F.array(*[variant(document, _beneath(path, key)) for key in keys.values()])
-        entries = F.map_from_arrays(F.lit(list(keys)), values)
-        return _read_values(F.map_filter(entries, lambda _, value: F.isnotnull(value)), reader)
 
-    return read
+def is_array_text(text: Column | str) -> Column:
+    """Whether a text, if it is JSON at all, is an array."""
+    return F.rlike(text, F.lit(r"^\s*\["))
 
 
-def variant(document: Column, path: str) -> Column:
-    """Any value, left untyped."""
-    return document if path == _ROOT else F.try_variant_get(document, path, "variant")
+def is_object_text(text: Column | str) -> Column:
+    """Whether a text, if it is JSON at all, is an object."""
+    return F.rlike(text, F.lit(r"^\s*\{"))
 
 
-def text(document: Column, path: str) -> Column:
-    """Any value as text: a string as it is, a number as its digits."""
-    return F.try_variant_get(document, path, "string")
+def string(variant: Column) -> Column:
+    """A JSON string, and null for anything else. The readers below work likewise."""
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
 
-def string(document: Column, path: str) -> Column:
-    """A JSON string."""
-    return F.when(_kind(document, path) == "STRING", text(document, path))
-
-
-def strings(document: Column, path: str) -> Column:
+def strings(variant: Column) -> Column:
     """An array that holds nothing but strings."""
-    uniform = _kind(document, path).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    elements = F.try_variant_get(document, path, "array<string>")
+    uniform = F.schema_of_variant(variant).isin("ARRAY<STRING>", "ARRAY<VOID>")
+    elements = variant.try_cast("array<string>")
     return F.when(uniform & ~F.exists(elements, F.isnull), elements)
 
 
-def date(document: Column, path: str) -> Column:
-    """A string that is a real date in the form yyyy-MM-dd."""
-    pattern = F.lit(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
-    return F.regexp_substr(text(document, path), pattern).try_cast("date")
-
-
-def number_as(data_type: str) -> Reader:
-    """A JSON number as ``data_type``. Decimals are rounded from the digits as written."""
+def number(variant: Column, data_type: str = "double") -> Column:
+    """A JSON number, if it fits ``data_type``. Decimals are rounded from the digits as written."""
+    is_number = F.left(F.schema_of_variant(variant), F.lit(3)).isin("BIG", "DEC", "DOU")
+    return F.when(is_number, variant.try_cast(data_type))
 
-    def read(document: Column, path: str) -> Column:
-        is_number = F.left(_kind(document, path), F.lit(3)).isin("BIG", "DEC", "DOU")
-        return F.when(is_number, F.try_variant_get(document, path, data_type))
 
-    return read
-
-
-number = number_as("double")
-
-
-def integer(document: Column, path: str) -> Column:
-    """A number that is written without fraction or exponent and fits 32 bits."""
-    return F.when(_kind(document, path) == "BIGINT", F.try_variant_get(document, path, "int"))
-
-
-def whole_number(document: Column, path: str) -> Column:
+def whole_number(variant: Column) -> Column:
     """A number with a whole value that fits 64 bits, however it is written: 1.5e3 is 1500."""
-    exact = number_as("decimal(38,19)")(document, path)
+    exact = number(variant, "decimal(38,19)")
     return F.when(exact % 1 == 0, exact.try_cast("bigint"))
 
 
-def raw(document: Column, path: str) -> Column:
-    """Any value as compact JSON text."""
-    return F.to_json(variant(document, path))
-
-
-def is_present(document: Column, path: str) -> Column:
-    """Whether the key is there, even with a null value."""
-    return F.isnotnull(variant(document, path))
+def entries(variant: Column, reader: Reader) -> Column:
+    """An object as an array of ``(key, value)``, with every value read by ``reader``."""
+    values = variant.try_cast("map<string,variant>")
+    return F.map_entries(F.transform_values(values, lambda _, value: reader(value)))
 
 
-def is_object(document: Column, path: str) -> Column:
-    """Whether the value is an object."""
-    return F.isnotnull(F.try_variant_get(document, path, "struct<>"))
+def has_entries(variant: Column) -> Column:
+    """Whether the value is an object with at least one key."""
+    return F.coalesce(F.to_json(variant).startswith('{"'), F.lit(False))
 
 
-def is_empty(document: Column, path: str) -> Column:
+def is_empty(variant: Column) -> Column:
     """Whether the value is absent, null, or an empty string, array or object."""
-    return F.coalesce(raw(document, path).isin(*_EMPTY_VALUES), F.lit(True))
+    return F.coalesce(F.to_json(variant).isin(*_EMPTY_VALUES), F.lit(True))
 
 
-def is_truthy(document: Column, path: str) -> Column:
+def is_truthy(variant: Column) -> Column:
     """Whether the value is there and is neither empty, false nor zero."""
-    return F.coalesce(~raw(document, path).isin(*_EMPTY_VALUES, *_FALSE_VALUES), F.lit(False))
-
-
-def _beneath(path: str, step: str) -> str:
-    return path + step if not step or step.startswith("[") else f"{path}.{step}"
-
-
-def _kind(document: Column, path: str) -> Column:
-    return F.schema_of_variant(variant(document, path))
-
-
-def _read_values(entries: Column, reader: Reader) -> Column:
-    return F.map_entries(F.transform_values(entries, lambda _, value: reader(value, _ROOT)))
+    return F.coalesce(~F.to_json(variant).isin(*_EMPTY_VALUES, *_FALSE_VALUES), F.lit(False))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.operators.constraints import broken
 from quayside.operators.execution import materialize, together
 from quayside.plans import league, league_landing, league_reports, team_identity
+from quayside.plans.league_formats import FIGURES
 from quayside.session import scratch_folder
 from quayside.sinks.files import overwrite_csv, overwrite_table
 from quayside.sinks.log import AppendLog
@@ -74,11 +75,12 @@ def land_league_payloads(
     replacing = documents.write.mode("overwrite").option("partitionOverwriteMode", "static")
     replacing.partitionBy("source").json(landing)
     lines = spark.read.schema("value STRING, source STRING").text(landing)
-    a, b = (
-        league_landing.parse_documents(lines.where(F.col("source") == source), source)
-        for source in league.SOURCES
-    )
-    return league_landing.summarize(a).union(league_landing.summarize(b))
+
+    def summary(source: str) -> DataFrame:
+        parsed = league_landing.parse_documents(lines.where(F.col("source") == source), source)
+        return league_landing.summarize(parsed, source)
+
+    return summary("league_a").union(summary("league_b"))
 
 
 def league_teams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,7 @@ def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both providers' standings in one typed schema, under canonical names."""
     responses, aliases = _inputs(spark, data_dir)
     standings = league.standings(league.completed_calls(responses, "standings"), aliases)
-    return standings.select(*league.TEAM_KEY, "league", "season", *league.FIGURES, "fetched_at")
+    return standings.select(*league.TEAM_KEY, "league", "season", *FIGURES, "fetched_at")
 
 
 def audit_row_counts(

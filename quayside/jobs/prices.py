@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.functions.strict_json import Reader
 from quayside.operators.constraints import broken, sound
 from quayside.operators.execution import materialize, shuffle_width, spread, together
 from quayside.operators.joins import matching, not_matching
@@ -32,7 +31,7 @@ def price_report(
     the reason, in ``price_rejects``. No tickers, dates or currencies given means all of them.
     """
     out_dir = out_dir or scratch_folder(spark)
-    responses = read_table(spark, data_dir, "api_responses")
+    responses = _responses(spark, data_dir)
     quotes, ticker_currencies, rates = feeds = together(
         spark,
         lambda: materialize(prices.read_quotes(responses)),
@@ -58,8 +57,8 @@ def price_report_selected(
     spark: SparkSession, data_dir: str, currencies: Sequence[str] = ("EUR", "GBP")
 ) -> DataFrame:
     """The rows of the price report for some target currencies, without writing anything."""
-    responses = read_table(spark, data_dir, "api_responses")
-    return prices.report(prices.rated_quotes(responses, currencies=currencies))
+    feeds = prices.latest_feeds(_responses(spark, data_dir), currencies=currencies)
+    return prices.report(prices.with_rates(*feeds))
 
 
 def price_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,7 +69,7 @@ def price_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     or too large for the fact. The fact's files are ordered by date, so date filters skip most of them.
     """
     star = f"{out_dir or scratch_folder(spark)}/price_star"
-    responses = read_table(spark, data_dir, "api_responses")
+    responses = _responses(spark, data_dir)
     rated = materialize(
         warehouse.exactly_rated_quotes(responses)
         .repartitionByRange(shuffle_width(spark), "date", "ticker")
@@ -102,7 +101,7 @@ def daily_price_fact_load(
         spark, f"{out_dir}/daily_price_fact", warehouse.DAILY_FACT_SCHEMA, ["date", "symbol"]
     )
     stored = fact.read()
-    quotes = materialize(warehouse.checked_daily_prices(read_table(spark, data_dir, "api_responses")))
+    quotes = materialize(warehouse.checked_daily_prices(_responses(spark, data_dir)))
     changed = not_matching(sound(quotes), stored, stored.columns)
     together(
         spark,
@@ -114,32 +113,32 @@ def daily_price_fact_load(
 
 def fx_rate_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the table ``fx_rates``: the latest rates of each base currency and date."""
-    rates = prices.latest_rates(prices.read_rates(read_table(spark, data_dir, "api_responses")))
+    rates = prices.latest_rates(prices.read_rates(_responses(spark, data_dir)))
     table = prices.unpivot_rates(rates.selectExpr("ticker_currency AS base", "date", "rates"))
     return overwrite_table(table, f"{out_dir or scratch_folder(spark)}/fx_rates")
 
 
 def stock_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the table ``stock_dimension``: each requested ticker and the currency it trades in."""
-    stocks = warehouse.stock_dimension(read_table(spark, data_dir, "api_responses"))
+    stocks = warehouse.stock_dimension(_responses(spark, data_dir))
     return overwrite_table(stocks, f"{out_dir or scratch_folder(spark)}/stock_dimension")
 
 
 def currency_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the table ``currency_dimension``: each currency that the rate provider ever listed."""
-    currencies = warehouse.currency_dimension(read_table(spark, data_dir, "api_responses"))
+    currencies = warehouse.currency_dimension(_responses(spark, data_dir))
     return overwrite_table(currencies, f"{out_dir or scratch_folder(spark)}/currency_dimension")
 
 
 def quote_prices_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest quotes with one row per price type, before any conversion."""
-    quotes = prices.latest_quotes(prices.read_quotes(read_table(spark, data_dir, "api_responses")))
+    quotes = prices.latest_quotes(prices.read_quotes(_responses(spark, data_dir)))
     return prices.unpivot_prices(quotes.select("ticker", "date", "prices"))
 
 
 def asof_close_prices(spark: SparkSession, data_dir: str, max_age_days: int = 7) -> DataFrame:
     """Closing prices at the newest rate known on the day, bridging gaps in the rate feed."""
-    feeds = _latest_feeds(spark, data_dir, prices.CLOSE_ONLY)
+    feeds = prices.latest_feeds(_responses(spark, data_dir), ["close"])
     return prices.at_last_known_rates(*feeds, max_age_days).select(
         "ticker",
         "date",
@@ -154,31 +153,24 @@ def asof_close_prices(spark: SparkSession, data_dir: str, max_age_days: int = 7)
 
 def constant_currency_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole price history at the most recent rates, so that currency swings drop out."""
-    return prices.at_constant_rates(*_latest_feeds(spark, data_dir, prices.ALL_PRICES))
+    return prices.at_constant_rates(*prices.latest_feeds(_responses(spark, data_dir)))
 
 
 def price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-to-day movement of each price in each currency."""
-    return prices.moves(prices.rated_quotes(read_table(spark, data_dir, "api_responses")))
+    return prices.moves(prices.with_rates(*prices.latest_feeds(_responses(spark, data_dir))))
 
 
 def currency_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's return in each investor currency, split into price and exchange-rate effects."""
-    responses = read_table(spark, data_dir, "api_responses")
-    return prices.performance(prices.report(prices.rated_quotes(responses, prices.CLOSE_ONLY)))
+    feeds = prices.latest_feeds(_responses(spark, data_dir), ["close"])
+    return prices.performance(prices.report(prices.with_rates(*feeds)))
 
 
 def price_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested ticker days that are missing or incomplete in the report, and why."""
-    return prices.coverage_gaps(read_table(spark, data_dir, "api_responses"))
+    return prices.coverage_gaps(_responses(spark, data_dir))
 
 
-def _latest_feeds(
-    spark: SparkSession, data_dir: str, price_types: Reader
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    responses = read_table(spark, data_dir, "api_responses")
-    return (
-        prices.latest_quotes(prices.read_quotes(responses, price_types)),
-        prices.latest_currencies(prices.read_currencies(responses)),
-        prices.latest_rates(prices.read_rates(responses)),
-    )
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "api_responses")

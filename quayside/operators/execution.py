@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.session import shared_folder
 
@@ -16,6 +17,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def with_costly(rows: DataFrame, name: str, column: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    Spark copies a plain column's expression into every filter that uses it, but not a generator's.
+    """
+    return rows.withColumn(name, F.explode(F.array(column)))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of shuffle partitions that the session is set up with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,23 +1,22 @@
 """Two providers' team lists and standings, brought into one schema under canonical names.
 
-A run makes four calls: teams and standings, from each provider. ``league_a`` sends nested, typed
-JSON; ``league_b`` sends flat JSON with numbers as text. A provider's two calls of one run are a
-*delivery*, and a run is *complete* when both providers delivered.
+A run makes four calls: teams and standings, from each provider. A provider's two calls of one run
+are a *delivery*, and a run is *complete* when both providers delivered.
 """
 
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions import strict_json as js
-from quayside.functions.numbers import coerce_int, parse_year
+from quayside.functions.numbers import parse_year
 from quayside.functions.text import fold, title_case
 from quayside.operators.constraints import check, sound
 from quayside.operators.dedup import earliest, latest
+from quayside.operators.execution import with_costly
 from quayside.operators.joins import lookup
-from quayside.plans.responses import FETCH_ORDER, has_bad_status
+from quayside.plans.league_formats import FIGURES, FORMATS, ListFormat
+from quayside.plans.responses import FETCH_ORDER, answered_body, has_bad_status
 from quayside.plans.telemetry import execution_status
 
 # Each provider, and the prefix of its columns in tables that show both.
@@ -38,99 +37,30 @@ HARMONIZED_SCHEMA = """
     goals_against INT, ingested_at TIMESTAMP"""
 
 
-class Paths(NamedTuple):
-    """Where each provider keeps a value within one entry of its list."""
-
-    league_a: str
-    league_b: str
-
-
-TEAM_PATHS = {
-    "name": Paths("team.name", "team_name"),
-    "team_id": Paths("team.id", "team_key"),
-    "founded": Paths("team.founded", "team_founded"),
-    "stadium_name": Paths("venue.name", "venue.venue_name"),
-    "city": Paths("venue.city", "venue.venue_city"),
-}
-
-FIGURE_PATHS = {
-    "table_position": Paths("rank", "overall_league_position"),
-    "points": Paths("points", "overall_league_PTS"),
-    "games_played": Paths("all.played", "overall_league_payed"),
-    "wins": Paths("all.win", "overall_league_W"),
-    "draws": Paths("all.draw", "overall_league_D"),
-    "losses": Paths("all.lose", "overall_league_L"),
-    "goals_for": Paths("all.goals.for", "overall_league_GF"),
-    "goals_against": Paths("all.goals.against", "overall_league_GA"),
-}
-FIGURES = tuple(FIGURE_PATHS)
-
-# Where the entries of each endpoint lie in a body. Of league_a's standings, only the first group of
-# the first league counts.
-ENTRY_PATHS = {
-    "teams": Paths("response", ""),
-    "standings": Paths("response[0].league.standings[0]", ""),
-}
-
-FIGURE_READERS = {"league_a": js.integer, "league_b": js.converted(js.text, coerce_int)}
-
-
-def entry_schema(source: str, endpoint: str) -> js.Reader:
-    """One team or one standing of a provider, under the shared column names."""
-    if endpoint == "teams":
-        fields = {name: (getattr(paths, source), js.text) for name, paths in TEAM_PATHS.items()}
-        return js.record(**fields)
-    figure = FIGURE_READERS[source]
-    figures = {name: (getattr(paths, source), figure) for name, paths in FIGURE_PATHS.items()}
-    return js.record(name=(getattr(TEAM_PATHS["name"], source), js.text), **figures)
-
-
-def typed_lists(*endpoints: str) -> dict[str, dict[str, js.Reader]]:
-    """For ``read_calls``: read the entries of these endpoints into the shared schema."""
-    return {
-        endpoint: {
-            source: js.at(path, js.array_of(entry_schema(source, endpoint)))
-            for source, path in ENTRY_PATHS[endpoint]._asdict().items()
-        }
-        for endpoint in endpoints
-    }
-
-
 def league_responses(responses: DataFrame) -> DataFrame:
     """The responses of the two league providers."""
     return responses.where(F.col("source").isin(*SOURCES))
 
 
-def read_calls(
-    responses: DataFrame, lists: Mapping[str, Mapping[str, js.Reader]] | None = None
-) -> DataFrame:
-    """Every league response, checked for being acceptable, with its list in the endpoint's column.
-
-    ``lists`` gives the reader per endpoint and provider; by default both endpoints are read typed.
-    """
-    lists = lists or typed_lists(*ENDPOINTS)
-    is_a = F.col("source") == "league_a"
-
-    def payload(body: Column, path: str) -> Column:
-        no_errors = js.is_object(body, path) & js.at("errors", js.is_empty)(body, path)
-        accepted = F.when(is_a, no_errors).otherwise(F.col("body").rlike(r"^\s*\["))
-        entries = [
-            F.when(F.col("endpoint") != endpoint, None)
-            .when(is_a, readers["league_a"](body, path))
-            .otherwise(readers["league_b"](body, path))
-            .alias(endpoint)
-            for endpoint, readers in lists.items()
+def read_calls(responses: DataFrame, formats: Sequence[ListFormat] = FORMATS) -> DataFrame:
+    """Every league response, checked for being acceptable, with its list in its endpoint's column."""
+    endpoints = list(dict.fromkeys(form.endpoint for form in formats))
+    calls = league_responses(responses)
+    for endpoint in endpoints:
+        readings = [
+            F.when(_is_call(form.source, endpoint), form.read(answered_body()))
+            for form in formats
+            if form.endpoint == endpoint
         ]
-        return F.struct(accepted.alias("accepted"), *entries)
-
-    answered = F.when(~has_bad_status(), F.col("body"))
+        calls = with_costly(calls, endpoint, F.coalesce(*readings))
+    accepted = F.coalesce(*[f"{endpoint}.accepted" for endpoint in endpoints])
     rules = {
         "bad_status": has_bad_status(),
-        "invalid_json": F.isnull("payload"),
-        "error_envelope": ~F.col("payload.accepted"),
+        "unknown_endpoint": ~F.col("endpoint").isin(endpoints),
+        "invalid_json": F.isnull(accepted),
+        "error_envelope": ~accepted,
     }
-    parsed = js.with_json(league_responses(responses), answered, "payload", payload)
-    return check(parsed, rules).selectExpr(
+    return check(calls, rules).selectExpr(
         "run_id",
         "source",
         "endpoint",
@@ -138,14 +68,19 @@ def read_calls(
         "season",
         "latency_ms",
         *FETCH_ORDER,
-        *[f"payload.{endpoint}" for endpoint in lists],
+        *[f"{endpoint}.entries AS {endpoint}" for endpoint in endpoints],
         "broken_rule",
     )
 
 
+def _is_call(source: str, endpoint: str) -> Column:
+    return F.expr(f"source = '{source}' AND endpoint = '{endpoint}'")
+
+
 def completed_calls(responses: DataFrame, endpoint: str) -> DataFrame:
     """Per run and provider, the latest accepted response of one endpoint."""
-    calls = read_calls(responses.where(F.col("endpoint") == endpoint), typed_lists(endpoint))
+    formats = [form for form in FORMATS if form.endpoint == endpoint]
+    calls = read_calls(responses.where(F.col("endpoint") == endpoint), formats)
     return latest(sound(calls), ["run_id", "source"], FETCH_ORDER)
 
 
@@ -153,7 +88,7 @@ def runs(calls: DataFrame) -> DataFrame:
     """One row per run: its start and end, and each of its four calls, null unless completed."""
 
     def call(source: str, endpoint: str) -> Column:
-        mine = F.expr(f"broken_rule IS NULL AND source = '{source}' AND endpoint = '{endpoint}'")
+        mine = F.isnull("broken_rule") & _is_call(source, endpoint)
         details = F.struct(*FETCH_ORDER, "league", "season", "latency_ms", endpoint)
         return F.when(mine, details).alias(f"{SOURCES[source]}_{endpoint}")
 

@@ -4,49 +4,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import strict_json as js
+from quayside.operators.execution import with_costly
 from quayside.plans import league
+from quayside.plans.league_formats import A_LEAGUE, A_TEAM, B_STANDING, B_TEAM, RAW_FORMATS
 
-# The whole list of a body, where the harmonized tables take only a part of league_a's standings.
-LIST_PATHS = league.Paths("response", "")
-
-STANDINGS_SCHEMAS = {
-    "league_a": js.record(
-        season=("league.season", js.integer),
-        groups=(
-            "league.standings",
-            js.array_of(js.array_of(league.entry_schema("league_a", "standings"))),
-        ),
-    ),
-    "league_b": league.entry_schema("league_b", "standings"),
+# The elements of each provider's two lists. The standings of league_a are a list of leagues.
+ELEMENT_SCHEMAS = {
+    "league_a": {"teams": A_TEAM, "standings": A_LEAGUE},
+    "league_b": {"teams": B_TEAM, "standings": B_STANDING},
 }
 
 
 def documents(responses: DataFrame) -> DataFrame:
     """One row per delivery, with both lists as the provider sent them; a missing list is empty."""
-    untyped = js.converted(js.array_of(js.variant), lambda items: F.coalesce(items, F.array()))
-    readers = {source: js.at(path, untyped) for source, path in LIST_PATHS._asdict().items()}
-    calls = league.read_calls(responses, dict.fromkeys(league.ENDPOINTS, readers))
+    calls = league.read_calls(responses, RAW_FORMATS)
     return league.deliveries(league.runs(calls)).select("run_id", "source", *league.ENDPOINTS)
 
 
 def parse_documents(lines: DataFrame, source: str) -> DataFrame:
     """Read one provider's documents, given as text in the column ``value``, by its schema."""
-    schema = js.record(
-        run_id=("run_id", js.whole_number),
-        teams=("teams", js.array_of(league.entry_schema(source, "teams"))),
-        standings=("standings", js.array_of(STANDINGS_SCHEMAS[source])),
+    lists = ELEMENT_SCHEMAS[source]
+    schema = "STRUCT<run_id: BIGINT, teams: ARRAY<{teams}>, standings: ARRAY<{standings}>>"
+    parsed = with_costly(lines, "document", js.parse("value", schema.format(**lists)))
+    return parsed.select(
+        "document.run_id",
+        *[
+            js.records("value", F.col("document"), f"$.{name}", element).alias(name)
+            for name, element in lists.items()
+        ],
     )
-    parsed = js.with_json(lines, "value", "document", schema)
-    return parsed.select("document.*", F.lit(source).alias("source"))
 
 
-def summarize(parsed: DataFrame) -> DataFrame:
+def summarize(parsed: DataFrame, source: str) -> DataFrame:
     """The lengths of each document's lists, and the raw names of its first and last team."""
+    name = "team.name" if source == "league_a" else "team_name"
     return parsed.selectExpr(
         "run_id",
-        "source",
+        f"'{source}' AS source",
         "array_size(teams) AS n_teams",
         "array_size(standings) AS n_standings",
-        "try_element_at(teams, 1).name AS first_team",
-        "try_element_at(teams, -1).name AS last_team",
+        f"try_element_at(teams, 1).{name} AS first_team",
+        f"try_element_at(teams, -1).{name} AS last_team",
     )

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.constraints import breaks_any, max_length, non_negative, not_null
-from quayside.plans.league import FIGURES, SOURCES
+from quayside.plans.league import SOURCES
+from quayside.plans.league_formats import FIGURES
 
 # The column sizes of the standings tables, in characters.
 LENGTH_LIMITS = {"team_id": 50, "team_name": 100, "stadium_name": 150, "city": 100}

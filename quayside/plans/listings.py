@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import strict_json as js
+from quayside.operators.execution import with_costly
 from quayside.operators.merge import update_by_key, upsert
 from quayside.plans.scoring import DEFAULT_RULE, ScoringRule, with_rating
 
@@ -115,7 +116,8 @@ def with_technologies(listings: DataFrame) -> DataFrame:
 
     Anything but a JSON array of strings gives no list, and is shown as it is stored.
     """
-    decoded = js.with_json(listings, "key_technologies", "technology_list", js.strings)
+    parsed = js.parse("key_technologies", "VARIANT", js.strings)
+    decoded = with_costly(listings, "technology_list", parsed)
     shown = F.coalesce(F.array_join("technology_list", ", "), "key_technologies")
     return decoded.withColumn("technologies", shown)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quayside.functions import strict_json as js
 from quayside.operators.constraints import Rules, check, max_length, not_null, sound
 from quayside.operators.dedup import latest
+from quayside.operators.execution import with_costly
 from quayside.plans import prices
 from quayside.plans.responses import FETCH_ORDER
 
@@ -20,29 +21,29 @@ DAILY_FACT_SCHEMA = """
     pre_market_price DECIMAL(10,2), volume BIGINT"""
 DAILY_REQUIRED = ("status", "volume", "open_price", "close_price", "high_price", "low_price")
 
-CURRENCY_LIST = js.record(
-    names=("", js.entries_of(js.string)),
-    has_error=("error", js.is_present),
-    has_errors=("errors", js.is_present),
-)
 
-
-def _amount(data_type: str) -> js.Reader:
-    """A number both as given and rounded to ``data_type``, where it is null if it does not fit."""
-    return js.record(given=("", js.number), rounded=("", js.number_as(data_type)))
+def _amount(variant: Column) -> Column:
+    """A number both as given and rounded for the fact, where it is null if it does not fit."""
+    rounded = js.number(variant, CONVERTED_TYPE)
+    return F.struct(js.number(variant).alias("given"), rounded.alias("rounded"))
 
 
 def _too_large(*amounts: str) -> Rules:
     return {
-        f"too_large:{name}": F.isnotnull(f"{name}.given") & F.isnull(f"{name}.rounded")
+        f"too_large:{name}": F.isnull(f"{name}.rounded") & F.isnotnull(f"{name}.given")
         for name in amounts
     }
 
 
 def exactly_rated_quotes(responses: DataFrame) -> DataFrame:
     """Quotes with their rates, each number rounded from its digits rather than from a double."""
-    amount = _amount(CONVERTED_TYPE)
-    return prices.rated_quotes(responses, js.entries_among(prices.PRICE_KEYS, amount), amount)
+    quotes = prices.latest_quotes(prices.read_quotes(responses, price_schema="VARIANT"))
+    amounts = F.transform("prices", lambda price: price.withField("value", _amount(price["value"])))
+    return prices.with_rates(
+        quotes.withColumn("prices", amounts),
+        prices.latest_currencies(prices.read_currencies(responses)),
+        prices.latest_rates(prices.read_rates(responses), _amount),
+    )
 
 
 def checked_conversions(rated: DataFrame) -> DataFrame:
@@ -73,23 +74,23 @@ def converted_price_fact(checked: DataFrame) -> DataFrame:
 
 def checked_daily_prices(responses: DataFrame) -> DataFrame:
     """The latest quote of each symbol and date as one wide row, checked against the daily fact."""
-    amounts = {f"{name}_price": (key, _amount(DAILY_TYPE)) for name, key in prices.PRICE_KEYS.items()}
-    schema = js.record(status=("status", js.string), volume=("volume", js.whole_number), **amounts)
-    quotes = prices.latest_quotes(prices.read_quotes(responses, schema))
-    wide = quotes.selectExpr(
-        "date",
-        "ticker AS symbol",
-        "prices.status",
-        "prices.volume",
-        *[f"prices.{name}.rounded AS {name}" for name in amounts],
-        "response_id",
-        "prices",
+    keys = prices.PRICE_KEYS
+    quotes = prices.read_quotes(responses, extra_keys=["status", "volume", *keys.values()])
+    wide = prices.latest_quotes(quotes).withColumns(
+        {
+            "symbol": F.col("ticker"),
+            "status": js.string(F.col("status")),
+            "volume": js.whole_number(F.col("volume")),
+            **{f"{name}_price": js.number(F.col(key), DAILY_TYPE) for name, key in keys.items()},
+        }
     )
     oversized = {
-        f"too_large:{name}": F.isnotnull(f"prices.{name}.given") & F.isnull(name) for name in amounts
+        f"too_large:{name}_price": F.isnull(f"{name}_price") & F.isnotnull(js.number(F.col(key)))
+        for name, key in keys.items()
     }
     lengths = max_length({"symbol": CODE_LENGTH, "status": STATUS_LENGTH})
-    return check(wide, oversized | not_null(DAILY_REQUIRED) | lengths).drop("prices")
+    checked = check(wide, oversized | not_null(DAILY_REQUIRED) | lengths)
+    return checked.drop("ticker", "prices", *keys.values())
 
 
 def date_id(day: str) -> Column:
@@ -135,10 +136,11 @@ def stock_dimension(responses: DataFrame) -> DataFrame:
 def currency_dimension(responses: DataFrame) -> DataFrame:
     """Every currency ever listed, under its latest name, and whether the latest list has it."""
     answered = responses.where("endpoint = 'currencies' AND status_code = 200")
+    names = js.parse("body", "VARIANT", lambda body: js.entries(body, js.string))
     lists = (
-        js.with_json(answered, "body", "list", CURRENCY_LIST)
-        .where("list.names IS NOT NULL AND NOT list.has_error AND NOT list.has_errors")
-        .select(F.struct(*FETCH_ORDER).alias("version"), "list.names")
+        with_costly(answered, "names", names)
+        .where("NOT arrays_overlap(names.key, array('error', 'errors'))")
+        .select(F.struct(*FETCH_ORDER).alias("version"), "names")
     )
     entries = lists.selectExpr("version", "inline(names) AS (currency_code, currency_name)")
     named = latest(entries.where("currency_name IS NOT NULL"), ["currency_code"], ["version"])

@@ -4,19 +4,20 @@ A quote keeps its prices, and a rates response its rates, in one array until the
 shuffles and joins therefore move one row per quote, not one per price and currency.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import strict_json as js
+from quayside.functions.numbers import parse_date
 from quayside.functions.text import is_filled
 from quayside.operators.constraints import Rules, check, sound
 from quayside.operators.dedup import latest
-from quayside.operators.execution import spread
+from quayside.operators.execution import spread, with_costly
 from quayside.operators.joins import lookup
-from quayside.plans.responses import FETCH_ORDER, has_bad_status
+from quayside.plans.responses import FETCH_ORDER, answered_body, has_bad_status
 
 # Each price type, and its key in a quote's body.
 PRICE_KEYS = {
@@ -27,9 +28,7 @@ PRICE_KEYS = {
     "after_hours": "afterHours",
     "pre_market": "preMarket",
 }
-
-ALL_PRICES = js.entries_among(PRICE_KEYS, js.number)
-CLOSE_ONLY = js.entries_among({"close": PRICE_KEYS["close"]}, js.number)
+PRICE_TYPES = tuple(PRICE_KEYS)
 
 QUOTE_KEY = ("ticker", "date")
 RATES_KEY = ("ticker_currency", "date")
@@ -39,50 +38,68 @@ REPORT_SCHEMA = """
     currency STRING, exchange_rate DOUBLE, currency_price DOUBLE"""
 
 
-def read_quotes(responses: DataFrame, prices: js.Reader = ALL_PRICES) -> DataFrame:
-    """Every quote response as ``ticker``, ``date`` and ``prices``, checked for being usable."""
-    schema = js.record(
-        ticker=("symbol", js.string),
-        date=("from", js.date),
-        has_open=("open", js.is_present),
-        has_close=("close", js.is_present),
-        prices=("", prices),
-    )
+def read_quotes(
+    responses: DataFrame,
+    price_types: Sequence[str] = PRICE_TYPES,
+    price_schema: str = "DOUBLE",
+    extra_keys: Sequence[str] = (),
+) -> DataFrame:
+    """Every quote response as ``ticker``, ``date`` and ``prices``, checked for being usable.
+
+    ``prices`` has an entry for each of ``price_types`` whose key is there, even if with a null. Any
+    ``extra_keys`` of the body become variant columns.
+    """
+    fields = {"symbol": "VARIANT", "from": "STRING"}
+    fields |= {PRICE_KEYS[name]: price_schema for name in ["open", "close", *price_types]}
+    fields |= dict.fromkeys(extra_keys, "VARIANT")
+    schema = ", ".join(f"`{key}`: {data_type}" for key, data_type in fields.items())
+    quote = F.col("payload")
+
+    def price(name: str) -> Column:
+        entry = F.struct(F.lit(name).alias("key"), quote[PRICE_KEYS[name]].alias("value"))
+        return F.when(js.has_key("body", quote, PRICE_KEYS[name]), F.array(entry)).otherwise(F.array())
+
+    columns = {
+        "ticker": js.string(quote["symbol"]),
+        "date": parse_date(quote["from"]),
+        "prices": F.concat(*map(price, price_types)),
+        **{key: quote[key] for key in extra_keys},
+    }
     rules = {
-        "no_prices": F.expr("NOT (payload.has_open AND payload.has_close)"),
-        "no_symbol": F.isnull("payload.ticker"),
-        "bad_date": F.isnull("payload.date"),
+        "no_prices": ~(js.has_key("body", quote, "open") & js.has_key("body", quote, "close")),
+        "no_symbol": F.isnull("ticker"),
+        "bad_date": F.isnull("date"),
     }
-    columns = ["payload.ticker", "payload.date", "payload.prices"]
-    return _read_endpoint(responses, "quote", schema, rules, columns)
+    return _read_endpoint(responses, "quote", f"STRUCT<{schema}>", columns, rules)
 
 
 def read_currencies(responses: DataFrame) -> DataFrame:
     """Every ticker response as ``ticker`` and ``ticker_currency``, checked for being usable."""
-    schema = js.record(currency=("results.currency_name", js.string))
-    rules = {"no_currency": ~is_filled("payload.currency")}
-    columns = ["request_key AS ticker", "upper(payload.currency) AS ticker_currency"]
-    return _read_endpoint(responses, "ticker", schema, rules, columns)
-
-
-def read_rates(responses: DataFrame, rate: js.Reader = js.number) -> DataFrame:
-    """Every rates response as ``ticker_currency``, ``date`` and ``rates``, checked likewise."""
-    schema = js.record(rates=("rates", js.entries_of(rate)))
-    rules = {
-        "no_rates": F.expr("payload.rates IS NULL OR array_size(payload.rates) = 0"),
-        "bad_date": F.isnull("request_date"),
+    schema = "STRUCT<results: STRUCT<currency_name: VARIANT>>"
+    currency = F.upper(js.string(F.col("payload.results.currency_name")))
+    columns = {"ticker": F.col("request_key"), "ticker_currency": currency}
+    rules = {"no_currency": ~is_filled("ticker_currency")}
+    return _read_endpoint(responses, "ticker", schema, columns, rules)
+
+
+def read_rates(responses: DataFrame) -> DataFrame:
+    """Every rates response as ``ticker_currency``, ``date`` and the variant ``rates``, checked."""
+    columns = {
+        "ticker_currency": F.upper("request_key"),
+        "date": F.col("request_date"),
+        "rates": F.col("payload.rates"),
     }
-    columns = ["upper(request_key) AS ticker_currency", "request_date AS date", "payload.rates"]
-    return _read_endpoint(responses, "rates", schema, rules, columns)
+    rules = {"no_rates": ~js.has_entries(F.col("rates")), "bad_date": F.isnull("date")}
+    return _read_endpoint(responses, "rates", "STRUCT<rates: VARIANT>", columns, rules)
 
 
 def _read_endpoint(
-    responses: DataFrame, endpoint: str, schema: js.Reader, rules: Rules, columns: list[str]
+    responses: DataFrame, endpoint: str, schema: str, columns: dict[str, Column], rules: Rules
 ) -> DataFrame:
-    answered = F.when(~has_bad_status(), F.col("body"))
-    parsed = js.with_json(responses.where(F.col("endpoint") == endpoint), answered, "payload", schema)
-    rules = {"bad_status": has_bad_status(), "invalid_json": F.isnull("payload"), **rules}
-    return check(parsed, rules).selectExpr(*columns, *FETCH_ORDER, "broken_rule")
+    mine = responses.where(F.col("endpoint") == endpoint)
+    parsed = with_costly(mine, "payload", js.parse(answered_body(), schema)).withColumns(columns)
+    rules = {"bad_status": has_bad_status(), "not_json_object": F.isnull("payload"), **rules}
+    return check(parsed, rules).select(*columns, *FETCH_ORDER, "broken_rule")
 
 
 def latest_quotes(quotes: DataFrame) -> DataFrame:
@@ -95,9 +112,13 @@ def latest_currencies(currencies: DataFrame) -> DataFrame:
     return latest(sound(currencies), ["ticker"], FETCH_ORDER)
 
 
-def latest_rates(rates: DataFrame) -> DataFrame:
-    """The latest usable rates of each base currency and date. A response wins whole."""
-    return latest(sound(rates), RATES_KEY, FETCH_ORDER)
+def latest_rates(rates: DataFrame, rate: js.Reader = js.number) -> DataFrame:
+    """The latest usable rates of each base currency and date, as entries. A response wins whole.
+
+    Many runs fetch the same rates, so only the winners are taken apart.
+    """
+    winners = latest(sound(rates), RATES_KEY, FETCH_ORDER)
+    return winners.withColumn("rates", js.entries(F.col("rates"), rate))
 
 
 def select_quotes(
@@ -128,17 +149,14 @@ def with_rates(quotes: DataFrame, currencies: DataFrame, rates: DataFrame) -> Da
     return lookup(traded, rates.select(*RATES_KEY, "rates"), RATES_KEY, "inner")
 
 
-def rated_quotes(
-    responses: DataFrame,
-    prices: js.Reader = ALL_PRICES,
-    rate: js.Reader = js.number,
-    currencies: Collection[str] = (),
-) -> DataFrame:
-    """``with_rates``, straight from the landed responses."""
-    return with_rates(
-        latest_quotes(read_quotes(responses, prices)),
+def latest_feeds(
+    responses: DataFrame, price_types: Sequence[str] = PRICE_TYPES, currencies: Collection[str] = ()
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The latest quotes, ticker currencies and rates, straight from the landed responses."""
+    return (
+        latest_quotes(read_quotes(responses, price_types)),
         latest_currencies(read_currencies(responses)),
-        select_currencies(latest_rates(read_rates(responses, rate)), currencies),
+        select_currencies(latest_rates(read_rates(responses)), currencies),
     )
 
 
@@ -255,7 +273,7 @@ def coverage_gaps(responses: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS attempts"))
     )
     quotes = latest_quotes(read_quotes(responses).withColumn("null_prices", has_null("prices")))
-    rates = latest_rates(read_rates(responses).withColumn("null_rates", has_null("rates")))
+    rates = latest_rates(read_rates(responses)).withColumn("null_rates", has_null("rates"))
     quoted = requests.join(quotes.select(*QUOTE_KEY, "null_prices"), list(QUOTE_KEY), "left")
     traded = with_currency(quoted, latest_currencies(read_currencies(responses)), "left")
     rated = lookup(traded, rates.select(*RATES_KEY, "null_rates"), RATES_KEY)

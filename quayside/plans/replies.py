@@ -1,76 +1,89 @@
 """Unwrapping the landed replies of a hosted language model."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import strict_json as js
 from quayside.functions.text import strip
 from quayside.operators.constraints import Rules, broken, check, not_null, sound
 from quayside.operators.dedup import latest
-from quayside.plans.responses import has_bad_status
+from quayside.operators.execution import with_costly
+from quayside.plans.responses import answered_body, has_bad_status
 from quayside.plans.scoring import MAX_SCORE, MIN_SCORE
 
 REPLY_ORDER = ("received_at", "reply_id")
 
-REPLY_TEXT = js.at("candidates[0].content.parts[0].text", js.string)
 CODE_FENCE = r"^```(?:json)?|```\z"
 
-_text_or_empty = js.converted(js.string, lambda text: F.coalesce(text, F.lit("")))
-_strings_among = js.converted(
-    js.array_of(js.string), lambda items: F.coalesce(F.array_compact(items), F.array())
-)
-
-SCORE = js.record(
-    match_score=("match_score", js.integer),
-    technologies=("key_technologies", _strings_among),
-    fit_reasons=("fit_reasons", _text_or_empty),
-    action_item=("action_item", _text_or_empty),
-)
-TAILORING = js.record(
-    summary=("tailored_summary", js.string),
-    bullets=("tailored_bullet_points", js.strings),
-    message=("outreach_message", js.string),
-)
-REVIEW = js.record(
-    summary=("review_summary", js.string),
-    files=("optimized_files", js.entries_of(js.string)),
-    readme=("readme_content", _text_or_empty),
-)
+
+def _payload(envelope: Column) -> Column:
+    """The first text part of the first candidate, without outer white space and code fences."""
+    text = js.string(F.try_variant_get(envelope, "$.candidates[0].content.parts[0].text", "variant"))
+    return strip(F.regexp_replace(strip(text), CODE_FENCE, ""))
+
+
+def _string_or_empty(name: str) -> Column:
+    return F.coalesce(js.string(F.col(name)), F.lit(""))
 
 
 def unwrap(
-    replies: DataFrame, schema: js.Reader = js.is_object, rules: Rules | None = None
+    replies: DataFrame,
+    schema: str = "",
+    fields: dict[str, Column] | None = None,
+    rules: Rules | None = None,
 ) -> DataFrame:
-    """Check replies for holding one JSON object, bare or fenced, that keeps ``rules``.
+    """Check replies for holding one JSON object, bare or fenced, and add its text as ``payload``.
 
-    Adds that object as the text ``payload``, and as ``answer`` read by ``schema``.
+    The object is read by ``schema`` into ``said``. From that, ``fields`` make the struct ``answer``,
+    which must keep ``rules``.
     """
-    texts = js.with_json(replies, F.when(~has_bad_status(), F.col("body")), "text", REPLY_TEXT)
-    payloads = texts.withColumn("payload", strip(F.regexp_replace(strip("text"), CODE_FENCE, "")))
-    answers = js.with_json(payloads, "payload", "answer", js.if_object(schema))
+    payloads = with_costly(replies, "payload", js.parse(answered_body(), "VARIANT", _payload))
+    objects = with_costly(payloads, "said", js.parse("payload", f"STRUCT<{schema}>"))
+    answer = F.struct(*[value.alias(name) for name, value in (fields or {}).items()])
     envelope_rules = {
         "bad_status": has_bad_status(),
         "no_text": F.isnull("payload"),
-        "not_object": F.isnull("answer"),
+        "not_object": F.isnull("said"),
     }
-    return check(answers, envelope_rules | (rules or {})).drop("text")
+    return check(objects.withColumn("answer", answer), envelope_rules | (rules or {})).drop("said")
 
 
 def scores(replies: DataFrame) -> DataFrame:
     """The checked replies of task ``score``. Only the score is required."""
+    schema = "match_score INT, key_technologies VARIANT, fit_reasons VARIANT, action_item VARIANT"
+    listed = F.transform(F.col("said.key_technologies").try_cast("array<variant>"), js.string)
+    fields = {
+        "match_score": F.col("said.match_score"),
+        "technologies": F.coalesce(F.array_compact(listed), F.array()),
+        "fit_reasons": _string_or_empty("said.fit_reasons"),
+        "action_item": _string_or_empty("said.action_item"),
+    }
     in_range = F.col("answer.match_score").between(MIN_SCORE, MAX_SCORE)
-    return unwrap(replies.where("task = 'score'"), SCORE, {"bad_score": ~in_range.eqNullSafe(True)})
+    rules = {"bad_score": ~in_range.eqNullSafe(True)}
+    return unwrap(replies.where("task = 'score'"), schema, fields, rules)
 
 
 def tailorings(replies: DataFrame) -> DataFrame:
     """The checked replies of task ``tailor``. Summary, bullets and message are all required."""
-    required = not_null(["answer.summary", "answer.bullets", "answer.message"])
-    return unwrap(replies.where("task = 'tailor'"), TAILORING, required)
+    schema = "tailored_summary VARIANT, tailored_bullet_points VARIANT, outreach_message VARIANT"
+    fields = {
+        "summary": js.string(F.col("said.tailored_summary")),
+        "bullets": js.strings(F.col("said.tailored_bullet_points")),
+        "message": js.string(F.col("said.outreach_message")),
+    }
+    rules = not_null(f"answer.{name}" for name in fields)
+    return unwrap(replies.where("task = 'tailor'"), schema, fields, rules)
 
 
 def reviews(replies: DataFrame) -> DataFrame:
     """The checked replies of task ``review``. Any object will do."""
-    return unwrap(replies.where("task = 'review'"), REVIEW)
+    schema = "review_summary VARIANT, optimized_files VARIANT, readme_content VARIANT"
+    fields = {
+        "summary": js.string(F.col("said.review_summary")),
+        "files": js.entries(F.col("said.optimized_files"), js.string),
+        "readme": _string_or_empty("said.readme_content"),
+    }
+    return unwrap(replies.where("task = 'review'"), schema, fields)
 
 
 def latest_answers(checked: DataFrame, subject: str, answer: str) -> DataFrame:

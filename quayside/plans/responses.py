@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from quayside.functions import strict_json as js
 from quayside.operators.constraints import first_broken
+from quayside.operators.execution import with_costly
 
 # Of two responses, the one that is greater in these columns is the later.
 FETCH_ORDER = ("fetched_at", "response_id")
 
-ERROR_ENVELOPE = js.record(errors=("errors", js.is_truthy), error=("error", js.is_truthy))
+ERROR_ENVELOPE = "STRUCT<errors: VARIANT, error: VARIANT>"
 
 
 def has_bad_status() -> Column:
@@ -17,22 +18,32 @@ def has_bad_status() -> Column:
     return F.expr("status_code IS DISTINCT FROM 200")
 
 
+def answered_body() -> Column:
+    """The body, or null where the status already rules the response out."""
+    return F.expr("if(status_code = 200, body, NULL)")
+
+
 def with_outcome(responses: DataFrame) -> DataFrame:
     """Add ``outcome``: ``accepted``, or else ``bad_status``, ``invalid_json`` or ``error_envelope``.
 
     A body must be one JSON object or array. It need not have the fields that its endpoint promises.
     """
-    body = F.col("body")
-    candidate = F.when(~has_bad_status() & body.rlike(r"^\s*[\[{]"), body)
+
+    def reports_error(envelope: Column) -> Column:
+        return js.is_truthy(envelope["errors"]) | js.is_truthy(envelope["error"])
+
+    as_array = js.parse(answered_body(), "ARRAY<STRUCT<>>", lambda _: F.lit(False))
+    as_object = js.parse(answered_body(), ERROR_ENVELOPE, reports_error)
+    is_error = F.when(js.is_array_text("body"), as_array).when(js.is_object_text("body"), as_object)
     refusal = first_broken(
         {
             "bad_status": has_bad_status(),
-            "invalid_json": F.isnull("envelope"),
-            "error_envelope": F.expr("envelope.errors OR envelope.error"),
+            "invalid_json": F.isnull("is_error"),
+            "error_envelope": F.col("is_error"),
         }
     )
-    parsed = js.with_json(responses, candidate, "envelope", ERROR_ENVELOPE)
-    return parsed.withColumn("outcome", F.coalesce(refusal, F.lit("accepted"))).drop("envelope")
+    parsed = with_costly(responses, "is_error", is_error)
+    return parsed.withColumn("outcome", F.coalesce(refusal, F.lit("accepted"))).drop("is_error")
 
 
 def reliability(responses: DataFrame) -> DataFrame:

@@ -24,6 +24,10 @@ STARTUP_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # There are no per-session artifacts, and isolating them has every stream compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
