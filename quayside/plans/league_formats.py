@@ -66,9 +66,10 @@ class ListFormat:
         """A struct of whether the body is ``accepted`` and its ``entries``; null if it is no JSON."""
 
         def finish(value: Column) -> Column:
-            accepted = F.isnotnull(value)
             if self.source == "league_a":
-                accepted &= js.is_empty(value["errors"])
+                accepted = F.isnotnull(value) & js.is_empty(value["errors"])
+            else:
+                accepted = js.is_array_text(body)
             entries = js.records(body, value, self.list_path, self.entry_schema)
             if self.columns:
                 entries = F.transform(entries, lambda entry: self._shared_columns(entry))

@@ -1,16 +1,18 @@
 """Building small landed tables, and comparing results."""
 
+import json
 import math
 import os
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +20,8 @@ from quayside.sources.tables import SCHEMAS
 
 START = datetime(2025, 1, 6, 12, tzinfo=UTC)
 
+_ids = count(1)
+
 
 def sample_dir(name: str) -> str:
     """One of the folders of sample tables, such as ``sf0.01``."""
@@ -29,19 +33,97 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
-def land(folder: Path | str, table: str, rows: Iterable[dict] | pa.Table) -> str:
-    """Add a file to a landed table and return the folder. Columns that a row leaves out are null."""
-    if not isinstance(rows, pa.Table):
-        rows = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))
-    target = Path(folder) / f"{table}.parquet"
+def table(name_or_schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
+    """A DataFrame with a landed table's schema, or with the one given. Missing columns are null."""
+    return SparkSession.active().createDataFrame(_arrow(name_or_schema, rows))
+
+
+def evaluate(function: Callable[[Column], Column], values: Sequence, kind: str = "STRING") -> list:
+    """A column function's result for each of ``values``."""
+    rows = table(f"value {kind}", [(value,) for value in values])
+    return [row["result"] for row in records(rows.select(function(rows.value).alias("result")))]
+
+
+def response(endpoint: str, key: str, body: object, **columns: object) -> dict:
+    """A row of ``api_responses``, landed after all earlier ones. A body that is no text is encoded."""
+    return {
+        "response_id": next(_ids),
+        "run_id": 1,
+        "source": "fx" if endpoint in ("rates", "currencies") else "stocks",
+        "endpoint": endpoint,
+        "request_key": key,
+        "status_code": 200,
+        "latency_ms": 10,
+        "fetched_at": START,
+        "body": body if body is None or isinstance(body, str) else json.dumps(body),
+        **columns,
+    }
+
+
+def reply(task: str, subject: str, answer: object, **columns: object) -> dict:
+    """A row of ``model_replies``, made up for the tests. An answer that is no text is encoded."""
+    text = answer if isinstance(answer, str) else json.dumps(answer)
+    return {
+        "reply_id": next(_ids),
+        "task": task,
+        "subject": subject,
+        "status_code": 200,
+        "received_at": START,
+        "body": json.dumps({"candidates": [{"content": {"parts": [{"text": text}]}}]}),
+        **columns,
+    }
+
+
+def listing(job_id: str, **columns: object) -> dict:
+    """A row of ``job_store`` that waits for its score."""
+    return {
+        "job_id": job_id,
+        "title": "Data Engineer",
+        "company": "Acme",
+        "link": f"https://jobs.example/view/{job_id}",
+        "description": "Python and dbt",
+        "status": "scraped",
+        "created_at": START,
+        "updated_at": START,
+        **columns,
+    }
+
+
+def corpus_file(corpus: str, path: str, content: bytes | None, **columns: object) -> dict:
+    """A row of ``corpus_files``."""
+    located = {"file_id": next(_ids), "corpus": corpus, "path": path, "modified_at": START}
+    return {**located, "content": content, **columns}
+
+
+def event(event_type: str | None, user_id: int | None, time: datetime | None, **columns) -> dict:
+    """A row of ``chart_events`` that reached the collector at once."""
+    return {
+        "event_id": next(_ids),
+        "event_time": time,
+        "received_at": time or START,
+        "user_id": user_id,
+        "event_type": event_type,
+        "chart": "plans",
+        **columns,
+    }
+
+
+def land(folder: Path | str, name: str, rows: Iterable[dict]) -> str:
+    """Add a file to a landed table and return the folder. Missing columns are null."""
+    target = Path(folder) / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, target / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(_arrow(name, rows), target / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
-def landed(folder: str, table: str) -> list[dict]:
+def landed(folder: str, name: str) -> list[dict]:
     """All the rows of a landed table."""
-    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """The files that hold a written table's rows."""
+    return set(Path(folder).rglob("part-*"))
 
 
 def records(rows: DataFrame) -> list[dict]:
@@ -62,13 +144,21 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
+def assert_has_records(rows: DataFrame, expected: Iterable[dict]) -> None:
+    """The result holds exactly the expected rows, of which there are some. Other keys are ignored."""
+    columns = rows.columns
+    expected = [[row[name] for name in columns] for row in expected]
+    assert expected
+    assert_same_rows(tuples(rows), expected)
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over a folder of landed tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in Path(folder).glob("*.parquet"):
-            files = table / "*.parquet" if table.is_dir() else table
-            connection.read_parquet(str(files)).create_view(table.stem)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
@@ -86,12 +176,18 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def _columns(table: pa.Table) -> list[str]:
-    return [f"{field.name} {field.type}" for field in table.schema]
+def _arrow(name_or_schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(name_or_schema, name_or_schema)))
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
+
+
+def _columns(rows: pa.Table) -> list[str]:
+    return [f"{field.name} {field.type}" for field in rows.schema]
 
 
-def _as_tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*[column.to_pylist() for column in table.columns]))
+def _as_tuples(rows: pa.Table) -> list[tuple]:
+    return list(zip(*[column.to_pylist() for column in rows.columns]))
 
 
 def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
