@@ -66,7 +66,8 @@ def records(text: Column | str, value: Column, path: str, schema: str) -> Column
 
 def has_key(text: Column | str, value: Column, key: str) -> Column:
     """Whether the object ``value``, which was parsed from ``text``, has a key, even with a null."""
-    return F.isnotnull(value[key]) | F.array_contains(F.json_object_keys(text), key)
+    is_listed = F.isnotnull(value) & F.array_contains(F.json_object_keys(text), key)
+    return F.isnotnull(value[key]) | is_listed
 
 
 def is_array_text(text: Column | str) -> Column:

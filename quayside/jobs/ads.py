@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.constraints import broken
-from quayside.operators.dedup import latest
 from quayside.operators.execution import materialize, together
+from quayside.operators.joins import lookup
 from quayside.plans import ad_reports, ads
 from quayside.session import scratch_folder
 from quayside.sinks.files import (
@@ -48,24 +48,15 @@ def refresh_fact(delivery: DataFrame, units: DataFrame, out_dir: str) -> DataFra
     spark, path = delivery.sparkSession, f"{out_dir}/ads_fact"
     stored = spark.read.schema(FACT_SCHEMA).parquet(path)
     checked = materialize(ads.check_feed(delivery, units))
-    delivered = ads.newest_versions(checked)
-    months, _ = together(
+    changes, before, _ = together(
         spark,
-        lambda: materialize(ads.month_changes(stored, delivered)),
+        lambda: materialize(ads.restatements(stored, ads.newest_versions(checked))),
+        lambda: materialize(stored.groupBy("month").agg(F.expr("count(*) AS ads_before"))),
         lambda: quarantine(checked, out_dir),
     )
-    changed = partition_values(months.where("changed"), "month")
-    if changed:
-        newest = latest(stored.unionByName(delivered), ["ad_id"], ["loaded_at"])
-        replace_partitions(newest, path, "month", changed)
-    after = spark.read.schema(FACT_SCHEMA).parquet(path).groupBy("month").agg(*ad_reports.totals())
-    return months.join(after, months["month"].eqNullSafe(after["month"]), "left").select(
-        months["month"],
-        "ads_before",
-        F.expr("nvl(n_ads, 0) AS ads_after"),
-        F.expr("nvl(cost, 0) AS cost_after"),
-        "changed",
-    )
+    changed_months = partition_values(changes, "month")
+    replace_partitions(ads.restated(stored, changes), path, "month", changed_months)
+    return ad_reports.refresh_summary(before, changes, spark.read.schema(FACT_SCHEMA).parquet(path))
 
 
 def ads_fact_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,8 +82,9 @@ def ads_monthly_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
 def flatten_ad_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide reporting row per ad, with the names of all five levels above it."""
     names = [f"{level}_name" for level in reversed(ads.LEVELS)]
-    current = _current_ads(spark, data_dir, *names)
-    return current.select("ad_id", "ad_name", *names, "impressions", "clicks", "cost")
+    feed, units = _inputs(spark, data_dir)
+    named = lookup(_current_ads(feed, units), ads.path_names(feed, units), ads.PATH)
+    return named.select("ad_id", "ad_name", *names, "impressions", "clicks", "cost")
 
 
 def find_ad_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,22 +99,23 @@ def audit_ad_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions, clicks and cost at every level from single ad to grand total."""
-    return ad_reports.rollup(_current_ads(spark, data_dir))
+    return ad_reports.rollup(_current_ads(*_inputs(spark, data_dir)))
 
 
 def ad_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly ad metrics overall, by device and by region."""
-    return ad_reports.trend(_current_ads(spark, data_dir))
+    return ad_reports.trend(_current_ads(*_inputs(spark, data_dir)))
 
 
 def top_campaigns(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
     """Each account's costliest campaigns and their share of its spend."""
-    return ad_reports.top_campaigns(_current_ads(spark, data_dir, "campaign_name"), places)
+    feed, units = _inputs(spark, data_dir)
+    return ad_reports.top_campaigns(_current_ads(feed, units), units, places)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "ad_feed"), read_table(spark, data_dir, "ad_units")
 
 
-def _current_ads(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return ads.newest_versions(ads.check_feed(*_inputs(spark, data_dir), *names))
+def _current_ads(feed: DataFrame, units: DataFrame) -> DataFrame:
+    return ads.newest_versions(ads.check_feed(feed, units))

@@ -13,6 +13,7 @@ from quayside.session import scratch_folder
 from quayside.sinks.files import overwrite_table, replace_partitions
 from quayside.sources.tables import read_table
 
+HISTORY_TABLE = "event_metrics_history"
 SECRET_SETTING = "spark.quayside.pseudonym.secret"
 
 
@@ -59,7 +60,7 @@ def backfill_event_metrics(
 
     Only the given months, each named by any of its days, are replaced; none given means all.
     """
-    path = f"{out_dir or scratch_folder(spark)}/event_metrics_history"
+    path = f"{out_dir or scratch_folder(spark)}/{HISTORY_TABLE}"
     raw = read_table(spark, data_dir, "chart_events")
     firsts = {month.replace(day=1) for month in months}
     if firsts:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.dedup import earliest
+from quayside.operators.joins import salted_join
 
 
 def closest_candidates(
@@ -42,7 +43,7 @@ def closest_candidates(
         .withColumn("piece", F.expr(f"substr(name, greatest({start} + shift, 0) + 1, {size})"))
     )
     matches = (
-        probes.join(indexed, [*scope, "width", "segment", "piece"])
+        salted_join(probes, indexed, [*scope, "width", "segment", "piece"])
         .withColumn("distance", F.levenshtein("name", "candidate", max_distance))
         .where("distance >= 0")
         .select(*scope, "name", "candidate", "distance")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.execution import spread
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
@@ -21,6 +23,26 @@ def lookup(
     return facts.join(rekeyed, list(keys), how)
 
 
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], partners_per_task: int = 64
+) -> DataFrame:
+    """An inner join in which a key may be frequent on both sides.
+
+    Spark judges skew by bytes and would miss such a key. Here its rows of ``right`` are dealt into
+    groups of about ``partners_per_task``, and its rows of ``left`` are sent to every group.
+    """
+    n_groups = F.ceil(F.count("*") / partners_per_task).alias("n_groups")
+    sizes = right.groupBy(*keys).agg(n_groups)
+    dealt = lookup(right, sizes, keys, "inner").withColumn(
+        "salt", F.pmod(F.xxhash64(*right.columns), "n_groups")
+    )
+    copied = lookup(left, sizes, keys, "inner").withColumn(
+        "salt", F.expr("explode(sequence(0, n_groups - 1))")
+    )
+    joined = spread(copied, *keys, "salt").join(spread(dealt, *keys, "salt"), [*keys, "salt"])
+    return joined.drop("salt", "n_groups")
+
+
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``wanted``. Null matches null."""
     return _filter_by_keys(rows, wanted, keys, "left_semi")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from quayside.operators.dedup import top
 from quayside.operators.execution import materialize
-from quayside.plans.ads import LEVELS, PATH
+from quayside.operators.joins import lookup
+from quayside.plans.ads import LEVELS, PATH, dimension
 
 
 def totals() -> list[Column]:
@@ -48,15 +49,13 @@ def trend(ads: DataFrame) -> DataFrame:
     )
 
 
-def top_campaigns(ads: DataFrame, places: int) -> DataFrame:
-    """Each account's costliest campaigns and their share of its spend. Ads carry campaign_name."""
-    campaigns = ads.groupBy("account_id", "campaign_id", "campaign_name").agg(
-        F.expr("sum(cost) AS cost"), F.expr("sum(clicks) AS clicks")
-    )
-    campaigns = materialize(campaigns)
+def top_campaigns(ads: DataFrame, units: DataFrame, places: int) -> DataFrame:
+    """Each account's costliest campaigns and their share of its spend."""
+    campaigns = materialize(ads.groupBy("account_id", "campaign_id").agg(*totals()))
     accounts = campaigns.groupBy("account_id").agg(F.expr("sum(cost) AS account_cost"))
     leaders = top(campaigns, ["account_id"], [F.desc("cost"), F.asc("campaign_id")], places)
-    return leaders.join(accounts, "account_id").selectExpr(
+    names = dimension(units, "campaign").select("campaign_id", "campaign_name")
+    return lookup(leaders.join(accounts, "account_id"), names, ["campaign_id"]).selectExpr(
         "account_id",
         "place",
         "campaign_id",
@@ -66,3 +65,15 @@ def top_campaigns(ads: DataFrame, places: int) -> DataFrame:
         "try_divide(double(cost), double(account_cost)) AS cost_share",
         "try_divide(double(cost), clicks) AS cost_per_click",
     )
+
+
+def refresh_summary(before: DataFrame, changes: DataFrame, after: DataFrame) -> DataFrame:
+    """Per month: its ``ads_before`` a refresh, its ads and cost after, and whether it changed."""
+    rows = before.unionByName(changes.selectExpr("month", "true AS changed"), allowMissingColumns=True)
+    rows = rows.unionByName(after.select("month", "ad_id", "cost"), allowMissingColumns=True)
+    return rows.groupBy("month").agg(
+        F.expr("nvl(sum(ads_before), 0) AS ads_before"),
+        F.expr("count(ad_id) AS ads_after"),
+        F.expr("nvl(sum(cost), 0) AS cost_after"),
+        F.expr("count(changed) > 0 AS changed"),
+    )

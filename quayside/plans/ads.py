@@ -22,6 +22,7 @@ from quayside.operators.joins import lookup
 
 LEVELS = ("account", "sub_account", "portfolio", "campaign", "ad_group")
 PATH = tuple(f"{level}_id" for level in LEVELS)
+UNIT_KEY = ("unit_level", "unit_id")
 
 # The constraints of the fact table.
 AMOUNTS = ("bid", "impressions", "clicks", "cost")
@@ -41,32 +42,34 @@ def dimension(units: DataFrame, level: str) -> DataFrame:
     return mine.selectExpr(f"unit_id AS {level}_id", f"unit_name AS {level}_name", *ancestors)
 
 
-def _resolved_paths(feed: DataFrame, units: DataFrame) -> DataFrame:
-    """Each path of the feed with, per level, whether its unit exists and what it is called."""
+def _steps(feed: DataFrame) -> DataFrame:
+    """Each distinct path of the feed, once per level with that level's ``unit_id``."""
     steps = ", ".join(f"'{level}', {level}_id" for level in LEVELS)
     each_step = f"stack({len(LEVELS)}, {steps}) AS (unit_level, unit_id)"
-    known = units.selectExpr("unit_level", "unit_id", "unit_name", "true AS is_known")
-    paths = feed.select(*PATH).distinct().selectExpr("*", each_step)
-    per_level = (
-        "bool_or(unit_level = '{0}' AND is_known IS TRUE) AS has_{0}",
-        "max(if(unit_level = '{0}', unit_name, NULL)) AS {0}_name",
-    )
-    return (
-        lookup(paths, known, ["unit_level", "unit_id"])
-        .groupBy(*PATH)
-        .agg(*[F.expr(column.format(level)) for level in LEVELS for column in per_level])
-    )
+    return feed.select(*PATH).distinct().selectExpr("*", each_step)
 
 
-def check_feed(feed: DataFrame, units: DataFrame, *names: str) -> DataFrame:
-    """The feed rows with their ``month`` and any of the ``<level>_name`` columns, checked.
+def check_feed(feed: DataFrame, units: DataFrame) -> DataFrame:
+    """The feed rows with their ``month``, checked against the fact's constraints.
 
     Each id must be that of a unit of its level. The five need not agree with one another.
     """
-    rules = row_rules() | {f"foreign_key:{level}_id": ~F.col(f"has_{level}") for level in LEVELS}
+    dangling = (
+        lookup(_steps(feed), units.select(*UNIT_KEY), UNIT_KEY, "left_anti")
+        .groupBy(*PATH)
+        .agg(F.expr("min(unit_level) AS unknown_level"))
+    )
+    foreign_keys = {f"foreign_key:{level}_id": F.col("unknown_level") == level for level in LEVELS}
     month = F.trunc(F.coalesce("click_date", "view_date"), "month").alias("month")
-    checked = check(lookup(feed, _resolved_paths(feed, units), PATH), rules)
-    return checked.select(*feed.columns, month, *names, "broken_rule")
+    checked = check(lookup(feed, dangling, PATH), row_rules() | foreign_keys)
+    return checked.select(*feed.columns, month, "broken_rule")
+
+
+def path_names(feed: DataFrame, units: DataFrame) -> DataFrame:
+    """Each distinct path of the feed with the name of its unit at every level."""
+    named = lookup(_steps(feed), units.select(*UNIT_KEY, "unit_name"), UNIT_KEY)
+    names = [f"max(if(unit_level = '{level}', unit_name, NULL)) AS {level}_name" for level in LEVELS]
+    return named.groupBy(*PATH).agg(*map(F.expr, names))
 
 
 def newest_versions(checked: DataFrame) -> DataFrame:
@@ -74,26 +77,25 @@ def newest_versions(checked: DataFrame) -> DataFrame:
     return latest(sound(checked), ["ad_id"], ["loaded_at"])
 
 
-def month_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Per month: ``ads_before``, and whether it is ``changed`` by the delivered newest versions.
+def restatements(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """What the delivered newest versions change: the rows to add, and those to drop (``is_stored``).
 
-    A month changes if it holds a version that is not the ad's newest, or lacks one that is. So a
-    refresh that stopped between two months is finished by the next.
+    A stored row goes if its ad has any newer version, also a stored one. So a refresh that stopped
+    between two months, leaving an ad in both, is finished by the next.
     """
-    versions = stored.selectExpr("ad_id", "loaded_at", "month", "true AS is_stored").union(
-        delivered.selectExpr("ad_id", "loaded_at", "month", "false AS is_stored")
+    rivals = stored.select("ad_id", "loaded_at", "month").join(delivered, "ad_id", "left_semi")
+    versions = delivered.withColumn("is_stored", F.lit(False)).unionByName(
+        rivals.withColumn("is_stored", F.lit(True)), allowMissingColumns=True
     )
     version = F.struct("loaded_at", "is_stored")
     is_newest = version == F.max(version).over(Window.partitionBy("ad_id"))
-    return (
-        versions.withColumn("is_newest", is_newest)
-        .where("is_stored OR is_newest")
-        .groupBy("month")
-        .agg(
-            F.expr("count_if(is_stored) AS ads_before"),
-            F.expr("bool_or(is_stored <> is_newest) AS changed"),
-        )
-    )
+    return versions.withColumn("is_newest", is_newest).where("is_stored <> is_newest")
+
+
+def restated(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The fact after the changes that ``restatements`` found."""
+    kept = stored.join(changes.where("is_stored"), ["ad_id", "loaded_at"], "left_anti")
+    return changes.where("NOT is_stored").select(*stored.columns).unionByName(kept)
 
 
 def audit_constraints(feed: DataFrame) -> DataFrame:

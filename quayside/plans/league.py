@@ -157,10 +157,10 @@ def canonical_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def entries(lists: DataFrame, endpoint: str, aliases: DataFrame) -> DataFrame:
-    """One row per entry of the lists in the column ``endpoint``, with its ``name_key``."""
-    others = [name for name in lists.columns if name not in ENDPOINTS]
-    listed = lists.select(*others, F.posexplode(endpoint).alias("position", "entry"))
+def entries(lists: DataFrame, column: str, aliases: DataFrame) -> DataFrame:
+    """One row per entry of the lists in ``column``, with its ``position`` and its ``name_key``."""
+    others = [name for name in lists.columns if name not in (column, *ENDPOINTS)]
+    listed = lists.select(*others, F.posexplode(column).alias("position", "entry"))
     return canonical_names(listed.select(*others, "position", "entry.*"), aliases)
 
 
@@ -178,21 +178,39 @@ def standings(lists: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def harmonize(delivered: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Every standing with the details of its team. Teams without a standing vanish."""
-    details = teams(delivered, aliases).drop("league")
-    joined = standings(delivered, aliases).join(details, list(TEAM_KEY), "left")
-    return joined.fillna(UNKNOWN, ["team_id", "stadium_name", "city"]).select(
-        "run_id",
-        "source",
-        "league",
-        "team_id",
-        "team_name",
-        "founded_year",
-        "stadium_name",
-        "city",
-        "season",
-        *FIGURES,
-        "ingested_at",
+    """Every standing with the details of its team. Teams without a standing vanish.
+
+    This is the left join of ``standings`` and ``teams``. As both lists of a delivery lie in one row,
+    they are laid out end to end instead, and paired by the grouping that drops repeated names.
+    """
+
+    def tagged(endpoint: str) -> Column:
+        def tag(entry: Column) -> Column:
+            kinds = [(entry if kind == endpoint else F.lit(None)).alias(kind) for kind in ENDPOINTS]
+            return F.struct(entry["name"].alias("name"), *kinds)
+
+        return F.transform(endpoint, tag)
+
+    both = delivered.withColumn("both", F.concat(*map(tagged, ENDPOINTS)))
+    firsts = [F.expr(f"min_by({kind}, nvl2({kind}, position, NULL)) AS {kind}") for kind in ENDPOINTS]
+    paired = entries(both, "both", aliases).groupBy(*TEAM_KEY, "league", "season", "ingested_at")
+    return (
+        paired.agg(*firsts)
+        .where("standings IS NOT NULL")
+        .select(
+            "run_id",
+            "source",
+            "league",
+            "teams.team_id",
+            title_case("name_key").alias("team_name"),
+            parse_year(F.col("teams.founded")).alias("founded_year"),
+            "teams.stadium_name",
+            "teams.city",
+            "season",
+            *[f"standings.{name}" for name in FIGURES],
+            "ingested_at",
+        )
+        .fillna(UNKNOWN, ["team_id", "stadium_name", "city"])
     )
 
 

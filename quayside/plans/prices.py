@@ -46,8 +46,9 @@ def read_quotes(
 ) -> DataFrame:
     """Every quote response as ``ticker``, ``date`` and ``prices``, checked for being usable.
 
-    ``prices`` has an entry for each of ``price_types`` whose key is there, even if with a null. Any
-    ``extra_keys`` of the body become variant columns.
+    ``prices`` has one ``(key, value)`` for each of ``price_types``. The value is null if the body
+    has no number there, and the whole entry is null if it lacks the key. Any ``extra_keys`` of the
+    body become variant columns.
     """
     fields = {"symbol": "VARIANT", "from": "STRING"}
     fields |= {PRICE_KEYS[name]: price_schema for name in ["open", "close", *price_types]}
@@ -55,18 +56,21 @@ def read_quotes(
     schema = ", ".join(f"`{key}`: {data_type}" for key, data_type in fields.items())
     quote = F.col("payload")
 
+    def has(key: str) -> Column:
+        return js.has_key("body", quote, key)
+
     def price(name: str) -> Column:
         entry = F.struct(F.lit(name).alias("key"), quote[PRICE_KEYS[name]].alias("value"))
-        return F.when(js.has_key("body", quote, PRICE_KEYS[name]), F.array(entry)).otherwise(F.array())
+        return F.when(has(PRICE_KEYS[name]), entry)
 
     columns = {
         "ticker": js.string(quote["symbol"]),
         "date": parse_date(quote["from"]),
-        "prices": F.concat(*map(price, price_types)),
+        "prices": F.array(*map(price, price_types)),
         **{key: quote[key] for key in extra_keys},
     }
     rules = {
-        "no_prices": ~(js.has_key("body", quote, "open") & js.has_key("body", quote, "close")),
+        "no_prices": ~(has("open") & has("close")),
         "no_symbol": F.isnull("ticker"),
         "bad_date": F.isnull("date"),
     }
@@ -162,7 +166,8 @@ def latest_feeds(
 
 def unpivot_prices(quotes: DataFrame) -> DataFrame:
     """One row per price that a quote has, as ``price_type`` and ``price``."""
-    return quotes.selectExpr("* EXCEPT (prices)", "inline(prices) AS (price_type, price)")
+    long = quotes.selectExpr("* EXCEPT (prices)", "inline(prices) AS (price_type, price)")
+    return long.where("price_type IS NOT NULL")
 
 
 def unpivot_rates(rates: DataFrame) -> DataFrame:
@@ -264,7 +269,7 @@ def coverage_gaps(responses: DataFrame) -> DataFrame:
     """The requested ticker days that the report lacks or leaves incomplete, with the first cause."""
 
     def has_null(entries: str) -> Column:
-        return F.exists(entries, lambda entry: F.isnull(entry["value"]))
+        return F.exists(entries, lambda entry: F.isnotnull(entry) & F.isnull(entry["value"]))
 
     requests = (
         responses.where("endpoint = 'quote' AND request_date IS NOT NULL")

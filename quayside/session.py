@@ -13,8 +13,15 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Of a key repeated in one JSON object the last counts; by default the body would be refused.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# These give way to any value that the session already has.
+PREFERRED_SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Bodies and pages compress tenfold and are costly to parse, so a few megabytes are worth sharing.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 STARTUP_SETTINGS = {
@@ -38,9 +45,12 @@ def build_session(name: str = "quayside", settings: Mapping[str, str] | None = N
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on. Reading a landed table does this by itself."""
+    """Prepare any session for the jobs. Reading a landed table does this by itself."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    for key, value in PREFERRED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

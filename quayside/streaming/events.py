@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside import storage
+from quayside.jobs.events import HISTORY_TABLE
+from quayside.operators.dedup import latest
 from quayside.operators.execution import materialize, together
 from quayside.operators.joins import matching
 from quayside.plans import events
@@ -74,7 +77,7 @@ def stream_event_metrics(
     ``late_events``, whose months are the ones to backfill. A batch recounts only the hours it touches.
     """
     out_dir = out_dir or scratch_folder(spark)
-    metrics = KeyedTable(spark, f"{out_dir}/live_event_metrics", METRICS_SCHEMA, ["window_start"])
+    metrics = _live_metrics(spark, out_dir)
 
     def log(name: str, partition: str) -> AppendLog:
         schema = f"{_HOURLY_EVENT_SCHEMA}, {partition} DATE"
@@ -97,3 +100,21 @@ def stream_event_metrics(
     arriving = stream_table(spark, data_dir, "chart_events", pace.files_per_batch)
     run_batches(events.by_hour(arriving), process, out_dir, "event_metrics", pace)
     return metrics.read()
+
+
+def read_event_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The hourly counts to show: the live ones, replaced by the backfilled ones where those exist.
+
+    An hour that was still filling when it was backfilled goes back to its live figure once that has
+    counted more.
+    """
+    live = _live_metrics(spark, out_dir).read()
+    if not storage.exists(spark, f"{out_dir}/{HISTORY_TABLE}"):
+        return live
+    history = spark.read.schema(METRICS_SCHEMA).parquet(f"{out_dir}/{HISTORY_TABLE}")
+    both = live.union(history.select(*live.columns)).selectExpr("*", "n_views + n_clicks AS n_events")
+    return latest(both, ["window_start", "chart"], ["n_events", "n_clicks"]).drop("n_events")
+
+
+def _live_metrics(spark: SparkSession, out_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out_dir}/live_event_metrics", METRICS_SCHEMA, ["window_start"])

@@ -35,6 +35,14 @@ def test_key_filters_treat_null_as_a_value_and_repeat_no_row():
     assert tuples(joins.not_matching(rows, keys, ["a", "b"])) == [(None, None), (1, 2)]
 
 
+def test_a_salted_join_gives_every_pair_once_and_shares_out_a_hot_key():
+    left = table("key INT, a INT", [(n % 3 and n, n) for n in range(90)])
+    right = table("key INT, b INT", [(n % 3 and n, n // 2) for n in range(120)] * 2)
+    joined = joins.salted_join(left, right, ["key"], partners_per_task=4)
+    assert tuples(joined) == tuples(left.join(right, "key"))
+    assert len(set(tuples(joined.where("key = 0").select(F.spark_partition_id())))) > 4
+
+
 def test_upsert_applies_a_rule_per_column():
     schema = "id INT, title STRING, text STRING, status STRING"
     stored = table(schema, [(1, "t", "x", None), (2, "t", "x", "done"), (3, "t", "x", "done")])

@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quayside import streaming
+from quayside import jobs, streaming
 from quayside.equivalent_sql import statement
 from quayside.sinks.keyed import KeyedTable
 from quayside.sinks.log import AppendLog
+from quayside.streaming.events import read_event_metrics
 from quayside.streaming.runner import Pace
 from tests import brute_force
 from tests.league_feeds import a_standings, call, run
@@ -130,8 +131,11 @@ def test_a_correction_that_empties_a_table_brings_back_the_one_before(spark, dat
     assert after(emptied) == [("league_a", 1, "Old"), ("league_b", 2, "New")]
 
 
-def test_late_events_are_set_aside_instead_of_counted(spark, data, out):
+def test_late_events_are_set_aside_until_the_backfill(spark, data, out):
     late = event("click", 1, START, received_at=at(hours=1, microseconds=1))
     land(data, "chart_events", [event("view", 1, START, received_at=at(hours=1)), late, late])
     assert tuples(streaming.stream_event_metrics(spark, data, out)) == [(START, "plans", 1, 0)]
     assert tuples(spark.read.parquet(f"{out}/late_events"), "event_id") == [(late["event_id"],)]
+    assert tuples(read_event_metrics(spark, out)) == [(START, "plans", 1, 0)]
+    jobs.backfill_event_metrics(spark, data, out)
+    assert tuples(read_event_metrics(spark, out)) == [(START, "plans", 1, 1)]
