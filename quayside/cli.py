@@ -52,7 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
     choices = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in commands().items():
         description = inspect.getdoc(job)
-        command = choices.add_parser(name, help=description.splitlines()[0], description=description)
+        command = choices.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.add_argument("data_dir", help="the folder of the landed tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)

@@ -1,7 +1,7 @@
 """What the jobs return, stated a second time as DuckDB SQL over the landed tables.
 
-The statements lie in the ``sql`` folders beside the jobs, each named for what it computes. The tests
-hold the jobs to them. A line ``-- uses: a, b`` lets a statement select from other statements.
+The statements lie in the ``sql`` folders beside the jobs, each named for what it computes. The
+tests hold the jobs to them. A line ``-- uses: a, b`` lets a statement select from other statements.
 """
 
 import re

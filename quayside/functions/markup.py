@@ -68,7 +68,8 @@ class Page:
 
     def attribute(self, element: int, name: str) -> str:
         """An attribute's value, with entities decoded; empty if the element has none."""
-        for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self._attributes[element]):
+        attributes = _ATTRIBUTE.findall(self._attributes[element])
+        for key, double_quoted, single_quoted, bare in attributes:
             if key.lower() == name:
                 return unescape(double_quoted or single_quoted or bare)
         return ""

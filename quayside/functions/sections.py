@@ -35,8 +35,8 @@ def replace_sections(
     """Put ``summary`` under each summary heading and ``bullets`` under each experience heading.
 
     The document is cut before every marker line, and each piece is rewritten by itself. What stood
-    between a heading and the next marker is dropped, except that an experience heading keeps the line
-    after it, which holds the dates, and that a piece with any blank line still ends in one.
+    between a heading and the next marker is dropped, except that an experience heading keeps the
+    line after it, which holds the dates, and that a piece with any blank line still ends in one.
     """
     pieces = F.split(document, rf"\n(?={'|'.join(map(re.escape, markers))})")
     bullet_lines = F.transform(bullets, lambda bullet: F.concat(F.lit("* "), bullet))
@@ -49,9 +49,10 @@ def replace_sections(
             spaced = piece.rlike(_BLANK_LINE) & is_filled(strip(F.element_at(lines, -1)))
             return F.concat_ws("\n", lines, F.when(spaced, ""))
 
+        experience = F.concat(dated_heading, bullet_lines)
         return (
             F.when(piece.startswith(markers.summary), joined(F.array(heading, summary)))
-            .when(piece.startswith(markers.experience), joined(F.concat(dated_heading, bullet_lines)))
+            .when(piece.startswith(markers.experience), joined(experience))
             .otherwise(piece)
         )
 

@@ -5,7 +5,8 @@ it had read before a syntax error. Here a document is valid as a whole or not at
 the wrong type is null while its neighbours stay.
 
 A numeric field takes only JSON numbers, but a ``STRING`` field takes any value as its text. Where
-that is too lenient, declare the field ``VARIANT`` and read it with ``string``, ``strings`` and so on.
+that is too lenient, declare the field ``VARIANT`` and read it with ``string``, ``strings`` and so
+on.
 """
 
 import re
@@ -47,7 +48,7 @@ def _value_behind(text: Column | str) -> Column:
 
 
 def at(value: Column, path: str) -> Column:
-    """The part of a parsed value at a path such as ``$.response[0].league``; null if it is missing."""
+    """The part of a parsed value at a path like ``$.response[0].league``; null if missing."""
     for name, index in re.findall(r"\.(\w+)|\[(\d+)]", path):
         value = value[name] if name else F.get(value, int(index))
     return value

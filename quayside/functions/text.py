@@ -56,7 +56,7 @@ def escape_html(text: Column | str) -> Column:
 def decode_text(content: Column) -> Column:
     """Decode UTF-8, dropping invalid bytes, and turn CRLF and lone CR into LF."""
     raw = content.cast("string")
-    # Spark marks invalid bytes with U+FFFD, so a genuine one is escaped while the marks are removed.
+    # Spark marks invalid bytes with U+FFFD, so a genuine one is escaped until the marks are gone.
     escaped = _replace_in_turn(raw, {"\0": "\0n", "\ufffd": "\0r"})
     repaired = _replace_in_turn(
         F.make_valid_utf8(escaped), {"\ufffd": "", "\0r": "\ufffd", "\0n": "\0"}

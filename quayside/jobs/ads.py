@@ -10,12 +10,7 @@ from quayside.operators.execution import materialize, together
 from quayside.operators.joins import lookup
 from quayside.plans import ad_reports, ads
 from quayside.session import scratch_folder
-from quayside.sinks.files import (
-    in_partitions,
-    overwrite_table,
-    partition_values,
-    replace_partitions,
-)
+from quayside.sinks.files import overwrite_table, partition_values, replace_partitions
 from quayside.sinks.log import AppendLog
 from quayside.sources.tables import SCHEMAS, read_table
 
@@ -23,9 +18,10 @@ FACT_SCHEMA = f"{SCHEMAS['ad_feed']}, month DATE"
 
 
 def quarantine(checked: DataFrame, out_dir: str) -> None:
-    """Add the invalid feed rows, with the rule each breaks, to ``ads_quarantine``; each one once."""
+    """Add each invalid feed row once to ``ads_quarantine``, with the rule that it breaks."""
     schema = f"{FACT_SCHEMA}, broken_rule STRING"
-    log = AppendLog(checked.sparkSession, f"{out_dir}/ads_quarantine", schema, ["ad_id", "loaded_at"])
+    path = f"{out_dir}/ads_quarantine"
+    log = AppendLog(checked.sparkSession, path, schema, ["ad_id", "loaded_at"])
     log.append(broken(checked).distinct())
 
 

@@ -32,8 +32,9 @@ def tailor_documents(
 ) -> DataFrame:
     """Make a CV and an outreach message for each hiring company from its latest listing.
 
-    The hosted model's wording is used where it gave a usable one, and the three templates elsewhere.
-    The two folders beneath ``out_dir`` hold one document per company slug; a later one replaces it.
+    The hosted model's wording is used where it gave a usable one, and the three templates
+    elsewhere. The two folders beneath ``out_dir`` hold one document per company slug; a later one
+    replaces it.
     """
     out_dir = out_dir or scratch_folder(spark)
     answers = replies.tailorings(read_table(spark, data_dir, "model_replies"))

@@ -24,8 +24,8 @@ class RowCountError(RuntimeError):
 def events_batch_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the table ``events``, by day: each event once, with metadata and its user's segment.
 
-    Also replaces ``user_segments``, and ``events_quarantine`` for events without time or type. Fails
-    unless the stored, quarantined and repeated rows add up to the raw ones.
+    Also replaces ``user_segments``, and ``events_quarantine`` for events without time or type.
+    Fails unless the stored, quarantined and repeated rows add up to the raw ones.
     """
     out_dir = out_dir or scratch_folder(spark)
     raw, users, links = _inputs(spark, data_dir)

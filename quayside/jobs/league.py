@@ -115,7 +115,8 @@ def rank_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the two providers disagree about the same league table."""
     responses, aliases = _inputs(spark, data_dir)
-    return league_reports.reconcile(league.standings(league.complete_deliveries(responses), aliases))
+    standings = league.standings(league.complete_deliveries(responses), aliases)
+    return league_reports.reconcile(standings)
 
 
 def current_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +163,7 @@ def _warn_of_odd_runs(metrics: DataFrame, expected: int) -> None:
     count, newest = odd.agg(F.count("*"), F.max("run_id")).first()
     if count:
         logger.warning(
-            "%d runs, up to run %d, lack exactly %d rows from each provider; see league_run_history",
+            "%d runs, up to run %d, lack exactly %d rows per provider; see league_run_history",
             count,
             newest,
             expected,

@@ -109,14 +109,13 @@ def apply_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: store.merge(updated),
         lambda: overwrite_table(replies.rejects(checked), f"{out_dir}/score_rejects"),
     )
-    named = updated.select("job_id", F.array_join("rating.technologies", ", ").alias("technologies"))
+    named = updated.selectExpr("job_id", "array_join(rating.technologies, ', ') AS technologies")
+    shown = ["status", "match_score", "technologies", "fit_reasons", "action_item"]
     return (
         store.read()
         .join(named, "job_id", "left")
         .withColumn("updated", F.isnotnull("technologies"))
-        .select(
-            "job_id", "updated", "status", "match_score", "technologies", "fit_reasons", "action_item"
-        )
+        .select("job_id", "updated", *shown)
     )
 
 

@@ -65,7 +65,7 @@ def hosted_model_batch(
     key_header: str = HttpSender.key_header,
     tasks: int = 8,
 ) -> DataFrame:
-    """Send all unanswered prompts to the first of ``urls``, fall back on the next, land the replies.
+    """Send all unanswered prompts to the first of ``urls`` that answers, and land the replies.
 
     The executors need the provider's key in the environment variable ``MODEL_API_KEY``.
     """
@@ -73,7 +73,9 @@ def hosted_model_batch(
     return land_replies(render_model_prompts(spark, data_dir), senders, out_dir, tasks)
 
 
-def parse_model_replies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def parse_model_replies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Unwrap every landed reply into its JSON payload; list the unusable in ``reply_rejects``."""
     checked = replies.unwrap(read_table(spark, data_dir, "model_replies"))
     checked = materialize(checked.withColumn("body", F.expr("nvl2(broken_rule, body, NULL)")))

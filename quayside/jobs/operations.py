@@ -11,7 +11,7 @@ from quayside.sources.tables import read_table
 
 
 def split_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Put every landed response, unchanged, into ``accepted_responses`` or ``rejected_responses``."""
+    """Put every response, unchanged, into ``accepted_responses`` or ``rejected_responses``."""
     out_dir = out_dir or scratch_folder(spark)
     judged = materialize(responses.with_outcome(read_table(spark, data_dir, "api_responses")))
     good, bad = judged.where("outcome = 'accepted'"), judged.where("outcome <> 'accepted'")

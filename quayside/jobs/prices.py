@@ -65,8 +65,9 @@ def price_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Load the converted prices into a star schema and return its fact.
 
     Creates or replaces, beneath ``price_star``, the ``fact``, its ``date_dimension``,
-    ``stock_dimension`` and ``currency_dimension``, and a ``quarantine`` of the rows that are too long
-    or too large for the fact. The fact's files are ordered by date, so date filters skip most of them.
+    ``stock_dimension`` and ``currency_dimension``, and a ``quarantine`` of the rows that are too
+    long or too large for the fact. The fact's files are ordered by date, so date filters skip most
+    of them.
     """
     star = f"{out_dir or scratch_folder(spark)}/price_star"
     responses = _responses(spark, data_dir)
@@ -119,13 +120,13 @@ def fx_rate_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def stock_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the table ``stock_dimension``: each requested ticker and the currency it trades in."""
+    """Replace ``stock_dimension``: each requested ticker and the currency it trades in."""
     stocks = warehouse.stock_dimension(_responses(spark, data_dir))
     return overwrite_table(stocks, f"{out_dir or scratch_folder(spark)}/stock_dimension")
 
 
 def currency_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the table ``currency_dimension``: each currency that the rate provider ever listed."""
+    """Replace ``currency_dimension``: each currency that the rate provider ever listed."""
     currencies = warehouse.currency_dimension(_responses(spark, data_dir))
     return overwrite_table(currencies, f"{out_dir or scratch_folder(spark)}/currency_dimension")
 

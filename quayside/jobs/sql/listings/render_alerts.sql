@@ -14,7 +14,7 @@ WITH worded AS (
     WHERE status = 'scored' AND match_score >= 8
 ), escaped AS (
     SELECT *, [
-        replace(replace(replace(replace(line, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;')
+        line.replace('&', '&amp;').replace('<', '&lt;').replace('>', '&gt;').replace('"', '&quot;')
         FOR line IN lines
     ] AS safe
     FROM worded

@@ -8,8 +8,8 @@ WITH matched AS (
         regexp_matches(text, 'bigquery|sql') AS sql,
         contains(text, 'docker') AS docker,
         contains(text, 'spark') AS spark,
-        regexp_matches(text, 'senior|lead|staff|architect|principal|manager|head|(7|8|10)( years|\+)')
-            AS penalized
+        regexp_matches(text, 'senior|lead|staff|architect|principal|manager|head')
+            OR regexp_matches(text, '(7|8|10)( years|\+)') AS penalized
     FROM job_store
     WHERE description <> ''
 )

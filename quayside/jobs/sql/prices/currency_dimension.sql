@@ -6,7 +6,9 @@ WITH lists AS (
         AND json_type(doc) = 'OBJECT'
         AND NOT list_has_any(json_keys(doc), ['error', 'errors'])
 )
-SELECT code AS currency_code, arg_min(doc ->> code, age) AS currency_name, min(age) = 1 AS is_current
+SELECT code AS currency_code,
+    arg_min(doc ->> code, age) AS currency_name,
+    min(age) = 1 AS is_current
 FROM (SELECT *, unnest(json_keys(doc)) AS code FROM lists)
 WHERE json_type(doc, code) = 'VARCHAR'
 GROUP BY code

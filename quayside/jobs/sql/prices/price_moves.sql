@@ -1,5 +1,7 @@
 -- uses: price_report
-SELECT *, currency_price - previous_price AS change, change / nullif(previous_price, 0) AS change_ratio
+SELECT *,
+    currency_price - previous_price AS change,
+    change / nullif(previous_price, 0) AS change_ratio
 FROM (
     SELECT ticker, price_type, currency, date, currency_price,
         lag(date) OVER series AS previous_date,

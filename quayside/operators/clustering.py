@@ -18,12 +18,12 @@ Point = tuple[float, float]
 def with_clusters(
     rows: DataFrame, k: int, tolerance: float = 0.01, seed_cell: float = 0.25
 ) -> DataFrame:
-    """Cluster rows by their columns ``x`` and ``y``, adding ``cluster``, ``center_x``, ``center_y``.
+    """Cluster rows by ``x`` and ``y``, adding ``cluster``, ``center_x`` and ``center_y``.
 
-    There are ``k`` clusters, or one per distinct point if that is fewer, numbered in the order of their
-    centers. Each of Lloyd's steps is one aggregate with ``k`` result rows; they go on until no center
-    moves by more than ``tolerance``. The first centers come from a grid with cells of ``seed_cell``,
-    whose size depends on the extent of the points and not on their number.
+    There are ``k`` clusters, or one per distinct point if that is fewer, numbered in the order of
+    their centers. Each of Lloyd's steps is one aggregate with ``k`` result rows; they go on until
+    no center moves by more than ``tolerance``. The first centers come from a grid with cells of
+    ``seed_cell``, whose size depends on the extent of the points and not on their number.
     """
     points = materialize(rows.groupBy("x", "y").agg(F.expr("count(*) AS weight")))
     centers = _seeds(points, k, seed_cell)
@@ -76,7 +76,9 @@ def _step(points: DataFrame, centers: list[Point]) -> tuple[dict[Point, Point],
     return means, (farthest.x, farthest.y) if farthest else None
 
 
-def _seeds(points: DataFrame, k: int, cell: float, restarts: int = 10, steps: int = 30) -> list[Point]:
+def _seeds(points: DataFrame, k: int, cell: float, restarts: int = 10, steps: int = 30) -> list[
+    Point
+]:
     """The best of several k-means++ starts on the weighted grid cells."""
     grid = points.groupBy(F.floor(F.col("x") / cell), F.floor(F.col("y") / cell))
     summary = grid.agg(_mean("x"), _mean("y"), F.expr("sum(weight) AS total"))

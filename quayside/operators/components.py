@@ -15,10 +15,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Nodes share a label, which is one of them, exactly if a chain of links joins them. A node that
     is only linked to itself gets no row.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020). In every pass each node merges
-    into whichever of itself and its neighbours has the smallest hash. That removes a fixed share of
-    the nodes, so even a single long chain takes a logarithmic number of ever cheaper passes. There
-    are only aggregates and lookups, so no task holds all the neighbours of a hub.
+    This is randomised contraction (Boegeholz, Brand and Todor, 2020). In every pass each node
+    merges into whichever of itself and its neighbours has the smallest hash. That removes a fixed
+    share of the nodes, so even a single long chain takes a logarithmic number of ever cheaper
+    passes. There are only aggregates and lookups, so no task holds all the neighbours of a hub.
     """
     links = materialize(_both_ways(links))
     merges = []

@@ -31,8 +31,10 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 def newer_than(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """The rows whose key is not stored yet, or is stored with smaller values of ``order``."""
-    version = F.struct(*order)
-    known = stored.select(*keys, version.alias("stored_version"))
-    is_newer = F.isnull("stored_version") | (version > F.col("stored_version"))
-    return lookup(rows, known, keys).where(is_newer).select(*rows.columns)
+    """The rows whose key is not stored yet, or is stored with smaller values of ``order``.
+
+    The new column ``replaced`` holds the stored row, if there is one.
+    """
+    known = stored.select(*keys, F.struct("*").alias("replaced"))
+    is_greater = F.struct(*order) > F.struct(*[f"replaced.{name}" for name in order])
+    return lookup(rows, known, keys).where(F.isnull("replaced") | is_greater)

@@ -14,9 +14,9 @@ def lookup(
     """Join facts, whose keys may be hot, to a dimension of any size.
 
     Nothing is broadcast on trust: Spark does so if the dimension turns out small, and otherwise
-    splits the hot keys of ``facts`` over several tasks. It can only split a join that reads a shuffle
-    on both sides, though, and a dimension that was just grouped by its key would not be shuffled
-    again. Passing the key through a generator makes Spark forget that grouping.
+    splits the hot keys of ``facts`` over several tasks. It can only split a join that reads a
+    shuffle on both sides, though, and a dimension that was just grouped by its key would not be
+    shuffled again. Passing the key through a generator makes Spark forget that grouping.
     """
     others = [name for name in dimension.columns if name not in keys]
     rekeyed = dimension.select(F.inline(F.array(F.struct(*keys))), *others)

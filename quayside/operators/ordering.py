@@ -26,7 +26,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     )
     last_number = F.sum("n_rows").over(Window.partitionBy(*keys).orderBy("slice"))
     offsets = counts.select(*keys, "slice", (last_number - F.col("last_position")).alias("offset"))
-    numbered = lookup(sliced, offsets, [*keys, "slice"]).withColumn(name, F.expr("position + offset"))
+    placed = lookup(sliced, offsets, [*keys, "slice"])
+    numbered = placed.withColumn(name, F.expr("position + offset"))
     return numbered.select(*rows.columns, name)
 
 
@@ -40,8 +41,8 @@ def with_trailing(
 ) -> DataFrame:
     """Add window columns that look back at most ``reach`` rows to the result of ``number_rows``.
 
-    ``columns`` makes them from the window. Each key is worked on in blocks, and each block also gets
-    a copy of the rows just before it.
+    ``columns`` makes them from the window. Each key is worked on in blocks, and each block also
+    gets a copy of the rows just before it.
     """
     own_block = F.expr(f"{number} DIV {block_rows:d}")
     blocks = F.sequence(own_block, F.expr(f"({number} + {reach:d}) DIV {block_rows:d}"))
@@ -71,8 +72,9 @@ def with_nearest(
     after if ``forward``. Ties go to the greatest ``identity``. It is described by the new columns
     ``nearest_id`` and ``gap_micros``, which are null if there is none.
 
-    Time is cut into slots of ``slot_spans`` times ``within``, and a sought row near the end of a slot
-    is repeated in the next. A hot key is thus worked on slot by slot, and no pairs are ever formed.
+    Time is cut into slots of ``slot_spans`` times ``within``, and a sought row near the end of a
+    slot is repeated in the next. A hot key is thus worked on slot by slot, and no pairs are ever
+    formed.
     """
     reach = within // timedelta(microseconds=1)
     width = max(reach * slot_spans, 1)

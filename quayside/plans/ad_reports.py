@@ -69,7 +69,8 @@ def top_campaigns(ads: DataFrame, units: DataFrame, places: int) -> DataFrame:
 
 def refresh_summary(before: DataFrame, changes: DataFrame, after: DataFrame) -> DataFrame:
     """Per month: its ``ads_before`` a refresh, its ads and cost after, and whether it changed."""
-    rows = before.unionByName(changes.selectExpr("month", "true AS changed"), allowMissingColumns=True)
+    changed = changes.selectExpr("month", "true AS changed")
+    rows = before.unionByName(changed, allowMissingColumns=True)
     rows = rows.unionByName(after.select("month", "ad_id", "cost"), allowMissingColumns=True)
     return rows.groupBy("month").agg(
         F.expr("nvl(sum(ads_before), 0) AS ads_before"),

@@ -1,8 +1,8 @@
 """The ad fact: validating the feed against the hierarchy and keeping each ad's newest version.
 
 An ad names its ad group, campaign, portfolio, sub-account and account. Those five ids are its
-*path*. There are far fewer paths than feed rows, so the hierarchy is looked up once per path and the
-feed is joined once, not five times.
+*path*. There are far fewer paths than feed rows, so the hierarchy is looked up once per path and
+the feed is joined once, not five times.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -68,7 +68,9 @@ def check_feed(feed: DataFrame, units: DataFrame) -> DataFrame:
 def path_names(feed: DataFrame, units: DataFrame) -> DataFrame:
     """Each distinct path of the feed with the name of its unit at every level."""
     named = lookup(_steps(feed), units.select(*UNIT_KEY, "unit_name"), UNIT_KEY)
-    names = [f"max(if(unit_level = '{level}', unit_name, NULL)) AS {level}_name" for level in LEVELS]
+    names = [
+        f"max(if(unit_level = '{level}', unit_name, NULL)) AS {level}_name" for level in LEVELS
+    ]
     return named.groupBy(*PATH).agg(*map(F.expr, names))
 
 
@@ -78,7 +80,7 @@ def newest_versions(checked: DataFrame) -> DataFrame:
 
 
 def restatements(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """What the delivered newest versions change: the rows to add, and those to drop (``is_stored``).
+    """What the delivered versions change: the rows to add, and those to drop (``is_stored``).
 
     A stored row goes if its ad has any newer version, also a stored one. So a refresh that stopped
     between two months, leaving an ad in both, is finished by the next.

@@ -23,7 +23,9 @@ OUTBOX_SCHEMA = "job_id STRING, match_score INT, plain STRING, html STRING, queu
 _FIELDS = ("icon", "match_score", "title", "company", "link", *DEFAULTS)
 
 
-def render(listings: DataFrame, plain: str = PLAIN_TEMPLATE, html: str = HTML_TEMPLATE) -> DataFrame:
+def render(
+    listings: DataFrame, plain: str = PLAIN_TEMPLATE, html: str = HTML_TEMPLATE
+) -> DataFrame:
     """Add each listing's ``icon``, ``stack``, and its alert as ``plain`` text and as ``html``."""
     icon = F.when(F.col("match_score") >= OUTSTANDING_SCORE, "\N{FIRE}").otherwise("\N{ROCKET}")
     fields = {name: F.col(name).cast("string") for name in _FIELDS}

@@ -27,7 +27,7 @@ FEATURES = ("chart", "device", "plan", "country")
 
 
 def labelled_views(events: DataFrame, users: DataFrame, within: timedelta) -> DataFrame:
-    """Each view of a known chart and user with its features, and ``clicked_at`` if a click followed."""
+    """Each view by a user, with its features, and ``clicked_at`` if a click followed in time."""
     usable = events.where(f"{IS_COUNTABLE} AND user_id IS NOT NULL AND chart IS NOT NULL")
     views = with_nearest(
         once_each(usable, "event_time", "event_type", "user_id", "chart", "device"),
@@ -45,7 +45,7 @@ def labelled_views(events: DataFrame, users: DataFrame, within: timedelta) -> Da
 
 
 def predict_clicks(views: DataFrame, cutoff: datetime, ridge: float = 100.0) -> DataFrame:
-    """The views from ``cutoff`` on, each with the ``probability`` of a click by logistic regression.
+    """The views from ``cutoff`` on, each with a click ``probability`` by logistic regression.
 
     The model knows only what had happened before ``cutoff``. Views with equal features and outcome
     are counted into one weighted row first, so its iterations never pass over the events.
@@ -57,7 +57,7 @@ def predict_clicks(views: DataFrame, cutoff: datetime, ridge: float = 100.0) ->
     n_views = cells.agg(F.sum("count")).first()[0]
     if n_views:
         hasher = FeatureHasher(numFeatures=1 << 14, inputCols=list(FEATURES), outputCol="features")
-        regression = LogisticRegression(weightCol="count", regParam=ridge / n_views)
+        regression = LogisticRegression(weightCol="count", regParam=ridge / n_views, tol=1e-3)
         later = regression.fit(hasher.transform(cells)).transform(hasher.transform(later))
         # Rounding hides the last bits, which depend on the order in which tasks finish.
         probability = F.round(vector_to_array(F.col("probability"))[1], 6)

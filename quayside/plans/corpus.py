@@ -68,20 +68,21 @@ def _bundle(files: DataFrame, *keys: str) -> DataFrame:
 def bundles(files: DataFrame) -> DataFrame:
     """All the texts of each corpus as one, framed and in order of path.
 
-    A bundle is a single value, so it must fit one task's memory. ``bundle_parts`` has no such limit.
+    A bundle is a single value, so it must fit one task's memory. ``bundle_parts`` has no such
+    limit.
     """
     return _bundle(files, "corpus")
 
 
 def bundle_parts(files: DataFrame, files_per_part: int) -> DataFrame:
-    """Each bundle in parts of at most ``files_per_part`` files; joined in order they give it whole."""
+    """Each bundle in parts of at most ``files_per_part`` files, which add up to the whole."""
     numbered = number_rows(files, ["corpus"], ["path"], "number")
     part = F.expr(f"(number - 1) DIV {files_per_part:d} + 1")
     return _bundle(numbered.withColumn("part", part), "corpus", "part")
 
 
 def review_states(files: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Every corpus with its ``review``, checked for having both readable code and a usable reply."""
+    """Every corpus with its ``review``, checked for having readable code and a usable reply."""
     readable = sound(check_files(files)).selectExpr("corpus", "true AS has_code").distinct()
     corpora = files.select("corpus").distinct().join(readable, "corpus", "left")
     rules = {"no_readable_code": F.isnull("has_code"), "no_usable_reply": F.isnull("review")}

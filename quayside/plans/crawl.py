@@ -93,7 +93,8 @@ def cards(parsed: DataFrame) -> DataFrame:
     link = without_query("item.href")
     texts = [strip(f"item.{name}").alias(name) for name in CARD_DEFAULTS]
     fields = [listing_id(link).alias("job_id"), *texts, link.alias("link")]
-    return items.select("run_id", *CARD_ORDER, *fields).dropna(subset="job_id").fillna(CARD_DEFAULTS)
+    identified = items.select("run_id", *CARD_ORDER, *fields).dropna(subset="job_id")
+    return identified.fillna(CARD_DEFAULTS)
 
 
 def all_cards(pages: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def league_responses(responses: DataFrame) -> DataFrame:
 
 
 def read_calls(responses: DataFrame, formats: Sequence[ListFormat] = FORMATS) -> DataFrame:
-    """Every league response, checked for being acceptable, with its list in its endpoint's column."""
+    """Every league response, checked for being acceptable, with its list under its endpoint."""
     endpoints = list(dict.fromkeys(form.endpoint for form in formats))
     calls = league_responses(responses)
     for endpoint in endpoints:
@@ -121,7 +121,7 @@ def complete(all_runs: DataFrame) -> DataFrame:
 
 
 def deliveries(all_runs: DataFrame) -> DataFrame:
-    """One row per run and provider that has both its lists. League and season are the standings'."""
+    """One row per run and provider with both its lists. League and season are the standings'."""
 
     def delivery(source: str, prefix: str) -> Column:
         delivered = F.isnotnull(f"{prefix}_teams") & F.isnotnull(f"{prefix}_standings")
@@ -146,11 +146,12 @@ def complete_deliveries(responses: DataFrame) -> DataFrame:
 
 def current(delivered: DataFrame) -> DataFrame:
     """Per provider, league and season, the newest delivery that has any standings."""
-    return latest(delivered.where("array_size(standings) > 0"), TABLE_KEY, ["ingested_at", "run_id"])
+    filled = delivered.where("array_size(standings) > 0")
+    return latest(filled, TABLE_KEY, ["ingested_at", "run_id"])
 
 
 def canonical_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Replace ``name`` by ``name_key``: folded, then mapped once. An unknown name passes through."""
+    """Replace ``name`` by ``name_key``: folded, then mapped once. Unknown names pass through."""
     spelled = rows.withColumn("alias", F.coalesce(fold("name"), F.lit("")))
     return lookup(spelled, aliases, ["alias"]).selectExpr(
         "* EXCEPT (name, alias, canonical)", "nvl(canonical, alias) AS name_key"
@@ -180,8 +181,8 @@ def standings(lists: DataFrame, aliases: DataFrame) -> DataFrame:
 def harmonize(delivered: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every standing with the details of its team. Teams without a standing vanish.
 
-    This is the left join of ``standings`` and ``teams``. As both lists of a delivery lie in one row,
-    they are laid out end to end instead, and paired by the grouping that drops repeated names.
+    This is the left join of ``standings`` and ``teams``. As both lists of a delivery lie in one
+    row, they are laid out end to end instead, and paired by the grouping that drops repeated names.
     """
 
     def tagged(endpoint: str) -> Column:
@@ -192,7 +193,9 @@ def harmonize(delivered: DataFrame, aliases: DataFrame) -> DataFrame:
         return F.transform(endpoint, tag)
 
     both = delivered.withColumn("both", F.concat(*map(tagged, ENDPOINTS)))
-    firsts = [F.expr(f"min_by({kind}, nvl2({kind}, position, NULL)) AS {kind}") for kind in ENDPOINTS]
+    firsts = [
+        F.expr(f"min_by({kind}, nvl2({kind}, position, NULL)) AS {kind}") for kind in ENDPOINTS
+    ]
     paired = entries(both, "both", aliases).groupBy(*TEAM_KEY, "league", "season", "ingested_at")
     return (
         paired.agg(*firsts)

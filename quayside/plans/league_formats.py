@@ -1,7 +1,7 @@
 """What the league providers' bodies look like, and how their entries map to the shared columns.
 
-``league_a`` sends nested, typed JSON in an envelope; ``league_b`` sends a bare array of flat entries
-whose numbers are text.
+``league_a`` sends nested, typed JSON in an envelope; ``league_b`` sends a bare array of flat
+entries whose numbers are text.
 """
 
 from collections.abc import Mapping
@@ -63,7 +63,7 @@ class ListFormat:
     columns: Mapping[str, tuple[str, str]] | None = None
 
     def read(self, body: Column) -> Column:
-        """A struct of whether the body is ``accepted`` and its ``entries``; null if it is no JSON."""
+        """Whether the body is ``accepted``, and its ``entries``; null if it is no JSON."""
 
         def finish(value: Column) -> Column:
             if self.source == "league_a":

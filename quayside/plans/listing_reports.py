@@ -28,7 +28,9 @@ def run_funnel(pages: DataFrame, result_pages: DataFrame, triaged: DataFrame) ->
     return runs.fillna(0)
 
 
-def rule_agreement(stored: DataFrame, threshold: int, rule: ScoringRule = DEFAULT_RULE) -> DataFrame:
+def rule_agreement(
+    stored: DataFrame, threshold: int, rule: ScoringRule = DEFAULT_RULE
+) -> DataFrame:
     """How often each stored score meets each rule score, and whether both would route alike."""
     scored = stored.where("match_score IS NOT NULL AND description <> ''")
     pairs = (

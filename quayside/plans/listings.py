@@ -60,7 +60,7 @@ def apply_ratings(stored: DataFrame, ratings: DataFrame, now: datetime) -> DataF
 
 
 def _routed_columns(threshold: int, now: datetime, sent: Column) -> dict[str, Column]:
-    """What routing sets. An alert that is not known to be ``sent`` was shown on the console only."""
+    """What routing sets. An alert not known to be ``sent`` was shown on the console only."""
     alerted = F.col("match_score") >= threshold
     status = F.when(~alerted, "skipped").when(sent, "notified").otherwise("notified_console")
     return {"alerted": alerted, "status": status, "updated_at": F.lit(now)}

@@ -1,6 +1,7 @@
 """Learning the hosted model's scores from listing text, so that listings can be scored without it.
 
-The model is a ridge regression on which words occur in the title and in the description.
+The model is a lasso regression on which words occur in the title and in the description. It is
+fitted from one pass of whole-number sums, so the same rows always give the same model.
 """
 
 from datetime import datetime
@@ -15,6 +16,8 @@ from quayside.plans.scoring import MAX_SCORE, MIN_SCORE, within_scale
 
 # Plus and hash belong to words such as "c++", "c#" and "7+".
 WORD = r"[\p{L}\p{N}+#]+"
+# A rarer word, such as a company's name, would only memorize its listings.
+MIN_LISTINGS = 5
 
 
 def _terms() -> Column:
@@ -34,18 +37,18 @@ def _vocabulary(train: DataFrame, n_rows: int, score_sum: int, size: int) -> lis
         train.select("match_score", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(n_with.alias("n_with"), explained.alias("explained"))
-        .where("n_with > 1 AND explained IS NOT NULL")
+        .where(f"n_with >= {MIN_LISTINGS} AND explained IS NOT NULL")
     )
     return [row.term for row in terms.orderBy(F.desc("explained"), "term").take(size)]
 
 
 def predict_scores(
-    stored: DataFrame, train_before: datetime, n_terms: int = 500, ridge: float = 20.0
+    stored: DataFrame, train_before: datetime, n_terms: int = 500, penalty: float = 0.5
 ) -> DataFrame:
     """Every described listing with its ``split`` and a ``predicted_score``.
 
-    The model learns from the scored listings created before ``train_before``. ``ridge`` is the weight
-    of the penalty in rows, so it fades as the training set grows.
+    The model learns from the scored listings created before ``train_before``. The lasso's
+    ``penalty`` fades with the square root of their number, as the noise in a word's weight does.
     """
     split = (
         F.when(~F.col("match_score").between(MIN_SCORE, MAX_SCORE).eqNullSafe(True), "unlabelled")
@@ -62,11 +65,15 @@ def predict_scores(
     vocabulary = _vocabulary(train, n_rows, score_sum, n_terms) if n_rows else []
     if vocabulary:
         words = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-        regression = LinearRegression(labelCol="match_score", solver="normal", regParam=ridge / n_rows)
+        regression = LinearRegression(
+            labelCol="match_score",
+            solver="normal",
+            elasticNetParam=1,
+            regParam=penalty / n_rows**0.5,
+        )
         predicted = regression.fit(words.transform(train)).transform(words.transform(listings))
     else:
         guess = score_sum / n_rows if n_rows else (MIN_SCORE + MAX_SCORE) / 2
         predicted = listings.withColumn("prediction", F.lit(guess))
-    # Rounding hides the last bits, which depend on the order in which tasks finish.
-    score = within_scale(F.round("prediction", 6)).alias("predicted_score")
+    score = within_scale(F.col("prediction")).alias("predicted_score")
     return predicted.select("job_id", "split", "match_score", score)

@@ -51,7 +51,8 @@ def checked_conversions(rated: DataFrame) -> DataFrame:
     dated = rated.withColumn("date_id", date_id("date"))
     product = F.expr("price.rounded * exchange_rate.rounded")
     converted = F.struct(product.alias("given"), product.try_cast(CONVERTED_TYPE).alias("rounded"))
-    rows = prices.unpivot_rates(prices.unpivot_prices(dated)).withColumn("currency_price", converted)
+    pairs = prices.unpivot_rates(prices.unpivot_prices(dated))
+    rows = pairs.withColumn("currency_price", converted)
     lengths = max_length(dict.fromkeys(["ticker", "ticker_currency", "currency"], CODE_LENGTH))
     return check(rows, lengths | _too_large("price", "exchange_rate", "currency_price"))
 
@@ -123,7 +124,8 @@ def stock_dimension(responses: DataFrame) -> DataFrame:
             F.expr("count(*) AS n_currencies"),
         )
     )
-    requested = responses.where("endpoint IN ('ticker', 'quote')").selectExpr("request_key AS ticker")
+    requests = responses.where("endpoint IN ('ticker', 'quote')")
+    requested = requests.selectExpr("request_key AS ticker")
     return (
         requested.distinct()
         .join(answers, "ticker", "left")

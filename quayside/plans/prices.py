@@ -266,7 +266,7 @@ def performance(closes: DataFrame) -> DataFrame:
 
 
 def coverage_gaps(responses: DataFrame) -> DataFrame:
-    """The requested ticker days that the report lacks or leaves incomplete, with the first cause."""
+    """The requested ticker days that are missing or incomplete, each with the first cause."""
 
     def has_null(entries: str) -> Column:
         return F.exists(entries, lambda entry: F.isnotnull(entry) & F.isnull(entry["value"]))

@@ -52,7 +52,9 @@ def scoring(
     return _prompts(stored.where(IS_QUEUED), "score", "job_id", prompt)
 
 
-def tailoring(wanted: DataFrame, master: DataFrame, template: str = TAILORING_TEMPLATE) -> DataFrame:
+def tailoring(
+    wanted: DataFrame, master: DataFrame, template: str = TAILORING_TEMPLATE
+) -> DataFrame:
     """A prompt for each tailoring request; none without a master CV."""
     paired = wanted.withColumn("master", master.scalar()).where("master IS NOT NULL")
     prompt = fill(template, **_columns("master", "title", "company", "description"))

@@ -13,12 +13,13 @@ from quayside.plans.scoring import MAX_SCORE, MIN_SCORE
 
 REPLY_ORDER = ("received_at", "reply_id")
 
+TEXT_PATH = "$.candidates[0].content.parts[0].text"
 CODE_FENCE = r"^```(?:json)?|```\z"
 
 
 def _payload(envelope: Column) -> Column:
     """The first text part of the first candidate, without outer white space and code fences."""
-    text = js.string(F.try_variant_get(envelope, "$.candidates[0].content.parts[0].text", "variant"))
+    text = js.string(F.try_variant_get(envelope, TEXT_PATH, "variant"))
     return strip(F.regexp_replace(strip(text), CODE_FENCE, ""))
 
 
@@ -34,8 +35,8 @@ def unwrap(
 ) -> DataFrame:
     """Check replies for holding one JSON object, bare or fenced, and add its text as ``payload``.
 
-    The object is read by ``schema`` into ``said``. From that, ``fields`` make the struct ``answer``,
-    which must keep ``rules``.
+    The object is read by ``schema`` into ``said``. From that, ``fields`` make the struct
+    ``answer``, which must keep ``rules``.
     """
     payloads = with_costly(replies, "payload", js.parse(answered_body(), "VARIANT", _payload))
     objects = with_costly(payloads, "said", js.parse("payload", f"STRUCT<{schema}>"))

@@ -24,7 +24,7 @@ def answered_body() -> Column:
 
 
 def with_outcome(responses: DataFrame) -> DataFrame:
-    """Add ``outcome``: ``accepted``, or else ``bad_status``, ``invalid_json`` or ``error_envelope``.
+    """Add ``outcome``: ``bad_status``, ``invalid_json``, ``error_envelope`` or ``accepted``.
 
     A body must be one JSON object or array. It need not have the fields that its endpoint promises.
     """

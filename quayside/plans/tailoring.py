@@ -26,8 +26,9 @@ DEFAULT_TEMPLATES = Templates()
 
 
 def requests(stored: DataFrame) -> DataFrame:
-    """The latest described listing of each ``file_slug``; companies that share one share its files."""
-    described = stored.where("description IS NOT NULL").withColumn("file_slug", file_slug("company"))
+    """The latest described listing of each ``file_slug``, which several companies may share."""
+    named = stored.withColumn("file_slug", file_slug("company"))
+    described = named.where("description IS NOT NULL")
     return latest(described, ["file_slug"], ["created_at", "job_id"])
 
 
@@ -39,9 +40,12 @@ def master_cv(files: DataFrame) -> DataFrame:
 
 
 def tailor(
-    wanted: DataFrame, answers: DataFrame, master: DataFrame, templates: Templates = DEFAULT_TEMPLATES
+    wanted: DataFrame,
+    answers: DataFrame,
+    master: DataFrame,
+    templates: Templates = DEFAULT_TEMPLATES,
 ) -> DataFrame:
-    """The documents for each request: in the model's words if it has an ``answer``, else by rule."""
+    """Each request's documents: in the model's words if it has an ``answer``, else by rule."""
     fields = {name: F.col(name) for name in ("company", "top_stack", "keywords", "theme")}
     by_rule = F.struct(
         fill(templates.summary, **fields).alias("summary"),
@@ -56,4 +60,6 @@ def tailor(
     )
     cv = replace_sections(F.col("master"), F.col("wording.summary"), F.col("wording.bullets"))
     origin = F.expr("nvl2(answer, 'model', 'rules') AS origin")
-    return worded.select("file_slug", "job_id", "company", origin, cv.alias("cv"), "wording.message")
+    return worded.select(
+        "file_slug", "job_id", "company", origin, cv.alias("cv"), "wording.message"
+    )

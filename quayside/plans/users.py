@@ -23,8 +23,8 @@ def residents(customers: DataFrame, nations: DataFrame, country: str) -> DataFra
 def recent_orders(orders: DataFrame, customers: DataFrame, after: date, how: str) -> DataFrame:
     """The orders that ``customers`` placed on a day after ``after``, newest first.
 
-    With ``how`` as ``left_semi`` an order appears once; with ``inner``, once per row of its customer.
-    The order key breaks ties, so that a busy day is sorted by many tasks.
+    With ``how`` as ``left_semi`` an order appears once; with ``inner``, once per row of its
+    customer. The order key breaks ties, so that a busy day is sorted by many tasks.
     """
     first_moment = F.lit(after + timedelta(days=1)).cast("timestamp_ntz")
     recent = orders.where(F.col("o_orderdate") >= first_moment)

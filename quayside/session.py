@@ -19,7 +19,7 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Bodies and pages compress tenfold and are costly to parse, so a few megabytes are worth sharing.
+    # Bodies and pages compress tenfold and are costly to parse, so a megabyte is worth a task.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
@@ -38,7 +38,9 @@ STARTUP_SETTINGS = {
 }
 
 
-def build_session(name: str = "quayside", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "quayside", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session for the jobs. ``settings`` are added to, and win over, the startup ones."""
     options = {**STARTUP_SETTINGS, **(settings or {})}
     return configure(SparkSession.builder.appName(name).config(map=options).getOrCreate())

@@ -15,7 +15,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def overwrite_table(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Create or replace a Parquet table and return it as read back."""
-    writer(rows, partition).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    replacing = writer(rows, partition).option("partitionOverwriteMode", "static")
+    replacing.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -41,8 +42,8 @@ def replace_partitions(
     ``rows`` may come from the table itself.
     """
     rows = materialize(in_partitions(rows, partition, values))
-    replacing = writer(rows, partition).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    replacing.parquet(path)
+    replacing = writer(rows, partition).option("partitionOverwriteMode", "dynamic")
+    replacing.parquet(path, mode="overwrite")
     # Spark only replaces the partitions that it has rows for.
     nothing = rows.drop(partition).limit(0)
     for value in set(values) - partition_values(rows, partition):

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside import storage
-from quayside.operators.joins import matching, not_matching
+from quayside.operators.joins import lookup, not_matching
 from quayside.sinks.files import empty_table
 
 
 class KeyedTable:
     """A table in which a write replaces all the rows of the keys that it names.
 
-    Each write goes to a new folder, ``<number>-full`` or ``<number>-changes``, and counts once Spark
-    has put ``_SUCCESS`` there. A write that stops midway therefore leaves the table as it was, and
-    a write costs as much as its changes. After ``max_changes`` of them a full copy is written, so
-    reading never has more than that to apply. Folders before the newest full copy are no longer
-    read and are left for the storage's retention rules. There must be one writer at a time.
+    Each write goes to a new folder, ``<number>-full`` or ``<number>-changes``, and counts once
+    Spark has put ``_SUCCESS`` there. A write that stops midway therefore leaves the table as it
+    was, and a write costs as much as its changes. After ``max_changes`` of them a full copy is
+    written, so reading never has more than that to apply. Folders before the newest full copy are
+    no longer read and are left for the storage's retention rules. There must be one writer at a
+    time.
 
     Until its first write the table holds ``initial``, or nothing.
     """
@@ -44,7 +45,7 @@ class KeyedTable:
         return self._read(self._live_folders())
 
     def merge(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
-        """Replace the stored rows of each key in ``rows``, and drop those of the keys in ``cleared``.
+        """Replace the stored rows of each key in ``rows``; drop those of the keys in ``cleared``.
 
         A key that is in both ends up with its new rows.
         """
@@ -86,10 +87,11 @@ class KeyedTable:
             return rows
         schema = f"{self.schema.toDDL()}, is_row BOOLEAN, write_number INT"
         changes = self.spark.read.schema(schema).parquet(*later)
-        last_writes = changes.groupBy(*self.keys).agg(F.max("write_number").alias("write_number"))
-        current = matching(changes.where("is_row"), last_writes, last_writes.columns)
-        untouched = not_matching(rows, last_writes, self.keys)
-        return untouched.unionByName(current.select(*self.schema.names))
+        key = F.struct(*self.keys).alias("whole_key")
+        last_writes = changes.groupBy(key).agg(F.expr("max(write_number) AS last_write"))
+        versions = rows.unionByName(changes.where("is_row"), allowMissingColumns=True)
+        dated = lookup(versions.select("*", key), last_writes, ["whole_key"])
+        return dated.where("write_number <=> last_write").select(*self.schema.names)
 
     def _folders(self) -> list[str]:
         names = storage.child_names(self.spark, self.path)

@@ -15,8 +15,8 @@ class AppendLog:
     """A history, outbox or event log that is created on first use and never rewritten.
 
     An append skips the keys that are already there, so repeating one, also one that stopped midway,
-    logs nothing twice. ``partition`` names a date column whose value follows from the key; an append
-    then reads only the partitions that it writes to. There must be one writer at a time.
+    logs nothing twice. ``partition`` names a date column whose value follows from the key; an
+    append then reads only the partitions that it writes to. There must be one writer at a time.
     """
 
     def __init__(

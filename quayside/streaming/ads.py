@@ -23,7 +23,7 @@ _AD_SCHEMA = """
 def stream_campaign_spend(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``campaign_spend``, the totals of each campaign over the newest valid version of its ads.
+    """Keep ``campaign_spend``: each campaign's totals over the newest valid version of its ads.
 
     A restated ad takes its figures along to the campaign that it now names. A batch sums anew only
     the campaigns that gain or lose a version. Invalid rows go to ``ads_quarantine``.
@@ -37,9 +37,11 @@ def stream_campaign_spend(
         stored = known_ads.read()
         delivered = ads.newest_versions(checked).select(*stored.columns)
         fresh = materialize(newer_than(delivered, stored, ["ad_id"], ["loaded_at"]))
-        touched = fresh.union(matching(stored, fresh, ["ad_id"])).select("campaign_id").distinct()
+        moves = "explode(array_compact(array(campaign_id, replaced.campaign_id))) AS campaign_id"
+        touched = fresh.selectExpr(moves).distinct()
         staying = matching(not_matching(stored, fresh, ["ad_id"]), touched, ["campaign_id"])
-        totals = fresh.union(staying).groupBy("campaign_id").agg(*ad_reports.totals())
+        current = fresh.drop("replaced").unionByName(staying)
+        totals = current.groupBy("campaign_id").agg(*ad_reports.totals())
         spend.merge(totals, cleared=touched)
         # The ads go last: until they are written, a repeated batch still finds what it changes.
         known_ads.merge(fresh)

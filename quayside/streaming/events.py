@@ -74,7 +74,8 @@ def stream_event_metrics(
     """Keep ``live_event_metrics``, the hourly views and clicks of each chart, each counted once.
 
     An event that reached the collector over an hour after it happened is not counted; it goes to
-    ``late_events``, whose months are the ones to backfill. A batch recounts only the hours it touches.
+    ``late_events``, whose months are the ones to backfill. A batch recounts only the hours it
+    touches.
     """
     out_dir = out_dir or scratch_folder(spark)
     metrics = _live_metrics(spark, out_dir)
@@ -112,7 +113,8 @@ def read_event_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
     if not storage.exists(spark, f"{out_dir}/{HISTORY_TABLE}"):
         return live
     history = spark.read.schema(METRICS_SCHEMA).parquet(f"{out_dir}/{HISTORY_TABLE}")
-    both = live.union(history.select(*live.columns)).selectExpr("*", "n_views + n_clicks AS n_events")
+    both = live.union(history.select(*live.columns))
+    both = both.withColumn("n_events", F.expr("n_views + n_clicks"))
     return latest(both, ["window_start", "chart"], ["n_events", "n_clicks"]).drop("n_events")
 
 

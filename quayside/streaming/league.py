@@ -24,8 +24,8 @@ def stream_current_standings(
     """
     out_dir = out_dir or scratch_folder(spark)
     aliases = read_table(spark, data_dir, "team_aliases")
-    calls = league.read_calls(stream_table(spark, data_dir, "api_responses", pace.files_per_batch))
-    run_schema = league.runs(calls).schema.toNullable().toDDL()
+    responses = stream_table(spark, data_dir, "api_responses", pace.files_per_batch)
+    run_schema = league.runs(league.read_calls(responses)).schema.toNullable().toDDL()
     known_runs = KeyedTable(spark, f"{out_dir}/state/league_runs", run_schema, ["run_id"])
     tables = {
         source: KeyedTable(
@@ -35,19 +35,18 @@ def stream_current_standings(
     }
 
     def process(batch: DataFrame) -> None:
-        arrived = materialize(league.runs(batch))
         stored = known_runs.read()
-        before = matching(stored, arrived, ["run_id"])
-        after = league.combine_runs(arrived.unionByName(before))
-        touched = _delivered(before).unionByName(_delivered(after)).select(*league.TABLE_KEY)
-        others = _delivered(not_matching(stored, arrived, ["run_id"]))
-        rivals = _delivered(after).unionByName(matching(others, touched, league.TABLE_KEY))
+        arrived = league.runs(league.read_calls(batch))
+        pieces = materialize(arrived.unionByName(matching(stored, batch, ["run_id"])))
+        updated, touched = league.combine_runs(pieces), _tables_named(pieces)
+        others = _delivered(not_matching(stored, pieces, ["run_id"]))
+        rivals = _delivered(updated).unionByName(matching(others, touched, league.TABLE_KEY))
         rows = materialize(league.harmonize(league.current(rivals), aliases))
         together(spark, *[partial(_replace, *table, rows, touched) for table in tables.items()])
         # The runs go last: until they are written, a repeated batch still finds what it changes.
-        known_runs.merge(after)
+        known_runs.merge(updated)
 
-    run_batches(calls, process, out_dir, "current_standings", pace)
+    run_batches(league.league_responses(responses), process, out_dir, "current_standings", pace)
     return reduce(DataFrame.union, [table.read() for table in tables.values()])
 
 
@@ -55,6 +54,16 @@ def _delivered(runs: DataFrame) -> DataFrame:
     return league.deliveries(league.complete(runs))
 
 
+def _tables_named(runs: DataFrame) -> DataFrame:
+    """The tables that any standings call of these runs is, or was, for."""
+    keys = [
+        f"'{source}', {prefix}_standings.league, {prefix}_standings.season"
+        for source, prefix in league.SOURCES.items()
+    ]
+    named = runs.selectExpr(f"stack({len(keys)}, {', '.join(keys)})").toDF(*league.TABLE_KEY)
+    return named.where("league IS NOT NULL").distinct()
+
+
 def _replace(source: str, table: KeyedTable, rows: DataFrame, touched: DataFrame) -> None:
     mine = F.col("source") == source
     table.merge(rows.where(mine), cleared=touched.where(mine))

@@ -5,10 +5,11 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.operators.dedup import newer_than
 from quayside.operators.execution import materialize, spread, together
-from quayside.operators.joins import lookup, matching, not_matching
+from quayside.operators.joins import lookup, not_matching
 from quayside.plans import prices
 from quayside.plans.responses import FETCH_ORDER
 from quayside.session import scratch_folder
@@ -24,6 +25,7 @@ class _Feed(NamedTuple):
     """One of the three inputs of the report, and how its latest value per key is kept."""
 
     name: str
+    value: str
     keys: tuple[str, ...]
     schema: str
     latest_of: Callable[[DataFrame], DataFrame]
@@ -32,17 +34,20 @@ class _Feed(NamedTuple):
 _FEEDS = (
     _Feed(
         "quotes",
+        "prices",
         prices.QUOTE_KEY,
         f"ticker STRING, date DATE, prices {_ENTRIES}, {_VERSION}",
         lambda batch: prices.latest_quotes(prices.read_quotes(batch)),
     ),
     _Feed(
         "currencies",
+        "ticker_currency",
         ("ticker",),
         f"ticker STRING, ticker_currency STRING, {_VERSION}",
         lambda batch: prices.latest_currencies(prices.read_currencies(batch)),
     ),
     _Feed(
+        "rates",
         "rates",
         prices.RATES_KEY,
         f"ticker_currency STRING, date DATE, rates {_ENTRIES}, {_VERSION}",
@@ -59,7 +64,9 @@ def stream_price_report(
     A batch rewrites the rows of only those quotes whose prices, currency or rates it changes.
     """
     out_dir = out_dir or scratch_folder(spark)
-    report = KeyedTable(spark, f"{out_dir}/live_price_report", prices.REPORT_SCHEMA, prices.QUOTE_KEY)
+    report = KeyedTable(
+        spark, f"{out_dir}/live_price_report", prices.REPORT_SCHEMA, prices.QUOTE_KEY
+    )
     states = [
         KeyedTable(spark, f"{out_dir}/state/{feed.name}", feed.schema, feed.keys) for feed in _FEEDS
     ]
@@ -85,12 +92,11 @@ def _fresh_rows(batch: DataFrame, feed: _Feed, stored: DataFrame) -> DataFrame:
 
 
 def _updated(feed: _Feed, stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """A feed after the batch, with ``new_<feed>`` telling whether a row's value is a different one."""
-    stored, fresh = stored.drop(*FETCH_ORDER), fresh.drop(*FETCH_ORDER)
-    changed = not_matching(fresh, matching(stored, fresh, feed.keys), stored.columns)
-    unchanged = not_matching(stored, changed, feed.keys)
-    return changed.selectExpr("*", f"true AS new_{feed.name}").unionByName(
-        unchanged.selectExpr("*", f"false AS new_{feed.name}")
+    """A feed after the batch, with ``new_<feed>`` telling whether a row's value has changed."""
+    differs = ~F.equal_null(feed.value, f"replaced.{feed.value}")
+    arrived = fresh.select(*feed.keys, feed.value, differs.alias(f"new_{feed.name}"))
+    return arrived.union(
+        not_matching(stored, fresh, feed.keys).select(*feed.keys, feed.value, F.lit(False))
     )
 
 

@@ -12,7 +12,8 @@ class Pace:
     """How a stream takes its input.
 
     By default it takes all that has landed in one batch and ends. ``files_per_batch`` bounds a
-    batch, and with ``every``, such as ``"1 minute"``, it keeps running and looks for files that often.
+    batch, and with ``every``, such as ``"1 minute"``, it keeps running and looks for files that
+    often.
     """
 
     files_per_batch: int | None = None
@@ -23,7 +24,7 @@ CATCH_UP = Pace()
 
 
 def run(writer: DataStreamWriter, out_dir: str, name: str, pace: Pace) -> None:
-    """Run a stream until it ends, noting how far it got in ``progress/<name>`` beneath ``out_dir``."""
+    """Run a stream until it ends, noting how far it got beneath ``out_dir/progress``."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     resumable = writer.option("checkpointLocation", f"{out_dir}/progress/{name}")
     resumable.trigger(**trigger).start().awaitTermination()

@@ -239,7 +239,9 @@ def workspaces(files: list[dict], replies: list[dict]) -> Iterator[dict]:
         layers = {
             file["path"]: ("source", file["content"])
             for file in files
-            if file["corpus"] == name and file["content"] is not None and not is_ignored(file["path"])
+            if file["corpus"] == name
+            and file["content"] is not None
+            and not is_ignored(file["path"])
         }
         rewritten, readme = map(reviews[name].get, ["optimized_files", "readme_content"])
         for path, text in rewritten.items() if isinstance(rewritten, dict) else ():

@@ -12,7 +12,9 @@ def a_teams(*names):
 
 
 def a_standings(*names):
-    group = [{"rank": n, "team": {"name": name}, "points": 9 - n} for n, name in enumerate(names, 1)]
+    group = [
+        {"rank": n, "team": {"name": name}, "points": 9 - n} for n, name in enumerate(names, 1)
+    ]
     extra_group = [{"rank": 1, "team": {"name": "playoff side"}}]
     return {"errors": {}, "response": [{"league": {"standings": [group, extra_group]}}]}
 

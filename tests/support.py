@@ -45,7 +45,7 @@ def evaluate(function: Callable[[Column], Column], values: Sequence, kind: str =
 
 
 def response(endpoint: str, key: str, body: object, **columns: object) -> dict:
-    """A row of ``api_responses``, landed after all earlier ones. A body that is no text is encoded."""
+    """A row of ``api_responses``, landed after all earlier ones. A list or dict becomes JSON."""
     return {
         "response_id": next(_ids),
         "run_id": 1,
@@ -145,7 +145,7 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 def assert_has_records(rows: DataFrame, expected: Iterable[dict]) -> None:
-    """The result holds exactly the expected rows, of which there are some. Other keys are ignored."""
+    """The result holds exactly the expected rows, of which there are some, in its own columns."""
     columns = rows.columns
     expected = [[row[name] for name in columns] for row in expected]
     assert expected

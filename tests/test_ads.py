@@ -73,7 +73,9 @@ def test_a_refresh_that_stopped_between_two_months_is_finished_by_the_next(spark
 
 
 def test_each_faulty_id_is_reported_once_under_its_first_problem(spark, data):
-    feed = [ad(1), ad(2, account_id=10), ad(2, 1, account_id=10), ad(3, ad_group_id=None, account_id=1)]
+    feed = [
+        ad(1), ad(2, account_id=10), ad(2, 1, account_id=10), ad(3, ad_group_id=None, account_id=1)
+    ]
     assert tuples(jobs.find_ad_orphans(spark, land(data, "ad_feed", feed))) == [
         ("ad", 2, "account", 10, "mismatch"),
         ("ad", 3, "account", 1, "orphan"),

@@ -14,7 +14,8 @@ def test_options_take_the_types_of_the_arguments():
     options = parse("price_report in --out-dir out --tickers A B --dates 2025-01-06")
     assert (options["tickers"], options["dates"]) == (["A", "B"], [date(2025, 1, 6)])
     assert not options["currencies"]
-    assert parse("learn_match_score in --cutoff 2024-11-01")["cutoff"] == datetime(2024, 11, 1, tzinfo=UTC)
+    options = parse("learn_match_score in --cutoff 2024-11-01")
+    assert options["cutoff"] == datetime(2024, 11, 1, tzinfo=UTC)
 
 
 def test_a_job_that_writes_needs_an_output_folder(capsys):

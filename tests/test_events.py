@@ -14,11 +14,15 @@ def metadata(data):
     # A made-up person.
     older = {"user_id": 1, "name": "Ada", "country": "Kenya", "plan": "free", "updated_at": START}
     land(data, "site_users", [older, older | {"plan": None, "updated_at": at(days=1)}])
-    land(data, "affiliate_links", [{"link_id": 1, "url": "https://shop.example", "partner": "Shop"}])
+    land(
+        data, "affiliate_links", [{"link_id": 1, "url": "https://shop.example", "partner": "Shop"}]
+    )
 
 
 def test_the_load_accounts_for_every_row_and_can_be_repeated(spark, data, out):
-    sound = [event("click", 1, START, link_id=1), event("view", None, START), event("View", 2, START)]
+    sound = [
+        event("click", 1, START, link_id=1), event("view", None, START), event("View", 2, START)
+    ]
     unusable = [event(None, 1, START), event("view", 1, None)]
     land(data, "chart_events", (sound + unusable) * 2)
     for _ in range(2):
@@ -69,7 +73,9 @@ def test_the_export_hides_users_behind_pseudonyms_of_its_secret(spark, data, out
     setting(SECRET_SETTING, "first")
     exported = export()
     visitors = [row[2] for row in exported]
-    assert exported[0][1:] == (START, visitors[0], "view", "plans", "https://blog.example/post", "Kenya")
+    assert exported[0][1:] == (
+        START, visitors[0], "view", "plans", "https://blog.example/post", "Kenya"
+    )
     assert visitors[0] == visitors[1] != visitors[2] and visitors[3:] == [None]
     assert export(secret="first") == exported
     assert export(secret="second")[0][2] not in visitors

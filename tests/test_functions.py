@@ -28,7 +28,7 @@ def joined(pieces, glue=""):
 
 NAMES = joined([*"aZ9 -_'&.\t\néÉßǆİΣ日א", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}"])
 # Deliberately corrupted text: pieces of valid and invalid UTF-8, made up for the test.
-BYTE_PIECES = ["61", "00", "6e", "72", "0d", "0a", "c3", "a9", "efbfbd", "efbf", "f09f", "eda080", "ff"]
+BYTE_PIECES = "61 00 6e 72 0d 0a c3 a9 efbfbd efbf f09f eda080 ff".split()
 CV_LINES = [*CV_MARKERS, f"{CV_MARKERS.experience} Acme", "text", "", " \t", "---", " ## Profile"]
 
 
@@ -38,7 +38,9 @@ def test_names_are_cleaned_as_python_does(names):
     lowered = [name.lower() for name in names]
     assert evaluate(text.fold, names) == [name.strip().lower() for name in names]
     assert evaluate(text.file_slug, names) == [re.sub(r"\W", "_", name) for name in lowered]
-    assert evaluate(text.repo_slug, names) == ["-".join(re.findall("[a-z0-9]+", n)) for n in lowered]
+    assert evaluate(text.repo_slug, names) == [
+        "-".join(re.findall("[a-z0-9]+", n)) for n in lowered
+    ]
 
 
 def test_title_case_starts_every_run_of_letters():
@@ -110,7 +112,9 @@ def test_sections_are_replaced_as_line_by_line(documents, summary, bullets):
 
 def test_a_cv_keeps_its_dates_and_its_other_sections():
     summary, skills, job, next_job = CV_MARKERS
-    old = ["# Name", summary, "old", "", "---", "", skills, "SQL", job, "2020", "* old", "", next_job]
+    old = [
+        "# Name", summary, "old", "", "---", "", skills, "SQL", job, "2020", "* old", "", next_job
+    ]
     new = ["# Name", summary, "new", "", skills, "SQL", job, "2020", "* a", "* b", "", next_job]
     rewritten = evaluate(
         lambda cv: replace_sections(cv, F.lit("new"), F.lit(["a", "b"])), ["\n".join(old)]

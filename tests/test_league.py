@@ -22,7 +22,8 @@ def test_standings_anchor_the_join_and_the_first_spelling_wins(spark, data, out)
         *run(1, "Rovers FC")[2:],
     ]
     harmonized = jobs.harmonize_standings(spark, land(data, "api_responses", calls), out)
-    assert tuples(harmonized, "source", "team_name", "team_id", "founded_year", "city", "points") == [
+    shown = ["source", "team_name", "team_id", "founded_year", "city", "points"]
+    assert tuples(harmonized, *shown) == [
         ("league_a", "", "4", 1900, 'Port "A", Shire', 5),
         ("league_a", "O'Side", "Unknown", None, "Unknown", 6),
         ("league_a", "Town Utd", "1", 1900, 'Port "A", Shire', 8),
@@ -46,7 +47,8 @@ def test_failed_runs_are_logged_once_and_stop_no_others(spark, data, out, caplog
         harmonized = jobs.harmonize_standings(spark, data, out, expected_teams=1)
         assert tuples(harmonized, "run_id") == [(1,), (1,)]
     history = spark.read.parquet(f"{out}/league_run_history")
-    assert tuples(history, "run_id", "api_call_count", "a_raw_teams", "a_exported", "error_rate") == [
+    shown = ["run_id", "api_call_count", "a_raw_teams", "a_exported", "error_rate"]
+    assert tuples(history, *shown) == [
         (1, 4, 1, 1, 0),
         (2, 2, 2, 0, 100),
         *[(run_id, 0, 0, 0, 100) for run_id in (3, 4, 5)],

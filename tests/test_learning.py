@@ -19,9 +19,13 @@ def test_learned_scores_beat_the_mean_on_held_out_listings_whose_labels_they_nev
     assert rows.predicted_score.between(1, 10).all()
     held_out = set(test.job_id)
     store = landed(sample_dir("sf0.01"), "job_store")
-    land(data, "job_store", [r | {"match_score": 1} if r["job_id"] in held_out else r for r in store])
+    land(
+        data, "job_store", [r | {"match_score": 1} if r["job_id"] in held_out else r for r in store]
+    )
     again = jobs.learn_match_score(spark, data)
-    assert tuples(again, "job_id", "predicted_score") == tuples(predicted, "job_id", "predicted_score")
+    assert tuples(again, "job_id", "predicted_score") == tuples(
+        predicted, "job_id", "predicted_score"
+    )
 
 
 def test_with_nothing_to_learn_from_the_score_is_the_middle_or_the_mean(spark, data):
@@ -31,7 +35,9 @@ def test_with_nothing_to_learn_from_the_score_is_the_middle_or_the_mean(spark, d
         ("1", "unlabelled", 0, 5.5),
         ("2", "test", 3, 5.5),
     ]
-    land(data, "job_store", [listing("4", match_score=9, created_at=SCORES_CUTOFF.replace(month=1))])
+    land(
+        data, "job_store", [listing("4", match_score=9, created_at=SCORES_CUTOFF.replace(month=1))]
+    )
     assert tuples(jobs.learn_match_score(spark, data), "predicted_score") == [(9,)] * 3
 
 
@@ -48,7 +54,9 @@ def test_views_are_labelled_by_the_next_half_hour_and_later_clicks_teach_nothing
     rows = [event("view", user, at(days=60)) for user in delays]
     rows += [event("click", user, at(days=60, minutes=delay)) for user, delay in delays.items()]
     land(land(data, "site_users", []), "chart_events", rows * 2)
-    predicted = tuples(jobs.learn_click_propensity(spark, data), "user_id", "clicked", "probability")
+    predicted = tuples(
+        jobs.learn_click_propensity(spark, data), "user_id", "clicked", "probability"
+    )
     assert predicted == [(1, True, 0.5), (2, True, 0.5), (3, False, 0.5), (4, False, 0.5)]
     just_before = CLICKS_CUTOFF.replace(month=2, day=28, hour=23, minute=59)
     land(data, "chart_events", [event("view", 5, just_before), event("click", 5, CLICKS_CUTOFF)])

@@ -36,7 +36,9 @@ def sample():
 def crawl(run_id, descriptions, number=0, **columns):
     """A made-up search page with one card per id, and a detail page for each id that has a text."""
     fetch = {"run_id": run_id, "status_code": 200, "fetched_at": at(days=run_id)}
-    cards = "".join(f'<li><a class="base-card__full-link" href="/view/{n}"></li>' for n in descriptions)
+    cards = "".join(
+        f'<li><a class="base-card__full-link" href="/view/{n}"></li>' for n in descriptions
+    )
     pages = [fetch | {"kind": "search", "term": "data", "page": number, "html": cards, **columns}]
     for job_id, text in descriptions.items():
         pages += [fetch | {"kind": "detail", "job_id": job_id, "html": text}] if text else []
@@ -61,7 +63,9 @@ def test_pages_are_read_as_a_full_parser_reads_them(spark, sample):
 
 def test_ingestion_and_triage_equal_the_plain_versions(spark, sample):
     folder, pages, store = sample
-    assert_has_records(jobs.ingest_new_listings(spark, folder), brute_force.new_listings(pages, store))
+    assert_has_records(
+        jobs.ingest_new_listings(spark, folder), brute_force.new_listings(pages, store)
+    )
     assert_has_records(jobs.triage_listings(spark, folder), brute_force.triage(pages, store))
 
 
@@ -76,7 +80,9 @@ def test_stage_counts_equal_the_plain_version(spark, sample):
         "scored": filter(itemgetter("scored"), triaged),
         "notified": filter(itemgetter("alerted"), triaged),
     }
-    counts = {name: Counter(row.get("run_id", min(runs)) for row in stages[name]) for name in stages}
+    counts = {
+        name: Counter(row.get("run_id", min(runs)) for row in stages[name]) for name in stages
+    }
     expected = [{"run_id": run} | {name: counts[name][run] for name in stages} for run in runs]
     assert_has_records(jobs.crawl_stage_counts(spark, folder), expected)
 
@@ -131,8 +137,12 @@ def test_triage_touches_only_listings_under_way_and_alerts_once(spark, data, out
         listing("3", description=""),
         listing("4", status="scored"),
     ]
-    land(data, "job_store", [*left_alone, listing("5", status="scored", match_score=8), listing("6")])
-    land_crawls(data, crawl(1, {"1": GOOD_MATCH, "7": None, "8": None}), crawl(2, {"7": GOOD_MATCH}))
+    land(
+        data, "job_store", [*left_alone, listing("5", status="scored", match_score=8), listing("6")]
+    )
+    land_crawls(
+        data, crawl(1, {"1": GOOD_MATCH, "7": None, "8": None}), crawl(2, {"7": GOOD_MATCH})
+    )
     with caplog.at_level(logging.INFO, "quayside"):
         alerted = tuples(jobs.triage_listings(spark, data, out).where("alerted"), "job_id")
     assert alerted == [("5",), ("7",)]
@@ -173,7 +183,9 @@ def test_routing_that_stopped_before_the_store_alerts_once(spark, data, out, mon
     scores = {"low": 7, "sent": 8, "unsent": 9}
     land(data, "job_store", [listing(n, status="scored", match_score=s) for n, s in scores.items()])
     receipts = [("low", 200), ("sent", 500), ("sent", 200), ("sent", 200), ("unsent", 500)]
-    rows = [response("send", job_id, "", source="chat", status_code=code) for job_id, code in receipts]
+    rows = [
+        response("send", job_id, "", source="chat", status_code=code) for job_id, code in receipts
+    ]
     land(data, "api_responses", rows)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(KeyedTable, "merge", lambda *_: 1 / 0)
@@ -189,7 +201,9 @@ def test_the_latest_usable_model_score_is_applied_once(spark, data, out):
     usable = reply("score", "1", {"match_score": 9, "key_technologies": ["é", 5], "fit_reasons": 1})
     unusable = [reply("score", "1", {"match_score": score}) for score in (11, "9", 9.0, None)]
     unusable.append(reply("score", "2", "No JSON here."))
-    others = [reply("score", "3", {"match_score": 2}), reply("score", "unknown", {"match_score": 2})]
+    others = [
+        reply("score", "3", {"match_score": 2}), reply("score", "unknown", {"match_score": 2})
+    ]
     land(data, "model_replies", [usable, *unusable, *others])
     updated = jobs.apply_model_scores(spark, data, out).where("updated")
     assert tuples(updated) == [("1", True, "scored", 9, "é", "", "")]
@@ -203,7 +217,9 @@ def test_the_latest_usable_model_score_is_applied_once(spark, data, out):
 
 
 def test_alerts_escape_their_values_in_html_only(spark, data):
-    row = listing("1", status="scored", match_score=9, title="<R&D>", link='a"b', key_technologies="[")
+    row = listing(
+        "1", status="scored", match_score=9, title="<R&D>", link='a"b', key_technologies="["
+    )
     (alert,) = records(jobs.render_alerts(spark, land(data, "job_store", [row])))
     details = "Fit: No reasons provided.\nStack: [\nAction: No action items."
     assert alert["plain"] == f'\N{FIRE} 9/10 <R&D> at Acme\n{details}\na"b'

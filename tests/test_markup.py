@@ -26,7 +26,9 @@ def test_text_is_that_of_a_full_tree():
     selectors = ["div.b", "p.b"]
     for html in pages(2000):
         root = brute_force.tree(html)
-        assert markup.read_text(html, selectors) == "\n".join((root.select(selectors) or root).texts())
+        assert markup.read_text(html, selectors) == "\n".join(
+            (root.select(selectors) or root).texts()
+        )
 
 
 def test_items_are_those_of_a_full_tree():
@@ -40,7 +42,9 @@ def test_items_are_those_of_a_full_tree():
 
 
 def test_spark_counts_the_items_that_python_finds():
-    htmls = [*pages(300), "<li", "<li><!-- <li>", "<li><script><li>", "<li " + "a=b " * 50_000 + ">"]
+    htmls = [
+        *pages(300), "<li", "<li><!-- <li>", "<li><script><li>", "<li " + "a=b " * 50_000 + ">"
+    ]
     rows = [{"fetch_id": n, "status_code": 200, "html": html} for n, html in enumerate(htmls)]
     counted = crawl.count_items(table("crawl_pages", rows))
     expected = [len(markup.Page(html).elements["li"]) for html in htmls]

@@ -15,7 +15,9 @@ from tests.support import corpus_file, land, listing, reply, table, tuples
 def test_replies_are_unwrapped_or_rejected(spark, data, out):
     fenced = ['{"a": 1}', ' ```json\n{"a": 1}\n```\n', '```{"a": 1}', '\N{EM SPACE}{"a": 1}```']
     good = [reply("score", "1", text) for text in fenced]
-    bad = [(reply("score", "1", text), "not_object") for text in ("[]", "{} {}", "{", "```", "null")]
+    bad = [
+        (reply("score", "1", text), "not_object") for text in ("[]", "{} {}", "{", "```", "null")
+    ]
     no_string = '{"candidates": [{"content": {"parts": [{"text": {}}]}}]}'
     for body in (None, "{", '{"candidates": []}', no_string, good[0]["body"] + "x"):
         bad.append((reply("score", "1", "", body=body), "no_text"))
@@ -30,7 +32,9 @@ def test_replies_are_unwrapped_or_rejected(spark, data, out):
 
 
 def test_the_scoring_prompt_follows_its_settings(spark, data):
-    land(data, "job_store", [listing("1", description="{title} 100%"), listing("2", status="scored")])
+    land(
+        data, "job_store", [listing("1", description="{title} 100%"), listing("2", status="scored")]
+    )
     prompts = jobs.render_scoring_prompts(spark, data, "{profile}/{rule}/{description}", "me", "be")
     assert tuples(prompts) == [("1", "me/be/{title} 100%")]
 
@@ -59,7 +63,8 @@ def test_the_fallback_gets_what_the_first_sender_failed_and_answers_are_not_aske
     failures = [("hopeless", None), ("hopeless", "busy")]
     attempts = tuples(land_replies(prompts, [first, second], out, tasks=2), "subject", "body")
     assert attempts == [("easy", "first"), ("hard", "busy"), ("hard", "second"), *failures]
-    assert tuples(land_replies(prompts, [first, second], out, tasks=2), "subject", "body") == failures
+    retried = land_replies(prompts, [first, second], out, tasks=2)
+    assert tuples(retried, "subject", "body") == failures
     assert len(set(tuples(spark.read.parquet(f"{out}/model_replies.parquet"), "reply_id"))) == 7
 
 

@@ -8,10 +8,14 @@ from tests.support import at, data_files, land, landed, records, response, sampl
 def test_every_response_ends_up_unchanged_in_one_of_two_tables(spark, data, out):
     bodies = {
         "accepted": ["[]", ' [1, {"error": 1}]\n', '{"errors": [], "error": 0}', '{"Error": 1}'],
-        "error_envelope": ['{"errors": {"a": 1}}', '{"error": 404}', '{"errors": "", "error": "x"}'],
+        "error_envelope": [
+            '{"errors": {"a": 1}}', '{"error": 404}', '{"errors": "", "error": "x"}'
+        ],
         "invalid_json": [None, "", "7", '"x"', "{} {}", "[1", "{'a': 1}"],
     }
-    rows = [(response("quote", "A", body), outcome) for outcome in bodies for body in bodies[outcome]]
+    rows = [
+        (response("quote", "A", body), outcome) for outcome in bodies for body in bodies[outcome]
+    ]
     rows += [(response("quote", "A", "{}", status_code=code), "bad_status") for code in (None, 429)]
     jobs.split_responses(spark, land(data, "api_responses", [row for row, _ in rows]), out)
     accepted, rejected = (

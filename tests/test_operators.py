@@ -25,7 +25,8 @@ def test_latest_and_earliest_take_whole_rows_and_put_null_first():
 def test_only_new_keys_and_greater_versions_are_newer():
     stored = table("key INT, version INT", [(1, 5), (2, 5), (3, 5)])
     arriving = table("key INT, version INT", [(1, 4), (2, 5), (3, 6), (4, 0)])
-    assert tuples(dedup.newer_than(arriving, stored, ["key"], ["version"])) == [(3, 6), (4, 0)]
+    newer = dedup.newer_than(arriving, stored, ["key"], ["version"])
+    assert tuples(newer, "key", "version", "replaced.version") == [(3, 6, 5), (4, 0, None)]
 
 
 def test_key_filters_treat_null_as_a_value_and_repeat_no_row():

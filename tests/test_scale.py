@@ -12,7 +12,9 @@ from quayside.operators.joins import lookup
 from quayside.plans import events
 from tests.support import executed_plan, sample_dir
 
-PAGE_READERS = {"extract_cards", "extract_descriptions", "ingest_new_listings", "crawl_stage_counts"}
+PAGE_READERS = {
+    "extract_cards", "extract_descriptions", "ingest_new_listings", "crawl_stage_counts"
+}
 ITERATIVE = {"master_team_ids", "cluster_users", "learn_match_score", "learn_click_propensity"}
 READ_ONLY = [
     name
@@ -53,7 +55,9 @@ def test_a_user_with_a_third_of_the_events_is_split_over_tasks(spark, as_if_larg
     )
     assert "skew=true" not in executed_plan(clicks.join(events.profiles(users), "user_id", "left"))
     enriched = lookup(clicks, events.profiles(users), ["user_id"])
-    assert "skew=true" in executed_plan(enriched.groupBy("user_id").agg(F.max_by("plan", "event_id")))
+    assert "skew=true" in executed_plan(
+        enriched.groupBy("user_id").agg(F.max_by("plan", "event_id"))
+    )
 
 
 def test_a_key_with_most_of_the_rows_is_reduced_before_the_shuffle(spark):
@@ -80,5 +84,6 @@ def test_report_rows_are_never_shuffled(spark, as_if_large):
 
 def test_filters_and_column_choices_reach_the_scans(spark, setting):
     setting("spark.sql.maxMetadataStringLength", "1000")
-    assert "GreaterThanOrEqual(o_orderdate" in planned(jobs.country_orders(spark, sample_dir("sf0.001")))
-    assert not re.search("referrer|email", planned(jobs.segment_users(spark, sample_dir("sf0.001"))))
+    folder = sample_dir("sf0.001")
+    assert "GreaterThanOrEqual(o_orderdate" in planned(jobs.country_orders(spark, folder))
+    assert not re.search("referrer|email", planned(jobs.segment_users(spark, folder)))

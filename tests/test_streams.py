@@ -86,7 +86,8 @@ def test_a_shuffled_and_interrupted_stream_equals_its_sql(spark, data, out, name
     if stop_after:
         with stopping_after(stop_after):
             stream(spark, data, out, Pace(files_per_batch=1))
-    assert assert_matches_sql(stream(spark, data, out, Pace(files_per_batch=1)), statement(name), data)
+    result = stream(spark, data, out, Pace(files_per_batch=1))
+    assert assert_matches_sql(result, statement(name), data) > 0
 
 
 def test_listings_streamed_run_by_run_equal_one_triage(spark, data, out):
