@@ -85,6 +85,7 @@ from quayside.jobs.operations import (
 )
 from quayside.jobs.prices import (
     asof_close_prices,
+    audit_price_constraints,
     constant_currency_prices,
     currency_dimension,
     currency_performance,
@@ -110,6 +111,7 @@ __all__ = [
     "asof_close_prices",
     "attribute_clicks_to_views",
     "audit_ad_constraints",
+    "audit_price_constraints",
     "audit_row_counts",
     "audit_standings_constraints",
     "backfill_event_metrics",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import sections
 from quayside.functions.text import decode_text
+from quayside.jobs.listing_store import read_listings
 from quayside.operators.constraints import sound
 from quayside.operators.execution import materialize, together
 from quayside.plans import corpus, replies, scoring, tailoring
@@ -40,7 +41,7 @@ def tailor_documents(
     answers = replies.tailorings(read_table(spark, data_dir, "model_replies"))
     documents = materialize(
         tailoring.tailor(
-            tailoring.requests(read_table(spark, data_dir, "job_store")),
+            tailoring.requests(read_listings(spark, data_dir)),
             replies.latest_answers(answers, "job_id", "answer"),
             tailoring.master_cv(read_table(spark, data_dir, "corpus_files")),
             tailoring.Templates(summary, tuple(bullets), message),
@@ -114,7 +115,7 @@ def bundle_corpus_parts(
 
 def extract_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary terms, top three technologies and main theme of each job description."""
-    described = read_table(spark, data_dir, "job_store").where("description IS NOT NULL")
+    described = read_listings(spark, data_dir).where("description IS NOT NULL")
     return scoring.with_keywords(described).select("job_id", "keywords", "top_stack", "theme")
 
 

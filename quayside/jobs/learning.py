@@ -4,6 +4,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.jobs.listing_store import read_listings
 from quayside.plans import click_model, match_model
 from quayside.plans.event_reports import ATTRIBUTION_MINUTES
 from quayside.sources.tables import read_table
@@ -16,7 +17,7 @@ def learn_match_score(
     spark: SparkSession, data_dir: str, cutoff: datetime = SCORES_CUTOFF
 ) -> DataFrame:
     """Predict each listing's score from its text, having learned from those before ``cutoff``."""
-    return match_model.predict_scores(read_table(spark, data_dir, "job_store"), cutoff)
+    return match_model.predict_scores(read_listings(spark, data_dir), cutoff)
 
 
 def learn_click_propensity(

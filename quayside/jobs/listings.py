@@ -1,59 +1,26 @@
-"""Job listings: from crawled pages to a store of scored listings and an outbox of alerts.
+"""Job listings: from crawled pages to a store of scored listings and an outbox of alerts."""
 
-The jobs that write share the table ``job_store`` beneath their ``out_dir``. It starts as a copy of
-the landed table of that name, or empty if there is none.
-"""
-
-import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside import storage
+from quayside.jobs.listing_store import (
+    open_outbox,
+    open_store,
+    read_listings,
+    report_stages,
+    settle,
+)
 from quayside.operators.execution import materialize, together
 from quayside.plans import alerts, crawl, listing_reports, listings, replies, scoring
 from quayside.session import scratch_folder
 from quayside.sinks.files import overwrite_table
-from quayside.sinks.keyed import KeyedTable
-from quayside.sinks.log import AppendLog
-from quayside.sources.tables import SCHEMAS, read_table
-
-logger = logging.getLogger(__name__)
+from quayside.sources.tables import read_table
 
 MERGE_TIME = datetime(2025, 4, 2, tzinfo=UTC)
 
 
-def open_store(spark: SparkSession, data_dir: str, out_dir: str) -> KeyedTable:
-    """The listing store beneath ``out_dir``."""
-    has_seed = storage.exists(spark, f"{data_dir}/job_store.parquet")
-    seed = read_table(spark, data_dir, "job_store") if has_seed else None
-    return KeyedTable(spark, f"{out_dir}/job_store", SCHEMAS["job_store"], ["job_id"], seed)
-
-
-def open_outbox(spark: SparkSession, out_dir: str) -> AppendLog:
-    """The outbox beneath ``out_dir``. It never takes a second message for a listing."""
-    return AppendLog(spark, f"{out_dir}/outbox", alerts.OUTBOX_SCHEMA, ["job_id"])
-
-
-def settle(routed: DataFrame, store: KeyedTable, outbox: AppendLog) -> DataFrame:
-    """Queue the alerts of routed listings, store the listings, and return them.
-
-    The outbox comes first: after a stop in between, the rerun routes the same listings again and
-    the outbox skips them, whereas the other order would lose their alerts.
-    """
-    routed = materialize(routed)
-    outbox.append(alerts.outbox_messages(routed))
-    store.merge(routed)
-    return routed
-
-
-def report_stages(triaged: DataFrame) -> None:
-    """Log how many listings a triage ingested, scored and notified."""
-    counts = triaged.agg(*listings.stage_counts()).first()
-    logger.info("Listings ingested: %d, scored: %d, notified: %d", *counts)
-
-
 def triage_listings(
     spark: SparkSession,
     data_dir: str,
@@ -159,7 +126,7 @@ def ingest_new_listings(
     spark: SparkSession, data_dir: str, page_limit: int = crawl.PAGE_LIMIT
 ) -> DataFrame:
     """The crawled listings that are not stored yet, with their descriptions."""
-    pages, stored = read_table(spark, data_dir, "crawl_pages"), _landed_store(spark, data_dir)
+    pages, stored = read_table(spark, data_dir, "crawl_pages"), read_listings(spark, data_dir)
     return crawl.ingest(pages, stored, page_limit).selectExpr(
         "job_id", "run_id", "title", "company", "link", "description", "'scraped' AS status"
     )
@@ -169,7 +136,7 @@ def ingest_with_standby(
     spark: SparkSession, data_dir: str, standby: DataFrame, page_limit: int = crawl.PAGE_LIMIT
 ) -> DataFrame:
     """The new crawled listings and, if a run brought none, the unknown ``standby`` listings too."""
-    pages, stored = read_table(spark, data_dir, "crawl_pages"), _landed_store(spark, data_dir)
+    pages, stored = read_table(spark, data_dir, "crawl_pages"), read_listings(spark, data_dir)
     return crawl.with_standby(crawl.ingest(pages, stored, page_limit), pages, standby, stored)
 
 
@@ -180,7 +147,7 @@ def crawl_stage_counts(
     threshold: int = listings.THRESHOLD,
 ) -> DataFrame:
     """For each crawl run, the listings that a triage finds, ingests, scores and notifies."""
-    pages, stored = read_table(spark, data_dir, "crawl_pages"), _landed_store(spark, data_dir)
+    pages, stored = read_table(spark, data_dir, "crawl_pages"), read_listings(spark, data_dir)
     result_pages = materialize(crawl.result_pages(pages, page_limit))
     ingested = crawl.new_listings(crawl.cards(result_pages), crawl.descriptions(pages), stored)
     triaged = listings.triage(stored, ingested, datetime.now(UTC), threshold)
@@ -189,7 +156,7 @@ def crawl_stage_counts(
 
 def score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queued listings, scored by weighted keywords with a penalty for seniority."""
-    return scoring.with_rating(_landed_store(spark, data_dir).where(listings.IS_QUEUED)).select(
+    return scoring.with_rating(read_listings(spark, data_dir).where(listings.IS_QUEUED)).select(
         "job_id",
         "rating.match_score",
         "rating.penalized",
@@ -203,14 +170,14 @@ def rule_model_agreement(
     spark: SparkSession, data_dir: str, threshold: int = listings.THRESHOLD
 ) -> DataFrame:
     """How well the keyword rule agrees with the scores that the hosted model gave."""
-    return listing_reports.rule_agreement(_landed_store(spark, data_dir), threshold)
+    return listing_reports.rule_agreement(read_listings(spark, data_dir), threshold)
 
 
 def render_alerts(
     spark: SparkSession, data_dir: str, threshold: int = listings.THRESHOLD
 ) -> DataFrame:
     """The alert, as plain text and as HTML, of each scored listing that reaches the threshold."""
-    scored = _landed_store(spark, data_dir).where(listings.IS_ROUTABLE)
+    scored = read_listings(spark, data_dir).where(listings.IS_ROUTABLE)
     rendered = alerts.render(scored.where(F.col("match_score") >= threshold))
     return rendered.select("job_id", "icon", "stack", "plain", "html")
 
@@ -218,25 +185,21 @@ def render_alerts(
 def lookup_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored listings that the model was asked to score, with their technologies decoded."""
     asked = read_table(spark, data_dir, "model_replies").where("task = 'score'")
-    return listings.fetch(_landed_store(spark, data_dir), asked.selectExpr("subject AS job_id"))
+    return listings.fetch(read_listings(spark, data_dir), asked.selectExpr("subject AS job_id"))
 
 
 def check_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored link, cleaned, and whether the id in it is that of its listing."""
-    return listing_reports.link_check(_landed_store(spark, data_dir))
+    return listing_reports.link_check(read_listings(spark, data_dir))
 
 
 def technology_demand(
     spark: SparkSession, data_dir: str, threshold: int = listings.THRESHOLD
 ) -> DataFrame:
     """The listings and companies that ask for each technology."""
-    return listing_reports.technology_demand(_landed_store(spark, data_dir), threshold)
+    return listing_reports.technology_demand(read_listings(spark, data_dir), threshold)
 
 
 def company_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file and repository name of each company, and which would overwrite each other."""
-    return listing_reports.company_slugs(_landed_store(spark, data_dir))
-
-
-def _landed_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "job_store")
+    return listing_reports.company_slugs(read_listings(spark, data_dir))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.jobs.listing_store import read_listings
 from quayside.operators.execution import materialize
 from quayside.plans import corpus, prompts, replies, tailoring
 from quayside.session import scratch_folder
@@ -22,13 +23,13 @@ def render_scoring_prompts(
     rule: str = prompts.RULE,
 ) -> DataFrame:
     """The scoring prompt of every queued listing."""
-    filled = prompts.scoring(read_table(spark, data_dir, "job_store"), template, profile, rule)
+    filled = prompts.scoring(read_listings(spark, data_dir), template, profile, rule)
     return filled.selectExpr("subject AS job_id", "prompt")
 
 
 def render_model_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All that there is to ask the model: scoring, tailoring and review prompts."""
-    stored = read_table(spark, data_dir, "job_store")
+    stored = read_listings(spark, data_dir)
     files = read_table(spark, data_dir, "corpus_files")
     return (
         prompts.scoring(stored)

@@ -71,17 +71,15 @@ def price_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     star = f"{out_dir or scratch_folder(spark)}/price_star"
     responses = _responses(spark, data_dir)
-    rated = materialize(
-        warehouse.exactly_rated_quotes(responses)
-        .repartitionByRange(shuffle_width(spark), "date", "ticker")
-        .sortWithinPartitions("date", "ticker")
-    )
-    checked = warehouse.checked_conversions(rated)
+    rated = materialize(warehouse.exactly_rated_quotes(responses))
+    by_date = rated.repartitionByRange(shuffle_width(spark), "date", "ticker")
+    checked = warehouse.checked_conversions(by_date.sortWithinPartitions("date", "ticker"))
+    misfits = broken(warehouse.checked_conversions(rated))
     currencies = warehouse.covering_currencies(warehouse.currency_dimension(responses), rated)
     fact, *_ = together(
         spark,
         lambda: overwrite_table(warehouse.converted_price_fact(checked), f"{star}/fact"),
-        lambda: overwrite_table(broken(checked), f"{star}/quarantine"),
+        lambda: overwrite_table(misfits, f"{star}/quarantine"),
         lambda: overwrite_table(warehouse.date_dimension(rated), f"{star}/date_dimension"),
         lambda: overwrite_table(warehouse.stock_dimension(responses), f"{star}/stock_dimension"),
         lambda: overwrite_table(currencies, f"{star}/currency_dimension"),
@@ -173,5 +171,10 @@ def price_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.coverage_gaps(_responses(spark, data_dir))
 
 
+def audit_price_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the two price facts would refuse, by the first rule broken, before loading anything."""
+    return warehouse.audit_constraints(_responses(spark, data_dir))
+
+
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "api_responses")

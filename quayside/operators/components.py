@@ -1,8 +1,6 @@
 """Connected components of a graph of any size and depth."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.execution import materialize
@@ -22,10 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = materialize(_both_ways(links))
     merges = []
-    for seed in count():
-        if merges and links.isEmpty():
-            break
-        merges.append(materialize(_choose_components(links, seed)))
+    while not (merges and links.isEmpty()):
+        merges.append(materialize(_choose_components(links, seed=len(merges))))
         links = materialize(_contract(links, merges[-1]))
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -41,11 +37,12 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _choose_components(links: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    smallest = F.min(F.least(*ranked))["node"].alias("component")
+    def ranked(end: str) -> Column:
+        # The first pass goes by the nodes' own order, which settles any star around its smallest.
+        rank = F.xxhash64(end, F.lit(seed)) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    smallest = F.min(F.least(ranked("a"), ranked("b")))["node"].alias("component")
     return links.groupBy(F.col("a").alias("node")).agg(smallest)
 
 

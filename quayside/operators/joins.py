@@ -43,6 +43,16 @@ def salted_join(
     return joined.drop("salt", "n_groups")
 
 
+def counted_keys(rows: DataFrame, keys: Sequence[str], few: int = 1_000_000) -> DataFrame:
+    """The distinct keys of a batch, marked for broadcast if a count finds at most ``few``.
+
+    By the time Spark finds out for itself that a batch is small, it has already shuffled the table
+    that the batch is matched against.
+    """
+    distinct = rows.select(*keys).distinct()
+    return F.broadcast(distinct) if distinct.count() <= few else distinct
+
+
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``wanted``. Null matches null."""
     return _filter_by_keys(rows, wanted, keys, "left_semi")

@@ -27,8 +27,8 @@ def _is_ignored() -> Column:
 
 def _extension() -> Column:
     """What follows the last dot of the file's name. Leading dots start no extension."""
-    name = F.ltrim(F.substring_index("path", "/", -1), F.lit("."))
-    return F.lower(F.regexp_extract(name, r"\.([^.]*+)\z", 1))
+    name = F.substring_index("path", "/", -1)
+    return F.lower(F.regexp_extract(name, r"[^.]\.+([^.]*+)\z", 1))
 
 
 def check_files(files: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import strict_json as js
-from quayside.operators.constraints import Rules, check, max_length, not_null, sound
+from quayside.operators.constraints import Rules, broken, check, max_length, not_null, sound
 from quayside.operators.dedup import latest
 from quayside.operators.execution import with_costly
 from quayside.plans import prices
@@ -29,8 +29,9 @@ def _amount(variant: Column) -> Column:
 
 
 def _too_large(*amounts: str) -> Rules:
+    """Only for an amount near the limit is the decimal arithmetic needed to tell."""
     return {
-        f"too_large:{name}": F.isnull(f"{name}.rounded") & F.isnotnull(f"{name}.given")
+        f"too_large:{name}": F.expr(f"abs({name}.given) > 1e11 AND {name}.rounded IS NULL")
         for name in amounts
     }
 
@@ -49,8 +50,10 @@ def exactly_rated_quotes(responses: DataFrame) -> DataFrame:
 def checked_conversions(rated: DataFrame) -> DataFrame:
     """One row per price and currency of ``exactly_rated_quotes``, checked against the fact."""
     dated = rated.withColumn("date_id", date_id("date"))
-    product = F.expr("price.rounded * exchange_rate.rounded")
-    converted = F.struct(product.alias("given"), product.try_cast(CONVERTED_TYPE).alias("rounded"))
+    converted = F.struct(
+        F.expr("price.given * exchange_rate.given AS given"),
+        F.expr(f"try_cast(price.rounded * exchange_rate.rounded AS {CONVERTED_TYPE}) AS rounded"),
+    )
     pairs = prices.unpivot_rates(prices.unpivot_prices(dated))
     rows = pairs.withColumn("currency_price", converted)
     lengths = max_length(dict.fromkeys(["ticker", "ticker_currency", "currency"], CODE_LENGTH))
@@ -94,6 +97,23 @@ def checked_daily_prices(responses: DataFrame) -> DataFrame:
     return checked.drop("ticker", "prices", *keys.values())
 
 
+def audit_constraints(responses: DataFrame) -> DataFrame:
+    """Per fact and rule: the rows that a load would quarantine, their tickers and their dates."""
+    converted = broken(checked_conversions(exactly_rated_quotes(responses)))
+    daily = broken(checked_daily_prices(responses))
+    return (
+        converted.selectExpr("'converted' AS fact", "broken_rule AS rule", "ticker", "date")
+        .union(daily.selectExpr("'daily' AS fact", "broken_rule AS rule", "symbol", "date"))
+        .groupBy("fact", "rule")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count(DISTINCT ticker) AS n_tickers"),
+            F.expr("min(date) AS first_date"),
+            F.expr("max(date) AS last_date"),
+        )
+    )
+
+
 def date_id(day: str) -> Column:
     """A date as the number yyyyMMdd."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.day(day)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside import storage
 from quayside.session import configure
 
 SCHEMAS = {
@@ -61,6 +62,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a landed table as a stream of its files, oldest first."""
+    if not storage.exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"There is no landed table {name} in {data_dir}")
     reader = configure(spark).readStream.schema(SCHEMAS[name])
     # Spark would pass over a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.execution import materialize, together
-from quayside.operators.joins import matching, not_matching
+from quayside.operators.joins import counted_keys, matching, not_matching
 from quayside.plans import league
 from quayside.session import scratch_folder
 from quayside.sinks.keyed import KeyedTable
@@ -35,11 +35,11 @@ def stream_current_standings(
     }
 
     def process(batch: DataFrame) -> None:
-        stored = known_runs.read()
+        stored, run_ids = known_runs.read(), counted_keys(batch, known_runs.keys)
         arrived = league.runs(league.read_calls(batch))
-        pieces = materialize(arrived.unionByName(matching(stored, batch, ["run_id"])))
+        pieces = materialize(arrived.unionByName(matching(stored, run_ids, known_runs.keys)))
         updated, touched = league.combine_runs(pieces), _tables_named(pieces)
-        others = _delivered(not_matching(stored, pieces, ["run_id"]))
+        others = _delivered(not_matching(stored, run_ids, known_runs.keys))
         rivals = _delivered(updated).unionByName(matching(others, touched, league.TABLE_KEY))
         rows = materialize(league.harmonize(league.current(rivals), aliases))
         together(spark, *[partial(_replace, *table, rows, touched) for table in tables.items()])
@@ -61,7 +61,7 @@ def _tables_named(runs: DataFrame) -> DataFrame:
         for source, prefix in league.SOURCES.items()
     ]
     named = runs.selectExpr(f"stack({len(keys)}, {', '.join(keys)})").toDF(*league.TABLE_KEY)
-    return named.where("league IS NOT NULL").distinct()
+    return counted_keys(named.where("league IS NOT NULL"), league.TABLE_KEY)
 
 
 def _replace(source: str, table: KeyedTable, rows: DataFrame, touched: DataFrame) -> None:

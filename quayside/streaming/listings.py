@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.jobs.listings import open_outbox, open_store, report_stages, settle
+from quayside.jobs.listing_store import open_outbox, open_store, report_stages, settle
 from quayside.plans import crawl, listings
 from quayside.session import scratch_folder
 from quayside.sources.tables import stream_table

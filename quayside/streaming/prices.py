@@ -1,7 +1,6 @@
 """The price report, kept current as quotes, currencies and rates land in any order."""
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.dedup import newer_than
 from quayside.operators.execution import materialize, spread, together
-from quayside.operators.joins import lookup, not_matching
+from quayside.operators.joins import counted_keys, lookup, matching, not_matching
 from quayside.plans import prices
 from quayside.plans.responses import FETCH_ORDER
 from quayside.session import scratch_folder
@@ -19,41 +18,20 @@ from quayside.streaming.runner import CATCH_UP, Pace, run_batches
 
 _ENTRIES = "ARRAY<STRUCT<key: STRING, value: DOUBLE>>"
 _VERSION = "fetched_at TIMESTAMP, response_id BIGINT"
+_QUOTE_SCHEMA = f"ticker STRING, date DATE, prices {_ENTRIES}, {_VERSION}"
+_CURRENCY_SCHEMA = f"ticker STRING, ticker_currency STRING, {_VERSION}"
+_RATES_SCHEMA = f"ticker_currency STRING, date DATE, rates {_ENTRIES}, {_VERSION}"
 
 
-class _Feed(NamedTuple):
-    """One of the three inputs of the report, and how its latest value per key is kept."""
-
-    name: str
-    value: str
-    keys: tuple[str, ...]
-    schema: str
-    latest_of: Callable[[DataFrame], DataFrame]
-
-
-_FEEDS = (
-    _Feed(
-        "quotes",
-        "prices",
-        prices.QUOTE_KEY,
-        f"ticker STRING, date DATE, prices {_ENTRIES}, {_VERSION}",
-        lambda batch: prices.latest_quotes(prices.read_quotes(batch)),
-    ),
-    _Feed(
-        "currencies",
-        "ticker_currency",
-        ("ticker",),
-        f"ticker STRING, ticker_currency STRING, {_VERSION}",
-        lambda batch: prices.latest_currencies(prices.read_currencies(batch)),
-    ),
-    _Feed(
-        "rates",
-        "rates",
-        prices.RATES_KEY,
-        f"ticker_currency STRING, date DATE, rates {_ENTRIES}, {_VERSION}",
-        lambda batch: prices.latest_rates(prices.read_rates(batch)),
-    ),
-)
+class _Progress(NamedTuple):
+    """What a batch does to a feed.
+
+    ``fresh`` has the rows to store. ``current`` has all the feed's rows after the batch. In both,
+    ``is_changed`` tells whether the batch gave a row another value.
+    """
+
+    fresh: DataFrame
+    current: DataFrame
 
 
 def stream_price_report(
@@ -64,22 +42,32 @@ def stream_price_report(
     A batch rewrites the rows of only those quotes whose prices, currency or rates it changes.
     """
     out_dir = out_dir or scratch_folder(spark)
-    report = KeyedTable(
-        spark, f"{out_dir}/live_price_report", prices.REPORT_SCHEMA, prices.QUOTE_KEY
-    )
-    states = [
-        KeyedTable(spark, f"{out_dir}/state/{feed.name}", feed.schema, feed.keys) for feed in _FEEDS
-    ]
+
+    def table(name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(spark, f"{out_dir}/{name}", schema, keys)
+
+    report = table("live_price_report", prices.REPORT_SCHEMA, prices.QUOTE_KEY)
+    known_quotes = table("state/quotes", _QUOTE_SCHEMA, prices.QUOTE_KEY)
+    known_currencies = table("state/currencies", _CURRENCY_SCHEMA, ["ticker"])
+    known_rates = table("state/rates", _RATES_SCHEMA, prices.RATES_KEY)
 
     def process(batch: DataFrame) -> None:
-        stored = [state.read() for state in states]
-        readings = [partial(_fresh_rows, batch, feed, rows) for feed, rows in zip(_FEEDS, stored)]
-        fresh = together(spark, *readings)
-        quotes, currencies, rates = map(_updated, _FEEDS, stored, fresh)
+        new_quotes, new_currencies, new_rates = prices.latest_feeds(batch)
+        quotes, currencies, rates = together(
+            spark,
+            lambda: _advance(known_quotes, new_quotes, "prices"),
+            lambda: _advance(known_currencies, new_currencies, "ticker_currency"),
+            lambda: _advance(known_rates, new_rates, "rates"),
+        )
         affected = materialize(spread(_affected_quotes(quotes, currencies, rates), *report.keys))
         report.merge(prices.report(affected), cleared=affected)
         # The state goes last: until it is written, a repeated batch still finds what it changes.
-        together(spark, *[partial(state.merge, rows) for state, rows in zip(states, fresh)])
+        together(
+            spark,
+            lambda: known_quotes.merge(quotes.fresh),
+            lambda: known_currencies.merge(currencies.fresh),
+            lambda: known_rates.merge(rates.fresh),
+        )
 
     responses = stream_table(spark, data_dir, "api_responses", pace.files_per_batch)
     relevant = responses.where("endpoint IN ('quote', 'ticker', 'rates')")
@@ -87,20 +75,26 @@ def stream_price_report(
     return report.read()
 
 
-def _fresh_rows(batch: DataFrame, feed: _Feed, stored: DataFrame) -> DataFrame:
-    return materialize(newer_than(feed.latest_of(batch), stored, feed.keys, FETCH_ORDER))
-
+def _advance(known: KeyedTable, arrived: DataFrame, value: str) -> _Progress:
+    stored, arrived, keys = known.read(), materialize(arrived), known.keys
+    rivals = matching(stored, counted_keys(arrived, keys), keys)
+    newer = newer_than(arrived, rivals, keys, FETCH_ORDER)
+    fresh = materialize(newer.withColumn("is_changed", ~F.equal_null(value, f"replaced.{value}")))
+    kept = not_matching(stored, counted_keys(fresh, keys), keys).select(*keys, value, F.lit(False))
+    return _Progress(fresh, fresh.select(*keys, value, "is_changed").union(kept))
 
-def _updated(feed: _Feed, stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """A feed after the batch, with ``new_<feed>`` telling whether a row's value has changed."""
-    differs = ~F.equal_null(feed.value, f"replaced.{feed.value}")
-    arrived = fresh.select(*feed.keys, feed.value, differs.alias(f"new_{feed.name}"))
-    return arrived.union(
-        not_matching(stored, fresh, feed.keys).select(*feed.keys, feed.value, F.lit(False))
-    )
 
+def _affected_quotes(quotes: _Progress, currencies: _Progress, rates: _Progress) -> DataFrame:
+    """The quotes with anything new, each with its rates, or with null if it has none any more.
 
-def _affected_quotes(quotes: DataFrame, currencies: DataFrame, rates: DataFrame) -> DataFrame:
-    """The quotes with anything new, each with its rates, or with null if it has none any more."""
-    rated = lookup(lookup(quotes, currencies, ["ticker"], "inner"), rates, prices.RATES_KEY)
-    return rated.where("new_quotes OR new_currencies OR new_rates")
+    The history is narrowed to the changed tickers and dates before it is shuffled for any join.
+    """
+    near = quotes.current
+    for feed, key in ((currencies, "ticker"), (rates, "date")):
+        changed = counted_keys(feed.fresh.where("is_changed"), [key])
+        near = lookup(near, changed.withColumn(f"new_for_{key}", F.lit(True)), [key])
+    near = near.where("is_changed OR new_for_ticker OR new_for_date")
+    traded = prices.with_currency(near, currencies.current)
+    day_rates = rates.current.withColumnRenamed("is_changed", "new_rates")
+    rated = lookup(traded, day_rates, prices.RATES_KEY)
+    return rated.where("is_changed OR new_for_ticker OR new_rates")

@@ -6,7 +6,8 @@ from operator import itemgetter
 import pytest
 
 from quayside import jobs
-from quayside.jobs.listings import MERGE_TIME, ingest_with_standby, open_outbox, open_store
+from quayside.jobs.listing_store import open_outbox, open_store
+from quayside.jobs.listings import MERGE_TIME, ingest_with_standby
 from quayside.sinks.keyed import KeyedTable
 from tests import brute_force
 from tests.support import (
@@ -216,6 +217,16 @@ def test_the_latest_usable_model_score_is_applied_once(spark, data, out):
     assert rejects == [(row["reply_id"],) for row in unusable]
 
 
+def test_a_store_kept_beside_the_landed_tables_carries_a_listing_from_crawl_to_alert(spark, data):
+    land(land_crawls(data, crawl(1, {"7": "Go and Rust"})), "api_responses", [])
+    jobs.upsert_listings(spark, data, data)
+    assert tuples(jobs.render_scoring_prompts(spark, data), "job_id") == [("7",)]
+    land(data, "model_replies", [reply("score", "7", {"match_score": 9})])
+    jobs.apply_model_scores(spark, data, data)
+    assert tuples(jobs.route_scored_listings(spark, data, data)) == [("7", 9, "notified_console")]
+    assert jobs.render_scoring_prompts(spark, data).isEmpty()
+
+
 def test_alerts_escape_their_values_in_html_only(spark, data):
     row = listing(
         "1", status="scored", match_score=9, title="<R&D>", link='a"b', key_technologies="["

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside import jobs
 from quayside.operators.dedup import latest
-from quayside.operators.joins import lookup
+from quayside.operators.joins import counted_keys, lookup, matching
 from quayside.plans import events
 from tests.support import executed_plan, sample_dir
 
@@ -60,6 +60,16 @@ def test_a_user_with_a_third_of_the_events_is_split_over_tasks(spark, as_if_larg
     )
 
 
+def test_a_batch_is_broadcast_only_if_its_keys_were_counted_as_few(spark, as_if_large):
+    def plan(few):
+        return planned(
+            matching(spark.range(1000), counted_keys(spark.range(5), ["id"], few), ["id"])
+        )
+
+    assert "BroadcastHashJoin" in plan(few=5)
+    assert "Broadcast" not in plan(few=4)
+
+
 def test_a_key_with_most_of_the_rows_is_reduced_before_the_shuffle(spark):
     versions = spark.range(1000, numPartitions=4).selectExpr("id % 2 AS key", "id AS version")
     before_shuffle = planned(latest(versions, ["key"], ["version"])).split("Exchange")[1]
