@@ -67,7 +67,7 @@ def backfill_event_metrics(
         start, end = F.lit(min(firsts)), F.add_months(F.lit(max(firsts)), 1)
         raw = raw.where((F.col("event_time") >= start) & (F.col("event_time") < end))
     month = F.trunc(F.to_date("window_start"), "month")
-    history = events.hourly_counts(events.by_hour(raw)).withColumn("month", month)
+    history = events.hourly_counts(events.by_hour(raw).distinct()).withColumn("month", month)
     if firsts:
         replace_partitions(history, path, "month", firsts)
     else:

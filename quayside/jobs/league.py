@@ -71,16 +71,16 @@ def land_league_payloads(
 ) -> DataFrame:
     """Replace ``league_landing``, a folder of raw JSON documents per provider, and summarize it."""
     landing = f"{out_dir or scratch_folder(spark)}/league_landing"
-    documents = league_landing.documents(read_table(spark, data_dir, "api_responses"))
-    replacing = documents.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    replacing.partitionBy("source").json(landing)
-    lines = spark.read.schema("value STRING, source STRING").text(landing)
+    documents = materialize(league_landing.documents(read_table(spark, data_dir, "api_responses")))
 
-    def summary(source: str) -> DataFrame:
-        parsed = league_landing.parse_documents(lines.where(F.col("source") == source), source)
+    def land(source: str) -> DataFrame:
+        mine = documents.where(F.col("source") == source).drop("source")
+        mine.write.json(f"{landing}/{source}", mode="overwrite")
+        parsed = league_landing.parse_documents(spark.read.text(f"{landing}/{source}"), source)
         return league_landing.summarize(parsed, source)
 
-    return summary("league_a").union(summary("league_b"))
+    a, b = together(spark, lambda: land("league_a"), lambda: land("league_b"))
+    return a.union(b)
 
 
 def league_teams(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,9 +38,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _choose_components(links: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        # The first pass goes by the nodes' own order, which settles any star around its smallest.
-        rank = F.xxhash64(end, F.lit(seed)) if seed else F.lit(0)
-        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+        return F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node"))
 
     smallest = F.min(F.least(ranked("a"), ranked("b")))["node"].alias("component")
     return links.groupBy(F.col("a").alias("node")).agg(smallest)

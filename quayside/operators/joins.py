@@ -19,8 +19,8 @@ def lookup(
     shuffled again. Passing the key through a generator makes Spark forget that grouping.
     """
     others = [name for name in dimension.columns if name not in keys]
-    rekeyed = dimension.select(F.inline(F.array(F.struct(*keys))), *others)
-    return facts.join(rekeyed, list(keys), how)
+    rekeyed = dimension.select(F.explode(F.array(F.struct(*keys))).alias("lookup_key"), *others)
+    return facts.join(rekeyed.select("lookup_key.*", *others), list(keys), how)
 
 
 def salted_join(
@@ -44,13 +44,13 @@ def salted_join(
 
 
 def counted_keys(rows: DataFrame, keys: Sequence[str], few: int = 1_000_000) -> DataFrame:
-    """The distinct keys of a batch, marked for broadcast if a count finds at most ``few``.
+    """The distinct keys of a batch, marked for broadcast if it has at most ``few`` rows.
 
     By the time Spark finds out for itself that a batch is small, it has already shuffled the table
     that the batch is matched against.
     """
     distinct = rows.select(*keys).distinct()
-    return F.broadcast(distinct) if distinct.count() <= few else distinct
+    return F.broadcast(distinct) if rows.count() <= few else distinct
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

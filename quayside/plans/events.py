@@ -107,9 +107,9 @@ def by_hour(events: DataFrame) -> DataFrame:
 
 
 def hourly_counts(hourly: DataFrame) -> DataFrame:
-    """Views, clicks and late events per hour and chart of ``by_hour``, each event counted once."""
+    """Views, clicks and late events per hour and chart, from rows of ``by_hour`` without copies."""
     late = F.expr("count_if(is_late) AS n_late")
-    return hourly.distinct().groupBy("window_start", "chart").agg(*type_counts(), late)
+    return hourly.groupBy("window_start", "chart").agg(*type_counts(), late)
 
 
 def private_export(events: DataFrame, users: DataFrame, secret: str) -> DataFrame:

@@ -75,4 +75,4 @@ def partition_folder(partition: str, value: date | None) -> str:
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets Spark drop the joins and unions that they take part in."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

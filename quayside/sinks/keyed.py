@@ -40,6 +40,10 @@ class KeyedTable:
         self.initial = initial
         self.max_changes = max_changes
 
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._live_folders())
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
         return self._read(self._live_folders())

@@ -90,7 +90,8 @@ def stream_event_metrics(
         arrived = materialize(batch.distinct()).withColumn("day", F.to_date("window_start"))
         on_time = arrived.where("NOT is_late")
         late = arrived.where("is_late").withColumn("month", F.trunc("day", "month"))
-        earlier = matching(counted.read_around(on_time), on_time, metrics.keys)
+        same_hours = matching(counted.read_around(on_time), on_time, metrics.keys)
+        earlier = same_hours.join(on_time, "event_id", "left_anti")
         together(
             spark,
             lambda: metrics.merge(events.hourly_counts(on_time.unionByName(earlier))),

@@ -1,6 +1,7 @@
 """The price report, kept current as quotes, currencies and rates land in any order."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,27 +48,25 @@ def stream_price_report(
         return KeyedTable(spark, f"{out_dir}/{name}", schema, keys)
 
     report = table("live_price_report", prices.REPORT_SCHEMA, prices.QUOTE_KEY)
-    known_quotes = table("state/quotes", _QUOTE_SCHEMA, prices.QUOTE_KEY)
-    known_currencies = table("state/currencies", _CURRENCY_SCHEMA, ["ticker"])
-    known_rates = table("state/rates", _RATES_SCHEMA, prices.RATES_KEY)
+    states = [
+        table("state/quotes", _QUOTE_SCHEMA, prices.QUOTE_KEY),
+        table("state/currencies", _CURRENCY_SCHEMA, ["ticker"]),
+        table("state/rates", _RATES_SCHEMA, prices.RATES_KEY),
+    ]
 
     def process(batch: DataFrame) -> None:
-        new_quotes, new_currencies, new_rates = prices.latest_feeds(batch)
-        quotes, currencies, rates = together(
-            spark,
-            lambda: _advance(known_quotes, new_quotes, "prices"),
-            lambda: _advance(known_currencies, new_currencies, "ticker_currency"),
-            lambda: _advance(known_rates, new_rates, "rates"),
+        fresh = together(
+            spark, *[partial(materialize, feed) for feed in prices.latest_feeds(batch)]
         )
-        affected = materialize(spread(_affected_quotes(quotes, currencies, rates), *report.keys))
+        if report.exists():
+            progress = together(spark, *[partial(_advance, *feed) for feed in zip(states, fresh)])
+            fresh, affected = [feed.fresh for feed in progress], _affected_quotes(*progress)
+        else:
+            affected = prices.with_rates(*fresh)
+        affected = materialize(spread(affected, *report.keys))
         report.merge(prices.report(affected), cleared=affected)
         # The state goes last: until it is written, a repeated batch still finds what it changes.
-        together(
-            spark,
-            lambda: known_quotes.merge(quotes.fresh),
-            lambda: known_currencies.merge(currencies.fresh),
-            lambda: known_rates.merge(rates.fresh),
-        )
+        together(spark, *[partial(state.merge, rows) for state, rows in zip(states, fresh)])
 
     responses = stream_table(spark, data_dir, "api_responses", pace.files_per_batch)
     relevant = responses.where("endpoint IN ('quote', 'ticker', 'rates')")
@@ -75,8 +74,9 @@ def stream_price_report(
     return report.read()
 
 
-def _advance(known: KeyedTable, arrived: DataFrame, value: str) -> _Progress:
-    stored, arrived, keys = known.read(), materialize(arrived), known.keys
+def _advance(state: KeyedTable, arrived: DataFrame) -> _Progress:
+    stored, keys = state.read(), state.keys
+    (value,) = set(stored.columns) - {*keys, *FETCH_ORDER}
     rivals = matching(stored, counted_keys(arrived, keys), keys)
     newer = newer_than(arrived, rivals, keys, FETCH_ORDER)
     fresh = materialize(newer.withColumn("is_changed", ~F.equal_null(value, f"replaced.{value}")))

@@ -1,9 +1,20 @@
+import sys
+
 import pytest
 
 from quayside import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+# The tables are small, so time goes into compiling and into the process Hadoop starts per file.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:MetaspaceSize=512m",
+    "-XX:+UseParallelGC",
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+)
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
@@ -13,8 +24,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # The tables are small, so the JVM's quick compiler wins over its thorough one.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }
     session = build_session("tests", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -81,7 +81,8 @@ def test_the_landing_area_keeps_the_raw_lists_and_is_replaced(spark, data, out,
     calls = [call(1, "b_teams", json.dumps(teams, indent=2)), call(1, "b_standings", [])]
     summary = jobs.land_league_payloads(spark, land(data, "api_responses", calls), out)
     assert tuples(summary) == [(1, "league_b", 3, 0, " Étoile\n", None)]
-    documents = [json.loads(file.read_bytes()) for file in data_files(f"{out}/league_landing")]
+    files = data_files(f"{out}/league_landing")
+    documents = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
     assert documents == [{"run_id": 1, "teams": teams, "standings": []}]
 
 

@@ -10,6 +10,7 @@ from quayside import jobs
 from quayside.operators.dedup import latest
 from quayside.operators.joins import counted_keys, lookup, matching
 from quayside.plans import events
+from quayside.sinks.keyed import KeyedTable
 from tests.support import executed_plan, sample_dir
 
 PAGE_READERS = {
@@ -70,6 +71,11 @@ def test_a_batch_is_broadcast_only_if_its_keys_were_counted_as_few(spark, as_if_
     assert "Broadcast" not in plan(few=4)
 
 
+def test_a_table_that_does_not_exist_yet_costs_no_join(spark, out):
+    batch, nothing = spark.range(5), KeyedTable(spark, out, "id BIGINT, n INT", ["id"]).read()
+    assert "Join" not in planned(lookup(batch, matching(nothing, batch, ["id"]), ["id"]))
+
+
 def test_a_key_with_most_of_the_rows_is_reduced_before_the_shuffle(spark):
     versions = spark.range(1000, numPartitions=4).selectExpr("id % 2 AS key", "id AS version")
     before_shuffle = planned(latest(versions, ["key"], ["version"])).split("Exchange")[1]
