@@ -42,8 +42,11 @@ def harmonize_standings(
 
     def export() -> DataFrame:
         table = materialize(league.harmonize(league.deliveries(league.complete(runs)), aliases))
-        for source in league.SOURCES:
+
+        def write(source: str) -> None:
             overwrite_csv(table.where(F.col("source") == source), f"{out_dir}/standings/{source}")
+
+        together(spark, lambda: write("league_a"), lambda: write("league_b"))
         return table
 
     def audit() -> None:

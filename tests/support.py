@@ -4,7 +4,8 @@ import json
 import math
 import os
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -12,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -166,10 +168,24 @@ def assert_matches_sql(rows: DataFrame, statement: str, folder: str) -> int:
     """The result has the columns, types and rows of the statement. Returns the number of rows."""
     actual, expected = rows.toArrow(), run_sql(statement, folder)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
-    assert_same_rows(_as_tuples(actual), _as_tuples(expected))
+    order = [(name, "ascending") for name in actual.column_names]
+    if actual.sort_by(order).columns != expected.sort_by(order).columns:
+        assert_same_rows(_as_tuples(actual), _as_tuples(expected))
     return actual.num_rows
 
 
+def side_by_side(request: pytest.FixtureRequest, case: Callable) -> Iterator[dict[str, Future]]:
+    """For a fixture: run ``case`` for each selected test that uses it, several at a time.
+
+    A job on small tables leaves most cores idle. ``case`` gets the test's parameters, and the
+    outcomes are keyed by the test's name.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {item.name: pool.submit(case, **item.callspec.params) for item in users}
+        pool.shutdown(cancel_futures=True)
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Compute a result and give the physical plan that Spark ended up with."""
     rows.collect()

@@ -1,13 +1,12 @@
 """Every job that SQL can state gives the same columns, types and rows as that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from quayside import equivalent_sql
 from quayside.cli import commands
-from tests.support import assert_matches_sql, sample_dir
+from tests.support import assert_matches_sql, sample_dir, side_by_side
 
 STATED = sorted(commands().keys() & equivalent_sql.names())
 
@@ -17,16 +16,11 @@ SAMPLES = ["sf0.01", "odd"] if Path(sample_dir("odd")).is_dir() else ["sf0.01"]
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
-    """Starts the selected comparisons side by side, since each leaves most cores idle."""
-
     def compare(name, sample):
         result = commands()[name](spark, sample_dir(sample))
         return assert_matches_sql(result, equivalent_sql.statement(name), sample_dir(sample))
 
-    selected = [item for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
-        pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, compare)
 
 
 @pytest.mark.parametrize("sample", SAMPLES)

@@ -11,6 +11,9 @@ def session_on(master, checkpoint_setting=None):
     session.conf.get.return_value = checkpoint_setting
     session.sparkContext.master = master
     session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.setCheckpointDir.side_effect = lambda folder: (
+        session.sparkContext.getCheckpointDir.configure_mock(return_value=folder)
+    )
     return session
 
 

@@ -25,13 +25,14 @@ from tests.support import (
     landed,
     response,
     sample_dir,
+    side_by_side,
     tuples,
 )
 
 # Per stream: the table it follows, its static tables, and a table after whose write it is stopped.
 STREAMS = {
     "stream_price_report": ("api_responses", [], "live_price_report"),
-    "stream_current_standings": ("api_responses", ["team_aliases"], "league_a"),
+    "stream_current_standings": ("api_responses", ["team_aliases"], "live_standings/league_a"),
     "stream_campaign_spend": ("ad_feed", ["ad_units"], "campaign_spend"),
     "stream_event_dedup": ("chart_events", [], "unique_events"),
     "stream_event_metrics": ("chart_events", [], "live_event_metrics"),
@@ -40,23 +41,30 @@ STREAMS = {
 }
 
 
-@contextmanager
-def stopping_after(table):
-    """Expects a stream to fail, which it is made to do right after it has written ``table``."""
+@pytest.fixture(scope="module")
+def stopping_after():
+    """Gives a context in which a stream must fail, as it is made to after writing to a path."""
+    doomed = set()
 
     def failing(write):
         def write_and_fail(sink, *args, **options):
             write(sink, *args, **options)
-            if sink.path.endswith(table):
+            if sink.path in doomed:
                 raise RuntimeError("stopped by the test")
 
         return write_and_fail
 
+    @contextmanager
+    def stopping(path):
+        doomed.add(path)
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            yield
+        doomed.remove(path)
+
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(KeyedTable, "merge", failing(KeyedTable.merge))
         patch.setattr(AppendLog, "append", failing(AppendLog.append))
-        with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            yield
+        yield stopping
 
 
 def forget_last_batch(out):
@@ -72,31 +80,41 @@ def copy_sample(data, *names):
         land(data, name, landed(sample_dir("sf0.01"), name))
 
 
+@pytest.fixture(scope="module")
+def interrupted_runs(spark, request, tmp_path_factory, stopping_after):
+    folder = tmp_path_factory.mktemp("streams")
+
+    def interrupt(name):
+        source, static, stop_after = STREAMS[name]
+        stream, data, out = getattr(streaming, name), f"{folder}/{name}", f"{folder}/{name}_out"
+        copy_sample(data, *static)
+        rows = landed(sample_dir("sf0.001" if source == "chart_events" else "sf0.01"), source)
+        random.Random(5).shuffle(rows)
+        stream(spark, land(data, source, rows[0::3]), out)
+        forget_last_batch(out)
+        stream(spark, data, out)
+        land(land(data, source, rows[1::3]), source, rows[2::3])
+        if stop_after:
+            with stopping_after(f"{out}/{stop_after}"):
+                stream(spark, data, out, Pace(files_per_batch=1))
+        return stream(spark, data, out, Pace(files_per_batch=1)), data
+
+    yield from side_by_side(request, interrupt)
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_shuffled_and_interrupted_stream_equals_its_sql(spark, data, out, name):
-    source, static, stop_after = STREAMS[name]
-    stream = getattr(streaming, name)
-    copy_sample(data, *static)
-    rows = landed(sample_dir("sf0.001" if source == "chart_events" else "sf0.01"), source)
-    random.Random(5).shuffle(rows)
-    stream(spark, land(data, source, rows[0::3]), out)
-    forget_last_batch(out)
-    stream(spark, data, out)
-    land(land(data, source, rows[1::3]), source, rows[2::3])
-    if stop_after:
-        with stopping_after(stop_after):
-            stream(spark, data, out, Pace(files_per_batch=1))
-    result = stream(spark, data, out, Pace(files_per_batch=1))
+def test_a_shuffled_and_interrupted_stream_equals_its_sql(interrupted_runs, request, name):
+    result, data = interrupted_runs[request.node.name].result()
     assert assert_matches_sql(result, statement(name), data) > 0
 
 
-def test_listings_streamed_run_by_run_equal_one_triage(spark, data, out):
+def test_listings_streamed_run_by_run_equal_one_triage(spark, data, out, stopping_after):
     copy_sample(data, "job_store")
     pages = landed(sample_dir("sf0.01"), "crawl_pages")
     middle = sorted(page["run_id"] for page in pages)[len(pages) // 2]
     land(data, "crawl_pages", [page for page in pages if page["run_id"] < middle])
     for table in ("outbox", "job_store"):
-        with stopping_after(table):
+        with stopping_after(f"{out}/{table}"):
             streaming.stream_listings(spark, data, out)
     land(data, "crawl_pages", [page for page in pages if page["run_id"] >= middle])
     expected = brute_force.triage(pages, landed(data, "job_store"))
