@@ -43,8 +43,9 @@ def land_replies(
 ) -> DataFrame:
     """Ask the prompts that have no answer yet, and append every attempt to the landed replies.
 
-    They go to ``model_replies.parquet`` beneath ``out_dir``, which may be the folder of the landed
-    tables. Returns the attempts of this call.
+    They go to the folder ``model_replies.parquet`` beneath ``out_dir``, where the jobs that read
+    replies find them if that is also their folder of landed tables. Returns the attempts of this
+    call.
     """
     path = f"{out_dir}/model_replies.parquet"
     landed = AppendLog(questions.sparkSession, path, SCHEMAS["model_replies"], ["reply_id"])

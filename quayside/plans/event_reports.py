@@ -95,30 +95,37 @@ def attribute_clicks(events: DataFrame, within: timedelta) -> DataFrame:
 
 
 def quality(events: DataFrame, users: DataFrame, links: DataFrame) -> DataFrame:
-    """Per day of arrival: rows, events, and the events that fail each consistency check."""
-    checks = {
+    """Per day of arrival: rows, events, and the events that fail each consistency check.
+
+    Copies are counted away before the joins. They compress so well that Spark would not notice a
+    flood of them as a hot key.
+    """
+    own_checks = {
         "n_no_time": "event_time IS NULL",
         "n_late": IS_LATE,
         "n_future": "event_time > received_at",
         "n_other_type": f"({IS_VIEW_OR_CLICK}) IS NOT TRUE",
-        "n_unknown_user": "user_id IS NOT NULL AND known_user IS NULL",
-        "n_bad_link": f"{IS_CLICK} AND known_link IS NULL",
     }
-    known_links = links.selectExpr("link_id", "true AS known_link")
-    known_users = users.selectExpr("user_id", "true AS known_user").distinct()
-    flagged = lookup(lookup(events, known_links, ["link_id"]), known_users, ["user_id"]).selectExpr(
+    flagged = events.selectExpr(
         "event_id",
+        "user_id",
+        "link_id",
         "to_date(received_at) AS day",
-        *[f"{condition} AS {name}" for name, condition in checks.items()],
+        f"{IS_CLICK} AS is_click",
+        *[f"{condition} AS {name}" for name, condition in own_checks.items()],
     )
+    counted = flagged.groupBy(*flagged.columns).agg(F.expr("count(*) AS n_rows"))
+    known_links = links.selectExpr("link_id", "true AS known_link")
+    known_users = users.selectExpr("user_id", "true AS known_user").distinct()
     return (
-        flagged.groupBy(*flagged.columns)
-        .agg(F.expr("count(*) AS n_rows"))
+        lookup(lookup(counted, known_links, ["link_id"]), known_users, ["user_id"])
         .groupBy("day")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),
             F.expr("count(*) AS n_events"),
-            *[F.count_if(name).alias(name) for name in checks],
+            *[F.count_if(name).alias(name) for name in own_checks],
+            F.expr("count_if(user_id IS NOT NULL AND known_user IS NULL) AS n_unknown_user"),
+            F.expr("count_if(is_click AND known_link IS NULL) AS n_bad_link"),
         )
     )
 

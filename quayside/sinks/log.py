@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayside import storage
+from quayside.operators.execution import materialize
+from quayside.operators.joins import counted_keys
 from quayside.sinks.files import empty_table, partition_folder, partition_values, writer
 from quayside.sources.csv import CSV_OPTIONS
 
@@ -52,12 +54,18 @@ class AppendLog:
 
     def append(self, rows: DataFrame) -> None:
         """Add those of ``rows``, which have one row per key, that are not logged yet."""
-        unseen = rows.join(self.read_around(rows).select(*self.keys), self.keys, "left_anti")
-        appending = writer(unseen.select(*self.schema.names), self.partition).mode("append")
+        if storage.exists(self.spark, self.path):
+            rows = self._unseen(materialize(rows))
+        appending = writer(rows.select(*self.schema.names), self.partition).mode("append")
         # With a staging folder of its own, this write cannot publish the leftovers of a killed one.
         appending = appending.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         appending.save(self.path, self.file_format, **self.options)
 
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        """The log is first narrowed to the keys at hand, so a small append does not shuffle it."""
+        logged = self.read_around(rows).join(counted_keys(rows, self.keys), self.keys, "left_semi")
+        return rows.join(logged, self.keys, "left_anti")
+
     def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_table(self.spark, self.schema)

@@ -30,6 +30,11 @@ def sample_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def and_odd(name: str) -> list[str]:
+    """A sample and, where it exists, ``odd``: a copy with extra nulls, repeated rows and keys."""
+    return [name, "odd"] if Path(sample_dir("odd")).is_dir() else [name]
+
+
 def at(**offset: float) -> datetime:
     """A moment some ``days``, ``minutes`` and so on after the start of the tests' clock."""
     return START + timedelta(**offset)

@@ -1,18 +1,13 @@
 """Every job that SQL can state gives the same columns, types and rows as that SQL."""
 
-from pathlib import Path
-
 import pytest
 
 from quayside import equivalent_sql
 from quayside.cli import commands
-from tests.support import assert_matches_sql, sample_dir, side_by_side
+from tests.support import and_odd, assert_matches_sql, sample_dir, side_by_side
 
 STATED = sorted(commands().keys() & equivalent_sql.names())
 
-# The folder "odd", where it exists, has extra nulls, repeated rows and repeated keys.
-SAMPLES = ["sf0.01", "odd"] if Path(sample_dir("odd")).is_dir() else ["sf0.01"]
-
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
@@ -23,7 +18,7 @@ def comparisons(spark, request):
     yield from side_by_side(request, compare)
 
 
-@pytest.mark.parametrize("sample", SAMPLES)
+@pytest.mark.parametrize("sample", and_odd("sf0.01"))
 @pytest.mark.parametrize("name", STATED)
 def test_job_equals_its_sql(comparisons, request, name, sample):
     assert comparisons[request.node.name].result() > 0, f"{name} gives no rows on {sample}"

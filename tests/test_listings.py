@@ -12,6 +12,7 @@ from quayside.sinks.keyed import KeyedTable
 from tests import brute_force
 from tests.support import (
     START,
+    and_odd,
     assert_has_records,
     at,
     land,
@@ -28,9 +29,9 @@ from tests.support import (
 GOOD_MATCH = "Python, dbt, Airflow, SQL and Docker"
 
 
-@pytest.fixture(scope="module")
-def sample():
-    folder = sample_dir("sf0.01")
+@pytest.fixture(scope="module", params=and_odd("sf0.01"))
+def sample(request):
+    folder = sample_dir(request.param)
     return folder, landed(folder, "crawl_pages"), landed(folder, "job_store")
 
 
