@@ -41,7 +41,7 @@ def render_model_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_replies(
     questions: DataFrame, senders: Sequence[Sender], out_dir: str, tasks: int = 8
 ) -> DataFrame:
-    """Ask the prompts that have no answer yet, and append every attempt to the landed replies.
+    """Ask the prompts without a usable answer, and append every attempt to the landed replies.
 
     They go to the folder ``model_replies.parquet`` beneath ``out_dir``, where the jobs that read
     replies find them if that is also their folder of landed tables. Returns the attempts of this
@@ -50,7 +50,7 @@ def land_replies(
     path = f"{out_dir}/model_replies.parquet"
     landed = AppendLog(questions.sparkSession, path, SCHEMAS["model_replies"], ["reply_id"])
     earlier = landed.read()
-    answered = earlier.where("status_code = 200").select("task", "subject").distinct()
+    answered = replies.answered(earlier)
     attempts = ask(questions.join(answered, ["task", "subject"], "left_anti"), senders, tasks)
     first_id = earlier.agg(F.expr("nvl(max(reply_id), 0) + 1")).scalar()
     numbered = attempts.select((first_id + F.monotonically_increasing_id()).alias("reply_id"), "*")

@@ -1,5 +1,7 @@
 """Unwrapping the landed replies of a hosted language model."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,6 +89,14 @@ def reviews(replies: DataFrame) -> DataFrame:
     return unwrap(replies.where("task = 'review'"), schema, fields)
 
 
+def answered(replies: DataFrame) -> DataFrame:
+    """The tasks and subjects that have a usable reply."""
+    usable = [
+        sound(read(replies)).select("task", "subject") for read in (scores, tailorings, reviews)
+    ]
+    return reduce(DataFrame.union, usable).distinct()
+
+
 def latest_answers(checked: DataFrame, subject: str, answer: str) -> DataFrame:
     """Each subject's latest usable answer, with the two columns under the given names."""
     newest = latest(sound(checked), ["subject"], REPLY_ORDER)

@@ -51,21 +51,25 @@ def test_each_task_gets_its_whole_text(spark, data):
     ]
 
 
-def test_the_fallback_gets_what_the_first_sender_failed_and_answers_are_not_asked_twice(spark, out):
+def test_the_fallback_steps_in_and_only_prompts_without_a_usable_answer_are_repeated(spark, out):
+    good, bad = (reply("score", "", {"match_score": score})["body"] for score in (9, 99))
+
     def first(prompt):
-        return (200, "first") if prompt == "easy" else (503, "busy")
+        return {"easy": (200, good), "confusing": (200, bad)}.get(prompt, (503, "busy"))
 
     def second(prompt):
-        return (None, None) if prompt == "hopeless" else (200, "second")
+        return (None, None) if prompt == "hopeless" else (200, good)
+
+    def attempts():
+        return tuples(land_replies(prompts, [first, second], out, tasks=2), "subject", "body")
 
-    rows = [("score", prompt, prompt) for prompt in ("easy", "hard", "hopeless")]
+    rows = [("score", prompt, prompt) for prompt in ("confusing", "easy", "hard", "hopeless")]
     prompts = table("task STRING, subject STRING, prompt STRING", rows)
+    successes = [("easy", good), ("hard", "busy"), ("hard", good)]
     failures = [("hopeless", None), ("hopeless", "busy")]
-    attempts = tuples(land_replies(prompts, [first, second], out, tasks=2), "subject", "body")
-    assert attempts == [("easy", "first"), ("hard", "busy"), ("hard", "second"), *failures]
-    retried = land_replies(prompts, [first, second], out, tasks=2)
-    assert tuples(retried, "subject", "body") == failures
-    assert len(set(tuples(spark.read.parquet(f"{out}/model_replies.parquet"), "reply_id"))) == 7
+    assert attempts() == [("confusing", bad), *successes, *failures]
+    assert attempts() == [("confusing", bad), *failures]
+    assert len(set(tuples(spark.read.parquet(f"{out}/model_replies.parquet"), "reply_id"))) == 9
 
 
 def test_the_http_sender_retries_only_what_may_pass(monkeypatch):
