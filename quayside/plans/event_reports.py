@@ -97,8 +97,8 @@ def attribute_clicks(events: DataFrame, within: timedelta) -> DataFrame:
 def quality(events: DataFrame, users: DataFrame, links: DataFrame) -> DataFrame:
     """Per day of arrival: rows, events, and the events that fail each consistency check.
 
-    Copies are counted away before the joins. They compress so well that Spark would not notice a
-    flood of them as a hot key.
+    Events are counted per day, user and link before the joins, so neither a flood of copies nor a
+    hot user reaches them.
     """
     own_checks = {
         "n_no_time": "event_time IS NULL",
@@ -114,18 +114,31 @@ def quality(events: DataFrame, users: DataFrame, links: DataFrame) -> DataFrame:
         f"{IS_CLICK} AS is_click",
         *[f"{condition} AS {name}" for name, condition in own_checks.items()],
     )
-    counted = flagged.groupBy(*flagged.columns).agg(F.expr("count(*) AS n_rows"))
+    counted = (
+        flagged.groupBy(*flagged.columns)
+        .agg(F.expr("count(*) AS n_rows"))
+        .groupBy("day", "user_id", "link_id", "is_click")
+        .agg(
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("count(*) AS n_events"),
+            *[F.count_if(name).alias(name) for name in own_checks],
+        )
+    )
+    join_checks = {
+        "n_unknown_user": "user_id IS NOT NULL AND known_user IS NULL",
+        "n_bad_link": "is_click AND known_link IS NULL",
+    }
     known_links = links.selectExpr("link_id", "true AS known_link")
     known_users = users.selectExpr("user_id", "true AS known_user").distinct()
     return (
         lookup(lookup(counted, known_links, ["link_id"]), known_users, ["user_id"])
         .groupBy("day")
         .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("count(*) AS n_events"),
-            *[F.count_if(name).alias(name) for name in own_checks],
-            F.expr("count_if(user_id IS NOT NULL AND known_user IS NULL) AS n_unknown_user"),
-            F.expr("count_if(is_click AND known_link IS NULL) AS n_bad_link"),
+            *[F.sum(name).alias(name) for name in ["n_rows", "n_events", *own_checks]],
+            *[
+                F.expr(f"sum(if({condition}, n_events, 0)) AS {name}")
+                for name, condition in join_checks.items()
+            ],
         )
     )
 
