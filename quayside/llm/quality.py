@@ -48,7 +48,7 @@ _WORD_BUCKETS = 128
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic model over ``text_features``, and the class prior that it was learned with."""
+    """A linear model over ``text_features``, and the class prior that it was learned with."""
 
     weights: np.ndarray
     bias: float
@@ -80,7 +80,7 @@ def train_quality_model(
     )
     if min(len(positives), len(unlabelled)) < 2:
         return QualityModel(np.zeros(positives.shape[1]), 0.0, 0.5)
-    centre, scale = unlabelled.mean(0), unlabelled.std(0) + 0.01
+    centre, scale = np.median(unlabelled, 0), unlabelled.std(0) + 0.01
     # The many word buckets together get no more room to vary than one other feature.
     scale[-_WORD_BUCKETS:] = 1
     positives, unlabelled = (_with_intercept((x - centre) / scale) for x in (positives, unlabelled))
@@ -91,7 +91,7 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``, the chance from 0 to 1 that the whole ``text`` is good, without a shuffle.
+    """Add ``score``, from 0 for junk to 1 for a ``text`` like the trusted ones, without a shuffle.
 
     A text that is null or has no words scores 0. Every row is scored on its own, whatever its other
     columns hold; a column ``score`` is replaced.
@@ -122,10 +122,13 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     characters = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
     lengths = np.searchsorted(_WORD_LENGTH_STEPS, words.ends - words.starts)
+    stutters = np.zeros(len(owners), bool)
+    stutters[1:] = (np.diff(words.hashes) == 0) & (np.diff(owners) == 0)
     all_shares = [
         shares(owners_of(text_bounds), characters, len(_CHARACTER_KINDS) + 1),
         shares(owners, lengths, len(_WORD_LENGTH_STEPS) + 1),
-        *(_repeated_share(words, owners, n) for n in (1, 2, 5)),
+        *(_repeated_share(words, owners, n) for n in (1, 2, 5, 15)),
+        shares(owners, stutters, 2)[:, 1],
         shares(owners, words.hashes.view(np.int64) % _WORD_BUCKETS, _WORD_BUCKETS),
     ]
     features = np.column_stack([np.log1p(words.counts), np.sqrt(np.column_stack(all_shares))])
@@ -153,43 +156,50 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """The weights that minimise the non-negative positive-unlabelled risk under logistic loss.
+    """The weights that minimise the non-negative positive-unlabelled risk under sigmoid loss.
 
     The loss on negatives is estimated as that on the unlabelled rows less the positives' part in
     it. Only overfitting can make this negative, and a step then goes back up instead.
     """
 
+    def mean_score(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        scores = sigmoid(rows @ weights)
+        return scores.mean(), scores * (1 - scores) @ rows / len(rows)
+
     def gradient(weights: np.ndarray) -> np.ndarray:
-        known, unknown = positives @ weights, unlabelled @ weights
-        negative_risk = np.logaddexp(0, unknown).mean() - prior * np.logaddexp(0, known).mean()
-        negative_slope = _slope(unlabelled, unknown) - prior * _slope(positives, known)
-        if negative_risk < 0:
+        known, known_slope = mean_score(positives, weights)
+        unknown, unknown_slope = mean_score(unlabelled, weights)
+        negative_slope = unknown_slope - prior * known_slope
+        if unknown - prior * known < 0:
             return -negative_slope
-        return negative_slope - prior * _slope(positives, -known)
+        return negative_slope - prior * known_slope
 
-    return _descend(gradient, positives.shape[1], n_steps=400)
+    return _descend(gradient, positives.shape[1], n_steps=400, rate=2.0, penalty=0.0002)
 
 
 def _tell_apart(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        return _slope(unlabelled, unlabelled @ weights) - _slope(positives, -(positives @ weights))
-
-    return _descend(gradient, positives.shape[1], n_steps=100)
+    """Logistic regression of the one sample against the other."""
 
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        too_high = sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled)
+        return too_high - sigmoid(-(positives @ weights)) @ positives / len(positives)
 
-def _slope(rows: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    return sigmoid(margins) @ rows / len(rows)
+    return _descend(gradient, positives.shape[1], n_steps=100, rate=0.2, penalty=0.02)
 
 
 def _descend(
-    gradient: Callable[[np.ndarray], np.ndarray], size: int, n_steps: int, penalty: float = 0.02
+    gradient: Callable[[np.ndarray], np.ndarray],
+    size: int,
+    n_steps: int,
+    rate: float,
+    penalty: float,
 ) -> np.ndarray:
     """Gradient descent with momentum and a falling rate. The last weight is not penalised."""
     weights, velocity = np.zeros((2, size), np.float32)
     for step in range(n_steps):
         velocity = 0.8 * velocity + gradient(weights)
         velocity[:-1] += penalty * weights[:-1]
-        weights -= 0.2 * (1 - step / n_steps) * velocity
+        weights -= rate * (1 - step / n_steps) * velocity
     return weights
 
 
