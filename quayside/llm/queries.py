@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import recipe
+from quayside.llm.cross_entropy import cross_entropy_difference
+from quayside.llm.decontamination import find_leaks
+from quayside.llm.language import Vocabulary, identify_language, train_language_models
 from quayside.llm.mixing import word_count
-from quayside.llm.rows import fold
+from quayside.llm.rows import broadcast_if_few, fold
 from quayside.llm.sharding import interleave
 from quayside.llm.tables import read_corpus_table
 from quayside.llm.toxicity import score_toxicity, train_toxicity_model
@@ -41,6 +44,26 @@ def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "epoch", "domain", "lang", "source", n_tokens)
 
 
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's cross-entropy difference, with the documents labelled good as the target."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("in_target")).distinct()
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return cross_entropy_difference(docs.join(broadcast_if_few(good), "doc_id", "left"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a test item, how close its closest copy is, and all of them."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    searched = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return searched.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
+        "leaks",
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned from the good labels that are not held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -48,6 +71,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*_verdict(recipe.MIN_QUALITY))
 
 
+def predicted_languages(
+    spark: SparkSession, data_dir: str, vocabulary_path: str | None = None
+) -> DataFrame:
+    """Each document's language, learned from the two thirds of them that are not held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = fold(3).eqNullSafe(1)
+    models = train_language_models(docs.where(~held_out), Vocabulary.load(vocabulary_path))
+    predicted = identify_language(docs, models)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def _verdict(threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return ["doc_id", recipe.label_held_out().alias("held_out"), "score", predicted]
