@@ -6,14 +6,23 @@ from pyspark.sql import functions as F
 from quayside.llm import recipe
 from quayside.llm.cross_entropy import cross_entropy_difference
 from quayside.llm.decontamination import find_leaks
+from quayside.llm.jaccard import jaccard_join
 from quayside.llm.language import Vocabulary, identify_language, train_language_models
 from quayside.llm.mixing import word_count
+from quayside.llm.nn_descent import find_near_duplicates
+from quayside.llm.repeats import remove_repeats
 from quayside.llm.rows import broadcast_if_few, fold
 from quayside.llm.sharding import interleave
 from quayside.llm.tables import read_corpus_table
 from quayside.llm.toxicity import score_toxicity, train_toxicity_model
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 and its class, with the search's audited recall."""
+    found = find_near_duplicates(read_corpus_table(spark, data_dir, "embeddings"), 0.95)
+    return found.classes.withColumn("audited_recall", F.lit(found.recall))
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in shards of equal row counts, with its record size and checksum."""
     sharded = interleave(read_corpus_table(spark, data_dir, "documents"), recipe.N_SHARDS)
@@ -44,6 +53,18 @@ def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "epoch", "domain", "lang", "source", n_tokens)
 
 
+def repeat_removal_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when repeated strings of 200 bytes go, and a digest of the rest."""
+    cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents"), 200)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - _n_bytes("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's cross-entropy difference, with the documents labelled good as the target."""
     labels = read_corpus_table(spark, data_dir, "labels")
@@ -71,6 +92,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*_verdict(recipe.MIN_QUALITY))
 
 
+def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links at a Jaccard similarity of 0.9 between word trigrams."""
+    joined = jaccard_join(read_corpus_table(spark, data_dir, "documents"), 3, 0.9)
+    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def predicted_languages(
     spark: SparkSession, data_dir: str, vocabulary_path: str | None = None
 ) -> DataFrame:

@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
-def fingerprint(*columns: Column) -> Column:
-    """128 bits that stand for the values of columns of any type, nulls included."""
-    parts = [part for column in columns for part in (column.isNull(), column.cast("string"))]
-    return F.struct(*(F.xxhash64(F.lit(half), *parts).alias(half) for half in ("upper", "lower")))
+def wide_hash(*columns: Column | str) -> Column:
+    """A hash of 128 bits, which unlike one of 64 does not collide in a corpus of any size."""
+    return F.struct(*(F.xxhash64(F.lit(half), *columns).alias(half) for half in ("upper", "lower")))
+
+
+def fingerprint(rows: DataFrame) -> Column:
+    """A wide hash of whole rows, with columns of any type and their nulls."""
+    columns = [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]
+    return wide_hash(*(part for one in columns for part in (one.isNull(), one.cast("string"))))
 
 
 def fold(n_folds: int) -> Column:

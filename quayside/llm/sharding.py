@@ -32,7 +32,7 @@ def interleave(
         raise ValueError("n_shards must be at least 1")
     docs = docs.drop("shard", "slot")
     keyed = docs.select(
-        fingerprint(*(F.col(f"`{name.replace('`', '``')}`") for name in docs.columns)).alias("key"),
+        fingerprint(docs).alias("key"),
         F.struct(*strata).alias("stratum"),
         "doc_id",
         F.struct("*").alias("row"),
