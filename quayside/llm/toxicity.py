@@ -27,6 +27,7 @@ from quayside.llm.rows import sampled_texts
 from quayside.llm.words import Words, plain_words
 from quayside.operators.execution import materialize
 
+_ECHO_WORDS = 5
 _FIELDS = """
     score DOUBLE,
     passages ARRAY<STRUCT<start: BIGINT, stop: BIGINT, log_odds: DOUBLE, p_value: DOUBLE>>"""
@@ -34,9 +35,10 @@ _FIELDS = """
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of the words that tell toxic from clean text, by their hashes.
+    """The log-odds of the toxic words, by their hashes.
 
-    Every word also costs ``drift``, so that a segment ends where the toxic words thin out.
+    Every word also costs ``drift``, so that a segment ends where the toxic words thin out. A word
+    that only echoes its own use a moment before is no new evidence.
     """
 
     words: pd.Index
@@ -46,6 +48,11 @@ class Lexicon:
     def weigh(self, words: Words) -> np.ndarray:
         """The score of each word."""
         found = self.words.get_indexer(words.hashes.view(np.int64))
+        uses = np.flatnonzero(found >= 0)
+        uses = uses[np.argsort(found[uses], kind="stable")]
+        texts = np.searchsorted(words.bounds, uses, "right")
+        echoes = (np.diff(found[uses]) == 0) & (np.diff(texts) == 0) & (np.diff(uses) <= _ECHO_WORDS)
+        found[uses[1:][echoes]] = -1
         return np.append(self.log_odds, 0)[found] - self.drift
 
 
@@ -90,16 +97,16 @@ def train_toxicity_model(
     *,
     max_rows: int = 40_000,
     prior_strength: float = 2.0,
-    caution: float = 2.0,
-    drift: float = 0.05,
+    min_log_odds: float = 1.5,
+    drift: float = 0.02,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from a seeded sample of at most ``max_rows`` of ``labels`` (``doc_id``, ``toxic``).
 
     A word counts once per document. The prior adds ``prior_strength`` documents to each word,
-    divided between the classes as all words are, and log-odds are moved towards 0 by ``caution``
-    standard errors. The chance law and the link are fitted with each document left out of its own
-    lexicon, so they describe unseen text.
+    divided between the classes as all words are. A word weighs as much as its log-odds, less one
+    standard error, exceed ``min_log_odds``. The chance law and the link are fitted with each
+    document left out of its own lexicon, so they describe unseen text.
 
     Null ids and labels are passed over, an id with both labels is toxic, and copies and most near
     copies of a text count once. Without examples of both classes, no word is toxic and all texts
@@ -108,7 +115,7 @@ def train_toxicity_model(
     marks = labels.where("toxic IS NOT NULL").groupBy("doc_id")
     marks = marks.agg(F.max(F.col("toxic") == 1).alias("toxic"))
     examples = _without_copies(sampled_texts(docs, marks, max_rows, seed))
-    table = _log_odds(examples, prior_strength, caution).toArrow()
+    table = _log_odds(examples, prior_strength, min_log_odds).toArrow()
     index = pd.Index(table["word"].to_numpy())
     lexicon, less_toxic, less_clean = (
         Lexicon(index, table[name].to_numpy(), drift)
@@ -210,8 +217,8 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return materialize(chosen.agg(F.min("text").alias("text")).select("toxic", readable_text()))
 
 
-def _log_odds(examples: DataFrame, prior_strength: float, caution: float) -> DataFrame:
-    """The telling words: their log-odds, and those with one toxic or one clean document less."""
+def _log_odds(examples: DataFrame, prior_strength: float, min_log_odds: float) -> DataFrame:
+    """The toxic words: their weights, and those with one toxic or one clean document less."""
 
     def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = plain_words(batch["text"])
@@ -233,15 +240,14 @@ def _log_odds(examples: DataFrame, prior_strength: float, caution: float) -> Dat
         toxic = F.greatest(toxic, F.lit(0)) + prior_strength * share
         clean = F.greatest(clean, F.lit(0)) + prior_strength * (1 - share)
         estimate = F.log(toxic / share) - F.log(clean / (1 - share))
-        margin = caution * F.sqrt(1 / toxic + 1 / clean)
-        return F.signum(estimate) * F.greatest(F.abs(estimate) - margin, F.lit(0.0))
+        return F.greatest(estimate - F.sqrt(1 / toxic + 1 / clean) - min_log_odds, F.lit(0.0))
 
     return counts.select(
         "word",
         cautious(counts.toxic, counts.clean).alias("log_odds"),
         cautious(counts.toxic - 1, counts.clean).alias("less_toxic"),
         cautious(counts.toxic, counts.clean - 1).alias("less_clean"),
-    ).where("log_odds <> 0 OR less_toxic <> 0 OR less_clean <> 0")
+    ).where("greatest(log_odds, less_clean) > 0")
 
 
 def _calibrate(trials: pa.Table) -> tuple[ChanceLaw, float, float]:
