@@ -76,7 +76,7 @@ def mix(
     quotas = budget_leaves(supply, levels, total_tokens, max_epochs).where("quota > 0")
     stops = _stops(tickets, quotas)
 
-    rows = docs.select(F.struct("*").alias("row"), path, ticket).join(stops, "path")
+    rows = docs.drop("epoch").select(F.struct("*").alias("row"), path, ticket).join(stops, "path")
     offered = rows.withColumn("epoch", F.expr("explode(sequence(0, last_epoch))"))
     taken = (F.col("epoch") < F.col("last_epoch")) | (_draw() <= F.col("stop"))
     return offered.where(taken).select("row.*", "epoch")

@@ -100,8 +100,9 @@ class _Pieces:
         within = cuts[:-1] < ends[np.searchsorted(bounds, cuts[:-1], "right") - 1]
         starts, stops = cuts[:-1][within], cuts[1:][within]
         anchors = picks[np.searchsorted(changes, starts, "right") - 1]
-        hashes = [_hash(data, anchors, anchors + anchor_bytes), _hash(data, starts, stops + window - 1)]
-        return cls(starts, stops, np.stack(hashes))
+        # Both kinds of hash are counted together, and a piece may be no longer than its anchor.
+        anchor_hashes = ~_hash(data, anchors, anchors + anchor_bytes)
+        return cls(starts, stops, np.stack([anchor_hashes, _hash(data, starts, stops + window - 1)]))
 
 
 def _pick_anchors(data: np.ndarray, window: int, n_choices: int) -> np.ndarray:
