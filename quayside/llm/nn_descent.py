@@ -19,8 +19,8 @@ from quayside.operators.joins import lookup
 
 log = logging.getLogger(__name__)
 
-# In later rounds, only vectors that have links still look for more.
-_WHOLE_GRAPH_ROUNDS = 2
+# Once a round adds less than this share to the linked vectors, only those look for more links.
+_SETTLED_GROWTH = 0.002
 
 
 @dataclass(frozen=True)
@@ -104,16 +104,10 @@ def _search(nodes: DataFrame, rule: ListRule, descent: Descent) -> tuple[DataFra
     graph = nodes.sparkSession.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{GRAPH}>>))")
     for attempt in range(descent.max_passes):
         seed = descent.seed * descent.max_passes + attempt
-        graph, n_links = _improve(graph, _seed_lists(nodes, rule, descent, seed), rule, seed)
-        for step in range(descent.max_rounds):
-            active = graph if step < _WHOLE_GRAPH_ROUNDS else graph.where("n_links > 0")
-            proposals = _join_neighbours(nodes, graph, active, rule, descent.stripe_size)
-            n_before = n_links
-            graph, n_links = _improve(graph, proposals, rule, seed * descent.max_rounds + step + 1)
-            if n_links <= n_before:
-                break
+        seeded = _improve(graph, _seed_lists(nodes, rule, descent, seed), rule, seed)
+        graph = _descend(nodes, seeded, rule, descent, seed)
         recall = _recall(graph, truth)
-        log.info("Pass %d found %d links; audited recall %.3f", attempt + 1, n_links // 2, recall)
+        log.info("The audited recall after pass %d is %.3f", attempt + 1, recall)
         if recall >= descent.min_recall:
             break
     else:
@@ -121,6 +115,23 @@ def _search(nodes: DataFrame, rule: ListRule, descent: Descent) -> tuple[DataFra
     return graph, recall
 
 
+def _descend(
+    nodes: DataFrame, graph: DataFrame, rule: ListRule, descent: Descent, seed: int
+) -> DataFrame:
+    """Join neighbours of neighbours until a round finds no new link."""
+    links_before, linked_before = -1, -1
+    for step in range(descent.max_rounds):
+        n_links, n_linked = graph.selectExpr("nvl(sum(n_links), 0)", "count_if(n_links > 0)").first()
+        if n_links <= links_before:
+            break
+        settled = n_linked - linked_before <= _SETTLED_GROWTH * n_linked
+        active = graph.where("n_links > 0") if settled else graph
+        proposals = _join_neighbours(nodes, graph, active, rule, descent.stripe_size)
+        graph = _improve(graph, proposals, rule, seed * descent.max_rounds + step + 1)
+        links_before, linked_before = n_links, n_linked
+    return graph
+
+
 def _seed_lists(nodes: DataFrame, rule: ListRule, descent: Descent, seed: int) -> DataFrame:
     """Sort the vectors by their sides of random planes, and compare those that end up close.
 
@@ -166,13 +177,10 @@ def _join_neighbours(
     return map_groups(tiled, ["pivot", "low", "high"], rule.compare, LISTS)
 
 
-def _improve(
-    graph: DataFrame, proposals: DataFrame, rule: ListRule, seed: int
-) -> tuple[DataFrame, int]:
-    """The graph with the proposals merged in, and the number of links in its lists."""
+def _improve(graph: DataFrame, proposals: DataFrame, rule: ListRule, seed: int) -> DataFrame:
+    """The graph with the proposals merged into its lists."""
     lists = proposals.union(graph.select(proposals.columns))
-    graph = materialize(map_groups(lists, ["node"], lambda rows, _: [rule.merge(rows, seed)], GRAPH))
-    return graph, graph.agg(F.sum("n_links")).first()[0] or 0
+    return materialize(map_groups(lists, ["node"], lambda rows, _: [rule.merge(rows, seed)], GRAPH))
 
 
 def _true_link_counts(nodes: DataFrame, threshold: float, descent: Descent) -> DataFrame:
