@@ -1,12 +1,12 @@
 """Learning the hosted model's scores from listing text, so that listings can be scored without it.
 
-The model is a lasso regression on which words occur in the title and in the description. It is
-fitted from one pass of whole-number sums, so the same rows always give the same model.
+The model is an elastic-net regression on which words occur in the title and in the description.
+Every word counts: words are hashed rather than chosen, and the penalty silences the rare ones.
 """
 
 from datetime import datetime
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,64 +16,48 @@ from quayside.plans.scoring import MAX_SCORE, MIN_SCORE, within_scale
 
 # Plus and hash belong to words such as "c++", "c#" and "7+".
 WORD = r"[\p{L}\p{N}+#]+"
-# A rarer word, such as a company's name, would only memorize its listings.
-MIN_LISTINGS = 5
 
 
 def _terms() -> Column:
     title, description = (
-        F.array_distinct(F.regexp_extract_all(F.lower(name), F.lit(WORD), 0))
-        for name in ("title", "description")
+        F.regexp_extract_all(F.lower(name), F.lit(WORD), 0) for name in ("title", "description")
     )
     return F.concat(F.transform(title, lambda word: F.concat(F.lit("title:"), word)), description)
 
 
-def _vocabulary(train: DataFrame, n_rows: int, score_sum: int, size: int) -> list[str]:
-    """The ``size`` terms that each explain the most variance of the scores by themselves."""
-    n_with = F.count("*").cast("double")
-    excess = F.sum("match_score") - n_with * (score_sum / n_rows)
-    explained = F.try_divide(excess * excess, n_with * (n_rows - n_with))
-    terms = (
-        train.select("match_score", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(n_with.alias("n_with"), explained.alias("explained"))
-        .where(f"n_with >= {MIN_LISTINGS} AND explained IS NOT NULL")
-    )
-    return [row.term for row in terms.orderBy(F.desc("explained"), "term").take(size)]
-
-
 def predict_scores(
-    stored: DataFrame, train_before: datetime, n_terms: int = 500, penalty: float = 0.5
+    stored: DataFrame, train_before: datetime, n_buckets: int = 1 << 16, penalty: float = 0.15
 ) -> DataFrame:
     """Every described listing with its ``split`` and a ``predicted_score``.
 
-    The model learns from the scored listings created before ``train_before``. The lasso's
-    ``penalty`` fades with the square root of their number, as the noise in a word's weight does.
+    The model learns from the scored listings created before ``train_before``. The ``penalty`` fades
+    with the square root of their number, as the noise in a word's weight does. Without any, the
+    prediction is the middle of the scale.
     """
     split = (
         F.when(~F.col("match_score").between(MIN_SCORE, MAX_SCORE).eqNullSafe(True), "unlabelled")
         .when(F.col("created_at") < train_before, "train")
         .otherwise("test")
     )
-    listings = materialize(
-        stored.where("description <> ''").select(
-            "job_id", split.alias("split"), "match_score", _terms().alias("terms")
-        )
+    described = stored.where("description <> ''").select(
+        "job_id", split.alias("split"), "match_score", _terms().alias("terms")
     )
+    hasher = HashingTF(numFeatures=n_buckets, binary=True, inputCol="terms", outputCol="features")
+    listings = materialize(hasher.transform(described).drop("terms"))
     train = listings.where("split = 'train'")
-    n_rows, score_sum = train.agg(F.count("*"), F.sum("match_score")).first()
-    vocabulary = _vocabulary(train, n_rows, score_sum, n_terms) if n_rows else []
-    if vocabulary:
-        words = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    if n_rows := train.count():
         regression = LinearRegression(
             labelCol="match_score",
-            solver="normal",
-            elasticNetParam=1,
+            solver="l-bfgs",
+            # Scaling words to equal variance would make a rare one as cheap to use as a common one.
+            standardization=False,
+            elasticNetParam=0.9,
             regParam=penalty / n_rows**0.5,
+            tol=1e-4,
         )
-        predicted = regression.fit(words.transform(train)).transform(words.transform(listings))
+        predicted = regression.fit(train).transform(listings)
     else:
-        guess = score_sum / n_rows if n_rows else (MIN_SCORE + MAX_SCORE) / 2
-        predicted = listings.withColumn("prediction", F.lit(guess))
-    score = within_scale(F.col("prediction")).alias("predicted_score")
+        predicted = listings.withColumn("prediction", F.lit((MIN_SCORE + MAX_SCORE) / 2))
+    # Rounding hides the last bits, which depend on the order in which tasks finish.
+    score = within_scale(F.round("prediction", 4)).alias("predicted_score")
     return predicted.select("job_id", "split", "match_score", score)

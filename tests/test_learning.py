@@ -28,6 +28,19 @@ def test_learned_scores_beat_the_mean_on_held_out_listings_whose_labels_they_nev
     )
 
 
+def test_every_word_counts_however_many_tell_the_score(spark, data):
+    scores = {f"skill{n}": 9 if n % 2 else 2 for n in range(800)}
+    rows = [
+        listing(f"{word}-{copy}", description=word, match_score=score, created_at=at(days=-99))
+        for word, score in scores.items()
+        for copy in range(12)
+    ]
+    predicted = jobs.learn_match_score(spark, land(data, "job_store", rows))
+    misses = [abs(a - b) for a, b in tuples(predicted, "match_score", "predicted_score")]
+    # A few words share their hash with one of the other score.
+    assert sum(miss < 2.5 for miss in misses) > 0.98 * len(rows)
+
+
 def test_with_nothing_to_learn_from_the_score_is_the_middle_or_the_mean(spark, data):
     rows = [listing("1", match_score=0), listing("2", match_score=3, created_at=None)]
     land(data, "job_store", [*rows, listing("3", description="")])
