@@ -1,5 +1,7 @@
 """Numbers and dates that arrive as text."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,8 +11,36 @@ DECIMAL_NUMBER = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?
 
 def coerce_int(text: Column) -> Column:
     """Cut a decimal number toward zero; anything else, or anything beyond 32 bits, gives 0."""
-    number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-    return F.coalesce(number.try_cast("int"), F.lit(0))
+    plain = F.when(text.rlike(r"^-?[0-9]+\z"), text)
+    whole = plain.when(text.rlike(DECIMAL_NUMBER), _split_at_point(text)[0])
+    return F.coalesce(whole.try_cast("int"), F.lit(0))
+
+
+def whole_number(number: Column) -> Column:
+    """A decimal number with a whole value that fits 64 bits, however written: 1.5e3 is 1500."""
+    whole, fraction = _split_at_point(number)
+    return F.when(~fraction.rlike("[1-9]"), whole.try_cast("bigint"))
+
+
+def rounded(number: Column, precision: int, scale: int) -> Column:
+    """A decimal number rounded from its digits, halves away from zero; null if it does not fit.
+
+    ``precision`` may be 17 at most.
+    """
+    finer = _split_at_point(number, scale + 1)[0].try_cast("bigint")
+    return (finer * F.lit(Decimal(1).scaleb(-scale - 1))).try_cast(f"decimal({precision},{scale})")
+
+
+def _split_at_point(number: Column, shift: int = 0) -> tuple[Column, Column]:
+    """The signed digits before the point, and those after it, of a number times ``10 ** shift``."""
+    whole = F.regexp_extract(number, "^ *[+-]?([0-9]*)", 1)
+    digits = F.concat(whole, F.regexp_extract(number, r"\.([0-9]*)", 1))
+    exponent = F.regexp_extract(number, "[eE]([+-]?[0-9]+)", 1).try_cast("double")
+    point = F.length(whole) + F.coalesce(exponent, F.lit(0)) + shift
+    # Twenty more zeros put any number but 0 beyond 64 bits.
+    point = F.greatest(F.least(point, F.length(digits) + 20), F.lit(0)).cast("int")
+    sign = F.regexp_extract(number, "^ *(-?)", 1)
+    return F.concat(sign, F.lit("0"), F.rpad(digits, point, "0")), F.substr(digits, point + 1)
 
 
 def parse_year(text: Column) -> Column:

@@ -10,16 +10,20 @@ on.
 """
 
 import re
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
 Reader = Callable[[Column], Column]
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Parsers stop after the first value. Finding this mark right behind it shows that nothing followed.
-_END_MARK = "end of document 7c1e52b9"
+# It is drawn anew in every process, so no text can be made to contain it.
+_END_MARK = secrets.token_hex(12)
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
 _EMPTY_VALUES = ("null", '""', "[]", "{}")
 _FALSE_VALUES = ("false", "0", "0.0", "-0.0")
 
@@ -28,23 +32,58 @@ def parse(text: Column | str, schema: str, finish: Reader = lambda value: value)
     """``finish`` of the value that ``text`` holds, or null if it is not exactly one JSON value.
 
     A text that fits the schema is read once. Only one that does not is read again, to tell a wrong
-    type from broken syntax.
+    type from broken syntax, and to let the last of a repeated key count even if it is the misfit.
     """
     wrapped = F.concat(F.lit('{"document": {"value": '), text, F.lit(f', "{_END_MARK}": null}}}}'))
     options = {**_STRICT, "columnNameOfCorruptRecord": "misfit"}
     attempt = F.from_json(wrapped, f"document MAP<STRING, {schema}>, misfit STRING", options)
 
-    def accept(parsed: Column) -> Column:
+    def judge(parsed: Column) -> Column:
         document = parsed["document"]
-        mark = F.nvl2(parsed["misfit"], _value_behind(text), F.get(F.map_keys(document), 1))
-        return F.when(mark == _END_MARK, finish(document["value"]))
+        fitting = _judged(F.get(F.map_keys(document), 1), document["value"])
+        return F.nvl2(parsed["misfit"], _read_again(text, schema, document["value"]), fitting)
 
-    return F.transform(F.array(attempt), accept)[0]
+    def accept(judged: Column) -> Column:
+        return F.when(judged["is_valid"], finish(judged["value"]))
 
+    return F.transform(F.transform(F.array(attempt), judge), accept)[0]
+
+
+def _judged(mark: Column, value: Column) -> Column:
+    return F.struct((mark == _END_MARK).alias("is_valid"), value.alias("value"))
+
+
+def _read_again(text: Column | str, schema: str, partial: Column) -> Column:
+    def judge(marked: Column) -> Column:
+        value, data_type = partial, DataType.fromDDL(schema)
+        if _can_misfit(data_type):
+            without_repeats = F.to_json(F.try_variant_get(marked, "$[0]", "variant"))
+            lasts = F.array(F.from_json(without_repeats, schema))
+            value = F.transform(lasts, lambda last: _confirmed(partial, last, data_type))[0]
+        return _judged(F.try_variant_get(marked, "$[1]", "string"), value)
 
-def _value_behind(text: Column | str) -> Column:
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_MARK}"]')))
-    return F.try_variant_get(marked, "$[1]", "string")
+    return F.transform(F.array(marked), judge)[0]
+
+
+def _can_misfit(data_type: DataType) -> bool:
+    return isinstance(data_type, NumericType | StructType | ArrayType)
+
+
+def _confirmed(partial: Column, last: Column, data_type: DataType) -> Column:
+    """Where a key's last value is mistyped, Spark keeps an earlier one; this makes it null.
+
+    ``last`` is read from a rewritten text, which no longer tells 7.0 from 7, so it only confirms.
+    """
+    if isinstance(data_type, StructType):
+        fields = [
+            _confirmed(partial[field.name], last[field.name], field.dataType).alias(field.name)
+            for field in data_type
+        ]
+        return F.when(F.isnotnull(partial) & F.isnotnull(last), F.struct(*fields))
+    if isinstance(data_type, ArrayType):
+        return F.zip_with(partial, last, lambda a, b: _confirmed(a, b, data_type.elementType))
+    return F.when(partial == last, partial) if _can_misfit(data_type) else partial
 
 
 def at(value: Column, path: str) -> Column:
@@ -61,7 +100,7 @@ def records(text: Column | str, value: Column, path: str, schema: str) -> Column
     each by ``schema``.
     """
     elements = F.from_json(F.get_json_object(text, path), "ARRAY<STRING>")
-    one_by_one = F.transform(elements, lambda element: F.from_json(element, schema, _STRICT))
+    one_by_one = F.transform(elements, lambda element: parse(element, schema))
     return F.coalesce(at(value, path), one_by_one)
 
 
@@ -99,10 +138,15 @@ def number(variant: Column, data_type: str = "double") -> Column:
     return F.when(is_number, variant.try_cast(data_type))
 
 
-def whole_number(variant: Column) -> Column:
-    """A number with a whole value that fits 64 bits, however it is written: 1.5e3 is 1500."""
-    exact = number(variant, "decimal(38,19)")
-    return F.when(exact % 1 == 0, exact.try_cast("bigint"))
+def number_as_written(text: Column | str, key: str, variant: Column) -> Column:
+    """The exact digits of ``variant``, if it is a number, which the object ``text`` has at ``key``.
+
+    A variant rounds a number with an exponent or very many digits, so such a one is read again.
+    """
+    kind = F.left(F.schema_of_variant(variant), F.lit(3))
+    quoted = F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
+    exact = F.when(kind.isin("BIG", "DEC"), variant.cast("string"))
+    return exact.when(kind == "DOU", F.from_json(quoted, f"`{key}` STRING")[key])
 
 
 def entries(variant: Column, reader: Reader) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import strict_json as js
+from quayside.functions.numbers import rounded, whole_number
 from quayside.operators.constraints import Rules, broken, check, max_length, not_null, sound
 from quayside.operators.dedup import latest
 from quayside.operators.execution import with_costly
@@ -13,7 +14,7 @@ from quayside.plans.responses import FETCH_ORDER
 CODE_LENGTH = 10
 STATUS_LENGTH = 50
 CONVERTED_TYPE = "decimal(18,6)"
-DAILY_TYPE = "decimal(10,2)"
+DAILY_DIGITS = (10, 2)
 
 DAILY_FACT_SCHEMA = """
     date DATE, status STRING, symbol STRING, open_price DECIMAL(10,2), close_price DECIMAL(10,2),
@@ -60,6 +61,20 @@ def checked_conversions(rated: DataFrame) -> DataFrame:
     return check(rows, lengths | _too_large("price", "exchange_rate", "currency_price"))
 
 
+def refused_conversions(rated: DataFrame) -> DataFrame:
+    """The conversions that break a rule. Only quotes that may have one are multiplied out."""
+
+    def largest(amounts: str) -> str:
+        return f"greatest(array_max(transform({amounts}, amount -> abs(amount.value.given))), 1)"
+
+    codes = "concat(array(ticker, ticker_currency), rates.key)"
+    suspect = rated.where(
+        f"{largest('prices')} * {largest('rates')} > 1e11"
+        f" OR exists({codes}, code -> length(code) > {CODE_LENGTH})"
+    )
+    return broken(checked_conversions(suspect))
+
+
 def converted_price_fact(checked: DataFrame) -> DataFrame:
     """The sound conversions as fact rows. An id spells out the row's key, so reruns repeat it."""
     return sound(checked).selectExpr(
@@ -79,17 +94,17 @@ def converted_price_fact(checked: DataFrame) -> DataFrame:
 def checked_daily_prices(responses: DataFrame) -> DataFrame:
     """The latest quote of each symbol and date as one wide row, checked against the daily fact."""
     keys = prices.PRICE_KEYS
-    quotes = prices.read_quotes(responses, extra_keys=["status", "volume", *keys.values()])
+    quotes = prices.read_quotes(responses, extra_keys=["status"], exact_keys=["volume", *keys.values()])
     wide = prices.latest_quotes(quotes).withColumns(
         {
             "symbol": F.col("ticker"),
             "status": js.string(F.col("status")),
-            "volume": js.whole_number(F.col("volume")),
-            **{f"{name}_price": js.number(F.col(key), DAILY_TYPE) for name, key in keys.items()},
+            "volume": whole_number(F.col("volume")),
+            **{f"{name}_price": rounded(F.col(key), *DAILY_DIGITS) for name, key in keys.items()},
         }
     )
     oversized = {
-        f"too_large:{name}_price": F.isnull(f"{name}_price") & F.isnotnull(js.number(F.col(key)))
+        f"too_large:{name}_price": F.isnull(f"{name}_price") & F.isnotnull(key)
         for name, key in keys.items()
     }
     lengths = max_length({"symbol": CODE_LENGTH, "status": STATUS_LENGTH})
@@ -99,7 +114,7 @@ def checked_daily_prices(responses: DataFrame) -> DataFrame:
 
 def audit_constraints(responses: DataFrame) -> DataFrame:
     """Per fact and rule: the rows that a load would quarantine, their tickers and their dates."""
-    converted = broken(checked_conversions(exactly_rated_quotes(responses)))
+    converted = refused_conversions(exactly_rated_quotes(responses))
     daily = broken(checked_daily_prices(responses))
     return (
         converted.selectExpr("'converted' AS fact", "broken_rule AS rule", "ticker", "date")

@@ -43,16 +43,17 @@ def read_quotes(
     price_types: Sequence[str] = PRICE_TYPES,
     price_schema: str = "DOUBLE",
     extra_keys: Sequence[str] = (),
+    exact_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Every quote response as ``ticker``, ``date`` and ``prices``, checked for being usable.
 
     ``prices`` has one ``(key, value)`` for each of ``price_types``. The value is null if the body
     has no number there, and the whole entry is null if it lacks the key. Any ``extra_keys`` of the
-    body become variant columns.
+    body become variant columns, and its numbers at ``exact_keys`` become columns of their digits.
     """
     fields = {"symbol": "VARIANT", "from": "STRING"}
     fields |= {PRICE_KEYS[name]: price_schema for name in ["open", "close", *price_types]}
-    fields |= dict.fromkeys(extra_keys, "VARIANT")
+    fields |= dict.fromkeys([*extra_keys, *exact_keys], "VARIANT")
     schema = ", ".join(f"`{key}`: {data_type}" for key, data_type in fields.items())
     quote = F.col("payload")
 
@@ -68,6 +69,7 @@ def read_quotes(
         "date": parse_date(quote["from"]),
         "prices": F.array(*map(price, price_types)),
         **{key: quote[key] for key in extra_keys},
+        **{key: js.number_as_written("body", key, quote[key]) for key in exact_keys},
     }
     rules = {
         "no_prices": ~(has("open") & has("close")),
@@ -125,14 +127,14 @@ def latest_rates(rates: DataFrame, rate: js.Reader = js.number) -> DataFrame:
     return winners.withColumn("rates", js.entries(F.col("rates"), rate))
 
 
-def select_quotes(
-    quotes: DataFrame, tickers: Collection[str] = (), dates: Collection[date] = ()
+def select_rows(
+    feed: DataFrame, tickers: Collection[str] = (), dates: Collection[date] = ()
 ) -> DataFrame:
-    """Keep the quotes of the given tickers and dates; none given means all."""
+    """Of the usable checked rows, keep those of the given tickers and dates; none given means all."""
     for name, wanted in (("ticker", tickers), ("date", dates)):
         if wanted:
-            quotes = quotes.where(F.col(name).isin(*wanted))
-    return quotes
+            feed = feed.where(F.col(name).isin(*wanted) | F.isnotnull("broken_rule"))
+    return feed
 
 
 def select_currencies(rates: DataFrame, currencies: Collection[str] = ()) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.functions import strict_json as js
+from quayside.functions.numbers import coerce_int, rounded, whole_number
 from tests.support import evaluate
 
 DOCUMENT = '{"a": 1.5, "b": [{"c": "x\\n"}, {"c": null}], "d": {"e": true}, "f": [[-2e3]]}'
@@ -16,6 +17,7 @@ NEAR_MISSES = [
     *['{"a": 1,}', '{"a": 1}}', '{"a": 1}}}', '{"a": 1}]', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}'],
     *['{"a": 1}, "b": 2', '{"a": 1} // x', '{"z": "\t"}', '{"z": "\\q"}', '{"a": "x", "z": tru}'],
     *['{"a": 1, "a": 2}', '{"a": "x", "d": {"e": 1, "e": 2}}', "\N{BYTE ORDER MARK}{}", "<html>"],
+    '{}, "end of document 7c1e52b9": null}} junk',
 ]
 
 
@@ -67,6 +69,19 @@ def test_the_last_of_a_repeated_key_counts():
     assert read(lambda value: js.entries(value, js.number), texts) == [[{"key": "a", "value": 2}]]
 
 
+def test_the_last_of_a_repeated_key_counts_even_if_it_is_mistyped():
+    schema = "STRUCT<a: INT, b: DOUBLE, c: STRUCT<d: STRING>, e: ARRAY<STRUCT<a: INT>>>"
+    cases = {
+        '{"a": 9, "a": "none", "b": 5, "b": "n/a"}': {},
+        '{"a": "none", "a": 9, "b": 0.1}': {"a": 9, "b": 0.1},
+        '{"a": 9, "a": 8.0, "b": 1e300}': {"b": 1e300},
+        '{"c": {"d": "usd"}, "c": "gone", "e": [], "e": 1}': {},
+        '{"e": [{"a": 3, "a": "x"}, {"a": 4}, null]}': {"e": [{"a": None}, {"a": 4}, None]},
+    }
+    parsed = evaluate(lambda text: js.parse(text, schema), list(cases))
+    assert parsed == [dict.fromkeys("abce") | fields for fields in cases.values()]
+
+
 def test_a_list_survives_elements_that_are_no_objects():
     def ids(text):
         value = js.parse(text, "STRUCT<rows: ARRAY<STRUCT<id: INT>>>")
@@ -91,13 +106,31 @@ def test_strings_are_told_from_other_values():
 
 def test_decimals_are_rounded_from_the_digits_as_written():
     texts = ["2.675", "-0.125", "0.124999999999999999999", "1.5e1", "99999999.995", '"1"', "true"]
-    rounded = [*map(Decimal, ["2.68", "-0.13", "0.12", "15"]), None, None, None]
-    assert read(lambda value: js.number(value, "decimal(10,2)"), texts) == rounded
+    expected = [*map(Decimal, ["2.68", "-0.13", "0.12", "15"]), None, None, None]
+    assert read(lambda value: js.number(value, "decimal(10,2)"), texts) == expected
+
+
+def read_digits(reader, numbers):
+    def digits(text):
+        return js.number_as_written(text, "n", js.parse(text, "STRUCT<n: VARIANT>")["n"])
+
+    texts = [f'{{"s": "1e1 \\" 2", "n": 5e0, "n": {number}}}' for number in numbers]
+    return evaluate(lambda text: reader(digits(text)), texts)
 
 
 def test_whole_numbers_may_be_written_in_any_way():
-    texts = ["1.5e3", "7.0", str(2**63 - 1), str(2**63), "1.5", '"7"']
-    assert read(js.whole_number, texts) == [1500, 7, 2**63 - 1, None, None, None]
+    texts = ["1.5e3", "7.0", str(2**63 - 1), "-9.007199254740993e15", "0e999999999999", "120e-1"]
+    assert read_digits(whole_number, texts) == [1500, 7, 2**63 - 1, -9007199254740993, 0, 12]
+    texts = [str(2**63), "1.5", '"7"', "1e-30", "1e-999999999", "1e999", "1.00000000000000000000001"]
+    assert read_digits(whole_number, texts) == [None] * len(texts)
+
+
+def test_nothing_is_rounded_before_its_rule_applies():
+    texts = ["1.0049999999999999999e0", "1.005e0", "-0.125", "1e-400", "99999999.995", "1e400"]
+    expected = [*map(Decimal, ["1.00", "1.01", "-0.13", "0"]), None, None]
+    assert read_digits(lambda number: rounded(number, 10, 2), texts) == expected
+    texts = ["0.99999999999999999999", "-2.99999999999999999999e1", "2147483647.9999999999"]
+    assert evaluate(coerce_int, texts) == [0, -29, 2147483647]
 
 
 def test_empty_and_truthy_values():
