@@ -13,6 +13,7 @@ from quayside.jobs.listing_store import (
     settle,
 )
 from quayside.operators.execution import materialize, together
+from quayside.operators.joins import counted_keys
 from quayside.plans import alerts, crawl, listing_reports, listings, replies, scoring
 from quayside.session import scratch_folder
 from quayside.sinks.files import overwrite_table
@@ -56,8 +57,9 @@ def upsert_listings(
     gives the same store.
     """
     store = open_store(spark, data_dir, out_dir or scratch_folder(spark))
-    crawled = crawl.last_seen(read_table(spark, data_dir, "crawl_pages"))
-    store.merge(materialize(listings.refresh(store.read(), crawled, as_of)))
+    crawled = materialize(crawl.last_seen(read_table(spark, data_dir, "crawl_pages")))
+    known = store.find(counted_keys(crawled, store.keys))
+    store.merge(materialize(listings.refresh(known, crawled, as_of)))
     return store.read().drop("key_technologies", "fit_reasons", "action_item")
 
 

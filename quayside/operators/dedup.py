@@ -33,8 +33,10 @@ def newer_than(
 ) -> DataFrame:
     """The rows whose key is not stored yet, or is stored with smaller values of ``order``.
 
-    The new column ``replaced`` holds the stored row, if there is one.
+    The new column ``replaced`` holds the stored row, if there is one. Null matches null in a key.
     """
-    known = stored.select(*keys, F.struct("*").alias("replaced"))
+    key = F.struct(*keys).alias("whole_key")
+    known = stored.select(key, F.struct("*").alias("replaced"))
     is_greater = F.struct(*order) > F.struct(*[f"replaced.{name}" for name in order])
-    return lookup(rows, known, keys).where(F.isnull("replaced") | is_greater)
+    paired = lookup(rows.select("*", key), known, ["whole_key"]).drop("whole_key")
+    return paired.where(F.isnull("replaced") | is_greater)

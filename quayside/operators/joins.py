@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from quayside.operators.execution import spread
 
+# A table of this many short rows is small enough for every executor to hold.
+BROADCAST_ROWS = 1_000_000
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
@@ -23,6 +26,13 @@ def lookup(
     return facts.join(rekeyed.select("lookup_key.*", *others), list(keys), how)
 
 
+def optional_lookup(facts: DataFrame, dimension: DataFrame, key: str, identity: str) -> DataFrame:
+    """A left ``lookup`` on a key that is often null. Those facts are spread by their ``identity``."""
+    scatter = F.nvl2(key, F.lit(0), F.hash(identity))
+    scattered, known = facts.withColumn("scatter", scatter), dimension.withColumn("scatter", F.lit(0))
+    return lookup(scattered, known, [key, "scatter"]).drop("scatter")
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], partners_per_task: int = 64
 ) -> DataFrame:
@@ -43,7 +53,12 @@ def salted_join(
     return joined.drop("salt", "n_groups")
 
 
-def counted_keys(rows: DataFrame, keys: Sequence[str], few: int = 1_000_000) -> DataFrame:
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark stored short rows for broadcast if a count shows them few; otherwise they are shuffled."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def counted_keys(rows: DataFrame, keys: Sequence[str], few: int = BROADCAST_ROWS) -> DataFrame:
     """The distinct keys of a batch, marked for broadcast if it has at most ``few`` rows.
 
     By the time Spark finds out for itself that a batch is small, it has already shuffled the table

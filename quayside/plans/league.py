@@ -29,6 +29,7 @@ UNKNOWN = "Unknown"
 
 TEAM_KEY = ("run_id", "source", "name_key")
 TABLE_KEY = ("source", "league", "season")
+DELIVERY_ORDER = ("ingested_at", "run_id")
 
 HARMONIZED_SCHEMA = """
     run_id BIGINT, source STRING, league STRING, team_id STRING, team_name STRING,
@@ -144,10 +145,14 @@ def complete_deliveries(responses: DataFrame) -> DataFrame:
     return deliveries(complete(runs(read_calls(responses))))
 
 
+def with_standings(delivered: DataFrame) -> DataFrame:
+    """The deliveries whose table is not empty."""
+    return delivered.where("array_size(standings) > 0")
+
+
 def current(delivered: DataFrame) -> DataFrame:
     """Per provider, league and season, the newest delivery that has any standings."""
-    filled = delivered.where("array_size(standings) > 0")
-    return latest(filled, TABLE_KEY, ["ingested_at", "run_id"])
+    return latest(with_standings(delivered), TABLE_KEY, DELIVERY_ORDER)
 
 
 def canonical_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -1,25 +1,31 @@
 """A Parquet table whose rows are replaced by key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside import storage
-from quayside.operators.joins import lookup, not_matching
+from quayside.operators.joins import lookup, matching, not_matching
 from quayside.sinks.files import empty_table
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def _all(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class KeyedTable:
     """A table in which a write replaces all the rows of the keys that it names.
 
-    Each write goes to a new folder, ``<number>-full`` or ``<number>-changes``, and counts once
-    Spark has put ``_SUCCESS`` there. A write that stops midway therefore leaves the table as it
-    was, and a write costs as much as its changes. After ``max_changes`` of them a full copy is
-    written, so reading never has more than that to apply. Folders before the newest full copy are
-    no longer read and are left for the storage's retention rules. There must be one writer at a
-    time.
+    Each write goes to a new numbered folder and counts once Spark has put ``_SUCCESS`` there. A
+    write that stops midway therefore leaves the table as it was, and a write costs as much as its
+    changes. After ``max_changes`` folders of ``-changes``, the next write gathers them in one that
+    is ``-merged``. Only once they have grown to ``max_share`` of the ``-full`` copy's bytes is that
+    written anew. Superseded folders are no longer read and are left for the storage's retention
+    rules. There must be one writer at a time.
 
     Until its first write the table holds ``initial``, or nothing.
     """
@@ -32,6 +38,7 @@ class KeyedTable:
         keys: Sequence[str],
         initial: DataFrame | None = None,
         max_changes: int = 16,
+        max_share: float = 0.25,
     ):
         self.spark = spark
         self.path = path
@@ -39,14 +46,33 @@ class KeyedTable:
         self.keys = list(keys)
         self.initial = initial
         self.max_changes = max_changes
+        self.max_share = max_share
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._live_folders())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        return self._read(self._live_folders())
+    def read(self, by_key: Narrowing = _all) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned rows.
+
+        ``by_key`` may filter rows by their key columns. It is applied to every folder before
+        versions are compared, so the rows that it drops are never shuffled.
+        """
+        return self._read(self._live_folders(), by_key)
+
+    def find(self, wanted: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """The rows whose ``columns``, by default the keys, occur in ``wanted``.
+
+        If that is marked for broadcast, no other row of the full copy is shuffled.
+        """
+        columns = columns or self.keys
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return matching(rows, wanted, columns)
+
+        if set(columns) <= set(self.keys):
+            return self.read(narrow)
+        return self._read(self._live_folders(), by_value=narrow)
 
     def merge(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Replace the stored rows of each key in ``rows``; drop those of the keys in ``cleared``.
@@ -57,9 +83,18 @@ class KeyedTable:
         rows = rows.select(*self.schema.names)
         number = max(map(_number, self._folders()), default=0) + 1
         if 0 < len(live) <= self.max_changes:
-            self._write(f"{number:010d}-changes", self._as_changes(rows, cleared, number))
+            kind, written = "changes", self._as_changes(rows, cleared, number)
+        elif live and self._has_small_changes(live):
+            changes = self._changes(live[1:]).unionByName(self._as_changes(rows, cleared, number))
+            kind, written = "merged", self._not_superseded(changes, changes)
         else:
-            self._write(f"{number:010d}-full", self._as_full_copy(rows, cleared, live))
+            kind, written = "full", self._as_full_copy(rows, cleared, live)
+        marking = written.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marking.parquet(f"{self.path}/{number:010d}-{kind}")
+
+    def _has_small_changes(self, live: list[str]) -> bool:
+        full_copy, *later = (storage.size(self.spark, folder) for folder in live)
+        return sum(later) < self.max_share * full_copy
 
     def _as_changes(self, rows: DataFrame, cleared: DataFrame | None, number: int) -> DataFrame:
         changes = rows.withColumn("is_row", F.lit(True))
@@ -78,37 +113,44 @@ class KeyedTable:
             named = named.unionByName(cleared.select(*self.keys))
         return not_matching(self._read(live), named, self.keys).unionByName(rows)
 
-    def _write(self, folder: str, rows: DataFrame) -> None:
-        marking = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marking.parquet(f"{self.path}/{folder}")
-
-    def _read(self, live: list[str]) -> DataFrame:
-        if not live:
-            return empty_table(self.spark, self.schema) if self.initial is None else self.initial
-        full_copy, *later = live
-        rows = self.spark.read.schema(self.schema).parquet(full_copy)
-        if not later:
+    def _read(
+        self, live: list[str], by_key: Narrowing = _all, by_value: Narrowing = _all
+    ) -> DataFrame:
+        if live:
+            rows = self.spark.read.schema(self.schema).parquet(live[0])
+        else:
+            rows = empty_table(self.spark, self.schema) if self.initial is None else self.initial
+        rows = by_value(by_key(rows)).select(*self.schema.names)
+        if len(live) < 2:
             return rows
+        changes = by_key(self._changes(live[1:]))
+        versions = rows.unionByName(by_value(changes.where("is_row")), allowMissingColumns=True)
+        return self._not_superseded(versions, changes).select(*self.schema.names)
+
+    def _changes(self, folders: list[str]) -> DataFrame:
         schema = f"{self.schema.toDDL()}, is_row BOOLEAN, write_number INT"
-        changes = self.spark.read.schema(schema).parquet(*later)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _not_superseded(self, versions: DataFrame, changes: DataFrame) -> DataFrame:
         key = F.struct(*self.keys).alias("whole_key")
         last_writes = changes.groupBy(key).agg(F.expr("max(write_number) AS last_write"))
-        versions = rows.unionByName(changes.where("is_row"), allowMissingColumns=True)
         dated = lookup(versions.select("*", key), last_writes, ["whole_key"])
-        return dated.where("write_number <=> last_write").select(*self.schema.names)
+        return dated.where("write_number <=> last_write").drop("whole_key", "last_write")
 
     def _folders(self) -> list[str]:
         names = storage.child_names(self.spark, self.path)
-        return [name for name in names if name.endswith(("-full", "-changes"))]
+        return [name for name in names if name.endswith(("-full", "-merged", "-changes"))]
 
     def _live_folders(self) -> list[str]:
-        """The newest finished full copy, followed by the finished changes written since."""
-        live = []
+        """The newest finished full copy, then the finished changes since that are not superseded."""
+        live, wanted = [], ("-full", "-merged", "-changes")
         for name in reversed(self._folders()):
-            if storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            if name.endswith(wanted) and storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
                 live.insert(0, f"{self.path}/{name}")
                 if name.endswith("-full"):
                     return live
+                if name.endswith("-merged"):
+                    wanted = ("-full",)
         if live:
             raise FileNotFoundError(f"{self.path} has changes but no full copy to apply them to")
         return live

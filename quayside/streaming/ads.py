@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.jobs.ads import quarantine
 from quayside.operators.dedup import newer_than
 from quayside.operators.execution import materialize, together
-from quayside.operators.joins import counted_keys, matching, not_matching
+from quayside.operators.joins import counted_keys, not_matching
 from quayside.plans import ad_reports, ads
 from quayside.session import scratch_folder
 from quayside.sinks.keyed import KeyedTable
@@ -34,13 +34,12 @@ def stream_campaign_spend(
     spend = KeyedTable(spark, f"{out_dir}/campaign_spend", SPEND_SCHEMA, ["campaign_id"])
 
     def restate(checked: DataFrame) -> None:
-        stored = known_ads.read()
-        delivered = ads.newest_versions(checked).select(*stored.columns)
-        rivals = matching(stored, counted_keys(checked, known_ads.keys), known_ads.keys)
+        delivered = ads.newest_versions(checked).select(*known_ads.schema.names)
+        rivals = known_ads.find(counted_keys(checked, known_ads.keys))
         fresh = materialize(newer_than(delivered, rivals, known_ads.keys, ["loaded_at"]))
         moves = "explode(array_compact(array(campaign_id, replaced.campaign_id))) AS campaign_id"
         touched = counted_keys(fresh.selectExpr(moves), spend.keys)
-        staying = not_matching(matching(stored, touched, spend.keys), fresh, known_ads.keys)
+        staying = not_matching(known_ads.find(touched, spend.keys), fresh, known_ads.keys)
         current = fresh.drop("replaced").unionByName(staying)
         totals = current.groupBy("campaign_id").agg(*ad_reports.totals())
         spend.merge(totals, cleared=touched)

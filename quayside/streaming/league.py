@@ -5,14 +5,17 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.dedup import latest
 from quayside.operators.execution import materialize, together
-from quayside.operators.joins import counted_keys, matching, not_matching
+from quayside.operators.joins import counted_keys, not_matching
 from quayside.plans import league
 from quayside.session import scratch_folder
 from quayside.sinks.keyed import KeyedTable
 from quayside.sources.tables import read_table, stream_table
 from quayside.streaming.runner import CATCH_UP, Pace, run_batches
 
+_INDEX_SCHEMA = "run_id BIGINT, source STRING, league STRING, season INT, ingested_at TIMESTAMP"
+
 
 def stream_current_standings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
@@ -20,13 +23,17 @@ def stream_current_standings(
     """Keep one table per provider beneath ``live_standings``: each league's newest complete run.
 
     A run's responses may land in different batches and in any order. All runs are remembered, since
-    a correction can empty the newest table and so bring back the one before it.
+    a correction can empty the newest table and so bring back the one before it. An index of their
+    tables finds that run, so a batch takes apart the payloads of no others.
     """
     out_dir = out_dir or scratch_folder(spark)
     aliases = read_table(spark, data_dir, "team_aliases")
     responses = stream_table(spark, data_dir, "api_responses", pace.files_per_batch)
     run_schema = league.runs(league.read_calls(responses)).schema.toNullable().toDDL()
     known_runs = KeyedTable(spark, f"{out_dir}/state/league_runs", run_schema, ["run_id"])
+    index = KeyedTable(spark, f"{out_dir}/state/league_tables", _INDEX_SCHEMA, ["run_id"])
+    if known_runs.exists() and not index.exists():
+        index.merge(_delivered(known_runs.read()))
     tables = {
         source: KeyedTable(
             spark, f"{out_dir}/live_standings/{source}", league.HARMONIZED_SCHEMA, league.TABLE_KEY
@@ -35,14 +42,22 @@ def stream_current_standings(
     }
 
     def process(batch: DataFrame) -> None:
-        stored, run_ids = known_runs.read(), counted_keys(batch, known_runs.keys)
+        run_ids = counted_keys(batch, known_runs.keys)
         arrived = league.runs(league.read_calls(batch))
-        pieces = materialize(arrived.unionByName(matching(stored, run_ids, known_runs.keys)))
+        pieces = materialize(arrived.unionByName(known_runs.find(run_ids)))
         updated, touched = league.combine_runs(pieces), _tables_named(pieces)
-        others = _delivered(not_matching(stored, run_ids, known_runs.keys))
-        rivals = _delivered(updated).unionByName(matching(others, touched, league.TABLE_KEY))
+        rivals = _delivered(updated)
+        if known_runs.exists():
+            others = not_matching(index.find(touched, league.TABLE_KEY), run_ids, index.keys)
+            newest = materialize(latest(others, league.TABLE_KEY, league.DELIVERY_ORDER))
+            stored = _delivered(known_runs.find(counted_keys(newest, known_runs.keys)))
+            rivals = rivals.unionByName(stored.join(newest, ["run_id", "source"], "left_semi"))
         rows = materialize(league.harmonize(league.current(rivals), aliases))
-        together(spark, *[partial(_replace, *table, rows, touched) for table in tables.items()])
+        together(
+            spark,
+            lambda: index.merge(_delivered(updated), cleared=updated),
+            *[partial(_replace, *table, rows, touched) for table in tables.items()],
+        )
         # The runs go last: until they are written, a repeated batch still finds what it changes.
         known_runs.merge(updated)
 
@@ -51,7 +66,7 @@ def stream_current_standings(
 
 
 def _delivered(runs: DataFrame) -> DataFrame:
-    return league.deliveries(league.complete(runs))
+    return league.with_standings(league.deliveries(league.complete(runs)))
 
 
 def _tables_named(runs: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.jobs.listing_store import open_outbox, open_store, report_stages, settle
+from quayside.operators.joins import counted_keys
 from quayside.plans import crawl, listings
 from quayside.session import scratch_folder
 from quayside.sources.tables import stream_table
@@ -28,9 +29,10 @@ def stream_listings(
     store, outbox = open_store(spark, data_dir, out_dir), open_outbox(spark, out_dir)
 
     def process(pages: DataFrame) -> None:
-        stored = store.read()
-        ingested = crawl.ingest(pages, stored, page_limit)
-        triaged = listings.triage(stored, ingested, datetime.now(UTC), threshold)
+        # Only a listing with a detail page can be ingested, so no others need to be looked up.
+        described = counted_keys(pages.where("kind = 'detail'"), store.keys)
+        ingested = crawl.ingest(pages, store.find(described), page_limit)
+        triaged = listings.triage(store.read(), ingested, datetime.now(UTC), threshold)
         report_stages(settle(triaged, store, outbox))
 
     pages = stream_table(spark, data_dir, "crawl_pages", pace.files_per_batch)

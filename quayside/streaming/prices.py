@@ -13,7 +13,7 @@ from quayside.operators.joins import counted_keys, lookup, matching, not_matchin
 from quayside.plans import prices
 from quayside.plans.responses import FETCH_ORDER
 from quayside.session import scratch_folder
-from quayside.sinks.keyed import KeyedTable
+from quayside.sinks.keyed import KeyedTable, Narrowing
 from quayside.sources.tables import stream_table
 from quayside.streaming.runner import CATCH_UP, Pace, run_batches
 
@@ -25,14 +25,29 @@ _RATES_SCHEMA = f"ticker_currency STRING, date DATE, rates {_ENTRIES}, {_VERSION
 
 
 class _Progress(NamedTuple):
-    """What a batch does to a feed.
+    """A feed's state, and the ``fresh`` rows that a batch has for it.
 
-    ``fresh`` has the rows to store. ``current`` has all the feed's rows after the batch. In both,
-    ``is_changed`` tells whether the batch gave a row another value.
+    Their ``is_changed`` tells whether the batch gave a row another value.
     """
 
+    state: KeyedTable
     fresh: DataFrame
-    current: DataFrame
+
+    def current(self, by_key: Narrowing) -> DataFrame:
+        """Those of the feed's rows after the batch that ``by_key`` keeps."""
+        keys = self.state.keys
+        kept = not_matching(self.state.read(by_key), counted_keys(self.fresh, keys), keys)
+        fresh = by_key(self.fresh).select(*kept.columns, "is_changed")
+        return fresh.union(kept.withColumn("is_changed", F.lit(False))).drop(*FETCH_ORDER)
+
+    def current_for(self, rows: DataFrame, key: str) -> DataFrame:
+        """The feed's rows after the batch whose ``key`` occurs in ``rows``."""
+        wanted = counted_keys(rows, [key])
+        return self.current(lambda feed: matching(feed, wanted, [key]))
+
+    def changed(self, keys: Sequence[str], flag: str) -> DataFrame:
+        """The ``keys`` of the rows that have changed, each with the column ``flag`` set."""
+        return counted_keys(self.fresh.where("is_changed"), keys).withColumn(flag, F.lit(True))
 
 
 def stream_price_report(
@@ -75,26 +90,32 @@ def stream_price_report(
 
 
 def _advance(state: KeyedTable, arrived: DataFrame) -> _Progress:
-    stored, keys = state.read(), state.keys
-    (value,) = set(stored.columns) - {*keys, *FETCH_ORDER}
-    rivals = matching(stored, counted_keys(arrived, keys), keys)
-    newer = newer_than(arrived, rivals, keys, FETCH_ORDER)
-    fresh = materialize(newer.withColumn("is_changed", ~F.equal_null(value, f"replaced.{value}")))
-    kept = not_matching(stored, counted_keys(fresh, keys), keys).select(*keys, value, F.lit(False))
-    return _Progress(fresh, fresh.select(*keys, value, "is_changed").union(kept))
+    (value,) = set(state.schema.names) - {*state.keys, *FETCH_ORDER}
+    rivals = state.find(counted_keys(arrived, state.keys))
+    newer = newer_than(arrived, rivals, state.keys, FETCH_ORDER)
+    fresh = newer.withColumn("is_changed", ~F.equal_null(value, f"replaced.{value}"))
+    return _Progress(state, materialize(fresh.drop("replaced")))
 
 
 def _affected_quotes(quotes: _Progress, currencies: _Progress, rates: _Progress) -> DataFrame:
     """The quotes with anything new, each with its rates, or with null if it has none any more.
 
-    The history is narrowed to the changed tickers and dates before it is shuffled for any join.
+    Every state is narrowed to the tickers and dates at hand before it is shuffled for any join.
     """
-    near = quotes.current
-    for feed, key in ((currencies, "ticker"), (rates, "date")):
-        changed = counted_keys(feed.fresh.where("is_changed"), [key])
-        near = lookup(near, changed.withColumn(f"new_for_{key}", F.lit(True)), [key])
-    near = near.where("is_changed OR new_for_ticker OR new_for_date")
-    traded = prices.with_currency(near, currencies.current)
-    day_rates = rates.current.withColumnRenamed("is_changed", "new_rates")
+    changes = [
+        quotes.changed(prices.QUOTE_KEY, "new_quote"),
+        currencies.changed(["ticker"], "new_currency"),
+        rates.changed(["date"], "new_day"),
+    ]
+
+    def near_a_change(rows: DataFrame) -> DataFrame:
+        for changed in changes:
+            rows = lookup(rows, changed, changed.columns[:-1])
+        return rows.where("new_quote OR new_currency OR new_day")
+
+    near = quotes.current(near_a_change).select(*prices.QUOTE_KEY, "prices", "is_changed")
+    near = materialize(lookup(near, changes[1], ["ticker"]))
+    traded = prices.with_currency(near, currencies.current_for(near, "ticker"))
+    day_rates = rates.current_for(near, "date").withColumnRenamed("is_changed", "new_rates")
     rated = lookup(traded, day_rates, prices.RATES_KEY)
-    return rated.where("is_changed OR new_for_ticker OR new_rates")
+    return rated.where("is_changed OR new_currency OR new_rates")

@@ -6,9 +6,12 @@ import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayside.session import shared_folder
 from quayside.sources.tables import SCHEMAS
 
 START = datetime(2025, 1, 6, 12, tzinfo=UTC)
@@ -27,6 +31,8 @@ _ids = count(1)
 
 def sample_dir(name: str) -> str:
     """One of the folders of sample tables, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -197,6 +203,44 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@dataclass
+class Cost:
+    """What some Spark work moved."""
+
+    shuffled_rows: int = 0
+    written_rows: int = 0
+    checkpoint_bytes: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Cost]:
+    """The cost of all that the session does inside the context, filled in when it ends."""
+    context = spark.sparkContext._jsc.sc()
+    shared_folder(spark)
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+
+    def next_stage() -> int:
+        return context.dagScheduler().nextStageId()
+
+    def checkpoint_and_keep(rows: DataFrame) -> DataFrame:
+        # Spark deletes a checkpoint that nothing refers to any more.
+        kept.append(stored := checkpoint(rows))
+        return stored
+
+    frame, kept = type(spark.range(0)), []
+    cost, first, earlier = Cost(), next_stage(), set(checkpoints.glob("rdd-*"))
+    with pytest.MonkeyPatch.context() as patch:
+        checkpoint = frame.checkpoint
+        patch.setattr(frame, "checkpoint", checkpoint_and_keep)
+        yield cost
+    context.listenerBus().waitUntilEmpty()
+    for stage in map(context.statusStore().lastStageAttempt, range(first, next_stage())):
+        cost.shuffled_rows += stage.shuffleWriteRecords()
+        cost.written_rows += stage.outputRecords()
+    for folder in set(checkpoints.glob("rdd-*")) - earlier:
+        cost.checkpoint_bytes += sum(file.stat().st_size for file in data_files(folder))
+
+
 def _arrow(name_or_schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(name_or_schema, name_or_schema)))
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
