@@ -7,15 +7,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.constraints import broken, sound
+from quayside.operators.dedup import newer_than
 from quayside.operators.execution import materialize, shuffle_width, spread, together
-from quayside.operators.joins import matching, not_matching
+from quayside.operators.joins import counted_keys
 from quayside.plans import price_warehouse as warehouse
 from quayside.plans import prices
+from quayside.plans.responses import FETCH_ORDER
 from quayside.session import scratch_folder
 from quayside.sinks.files import overwrite_csv, overwrite_table
 from quayside.sinks.keyed import KeyedTable
+from quayside.sinks.log import AppendLog
 from quayside.sources.tables import read_table
 
+_VERSION_SCHEMA = "date DATE, symbol STRING, fetched_at TIMESTAMP, response_id BIGINT"
+
 
 def price_report(
     spark: SparkSession,
@@ -34,12 +39,12 @@ def price_report(
     responses = _responses(spark, data_dir)
     quotes, ticker_currencies, rates = feeds = together(
         spark,
-        lambda: materialize(prices.read_quotes(responses)),
-        lambda: materialize(prices.read_currencies(responses)),
-        lambda: materialize(prices.read_rates(responses)),
+        lambda: materialize(prices.select_rows(prices.read_quotes(responses), tickers, dates)),
+        lambda: materialize(prices.select_rows(prices.read_currencies(responses), tickers)),
+        lambda: materialize(prices.select_rows(prices.read_rates(responses), dates=dates)),
     )
     rated = prices.with_rates(
-        prices.latest_quotes(prices.select_quotes(quotes, tickers, dates)),
+        prices.latest_quotes(quotes),
         prices.latest_currencies(ticker_currencies),
         prices.select_currencies(prices.latest_rates(rates), currencies),
     )
@@ -74,7 +79,7 @@ def price_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     rated = materialize(warehouse.exactly_rated_quotes(responses))
     by_date = rated.repartitionByRange(shuffle_width(spark), "date", "ticker")
     checked = warehouse.checked_conversions(by_date.sortWithinPartitions("date", "ticker"))
-    misfits = broken(warehouse.checked_conversions(rated))
+    misfits = warehouse.refused_conversions(rated)
     currencies = warehouse.covering_currencies(warehouse.currency_dimension(responses), rated)
     fact, *_ = together(
         spark,
@@ -92,21 +97,25 @@ def daily_price_fact_load(
 ) -> DataFrame:
     """Merge the latest quotes into ``daily_price_fact``, one wide row per date and symbol.
 
-    Only rows that differ from the stored ones are written. An invalid quote goes to
-    ``daily_price_quarantine`` with the rule it breaks, and withdraws the quote that it corrects.
+    Only a quote that was fetched after the last one loaded for its key has any effect. If invalid,
+    it goes to ``daily_price_quarantine`` with the rule it breaks, and withdraws the stored row.
     """
-    out_dir = out_dir or scratch_folder(spark)
-    fact = KeyedTable(
-        spark, f"{out_dir}/daily_price_fact", warehouse.DAILY_FACT_SCHEMA, ["date", "symbol"]
-    )
-    stored = fact.read()
+    out_dir, keys = out_dir or scratch_folder(spark), ["date", "symbol"]
+    fact = KeyedTable(spark, f"{out_dir}/daily_price_fact", warehouse.DAILY_FACT_SCHEMA, keys)
+    versions = KeyedTable(spark, f"{out_dir}/state/daily_price_versions", _VERSION_SCHEMA, keys)
     quotes = materialize(warehouse.checked_daily_prices(_responses(spark, data_dir)))
-    changed = not_matching(sound(quotes), stored, stored.columns)
+    if versions.exists():
+        loaded = versions.find(counted_keys(quotes, keys))
+        quotes = materialize(newer_than(quotes, loaded, keys, FETCH_ORDER).drop("replaced"))
+    schema = quotes.schema.toNullable().toDDL()
+    quarantine = AppendLog(spark, f"{out_dir}/daily_price_quarantine", schema, ["response_id"])
     together(
         spark,
-        lambda: fact.merge(changed, cleared=matching(stored, broken(quotes), fact.keys)),
-        lambda: overwrite_table(broken(quotes), f"{out_dir}/daily_price_quarantine"),
+        lambda: fact.merge(sound(quotes), cleared=broken(quotes)),
+        lambda: quarantine.append(broken(quotes)),
     )
+    # The versions go last: until they are written, a repeated load still finds what it changes.
+    versions.merge(quotes)
     return fact.read()
 
 
