@@ -17,18 +17,14 @@ ORDERS_AFTER = date(1998, 1, 1)
 
 
 def users_csv_load(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    table: str = "users",
-    crlf: bool = False,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "users"
 ) -> DataFrame:
     """Read ``users.csv``, clean the email addresses, and replace the catalog table ``table``.
 
-    A source that is missing or malformed fails the job and leaves the old table. ``crlf`` says that
-    its records end in CRLF.
+    Records may end in LF or CRLF. A source that is missing or malformed fails the job and leaves
+    the old table.
     """
-    source = read_csv(spark, f"{data_dir}/users.csv", USERS_SCHEMA, "\r\n" if crlf else "\n")
+    source = read_csv(spark, f"{data_dir}/users.csv", USERS_SCHEMA)
     path = f"{out_dir or scratch_folder(spark)}/tables/{table}"
     return replace_named_table(users.clean_emails(source), table, path)
 

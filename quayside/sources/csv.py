@@ -1,6 +1,10 @@
 """CSV as RFC 4180 has it: a header, doubled quotes, and no trimming."""
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside import storage
 
@@ -15,13 +19,39 @@ CSV_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, line_end: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV file or a folder of them. An empty field is null.
 
-    A header that does not match ``schema``, or a value that does not fit it, fails the read instead
-    of turning into nulls.
+    A file's records end as its header does, in LF or in CRLF. It is read in splits by many tasks,
+    unless one of its fields holds a line break. A header that does not match ``schema``, or a value
+    that does not fit it, fails the read instead of turning into nulls.
     """
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"There is no CSV source at {path}")
-    options = {**CSV_OPTIONS, "lineSep": line_end, "enforceSchema": "false", "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(path)
+
+    def read(line_end: str = "\n", has_breaks: bool = False) -> DataFrame:
+        layout = {"lineSep": line_end, "multiLine": has_breaks}
+        options = {**CSV_OPTIONS, **layout, "enforceSchema": "false", "mode": "FAILFAST"}
+        return spark.read.schema(schema).options(**options).csv(path)
+
+    layouts = _files_by_layout(spark, path)
+    if len(layouts) < 2:
+        return read(*next(iter(layouts), ()))
+    file = F.col("_metadata.file_path")
+    parts = [read(*layout).where(file.isin(files)) for layout, files in layouts.items()]
+    return reduce(DataFrame.union, parts)
+
+
+def _files_by_layout(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
+    """The files by line end, and by whether a line has an odd number of quotes and so goes on."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_path",
+        F.expr("if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place"),
+        F.col("value").endswith("\r").alias("has_cr"),
+        (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("goes_on"),
+    )
+    layouts = defaultdict(list)
+    described = lines.groupBy("file_path").agg(F.min_by("has_cr", "place"), F.max("goes_on"))
+    for file, has_cr, has_breaks in described.collect():
+        layouts["\r\n" if has_cr else "\n", has_breaks].append(file)
+    return layouts

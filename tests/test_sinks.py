@@ -31,6 +31,29 @@ def test_csv_has_a_header_and_an_empty_field_for_null(out):
     assert [file.read_text() for file in data_files(out)] == ['key,value\n1,\n,"a,""b"""\n']
 
 
+def test_each_csv_file_has_its_own_line_end(spark, tmp_path):
+    files = {
+        "unix 1%.csv": 'key,value\n1,"a\r"\n',
+        "windows.csv": 'key,value\r\n2,b\r\n3,"""c"""',
+        "breaks.csv": 'key,value\r\n4,"d\n\ne\r\n"\r\n',
+        "empty.csv": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    expected = [(1, "a\r"), (2, "b"), (3, '"c"'), (4, "d\n\ne\r\n")]
+    assert tuples(read_csv(spark, str(tmp_path), PAIRS)) == expected
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_csv_file_without_line_breaks_in_fields_is_split(spark, tmp_path, setting, line_end):
+    setting("spark.sql.files.maxPartitionBytes", "4k")
+    lines = ["key,value", *(f'{n},"a, ""{n}"""' for n in range(2000)), ""]
+    (tmp_path / "large.csv").write_bytes(line_end.join(lines).encode())
+    rows = read_csv(spark, str(tmp_path), PAIRS)
+    assert tuples(rows) == [(n, f'a, "{n}"') for n in range(2000)]
+    assert rows.select(F.spark_partition_id()).distinct().count() > 5
+
+
 def test_only_the_listed_partitions_are_replaced_even_by_nothing(spark, out):
     old = [(1, MONDAY), (2, TUESDAY), (3, WEDNESDAY), (4, None)]
     stored = overwrite_table(table(DATED, old), out, "day")
@@ -59,6 +82,19 @@ def test_a_keyed_table_replaces_whole_keys_before_and_after_a_full_copy(spark, o
     assert kinds == ["full", "changes", "changes", "full"]
 
 
+def test_small_changes_are_merged_with_each_other_and_leave_the_full_copy_alone(spark, out):
+    keyed = KeyedTable(spark, out, PAIRS, ["key"], max_changes=2)
+    keyed.merge(spark.range(20_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    for step in range(6):
+        keyed.merge(table(PAIRS, [(0, str(step)), (10 + step, "new")]), table(PAIRS, [(step + 1,)]))
+    kinds = [folder.name.partition("-")[2] for folder in sorted(Path(out).iterdir())]
+    assert kinds == ["full", "changes", "changes", "merged", "changes", "merged", "changes"]
+    assert keyed.read().count() == 20_000 - 6
+    assert tuples(keyed.find(table(PAIRS, [(0,), (1,), (6,), (10,)]))) == [(0, "5"), (10, "new")]
+    by_value = keyed.find(table(PAIRS, [(None, "new"), (None, "4")]), ["value"])
+    assert tuples(by_value, "key") == [(key,) for key in range(10, 16)]
+
+
 def test_a_write_that_stops_midway_leaves_the_keyed_table_as_it_was(spark, out):
     keyed = KeyedTable(spark, out, PAIRS, ["key"])
     assert tuples(keyed.read()) == []

@@ -15,7 +15,7 @@ def test_the_users_table_is_replaced_with_cleaned_addresses(spark, tmp_path, out
     (tmp_path / "users.csv").write_bytes("\r\n".join(["id,name,email", *rows, ""]).encode())
     expected = [(1, ' A, "B"\\\r\nC ', "äda@mail.example"), (1, "NA", ""), (2, None, None)]
     for _ in range(2):
-        jobs.users_csv_load(spark, str(tmp_path), out, table="replaced_users", crlf=True)
+        jobs.users_csv_load(spark, str(tmp_path), out, table="replaced_users")
         assert tuples(spark.table("replaced_users")) == expected
 
 
