@@ -1,17 +1,22 @@
 """League tables from two providers: the load, its telemetry, and the checks and analyses."""
 
 import logging
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.constraints import broken
+from quayside.operators.constraints import broken, sound
+from quayside.operators.dedup import latest, newer_than
 from quayside.operators.execution import materialize, together
+from quayside.operators.joins import counted_keys, not_matching
 from quayside.plans import league, league_landing, league_reports, team_identity
 from quayside.plans.league_formats import FIGURES
 from quayside.session import scratch_folder
 from quayside.sinks.files import overwrite_csv, overwrite_table
+from quayside.sinks.keyed import KeyedTable
 from quayside.sinks.log import AppendLog
+from quayside.sources.csv import read_csv
 from quayside.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -31,7 +36,7 @@ def harmonize_standings(
     """Turn both providers' payloads into league tables of one schema, for every complete run.
 
     Replaces one CSV dataset per provider beneath ``standings``, lists refused responses in
-    ``league_rejects``, and appends each new run, failed or not, to ``league_run_history``. Runs
+    ``league_rejects``, and records each run, failed or not, in ``league_run_history``. Runs
     without the expected number of teams are written too, with a warning. A rerun doubles nothing.
     """
     out_dir = out_dir or scratch_folder(spark)
@@ -51,7 +56,7 @@ def harmonize_standings(
 
     def audit() -> None:
         metrics = materialize(league.run_metrics(runs, aliases))
-        _run_history(spark, out_dir).append(metrics)
+        _record_runs(metrics, out_dir)
         _warn_of_odd_runs(metrics, expected_teams)
 
     harmonized, *_ = together(
@@ -61,12 +66,31 @@ def harmonize_standings(
 
 
 def league_run_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append each new run's calls, latency, row counts and status to ``league_run_history``."""
+    """Record each run's calls, latency, row counts and status in ``league_run_history``.
+
+    A run keeps one row, which is replaced when more of its responses have landed.
+    """
     responses, aliases = _inputs(spark, data_dir)
-    history = _run_history(spark, out_dir or scratch_folder(spark))
     runs = materialize(league.runs(league.read_calls(responses)))
-    history.append(league.run_metrics(runs, aliases))
-    return history.read()
+    metrics = materialize(league.run_metrics(runs, aliases))
+    return _record_runs(metrics, out_dir or scratch_folder(spark))
+
+
+def standings_warehouse_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, exports: str | None = None
+) -> DataFrame:
+    """Merge the exported standings into one table per provider beneath ``standings_warehouse``.
+
+    A table holds the newest valid row of each league, season and team id, whatever the order in
+    which runs are loaded. Invalid rows go to the provider's ``standings_quarantine``. ``exports``
+    may name a folder with one CSV dataset per provider; otherwise the standings are exported first.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    if exports is None:
+        harmonize_standings(spark, data_dir, out_dir)
+        exports = f"{out_dir}/standings"
+    loads = [partial(_load_export, spark, exports, out_dir, source) for source in league.SOURCES]
+    return reduce(DataFrame.union, together(spark, *loads))
 
 
 def land_league_payloads(
@@ -157,8 +181,34 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "team_aliases")
 
 
-def _run_history(spark: SparkSession, out_dir: str) -> AppendLog:
-    return AppendLog(spark, f"{out_dir}/league_run_history", RUN_HISTORY_SCHEMA, ["run_id"])
+def _record_runs(metrics: DataFrame, out_dir: str) -> DataFrame:
+    path = f"{out_dir}/league_run_history"
+    history = KeyedTable(metrics.sparkSession, path, RUN_HISTORY_SCHEMA, ["run_id"])
+    if history.exists():
+        recorded = history.find(counted_keys(metrics, history.keys))
+        metrics = not_matching(metrics, recorded, recorded.columns)
+    history.merge(metrics)
+    return history.read()
+
+
+def _load_export(spark: SparkSession, exports: str, out_dir: str, source: str) -> DataFrame:
+    keys, schema = league_reports.WAREHOUSE_KEY, league_reports.WAREHOUSE_SCHEMA
+    table = KeyedTable(spark, f"{out_dir}/standings_warehouse/{source}", schema, keys)
+    quarantine = AppendLog(
+        spark,
+        f"{out_dir}/standings_quarantine/{source}",
+        f"{schema}, broken_rule STRING, row_hash BIGINT",
+        ["run_id", "row_hash"],
+    )
+    exported = read_csv(spark, f"{exports}/{source}", league.HARMONIZED_SCHEMA)
+    checked = materialize(league_reports.check_for_warehouse(exported))
+    newest = latest(sound(checked), keys, league.DELIVERY_ORDER)
+    if table.exists():
+        stored = table.find(counted_keys(checked, keys))
+        newest = newer_than(newest, stored, keys, league.DELIVERY_ORDER)
+    refused = broken(checked).withColumn("row_hash", F.xxhash64(F.to_json(F.struct("*"))))
+    together(spark, lambda: table.merge(newest), lambda: quarantine.append(refused.distinct()))
+    return table.read()
 
 
 def _warn_of_odd_runs(metrics: DataFrame, expected: int) -> None:

@@ -3,13 +3,20 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.constraints import breaks_any, max_length, non_negative, not_null
-from quayside.plans.league import SOURCES
+from quayside.operators.constraints import breaks_any, check, max_length, non_negative, not_null
+from quayside.plans.league import SOURCES, TABLE_KEY, UNKNOWN
 from quayside.plans.league_formats import FIGURES
 
 # The column sizes of the standings tables, in characters.
 LENGTH_LIMITS = {"team_id": 50, "team_name": 100, "stadium_name": 150, "city": 100}
 
+WAREHOUSE_KEY = (*TABLE_KEY, "team_id")
+WAREHOUSE_SCHEMA = """
+    source STRING, league STRING, season INT, team_id STRING, team_name STRING, founded_year INT,
+    stadium_name STRING, city STRING, table_position INT, points INT, games_played INT, wins INT,
+    draws INT, losses INT, goals_for INT, goals_against INT, ingested_at TIMESTAMP,
+    run_id BIGINT"""
+
 
 def rank(standings: DataFrame) -> DataFrame:
     """Positions by points, goal difference and goals scored, beside the provider's own.
@@ -68,6 +75,17 @@ def audit_constraints(harmonized: DataFrame) -> DataFrame:
     return flagged.agg(findings.alias("findings")).select(F.inline("findings"))
 
 
+def check_for_warehouse(exported: DataFrame) -> DataFrame:
+    """Exported rows, checked against the key, null and length rules of the standings tables."""
+    same_id = Window.partitionBy("run_id", "source", "team_id")
+    key_rules = {
+        "unknown:team_id": F.col("team_id") == UNKNOWN,
+        "unique:team_id": F.count("*").over(same_id) > 1,
+    }
+    required = not_null(["team_name", "season", *FIGURES])
+    return check(exported, not_null(["team_id"]) | key_rules | required | max_length(LENGTH_LIMITS))
+
+
 def reconcile(standings: DataFrame) -> DataFrame:
     """Per run and team, whether the two providers agree, and on which figures they do not."""
     sides = [

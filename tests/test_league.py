@@ -3,10 +3,12 @@ import json
 import pytest
 
 from quayside import jobs
+from quayside.jobs.league import RUN_HISTORY_SCHEMA
 from quayside.plans.league import HARMONIZED_SCHEMA
+from quayside.sinks.keyed import KeyedTable
 from quayside.sources.csv import read_csv
 from tests.league_feeds import a_standings, a_teams, b_teams, call, run
-from tests.support import data_files, land, tuples
+from tests.support import at, data_files, land, table, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -46,7 +48,7 @@ def test_failed_runs_are_logged_once_and_stop_no_others(spark, data, out, caplog
     for _ in range(2):
         harmonized = jobs.harmonize_standings(spark, data, out, expected_teams=1)
         assert tuples(harmonized, "run_id") == [(1,), (1,)]
-    history = spark.read.parquet(f"{out}/league_run_history")
+    history = KeyedTable(spark, f"{out}/league_run_history", RUN_HISTORY_SCHEMA, ["run_id"]).read()
     shown = ["run_id", "api_call_count", "a_raw_teams", "a_exported", "error_rate"]
     assert tuples(history, *shown) == [
         (1, 4, 1, 1, 0),
@@ -98,3 +100,151 @@ def test_ids_are_joined_through_renamings_but_not_through_empty_names(spark, dat
         ("3", "league_b:3", 1),
         ("4", "league_b:4", 1),
     ]
+
+
+def test_a_run_that_lands_in_two_halves_ends_as_one_successful_row(spark, data, out):
+    def after(calls):
+        history = jobs.league_run_metrics(spark, land(data, "api_responses", calls), out)
+        return tuples(history)
+
+    retried = call(1, "b_teams", None, status_code=500, fetched_at=at(seconds=-1))
+    calls = run(1, "x", "X", "y")
+    assert after(calls[:2]) == [(1, at(), 10, 2, 100, 20, 0, 3, 0, 0, 0, "PARTIAL_WARNING")]
+    whole = [(1, at(seconds=-1), 1010, 4, 0, 20, 20, 3, 3, 2, 2, "SUCCESS")]
+    assert after([retried, *calls[2:]]) == after([]) == whole
+
+
+def test_the_first_entry_of_a_name_wins_and_an_alias_is_followed_once(spark, data):
+    flat = [{"team_key": 7, "team_name": "Étoile", "team_founded": "c. 1900"}, {"team_key": ""}]
+    calls = [call(1, "a_teams", a_teams("replaced")), call(1, "a_teams", a_teams(" TOWN", "town"))]
+    teams = jobs.league_teams(spark, land(data, "api_responses", [*calls, call(1, "b_teams", flat)]))
+    assert tuples(teams) == [
+        (1, "league_a", "town utd", "L1", "1", 1900, None, 'Port "A", Shire'),
+        (1, "league_b", "", "L1", "", None, None, None),
+        (1, "league_b", "étoile", "L1", "7", None, None, None),
+    ]
+
+
+def test_only_exactly_twenty_distinct_teams_from_both_pass_the_audit(spark, data):
+    names = [f"team {n}" for n in range(21)]
+    calls = [*run(1, *names[:20], "TEAM 0"), *run(2, *names), *run(3, *names[:20])[:3]]
+    audit = jobs.audit_row_counts(spark, land(data, "api_responses", calls))
+    assert tuples(audit) == [(1, 20, 20, True), (2, 21, 21, False), (3, 0, 0, False)]
+
+
+def run_with_figures(run_id, a_rows, b_rows=(), **columns):
+    """A run from rows of name, position, points, played, won, drawn, lost, scored and conceded."""
+
+    def nested(name, rank, points, played, win, draw, lose, scored, conceded):
+        games = {"played": played, "win": win, "draw": draw, "lose": lose}
+        games["goals"] = {"for": scored, "against": conceded}
+        return {"team": {"name": name}, "rank": rank, "points": points, "all": games}
+
+    suffixes = ["position", "PTS", "payed", "W", "D", "L", "GF", "GA"]
+    keys = ["team_name", *(f"overall_league_{suffix}" for suffix in suffixes)]
+    bodies = {
+        "a_teams": a_teams("p", "q"),
+        "a_standings": {"response": [{"league": {"standings": [[nested(*r) for r in a_rows]]}}]},
+        "b_teams": [],
+        "b_standings": [dict(zip(keys, map(str, row))) for row in b_rows],
+    }
+    return [call(run_id, name, body, **columns) for name, body in bodies.items()]
+
+
+A_TABLE = [
+    ("p", 1, 9, 4, 3, 0, 1, 5, 2),
+    ("q", 2, 9, 4, 3, 0, 1, 5, 2),
+    ("r", None, 9, 0, 3, 0, 1, 5, None),
+    ("s", 4, None, 4, 0, 0, 4, -1, 9),
+]
+B_TABLE = [A_TABLE[0], ("r", 0, 9, 0, 3, 0, 1, 5, 0), ("t" * 101, 3, 1, 0, 0, 0, 0, 0, 0)]
+
+
+def test_full_ties_share_a_position_and_null_ranks_last(spark, data):
+    ranked = jobs.rank_standings(spark, land(data, "api_responses", run_with_figures(1, A_TABLE)))
+    assert tuples(ranked, "team_name", "goal_difference", "computed_position", "agrees") == [
+        ("P", 3, 1, True),
+        ("Q", 3, 1, False),
+        ("R", None, 3, False),
+        ("S", -10, 4, True),
+    ]
+
+
+def test_cities_are_summed_from_each_providers_newest_table(spark, data):
+    older = run_with_figures(2, B_TABLE, B_TABLE[1:], fetched_at=at(seconds=-1))
+    land(data, "api_responses", [*older, *run_with_figures(1, A_TABLE)])
+    assert tuples(jobs.standings_by_city(spark, data)) == [
+        ("league_a", 2024, 'Port "A", Shire', 2, 18, 8, 2.25),
+        ("league_a", 2024, "Unknown", 1, 9, 0, None),
+        ("league_b", 2024, "Unknown", 2, 10, 0, None),
+    ]
+
+
+def test_within_one_second_the_greater_run_is_current(spark, data):
+    calls = [*run(1, "x", fetched_at=at(milliseconds=999)), *run(2, "y"), *run(3, "z", season=None)]
+    land(data, "api_responses", [*calls, *run(4), *run(5, "incomplete")[1:]])
+    current = jobs.current_standings(spark, data).where("source = 'league_b'")
+    assert tuples(current, "season", "run_id", "team_name") == [(None, 3, "Z"), (2024, 2, "Y")]
+
+
+def test_a_standing_may_break_several_rules(spark, data):
+    land(data, "api_responses", run_with_figures(1, A_TABLE, B_TABLE))
+    rules = ["games_mismatch", "negative", "null_required", "repeated_team_id", "too_long"]
+    assert tuples(jobs.audit_standings_constraints(spark, data)) == [
+        *[("league_a", rule, n, 4) for rule, n in zip(rules, [1, 1, 2, 2, 0])],
+        *[("league_b", rule, n, 3) for rule, n in zip(rules, [1, 0, 0, 3, 1])],
+    ]
+
+
+def test_null_differs_from_zero_between_providers(spark, data):
+    land(data, "api_responses", run_with_figures(1, A_TABLE, B_TABLE))
+    assert tuples(jobs.reconcile_providers(spark, data)) == [
+        (1, "P", "same", "", 9, 9),
+        (1, "Q", "only_a", None, 9, None),
+        (1, "R", "different", "table_position,goals_against", 9, 9),
+        (1, "S", "only_a", None, None, None),
+        (1, "T" + "t" * 100, "only_b", None, None, 1),
+    ]
+
+
+def test_the_nearest_known_name_of_the_league_within_three_edits_is_suggested(spark, data):
+    land(data, "team_aliases", [("1", "rivers"), ("2", "elsewhere")])
+    unknown = ["ravers", "roversxyz", "roverswxyz", "elsewher", ""]
+    calls = [*run(1, "rovers", *unknown), call(2, "b_teams", b_teams("rivers"))]
+    land(data, "api_responses", [*calls, *run(3, "elsewhere", request_key="L2")])
+    assert tuples(jobs.suggest_team_aliases(spark, data)) == [
+        ("L1", "elsewher", 2, None, None),
+        ("L1", "ravers", 2, "rivers", 1),
+        ("L1", "roverswxyz", 2, None, None),
+        ("L1", "roversxyz", 2, "rovers", 3),
+    ]
+
+
+def test_the_warehouse_keeps_each_teams_newest_valid_row_from_any_export(spark, tmp_path, out):
+    header = ",".join(table(HARMONIZED_SCHEMA, []).columns)
+
+    def load(run_id, line_end, *teams):
+        rows = [
+            f"{run_id},league_a,,{team},,,,2024,{'-1,' * 8}2025-01-0{run_id} 00:00:00.000000"
+            for team in teams
+        ]
+        for source, lines in {"league_a": [header, *rows], "league_b": [header]}.items():
+            file = tmp_path / str(run_id) / source / "export.csv"
+            file.parent.mkdir(parents=True, exist_ok=True)
+            file.write_bytes(line_end.join([*lines, ""]).encode())
+        stored = jobs.standings_warehouse_load(spark, "", out, str(tmp_path / str(run_id)))
+        return tuples(stored, "team_id", "team_name")
+
+    assert load(2, "\n", "1,One", "2,Two", "3,Three") == [("1", "One"), ("2", "Two"), ("3", "Three")]
+    expected = [("1", "New"), ("2", "Two"), ("3", "Three")]
+    for _ in range(2):
+        assert load(3, "\r\n", "1,New", "2,Twin", "2,Other", '3,""', "Unknown,X", ",Y") == expected
+    assert load(1, "\n", "1,Old", "4,Four") == [*expected, ("4", "Four")]
+    quarantine = spark.read.parquet(f"{out}/standings_quarantine/league_a")
+    assert tuples(quarantine, "team_name", "broken_rule") == [
+        (None, "not_null:team_name"),
+        ("Other", "unique:team_id"),
+        ("Twin", "unique:team_id"),
+        ("X", "unknown:team_id"),
+        ("Y", "not_null:team_id"),
+    ]
