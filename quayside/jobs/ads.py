@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.constraints import broken
 from quayside.operators.execution import materialize, together
-from quayside.operators.joins import lookup
+from quayside.operators.joins import broadcast_if_few, lookup
 from quayside.plans import ad_reports, ads
 from quayside.session import scratch_folder
 from quayside.sinks.files import overwrite_table, partition_values, replace_partitions
@@ -27,7 +27,8 @@ def quarantine(checked: DataFrame, out_dir: str) -> None:
 
 def load_fact(feed: DataFrame, units: DataFrame, out_dir: str) -> DataFrame:
     """Replace ``ads_fact`` by each ad's newest valid row of a whole feed, and read it back."""
-    checked = materialize(ads.check_feed(feed, units))
+    dangling = broadcast_if_few(materialize(ads.dangling_paths(feed, units)))
+    checked = ads.check_rows(feed, dangling)
     fact, _ = together(
         feed.sparkSession,
         lambda: overwrite_table(ads.newest_versions(checked), f"{out_dir}/ads_fact", "month"),

@@ -2,25 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators.execution import materialize, together
 from quayside.plans import responses, telemetry
 from quayside.session import scratch_folder
-from quayside.sinks.files import overwrite_table
 from quayside.sinks.log import AppendLog
 from quayside.sources.tables import read_table
 
 
 def split_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Put every response, unchanged, into ``accepted_responses`` or ``rejected_responses``."""
-    out_dir = out_dir or scratch_folder(spark)
-    judged = materialize(responses.with_outcome(read_table(spark, data_dir, "api_responses")))
-    good, bad = judged.where("outcome = 'accepted'"), judged.where("outcome <> 'accepted'")
-    accepted, rejected = together(
-        spark,
-        lambda: overwrite_table(good, f"{out_dir}/accepted_responses"),
-        lambda: overwrite_table(bad, f"{out_dir}/rejected_responses"),
-    )
-    return accepted.union(rejected).select("response_id", "source", "endpoint", "outcome")
+    """Put every response, unchanged, into the accepted or the rejected table of ``responses``.
+
+    The two are the folders ``verdict=accepted`` and ``verdict=rejected``, written in one pass.
+    """
+    path = f"{out_dir or scratch_folder(spark)}/responses"
+    judged = responses.with_outcome(read_table(spark, data_dir, "api_responses"))
+    judged = judged.selectExpr("*", "if(outcome = 'accepted', 'accepted', 'rejected') AS verdict")
+    replacing = judged.write.option("partitionOverwriteMode", "static")
+    replacing.parquet(path, mode="overwrite", partitionBy="verdict")
+    written = spark.read.schema(judged.schema).parquet(path)
+    return written.select("response_id", "source", "endpoint", "outcome")
 
 
 def log_runs(run_log: DataFrame, out_dir: str) -> DataFrame:

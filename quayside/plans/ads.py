@@ -49,16 +49,22 @@ def _steps(feed: DataFrame) -> DataFrame:
     return feed.select(*PATH).distinct().selectExpr("*", each_step)
 
 
+def dangling_paths(feed: DataFrame, units: DataFrame) -> DataFrame:
+    """The feed's paths with an id that is not that of a unit of its level."""
+    unknown = lookup(_steps(feed), units.select(*UNIT_KEY), UNIT_KEY, "left_anti")
+    return unknown.groupBy(*PATH).agg(F.expr("min(unit_level) AS unknown_level"))
+
+
 def check_feed(feed: DataFrame, units: DataFrame) -> DataFrame:
     """The feed rows with their ``month``, checked against the fact's constraints.
 
     Each id must be that of a unit of its level. The five need not agree with one another.
     """
-    dangling = (
-        lookup(_steps(feed), units.select(*UNIT_KEY), UNIT_KEY, "left_anti")
-        .groupBy(*PATH)
-        .agg(F.expr("min(unit_level) AS unknown_level"))
-    )
+    return check_rows(feed, dangling_paths(feed, units))
+
+
+def check_rows(feed: DataFrame, dangling: DataFrame) -> DataFrame:
+    """``check_feed``, given the feed's dangling paths."""
     foreign_keys = {f"foreign_key:{level}_id": F.col("unknown_level") == level for level in LEVELS}
     month = F.trunc(F.coalesce("click_date", "view_date"), "month").alias("month")
     checked = check(lookup(feed, dangling, PATH), row_rules() | foreign_keys)

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from quayside import jobs
+from quayside import jobs, streaming
 from quayside.jobs.ads import FACT_SCHEMA
 from quayside.plans.ads import LEVELS, PATH
 from tests.support import at, data_files, land, table, tuples
@@ -87,3 +87,62 @@ def test_every_level_of_the_rollup_adds_up_beyond_32_bits(spark, data):
     rollup = jobs.ad_rollup(spark, land(data, "ad_feed", [ad(1), ad(2), ad(3, account_id=10)]))
     totals = tuples(rollup.groupBy("level").sum("impressions"))
     assert totals == sorted((level, 3 * (2**31 - 1)) for level in ["total", *LEVELS, "ad"])
+
+
+def campaigns(data, *ids):
+    land(data, "ad_units", [{"unit_id": unit_id, "unit_level": "campaign"} for unit_id in ids])
+
+
+def test_names_follow_the_ads_own_ids(spark, data):
+    flat = jobs.flatten_ad_hierarchy(spark, land(data, "ad_feed", [ad(1), ad(1, 1, account_id=10)]))
+    names = ("ad", "ad_group", "campaign", "portfolio", "sub_account", None)
+    assert tuples(flat) == [(1, *names, 2**31 - 1, 0, 5)]
+
+
+def test_the_audit_counts_raw_rows_and_a_null_breaks_only_its_own_rule(spark, data):
+    feed = [ad(1, cost=None), ad(1, cost=None), ad(1, 1, label="é" * 32, bid=Decimal("-0.01"))]
+    audit = jobs.audit_ad_constraints(spark, land(data, "ad_feed", [*feed, ad(2, label=" " * 33)]))
+    assert audit.count() == 22
+    assert tuples(audit.where("violations > 0")) == [
+        ("max_length", "label", 1, 4),
+        ("non_negative", "bid", 1, 4),
+        ("not_null", "cost", 2, 4),
+        ("primary_key", "ad_id", 2, 4),
+    ]
+
+
+def test_the_trend_compares_only_with_the_month_just_before(spark, data):
+    feed = [ad(1), ad(2), ad(3, click_date=FEBRUARY, geo="North"), ad(4, click_date=MARCH)]
+    trend = jobs.ad_trend(spark, land(data, "ad_feed", [*feed, ad(5, click_date=None)]))
+    shown = ["slice_value", "month", "impressions", "cost", "cost_change"]
+    assert tuples(trend.where("slice <> 'device'"), *shown) == [
+        ("North", FEBRUARY, 2**31 - 1, 5, None),
+        ("all", JANUARY, 2**32 - 2, 10, None),
+        ("all", FEBRUARY, 2**31 - 1, 5, -5),
+        ("all", MARCH, 2**31 - 1, 5, 0),
+        ("north", JANUARY, 2**32 - 2, 10, None),
+        ("north", MARCH, 2**31 - 1, 5, None),
+    ]
+
+
+def test_campaigns_of_equal_cost_are_placed_by_id_and_share_the_whole_spend(spark, data):
+    campaigns(data, 21, 22, 23)
+    feed = [ad(1), ad(2, campaign_id=22), ad(3, campaign_id=21, clicks=2)]
+    feed += [ad(4, campaign_id=23, cost=Decimal(25)), ad(5, account_id=10, cost=Decimal(0))]
+    assert tuples(jobs.top_campaigns(spark, land(data, "ad_feed", feed))) == [
+        (0, 1, 23, None, 25, 0, 0.625, None),
+        (0, 2, 3, "campaign", 5, 0, 0.125, None),
+        (0, 3, 21, None, 5, 2, 0.125, 2.5),
+        (10, 1, 3, "campaign", 0, 0, None, None),
+    ]
+
+
+def test_a_restated_ad_takes_its_figures_to_its_new_campaign(spark, data, out):
+    def after(*feed):
+        spend = streaming.stream_campaign_spend(spark, land(data, "ad_feed", feed), out)
+        return tuples(spend, "campaign_id", "n_ads", "cost")
+
+    campaigns(data, 21)
+    assert after(ad(1, 1), ad(1, 1), ad(2, 1, campaign_id=21)) == [(3, 1, 5), (21, 1, 5)]
+    moved = ad(1, 2, campaign_id=21, cost=Decimal(7))
+    assert after(moved, ad(2, 0), ad(2, 2, clicks=-1)) == [(21, 2, 12)]

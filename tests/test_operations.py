@@ -1,7 +1,9 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
-from quayside import jobs
+import pytest
+
+from quayside import jobs, streaming
 from tests.support import at, data_files, land, landed, records, response, sample_dir, tuples
 
 
@@ -18,8 +20,9 @@ def test_every_response_ends_up_unchanged_in_one_of_two_tables(spark, data, out)
     ]
     rows += [(response("quote", "A", "{}", status_code=code), "bad_status") for code in (None, 429)]
     jobs.split_responses(spark, land(data, "api_responses", [row for row, _ in rows]), out)
+    shown = ["response_id", "body", "outcome"]
     accepted, rejected = (
-        tuples(spark.read.parquet(f"{out}/{name}_responses"), "response_id", "body", "outcome")
+        tuples(spark.read.parquet(f"{out}/responses/verdict={name}"), *shown)
         for name in ("accepted", "rejected")
     )
     assert len(accepted) == len(bodies["accepted"])
@@ -58,3 +61,61 @@ def test_latency_percentiles_are_within_half_a_percent_in_rank(spark):
             lowest, highest = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
             assert lowest <= highest
             assert lowest - slack <= percent / 100 * len(values) <= highest + slack
+
+
+def logged(run_id, time_ms=None, **columns):
+    placed = {"run_id": run_id, "league": "L", "started_at": at()}
+    return placed | {"processing_time_ms": time_ms} | columns
+
+
+def test_the_daily_report_counts_each_run_once_and_interpolates_its_percentile(spark, data):
+    counts = {"a_raw_teams": 20, "b_raw_teams": 22, "a_exported": 19}
+    runs = [
+        logged(1, error_rate=0.0, source_latency={"a_ms": 100, "b_ms": 0}, record_counts=counts),
+        logged(2, error_rate=0.0, execution_status="FAILED", source_latency={"a_ms": 300}),
+        logged(3, error_rate=100.0, execution_status="failed"),
+        logged(4),
+        logged(5, error_rate=0.0, started_at=at(hours=12)),
+    ]
+    assert tuples(jobs.telemetry_report(spark, land(data, "run_log", [*runs, runs[0]]))) == [
+        (at().date(), 4, 0.25, 0.5, 0.25, 42, 19, 200, pytest.approx(290), None, None),
+        (at(days=1).date(), 1, 1, 0, 0, 0, 0, None, None, None, None),
+    ]
+
+
+def test_the_trend_averages_seven_runs_and_breaks_ties_by_id(spark, data):
+    runs = [logged(n, 10 * n) for n in range(1, 9)] + [logged(0), logged(9, 5, league="l")]
+    trend = jobs.runtime_trend(spark, land(data, "run_log", runs * 2))
+    assert tuples(trend, "run_id", "run_number", "moving_mean_ms", "change_ms") == [
+        (1, 1, 10, None),
+        *[(n, n, mean, 10) for n, mean in enumerate([15, 20, 25, 30, 35, 40, 50], 2)],
+        (9, 1, 5, None),
+    ]
+
+
+def test_a_retried_request_belongs_to_the_day_of_its_first_attempt(spark, data):
+    attempts = [
+        response("quote", "recovers", "{}", status_code=429),
+        response("quote", "recovers", "{}", fetched_at=at(days=1)),
+        response("quote", "relapses", "{}"),
+        response("quote", "relapses", "{}", status_code=None),
+        response("quote", "lost", '{"error": "no"}'),
+        response("quote", "lost", "{}", run_id=2, fetched_at=at(days=1)),
+    ]
+    assert tuples(jobs.provider_reliability(spark, land(data, "api_responses", attempts))) == [
+        (at().date(), "stocks", "quote", 3, 5, 1, 1, 1),
+        (at(days=1).date(), "stocks", "quote", 1, 1, 0, 0, 0),
+    ]
+
+
+def test_an_hour_alerts_only_above_a_tenth_of_failed_runs(spark, data, out):
+    def after(*runs):
+        return tuples(streaming.stream_run_health(spark, land(data, "run_log", runs), out))
+
+    failed = logged(0, 30, execution_status="FAILED", api_call_count=2)
+    assert after(failed, logged(1, 10), *map(logged, range(2, 10))) == [(at(), 10, 1, 2, 20, 30, False)]
+    late = logged(10, execution_status="FAILED", started_at=at(minutes=59))
+    assert after(failed, late, logged(11, started_at=at(hours=1))) == [
+        (at(), 11, 2, 2, 20, 30, True),
+        (at(hours=1), 1, 0, 0, None, None, False),
+    ]
