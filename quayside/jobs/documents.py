@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import sections
@@ -66,10 +66,11 @@ def build_review_workspaces(
     from the folders inside ``tree`` if that is given, else from the landed table.
     """
     out_dir = out_dir or scratch_folder(spark)
-    files = _corpus_files(spark, data_dir, tree)
+    files = _corpus_files(spark, data_dir, tree, ~corpus.is_ignored())
+    texts = _corpus_files(spark, data_dir, tree, corpus.may_be_text())
     checked = replies.reviews(read_table(spark, data_dir, "model_replies"))
     reviews = replies.latest_answers(checked, "corpus", "review")
-    states = materialize(corpus.review_states(files, reviews))
+    states = materialize(corpus.review_states(texts, reviews))
     workspaces = KeyedTable(spark, f"{out_dir}/workspaces", WORKSPACE_SCHEMA, ["corpus"])
     summaries = KeyedTable(
         spark, f"{out_dir}/review_summaries", "corpus STRING, summary STRING", ["corpus"]
@@ -95,21 +96,24 @@ def scan_corpus(
     ``skipped_files`` lists the ones left out for their type, their size or being unreadable. The
     files come from the folders inside ``tree`` if that is given, else from the landed table.
     """
-    checked = corpus.check_files(_corpus_files(spark, data_dir, tree), max_bytes)
+    checked = _checked_files(spark, data_dir, tree, max_bytes)
     overwrite_table(corpus.skipped(checked), f"{out_dir or scratch_folder(spark)}/skipped_files")
     return corpus.texts(checked)
 
 
 def bundle_corpus(spark: SparkSession, data_dir: str, tree: str | None = None) -> DataFrame:
     """Each submission's readable files as the one text that is sent for review."""
-    return corpus.bundles(corpus.texts(corpus.check_files(_corpus_files(spark, data_dir, tree))))
+    return corpus.bundles(corpus.texts(_checked_files(spark, data_dir, tree)))
 
 
 def bundle_corpus_parts(
-    spark: SparkSession, data_dir: str, tree: str | None = None, files_per_part: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    tree: str | None = None,
+    files_per_part: int = corpus.FILES_PER_PART,
 ) -> DataFrame:
     """The bundles in numbered parts of bounded size, for submissions too large for one text."""
-    files = corpus.texts(corpus.check_files(_corpus_files(spark, data_dir, tree)))
+    files = corpus.texts(_checked_files(spark, data_dir, tree))
     return corpus.bundle_parts(files, files_per_part)
 
 
@@ -119,6 +123,14 @@ def extract_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.with_keywords(described).select("job_id", "keywords", "top_stack", "theme")
 
 
+def tailoring_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's keywords, stack and pain points, from the model's reply or else by rules."""
+    answers = replies.tailorings(read_table(spark, data_dir, "model_replies"))
+    return tailoring.analyse(
+        read_listings(spark, data_dir), replies.latest_answers(answers, "job_id", "answer")
+    )
+
+
 def replace_sections(
     spark: SparkSession,
     data_dir: str,
@@ -134,5 +146,16 @@ def replace_sections(
     return decoded.select("file_id", "corpus", "path", rewritten.alias("text"))
 
 
-def _corpus_files(spark: SparkSession, data_dir: str, tree: str | None) -> DataFrame:
-    return read_corpora(spark, tree) if tree else read_table(spark, data_dir, "corpus_files")
+def _corpus_files(
+    spark: SparkSession, data_dir: str, tree: str | None, wanted: Column
+) -> DataFrame:
+    if tree:
+        return read_corpora(spark, tree, wanted)
+    return read_table(spark, data_dir, "corpus_files")
+
+
+def _checked_files(
+    spark: SparkSession, data_dir: str, tree: str | None, max_bytes: int = corpus.MAX_BYTES
+) -> DataFrame:
+    files = _corpus_files(spark, data_dir, tree, corpus.may_be_text(max_bytes))
+    return corpus.check_files(files, max_bytes)

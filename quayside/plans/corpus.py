@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.templates import fill
 from quayside.functions.text import decode_text
-from quayside.operators.constraints import broken, check, sound
+from quayside.operators.constraints import Rules, breaks_any, broken, check, sound
 from quayside.operators.joins import lookup
 from quayside.operators.merge import overlay
 from quayside.operators.ordering import number_rows
@@ -14,6 +14,7 @@ from quayside.operators.ordering import number_rows
 IGNORED_PATHS = r"\.git\z|\.git/|__pycache__|\.DS_Store|env|\.idea|\.vscode|\.egg-info"
 TEXT_EXTENSIONS = ("py", "sql", "json", "yaml", "yml", "md", "txt", "sh", "ini", "cfg", "ipynb")
 MAX_BYTES = 102_400
+FILES_PER_PART = 50
 
 FILE_TEMPLATE = "\n--- START FILE: {path} ---\n{text}\n--- END FILE: {path} ---\n"
 
@@ -21,7 +22,8 @@ README_PATH = "README.md"
 ESCAPING_PATHS = r"^\z|^/|(?:^|/)\.\.(?:/|\z)"
 
 
-def _is_ignored() -> Column:
+def is_ignored() -> Column:
+    """Whether ``path`` belongs to a tool or an environment."""
     return F.col("path").rlike(IGNORED_PATHS)
 
 
@@ -31,15 +33,21 @@ def _extension() -> Column:
     return F.lower(F.regexp_extract(name, r"[^.]\.+([^.]*+)\z", 1))
 
 
+def _listing_rules(max_bytes: int) -> Rules:
+    return {"type": ~_extension().isin(*TEXT_EXTENSIONS), "size": F.col("n_bytes") > max_bytes}
+
+
+def may_be_text(max_bytes: int = MAX_BYTES) -> Column:
+    """Whether a file's ``path`` and ``n_bytes`` make it worth opening for its text."""
+    return ~is_ignored() & ~breaks_any(_listing_rules(max_bytes))
+
+
 def check_files(files: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
     """The files that are not ignored, with ``n_bytes``, checked for being readable text."""
-    rules = {
-        "type": ~_extension().isin(*TEXT_EXTENSIONS),
-        "size": F.col("n_bytes") > max_bytes,
-        "unreadable": F.isnull("content"),
-    }
-    size = F.octet_length("content").cast("bigint")
-    return check(files.where(~_is_ignored()).withColumn("n_bytes", size), rules)
+    if "n_bytes" not in files.columns:
+        files = files.withColumn("n_bytes", F.octet_length("content").cast("bigint"))
+    rules = _listing_rules(max_bytes) | {"unreadable": F.isnull("content")}
+    return check(files.where(~is_ignored()), rules)
 
 
 def texts(checked: DataFrame) -> DataFrame:
@@ -74,7 +82,7 @@ def bundles(files: DataFrame) -> DataFrame:
     return _bundle(files, "corpus")
 
 
-def bundle_parts(files: DataFrame, files_per_part: int) -> DataFrame:
+def bundle_parts(files: DataFrame, files_per_part: int = FILES_PER_PART) -> DataFrame:
     """Each bundle in parts of at most ``files_per_part`` files, which add up to the whole."""
     numbered = number_rows(files, ["corpus"], ["path"], "number")
     part = F.expr(f"(number - 1) DIV {files_per_part:d} + 1")
@@ -99,7 +107,7 @@ def _rewritten_files(states: DataFrame) -> DataFrame:
 def workspaces(files: DataFrame, states: DataFrame) -> DataFrame:
     """The reviewed copy of each sound corpus: its own files, then the review's, then the README."""
     built = sound(states)
-    own = files.where(~_is_ignored() & F.isnotnull("content")).select("corpus", "path", "content")
+    own = files.where(~is_ignored() & F.isnotnull("content")).select("corpus", "path", "content")
     rewritten = sound(_rewritten_files(states))
     layers = {
         "source": lookup(own, built.select("corpus"), ["corpus"], "left_semi"),

@@ -25,10 +25,20 @@ def _payload(envelope: Column) -> Column:
     return strip(F.regexp_replace(strip(text), CODE_FENCE, ""))
 
 
+def _struct(fields: dict[str, Column]) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
 def _string_or_empty(name: str) -> Column:
     return F.coalesce(js.string(F.col(name)), F.lit(""))
 
 
+def _strings_among(name: str) -> Column:
+    """The strings of an array, without its other elements; none for anything but an array."""
+    listed = F.transform(F.col(name).try_cast("array<variant>"), js.string)
+    return F.coalesce(F.array_compact(listed), F.array())
+
+
 def unwrap(
     replies: DataFrame,
     schema: str = "",
@@ -42,7 +52,7 @@ def unwrap(
     """
     payloads = with_costly(replies, "payload", js.parse(answered_body(), "VARIANT", _payload))
     objects = with_costly(payloads, "said", js.parse("payload", f"STRUCT<{schema}>"))
-    answer = F.struct(*[value.alias(name) for name, value in (fields or {}).items()])
+    answer = _struct(fields or {})
     envelope_rules = {
         "bad_status": has_bad_status(),
         "no_text": F.isnull("payload"),
@@ -54,10 +64,9 @@ def unwrap(
 def scores(replies: DataFrame) -> DataFrame:
     """The checked replies of task ``score``. Only the score is required."""
     schema = "match_score INT, key_technologies VARIANT, fit_reasons VARIANT, action_item VARIANT"
-    listed = F.transform(F.col("said.key_technologies").try_cast("array<variant>"), js.string)
     fields = {
         "match_score": F.col("said.match_score"),
-        "technologies": F.coalesce(F.array_compact(listed), F.array()),
+        "technologies": _strings_among("said.key_technologies"),
         "fit_reasons": _string_or_empty("said.fit_reasons"),
         "action_item": _string_or_empty("said.action_item"),
     }
@@ -68,13 +77,21 @@ def scores(replies: DataFrame) -> DataFrame:
 
 def tailorings(replies: DataFrame) -> DataFrame:
     """The checked replies of task ``tailor``. Summary, bullets and message are all required."""
-    schema = "tailored_summary VARIANT, tailored_bullet_points VARIANT, outreach_message VARIANT"
-    fields = {
+    schema = """
+        tailored_summary VARIANT, tailored_bullet_points VARIANT, outreach_message VARIANT,
+        extracted_keywords VARIANT, top_tech_stack VARIANT, business_pain_points VARIANT"""
+    wording = {
         "summary": js.string(F.col("said.tailored_summary")),
         "bullets": js.strings(F.col("said.tailored_bullet_points")),
         "message": js.string(F.col("said.outreach_message")),
     }
-    rules = not_null(f"answer.{name}" for name in fields)
+    analysis = {
+        "keywords": F.array_join(_strings_among("said.extracted_keywords"), ", "),
+        "top_stack": F.array_join(_strings_among("said.top_tech_stack"), ", "),
+        "pain_points": _string_or_empty("said.business_pain_points"),
+    }
+    fields = {"wording": _struct(wording), "analysis": _struct(analysis)}
+    rules = not_null(f"answer.wording.{name}" for name in wording)
     return unwrap(replies.where("task = 'tailor'"), schema, fields, rules)
 
 
@@ -89,12 +106,11 @@ def reviews(replies: DataFrame) -> DataFrame:
     return unwrap(replies.where("task = 'review'"), schema, fields)
 
 
-def answered(replies: DataFrame) -> DataFrame:
-    """The tasks and subjects that have a usable reply."""
-    usable = [
-        sound(read(replies)).select("task", "subject") for read in (scores, tailorings, reviews)
-    ]
-    return reduce(DataFrame.union, usable).distinct()
+def judged(replies: DataFrame) -> DataFrame:
+    """The replies without their bodies, each with whether it is ``usable`` for its task."""
+    kept = [*replies.drop("body").columns, F.isnull("broken_rule").alias("usable")]
+    tasks = [read(replies).select(*kept) for read in (scores, tailorings, reviews)]
+    return reduce(DataFrame.union, tasks)
 
 
 def latest_answers(checked: DataFrame, subject: str, answer: str) -> DataFrame:

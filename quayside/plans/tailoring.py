@@ -13,6 +13,13 @@ from quayside.plans.scoring import with_keywords
 
 MASTER_PATH = "master_cv.md"
 
+# What a company most likely struggles with, by the theme of its listing.
+PAIN_POINTS = {
+    "airflow": "Orchestration and scheduling.",
+    "dbt": "Data modeling and warehouse cost.",
+    "general": "Scaling and latency.",
+}
+
 
 class Templates(NamedTuple):
     """The wording without a model's answer. It may name company, top_stack, keywords and theme."""
@@ -55,7 +62,7 @@ def tailor(
     worded = (
         with_keywords(wanted)
         .join(answers, "job_id", "left")
-        .withColumns({"wording": F.coalesce("answer", by_rule), "master": master.scalar()})
+        .withColumns({"wording": F.coalesce("answer.wording", by_rule), "master": master.scalar()})
         .where("master IS NOT NULL")
     )
     cv = replace_sections(F.col("master"), F.col("wording.summary"), F.col("wording.bullets"))
@@ -63,3 +70,16 @@ def tailor(
     return worded.select(
         "file_slug", "job_id", "company", origin, cv.alias("cv"), "wording.message"
     )
+
+
+def analyse(stored: DataFrame, answers: DataFrame) -> DataFrame:
+    """What each described listing asks for: as the model saw it in its ``answer``, else by rule."""
+    pain = F.coalesce(*[F.when(F.col("theme") == theme, text) for theme, text in PAIN_POINTS.items()])
+    by_rule = F.struct("keywords", "top_stack", pain.alias("pain_points")).alias("by_rule")
+    described = with_keywords(stored.where("description IS NOT NULL"))
+    return (
+        described.select("job_id", "company", by_rule)
+        .join(answers.select("job_id", "answer.analysis"), "job_id", "left")
+        .withColumn("chosen", F.coalesce("analysis", "by_rule"))
+        .selectExpr("job_id", "company", "nvl2(analysis, 'model', 'rules') AS origin", "chosen.*")
+    )

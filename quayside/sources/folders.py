@@ -11,7 +11,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -20,16 +20,21 @@ from quayside.operators.execution import materialize, spread
 
 ship_with_tasks(__name__)
 
-_LOCATED = [("location", pa.string()), ("modified_at", pa.timestamp("us", "UTC"))]
+_LOCATED = [
+    ("location", pa.string()),
+    ("modified_at", pa.timestamp("us", "UTC")),
+    ("n_bytes", pa.int64()),
+]
 _ENTRY = pa.schema([*_LOCATED, ("is_folder", pa.bool_())])
 _FILE = pa.schema([*_LOCATED, ("content", pa.binary())])
 
 
-def read_corpora(spark: SparkSession, root: str) -> DataFrame:
-    """Read each folder directly inside ``root`` as a corpus, in the shape of ``corpus_files``.
+def read_corpora(spark: SparkSession, root: str, wanted: Column | None = None) -> DataFrame:
+    """Read each folder directly inside ``root`` as a corpus: ``corpus_files`` with ``n_bytes``.
 
-    Paths are relative to their corpus. A file that cannot be read has a null content. Symbolic
-    links are left out, since a submitted one could lead anywhere.
+    Only the files whose ``path`` and ``n_bytes``, as listed, make them ``wanted`` are opened. The
+    others, and those that cannot be read, have a null content. Paths are relative to their corpus.
+    Symbolic links are left out, since a submitted one could lead anywhere.
     """
     filesystem, top = fs.FileSystem.from_uri(root if "://" in root else Path(root).absolute())
     top = top.rstrip("/")
@@ -37,12 +42,15 @@ def read_corpora(spark: SparkSession, root: str) -> DataFrame:
         raise FileNotFoundError(f"There is no folder at {root}")
     relative = F.substr("location", F.lit(len(top) + 2))
     files = spread(_walk(spark, filesystem, top).where(relative.contains("/")), "location")
+    path = F.split(relative, "/", 2)[1].alias("path")
+    files = files.select("*", path).withColumn("wanted", F.lit(True) if wanted is None else wanted)
     return files.mapInArrow(partial(_read_files, filesystem), from_arrow_schema(_FILE)).select(
         F.xxhash64(relative).alias("file_id"),
         F.substring_index(relative, "/", 1).alias("corpus"),
-        F.split(relative, "/", 2)[1].alias("path"),
+        path,
         "modified_at",
         "content",
+        "n_bytes",
     )
 
 
@@ -64,7 +72,7 @@ def _list_folders(
     for batch in batches:
         for folder in batch.column("location").to_pylist():
             entries = [
-                {"location": entry.path, "modified_at": entry.mtime, "is_folder": not entry.is_file}
+                dict(zip(_ENTRY.names, (entry.path, entry.mtime, entry.size, not entry.is_file)))
                 for entry in filesystem.get_file_info(fs.FileSelector(folder))
                 if entry.type in (fs.FileType.File, fs.FileType.Directory)
                 and not (has_links and Path(entry.path).is_symlink())
@@ -77,9 +85,13 @@ def _read_files(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file in batch.to_pylist():
-            try:
-                with filesystem.open_input_stream(file["location"], compression=None) as stream:
-                    content = stream.read()
-            except (FileNotFoundError, PermissionError):
-                content = None
+            content = _read_file(filesystem, file["location"]) if file["wanted"] else None
             yield pa.RecordBatch.from_pylist([{**file, "content": content}], _FILE)
+
+
+def _read_file(filesystem: fs.FileSystem, location: str) -> bytes | None:
+    try:
+        with filesystem.open_input_stream(location, compression=None) as stream:
+            return stream.read()
+    except (FileNotFoundError, PermissionError):
+        return None
