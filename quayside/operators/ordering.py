@@ -64,7 +64,7 @@ def with_nearest(
     sought: Column,
     within: timedelta,
     forward: bool = False,
-    slot_spans: int = 4,
+    slot: timedelta = timedelta(seconds=10),
 ) -> DataFrame:
     """An as-of join within one table: the ``seeking`` rows, each with its nearest ``sought`` row.
 
@@ -72,27 +72,37 @@ def with_nearest(
     after if ``forward``. Ties go to the greatest ``identity``. It is described by the new columns
     ``nearest_id`` and ``gap_micros``, which are null if there is none.
 
-    Time is cut into slots of ``slot_spans`` times ``within``, and a sought row near the end of a
-    slot is repeated in the next. A hot key is thus worked on slot by slot, and no pairs are ever
-    formed.
+    Time is cut into slots that are worked on apart, so even a burst of one key spreads over many
+    tasks. A table with a row per slot hands the last sought row on to the later slots within its
+    reach, and no pairs are ever formed.
     """
-    reach = within // timedelta(microseconds=1)
-    width = max(reach * slot_spans, 1)
+    reach, width = (span // timedelta(microseconds=1) for span in (within, slot))
     placeable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in [*keys, time]))
-    clock = F.col("clock")
-    last_use = F.when(sought, clock + reach).otherwise(clock)
-    slots = F.sequence(F.floor(clock / width), F.floor(last_use / width))
-    # Rows that can match nothing are scattered, so that nulls do not make a hot group of their own.
-    slots = F.when(placeable, slots).otherwise(F.array(F.xxhash64(identity)))
+    clock = -F.unix_micros(time) if forward else F.unix_micros(time)
+    placed = events.where(seeking | (sought & placeable)).withColumns(
+        {
+            "clock": clock,
+            # Rows that can match nothing are scattered, so that nulls make no hot group of their own.
+            "slot": F.when(placeable, F.floor(clock / width)).otherwise(F.xxhash64(identity)),
+            "offer": F.when(sought & placeable, F.struct(clock.alias("clock"), identity)),
+            "is_seeking": seeking,
+        }
+    )
+    earlier = Window.partitionBy(*keys).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = (
+        placed.where(placeable)
+        .groupBy(*keys, "slot")
+        .agg(F.max("offer").alias("offer"), F.max("is_seeking").alias("has_seeker"))
+        .withColumn("offer", F.max("offer").over(earlier))
+        .where(f"has_seeker AND slot * {width} - offer.clock <= {reach}")
+        .select(*keys, "slot", "offer", "offer.clock")
+    )
     so_far = Window.partitionBy(*keys, "slot").orderBy("clock")
-    nearest = F.max(F.when(sought & placeable, F.struct("clock", identity))).over(so_far)
-    gap = clock - F.col("nearest.clock")
+    gap = F.col("clock") - F.col("nearest.clock")
     return (
-        events.where(seeking | (sought & placeable))
-        .withColumn("clock", -F.unix_micros(time) if forward else F.unix_micros(time))
-        .withColumn("slot", F.explode(slots))
-        .withColumn("nearest", nearest)
-        .where(seeking)
+        placed.unionByName(handed_on, allowMissingColumns=True)
+        .withColumn("nearest", F.max("offer").over(so_far))
+        .where("is_seeking")
         .select(
             *events.columns,
             F.when(gap <= reach, F.col("nearest")[identity]).alias("nearest_id"),

@@ -11,7 +11,7 @@ from quayside.functions.links import without_query_or_fragment
 from quayside.functions.privacy import pseudonym
 from quayside.operators.constraints import check, not_null
 from quayside.operators.dedup import latest
-from quayside.operators.joins import lookup
+from quayside.operators.joins import optional_lookup
 
 IS_VIEW = "event_type = 'view'"
 IS_CLICK = "event_type = 'click'"
@@ -61,8 +61,8 @@ def profiles(users: DataFrame) -> DataFrame:
 
 def enrich(events: DataFrame, user_details: DataFrame, links: DataFrame) -> DataFrame:
     """Add the details of each event's user, partner and product. No event is lost or repeated."""
-    linked = lookup(events, links.drop("url"), ["link_id"])
-    return lookup(linked, user_details, ["user_id"])
+    linked = optional_lookup(events, links.drop("url"), "link_id", "event_id")
+    return optional_lookup(linked, user_details, "user_id", "event_id")
 
 
 def segments(events: DataFrame, users: DataFrame, rules: dict[str, str] = SEGMENTS) -> DataFrame:
@@ -123,6 +123,6 @@ def private_export(events: DataFrame, users: DataFrame, secret: str) -> DataFram
         without_query_or_fragment("referrer").alias("referrer"),
     ).distinct()
     visitor = pseudonym(F.col("user_id"), secret).alias("visitor")
-    return lookup(blurred, profiles(users), ["user_id"]).select(
+    return optional_lookup(blurred, profiles(users), "user_id", "event_id").select(
         "event_id", "event_hour", visitor, "event_type", "chart", "referrer", "country"
     )

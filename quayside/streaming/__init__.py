@@ -9,13 +9,19 @@ twice gives the same tables as doing it once.
 """
 
 from quayside.streaming.ads import stream_campaign_spend
-from quayside.streaming.events import stream_event_dedup, stream_event_enrich, stream_event_metrics
+from quayside.streaming.events import (
+    serve_event_metrics,
+    stream_event_dedup,
+    stream_event_enrich,
+    stream_event_metrics,
+)
 from quayside.streaming.league import stream_current_standings
 from quayside.streaming.listings import stream_listings
 from quayside.streaming.prices import stream_price_report
 from quayside.streaming.telemetry import stream_run_health
 
 __all__ = [
+    "serve_event_metrics",
     "stream_campaign_spend",
     "stream_current_standings",
     "stream_event_dedup",

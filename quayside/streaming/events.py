@@ -1,21 +1,25 @@
 """Chart events as they arrive: without copies, with metadata, and counted by the hour."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import storage
-from quayside.jobs.events import HISTORY_TABLE
-from quayside.operators.dedup import latest
+from quayside.jobs.events import HISTORY_TABLE, backfill_event_metrics
 from quayside.operators.execution import materialize, together
 from quayside.operators.joins import matching
 from quayside.plans import events
 from quayside.session import scratch_folder
+from quayside.sinks.files import partition_values
 from quayside.sinks.keyed import KeyedTable
 from quayside.sinks.log import AppendLog
 from quayside.sources.tables import SCHEMAS, read_table, stream_table
 from quayside.streaming.runner import CATCH_UP, Pace, run, run_batches
 
 METRICS_SCHEMA = "window_start TIMESTAMP, chart STRING, n_views BIGINT, n_clicks BIGINT"
+BACKFILL_BEFORE = date(2025, 3, 1)
 
 _HOURLY_EVENT_SCHEMA = """
     event_id BIGINT, window_start TIMESTAMP, chart STRING, event_type STRING, is_late BOOLEAN"""
@@ -104,19 +108,45 @@ def stream_event_metrics(
     return metrics.read()
 
 
+def serve_event_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    before: date = BACKFILL_BEFORE,
+    months: Sequence[date] = (),
+) -> DataFrame:
+    """Bring the live counts up to date, backfill past months, and give one hourly table of both.
+
+    The backfill takes the given ``months``, or else every month that is over by the day ``before``.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+
+    def backfill() -> None:
+        raw = read_table(spark, data_dir, "chart_events")
+        past = raw.where(F.col("event_time") < before.replace(day=1))
+        dated = past.select(F.trunc(F.to_date("event_time"), "month").alias("month"))
+        if wanted := months or partition_values(dated, "month"):
+            backfill_event_metrics(spark, data_dir, out_dir, list(wanted))
+
+    together(spark, lambda: stream_event_metrics(spark, data_dir, out_dir), backfill)
+    return read_event_metrics(spark, out_dir)
+
+
 def read_event_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The hourly counts to show: the live ones, replaced by the backfilled ones where those exist.
+    """The stored hourly counts with their ``origin``: ``backfill`` in its months, else ``live``.
 
-    An hour that was still filling when it was backfilled goes back to its live figure once that has
-    counted more.
+    A backfilled month replaces its live figures whole, so backfill a month once it is over.
     """
-    live = _live_metrics(spark, out_dir).read()
-    if not storage.exists(spark, f"{out_dir}/{HISTORY_TABLE}"):
+    live = _live_metrics(spark, out_dir).read().selectExpr(
+        "window_start", "chart", "'live' AS origin", "n_views", "n_clicks", "0L AS n_late"
+    )
+    path = f"{out_dir}/{HISTORY_TABLE}"
+    if not storage.exists(spark, path):
         return live
-    history = spark.read.schema(METRICS_SCHEMA).parquet(f"{out_dir}/{HISTORY_TABLE}")
-    both = live.union(history.select(*live.columns))
-    both = both.withColumn("n_events", F.expr("n_views + n_clicks"))
-    return latest(both, ["window_start", "chart"], ["n_events", "n_clicks"]).drop("n_events")
+    history = spark.read.schema(f"{METRICS_SCHEMA}, n_late BIGINT, month DATE").parquet(path)
+    month = F.trunc(F.to_date("window_start"), "month")
+    later = live.where(~month.isin(list(partition_values(history, "month"))))
+    return later.union(history.withColumn("origin", F.lit("backfill")).select(*live.columns))
 
 
 def _live_metrics(spark: SparkSession, out_dir: str) -> KeyedTable:

@@ -3,7 +3,7 @@ from datetime import date
 
 import pytest
 
-from quayside import jobs
+from quayside import jobs, streaming
 from quayside.jobs.events import SECRET_SETTING, RowCountError
 from quayside.plans import event_reports
 from tests.support import START, at, data_files, event, land, landed, sample_dir, tuples
@@ -105,3 +105,79 @@ def test_reach_is_close_for_large_audiences_and_ignores_repeats(spark):
         assert viewers == pytest.approx(100_000 if len(period) == 10 else 150_000, rel=0.05)
         assert clickers == 0
     assert tuples(event_reports.reach(views.union(views).repartition(3))) == reach
+
+
+def test_conversion_counts_events_once_and_may_exceed_one(spark, data):
+    rows = [event("view", 1, START), *(event("click", user, START) for user in (1, 1, None))]
+    rows += [event("click", 2, at(hours=12), chart=None), event("View", 3, START)]
+    land(data, "chart_events", [*rows, *rows, event("view", 4, None)])
+    assert tuples(jobs.conversion_rates(spark, data)) == [
+        (START.date(), "plans", 1, 3, 1, 1, 3),
+        (at(days=1).date(), None, 0, 1, 0, 1, None),
+    ]
+
+
+def test_the_fifth_timed_click_makes_a_frequent_clicker(spark, data):
+    rows = [event("click", user, at(hours=n)) for user in (4, 5) for n in range(user)]
+    rows += [event("click", 4, None), event("view", 2, START), event("scroll", 3, START)]
+    land(data, "chart_events", [*rows, *rows, event("view", None, START)])
+    assert tuples(jobs.segment_users(spark, data)) == [
+        (1, 0, 0, None, "inactive"),
+        (2, 1, 0, START, "viewer"),
+        (3, 0, 0, None, "inactive"),
+        (4, 0, 4, at(hours=3), "clicker"),
+        (5, 0, 5, at(hours=4), "frequent_clicker"),
+    ]
+
+
+def test_clicks_without_a_product_form_a_group_of_their_own(spark, data):
+    land(data, "affiliate_links", [{"link_id": 2, "url": "https://b.example", "product_id": 7}])
+    rows = [event("click", user, None, link_id=link) for user, link in [(1, 1), (1, 9), (None, None)]]
+    rows += [event("click", 1, START, link_id=2), event("click", None, START, link_id=2, chart=None)]
+    land(data, "chart_events", [*rows, *rows, event("view", 1, None), event("view", 1, START)])
+    assert tuples(jobs.product_click_report(spark, data)) == [
+        (None, 7, 1, 0, 1, None),
+        ("plans", None, 3, 1, 0.75, 1.5),
+        ("plans", 7, 1, 1, 0.25, 0.5),
+    ]
+
+
+def test_a_click_takes_the_last_view_of_the_half_hour_before_it(spark, data):
+    views = [event("view", user, START, event_id=n) for n, user in [(1, 1), (2, 1), (3, None)]]
+    times = [START, at(microseconds=1999), at(minutes=30), at(minutes=30, microseconds=1)]
+    times += [at(microseconds=-1), None]
+    clicks = [event("click", 1, time, event_id=10 + n) for n, time in enumerate(times)]
+    clicks += [event("click", None, START, event_id=20)]
+    clicks += [event("click", 1, START, event_id=21, chart="other")]
+    attributed = jobs.attribute_clicks_to_views(spark, land(data, "chart_events", views + clicks * 2))
+    assert tuples(attributed, "click_id", "view_id", "delay_ms") == [
+        (10, 2, 0),
+        (11, 2, 1),
+        (12, 2, 1_800_000),
+        *[(click_id, None, None) for click_id in (13, 14, 15, 20, 21)],
+    ]
+
+
+def test_an_event_may_fail_several_quality_checks(spark, data):
+    rows = [
+        event("click", 1, at(hours=-1), received_at=START, link_id=1),
+        event("click", 9, at(hours=-1, microseconds=-1), received_at=START, link_id=9),
+        event("click", None, at(microseconds=1), received_at=START),
+        event(None, 9, None),
+    ]
+    report = jobs.event_quality_report(spark, land(data, "chart_events", [*rows, rows[1]]))
+    assert tuples(report) == [(START.date(), 5, 4, 1, 1, 1, 1, 2, 2)]
+
+
+def test_the_streams_drop_copies_or_keep_them_but_never_lose_an_event(spark, data, out):
+    first = event("click", 1, None, event_id=1, link_id=1)
+    for batch in ([first, event(None, None, None, event_id=2)], [first, first | {"event_id": 3}]):
+        land(data, "chart_events", batch)
+        unique = streaming.stream_event_dedup(spark, data, out)
+        enriched = streaming.stream_event_enrich(spark, data, out)
+    assert tuples(unique, "event_id", "user_id") == [(1, 1), (2, None), (3, 1)]
+    assert tuples(enriched, "event_id", "known_user", "country", "plan", "partner") == [
+        *[(1, True, "Kenya", None, "Shop")] * 2,
+        (2, False, None, None, None),
+        (3, True, "Kenya", None, "Shop"),
+    ]

@@ -238,3 +238,61 @@ def test_alerts_escape_their_values_in_html_only(spark, data):
     assert alert["html"] == (
         f'<b>\N{FIRE} 9/10 &lt;R&amp;D&gt; at Acme</b>\n{details}\n<a href="a&quot;b">Open</a>'
     )
+
+
+def test_agreement_is_tabulated_by_pair_of_scores(spark, data):
+    strong = "python dbt airflow"
+    cases = [(8, strong), (8, strong), (7, strong), (2, "senior"), (None, strong), (5, "")]
+    rows = [listing(str(n), match_score=s, description=d) for n, (s, d) in enumerate(cases)]
+    assert tuples(jobs.rule_model_agreement(spark, land(data, "job_store", rows))) == [
+        (2, 1, 1, 0.25, True),
+        (7, 8, 1, 0.25, False),
+        (8, 8, 2, 0.5, True),
+    ]
+
+
+def test_companies_that_would_share_a_file_are_counted(spark, data):
+    names = ["Thé & Co.", "Thé & Co.", "THÉ - CO!", "日本 1", "?"]
+    land(data, "job_store", [listing(str(n), company=name) for n, name in enumerate(names)])
+    assert tuples(jobs.company_slugs(spark, data)) == [
+        ("?", "_", "", 1, 1),
+        ("THÉ - CO!", "thé___co_", "th-co", 1, 2),
+        ("Thé & Co.", "thé___co_", "th-co", 2, 2),
+        ("日本 1", "日本_1", "1", 1, 1),
+    ]
+
+
+def test_a_lookup_decodes_only_arrays_of_strings(spark, data):
+    lists = ['["C\\u002b", "go", "go"]', "[]", '["a", 1]', None, '["not asked"]']
+    land(data, "job_store", [listing(str(n), key_technologies=text) for n, text in enumerate(lists)])
+    asked = [reply("score", subject, "", status_code=500) for subject in "001239"]
+    land(data, "model_replies", [*asked, reply("tailor", "4", "")])
+    found = tuples(jobs.lookup_listings(spark, data), "job_id", "technologies", "n_technologies")
+    assert found == [("0", "C+, go, go", 3), ("1", "", 0), ("2", lists[2], None), ("3", None, None)]
+
+
+def test_a_links_id_is_its_first_digits_after_the_marker(spark, data):
+    links = {
+        "007": "/view/007?a?b",
+        "55": "/view/b2b-role-55",
+        "8": "/view/x?currentJobId=8",
+        "9": "/VIEW/9?currentJobId=x9",
+    }
+    land(data, "job_store", [listing(job_id, link=link) for job_id, link in links.items()])
+    assert tuples(jobs.check_listing_links(spark, data)) == [
+        ("007", "/view/007", "007", True),
+        ("55", "/view/b2b-role-55", "2", False),
+        ("8", "/view/x", "8", True),
+        ("9", "/VIEW/9", None, False),
+    ]
+
+
+def test_a_listing_counts_once_towards_a_technology(spark, data):
+    rows = [
+        listing("1", key_technologies='["SQL", " sql\\t", ""]', match_score=8),
+        listing("2", key_technologies='["sql"]', match_score=7, company="acme"),
+        listing("3", key_technologies='["sql", "Go"]'),
+        listing("4", key_technologies='["sql", null]', match_score=10),
+    ]
+    demand = jobs.technology_demand(spark, land(data, "job_store", rows))
+    assert tuples(demand) == [("go", 1, 1, 0, None), ("sql", 3, 2, 1, 7.5)]

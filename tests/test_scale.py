@@ -2,16 +2,18 @@
 
 import inspect
 import re
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from quayside import jobs
+from quayside import jobs, streaming
 from quayside.operators.dedup import latest
-from quayside.operators.joins import counted_keys, lookup, matching
-from quayside.plans import events
+from quayside.operators.joins import counted_keys, lookup, matching, optional_lookup
+from quayside.plans import event_reports, events
 from quayside.sinks.keyed import KeyedTable
-from tests.support import executed_plan, sample_dir
+from tests.support import executed_plan, land, landed, measured, sample_dir, tuples
 
 PAGE_READERS = {
     "extract_cards", "extract_descriptions", "ingest_new_listings", "crawl_stage_counts"
@@ -84,7 +86,7 @@ def test_a_key_with_most_of_the_rows_is_reduced_before_the_shuffle(spark):
 
 def test_bodies_are_parsed_once_and_only_for_their_endpoint(spark):
     plan = planned(jobs.quote_prices_long(spark, sample_dir("sf0.001")))
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(StructField(document") == 1
     assert "EqualTo(endpoint,quote)" in plan
 
 
@@ -103,3 +105,90 @@ def test_filters_and_column_choices_reach_the_scans(spark, setting):
     folder = sample_dir("sf0.001")
     assert "GreaterThanOrEqual(o_orderdate" in planned(jobs.country_orders(spark, folder))
     assert not re.search("referrer|email", planned(jobs.segment_users(spark, folder)))
+
+
+def largest_share_of_a_task(rows):
+    sizes = [n for (n,) in tuples(rows.groupBy(F.spark_partition_id()).count(), "count")]
+    return max(sizes) / sum(sizes)
+
+
+def test_events_without_a_user_are_spread_over_tasks(spark, as_if_large, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    clicks = spark.range(3000).selectExpr("id AS event_id", "if(id % 3 = 0, NULL, id) AS user_id")
+    users = spark.range(3000).selectExpr("id AS user_id", "'Kenya' AS country")
+    enriched = optional_lookup(clicks, users, "user_id", "event_id")
+    assert tuples(enriched.selectExpr("count(*)", "count(country)")) == [(3000, 2000)]
+    assert largest_share_of_a_task(enriched) < 0.05
+
+
+def test_a_burst_of_one_user_on_one_chart_is_attributed_by_many_tasks(spark, as_if_large, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    one_hour = spark.range(36_000).selectExpr(
+        "id AS event_id",
+        "timestamp_millis(id * 100) AS event_time",
+        "if(id % 1000 = 0, 'view', 'click') AS event_type",
+        "id DIV 36000 AS user_id",
+        "string(id DIV 36000) AS chart",
+        "1 AS link_id",
+    )
+    attributed = event_reports.attribute_clicks(one_hour, timedelta(minutes=30))
+    right = attributed.where("view_id = click_id - click_id % 1000")
+    assert right.count() == 36_000 - 36
+    assert largest_share_of_a_task(right) < 0.1
+
+
+@pytest.mark.parametrize(
+    ("name", "source"), [("split_responses", "api_responses"), ("ads_fact_load", "ad_feed")]
+)
+def test_a_load_keeps_no_copy_of_its_input(spark, name, source):
+    with measured(spark) as cost:
+        getattr(jobs, name)(spark, sample_dir("sf0.01"))
+    n_bytes = Path(sample_dir("sf0.01"), f"{source}.parquet").stat().st_size
+    assert cost.checkpoint_bytes < 0.2 * n_bytes
+
+
+def test_finding_and_changing_five_keys_neither_shuffles_nor_rewrites_the_table(
+    spark, as_if_large, out
+):
+    keyed = KeyedTable(spark, out, "id BIGINT, value STRING", ["id"], max_changes=3)
+    for size in (200_000, 3000, 2000, 1000):
+        keyed.merge(spark.range(size).selectExpr("id", f"md5(string(id + {size})) AS value"))
+    with measured(spark) as finding:
+        found = keyed.find(counted_keys(spark.range(0, 4500, 900), ["id"]))
+        assert len(found.collect()) == 5
+    with measured(spark) as compacting:
+        keyed.merge(found)
+    assert finding.shuffled_rows < 100
+    assert compacting.written_rows == 3001
+
+
+@pytest.mark.parametrize(
+    ("name", "source", "static", "state"),
+    [
+        ("stream_campaign_spend", "ad_feed", ["ad_units"], "state/ads"),
+        ("stream_price_report", "api_responses", [], "state/quotes"),
+        ("stream_current_standings", "api_responses", ["team_aliases"], "state/league_runs"),
+        ("stream_listings", "crawl_pages", ["job_store"], "job_store"),
+    ],
+)
+def test_a_batch_does_not_shuffle_the_state_of_other_keys(
+    spark, setting, data, out, name, source, static, state
+):
+    for table in static:
+        land(data, table, landed(sample_dir("sf0.001"), table))
+    rows = sorted(landed(sample_dir("sf0.001"), source), key=lambda row: row.get("run_id", 0))
+    third, stream = len(rows) // 3, getattr(streaming, name)
+    stream(spark, land(data, source, rows[:third]), out)
+    stream(spark, land(data, source, rows[third:-third]), out)
+
+    (full_copy,) = map(str, Path(out, state).glob("*-full"))
+    stored = spark.read.parquet(full_copy).limit(1)
+    first = stored.schema[0]
+    numbered = stored.withColumn("n", F.explode(F.sequence(F.lit(-50_000), F.lit(-1))))
+    others = numbered.withColumn(first.name, F.col("n").cast(first.dataType)).drop("n")
+    others.write.parquet(full_copy, mode="append")
+
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with measured(spark) as cost:
+        stream(spark, land(data, source, rows[-third:]), out)
+    assert 0 < cost.shuffled_rows < 25_000 and cost.written_rows < 25_000

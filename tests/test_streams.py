@@ -155,6 +155,18 @@ def test_late_events_are_set_aside_until_the_backfill(spark, data, out):
     land(data, "chart_events", [event("view", 1, START, received_at=at(hours=1)), late, late])
     assert tuples(streaming.stream_event_metrics(spark, data, out)) == [(START, "plans", 1, 0)]
     assert tuples(spark.read.parquet(f"{out}/late_events"), "event_id") == [(late["event_id"],)]
-    assert tuples(read_event_metrics(spark, out)) == [(START, "plans", 1, 0)]
+    assert tuples(read_event_metrics(spark, out)) == [(START, "plans", "live", 1, 0, 0)]
     jobs.backfill_event_metrics(spark, data, out)
-    assert tuples(read_event_metrics(spark, out)) == [(START, "plans", 1, 1)]
+    assert tuples(read_event_metrics(spark, out)) == [(START, "plans", "backfill", 1, 1, 1)]
+
+
+def test_served_counts_are_backfilled_in_past_months_and_live_after_them(spark, data, out):
+    february, march = at(days=53, hours=11), at(days=53, hours=12)
+    rows = [event("view", 1, time, chart=None) for time in (february, march)]
+    rows += [event("click", 1, t, chart=None, received_at=at(days=60)) for t in (february, march)]
+    land(data, "chart_events", rows * 2)
+    expected = [(february, None, "backfill", 1, 1, 1), (march, None, "live", 1, 0, 0)]
+    for _ in range(2):
+        assert tuples(streaming.serve_event_metrics(spark, data, out)) == expected
+    served = streaming.serve_event_metrics(spark, data, out, months=[march.date()])
+    assert tuples(served) == [expected[0], (march, None, "backfill", 1, 1, 1)]
