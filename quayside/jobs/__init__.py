@@ -23,6 +23,7 @@ from quayside.jobs.documents import (
     replace_sections,
     scan_corpus,
     tailor_documents,
+    tailoring_analysis,
 )
 from quayside.jobs.events import (
     attribute_clicks_to_views,
@@ -48,6 +49,7 @@ from quayside.jobs.league import (
     rank_standings,
     reconcile_providers,
     standings_by_city,
+    standings_warehouse_load,
     suggest_team_aliases,
 )
 from quayside.jobs.learning import cluster_users, learn_click_propensity, learn_match_score
@@ -74,6 +76,7 @@ from quayside.jobs.model import (
     parse_model_replies,
     render_model_prompts,
     render_scoring_prompts,
+    settle_model_requests,
 )
 from quayside.jobs.operations import (
     append_telemetry_log,
@@ -174,11 +177,14 @@ __all__ = [
     "scan_corpus",
     "score_listings",
     "segment_users",
+    "settle_model_requests",
     "split_responses",
     "standings_by_city",
+    "standings_warehouse_load",
     "stock_dimension",
     "suggest_team_aliases",
     "tailor_documents",
+    "tailoring_analysis",
     "technology_demand",
     "telemetry_report",
     "top_campaigns",

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.jobs.listing_store import read_listings
+from quayside.jobs.model_exchange import CHUNK_REQUESTS, ModelExchange
 from quayside.operators.execution import materialize
 from quayside.plans import corpus, prompts, replies, tailoring
 from quayside.session import scratch_folder
 from quayside.sinks.files import overwrite_table
-from quayside.sinks.log import AppendLog
-from quayside.sources.hosted_model import HttpSender, Sender, ask
-from quayside.sources.tables import SCHEMAS, read_table
+from quayside.sources.hosted_model import HttpSender, Replay, Sender
+from quayside.sources.tables import read_table
 
 
 def render_scoring_prompts(
@@ -28,51 +28,50 @@ def render_scoring_prompts(
 
 
 def render_model_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All that there is to ask the model: scoring, tailoring and review prompts."""
+    """What the other jobs need to ask the model, in parts: scoring, tailoring and review prompts."""
     stored = read_listings(spark, data_dir)
-    files = read_table(spark, data_dir, "corpus_files")
-    return (
-        prompts.scoring(stored)
-        .union(prompts.tailoring(tailoring.requests(stored), tailoring.master_cv(files)))
-        .union(prompts.review(corpus.bundles(corpus.texts(corpus.check_files(files)))))
-    )
+    return _prompts(stored, tailoring.requests(stored), read_table(spark, data_dir, "corpus_files"))
 
 
-def land_replies(
-    questions: DataFrame, senders: Sequence[Sender], out_dir: str, tasks: int = 8
+def hosted_model_batch(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    urls: Sequence[str] = (),
+    key_header: str = HttpSender.key_header,
+    tasks: int = HttpSender.n_tasks,
+    chunk_requests: int = CHUNK_REQUESTS,
 ) -> DataFrame:
-    """Ask the prompts without a usable answer, and append every attempt to the landed replies.
+    """Send the prompts that have no usable reply yet, land the replies, and return all landed ones.
 
-    They go to the folder ``model_replies.parquet`` beneath ``out_dir``, where the jobs that read
-    replies find them if that is also their folder of landed tables. Returns the attempts of this
-    call.
+    ``urls`` are the first model and its fallback, for which the executors need the provider's key
+    in ``MODEL_API_KEY``. Without any, the recorded ``model_replies`` are replayed as a rehearsal.
     """
-    path = f"{out_dir}/model_replies.parquet"
-    landed = AppendLog(questions.sparkSession, path, SCHEMAS["model_replies"], ["reply_id"])
-    earlier = landed.read()
-    answered = replies.answered(earlier)
-    attempts = ask(questions.join(answered, ["task", "subject"], "left_anti"), senders, tasks)
-    first_id = earlier.agg(F.expr("nvl(max(reply_id), 0) + 1")).scalar()
-    numbered = attempts.select((first_id + F.monotonically_increasing_id()).alias("reply_id"), "*")
-    numbered = materialize(numbered)
-    landed.append(numbered)
-    return numbered
+    exchange = ModelExchange(spark, out_dir or scratch_folder(spark))
+    senders = _senders(spark, data_dir, urls, key_header, tasks)
+    exchange.ask(render_model_prompts(spark, data_dir), senders, chunk_requests)
+    return exchange.landed.read()
 
 
-def hosted_model_batch(
+def settle_model_requests(
     spark: SparkSession,
     data_dir: str,
-    out_dir: str,
-    urls: Sequence[str],
+    out_dir: str | None = None,
+    urls: Sequence[str] = (),
     key_header: str = HttpSender.key_header,
-    tasks: int = 8,
+    tasks: int = HttpSender.n_tasks,
+    chunk_requests: int = CHUNK_REQUESTS,
 ) -> DataFrame:
-    """Send all unanswered prompts to the first of ``urls`` that answers, and land the replies.
+    """Take every request through its first and fallback attempts, and tell which one was usable.
 
-    The executors need the provider's key in the environment variable ``MODEL_API_KEY``.
+    Unlike ``hosted_model_batch``, whose options it shares, this asks for a tailoring of every
+    described listing, not only of each company's latest. Reviews have no fallback.
     """
-    senders = [HttpSender(url, key_header=key_header) for url in urls]
-    return land_replies(render_model_prompts(spark, data_dir), senders, out_dir, tasks)
+    stored, files = read_listings(spark, data_dir), read_table(spark, data_dir, "corpus_files")
+    parts = _prompts(stored, stored.where("description IS NOT NULL"), files)
+    exchange = ModelExchange(spark, out_dir or scratch_folder(spark))
+    exchange.ask(parts, _senders(spark, data_dir, urls, key_header, tasks), chunk_requests)
+    return exchange.outcomes(parts)
 
 
 def parse_model_replies(
@@ -89,3 +88,20 @@ def parse_model_replies(
         "nvl(broken_rule, 'ok') AS outcome",
         "nvl2(broken_rule, NULL, payload) AS payload",
     )
+
+
+def _prompts(stored: DataFrame, to_tailor: DataFrame, files: DataFrame) -> DataFrame:
+    return (
+        prompts.scoring(stored)
+        .union(prompts.tailoring(to_tailor, tailoring.master_cv(files)))
+        .union(prompts.review(corpus.bundle_parts(corpus.texts(corpus.check_files(files)))))
+    )
+
+
+def _senders(
+    spark: SparkSession, data_dir: str, urls: Sequence[str], key_header: str, tasks: int
+) -> list[Sender]:
+    if urls:
+        return [HttpSender(url, key_header=key_header, n_tasks=tasks) for url in urls]
+    recorded = read_table(spark, data_dir, "model_replies")
+    return [Replay(recorded, turn) for turn in (1, 2)]

@@ -1,10 +1,15 @@
-"""The prompts for a hosted language model, as rows of ``task``, ``subject`` and ``prompt``."""
+"""The prompts for a hosted language model, as rows of ``task``, ``subject``, ``part`` and ``prompt``.
+
+A request's prompt is its parts in order. Only a review has several, so that no row grows with the
+size of a corpus.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.templates import fill
 from quayside.plans.listings import IS_QUEUED
+from quayside.sources.hosted_model import Task
 
 PROFILE = "mid-level data engineer"
 RULE = "reject senior and management roles"
@@ -25,18 +30,56 @@ CV:
 Company: {company}
 Description:
 {description}
-Answer in JSON with tailored_summary, tailored_bullet_points and outreach_message."""
+Answer in JSON with company_name, extracted_keywords, top_tech_stack, business_pain_points,
+tailored_summary, tailored_bullet_points and outreach_message."""
 
 REVIEW_TEMPLATE = """\
-Review the code folder {corpus}, whose {n_files} files follow, and rewrite those that need it.
-{bundle}
-Answer in JSON with review_summary, optimized_files (path to new text) and readme_content."""
-
-
-def _prompts(rows: DataFrame, task: str, subject: str, prompt: Column) -> DataFrame:
-    return rows.select(
-        F.lit(task).alias("task"), F.col(subject).alias("subject"), prompt.alias("prompt")
-    )
+Review the code folder {corpus}, whose files follow, and rewrite those that need it.
+Answer in JSON with review_summary, optimized_files (path to new text) and readme_content.
+"""
+
+_TEXT = {"type": "string"}
+_TEXTS = {"type": "array", "items": _TEXT}
+
+# Each task's answer as JSON Schema properties, its temperature and its attempts.
+TASKS = {
+    "score": Task(
+        {
+            "match_score": {"type": "integer"},
+            "key_technologies": _TEXTS,
+            "fit_reasons": _TEXT,
+            "action_item": _TEXT,
+        },
+        temperature=0.1,
+    ),
+    "tailor": Task(
+        {
+            "company_name": _TEXT,
+            "extracted_keywords": _TEXTS,
+            "top_tech_stack": _TEXTS,
+            "business_pain_points": _TEXT,
+            "tailored_summary": _TEXT,
+            "tailored_bullet_points": _TEXTS,
+            "outreach_message": _TEXT,
+        },
+        temperature=0.2,
+    ),
+    "review": Task(
+        {
+            "review_summary": _TEXT,
+            "optimized_files": {"type": "object", "additionalProperties": _TEXT},
+            "readme_content": _TEXT,
+        },
+        max_attempts=1,
+    ),
+}
+
+
+def _prompts(
+    rows: DataFrame, task: str, subject: str, prompt: Column, part: Column | int = 1
+) -> DataFrame:
+    numbered = rows.select(F.lit(task), subject, F.lit(part).cast("bigint"), prompt)
+    return numbered.toDF("task", "subject", "part", "prompt")
 
 
 def _columns(*names: str) -> dict[str, Column]:
@@ -55,13 +98,21 @@ def scoring(
 def tailoring(
     wanted: DataFrame, master: DataFrame, template: str = TAILORING_TEMPLATE
 ) -> DataFrame:
-    """A prompt for each tailoring request; none without a master CV."""
-    paired = wanted.withColumn("master", master.scalar()).where("master IS NOT NULL")
+    """A prompt for each tailoring request. Without a master CV, the CV in it is empty."""
+    paired = wanted.withColumn("master", master.scalar())
     prompt = fill(template, **_columns("master", "title", "company", "description"))
     return _prompts(paired, "tailor", "job_id", prompt)
 
 
-def review(bundles: DataFrame, template: str = REVIEW_TEMPLATE) -> DataFrame:
-    """A prompt for each bundled corpus."""
-    prompt = fill(template, **_columns("corpus", "n_files", "bundle"))
-    return _prompts(bundles, "review", "corpus", prompt)
+def review(bundle_parts: DataFrame, template: str = REVIEW_TEMPLATE) -> DataFrame:
+    """The parts of each corpus's bundle, with the instructions ahead of the first."""
+    opening = F.when(F.col("part") == 1, fill(template, **_columns("corpus")))
+    prompt = F.concat_ws("", opening, "bundle")
+    return _prompts(bundle_parts, "review", "corpus", prompt, F.col("part"))
+
+
+def requests(parts: DataFrame) -> DataFrame:
+    """One row per request, with a ``prompt_hash`` that changes with any of its parts."""
+    return parts.groupBy("task", "subject").agg(
+        F.bit_xor(F.xxhash64("part", "prompt")).alias("prompt_hash")
+    )

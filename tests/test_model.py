@@ -6,10 +6,17 @@ import urllib.error
 import urllib.request
 from unittest.mock import MagicMock
 
+import pytest
+
 from quayside import jobs
-from quayside.jobs.model import land_replies
-from quayside.sources.hosted_model import HttpSender
-from tests.support import corpus_file, land, listing, reply, table, tuples
+from quayside.jobs.model_exchange import ModelExchange
+from quayside.plans.prompts import TASKS
+from quayside.sinks.log import AppendLog
+from quayside.sources.hosted_model import HttpSender, Replay
+from tests.support import at, corpus_file, land, listing, reply, table, tuples
+
+PARTS = "task STRING, subject STRING, part BIGINT, prompt STRING"
+GOOD = '{"match_score": 9}'
 
 
 def test_replies_are_unwrapped_or_rejected(spark, data, out):
@@ -44,32 +51,101 @@ def test_each_task_gets_its_whole_text(spark, data):
     land(data, "job_store", [listing("1", description=description)])
     land(data, "corpus_files", [corpus_file("cv", "master_cv.md", b"My life")])
     prompts = tuples(jobs.render_model_prompts(spark, data))
-    assert [(*asked, description in text, "My life" in text) for *asked, text in prompts] == [
+    assert [(*asked, description in text, "My life" in text) for *asked, _, text in prompts] == [
         ("review", "cv", False, True),
         ("score", "1", True, False),
         ("tailor", "1", True, True),
     ]
 
 
-def test_the_fallback_steps_in_and_only_prompts_without_a_usable_answer_are_repeated(spark, out):
-    good, bad = (reply("score", "", {"match_score": score})["body"] for score in (9, 99))
-
-    def first(prompt):
-        return {"easy": (200, good), "confusing": (200, bad)}.get(prompt, (503, "busy"))
-
-    def second(prompt):
-        return (None, None) if prompt == "hopeless" else (200, good)
-
-    def attempts():
-        return tuples(land_replies(prompts, [first, second], out, tasks=2), "subject", "body")
-
-    rows = [("score", prompt, prompt) for prompt in ("confusing", "easy", "hard", "hopeless")]
-    prompts = table("task STRING, subject STRING, prompt STRING", rows)
-    successes = [("easy", good), ("hard", "busy"), ("hard", good)]
-    failures = [("hopeless", None), ("hopeless", "busy")]
-    assert attempts() == [("confusing", bad), *successes, *failures]
-    assert attempts() == [("confusing", bad), *failures]
-    assert len(set(tuples(spark.read.parquet(f"{out}/model_replies.parquet"), "reply_id"))) == 9
+def test_a_large_corpus_is_reviewed_by_one_request_in_bounded_parts(spark, data):
+    files = [corpus_file("large", f"{n:03}.py", f"text {n:03}".encode()) for n in range(120)]
+    land(land(data, "job_store", []), "corpus_files", files)
+    parts = tuples(jobs.render_model_prompts(spark, data), "part", "prompt")
+    ((bundle,),) = tuples(jobs.bundle_corpus(spark, data), "bundle")
+    assert len(parts) == 3 and "".join(text for _, text in parts).endswith(bundle)
+
+
+def test_requests_are_settled_by_their_first_two_replies_and_the_scores_arrive(spark, data, out):
+    land(data, "job_store", [listing(name) for name in ("easy", "hard", "hopeless", "silent")])
+    land(data, "corpus_files", [corpus_file("code", "a.py", b""), corpus_file("art", "a.png", b"")])
+    recorded = [
+        reply("score", "easy", "prose", reply_id=1, received_at=at(seconds=1)),
+        reply("score", "easy", GOOD, reply_id=2),
+        reply("score", "hard", {"match_score": 99}, reply_id=3),
+        reply("score", "hard", f"```json{GOOD}```", reply_id=4),
+        reply("score", "hopeless", GOOD, reply_id=5, status_code=503),
+        reply("score", "hopeless", "prose", reply_id=6),
+        reply("score", "hopeless", GOOD, reply_id=7),
+        reply("tailor", "easy", GOOD, reply_id=8),
+        reply("review", "code", "prose", reply_id=9),
+        reply("review", "code", {}, reply_id=10),
+        reply("review", "art", {}, reply_id=11),
+    ]
+    settled = jobs.settle_model_requests(spark, land(data, "model_replies", recorded), out)
+    assert tuples(settled) == [
+        ("review", "code", "failed", 1, None, None),
+        ("score", "easy", "first", 1, 2, GOOD),
+        ("score", "hard", "fallback", 2, 4, GOOD),
+        ("score", "hopeless", "failed", 2, None, None),
+        ("score", "silent", "failed", 0, None, None),
+        ("tailor", "easy", "failed", 1, None, None),
+        *[("tailor", name, "failed", 0, None, None) for name in ("hard", "hopeless", "silent")],
+    ]
+    consumed = [row for row in recorded if row["reply_id"] not in (1, 7, 10, 11)]
+    landed = spark.read.parquet(f"{out}/model_replies.parquet")
+    assert tuples(landed) == tuples(table("model_replies", consumed))
+    land(out, "job_store", [listing(name) for name in ("easy", "hard", "hopeless")])
+    scored = tuples(jobs.apply_model_scores(spark, out, out), "job_id", "match_score")
+    assert scored == [("easy", 9), ("hard", 9), ("hopeless", None)]
+
+
+def test_a_rerun_resumes_and_asks_only_prompts_without_a_usable_reply(spark, out, monkeypatch):
+    subjects = list("abcdef")
+    recorded = [reply("score", name, "prose" if name == "f" else GOOD) for name in subjects]
+    replay, exchange = Replay(table("model_replies", recorded), 1), ModelExchange(spark, out)
+    append = AppendLog.append
+
+    def ask(changed=None, chunk_requests=100):
+        def send(parts, *settings):
+            asked.update(subject for (subject,) in tuples(parts, "subject"))
+            return replay(parts, *settings)
+
+        asked = set()
+        prompts = [("score", name, 1, f"{name} {name == changed}") for name in subjects]
+        exchange.ask(table(PARTS, prompts), [send], chunk_requests)
+        return asked
+
+    def stop_before_the_second_landing(log, rows):
+        if log is exchange.landed and not log.read().isEmpty():
+            raise RuntimeError("stopped by the test")
+        append(log, rows)
+
+    monkeypatch.setattr(AppendLog, "append", stop_before_the_second_landing)
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        ask(chunk_requests=3)
+    monkeypatch.undo()
+    early = {subject for (subject,) in tuples(exchange.landed.read(), "subject")}
+    assert early and ask() == set(subjects) - early | {"f"}
+    assert ask(changed="a") == {"a", "f"}
+    assert tuples(exchange.landed.read()) == tuples(replay.recorded)
+
+
+def test_a_request_carries_its_parts_in_order_with_the_settings_of_its_task():
+    class Echo(HttpSender):
+        def send(self, message):
+            return 200, json.dumps(message)
+
+    parts = [("review", "code", 2, "b"), ("review", "code", 1, "a"), ("score", "1", 1, "c")]
+    parts += [("tailor", "1", 1, "d"), ("tailor", "2", 1, "too long")]
+    replies = Echo("", max_bytes=5, n_tasks=2)(table(PARTS, parts), TASKS, 100)
+    *sent, refused = tuples(replies, "task", "subject", "status_code", "body")
+    assert refused == ("tailor", "2", 413, None)
+    messages = [json.loads(body) for *_, body in sent]
+    assert messages[0]["contents"] == [{"parts": [{"text": "a"}, {"text": "b"}]}]
+    settings = [message["generationConfig"] for message in messages]
+    assert [one.get("temperature") for one in settings] == [None, 0.1, 0.2]
+    assert settings[1]["responseJsonSchema"]["properties"]["match_score"] == {"type": "integer"}
 
 
 def test_the_http_sender_retries_only_what_may_pass(monkeypatch):
@@ -82,8 +158,8 @@ def test_the_http_sender_retries_only_what_may_pass(monkeypatch):
     urlopen = MagicMock(side_effect=[TimeoutError(), refusal(429), answer, refusal(400)])
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     monkeypatch.setenv("MODEL_API_KEY", "made-up")
-    send = HttpSender("https://model.example", backoff_seconds=0)
-    assert [send("hello"), send("again")] == [(200, "yes"), (400, "no")]
+    send = HttpSender("https://model.example", backoff_seconds=0).send
+    assert [send({"n": 1}), send({"n": 2})] == [(200, "yes"), (400, "no")]
     request = urlopen.call_args.args[0]
-    assert json.loads(request.data)["contents"] == [{"parts": [{"text": "again"}]}]
+    assert json.loads(request.data) == {"n": 2}
     assert request.get_header("X-api-key") == "made-up"
