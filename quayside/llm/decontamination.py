@@ -99,19 +99,28 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 def local_alignments(
     item: np.ndarray, passage: np.ndarray, min_score: int
 ) -> Iterator[tuple[int, int, int]]:
-    """The start, stop and score of the best alignment, then of the best on either side, and so on."""
+    """The start, stop and score of the best alignment, then of the best on either side, and so on.
+
+    A long passage is taken in overlapping stretches, so many copies in a row cost linear time.
+    """
+    longest = len(item) * (MATCH - GAP) // -GAP
     waiting = [(0, len(passage))]
     while waiting:
         low, high = waiting.pop()
         if MATCH * (high - low) < min_score:
             continue
-        score, length = smith_waterman(item, passage[low:high])
-        if score >= min_score:
-            stop = low + length
-            reach = max(stop - len(item) * (MATCH - GAP) // -GAP, low)
-            start = stop - smith_waterman(item[::-1], passage[reach:stop][::-1])[1]
+        end = min(low + 4 * longest, high)
+        # An alignment that starts from here on may go on beyond the stretch.
+        unsure = high if end == high else end - longest
+        score, length = smith_waterman(item, passage[low:end])
+        if score < min_score:
+            waiting.append((unsure, high))
+            continue
+        stop = low + length
+        start = stop - smith_waterman(item[::-1], passage[low:stop][::-1])[1]
+        if start < unsure:
             yield start, stop, score
-            waiting += [(low, start), (stop, high)]
+        waiting += [(low, start), (stop if start < unsure else start, high)]
 
 
 class _SeedIndex:
@@ -123,7 +132,8 @@ class _SeedIndex:
         owners = words.owners()[firsts]
         surprise = _word_surprise(words.hashes, docs)
         _, kinds, uses = np.unique(hashes, return_inverse=True, return_counts=True)
-        bits = sum(surprise[firsts + step] for step in range(rule.seed_words)) - np.log2(uses[kinds])
+        bits = sum(surprise[firsts + step] for step in range(rule.seed_words))
+        bits -= np.log2(uses[kinds])
         rarest_quarter = pd.Series(bits).groupby(owners).rank("max", pct=True).to_numpy() > 0.75
         rare = np.flatnonzero((bits >= rule.seed_bits) | rarest_quarter)
         rare = rare[np.argsort(hashes[rare])]

@@ -38,6 +38,8 @@ MAX_LANGUAGES = 500
 
 # The more text at once, the more of its words are repeats that need no lattice of their own.
 _TEXT_BYTES = 4 << 20
+# The forward pass takes a step per byte, so a longer run of letters counts as several words.
+_MAX_WORD_BYTES = 1020
 # The bytes of words in one lattice, times the languages that are scored on it.
 _LATTICE_CELLS = 1 << 19
 
@@ -189,17 +191,22 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
 def text_log_likelihoods(texts: pa.Array, models: LanguageModels) -> np.ndarray:
     """A row per language with the log-likelihood of each text's words."""
-    words = plain_words(texts, digits=False)
+    words = _letter_words(texts)
     codes, examples = _distinct(words.hashes)
     spellings = _spell(words, examples)
     sizes = (words.ends - words.starts)[examples] * len(models.languages)
     per_word = np.zeros((len(models.languages), len(examples)), np.float32)
     for cut in portions(sizes, _LATTICE_CELLS):
-        per_word[:, cut] = models.vocabulary.lattice(spellings[cut]).log_likelihoods(models.log_probs)
+        lattice = models.vocabulary.lattice(spellings[cut])
+        per_word[:, cut] = lattice.log_likelihoods(models.log_probs)
     owners = words.owners()
     return np.array([np.bincount(owners, row[codes], len(texts)) for row in per_word])
 
 
+def _letter_words(texts: pa.Array) -> Words:
+    return plain_words(texts, digits=False).divided(_MAX_WORD_BYTES)
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A number for each key, and for each number one place where its key stands."""
     codes, distinct = pd.factorize(keys)
@@ -221,7 +228,7 @@ def _word_counts(labelled: DataFrame, languages: list[str]) -> DataFrame:
     """How often each language, by its number, has each word, as the binary column ``text``."""
 
     def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = plain_words(batch["text"], digits=False)
+        words = _letter_words(batch["text"])
         numbers = pc.index_in(batch["lang"], pa.array(languages, batch["lang"].type)).to_numpy()
         numbers = numbers[words.owners()]
         codes, examples = _distinct(words.hashes + numbers.astype(np.uint64))

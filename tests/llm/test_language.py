@@ -44,7 +44,7 @@ def test_a_word_of_any_length_has_a_finite_likelihood():
 
 @pytest.fixture(scope="module")
 def models():
-    rows = [(n, prose(100, n, letters), lang) for lang, letters in LETTERS.items() for n in range(9)]
+    rows = [(n, prose(100, n, LETTERS[lang]), lang) for lang in LETTERS for n in range(9)]
     rows += [(None, None, "aa"), (50, "no language", None), rows[0]]
     docs = with_clashing_columns(corpus_table("documents", rows))
     return train_language_models(docs, Vocabulary(PIECES))
@@ -53,8 +53,9 @@ def models():
 def test_unseen_texts_get_their_language_from_the_whole_text(models):
     texts = [prose(40, "unseen", letters).upper() for letters in LETTERS.values()]
     texts.append(f"{prose(2000, 0, LETTERS['aa'])} {prose(200_000, 0, LETTERS['cc'])}")
+    texts.append("ab" * 3000 + "xyz日" * 200_000)
     found = tuples(identify_language(documents(texts), models), "doc_id", "lang_pred", "score")
-    assert [lang for _, lang, _ in found] == ["aa", "cc", "xx", "cc"]
+    assert [lang for _, lang, _ in found] == ["aa", "cc", "xx", "cc", "xx"]
     assert all(0.99 < score <= 1 for *_, score in found)
 
 
