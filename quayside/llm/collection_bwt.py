@@ -25,9 +25,9 @@ def sort_suffixes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes of the non-empty strings that lie between ``bounds`` in ``data``.
 
-    Gives their places in ``data`` in order, and the length, up to ``max_prefix``, of the prefix that
-    each shares with the one before. A suffix ends with its string. The files are made nameless in
-    ``folder`` and vanish when closed; without a folder they are held in memory.
+    Gives their places in ``data`` in order, and the length, up to ``max_prefix``, of the prefix
+    that each shares with the one before. A suffix ends with its string. The files are made nameless
+    in ``folder`` and vanish when closed; without a folder they are held in memory.
     """
     longest_first = np.argsort(-np.diff(bounds), kind="stable")
     starts, lengths = bounds[longest_first], np.diff(bounds)[longest_first]
@@ -65,7 +65,7 @@ class _Scan:
     def read_page(
         self, symbols: np.ndarray, prefixes: np.ndarray, places: np.ndarray, strings: np.ndarray
     ) -> None:
-        """Take in the next page, with the newest suffixes of ``strings`` at ascending ``places``."""
+        """Take in a page, with the newest suffixes of ``strings`` at ascending ``places``."""
         places = np.concatenate([self._places, places + len(self._symbols)])
         strings = np.concatenate([self._strings, strings])
         symbols = np.concatenate([self._symbols, symbols])
@@ -101,7 +101,7 @@ class _Scan:
 
 
 class _Transform:
-    """For the suffixes so far, in order: the symbol before each and its prefix shared with the last."""
+    """For the sorted suffixes so far: the symbol before each, and its common-prefix length."""
 
     def __init__(self, files: list[BinaryIO], max_prefix: int, page_entries: int) -> None:
         self.prefix_type = np.min_scalar_type(max_prefix)

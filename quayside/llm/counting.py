@@ -201,7 +201,7 @@ def _messages(nodes: np.ndarray, sender: int, **contents: list[bytes]) -> pa.Tab
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Natural numbers compressed byte plane by byte plane, so that unused high bytes cost nothing."""
+    """Natural numbers compressed one byte plane at a time, so unused high bytes cost nothing."""
     planes = numbers.astype("<u8").ravel().view(np.uint8).reshape(-1, 8).T
     return numbers.size.to_bytes(4) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 

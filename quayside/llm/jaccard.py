@@ -14,12 +14,12 @@ from quayside.llm.arrays import binary_array, bounds_of, bytes_of, list_array, r
 from quayside.llm.batches import in_tiles, map_groups
 from quayside.llm.counting import BLOCK_BYTES, Blocks, Tally, Totals, count_keys, total_of_each
 from quayside.llm.prefix_tree import PrefixTree
-from quayside.llm.rows import broadcast_if_few
 from quayside.llm.words import spaced_words
 from quayside.operators.components import connected_components
 from quayside.operators.execution import materialize
-from quayside.operators.joins import lookup
+from quayside.operators.joins import broadcast_if_few, lookup
 
+_HASH_BITS = 56
 _ORDERED_SETS = """
     doc_id BIGINT, text_hash BIGINT, n_shingles BIGINT, digest BINARY, prefix ARRAY<BIGINT>,
     tokens BINARY"""
@@ -103,11 +103,11 @@ def _identity() -> list[Column]:
 
 
 def _shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 56-bit hashes of each text's distinct shingles, ascending, and their texts' numbers."""
+    """The hashes of each text's distinct shingles, ascending, and their texts' numbers."""
     words = spaced_words(texts)
     firsts, hashes = words.ngrams(n_words)
     short = np.flatnonzero((words.counts > 0) & (words.counts < n_words))
-    hashes = np.concatenate([hashes, words.sequence_hashes(short)]) >> np.uint64(8)
+    hashes = np.concatenate([hashes, words.sequence_hashes(short)]) >> np.uint64(64 - _HASH_BITS)
     owners = np.concatenate([words.owners()[firsts], short]).astype(np.min_scalar_type(len(texts)))
     order = np.argsort(hashes)
     order = order[np.argsort(owners[order], kind="stable")]
@@ -122,7 +122,7 @@ def _ordered_sets(blocks: Blocks, n_words: int, threshold: Fraction) -> DataFram
     one of the tokens in ``prefix``; where there are none, the ``digest`` of the set is null.
     """
     # Counting by leading bits may overcount, which changes the order but keeps it global.
-    dropped_bits = np.uint64(max(56 - blocks.n_bytes.bit_length() - 4, 0))
+    dropped_bits = np.uint64(max(_HASH_BITS - blocks.n_bytes.bit_length() - 4, 0))
 
     def tally(rows: pa.RecordBatch) -> Tally:
         return count_keys(_shingles(rows["text"], n_words)[0] >> dropped_bits)
@@ -130,13 +130,15 @@ def _ordered_sets(blocks: Blocks, n_words: int, threshold: Fraction) -> DataFram
     def order(_: int, rows: pa.RecordBatch, totals: Totals) -> pa.Table:
         hashes, owners = _shingles(rows["text"], n_words)
         rarity = np.frexp(total_of_each(hashes >> dropped_bits, totals))[1].astype(np.uint8)
-        tokens = (rarity.astype(np.int64) << 56 | hashes.view(np.int64))[np.lexsort((rarity, owners))]
+        tokens = rarity.astype(np.int64) << _HASH_BITS | hashes.view(np.int64)
+        tokens = tokens[np.lexsort((rarity, owners))]
         sizes = np.bincount(owners, minlength=len(rows))
         n_own = np.bincount(owners[rarity == 1], minlength=len(rows))
         may_differ = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
         n_prefix = np.clip(may_differ + 1 - n_own, 0, sizes)
         n_shared = np.where(n_prefix > 0, sizes - n_own, 0)
         starts = bounds_of(sizes)[:-1]
+        shared = starts + n_own
         digests = [
             xxhash.xxh3_128_digest(tokens[start : start + size]) if linkable else None
             for start, size, linkable in zip(starts.tolist(), sizes.tolist(), n_prefix.tolist())
@@ -147,8 +149,8 @@ def _ordered_sets(blocks: Blocks, n_words: int, threshold: Fraction) -> DataFram
                 "text_hash": rows["text_hash"],
                 "n_shingles": sizes,
                 "digest": pa.array(digests, pa.binary()),
-                "prefix": list_array(tokens[ranges(starts + n_own, n_prefix)], bounds_of(n_prefix)),
-                "tokens": binary_array(tokens[ranges(starts + n_own, n_shared)], bounds_of(n_shared)),
+                "prefix": list_array(tokens[ranges(shared, n_prefix)], bounds_of(n_prefix)),
+                "tokens": binary_array(tokens[ranges(shared, n_shared)], bounds_of(n_shared)),
             }
         )
 
@@ -179,9 +181,8 @@ def _join_tiles(
     batch: pa.RecordBatch, bounds: np.ndarray, threshold: Fraction
 ) -> Iterator[pa.RecordBatch]:
     """For every set with links in a tile: how many, copies included, and its component's root."""
-    nodes, sizes, n_copies, stripes, lows, highs = (
-        batch[name].to_numpy() for name in ("node", "n_shingles", "n_copies", "stripe", "low", "high")
-    )
+    nodes, sizes, copies = (batch[name].to_numpy() for name in ("node", "n_shingles", "n_copies"))
+    stripes, lows, highs = (batch[name].to_numpy() for name in ("stripe", "low", "high"))
     data, offsets = bytes_of(batch["tokens"])
     tokens, offsets = data.view(np.int64), offsets // 8
     n_links, roots = np.zeros_like(nodes), nodes.copy()
@@ -199,8 +200,8 @@ def _join_tiles(
         same = lows[start] == highs[start]
         for number, linked in tree.join(probes, sizes[probing], threshold, may_lead, same):
             row, partners = stored[number], probing[linked]
-            n_links[row] += n_copies[partners].sum()
-            n_links[partners] += n_copies[row]
+            n_links[row] += copies[partners].sum()
+            n_links[partners] += copies[row]
             others = roots[partners][roots[partners] != roots[row]]
             if len(others):
                 roots[start:stop][np.isin(roots[start:stop], others)] = roots[row]

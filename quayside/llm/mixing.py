@@ -6,8 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.rows import broadcast_if_few
 from quayside.operators.execution import materialize
+from quayside.operators.joins import broadcast_if_few
 
 # The end of a prefix is found by its leading 8 bits, then 20, then all 64, so no leaf is sorted.
 _SEARCH_SHIFTS = (56, 44, 0)

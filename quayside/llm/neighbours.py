@@ -48,7 +48,8 @@ class ListRule:
             for rows in np.split(groups, range(step, len(groups), step)):
                 left, right = rows[:, :, None], rows[:, None, :]
                 cosines = units[rows] @ units[rows].transpose(0, 2, 1)
-                cosines[(sides[left] == sides[right]) | (dimensions[left] != dimensions[right])] = -2
+                barred = (sides[left] == sides[right]) | (dimensions[left] != dimensions[right])
+                cosines[barred] = -np.inf
                 nearest = np.sort(cosines, 2)[:, :, max(size - self.size, 0), None]
                 improving = (cosines >= nearest) & (cosines > floors[left])
                 group, own, other = chosen = np.nonzero(improving | (cosines >= self.threshold))

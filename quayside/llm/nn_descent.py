@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings, from a neighbour graph refined by NN-descent (Dong and others, 2011)."""
+"""Near-duplicate embeddings, from a graph refined by NN-descent (Dong, Charikar and Li, 2011)."""
 
 import logging
 from collections.abc import Iterator
@@ -66,8 +66,8 @@ def find_near_duplicates(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do two of different lengths. Every row is a vector of its own, so repeated rows link
-    with each other; rows of one id are kept together. A null id names no component that has another.
-    Other columns are ignored.
+    with each other; rows of one id are kept together. A null id names no component that has
+    another. Other columns are ignored.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
@@ -84,7 +84,8 @@ def find_near_duplicates(
     nodes = nodes.agg(F.first("vector"), F.min("vec_id"), F.count("*"))
     nodes = nodes.toDF("key", "vector", "representative_id", "n_copies")
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
-    graph, recall = _search(nodes, ListRule(threshold, descent.list_size, descent.n_pivots), descent)
+    rule = ListRule(threshold, descent.list_size, descent.n_pivots)
+    graph, recall = _search(nodes, rule, descent)
     classes = _classes(nodes.drop("vector"), graph)
     placed = lookup(rows.where("key IS NOT NULL").drop("vector"), classes, ["key"])
     every = placed.unionByName(rows.where("key IS NULL").drop("vector"), allowMissingColumns=True)
@@ -119,9 +120,10 @@ def _descend(
     nodes: DataFrame, graph: DataFrame, rule: ListRule, descent: Descent, seed: int
 ) -> DataFrame:
     """Join neighbours of neighbours until a round finds no new link."""
+    progress = ["nvl(sum(n_links), 0)", "count_if(n_links > 0)"]
     links_before, linked_before = -1, -1
     for step in range(descent.max_rounds):
-        n_links, n_linked = graph.selectExpr("nvl(sum(n_links), 0)", "count_if(n_links > 0)").first()
+        n_links, n_linked = graph.selectExpr(*progress).first()
         if n_links <= links_before:
             break
         settled = n_linked - linked_before <= _SETTLED_GROWTH * n_linked
@@ -206,7 +208,7 @@ def _true_link_counts(nodes: DataFrame, threshold: float, descent: Descent) -> D
 
 
 def _recall(graph: DataFrame, truth: DataFrame) -> float:
-    """The lesser of the share of links found and its mean per vector, which large clusters don't rule."""
+    """The share of the audited links that were found, or its mean per vector if that is less."""
     n_vectors, n_true = truth.agg(F.count("*"), F.sum("n_true")).first()
     if not n_vectors:
         return 1.0
@@ -216,7 +218,7 @@ def _recall(graph: DataFrame, truth: DataFrame) -> float:
 
 
 def _links(graph: DataFrame) -> DataFrame:
-    """Each link once, as ``a``, ``b`` and ``cosine``. Whichever list has a link, the other has too."""
+    """Each link once, as ``a``, ``b`` and ``cosine``. A link is in the lists of both its ends."""
     entries = "inline(slice(arrays_zip(neighbours, cosines), 1, n_links)) AS (b, cosine)"
     return graph.selectExpr("node AS a", entries).where("a < b")
 

@@ -63,7 +63,7 @@ def train_quality_model(
     prior: float | None = None,
     seed: int = 0,
 ) -> QualityModel:
-    """Learn what sets the documents whose ``doc_id`` is in ``trusted`` apart from ``docs`` at large.
+    """Learn what sets the documents whose ``doc_id`` is in ``trusted`` apart from all ``docs``.
 
     The model is fitted on the features of a seeded sample of at most ``max_rows`` trusted and as
     many unlabelled documents. ``prior``, the share of good documents, is estimated unless given.

@@ -11,25 +11,29 @@ from quayside.llm.language import Vocabulary, identify_language, train_language_
 from quayside.llm.mixing import word_count
 from quayside.llm.nn_descent import find_near_duplicates
 from quayside.llm.repeats import remove_repeats
-from quayside.llm.rows import broadcast_if_few, fold
+from quayside.llm.rows import fold
 from quayside.llm.sharding import interleave
 from quayside.llm.tables import read_corpus_table
 from quayside.llm.toxicity import score_toxicity, train_toxicity_model
+from quayside.operators.joins import broadcast_if_few
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each embedding's links at a cosine of 0.95 and its class, with the search's audited recall."""
+    """Each embedding's links at a cosine of 0.95 and its class, with the audited recall."""
     found = find_near_duplicates(read_corpus_table(spark, data_dir, "embeddings"), 0.95)
     return found.classes.withColumn("audited_recall", F.lit(found.recall))
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in shards of equal row counts, with its record size and checksum."""
+    """Each document's place in shards of equal row counts, with its record size and checksum.
+
+    A null text counts as no bytes.
+    """
     sharded = interleave(read_corpus_table(spark, data_dir, "documents"), recipe.N_SHARDS)
     return sharded.select(
         "doc_id",
         (_n_bytes("text") + recipe.RECORD_HEADER_BYTES).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",
@@ -39,7 +43,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity and toxic passages, learned from the labels that are not held out."""
+    """Each document's toxicity and toxic passages, learned from the labels not held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels").where(~recipe.label_held_out())
     scored = score_toxicity(docs, train_toxicity_model(docs, labels))

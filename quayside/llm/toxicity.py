@@ -51,8 +51,8 @@ class Lexicon:
         uses = np.flatnonzero(found >= 0)
         uses = uses[np.argsort(found[uses], kind="stable")]
         texts = np.searchsorted(words.bounds, uses, "right")
-        echoes = (np.diff(found[uses]) == 0) & (np.diff(texts) == 0) & (np.diff(uses) <= _ECHO_WORDS)
-        found[uses[1:][echoes]] = -1
+        again = (np.diff(found[uses]) == 0) & (np.diff(texts) == 0)
+        found[uses[1:][again & (np.diff(uses) <= _ECHO_WORDS)]] = -1
         return np.append(self.log_odds, 0)[found] - self.drift
 
 

@@ -26,7 +26,8 @@ def model():
 
 def test_unseen_junk_is_rejected_without_a_single_negative_label(model):
     assert model.prior == pytest.approx(0.75, abs=0.05)
-    scores = tuples(score_quality(documents(map(text, range(1000, 1200))), model), "doc_id", "score")
+    unseen = documents(map(text, range(1000, 1200)))
+    scores = tuples(score_quality(unseen, model), "doc_id", "score")
     assert [score >= 0.3 for _, score in scores] == [n % 4 > 0 for n in range(200)]
 
 

@@ -37,7 +37,8 @@ def test_held_out_languages_are_recognised(spark):
     docs = by_id(folder, "documents")
     judged = [row for row in records(queries.predicted_languages(spark, folder)) if row["held_out"]]
     assert {row["doc_id"] for row in judged} == {n for n in docs if fold(n, 3) == 1}
-    assert sum(row["lang_pred"] == docs[row["doc_id"]]["lang"] for row in judged) > 0.98 * len(judged)
+    n_right = sum(row["lang_pred"] == docs[row["doc_id"]]["lang"] for row in judged)
+    assert n_right > 0.98 * len(judged)
 
 
 @pytest.mark.parametrize("sample", and_odd("sf0.001"))
@@ -46,7 +47,7 @@ def test_digests_describe_the_texts(spark, sample):
     texts = {n: row["text"] for n, row in by_id(folder, "documents").items()}
     manifest = tuples(queries.shard_manifest(spark, folder), "doc_id", "size", "text_crc32")
     assert manifest == [
-        (n, 16, None) if text is None else (n, len(text.encode()) + 16, zlib.crc32(text.encode()))
+        (n, 16, 0) if text is None else (n, len(text.encode()) + 16, zlib.crc32(text.encode()))
         for n, text in sorted(texts.items())
     ]
     for row in records(queries.repeat_removal_report(spark, folder)):

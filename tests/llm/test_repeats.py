@@ -59,7 +59,8 @@ def assert_like_brute_force(texts, window, **options):
 
 @pytest.mark.parametrize("max_group", [4096, 3])
 def test_passages_copies_and_periods_are_removed_to_the_byte(max_group):
-    passage, exact, copied = prose(90, "passage", "aébc日"), prose(60, "exact")[:200], prose(200, "c")
+    passage, exact = prose(90, "passage", "aébc日"), prose(60, "exact")[:200]
+    copied = prose(200, "c")
     texts = [f"{prose(n, n)}{passage}{prose(30 - n, -n)}" for n in range(30)]
     texts += [f"<{exact}>", f"[{exact}]", f"({exact[::-1][:199]})", f"/{exact[::-1][:199]}/"]
     texts += [copied, copied, f"{copied[:500]}X{copied[501:]}", "ab" * 101, "z" * 200, "y" * 201]
