@@ -1,18 +1,20 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
-corpus's other tables.
+corpus's other tables. As a script, this takes that folder and a new one for the results.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import recipe
 from quayside.llm.decontamination import decontaminate
 from quayside.llm.jaccard import drop_near_duplicates
-from quayside.llm.sharding import interleave
+from quayside.llm.sharding import interleave, write_shards
 from quayside.llm.tables import read_corpus_table
-from quayside.session import scratch_folder
+from quayside.session import build_session, scratch_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -49,7 +51,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated ones too, a ``shard`` and a ``slot``, keeping the mixture in each."""
+    """Give every row, repeated ones too, a ``slot`` in a ``shard`` that has the mixture."""
     return interleave(docs.select(DOCUMENT_COLUMNS), recipe.N_SHARDS, strata=["source", "lang"])
 
 
@@ -74,3 +76,17 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}")
         docs = spark.read.parquet(f"{out_dir}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and write the shards' files to ``shards`` beside the stages' tables."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("out_dir", help="a new folder for the results")
+    folders = parser.parse_args()
+    sharded = run(build_session("corpus_pipeline"), folders.data_dir, folders.out_dir)
+    write_shards(sharded, f"{folders.out_dir}/shards")
+
+
+if __name__ == "__main__":
+    main()
