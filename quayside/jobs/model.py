@@ -28,7 +28,7 @@ def render_scoring_prompts(
 
 
 def render_model_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the other jobs need to ask the model, in parts: scoring, tailoring and review prompts."""
+    """The scoring, tailoring and review prompts whose answers the other jobs need, in parts."""
     stored = read_listings(spark, data_dir)
     return _prompts(stored, tailoring.requests(stored), read_table(spark, data_dir, "corpus_files"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.execution import materialize
-from quayside.operators.joins import lookup
+from quayside.operators.joins import broadcast_if_few, lookup
 from quayside.plans import prompts, replies
 from quayside.session import scratch_folder
 from quayside.sinks.files import overwrite_table
@@ -53,10 +53,9 @@ class ModelExchange:
         n_chunks = math.ceil(pending.count() / chunk_requests)
         for chunk in _chunks(lookup(parts, pending, REQUEST_KEY, "inner"), n_chunks):
             for attempt, send in enumerate(senders, 1):
-                allowed = [name for name, task in self._tasks.items() if attempt <= task.max_attempts]
-                chunk = chunk.where(F.col("task").isin(allowed))
+                chunk = chunk.where(F.col("task").isin(self._tasks_allowing(attempt)))
                 settled = self._attempt(chunk, send, attempt).where("usable")
-                chunk = chunk.join(F.broadcast(settled), REQUEST_KEY, "left_anti")
+                chunk = chunk.join(broadcast_if_few(settled), REQUEST_KEY, "left_anti")
 
     def outcomes(self, parts: DataFrame) -> DataFrame:
         """For each request: which attempt, if any, gave its current prompt a usable reply."""
@@ -74,6 +73,9 @@ class ModelExchange:
         joined = settled.join(payloads, [*REQUEST_KEY, "reply_id"], "left")
         return joined.select(*settled.columns, "payload")
 
+    def _tasks_allowing(self, attempt: int) -> list[str]:
+        return [name for name, task in self._tasks.items() if attempt <= task.max_attempts]
+
     def _attempts(self) -> DataFrame:
         return self._noted.read().join(self.landed.read(), "reply_id", "left_semi")
 

@@ -27,9 +27,9 @@ def lookup(
 
 
 def optional_lookup(facts: DataFrame, dimension: DataFrame, key: str, identity: str) -> DataFrame:
-    """A left ``lookup`` on a key that is often null. Those facts are spread by their ``identity``."""
-    scatter = F.nvl2(key, F.lit(0), F.hash(identity))
-    scattered, known = facts.withColumn("scatter", scatter), dimension.withColumn("scatter", F.lit(0))
+    """A left ``lookup`` on a key that is often null. Those facts are spread by ``identity``."""
+    scattered = facts.withColumn("scatter", F.nvl2(key, F.lit(0), F.hash(identity)))
+    known = dimension.withColumn("scatter", F.lit(0))
     return lookup(scattered, known, [key, "scatter"]).drop("scatter")
 
 
@@ -54,7 +54,7 @@ def salted_join(
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Mark stored short rows for broadcast if a count shows them few; otherwise they are shuffled."""
+    """Mark short rows for broadcast if a count shows them few; otherwise they are shuffled."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 

@@ -82,7 +82,7 @@ def with_nearest(
     placed = events.where(seeking | (sought & placeable)).withColumns(
         {
             "clock": clock,
-            # Rows that can match nothing are scattered, so that nulls make no hot group of their own.
+            # Rows that can match nothing are scattered, so that nulls make no hot group.
             "slot": F.when(placeable, F.floor(clock / width)).otherwise(F.xxhash64(identity)),
             "offer": F.when(sought & placeable, F.struct(clock.alias("clock"), identity)),
             "is_seeking": seeking,

@@ -25,8 +25,8 @@ DAILY_REQUIRED = ("status", "volume", "open_price", "close_price", "high_price",
 
 def _amount(variant: Column) -> Column:
     """A number both as given and rounded for the fact, where it is null if it does not fit."""
-    rounded = js.number(variant, CONVERTED_TYPE)
-    return F.struct(js.number(variant).alias("given"), rounded.alias("rounded"))
+    fitted = js.number(variant, CONVERTED_TYPE)
+    return F.struct(js.number(variant).alias("given"), fitted.alias("rounded"))
 
 
 def _too_large(*amounts: str) -> Rules:
@@ -94,7 +94,8 @@ def converted_price_fact(checked: DataFrame) -> DataFrame:
 def checked_daily_prices(responses: DataFrame) -> DataFrame:
     """The latest quote of each symbol and date as one wide row, checked against the daily fact."""
     keys = prices.PRICE_KEYS
-    quotes = prices.read_quotes(responses, extra_keys=["status"], exact_keys=["volume", *keys.values()])
+    numbers = ["volume", *keys.values()]
+    quotes = prices.read_quotes(responses, extra_keys=["status"], exact_keys=numbers)
     wide = prices.latest_quotes(quotes).withColumns(
         {
             "symbol": F.col("ticker"),

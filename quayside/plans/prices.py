@@ -130,7 +130,7 @@ def latest_rates(rates: DataFrame, rate: js.Reader = js.number) -> DataFrame:
 def select_rows(
     feed: DataFrame, tickers: Collection[str] = (), dates: Collection[date] = ()
 ) -> DataFrame:
-    """Of the usable checked rows, keep those of the given tickers and dates; none given means all."""
+    """Keep a feed's rejects, and its rows of the given tickers and dates; none given means all."""
     for name, wanted in (("ticker", tickers), ("date", dates)):
         if wanted:
             feed = feed.where(F.col(name).isin(*wanted) | F.isnotnull("broken_rule"))

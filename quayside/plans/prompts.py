@@ -1,4 +1,4 @@
-"""The prompts for a hosted language model, as rows of ``task``, ``subject``, ``part`` and ``prompt``.
+"""Prompts for a hosted language model, as rows of ``task``, ``subject``, ``part`` and ``prompt``.
 
 A request's prompt is its parts in order. Only a review has several, so that no row grows with the
 size of a corpus.

@@ -74,7 +74,7 @@ def tailor(
 
 def analyse(stored: DataFrame, answers: DataFrame) -> DataFrame:
     """What each described listing asks for: as the model saw it in its ``answer``, else by rule."""
-    pain = F.coalesce(*[F.when(F.col("theme") == theme, text) for theme, text in PAIN_POINTS.items()])
+    pain = F.coalesce(*[F.when(F.col("theme") == key, text) for key, text in PAIN_POINTS.items()])
     by_rule = F.struct("keywords", "top_stack", pain.alias("pain_points")).alias("by_rule")
     described = with_keywords(stored.where("description IS NOT NULL"))
     return (

@@ -142,7 +142,7 @@ class KeyedTable:
         return [name for name in names if name.endswith(("-full", "-merged", "-changes"))]
 
     def _live_folders(self) -> list[str]:
-        """The newest finished full copy, then the finished changes since that are not superseded."""
+        """The newest finished full copy, then the finished later folders that still count."""
         live, wanted = [], ("-full", "-merged", "-changes")
         for name in reversed(self._folders()):
             if name.endswith(wanted) and storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):

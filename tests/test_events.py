@@ -132,8 +132,9 @@ def test_the_fifth_timed_click_makes_a_frequent_clicker(spark, data):
 
 def test_clicks_without_a_product_form_a_group_of_their_own(spark, data):
     land(data, "affiliate_links", [{"link_id": 2, "url": "https://b.example", "product_id": 7}])
-    rows = [event("click", user, None, link_id=link) for user, link in [(1, 1), (1, 9), (None, None)]]
-    rows += [event("click", 1, START, link_id=2), event("click", None, START, link_id=2, chart=None)]
+    clicks = [(1, 1), (1, 9), (None, None), (1, 2)]
+    rows = [event("click", user, None, link_id=link) for user, link in clicks]
+    rows += [event("click", None, START, link_id=2, chart=None)]
     land(data, "chart_events", [*rows, *rows, event("view", 1, None), event("view", 1, START)])
     assert tuples(jobs.product_click_report(spark, data)) == [
         (None, 7, 1, 0, 1, None),
@@ -149,7 +150,8 @@ def test_a_click_takes_the_last_view_of_the_half_hour_before_it(spark, data):
     clicks = [event("click", 1, time, event_id=10 + n) for n, time in enumerate(times)]
     clicks += [event("click", None, START, event_id=20)]
     clicks += [event("click", 1, START, event_id=21, chart="other")]
-    attributed = jobs.attribute_clicks_to_views(spark, land(data, "chart_events", views + clicks * 2))
+    land(data, "chart_events", views + clicks * 2)
+    attributed = jobs.attribute_clicks_to_views(spark, data)
     assert tuples(attributed, "click_id", "view_id", "delay_ms") == [
         (10, 2, 0),
         (11, 2, 1),

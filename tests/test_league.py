@@ -117,8 +117,8 @@ def test_a_run_that_lands_in_two_halves_ends_as_one_successful_row(spark, data,
 def test_the_first_entry_of_a_name_wins_and_an_alias_is_followed_once(spark, data):
     flat = [{"team_key": 7, "team_name": "Étoile", "team_founded": "c. 1900"}, {"team_key": ""}]
     calls = [call(1, "a_teams", a_teams("replaced")), call(1, "a_teams", a_teams(" TOWN", "town"))]
-    teams = jobs.league_teams(spark, land(data, "api_responses", [*calls, call(1, "b_teams", flat)]))
-    assert tuples(teams) == [
+    land(data, "api_responses", [*calls, call(1, "b_teams", flat)])
+    assert tuples(jobs.league_teams(spark, data)) == [
         (1, "league_a", "town utd", "L1", "1", 1900, None, 'Port "A", Shire'),
         (1, "league_b", "", "L1", "", None, None, None),
         (1, "league_b", "étoile", "L1", "7", None, None, None),
@@ -235,8 +235,8 @@ def test_the_warehouse_keeps_each_teams_newest_valid_row_from_any_export(spark,
         stored = jobs.standings_warehouse_load(spark, "", out, str(tmp_path / str(run_id)))
         return tuples(stored, "team_id", "team_name")
 
-    assert load(2, "\n", "1,One", "2,Two", "3,Three") == [("1", "One"), ("2", "Two"), ("3", "Three")]
     expected = [("1", "New"), ("2", "Two"), ("3", "Three")]
+    assert load(2, "\n", "1,One", "2,Two", "3,Three") == [("1", "One"), *expected[1:]]
     for _ in range(2):
         assert load(3, "\r\n", "1,New", "2,Twin", "2,Other", '3,""', "Unknown,X", ",Y") == expected
     assert load(1, "\n", "1,Old", "4,Four") == [*expected, ("4", "Four")]

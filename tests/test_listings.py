@@ -264,7 +264,7 @@ def test_companies_that_would_share_a_file_are_counted(spark, data):
 
 def test_a_lookup_decodes_only_arrays_of_strings(spark, data):
     lists = ['["C\\u002b", "go", "go"]', "[]", '["a", 1]', None, '["not asked"]']
-    land(data, "job_store", [listing(str(n), key_technologies=text) for n, text in enumerate(lists)])
+    land(data, "job_store", [listing(str(n), key_technologies=one) for n, one in enumerate(lists)])
     asked = [reply("score", subject, "", status_code=500) for subject in "001239"]
     land(data, "model_replies", [*asked, reply("tailor", "4", "")])
     found = tuples(jobs.lookup_listings(spark, data), "job_id", "technologies", "n_technologies")

@@ -113,7 +113,8 @@ def test_an_hour_alerts_only_above_a_tenth_of_failed_runs(spark, data, out):
         return tuples(streaming.stream_run_health(spark, land(data, "run_log", runs), out))
 
     failed = logged(0, 30, execution_status="FAILED", api_call_count=2)
-    assert after(failed, logged(1, 10), *map(logged, range(2, 10))) == [(at(), 10, 1, 2, 20, 30, False)]
+    others = [logged(1, 10), *map(logged, range(2, 10))]
+    assert after(failed, *others) == [(at(), 10, 1, 2, 20, 30, False)]
     late = logged(10, execution_status="FAILED", started_at=at(minutes=59))
     assert after(failed, late, logged(11, started_at=at(hours=1))) == [
         (at(), 11, 2, 2, 20, 30, True),

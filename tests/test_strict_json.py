@@ -121,7 +121,7 @@ def read_digits(reader, numbers):
 def test_whole_numbers_may_be_written_in_any_way():
     texts = ["1.5e3", "7.0", str(2**63 - 1), "-9.007199254740993e15", "0e999999999999", "120e-1"]
     assert read_digits(whole_number, texts) == [1500, 7, 2**63 - 1, -9007199254740993, 0, 12]
-    texts = [str(2**63), "1.5", '"7"', "1e-30", "1e-999999999", "1e999", "1.00000000000000000000001"]
+    texts = [str(2**63), "1.5", '"7"', "1e-30", "1e-999999999", "1e999", f"1.{1:023}"]
     assert read_digits(whole_number, texts) == [None] * len(texts)
 
 
