@@ -17,6 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges into whichever of itself and its neighbours has the smallest hash. That removes a fixed
     share of the nodes, so even a single long chain takes a logarithmic number of ever cheaper
     passes. There are only aggregates and lookups, so no task holds all the neighbours of a hub.
+    The first pass goes by the nodes' own order, which settles a star around its least node at once.
     """
     links = materialize(_both_ways(links))
     merges = []
@@ -38,7 +39,8 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _choose_components(links: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node"))
+        rank = F.xxhash64(end, F.lit(seed)) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     smallest = F.min(F.least(ranked("a"), ranked("b")))["node"].alias("component")
     return links.groupBy(F.col("a").alias("node")).agg(smallest)
