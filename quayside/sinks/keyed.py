@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside import storage
-from quayside.operators.joins import lookup, matching, not_matching
+from quayside.operators.joins import BROADCAST_ROWS, lookup, matching, not_matching
 from quayside.sinks.files import empty_table
 
 Narrowing = Callable[[DataFrame], DataFrame]
@@ -125,15 +125,21 @@ class KeyedTable:
             return rows
         changes = by_key(self._changes(live[1:]))
         versions = rows.unionByName(by_value(changes.where("is_row")), allowMissingColumns=True)
-        return self._not_superseded(versions, changes).select(*self.schema.names)
+        # One value, such as a large campaign, may select far more rows than have ever changed.
+        few = by_value is not _all and changes.count() <= BROADCAST_ROWS
+        return self._not_superseded(versions, changes, few).select(*self.schema.names)
 
     def _changes(self, folders: list[str]) -> DataFrame:
         schema = f"{self.schema.toDDL()}, is_row BOOLEAN, write_number INT"
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _not_superseded(self, versions: DataFrame, changes: DataFrame) -> DataFrame:
+    def _not_superseded(
+        self, versions: DataFrame, changes: DataFrame, few_changes: bool = False
+    ) -> DataFrame:
         key = F.struct(*self.keys).alias("whole_key")
         last_writes = changes.groupBy(key).agg(F.expr("max(write_number) AS last_write"))
+        if few_changes:
+            last_writes = F.broadcast(last_writes)
         dated = lookup(versions.select("*", key), last_writes, ["whole_key"])
         return dated.where("write_number <=> last_write").drop("whole_key", "last_write")
 

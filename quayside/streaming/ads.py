@@ -39,7 +39,8 @@ def stream_campaign_spend(
         fresh = materialize(newer_than(delivered, rivals, known_ads.keys, ["loaded_at"]))
         moves = "explode(array_compact(array(campaign_id, replaced.campaign_id))) AS campaign_id"
         touched = counted_keys(fresh.selectExpr(moves), spend.keys)
-        staying = not_matching(known_ads.find(touched, spend.keys), fresh, known_ads.keys)
+        restated = counted_keys(fresh, known_ads.keys)
+        staying = not_matching(known_ads.find(touched, spend.keys), restated, known_ads.keys)
         current = fresh.drop("replaced").unionByName(staying)
         totals = current.groupBy("campaign_id").agg(*ad_reports.totals())
         spend.merge(totals, cleared=touched)
