@@ -180,7 +180,7 @@ def _tiles(sets: DataFrame, linkable: DataFrame, stripe_shingles: int) -> DataFr
 def _join_tiles(
     batch: pa.RecordBatch, bounds: np.ndarray, threshold: Fraction
 ) -> Iterator[pa.RecordBatch]:
-    """For every set with links in a tile: how many, copies included, and its component's root."""
+    """For every set with links in a tile: how many, copies included, and the least it reaches."""
     nodes, sizes, copies = (batch[name].to_numpy() for name in ("node", "n_shingles", "n_copies"))
     stripes, lows, highs = (batch[name].to_numpy() for name in ("stripe", "low", "high"))
     data, offsets = bytes_of(batch["tokens"])
@@ -202,9 +202,9 @@ def _join_tiles(
             row, partners = stored[number], probing[linked]
             n_links[row] += copies[partners].sum()
             n_links[partners] += copies[row]
-            others = roots[partners][roots[partners] != roots[row]]
-            if len(others):
-                roots[start:stop][np.isin(roots[start:stop], others)] = roots[row]
+            joined = np.append(roots[partners], roots[row])
+            if joined.min() < joined.max():
+                roots[start:stop][np.isin(roots[start:stop], joined)] = joined.min()
     yield pa.record_batch({"node": nodes, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
 
