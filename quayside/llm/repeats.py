@@ -6,7 +6,8 @@ So texts are cut into short pieces, and pieces that could share a window are sor
 Every window picks an *anchor* within itself, by its content alone, so equal windows pick equal
 anchors. A *piece* is the text under the consecutive windows that pick one anchor, and every window
 belongs to exactly one. Spark groups the pieces by anchor, and each task builds the suffix arrays of
-its groups, in which a repeated window shares a prefix of its full length with a neighbour.
+its groups, in which a repeated window shares a prefix of its full length with a neighbour. The
+anchor is the same throughout a group, so it is abbreviated to its hash, which saves many rounds.
 """
 
 from collections.abc import Iterator
@@ -35,6 +36,7 @@ from quayside.llm.counting import BLOCK_BYTES, Blocks, Tally, Totals, count_keys
 from quayside.llm.rows import broadcast_if_few
 from quayside.operators.execution import materialize
 
+_HASH_BYTES = 8
 _COLLECTION_BYTES = 1 << 19
 _WINDOWS_AT_ONCE = 1 << 15
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -46,7 +48,7 @@ _RESULT = """
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 200, *, max_group: int = 4096, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, window: int = 200, *, max_group: int = 1024, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Remove each byte of ``text`` under a string of ``window`` bytes that also starts elsewhere.
 
@@ -62,23 +64,22 @@ def remove_repeats(
     A null text is empty, and a text shorter than the window is kept whole. Every row is a document
     of its own, whatever its id, so repeated rows lose their text. Other columns are ignored.
     """
-    if window < 8:
-        raise ValueError("window must be at least 8 bytes")
+    if window < _HASH_BYTES:
+        raise ValueError(f"window must be at least {_HASH_BYTES} bytes")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     blocks = Blocks(texts, block_bytes)
     cut = materialize(_cut(blocks, window))
     pieces = cut.where("text IS NOT NULL")
-    groups = pieces.groupBy("anchor").agg(
-        (F.count_distinct("digest") > max_group).alias("crowded"), F.count("block").alias("n_open")
-    )
-    groups = materialize(groups.where("n_open > 0").drop("n_open"))
+    short_window = window - _anchor_bytes(window) + _HASH_BYTES
     unique = cut.where("text IS NULL").select("block", "start", "stop")
-    crowded = groups.where("crowded").select("anchor")
+    sizes = pieces.groupBy("anchor").agg(F.count_distinct("digest").alias("size"))
+    crowded = materialize(sizes.where(sizes.size > max_group))
     if not crowded.isEmpty():
-        split = pieces.join(broadcast_if_few(crowded), "anchor", "left_semi")
-        unique = unique.union(_unique_by_window(split, window, block_bytes))
-    wanted = broadcast_if_few(groups.where("NOT crowded").select("anchor"))
-    unique = unique.union(_unique_by_suffixes(pieces.join(wanted, "anchor", "left_semi"), window))
+        crowded = broadcast_if_few(crowded)
+        split = pieces.join(crowded, "anchor", "left_semi")
+        unique = unique.union(_unique_by_window(split, short_window, block_bytes))
+        pieces = pieces.join(crowded, "anchor", "left_anti")
+    unique = unique.union(_unique_by_suffixes(pieces, short_window))
     return blocks.map_with(unique, lambda _, rows, runs: _remove(rows, runs, window), _RESULT)
 
 
@@ -88,21 +89,38 @@ class _Pieces:
 
     starts: np.ndarray
     stops: np.ndarray
+    anchors: np.ndarray
     hashes: np.ndarray  # of the anchors in the first row, and of the whole pieces in the second
 
     @classmethod
     def of(cls, texts: pa.Array, window: int) -> "_Pieces":
         data, bounds = bytes_of(texts)
-        anchor_bytes = max(window // 2, 8)
+        anchor_bytes = _anchor_bytes(window)
         changes, picks = _pick_anchors(data, window, window - anchor_bytes + 1)
         ends = np.maximum(bounds[1:] - window + 1, bounds[:-1])
-        cuts = np.unique(np.concatenate([changes, bounds, ends]))
+        cuts = np.sort(np.concatenate([changes, bounds, ends]))
+        cuts = cuts[run_bounds(cuts)[:-1]]
         within = cuts[:-1] < ends[np.searchsorted(bounds, cuts[:-1], "right") - 1]
         starts, stops = cuts[:-1][within], cuts[1:][within]
         anchors = picks[np.searchsorted(changes, starts, "right") - 1]
         # Both kinds of hash are counted together, and a piece may be no longer than its anchor.
-        anchor_hashes = ~_hash(data, anchors, anchors + anchor_bytes)
-        return cls(starts, stops, np.stack([anchor_hashes, _hash(data, starts, stops + window - 1)]))
+        of_anchors = ~_hash(data, anchors, anchors + anchor_bytes)
+        of_pieces = _hash(data, starts, stops + window - 1)
+        return cls(starts, stops, anchors, np.stack([of_anchors, of_pieces]))
+
+    def abbreviate(self, chosen: np.ndarray, texts: pa.Array, window: int) -> pa.Array:
+        """The bytes of some pieces, each with its anchor's hash in place of the anchor."""
+        content, skipped = bytes_of(texts)[0].tobytes(), _anchor_bytes(window)
+        parts = (self.starts, self.anchors, self.hashes[0], self.stops + window - 1)
+        spelled = [
+            content[start:anchor] + mark.to_bytes(_HASH_BYTES) + content[anchor + skipped : end]
+            for start, anchor, mark, end in zip(*(part[chosen].tolist() for part in parts))
+        ]
+        return pa.array(spelled, pa.binary())
+
+
+def _anchor_bytes(window: int) -> int:
+    return max(window * 3 // 5, _HASH_BYTES)
 
 
 def _pick_anchors(data: np.ndarray, window: int, n_choices: int) -> np.ndarray:
@@ -149,15 +167,12 @@ def _cut(blocks: Blocks, window: int) -> DataFrame:
         alone = {"block": np.full(len(starts), block), "start": starts, "stop": stops}
         mixed = np.flatnonzero(n_in_group > n_copies)
         mixed = mixed[np.sort(np.unique(pieces.hashes[1, mixed], return_index=True)[1])]
-        starts, stops = pieces.starts[mixed], pieces.stops[mixed]
-        content = bytes_of(rows["text"])[0].tobytes()
-        texts = [content[start : stop + window - 1] for start, stop in zip(starts, stops)]
         grouped = {
             "block": pa.array(np.full(len(mixed), block), mask=n_copies[mixed] > 1),
-            "start": starts,
+            "start": pieces.starts[mixed],
             "anchor": pieces.hashes[0, mixed].view(np.int64),
             "digest": pieces.hashes[1, mixed].view(np.int64),
-            "text": pa.array(texts, pa.binary()),
+            "text": pieces.abbreviate(mixed, rows["text"], window),
         }
         return pa.concat_tables([pa.table(alone), pa.table(grouped)], promote_options="default")
 
@@ -168,6 +183,10 @@ def _unique_by_suffixes(pieces: DataFrame, window: int) -> DataFrame:
     folder = _mounted_shared_folder(pieces.sparkSession)
 
     def sort_groups(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
+        # A group in which every piece has copies holds no window that could be unique.
+        undecided = batch["block"].is_valid().to_numpy(zero_copy_only=False)
+        batch = batch.filter(np.logical_or.reduceat(undecided, groups[:-1])[owners_of(groups)])
+        groups = run_bounds(batch["anchor"].to_numpy())
         for cut in portions(np.diff(bytes_of(batch["text"])[1][groups]), _COLLECTION_BYTES):
             collection = batch[groups[cut.start] : groups[cut.stop]]
             data, bounds = bytes_of(collection["text"])
