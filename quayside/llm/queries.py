@@ -47,7 +47,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels").where(~recipe.label_held_out())
     scored = score_toxicity(docs, train_toxicity_model(docs, labels))
-    return scored.select(*_verdict(recipe.MIN_TOXICITY), "passages")
+    return scored.select(*_prediction(recipe.MIN_TOXICITY), "passages")
 
 
 def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned from the good labels that are not held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
     scored = recipe.with_quality(docs, read_corpus_table(spark, data_dir, "labels"))
-    return scored.select(*_verdict(recipe.MIN_QUALITY))
+    return scored.select(*_prediction(recipe.MIN_QUALITY))
 
 
 def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def predicted_languages(
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def _verdict(threshold: float) -> list[Column | str]:
+def _prediction(threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return ["doc_id", recipe.label_held_out().alias("held_out"), "score", predicted]
 

@@ -33,8 +33,8 @@ from quayside.llm.arrays import (
 from quayside.llm.batches import map_groups, portions
 from quayside.llm.collection_bwt import sort_suffixes
 from quayside.llm.counting import BLOCK_BYTES, Blocks, Tally, Totals, count_keys, total_of_each
-from quayside.llm.rows import broadcast_if_few
 from quayside.operators.execution import materialize
+from quayside.operators.joins import broadcast_if_few
 
 _HASH_BYTES = 8
 _COLLECTION_BYTES = 1 << 19
@@ -152,7 +152,7 @@ def _hash(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray
 
 
 def _cut(blocks: Blocks, window: int) -> DataFrame:
-    """The pieces that share their anchor with other ones, and without ``text`` those that are alone.
+    """The pieces that share their anchor with others, and without ``text`` those that are alone.
 
     Every window of a piece with copies is repeated, so it is given once and without its place.
     """
@@ -249,8 +249,9 @@ def _remove(rows: pa.RecordBatch, unique: pa.Table, window: int) -> pa.Table:
     span_bounds = np.searchsorted(starts, spaced)
     owners = owners_of(span_bounds)
     spans = struct_array(start=starts - spaced[owners], stop=stops - spaced[owners])
-    edges = np.concatenate([[0], np.column_stack([starts - owners, stops - owners]).ravel(), [len(data)]])
-    kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
+    edges = np.column_stack([starts - owners, stops - owners]).ravel()
+    stretches = np.diff(edges, prepend=0, append=len(data))
+    kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     return pa.table(
         {
             "doc_id": rows["doc_id"],

@@ -1,11 +1,8 @@
-"""Identifying, sampling and matching the rows of a corpus."""
+"""Identifying and sampling the rows of a corpus."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A table of this many short rows is small enough for every executor to hold.
-BROADCAST_ROWS = 1_000_000
-
 
 def wide_hash(*columns: Column | str) -> Column:
     """A hash of 128 bits, which unlike one of 64 does not collide in a corpus of any size."""
@@ -23,14 +20,6 @@ def fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Mark stored short rows for broadcast if a count shows them few; otherwise they are shuffled.
-
-    By the time Spark finds out for itself that they are few, it has shuffled the texts they meet.
-    """
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def sampled_texts(docs: DataFrame, marks: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """The texts of a seeded choice of at most ``max_rows`` of ``marks``, which has each id once.
 

@@ -14,14 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import (
-    bounds_of,
-    list_array,
-    owners_of,
-    run_bounds,
-    sigmoid,
-    struct_array,
-)
+from quayside.llm.arrays import bounds_of, list_array, owners_of, sigmoid, struct_array
 from quayside.llm.batches import map_texts, readable_text, with_text_fields
 from quayside.llm.rows import sampled_texts
 from quayside.llm.words import Words, plain_words
