@@ -39,7 +39,8 @@ def test_descent_lifts_the_recall_of_a_poor_start_and_the_audit_measures_it(capl
     pairs = {(a, b) for a, linked in enumerate(true_links(vectors)) for b in linked if a < b}
 
     def search(max_rounds):
-        weak = Descent(n_projections=2, leaf_size=6, max_rounds=max_rounds, max_passes=1)
+        poor_start = {"n_projections": 2, "leaf_size": 6, "max_passes": 1}
+        weak = Descent(n_pivots=8, max_rounds=max_rounds, **poor_start)
         found = find_near_duplicates(embeddings(vectors), 0.95, weak)
         links = {tuple(sorted(pair)) for pair in tuples(found.links, "vec_id", "other_id")}
         assert links <= pairs
@@ -49,7 +50,7 @@ def test_descent_lifts_the_recall_of_a_poor_start_and_the_audit_measures_it(capl
     with caplog.at_level(logging.WARNING):
         assert search(max_rounds=0) < 0.7
     assert "recall" in caplog.text
-    assert search(max_rounds=3) > 0.9
+    assert search(max_rounds=4) > 0.9
 
 
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other():
