@@ -217,31 +217,34 @@ def _recall(graph: DataFrame, truth: DataFrame) -> float:
     return min((n_found or 0) / n_true, (shares or 0) / n_vectors)
 
 
-def _links(graph: DataFrame) -> DataFrame:
-    """Each link once, as ``a``, ``b`` and ``cosine``. A link is in the lists of both its ends."""
-    entries = "inline(slice(arrays_zip(neighbours, cosines), 1, n_links)) AS (b, cosine)"
-    return graph.selectExpr("node AS a", entries).where("a < b")
-
-
 def _named_links(nodes: DataFrame, graph: DataFrame) -> DataFrame:
+    """Each link once, though it is in the lists of both its ends."""
+    entries = "inline(slice(arrays_zip(neighbours, cosines), 1, n_links)) AS (b, cosine)"
+    links = graph.selectExpr("node AS a", entries).where("a < b")
     names = nodes.select("node", "representative_id")
-    named = lookup(_links(graph), names.toDF("a", "vec_id"), ["a"])
+    named = lookup(links, names.toDF("a", "vec_id"), ["a"])
     return lookup(named, names.toDF("b", "other_id"), ["b"]).select("vec_id", "other_id", "cosine")
 
 
 def _classes(nodes: DataFrame, graph: DataFrame) -> DataFrame:
-    """By ``key``: the ``n_links`` of a node's rows, copies included, and their ``component_id``."""
-    entries = graph.selectExpr("node", "explode(slice(neighbours, 1, n_links)) AS other")
-    weighted = lookup(entries, nodes.selectExpr("node AS other", "n_copies"), ["other"])
-    counts = weighted.groupBy("node").agg(F.sum("n_copies").alias("n_links"))
-    components = connected_components(_links(graph).select("a", "b"))
+    """By ``key``: the ``n_links`` of a node's rows, copies included, and their ``component_id``.
+
+    A node's circle is itself and its links. The members of a dense cluster have one and the same,
+    so taking apart only the distinct circles does not make a row for every pair.
+    """
+    circle = "array_sort(array_append(slice(neighbours, 1, n_links), node)) AS circle"
+    linked = graph.where("n_links > 0").selectExpr("node", circle).join(nodes, "node")
+    circles = linked.groupBy("circle").agg(F.sum("n_copies").alias("n_rows"))
+    stars = materialize(circles.selectExpr("circle[0] AS a", "explode(circle) AS b", "n_rows"))
+    counts = stars.groupBy(F.col("b").alias("node")).agg(F.sum("n_rows").alias("n_rows"))
+    components = connected_components(stars.select("a", "b"))
     joined = nodes.join(counts, "node", "left").join(components, "node", "left")
     labelled = materialize(
         joined.selectExpr(
             "key",
             "representative_id",
             "nvl(component, node) AS component",
-            "nvl(n_links, 0) + n_copies - 1 AS n_links",
+            "nvl(n_rows, n_copies) - 1 AS n_links",
         )
     )
     names = labelled.groupBy("component").agg(F.min("representative_id").alias("component_id"))
