@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 # Spark's own cast is wider than this: it also takes "7d", "NaN" and hexadecimal.
 DECIMAL_NUMBER = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+# Nearly all numbers have one of these forms, which a cast reads exactly and far more cheaply.
+_PLAIN_INTEGER = r"^-?[0-9]+\z"
+_PLAIN_DECIMAL = r"^-?[0-9]{1,18}(?:\.[0-9]{1,18})?\z"
 
 
 def coerce_int(text: Column) -> Column:
     """Cut a decimal number toward zero; anything else, or anything beyond 32 bits, gives 0."""
-    plain = F.when(text.rlike(r"^-?[0-9]+\z"), text)
+    plain = F.when(text.rlike(_PLAIN_INTEGER), text)
     whole = plain.when(text.rlike(DECIMAL_NUMBER), _split_at_point(text)[0])
     return F.coalesce(whole.try_cast("int"), F.lit(0))
 
@@ -19,7 +22,8 @@ def coerce_int(text: Column) -> Column:
 def whole_number(number: Column) -> Column:
     """A decimal number with a whole value that fits 64 bits, however written: 1.5e3 is 1500."""
     whole, fraction = _split_at_point(number)
-    return F.when(~fraction.rlike("[1-9]"), whole.try_cast("bigint"))
+    plain = F.when(number.rlike(_PLAIN_INTEGER), number)
+    return plain.when(~fraction.rlike("[1-9]"), whole).try_cast("bigint")
 
 
 def rounded(number: Column, precision: int, scale: int) -> Column:
@@ -27,8 +31,10 @@ def rounded(number: Column, precision: int, scale: int) -> Column:
 
     ``precision`` may be 17 at most.
     """
+    data_type = f"decimal({precision},{scale})"
     finer = _split_at_point(number, scale + 1)[0].try_cast("bigint")
-    return (finer * F.lit(Decimal(1).scaleb(-scale - 1))).try_cast(f"decimal({precision},{scale})")
+    from_digits = (finer * F.lit(Decimal(1).scaleb(-scale - 1))).try_cast(data_type)
+    return F.when(number.rlike(_PLAIN_DECIMAL), number.try_cast(data_type)).otherwise(from_digits)
 
 
 def _split_at_point(number: Column, shift: int = 0) -> tuple[Column, Column]:

@@ -133,6 +133,13 @@ def test_nothing_is_rounded_before_its_rule_applies():
     assert evaluate(coerce_int, texts) == [0, -29, 2147483647]
 
 
+def test_plain_numbers_give_what_they_would_with_an_exponent():
+    plain = ["0", "-0", "-0.004", "-0.005", "2.675", "99999999.994", "99999999.995", "9" * 18]
+    plain += [f"1.004{'9' * 15}", f"1.004{'9' * 16}", str(-(2**63)), str(2**63)]
+    for reader in (whole_number, lambda number: rounded(number, 10, 2)):
+        assert evaluate(reader, plain) == evaluate(reader, [f"{text}e0" for text in plain])
+
+
 def test_empty_and_truthy_values():
     empty, false, true = ["null", '""', "[]", "{ }"], ["false", "0", "0.00", "0e0"], ['"0"', "[0]"]
     assert read(js.is_empty, empty + false + true) == [True] * 4 + [False] * 6
