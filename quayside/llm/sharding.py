@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.rows import fingerprint
-from quayside.operators.execution import materialize, shuffle_width
-from quayside.operators.joins import lookup
+from quayside.operators.execution import materialize, shuffle_width, spread
+from quayside.operators.joins import broadcast_if_few, lookup
 from quayside.operators.ordering import number_rows
 
-_COPIES_AT_ONCE = 10_000
-
 
 def interleave(
-    docs: DataFrame, n_shards: int, strata: Sequence[str] = ("source",), seed: int = 0
+    docs: DataFrame,
+    n_shards: int,
+    strata: Sequence[str] = ("source",),
+    seed: int = 0,
+    *,
+    lot_size: int = 10_000,
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, both counted from 0 without gaps.
 
@@ -22,14 +25,16 @@ def interleave(
     fraction of their stratum, and that sequence is cut into runs whose lengths differ by one at
     most. Every shard, and every stretch of one, thus holds each stratum in its overall proportion.
     Only short tickets are ranked and sorted, in slices of even size; the rows are shuffled once.
+    The copies of a repeated row travel as one, and are made again in lots of ``lot_size`` at most,
+    which are dealt over the tasks.
 
     Null is a stratum like any other, and the text plays no part. Every row gets a place of its own,
     also with a null or repeated ``doc_id``; the copies of a repeated row are shuffled apart. With
     fewer rows than shards, some shards stay empty. Columns named like the two new ones are
     replaced, and all others are kept.
     """
-    if n_shards < 1:
-        raise ValueError("n_shards must be at least 1")
+    if min(n_shards, lot_size) < 1:
+        raise ValueError("n_shards and lot_size must be at least 1")
     docs = docs.drop("shard", "slot")
     keyed = docs.select(
         fingerprint(docs).alias("key"),
@@ -37,9 +42,13 @@ def interleave(
         "doc_id",
         F.struct("*").alias("row"),
     )
-    places = _places(materialize(_tickets(keyed, seed)), n_shards, seed)
-    distinct = keyed.select("key", "row").dropDuplicates(["key"])
-    return distinct.join(places, "key").select("row.*", "shard", "slot")
+    tickets = materialize(_tickets(keyed, seed, lot_size))
+    rows, places = keyed.select("key", "row"), _places(tickets, n_shards, seed)
+    placed = rows.dropDuplicates(["key"]).join(places.where("lot = 0"), "key")
+    further_lots = tickets.where("lot > 0").select("key", "lot")
+    if not further_lots.isEmpty():
+        placed = placed.unionByName(_place_lots(rows, further_lots.distinct(), places))
+    return placed.select("row.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -51,14 +60,15 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _tickets(keyed: DataFrame, seed: int) -> DataFrame:
-    """One ticket per row: the row's key, its stratum and its draw in the shuffle."""
+def _tickets(keyed: DataFrame, seed: int, lot_size: int) -> DataFrame:
+    """One ticket per row: its key, its lot among its copies, its stratum and its draw."""
     counted = keyed.groupBy("key", "stratum", "doc_id").agg(F.count("*").alias("n_copies"))
-    firsts = F.expr(f"explode(sequence(1, n_copies, {_COPIES_AT_ONCE}))")
-    copies = F.expr(f"explode(sequence(first, least(n_copies, first + {_COPIES_AT_ONCE - 1})))")
-    numbered = counted.withColumn("first", firsts).withColumn("copy", copies)
+    lots = F.expr(f"explode(sequence(0, (n_copies - 1) DIV {lot_size:d}))")
+    before = F.col("lot") * lot_size
+    copies = F.explode(F.sequence(before + 1, F.least("n_copies", before + lot_size)))
+    numbered = spread(counted.withColumn("lot", lots), "key", "lot").withColumn("copy", copies)
     draw = F.xxhash64(F.lit(seed), "doc_id", "copy").alias("draw")
-    return numbered.select("key", "stratum", draw)
+    return numbered.select("key", "lot", "stratum", draw)
 
 
 def _places(tickets: DataFrame, n_shards: int, seed: int) -> DataFrame:
@@ -68,8 +78,16 @@ def _places(tickets: DataFrame, n_shards: int, seed: int) -> DataFrame:
     # Each stratum has its own phase, or all those of a single row would meet in the middle shard.
     phase = F.pmod(F.xxhash64(F.lit(seed), "stratum"), F.lit(1 << 20)) / (1 << 20)
     fraction = ((F.col("rank") - phase) / F.col("count")).alias("fraction")
-    merged = number_rows(sized.select("key", fraction), [], ["fraction", "key"], "number")
+    merged = number_rows(sized.select("key", "lot", fraction), [], ["fraction", "key"], "number")
     shard = F.expr(f"(number - 1) * {n_shards} DIV {total}")
     slot = F.expr(f"number - 1 - (shard * {total} + {n_shards - 1}) DIV {n_shards}")
     cut = merged.withColumn("shard", shard).withColumn("slot", slot)
-    return cut.select("key", F.col("shard").cast("int"), "slot")
+    return cut.select("key", "lot", F.col("shard").cast("int"), "slot")
+
+
+def _place_lots(rows: DataFrame, lots: DataFrame, places: DataFrame) -> DataFrame:
+    """Send a much repeated row once to each of its ``lots``, where it meets that lot's places."""
+    repeated = rows.join(broadcast_if_few(lots.select("key").distinct()), "key", "left_semi")
+    sent = lookup(lots, repeated.dropDuplicates(["key"]), ["key"], "inner")
+    waiting = spread(places.where("lot > 0"), *lots.columns)
+    return spread(sent, *lots.columns).join(waiting, lots.columns)

@@ -47,6 +47,15 @@ def test_odd_rows_each_get_a_place_and_keep_their_columns():
     assert interleave(docs.limit(0), 3).count() == 0
 
 
+def test_the_copies_of_one_row_are_made_by_many_tasks_and_in_the_same_places():
+    docs = skewed().union(corpus_table("documents", [(-1, "again", "en", "hot")] * 600))
+    in_lots = interleave(docs, 7, lot_size=16).withColumn("task", F.spark_partition_id())
+    placed = tuples(in_lots, "shard", "slot", "doc_id", "text", "task")
+    at_once = tuples(interleave(docs, 7), "shard", "slot", "doc_id", "text")
+    assert [row[:4] for row in placed] == at_once and len(placed) == 1603
+    assert max(Counter(row[4] for row in placed if row[2] == -1).values()) < 200
+
+
 def test_the_files_of_a_shard_hold_its_rows_in_order(out):
     sharded = interleave(skewed(), 3)
     write_shards(sharded, out)
