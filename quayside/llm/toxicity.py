@@ -5,6 +5,7 @@ are found in linear time (Ruzzo and Tompa, 1999), and their scores are judged an
 extreme-value law that chance segments follow (Karlin and Altschul, 1990 and 1993).
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -28,25 +29,28 @@ _FIELDS = """
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of the toxic words, by their hashes.
+    """The log-odds of the toxic words and stems, by their hashes.
 
+    A word weighs as much as the most toxic of its forms: itself, and its first ``stem_bytes``.
     Every word also costs ``drift``, so that a segment ends where the toxic words thin out. A word
     that only echoes its own use a moment before is no new evidence.
     """
 
-    words: pd.Index
+    forms: pd.Index
     log_odds: np.ndarray
+    stem_bytes: Sequence[int]
     drift: float
 
     def weigh(self, words: Words) -> np.ndarray:
         """The score of each word."""
-        found = self.words.get_indexer(words.hashes.view(np.int64))
-        uses = np.flatnonzero(found >= 0)
-        uses = uses[np.argsort(found[uses], kind="stable")]
+        found = [self.forms.get_indexer(hashes) for hashes in words.forms(self.stem_bytes)]
+        weights = np.append(self.log_odds, 0)[np.stack(found)].max(0)
+        uses = np.flatnonzero(weights)
+        uses = uses[np.argsort(words.hashes[uses], kind="stable")]
         texts = np.searchsorted(words.bounds, uses, "right")
-        again = (np.diff(found[uses]) == 0) & (np.diff(texts) == 0)
-        found[uses[1:][again & (np.diff(uses) <= _ECHO_WORDS)]] = -1
-        return np.append(self.log_odds, 0)[found] - self.drift
+        again = (np.diff(words.hashes[uses]) == 0) & (np.diff(texts) == 0)
+        weights[uses[1:][again & (np.diff(uses) <= _ECHO_WORDS)]] = 0
+        return weights - self.drift
 
 
 @dataclass(frozen=True)
@@ -91,6 +95,7 @@ def train_toxicity_model(
     max_rows: int = 40_000,
     prior_strength: float = 2.0,
     min_log_odds: float = 1.5,
+    stem_bytes: Sequence[int] = (6, 7, 8),
     drift: float = 0.02,
     seed: int = 0,
 ) -> ToxicityModel:
@@ -98,8 +103,10 @@ def train_toxicity_model(
 
     A word counts once per document. The prior adds ``prior_strength`` documents to each word,
     divided between the classes as all words are. A word weighs as much as its log-odds, less one
-    standard error, exceed ``min_log_odds``. The chance law and the link are fitted with each
-    document left out of its own lexicon, so they describe unseen text.
+    standard error, exceed ``min_log_odds``. Its stems, of the lengths in ``stem_bytes``, are
+    weighed likewise, so an inflection or compound counts even if no example has it. The chance law
+    and the link are fitted with each document left out of its own lexicon, so they describe unseen
+    text.
 
     Null ids and labels are passed over, an id with both labels is toxic, and copies and most near
     copies of a text count once. Without examples of both classes, no word is toxic and all texts
@@ -108,10 +115,10 @@ def train_toxicity_model(
     marks = labels.where("toxic IS NOT NULL").groupBy("doc_id")
     marks = marks.agg(F.max(F.col("toxic") == 1).alias("toxic"))
     examples = _without_copies(sampled_texts(docs, marks, max_rows, seed))
-    table = _log_odds(examples, prior_strength, min_log_odds).toArrow()
-    index = pd.Index(table["word"].to_numpy())
+    table = _log_odds(examples, stem_bytes, prior_strength, min_log_odds).toArrow()
+    index = pd.Index(table["form"].to_numpy())
     lexicon, less_toxic, less_clean = (
-        Lexicon(index, table[name].to_numpy(), drift)
+        Lexicon(index, table[name].to_numpy(), stem_bytes, drift)
         for name in ("log_odds", "less_toxic", "less_clean")
     )
 
@@ -210,20 +217,22 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return materialize(chosen.agg(F.min("text").alias("text")).select("toxic", readable_text()))
 
 
-def _log_odds(examples: DataFrame, prior_strength: float, min_log_odds: float) -> DataFrame:
-    """The toxic words: their weights, and those with one toxic or one clean document less."""
+def _log_odds(
+    examples: DataFrame, stem_bytes: Sequence[int], prior_strength: float, min_log_odds: float
+) -> DataFrame:
+    """The toxic forms: their weights, and those with one toxic or one clean document less."""
 
     def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = plain_words(batch["text"])
-        codes, distinct = pd.factorize(words.hashes.view(np.int64))
-        uses = pd.unique(words.owners() << 32 | codes)
+        codes, distinct = pd.factorize(words.forms(stem_bytes).ravel())
+        uses = pd.unique(np.tile(words.owners(), len(stem_bytes) + 1) << 32 | codes)
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)[uses >> 32]
         counts = np.bincount((uses & 0xFFFFFFFF) * 2 + toxic, minlength=2 * len(distinct))
-        return pa.record_batch({"word": distinct, "toxic": counts[1::2], "clean": counts[::2]})
+        return pa.record_batch({"form": distinct, "toxic": counts[1::2], "clean": counts[::2]})
 
-    tallies = map_texts(examples, tally, "word BIGINT, toxic BIGINT, clean BIGINT", 4 << 20)
+    tallies = map_texts(examples, tally, "form BIGINT, toxic BIGINT, clean BIGINT", 4 << 20)
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-    counts = materialize(tallies.groupBy("word").agg(*sums))
+    counts = materialize(tallies.groupBy("form").agg(*sums))
     all_toxic, all_clean = counts.agg(*sums).first()
     share = all_toxic / (all_toxic + all_clean) if all_toxic and all_clean else None
 
@@ -236,7 +245,7 @@ def _log_odds(examples: DataFrame, prior_strength: float, min_log_odds: float) -
         return F.greatest(estimate - F.sqrt(1 / toxic + 1 / clean) - min_log_odds, F.lit(0.0))
 
     return counts.select(
-        "word",
+        "form",
         cautious(counts.toxic, counts.clean).alias("log_odds"),
         cautious(counts.toxic - 1, counts.clean).alias("less_toxic"),
         cautious(counts.toxic, counts.clean - 1).alias("less_clean"),

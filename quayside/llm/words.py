@@ -1,6 +1,7 @@
 """Splitting a batch of texts into hashed words, without a Python object per word."""
 
 import unicodedata
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,6 +46,17 @@ class Words:
             rolled[:-shift] += self.hashes[shift:]
         return firsts, mix(rolled[firsts])
 
+    def forms(self, stem_bytes: Sequence[int]) -> np.ndarray:
+        """A row of hashes for the whole words, and one for their stems of each length.
+
+        A stem never has the hash of a whole word, even if they are spelled alike.
+        """
+        stems = [
+            ~hash_ranges(self.data, self.starts, np.minimum(self.starts + length, self.ends))
+            for length in stem_bytes
+        ]
+        return np.stack([self.hashes, *stems]).view(np.int64)
+
     def sequence_hashes(self, texts: np.ndarray) -> np.ndarray:
         """One hash for all the words of each of these texts, which must have some."""
         counts = self.counts[texts]

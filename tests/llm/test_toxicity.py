@@ -58,6 +58,18 @@ def test_unseen_texts_are_told_apart(model):
     assert [score >= 0.5 for _, score in scores] == [n % 2 == 1 for n in range(41)]
 
 
+def test_unseen_inflections_count_by_their_stem():
+    # Every example has an ending of its own, on a made-up stem.
+    texts = [prose(120, n) + f" zorkvurm{n}a zorkvurm{n}b" * (n % 5 == 0) for n in range(200)]
+    labels = corpus_table("labels", [(n, None, int(n % 5 == 0)) for n in range(200)])
+    unseen = documents([f"Zorkvurmish and zorkvurmed {prose(120, 'c')}"])
+    (row,) = records(score_toxicity(unseen, train_toxicity_model(documents(texts), labels)))
+    assert [(found["start"], found["stop"]) for found in row["passages"]] == [(0, 26)]
+    assert row["score"] >= 0.5
+    whole_words = train_toxicity_model(documents(texts), labels, stem_bytes=())
+    assert records(score_toxicity(unseen, whole_words))[0]["score"] < 0.5
+
+
 def test_every_passage_of_a_very_long_text_is_found_by_its_characters(model):
     first, second = "Zork, é vurm and QUUX", "vurm a quux b zork"
     text = f"é😀 {prose(100_000, 'a')} {first} {prose(100_000, 'b')} {second}!"
