@@ -28,3 +28,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not filesystem.exists(location):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full. The catalog would take a relative one to lie in the warehouse folder."""
+    filesystem, location = locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def sql_location(spark: SparkSession, path: str) -> str:
+    """A path in full, as a string literal of Spark SQL."""
+    escaped = qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
