@@ -14,6 +14,7 @@ CLASHING_NAMES = (
     *("row", "key", "path", "ticket", "draw", "stratum", "block", "node", "col", "count", "found"),
     *("score", "shard", "slot", "epoch", "leaks", "passages", "lang_pred", "kept", "n_links"),
     *("toxic", "quality", "domain", "stop", "whole", "vector", "text_hash", "with.dot"),
+    *("runs", "collapsed", "weight", "rank", "place", "lines", "number", "batch", "upper"),
 )
 
 
