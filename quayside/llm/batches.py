@@ -70,6 +70,24 @@ def map_texts(
     return docs.mapInArrow(from_texts, schema)
 
 
+def fold_texts(
+    docs: DataFrame,
+    function: Callable[[Iterator[pa.Array]], pa.RecordBatch],
+    schema: str,
+    portion_bytes: int = PORTION_BYTES,
+) -> DataFrame:
+    """The rows in which ``function`` sums up all the portions of texts that one task reads."""
+
+    def from_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = (batch["text"] for batch in batches)
+        yield function(
+            texts[cut] for texts in columns for cut in portions(_row_sizes(texts), portion_bytes)
+        )
+
+    _limit_batches(docs.sparkSession)
+    return docs.select(readable_text()).mapInArrow(from_texts, schema)
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
