@@ -8,9 +8,11 @@ from quayside.llm.cross_entropy import cross_entropy_difference
 from quayside.llm.decontamination import find_leaks
 from quayside.llm.jaccard import jaccard_join
 from quayside.llm.language import Vocabulary, identify_language, train_language_models
+from quayside.llm.line_dedup import drop_common_lines
 from quayside.llm.mixing import word_count
 from quayside.llm.nn_descent import find_near_duplicates
 from quayside.llm.repeats import remove_repeats
+from quayside.llm.resampling import fit_gains, with_ranks, with_weights
 from quayside.llm.rows import fold
 from quayside.llm.sharding import interleave
 from quayside.llm.tables import read_corpus_table
@@ -113,6 +115,24 @@ def predicted_languages(
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def line_removal_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses for being in five or more, and a digest of the rest."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return drop_common_lines(docs, min_documents=5, min_length=40).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped_lines").cast("long").alias("n_dropped"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weight towards the benchmark's texts, and its rank in the quarter drawn."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    gains = fit_gains(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return with_ranks(with_weights(docs, gains).drop("text")).drop("n_words")
+
+
 def _prediction(threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return ["doc_id", recipe.label_held_out().alias("held_out"), "score", predicted]
