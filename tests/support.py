@@ -4,10 +4,11 @@ import json
 import math
 import os
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -21,11 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quayside.session import shared_folder
+from quayside.session import scratch_folder, shared_folder
 from quayside.sources.tables import SCHEMAS
 
 START = datetime(2025, 1, 6, 12, tzinfo=UTC)
 
+_LOG_WAIT_MS = 120_000
 _ids = count(1)
 
 
@@ -125,7 +127,9 @@ def land(folder: Path | str, name: str, rows: Iterable[dict]) -> str:
     """Add a file to a landed table and return the folder. Missing columns are null."""
     target = Path(folder) / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(name, rows), target / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(_arrow(name, rows), draft := target / f".{uuid.uuid4().hex}")
+    draft.rename(target / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
@@ -207,20 +211,26 @@ def executed_plan(rows: DataFrame) -> str:
 class Cost:
     """What some Spark work moved."""
 
+    n_actions: int = 0
+    read_rows: int = 0
     shuffled_rows: int = 0
+    shuffled_bytes: int = 0
     written_rows: int = 0
     checkpoint_bytes: int = 0
+    by_batch: dict[int, "Cost"] = field(default_factory=lambda: defaultdict(Cost))
+
+    def add(self, task: dict) -> None:
+        """Count the metrics that the event log has for a task."""
+        self.read_rows += task["Input Metrics"]["Records Read"]
+        self.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        self.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        self.written_rows += task["Output Metrics"]["Records Written"]
 
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Cost]:
     """The cost of all that the session does inside the context, filled in when it ends."""
-    context = spark.sparkContext._jsc.sc()
-    shared_folder(spark)
-    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
-
-    def next_stage() -> int:
-        return context.dagScheduler().nextStageId()
+    checkpoints = Path(urlparse(shared_folder(spark)).path)
 
     def checkpoint_and_keep(rows: DataFrame) -> DataFrame:
         # Spark deletes a checkpoint that nothing refers to any more.
@@ -228,19 +238,48 @@ def measured(spark: SparkSession) -> Iterator[Cost]:
         return stored
 
     frame, kept = type(spark.range(0)), []
-    cost, first, earlier = Cost(), next_stage(), set(checkpoints.glob("rdd-*"))
-    with pytest.MonkeyPatch.context() as patch:
+    cost, earlier, batch_of_stage = Cost(), set(checkpoints.glob("rdd-*")), {}
+    with pytest.MonkeyPatch.context() as patch, _event_log(spark) as events:
         checkpoint = frame.checkpoint
         patch.setattr(frame, "checkpoint", checkpoint_and_keep)
         yield cost
-    context.listenerBus().waitUntilEmpty()
-    for stage in map(context.statusStore().lastStageAttempt, range(first, next_stage())):
-        cost.shuffled_rows += stage.shuffleWriteRecords()
-        cost.written_rows += stage.outputRecords()
+    for logged in events:
+        if logged["Event"].endswith("SQLExecutionStart"):
+            cost.n_actions += 1
+        elif logged["Event"] == "SparkListenerStageSubmitted":
+            batch = logged["Properties"].get("streaming.sql.batchId", -1)
+            batch_of_stage[logged["Stage Info"]["Stage ID"]] = int(batch)
+        elif logged["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in logged:
+            cost.add(logged["Task Metrics"])
+            cost.by_batch[batch_of_stage.get(logged["Stage ID"], -1)].add(logged["Task Metrics"])
     for folder in set(checkpoints.glob("rdd-*")) - earlier:
         cost.checkpoint_bytes += sum(file.stat().st_size for file in data_files(folder))
 
 
+@contextmanager
+def _event_log(spark: SparkSession) -> Iterator[list[dict]]:
+    """Have Spark write its event log, to a scratch folder, for as long as the context lasts."""
+    jvm, context, folder = spark._jvm, spark.sparkContext._jsc.sc(), scratch_folder(spark)
+    settings = context.getConf()
+    for name in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{name}", "false")
+    writer = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder), settings
+    )
+    context.listenerBus().waitUntilEmpty(_LOG_WAIT_MS)
+    writer.start()
+    context.addSparkListener(writer)
+    events = []
+    try:
+        yield events
+    finally:
+        context.listenerBus().waitUntilEmpty(_LOG_WAIT_MS)
+        context.removeSparkListener(writer)
+        writer.stop()
+    with Path(urlparse(folder).path, "events").open("rb") as lines:
+        events += map(json.loads, lines)
+
+
 def _arrow(name_or_schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(name_or_schema, name_or_schema)))
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
