@@ -24,6 +24,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # It is drawn anew in every process, so no text can be made to contain it.
 _END_MARK = secrets.token_hex(12)
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
+_UP_TO_A_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 _EMPTY_VALUES = ("null", '""', "[]", "{}")
 _FALSE_VALUES = ("false", "0", "0.0", "-0.0")
 
@@ -34,9 +35,6 @@ def parse(text: Column | str, schema: str, finish: Reader = lambda value: value)
     A text that fits the schema is read once. Only one that does not is read again, to tell a wrong
     type from broken syntax, and to let the last of a repeated key count even if it is the misfit.
     """
-    wrapped = F.concat(F.lit('{"document": {"value": '), text, F.lit(f', "{_END_MARK}": null}}}}'))
-    options = {**_STRICT, "columnNameOfCorruptRecord": "misfit"}
-    attempt = F.from_json(wrapped, f"document MAP<STRING, {schema}>, misfit STRING", options)
 
     def judge(parsed: Column) -> Column:
         document = parsed["document"]
@@ -46,44 +44,35 @@ def parse(text: Column | str, schema: str, finish: Reader = lambda value: value)
     def accept(judged: Column) -> Column:
         return F.when(judged["is_valid"], finish(judged["value"]))
 
-    return F.transform(F.transform(F.array(attempt), judge), accept)[0]
+    return F.transform(F.transform(F.array(_attempt(text, schema)), judge), accept)[0]
+
+
+def _attempt(text: Column | str, schema: str) -> Column:
+    wrapped = F.concat(F.lit('{"document": {"value": '), text, F.lit(f', "{_END_MARK}": null}}}}'))
+    options = {**_STRICT, "columnNameOfCorruptRecord": "misfit"}
+    return F.from_json(wrapped, f"document MAP<STRING, {schema}>, misfit STRING", options)
 
 
 def _judged(mark: Column, value: Column) -> Column:
     return F.struct((mark == _END_MARK).alias("is_valid"), value.alias("value"))
 
 
-def _read_again(text: Column | str, schema: str, partial: Column) -> Column:
-    def judge(marked: Column) -> Column:
-        value, data_type = partial, DataType.fromDDL(schema)
-        if _can_misfit(data_type):
-            without_repeats = F.to_json(F.try_variant_get(marked, "$[0]", "variant"))
-            lasts = F.array(F.from_json(without_repeats, schema))
-            value = F.transform(lasts, lambda last: _confirmed(partial, last, data_type))[0]
-        return _judged(F.try_variant_get(marked, "$[1]", "string"), value)
-
+def _read_again(text: Column | str, schema: str, value: Column) -> Column:
+    """Where a key's last value is mistyped Spark keeps an earlier one, so those are taken out."""
+    if isinstance(DataType.fromDDL(schema), NumericType | StructType | ArrayType):
+        rewritten = F.array(_attempt(_as_written(_without_repeats(text)), schema))
+        value = F.transform(rewritten, lambda parsed: parsed["document"]["value"])[0]
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_MARK}"]')))
-    return F.transform(F.array(marked), judge)[0]
+    return _judged(F.try_variant_get(marked, "$[1]", "string"), value)
 
 
-def _can_misfit(data_type: DataType) -> bool:
-    return isinstance(data_type, NumericType | StructType | ArrayType)
+def _without_repeats(text: Column | str) -> Column:
+    """A variant, which has each key once. It would make 7 of 7.0, so numbers are marked texts."""
+    return F.try_parse_json(F.regexp_replace(text, _UP_TO_A_NUMBER, f'$1"{_END_MARK}$2"'))
 
 
-def _confirmed(partial: Column, last: Column, data_type: DataType) -> Column:
-    """Where a key's last value is mistyped, Spark keeps an earlier one; this makes it null.
-
-    ``last`` is read from a rewritten text, which no longer tells 7.0 from 7, so it only confirms.
-    """
-    if isinstance(data_type, StructType):
-        fields = [
-            _confirmed(partial[field.name], last[field.name], field.dataType).alias(field.name)
-            for field in data_type
-        ]
-        return F.when(F.isnotnull(partial) & F.isnotnull(last), F.struct(*fields))
-    if isinstance(data_type, ArrayType):
-        return F.zip_with(partial, last, lambda a, b: _confirmed(a, b, data_type.elementType))
-    return F.when(partial == last, partial) if _can_misfit(data_type) else partial
+def _as_written(without_repeats: Column) -> Column:
+    return F.regexp_replace(F.to_json(without_repeats), f'"{_END_MARK}([^"]*+)"', "$1")
 
 
 def at(value: Column, path: str) -> Column:
@@ -99,8 +88,8 @@ def records(text: Column | str, value: Column, path: str, schema: str) -> Column
     Spark gives up on such an array if one element is no object. It is then read element by element,
     each by ``schema``.
     """
-    elements = F.from_json(F.get_json_object(text, path), "ARRAY<STRING>")
-    one_by_one = F.transform(elements, lambda element: F.from_json(element, schema, _STRICT))
+    elements = F.try_variant_get(_without_repeats(text), path, "array<variant>")
+    one_by_one = F.transform(elements, lambda one: F.from_json(_as_written(one), schema, _STRICT))
     return F.coalesce(at(value, path), one_by_one)
 
 

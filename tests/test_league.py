@@ -77,6 +77,28 @@ def test_mistyped_entries_and_figures_cost_no_other_team(spark, data):
     ]
 
 
+def test_the_last_of_a_repeated_key_counts_in_lists_and_their_entries(spark, data):
+    def standings(entries):
+        return f'[{{"league": {{"standings": [[{entries}]]}}}}]'
+
+    stale = standings('{"team": {"name": "stale"}}')
+    beside_junk = standings('7, {"team": {"name": "x"}, "rank": 1, "points": 3, "points": "x"}')
+    lasts = ["[]", "null", '"gone"', json.dumps(stale), beside_junk]
+    calls = [
+        call(run_id, "a_standings", f'{{"response": {stale}, "response": {last}}}')
+        for run_id, last in enumerate(lasts)
+    ]
+    team = '{"team": {"name": "x"}, "venue": {"city": "Port"}, "venue": "x"}'
+    calls.append(call(0, "a_teams", f'{{"response": [{team}], "response": null}}'))
+    calls.append(call(1, "a_teams", f'{{"response": [{json.dumps(team)}, {team}]}}'))
+    land(data, "api_responses", calls)
+    read = jobs.league_standings(spark, data)
+    rows = tuples(read, "run_id", "name_key", "table_position", "points")
+    assert rows == [(4, "", None, None), (4, "x", 1, None)]
+    teams = tuples(jobs.league_teams(spark, data), "run_id", "name_key", "city")
+    assert teams == [(1, "", None), (1, "x", None)]
+
+
 def test_the_landing_area_keeps_the_raw_lists_and_is_replaced(spark, data, out, tmp_path):
     jobs.land_league_payloads(spark, land(tmp_path / "earlier", "api_responses", run(9, "x")), out)
     teams = [*b_teams(" Étoile\n", "x"), None]
