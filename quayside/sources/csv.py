@@ -1,12 +1,16 @@
-"""CSV as RFC 4180 has it: a header, doubled quotes, and no trimming."""
+"""CSV as RFC 4180 has it: a header, doubled quotes, and no trimming.
 
-from collections import defaultdict
-from functools import reduce
+Spark's reader gives a file whose fields hold line breaks to a single task, since a task that starts
+in the middle cannot tell whether it is inside quotes. Here each split first counts its quotes. The
+parity of all those before a split answers that, so such files are read by many tasks as well.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside import storage
+from quayside.operators.execution import with_costly
 
 CSV_OPTIONS = {
     "header": "true",
@@ -18,40 +22,95 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+_STRICT = {**CSV_OPTIONS, "enforceSchema": "false", "mode": "FAILFAST"}
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_SPLIT = ["file", "start", "length"]
+
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a CSV file or a folder of them. An empty field is null.
+    """Read a CSV file or a folder of them, in splits. An empty field is null.
 
-    A file's records end as its header does, in LF or in CRLF. It is read in splits by many tasks,
-    unless one of its fields holds a line break. A header that does not match ``schema``, or a value
-    that does not fit it, fails the read instead of turning into nulls.
+    A file's records end as its header does, in LF or in CRLF. A header that does not match
+    ``schema``, or a value that does not fit it, fails the read instead of turning into nulls. So
+    does a quote that is never closed, or stands in an unquoted field, if it would join lines.
     """
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"There is no CSV source at {path}")
+    lines = _lines(spark, path)
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.expr("count_if(is_odd) AS n_odd"),
+        F.expr("min_by(endswith(line, '\\r'), if(start = 0, place, NULL)) AS has_cr"),
+    )
+    layout = splits.selectExpr("min(has_cr)", "max(has_cr)", "max(n_odd) > 0", "max(start) > 0")
+    all_cr, any_cr, has_breaks, is_split = map(bool, layout.first())
+    if all_cr != any_cr or (has_breaks and is_split):
+        return _parse(_records(lines, splits), path, StructType.fromDDL(schema))
+    options = {**_STRICT, "lineSep": "\r\n" if all_cr else "\n", "multiLine": has_breaks}
+    return spark.read.schema(schema).options(**options).csv(path)
 
-    def read(line_end: str = "\n", has_breaks: bool = False) -> DataFrame:
-        layout = {"lineSep": line_end, "multiLine": has_breaks}
-        options = {**CSV_OPTIONS, **layout, "enforceSchema": "false", "mode": "FAILFAST"}
-        return spark.read.schema(schema).options(**options).csv(path)
-
-    layouts = _files_by_layout(spark, path)
-    if len(layouts) < 2:
-        return read(*next(iter(layouts), ()))
-    file = F.col("_metadata.file_path")
-    parts = [read(*layout).where(file.isin(files)) for layout, files in layouts.items()]
-    return reduce(DataFrame.union, parts)
-
-
-def _files_by_layout(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
-    """The files by line end, and by whether a line has an odd number of quotes and so goes on."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        "_metadata.file_path",
-        F.expr("if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place"),
-        F.col("value").endswith("\r").alias("has_cr"),
-        (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("goes_on"),
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its split, its ``place`` there, and whether it has an odd number of quotes."""
+    return spark.read.text(path, lineSep="\n").selectExpr(
+        "xxhash64(_metadata.file_path) AS file",
+        "_metadata.file_block_start AS start",
+        "_metadata.file_block_length AS length",
+        "monotonically_increasing_id() AS place",
+        "value AS line",
+        "regexp_count(value, '\"') % 2 = 1 AS is_odd",
+    )
+
+
+def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Join the lines of each record, first within their split and then across the splits."""
+    earlier = Window.partitionBy("file").orderBy("start")
+    states = splits.select(
+        *_SPLIT,
+        (F.sum("n_odd").over(earlier) - F.col("n_odd")).alias("n_odd_before"),
+        F.max("has_cr").over(earlier).alias("has_cr"),
+    )
+    known = F.coalesce("n_odd_before", F.raise_error("The CSV files were split in two ways."))
+    so_far = Window.partitionBy(*_SPLIT).orderBy("place")
+    pieces = (
+        lines.join(states, _SPLIT, "left")
+        .withColumn("ends_inside", (known + F.count_if("is_odd").over(so_far)) % 2 == 1)
+        .withColumn("number", F.count_if(F.expr("ends_inside = is_odd")).over(so_far))
+        .groupBy(*_SPLIT, "number", "has_cr")
+        .agg(
+            F.expr("listagg(line, '\\n') WITHIN GROUP (ORDER BY place) AS text"),
+            F.expr("number = 0 OR max_by(ends_inside, place) AS is_part"),
+        )
+        .withColumn("is_header", F.expr("start = 0 AND number = 1"))
+    )
+    # A split has two parts of records at most: the end of one and the start of another.
+    in_file = Window.partitionBy("file").orderBy("start", "number")
+    stitched = (
+        pieces.where("is_part")
+        .withColumn("record", F.count_if(F.col("number") > 0).over(in_file))
+        .groupBy("file", "record", "has_cr")
+        .agg(
+            F.expr("listagg(text, '\\n') WITHIN GROUP (ORDER BY start, number) AS text"),
+            F.expr("max(is_header) AS is_header"),
+        )
+    )
+    whole = pieces.where("NOT is_part").unionByName(stitched, allowMissingColumns=True)
+    text = "if(has_cr AND endswith(text, '\\r'), left(text, length(text) - 1), text) AS text"
+    return whole.selectExpr(text, "is_header").where("text <> ''")
+
+
+def _parse(records: DataFrame, path: str, schema: StructType) -> DataFrame:
+    def fields(kind: str) -> Column:
+        return F.from_csv("text", kind, _STRICT)
+
+    names = fields(", ".join(f"`{name}` STRING" for name in schema.names))
+    is_expected = F.array([F.lower(names[name]) for name in schema.names]) == F.lit(
+        [name.lower() for name in schema.names]
+    )
+    is_tangled = F.col("text").contains("\n") & ~F.col("text").rlike(_RECORD)
+    row = (
+        F.when(is_tangled, F.raise_error(f"A quote is out of place in {path}"))
+        .when(~F.col("is_header"), fields(schema.toDDL()))
+        .otherwise(F.assert_true(is_expected, f"A header in {path} is not {schema.names}"))
     )
-    layouts = defaultdict(list)
-    described = lines.groupBy("file_path").agg(F.min_by("has_cr", "place"), F.max("goes_on"))
-    for file, has_cr, has_breaks in described.collect():
-        layouts["\r\n" if has_cr else "\n", has_breaks].append(file)
-    return layouts
+    return with_costly(records, "row", row).where("row IS NOT NULL").select("row.*")
