@@ -57,17 +57,22 @@ def tailor_documents(
 
 
 def build_review_workspaces(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, tree: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tree: str | None = None,
+    corpora: Sequence[str] = (),
 ) -> DataFrame:
     """Build each submitted folder's reviewed copy from its files and the hosted model's reply.
 
     A rebuilt corpus is replaced whole in ``workspaces``, and its summary in ``review_summaries``.
     ``review_problems`` lists refused paths and the corpora that could not be built. The files come
-    from the folders inside ``tree`` if that is given, else from the landed table.
+    from the folders inside ``tree`` if that is given, else from the landed table. If ``corpora``
+    are named, no others are read.
     """
     out_dir = out_dir or scratch_folder(spark)
-    files = _corpus_files(spark, data_dir, tree, ~corpus.is_ignored())
-    texts = _corpus_files(spark, data_dir, tree, corpus.may_be_text())
+    files = _corpus_files(spark, data_dir, tree, corpora, ~corpus.is_ignored())
+    texts = _corpus_files(spark, data_dir, tree, corpora, corpus.may_be_text())
     checked = replies.reviews(read_table(spark, data_dir, "model_replies"))
     reviews = replies.latest_answers(checked, "corpus", "review")
     states = materialize(corpus.review_states(texts, reviews))
@@ -90,13 +95,15 @@ def scan_corpus(
     out_dir: str | None = None,
     tree: str | None = None,
     max_bytes: int = corpus.MAX_BYTES,
+    corpora: Sequence[str] = (),
 ) -> DataFrame:
     """The decoded code and text files of the submitted folders.
 
     ``skipped_files`` lists the ones left out for their type, their size or being unreadable. The
-    files come from the folders inside ``tree`` if that is given, else from the landed table.
+    files come from the folders inside ``tree`` if that is given, else from the landed table. If
+    ``corpora`` are named, no others are read.
     """
-    checked = _checked_files(spark, data_dir, tree, max_bytes)
+    checked = _checked_files(spark, data_dir, tree, max_bytes, corpora)
     overwrite_table(corpus.skipped(checked), f"{out_dir or scratch_folder(spark)}/skipped_files")
     return corpus.texts(checked)
 
@@ -147,15 +154,20 @@ def replace_sections(
 
 
 def _corpus_files(
-    spark: SparkSession, data_dir: str, tree: str | None, wanted: Column
+    spark: SparkSession, data_dir: str, tree: str | None, corpora: Sequence[str], wanted: Column
 ) -> DataFrame:
     if tree:
-        return read_corpora(spark, tree, wanted)
-    return read_table(spark, data_dir, "corpus_files")
+        return read_corpora(spark, tree, wanted, corpus.IGNORED_FOLDERS, corpora)
+    files = read_table(spark, data_dir, "corpus_files")
+    return files.where(F.col("corpus").isin(*corpora)) if corpora else files
 
 
 def _checked_files(
-    spark: SparkSession, data_dir: str, tree: str | None, max_bytes: int = corpus.MAX_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    tree: str | None,
+    max_bytes: int = corpus.MAX_BYTES,
+    corpora: Sequence[str] = (),
 ) -> DataFrame:
-    files = _corpus_files(spark, data_dir, tree, corpus.may_be_text(max_bytes))
+    files = _corpus_files(spark, data_dir, tree, corpora, corpus.may_be_text(max_bytes))
     return corpus.check_files(files, max_bytes)

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.session import shared_folder
@@ -17,6 +17,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, with named aggregates that the writing tasks work out on the way."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *totals)), observation.get
+
+
 def with_costly(rows: DataFrame, name: str, column: Column) -> DataFrame:
     """Add a column that is computed once per row.
 

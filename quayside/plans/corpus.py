@@ -11,7 +11,8 @@ from quayside.operators.merge import overlay
 from quayside.operators.ordering import number_rows
 
 # Paths that belong to tools and environments, the extensions of code and text, and the size limit.
-IGNORED_PATHS = r"\.git\z|\.git/|__pycache__|\.DS_Store|env|\.idea|\.vscode|\.egg-info"
+IGNORED_FOLDERS = r"\.git/|__pycache__|\.DS_Store|env|\.idea|\.vscode|\.egg-info"
+IGNORED_PATHS = rf"\.git\z|{IGNORED_FOLDERS}"
 TEXT_EXTENSIONS = ("py", "sql", "json", "yaml", "yml", "md", "txt", "sh", "ini", "cfg", "ipynb")
 MAX_BYTES = 102_400
 FILES_PER_PART = 50

@@ -1,97 +1,90 @@
-"""A tree of folders as a table of files.
+"""A tree of folders as a table of files."""
 
-Spark's ``binaryFile`` source passes over empty files and names that start with ``_`` or ``.``, all
-of which belong to a code folder. So the executors walk the tree, one level per pass, and then share
-out the reading. The tree may be on any file system that Arrow knows and all executors can reach.
-"""
-
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from pathlib import Path
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.operators.arrow import ship_with_tasks
-from quayside.operators.execution import materialize, spread
+from quayside.operators.execution import materialize_with_totals, shuffle_width, spread
+from quayside.sources.tree import ENTRY, FolderTree, Tree
 
 ship_with_tasks(__name__)
 
-_LOCATED = [
-    ("location", pa.string()),
-    ("modified_at", pa.timestamp("us", "UTC")),
-    ("n_bytes", pa.int64()),
-]
-_ENTRY = pa.schema([*_LOCATED, ("is_folder", pa.bool_())])
-_FILE = pa.schema([*_LOCATED, ("content", pa.binary())])
+# A task that has listed this many entries of one folder leaves the rest of it to other tasks.
+LISTING_BUDGET = 20_000
+
+_FILE = ENTRY.append(pa.field("content", pa.binary()))
 
 
-def read_corpora(spark: SparkSession, root: str, wanted: Column | None = None) -> DataFrame:
+def list_tree(spark: SparkSession, root: str, **options: str | int | None) -> DataFrame:
+    """The source ``folder_tree`` over ``root``. Nothing is walked until the rows are asked for.
+
+    Spark 4.1 keeps one plan per loaded Python source, which each filter that it pushes down
+    replaces. So a query that needs the listing twice, with different filters, must call this twice.
+    """
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark.dataSource.register(FolderTree)
+    given = {name: value for name, value in options.items() if value is not None}
+    reader = spark.read.format(FolderTree.name()).option("tasks", shuffle_width(spark))
+    entries = reader.options(**given).load(root if "://" in root else str(Path(root).absolute()))
+    # With a filter in every query, none inherits the narrowed walk of the query before it.
+    return entries.where("corpus IS NOT NULL")
+
+
+def read_corpora(
+    spark: SparkSession,
+    root: str,
+    wanted: Column | None = None,
+    ignored: str | None = None,
+    corpora: Sequence[str] = (),
+    budget: int = LISTING_BUDGET,
+) -> DataFrame:
     """Read each folder directly inside ``root`` as a corpus: ``corpus_files`` with ``n_bytes``.
 
-    Only the files whose ``path`` and ``n_bytes``, as listed, make them ``wanted`` are opened. The
-    others, and those that cannot be read, have a null content. Paths are relative to their corpus.
-    Symbolic links are left out, since a submitted one could lead anywhere.
+    If ``corpora`` are named, no others are walked. Nor is a folder in whose path, with a slash
+    after it, the pattern ``ignored`` is found; one row stands for it. Only the files whose ``path``
+    and ``n_bytes``, as listed, make them ``wanted`` are opened. The others, and those that cannot
+    be read, have a null content. Both the walk and the reading of a large corpus are shared out.
     """
-    filesystem, top = fs.FileSystem.from_uri(root if "://" in root else Path(root).absolute())
-    top = top.rstrip("/")
-    if filesystem.get_file_info(top).type != fs.FileType.Directory:
-        raise FileNotFoundError(f"There is no folder at {root}")
-    relative = F.substr("location", F.lit(len(top) + 2))
-    files = spread(_walk(spark, filesystem, top).where(relative.contains("/")), "location")
-    path = F.split(relative, "/", 2)[1].alias("path")
-    files = files.select("*", path).withColumn("wanted", F.lit(True) if wanted is None else wanted)
-    return files.mapInArrow(partial(_read_files, filesystem), from_arrow_schema(_FILE)).select(
-        F.xxhash64(relative).alias("file_id"),
-        F.substring_index(relative, "/", 1).alias("corpus"),
-        path,
+    tree = Tree.at(root, ignored, budget)
+    entries = list_tree(spark, root, ignored=ignored, budget=budget)
+    if corpora:
+        entries = entries.where(F.col("corpus").isin(*corpora))
+    is_wanted = (F.col("kind") == "file") & (F.lit(True) if wanted is None else wanted)
+    files = spread(_finish_walk(tree, entries), "corpus", "path").withColumn("wanted", is_wanted)
+    return files.mapInArrow(partial(_read_files, tree), from_arrow_schema(_FILE)).select(
+        F.xxhash64(F.concat_ws("/", "corpus", "path")).alias("file_id"),
+        "corpus",
+        "path",
         "modified_at",
         "content",
         "n_bytes",
     )
 
 
-def _walk(spark: SparkSession, filesystem: fs.FileSystem, top: str) -> DataFrame:
-    levels = []
-    folders = spark.range(1, numPartitions=1).select(F.lit(top).alias("location"))
-    while not folders.isEmpty():
-        listing = partial(_list_folders, filesystem)
-        entries = materialize(folders.mapInArrow(listing, from_arrow_schema(_ENTRY)))
-        levels.append(entries.where("NOT is_folder"))
-        folders = spread(entries.where("is_folder"), "location")
-    return reduce(DataFrame.union, levels)
+def _finish_walk(tree: Tree, entries: DataFrame) -> DataFrame:
+    is_unlisted, passes = F.col("kind") == "unlisted", []
+    while True:
+        entries, left = materialize_with_totals(entries, F.count_if(is_unlisted).alias("folders"))
+        passes.append(entries.where(~is_unlisted))
+        if not left["folders"]:
+            return reduce(DataFrame.union, passes)
+        folders = spread(entries.where(is_unlisted), "corpus", "path")
+        entries = folders.mapInArrow(partial(_list_folders, tree), from_arrow_schema(ENTRY))
 
 
-def _list_folders(
-    filesystem: fs.FileSystem, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    has_links = isinstance(filesystem, fs.LocalFileSystem)
+def _list_folders(tree: Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for folder in batch.column("location").to_pylist():
-            entries = [
-                dict(zip(_ENTRY.names, (entry.path, entry.mtime, entry.size, not entry.is_file)))
-                for entry in filesystem.get_file_info(fs.FileSelector(folder))
-                if entry.type in (fs.FileType.File, fs.FileType.Directory)
-                and not (has_links and Path(entry.path).is_symlink())
-            ]
-            yield pa.RecordBatch.from_pylist(entries, _ENTRY)
-
-
-def _read_files(
-    filesystem: fs.FileSystem, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+        yield from tree.walk(zip(batch["corpus"].to_pylist(), batch["path"].to_pylist()))
+
+
+def _read_files(tree: Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file in batch.to_pylist():
-            content = _read_file(filesystem, file["location"]) if file["wanted"] else None
+            content = tree.content(file["corpus"], file["path"]) if file["wanted"] else None
             yield pa.RecordBatch.from_pylist([{**file, "content": content}], _FILE)
-
-
-def _read_file(filesystem: fs.FileSystem, location: str) -> bytes | None:
-    try:
-        with filesystem.open_input_stream(location, compression=None) as stream:
-            return stream.read()
-    except (FileNotFoundError, PermissionError):
-        return None
