@@ -10,13 +10,19 @@ from quayside.operators.execution import materialize, together
 from quayside.operators.joins import broadcast_if_few, lookup
 from quayside.plans import ad_reports, ads
 from quayside.session import scratch_folder
-from quayside.sinks.files import overwrite_table, partition_values, replace_partitions
+from quayside.sinks.files import overwrite_table, partition_values
 from quayside.sinks.log import AppendLog
+from quayside.sinks.published import PublishedTable
 from quayside.sources.tables import SCHEMAS, read_table
 
 FACT_SCHEMA = f"{SCHEMAS['ad_feed']}, month DATE"
 
 
+def open_fact(spark: SparkSession, out_dir: str) -> PublishedTable:
+    """The table ``ads_fact`` beneath ``out_dir``, partitioned by month."""
+    return PublishedTable(spark, f"{out_dir}/ads_fact", "ads_fact", FACT_SCHEMA, "month")
+
+
 def quarantine(checked: DataFrame, out_dir: str) -> None:
     """Add each invalid feed row once to ``ads_quarantine``, with the rule that it breaks."""
     schema = f"{FACT_SCHEMA}, broken_rule STRING"
@@ -28,13 +34,13 @@ def quarantine(checked: DataFrame, out_dir: str) -> None:
 def load_fact(feed: DataFrame, units: DataFrame, out_dir: str) -> DataFrame:
     """Replace ``ads_fact`` by each ad's newest valid row of a whole feed, and read it back."""
     dangling = broadcast_if_few(materialize(ads.dangling_paths(feed, units)))
-    checked = ads.check_rows(feed, dangling)
-    fact, _ = together(
+    checked, fact = ads.check_rows(feed, dangling), open_fact(feed.sparkSession, out_dir)
+    together(
         feed.sparkSession,
-        lambda: overwrite_table(ads.newest_versions(checked), f"{out_dir}/ads_fact", "month"),
+        lambda: fact.replace(ads.newest_versions(checked)),
         lambda: quarantine(checked, out_dir),
     )
-    return fact
+    return fact.read()
 
 
 def refresh_fact(delivery: DataFrame, units: DataFrame, out_dir: str) -> DataFrame:
@@ -42,8 +48,11 @@ def refresh_fact(delivery: DataFrame, units: DataFrame, out_dir: str) -> DataFra
 
     Returns one row per month: its ads before and after, its cost after, and whether it changed.
     """
-    spark, path = delivery.sparkSession, f"{out_dir}/ads_fact"
-    stored = spark.read.schema(FACT_SCHEMA).parquet(path)
+    spark = delivery.sparkSession
+    fact = open_fact(spark, out_dir)
+    if not fact.exists():
+        raise FileNotFoundError(f"There is no ads_fact to refresh in {out_dir}")
+    stored = fact.read()
     checked = materialize(ads.check_feed(delivery, units))
     changes, before, _ = together(
         spark,
@@ -51,9 +60,8 @@ def refresh_fact(delivery: DataFrame, units: DataFrame, out_dir: str) -> DataFra
         lambda: materialize(stored.groupBy("month").agg(F.expr("count(*) AS ads_before"))),
         lambda: quarantine(checked, out_dir),
     )
-    changed_months = partition_values(changes, "month")
-    replace_partitions(ads.restated(stored, changes), path, "month", changed_months)
-    return ad_reports.refresh_summary(before, changes, spark.read.schema(FACT_SCHEMA).parquet(path))
+    fact.replace_partitions(ads.restated(stored, changes), partition_values(changes, "month"))
+    return ad_reports.refresh_summary(before, changes, fact.read())
 
 
 def ads_fact_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Comparison-chart events: the batch load, the hourly history, the export and the reports."""
+"""Comparison-chart events: the batch load, the hourly history, sessions, export and reports."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.constraints import broken, sound
-from quayside.operators.execution import materialize, together
-from quayside.plans import event_reports, events
+from quayside.operators.execution import materialize_with_totals, together
+from quayside.plans import event_reports, events, sessions
 from quayside.session import scratch_folder
-from quayside.sinks.files import overwrite_table, replace_partitions
+from quayside.sinks.files import overwrite_counting, overwrite_table
+from quayside.sinks.published import PublishedTable
 from quayside.sources.tables import read_table
 
-HISTORY_TABLE = "event_metrics_history"
+HISTORY_SCHEMA = """
+    window_start TIMESTAMP, chart STRING, n_views BIGINT, n_clicks BIGINT, n_late BIGINT,
+    month DATE"""
 SECRET_SETTING = "spark.quayside.pseudonym.secret"
 
 
@@ -21,28 +24,41 @@ class RowCountError(RuntimeError):
     """A load's tables do not account for all the rows that went in."""
 
 
+def open_history(spark: SparkSession, out_dir: str) -> PublishedTable:
+    """The table ``event_metrics_history`` beneath ``out_dir``, partitioned by month."""
+    name = "event_metrics_history"
+    return PublishedTable(spark, f"{out_dir}/{name}", name, HISTORY_SCHEMA, "month")
+
+
+def open_sessions(spark: SparkSession, out_dir: str) -> PublishedTable:
+    """The table ``chart_sessions`` beneath ``out_dir``."""
+    name = "chart_sessions"
+    return PublishedTable(spark, f"{out_dir}/{name}", name, sessions.SESSION_SCHEMA)
+
+
 def events_batch_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the table ``events``, by day: each event once, with metadata and its user's segment.
 
     Also replaces ``user_segments``, and ``events_quarantine`` for events without time or type.
-    Fails unless the stored, quarantined and repeated rows add up to the raw ones.
+    Fails unless the stored, quarantined and repeated rows add up to the raw ones; those three are
+    counted by the writes themselves.
     """
     out_dir = out_dir or scratch_folder(spark)
     raw, users, links = _inputs(spark, data_dir)
-    checked = materialize(events.check_events(raw))
+    repeated = F.expr("nvl(sum(copies), 0) AS n_repeated")
+    checked, totals = materialize_with_totals(events.check_events(raw), repeated)
+    n_repeated = totals["n_repeated"]
 
     def store() -> tuple[DataFrame, int]:
         segmented = events.segments(checked, events.profiles(users))
         segmented = overwrite_table(segmented, f"{out_dir}/user_segments")
         cleaned = events.clean(sound(checked), segmented, links)
-        table = overwrite_table(cleaned, f"{out_dir}/events", "event_date")
-        return table, table.count()
+        return overwrite_counting(cleaned, f"{out_dir}/events", "event_date")
 
-    (stored, n_stored), n_quarantined, n_repeated, n_raw = together(
+    (stored, n_stored), (_, n_quarantined), n_raw = together(
         spark,
         store,
-        lambda: overwrite_table(broken(checked), f"{out_dir}/events_quarantine").count(),
-        lambda: checked.agg(F.expr("nvl(sum(copies), 0)")).first()[0],
+        lambda: overwrite_counting(broken(checked), f"{out_dir}/events_quarantine"),
         raw.count,
     )
     if n_raw != n_stored + n_quarantined + n_repeated:
@@ -60,7 +76,7 @@ def backfill_event_metrics(
 
     Only the given months, each named by any of its days, are replaced; none given means all.
     """
-    path = f"{out_dir or scratch_folder(spark)}/{HISTORY_TABLE}"
+    stored = open_history(spark, out_dir or scratch_folder(spark))
     raw = read_table(spark, data_dir, "chart_events")
     firsts = {month.replace(day=1) for month in months}
     if firsts:
@@ -69,10 +85,27 @@ def backfill_event_metrics(
     month = F.trunc(F.to_date("window_start"), "month")
     history = events.hourly_counts(events.by_hour(raw).distinct()).withColumn("month", month)
     if firsts:
-        replace_partitions(history, path, "month", firsts)
+        stored.replace_partitions(history, firsts)
     else:
-        overwrite_table(history, path, "month")
-    return spark.read.schema(history.schema).parquet(path).drop("month")
+        stored.replace(history)
+    return stored.read().drop("month")
+
+
+def chart_sessions_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    gap_minutes: int = sessions.GAP_MINUTES,
+) -> DataFrame:
+    """Replace ``chart_sessions``: each user's visits, with their entry point and conversion.
+
+    Only a pause of more than ``gap_minutes`` ends a session. All are worked out anew, so those that
+    late events have extended or joined leave nothing stale behind.
+    """
+    stored = open_sessions(spark, out_dir or scratch_folder(spark))
+    raw = read_table(spark, data_dir, "chart_events")
+    stored.replace(sessions.sessions(raw, timedelta(minutes=gap_minutes)))
+    return stored.read()
 
 
 def events_private_export(

@@ -3,7 +3,7 @@
 import logging
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.constraints import broken, sound
@@ -13,7 +13,8 @@ from quayside.operators.joins import counted_keys, not_matching
 from quayside.plans import league, league_landing, league_reports, team_identity
 from quayside.plans.league_formats import FIGURES
 from quayside.session import scratch_folder
-from quayside.sinks.files import overwrite_csv, overwrite_table
+from quayside.sinks.bucketed import BucketedTable
+from quayside.sinks.files import one_row, overwrite_csv, overwrite_table
 from quayside.sinks.keyed import KeyedTable
 from quayside.sinks.log import AppendLog
 from quayside.sources.csv import read_csv
@@ -27,6 +28,18 @@ RUN_HISTORY_SCHEMA = """
     b_raw_teams BIGINT, a_exported BIGINT, b_exported BIGINT, execution_status STRING"""
 
 
+def open_standings(spark: SparkSession, out_dir: str, source: str) -> BucketedTable:
+    """A provider's warehouse table, bucketed by league: ``standings_a`` or ``standings_b``."""
+    return BucketedTable(
+        spark,
+        f"{out_dir}/standings_warehouse/{source}",
+        f"standings_{league.SOURCES[source]}",
+        league_reports.WAREHOUSE_SCHEMA,
+        league_reports.WAREHOUSE_KEY,
+        defaults={"ingested_at": "current_timestamp()"},
+    )
+
+
 def harmonize_standings(
     spark: SparkSession,
     data_dir: str,
@@ -39,30 +52,21 @@ def harmonize_standings(
     ``league_rejects``, and records each run, failed or not, in ``league_run_history``. Runs
     without the expected number of teams are written too, with a warning. A rerun doubles nothing.
     """
-    out_dir = out_dir or scratch_folder(spark)
-    responses, aliases = _inputs(spark, data_dir)
-    calls = materialize(league.read_calls(responses))
-    rejects = broken(calls).selectExpr("response_id", "run_id", "source", "broken_rule AS reason")
-    runs = materialize(league.runs(calls))
+    return _harmonize(spark, data_dir, out_dir or scratch_folder(spark), expected_teams)[0]
 
-    def export() -> DataFrame:
-        table = materialize(league.harmonize(league.deliveries(league.complete(runs)), aliases))
 
-        def write(source: str) -> None:
-            overwrite_csv(table.where(F.col("source") == source), f"{out_dir}/standings/{source}")
-
-        together(spark, lambda: write("league_a"), lambda: write("league_b"))
-        return table
-
-    def audit() -> None:
-        metrics = materialize(league.run_metrics(runs, aliases))
-        _record_runs(metrics, out_dir)
-        _warn_of_odd_runs(metrics, expected_teams)
+def league_load_totals(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    expected_teams: int = league.EXPECTED_TEAMS,
+) -> DataFrame:
+    """Run ``harmonize_standings`` and return only its totals: runs, failures, calls and rows.
 
-    harmonized, *_ = together(
-        spark, export, audit, lambda: overwrite_table(rejects, f"{out_dir}/league_rejects")
-    )
-    return harmonized
+    They are summed while the run history is written, so a scheduled run reads nothing back.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    return one_row(spark, _harmonize(spark, data_dir, out_dir, expected_teams)[1])
 
 
 def league_run_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -72,8 +76,8 @@ def league_run_metrics(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     responses, aliases = _inputs(spark, data_dir)
     runs = materialize(league.runs(league.read_calls(responses)))
-    metrics = materialize(league.run_metrics(runs, aliases))
-    return _record_runs(metrics, out_dir or scratch_folder(spark))
+    names = league.exported_names(league.deliveries(league.complete(runs)), aliases)
+    return _record_runs(league.run_metrics(runs, names), out_dir or scratch_folder(spark)).read()
 
 
 def standings_warehouse_load(
@@ -129,7 +133,8 @@ def audit_row_counts(
     """Whether each run, failed ones too, gave exactly the expected rows from each provider."""
     responses, aliases = _inputs(spark, data_dir)
     runs = league.league_responses(responses).select("run_id").distinct()
-    counts = league.row_counts(runs, league.complete_deliveries(responses), aliases)
+    names = league.exported_names(league.complete_deliveries(responses), aliases)
+    counts = league.row_counts(runs, names)
     return counts.withColumn("passed", league.has_expected_rows("a_rows", "b_rows", expected_teams))
 
 
@@ -181,19 +186,54 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "team_aliases")
 
 
-def _record_runs(metrics: DataFrame, out_dir: str) -> DataFrame:
+def _harmonize(
+    spark: SparkSession, data_dir: str, out_dir: str, expected_teams: int
+) -> tuple[DataFrame, dict[str, int | None]]:
+    responses, aliases = _inputs(spark, data_dir)
+    calls = materialize(league.read_calls(responses))
+    rejects = broken(calls).selectExpr("response_id", "run_id", "source", "broken_rule AS reason")
+    observation = Observation()
+
+    def export() -> DataFrame:
+        runs = materialize(league.runs(calls))
+        table = materialize(league.harmonize(league.deliveries(league.complete(runs)), aliases))
+
+        def write(source: str) -> None:
+            overwrite_csv(table.where(F.col("source") == source), f"{out_dir}/standings/{source}")
+
+        def record() -> None:
+            metrics = league.run_metrics(runs, table)
+            _record_runs(metrics.observe(observation, *league.load_totals(expected_teams)), out_dir)
+
+        together(spark, record, *[partial(write, source) for source in league.SOURCES])
+        return table
+
+    set_aside = partial(overwrite_table, rejects, f"{out_dir}/league_rejects")
+    table, _ = together(spark, export, set_aside)
+    totals = observation.get
+    if totals["n_odd_runs"]:
+        logger.warning(
+            "%d runs, up to run %d, lack exactly %d rows per provider; see league_run_history",
+            totals["n_odd_runs"],
+            totals["last_odd_run"],
+            expected_teams,
+        )
+    return table, totals
+
+
+def _record_runs(metrics: DataFrame, out_dir: str) -> KeyedTable:
     path = f"{out_dir}/league_run_history"
     history = KeyedTable(metrics.sparkSession, path, RUN_HISTORY_SCHEMA, ["run_id"])
     if history.exists():
+        metrics = materialize(metrics)
         recorded = history.find(counted_keys(metrics, history.keys))
         metrics = not_matching(metrics, recorded, recorded.columns)
     history.merge(metrics)
-    return history.read()
+    return history
 
 
 def _load_export(spark: SparkSession, exports: str, out_dir: str, source: str) -> DataFrame:
-    keys, schema = league_reports.WAREHOUSE_KEY, league_reports.WAREHOUSE_SCHEMA
-    table = KeyedTable(spark, f"{out_dir}/standings_warehouse/{source}", schema, keys)
+    table, schema = open_standings(spark, out_dir, source), league_reports.WAREHOUSE_SCHEMA
     quarantine = AppendLog(
         spark,
         f"{out_dir}/standings_quarantine/{source}",
@@ -202,22 +242,10 @@ def _load_export(spark: SparkSession, exports: str, out_dir: str, source: str) -
     )
     exported = read_csv(spark, f"{exports}/{source}", league.HARMONIZED_SCHEMA)
     checked = materialize(league_reports.check_for_warehouse(exported))
-    newest = latest(sound(checked), keys, league.DELIVERY_ORDER)
+    newest = latest(sound(checked), table.keys, league.DELIVERY_ORDER)
     if table.exists():
-        stored = table.find(counted_keys(checked, keys))
-        newest = newer_than(newest, stored, keys, league.DELIVERY_ORDER)
+        newest = newer_than(newest, table.find(checked), table.keys, league.DELIVERY_ORDER)
+    newest = materialize(newest.drop("replaced"))
     refused = broken(checked).withColumn("row_hash", F.xxhash64(F.to_json(F.struct("*"))))
     together(spark, lambda: table.merge(newest), lambda: quarantine.append(refused.distinct()))
     return table.read()
-
-
-def _warn_of_odd_runs(metrics: DataFrame, expected: int) -> None:
-    odd = metrics.where(~league.has_expected_rows("a_exported", "b_exported", expected))
-    count, newest = odd.agg(F.count("*"), F.max("run_id")).first()
-    if count:
-        logger.warning(
-            "%d runs, up to run %d, lack exactly %d rows per provider; see league_run_history",
-            count,
-            newest,
-            expected,
-        )

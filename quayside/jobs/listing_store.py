@@ -10,28 +10,40 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import storage
-from quayside.operators.execution import materialize
+from quayside.operators.execution import materialize_with_totals
 from quayside.plans import alerts, listings
 from quayside.session import configure
-from quayside.sinks.keyed import KeyedTable
+from quayside.sinks.bucketed import BucketedTable
 from quayside.sinks.log import AppendLog
 from quayside.sources.tables import SCHEMAS, read_table
 
 logger = logging.getLogger(__name__)
 
+DEFAULTS = {
+    "status": "'scraped'",
+    "created_at": "current_timestamp()",
+    "updated_at": "current_timestamp()",
+}
 
-def open_store(spark: SparkSession, data_dir: str, out_dir: str) -> KeyedTable:
-    """The listing store beneath ``out_dir``."""
+
+def open_store(spark: SparkSession, data_dir: str, out_dir: str) -> BucketedTable:
+    """The listing store beneath ``out_dir``, whose name in the catalog is ``jobs``."""
     has_seed = storage.exists(spark, f"{data_dir}/job_store.parquet")
     seed = read_table(spark, data_dir, "job_store") if has_seed else None
-    return KeyedTable(spark, f"{out_dir}/job_store", SCHEMAS["job_store"], ["job_id"], seed)
+    path = f"{out_dir}/job_store"
+    return BucketedTable(spark, path, "jobs", SCHEMAS["job_store"], ["job_id"], DEFAULTS, seed)
+
 
+def read_listings(spark: SparkSession, data_dir: str, wanted: DataFrame | None = None) -> DataFrame:
+    """The store that is kept beside the landed tables if there is one, else the landed table.
 
-def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store that is kept beside the landed tables if there is one, else the landed table."""
-    if storage.exists(spark, f"{data_dir}/job_store"):
-        return open_store(configure(spark), data_dir, data_dir).read()
-    return read_table(spark, data_dir, "job_store")
+    Given the ``job_id``s that are ``wanted``, the store gives only those and reads only their
+    buckets.
+    """
+    if not storage.exists(spark, f"{data_dir}/job_store"):
+        return read_table(spark, data_dir, "job_store")
+    store = open_store(configure(spark), data_dir, data_dir)
+    return store.read() if wanted is None else store.find(wanted)
 
 
 def open_outbox(spark: SparkSession, out_dir: str) -> AppendLog:
@@ -39,19 +51,24 @@ def open_outbox(spark: SparkSession, out_dir: str) -> AppendLog:
     return AppendLog(spark, f"{out_dir}/outbox", alerts.OUTBOX_SCHEMA, ["job_id"])
 
 
-def settle(routed: DataFrame, store: KeyedTable, outbox: AppendLog) -> DataFrame:
-    """Queue the alerts of routed listings, store the listings, and return them.
+def settle(routed: DataFrame, store: BucketedTable, outbox: AppendLog) -> None:
+    """Queue the alerts of routed listings, which have been materialized, and store the listings.
 
     The outbox comes first: after a stop in between, the rerun routes the same listings again and
     the outbox skips them, whereas the other order would lose their alerts.
     """
-    routed = materialize(routed)
     outbox.append(alerts.outbox_messages(routed))
     store.merge(routed)
-    return routed
 
 
-def report_stages(triaged: DataFrame) -> None:
-    """Log how many listings a triage ingested, scored and notified."""
-    counts = triaged.agg(*listings.stage_counts()).first()
-    logger.info("Listings ingested: %d, scored: %d, notified: %d", *counts)
+def settle_triage(
+    triaged: DataFrame, store: BucketedTable, outbox: AppendLog
+) -> tuple[DataFrame, dict[str, int]]:
+    """``settle`` a triage. Gives its rows, and the numbers ingested, scored and notified.
+
+    Those are counted while the rows are written, and are logged.
+    """
+    triaged, counts = materialize_with_totals(triaged, *listings.stage_counts())
+    settle(triaged, store, outbox)
+    logger.info("Listings ingested: %d, scored: %d, notified: %d", *counts.values())
+    return triaged, counts

@@ -9,17 +9,17 @@ from quayside.jobs.listing_store import (
     open_outbox,
     open_store,
     read_listings,
-    report_stages,
     settle,
+    settle_triage,
 )
 from quayside.operators.execution import materialize, together
-from quayside.operators.joins import counted_keys
 from quayside.plans import alerts, crawl, listing_reports, listings, replies, scoring
 from quayside.session import scratch_folder
-from quayside.sinks.files import overwrite_table
+from quayside.sinks.files import one_row, overwrite_table
 from quayside.sources.tables import read_table
 
 MERGE_TIME = datetime(2025, 4, 2, tzinfo=UTC)
+SCORE_DETAILS = ("key_technologies", "fit_reasons", "action_item")
 
 
 def triage_listings(
@@ -37,15 +37,40 @@ def triage_listings(
     listings that this call put in the outbox.
     """
     out_dir = out_dir or scratch_folder(spark)
-    store = open_store(spark, data_dir, out_dir)
-    stored, pages = store.read(), read_table(spark, data_dir, "crawl_pages")
-    ingested = crawl.ingest(pages, stored, page_limit)
+    triaged, _ = _triage(spark, data_dir, out_dir, page_limit, threshold, standby_path)
+    return listings.overview(open_store(spark, data_dir, out_dir).read(), triaged.where("alerted"))
+
+
+def triage_totals(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    page_limit: int = crawl.PAGE_LIMIT,
+    threshold: int = listings.THRESHOLD,
+) -> DataFrame:
+    """Run ``triage_listings`` and return only the numbers ingested, scored and notified.
+
+    They are counted while the listings are written, so a scheduled run reads nothing back.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    return one_row(spark, _triage(spark, data_dir, out_dir, page_limit, threshold)[1])
+
+
+def _triage(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    page_limit: int,
+    threshold: int,
+    standby_path: str | None = None,
+) -> tuple[DataFrame, dict[str, int]]:
+    store, pages = open_store(spark, data_dir, out_dir), read_table(spark, data_dir, "crawl_pages")
+    ingested = crawl.ingest(pages, store.find(crawl.described_ids(pages)), page_limit)
     if standby_path:
-        ingested = crawl.with_standby(ingested, pages, spark.read.parquet(standby_path), stored)
-    triaged = listings.triage(stored, ingested, datetime.now(UTC), threshold)
-    triaged = settle(triaged, store, open_outbox(spark, out_dir))
-    report_stages(triaged)
-    return listings.overview(store.read(), triaged.where("alerted"))
+        standby = spark.read.parquet(standby_path)
+        ingested = crawl.with_standby(ingested, pages, standby, store.find(standby))
+    triaged = listings.triage(store.read(), ingested, datetime.now(UTC), threshold)
+    return settle_triage(triaged, store, open_outbox(spark, out_dir))
 
 
 def upsert_listings(
@@ -58,9 +83,8 @@ def upsert_listings(
     """
     store = open_store(spark, data_dir, out_dir or scratch_folder(spark))
     crawled = materialize(crawl.last_seen(read_table(spark, data_dir, "crawl_pages")))
-    known = store.find(counted_keys(crawled, store.keys))
-    store.merge(materialize(listings.refresh(known, crawled, as_of)))
-    return store.read().drop("key_technologies", "fit_reasons", "action_item")
+    store.merge(materialize(listings.refresh(store.find(crawled), crawled, as_of)))
+    return store.read().drop(*SCORE_DETAILS)
 
 
 def apply_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -72,7 +96,7 @@ def apply_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = open_store(spark, data_dir, out_dir)
     checked = materialize(replies.scores(read_table(spark, data_dir, "model_replies")))
     ratings = replies.latest_answers(checked, "job_id", "rating")
-    updated = materialize(listings.apply_ratings(store.read(), ratings, datetime.now(UTC)))
+    updated = materialize(listings.apply_ratings(store.find(ratings), ratings, datetime.now(UTC)))
     together(
         spark,
         lambda: store.merge(updated),
@@ -99,7 +123,8 @@ def route_scored_listings(
     store = open_store(spark, data_dir, out_dir)
     receipts = read_table(spark, data_dir, "api_responses")
     routed = listings.route_by_receipts(store.read(), receipts, threshold, datetime.now(UTC))
-    routed = settle(routed, store, open_outbox(spark, out_dir))
+    routed = materialize(routed)
+    settle(routed, store, open_outbox(spark, out_dir))
     return routed.selectExpr("job_id", "match_score", "status AS new_status")
 
 
@@ -128,7 +153,8 @@ def ingest_new_listings(
     spark: SparkSession, data_dir: str, page_limit: int = crawl.PAGE_LIMIT
 ) -> DataFrame:
     """The crawled listings that are not stored yet, with their descriptions."""
-    pages, stored = read_table(spark, data_dir, "crawl_pages"), read_listings(spark, data_dir)
+    pages = read_table(spark, data_dir, "crawl_pages")
+    stored = read_listings(spark, data_dir, crawl.described_ids(pages))
     return crawl.ingest(pages, stored, page_limit).selectExpr(
         "job_id", "run_id", "title", "company", "link", "description", "'scraped' AS status"
     )
@@ -187,7 +213,8 @@ def render_alerts(
 def lookup_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored listings that the model was asked to score, with their technologies decoded."""
     asked = read_table(spark, data_dir, "model_replies").where("task = 'score'")
-    return listings.fetch(read_listings(spark, data_dir), asked.selectExpr("subject AS job_id"))
+    wanted = asked.selectExpr("subject AS job_id")
+    return listings.fetch(read_listings(spark, data_dir, wanted), wanted)
 
 
 def check_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from quayside.plans import price_warehouse as warehouse
 from quayside.plans import prices
 from quayside.plans.responses import FETCH_ORDER
 from quayside.session import scratch_folder
+from quayside.sinks.bucketed import BucketedTable
 from quayside.sinks.files import overwrite_csv, overwrite_table
 from quayside.sinks.keyed import KeyedTable
 from quayside.sinks.log import AppendLog
@@ -22,6 +23,15 @@ from quayside.sources.tables import read_table
 _VERSION_SCHEMA = "date DATE, symbol STRING, fetched_at TIMESTAMP, response_id BIGINT"
 
 
+def open_daily_fact(spark: SparkSession, out_dir: str) -> BucketedTable:
+    """``daily_price_fact``, whose name in the catalog is ``stock_daily_price``.
+
+    It is bucketed by date, so a load touches no more than the buckets of the days that it brings.
+    """
+    path, schema = f"{out_dir}/daily_price_fact", warehouse.DAILY_FACT_SCHEMA
+    return BucketedTable(spark, path, "stock_daily_price", schema, ["date", "symbol"])
+
+
 def price_report(
     spark: SparkSession,
     data_dir: str,
@@ -100,8 +110,9 @@ def daily_price_fact_load(
     Only a quote that was fetched after the last one loaded for its key has any effect. If invalid,
     it goes to ``daily_price_quarantine`` with the rule it breaks, and withdraws the stored row.
     """
-    out_dir, keys = out_dir or scratch_folder(spark), ["date", "symbol"]
-    fact = KeyedTable(spark, f"{out_dir}/daily_price_fact", warehouse.DAILY_FACT_SCHEMA, keys)
+    out_dir = out_dir or scratch_folder(spark)
+    fact = open_daily_fact(spark, out_dir)
+    keys = fact.keys
     versions = KeyedTable(spark, f"{out_dir}/state/daily_price_versions", _VERSION_SCHEMA, keys)
     quotes = materialize(warehouse.checked_daily_prices(_responses(spark, data_dir)))
     if versions.exists():

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans import users
 from quayside.session import scratch_folder
-from quayside.sinks.files import replace_named_table
+from quayside.sinks.published import PublishedTable
 from quayside.sources.csv import read_csv
 from quayside.sources.tables import read_table
 
@@ -21,12 +21,15 @@ def users_csv_load(
 ) -> DataFrame:
     """Read ``users.csv``, clean the email addresses, and replace the catalog table ``table``.
 
-    Records may end in LF or CRLF. A source that is missing or malformed fails the job and leaves
-    the old table.
+    Records may end in LF or CRLF. A source that is missing or malformed, or a write that stops
+    midway, fails the job and leaves the old table.
     """
     source = read_csv(spark, f"{data_dir}/users.csv", USERS_SCHEMA)
     path = f"{out_dir or scratch_folder(spark)}/tables/{table}"
-    return replace_named_table(users.clean_emails(source), table, path)
+    stored = PublishedTable(spark, path, table, USERS_SCHEMA)
+    stored.replace(users.clean_emails(source))
+    stored.take_name()
+    return stored.read()
 
 
 def country_orders(

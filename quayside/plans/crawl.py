@@ -111,6 +111,11 @@ def descriptions(pages: DataFrame, selectors: Sequence[str] = DESCRIPTION_SELECT
     return texts.withColumn("description", strip("description"))
 
 
+def described_ids(pages: DataFrame) -> DataFrame:
+    """The listings with a detail page. No others can be ingested, so none need be looked up."""
+    return pages.where("kind = 'detail'").select("job_id")
+
+
 def new_listings(found: DataFrame, described: DataFrame, stored: DataFrame) -> DataFrame:
     """The found cards that are not stored yet, each from the first run that got its description.
 

@@ -222,10 +222,14 @@ def harmonize(delivered: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def row_counts(all_runs: DataFrame, delivered: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add ``a_rows`` and ``b_rows``, the numbers of harmonized rows, to one row per run."""
-    names = entries(delivered, "standings", aliases).select(*TEAM_KEY).distinct()
-    counts = names.groupBy("run_id").agg(
+def exported_names(delivered: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The keys of the rows that ``harmonize`` gives, for when those are only to be counted."""
+    return entries(delivered, "standings", aliases).select(*TEAM_KEY).distinct()
+
+
+def row_counts(all_runs: DataFrame, exported: DataFrame) -> DataFrame:
+    """Add ``a_rows`` and ``b_rows``, the numbers of ``exported`` rows, to one row per run."""
+    counts = exported.groupBy("run_id").agg(
         *[F.count_if(F.col("source") == source).alias(f"{p}_rows") for source, p in SOURCES.items()]
     )
     return all_runs.join(counts, "run_id", "left").fillna(0, ["a_rows", "b_rows"])
@@ -236,7 +240,7 @@ def has_expected_rows(a_rows: str, b_rows: str, expected: int) -> Column:
     return (F.col(a_rows) == expected) & (F.col(b_rows) == expected)
 
 
-def run_metrics(all_runs: DataFrame, aliases: DataFrame) -> DataFrame:
+def run_metrics(all_runs: DataFrame, exported: DataFrame) -> DataFrame:
     """The telemetry of each run. A provider's figures are 0 unless both its calls completed."""
 
     def per_provider(name: str, figure: str) -> list[Column]:
@@ -254,6 +258,20 @@ def run_metrics(all_runs: DataFrame, aliases: DataFrame) -> DataFrame:
         *per_provider("latency_ms", "bigint({p}_teams.latency_ms) + {p}_standings.latency_ms"),
         *per_provider("raw_teams", "array_size({p}_teams.teams)"),
     )
-    counted = row_counts(timed, deliveries(complete(all_runs)), aliases)
-    exported = counted.withColumnsRenamed({"a_rows": "a_exported", "b_rows": "b_exported"})
-    return exported.withColumn("execution_status", execution_status())
+    counted = row_counts(timed, exported).withColumn("execution_status", execution_status())
+    return counted.withColumnsRenamed({"a_rows": "a_exported", "b_rows": "b_exported"})
+
+
+def load_totals(expected: int) -> list[Column]:
+    """Aggregates over ``run_metrics``. A run is odd unless both tables have ``expected`` rows."""
+    is_odd = ~has_expected_rows("a_exported", "b_exported", expected)
+    return [
+        F.expr("count(*) AS n_runs"),
+        F.expr("count_if(error_rate > 0) AS n_failed"),
+        F.expr("nvl(sum(api_call_count), 0) AS api_calls"),
+        F.expr("nvl(sum(a_raw_teams + b_raw_teams), 0) AS raw_teams"),
+        F.expr("nvl(sum(a_exported), 0) AS a_exported"),
+        F.expr("nvl(sum(b_exported), 0) AS b_exported"),
+        F.count_if(is_odd).alias("n_odd_runs"),
+        F.max(F.when(is_odd, F.col("run_id"))).alias("last_odd_run"),
+    ]

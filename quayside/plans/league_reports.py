@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.constraints import breaks_any, check, max_length, non_negative, not_null
-from quayside.plans.league import SOURCES, TABLE_KEY, UNKNOWN
+from quayside.plans.league import SOURCES, UNKNOWN
 from quayside.plans.league_formats import FIGURES
 
 # The column sizes of the standings tables, in characters.
 LENGTH_LIMITS = {"team_id": 50, "team_name": 100, "stadium_name": 150, "city": 100}
 
-WAREHOUSE_KEY = (*TABLE_KEY, "team_id")
+WAREHOUSE_KEY = ("league", "season", "team_id", "source")
 WAREHOUSE_SCHEMA = """
     source STRING, league STRING, season INT, team_id STRING, team_name STRING, founded_year INT,
     stadium_name STRING, city STRING, table_position INT, points INT, games_played INT, wins INT,

@@ -1,60 +1,58 @@
-"""Datasets that are replaced whole or partition by partition."""
+"""Plain datasets that are replaced whole, and what all partitioned tables share."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.operators.execution import materialize
 from quayside.sources.csv import CSV_OPTIONS
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Parquet notes the range of each page's values, so short pages make sorted keys cheap to find.
+SHORT_PAGES = {"parquet.page.row.count.limit": "2000"}
+
+PartitionValue = date | int | None
 
 
 def overwrite_table(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Create or replace a Parquet table and return it as read back."""
-    replacing = writer(rows, partition).option("partitionOverwriteMode", "static")
-    replacing.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _overwrite(gathered(rows, partition), path, partition)
 
 
-def overwrite_csv(rows: DataFrame, path: str) -> None:
-    """Create or replace a CSV dataset. Null is an empty field and empty text is ``""``."""
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def overwrite_counting(
+    rows: DataFrame, path: str, partition: str | None = None
+) -> tuple[DataFrame, int]:
+    """Like ``overwrite_table``, with the number of rows that the writing tasks saw go by."""
+    written = Observation()
+    counted = gathered(rows, partition).observe(written, F.expr("count(*) AS n_rows"))
+    return _overwrite(counted, path, partition), written.get["n_rows"]
 
 
-def replace_named_table(rows: DataFrame, name: str, path: str) -> DataFrame:
-    """Create or replace a catalog table and return it as read back.
+def _overwrite(rows: DataFrame, path: str, partition: str | None) -> DataFrame:
+    replacing = rows.write.option("partitionOverwriteMode", "static")
+    replacing.parquet(path, mode="overwrite", partitionBy=partition)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    The rows are computed first, so that a source that cannot be read leaves the old table alone.
-    """
-    materialize(rows).write.saveAsTable(name, format="parquet", mode="overwrite", path=path)
-    return rows.sparkSession.table(name)
 
+def overwrite_csv(rows: DataFrame, path: str) -> None:
+    """Create or replace a CSV dataset. Null is an empty field and empty text is ``""``."""
+    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
-def replace_partitions(
-    rows: DataFrame, path: str, partition: str, values: Collection[date | None]
-) -> None:
-    """Make the listed date partitions hold exactly their share of ``rows``; touch no others.
 
-    ``rows`` may come from the table itself.
-    """
-    rows = materialize(in_partitions(rows, partition, values))
-    replacing = writer(rows, partition).option("partitionOverwriteMode", "dynamic")
-    replacing.parquet(path, mode="overwrite")
-    # Spark only replaces the partitions that it has rows for.
-    nothing = rows.drop(partition).limit(0)
-    for value in set(values) - partition_values(rows, partition):
-        nothing.write.mode("overwrite").parquet(f"{path}/{partition_folder(partition, value)}")
+def gathered(rows: DataFrame, partition: str | None) -> DataFrame:
+    """Bring a small partition's rows to one task, and share a large one among many."""
+    return rows if partition is None else rows.hint("rebalance", partition)
 
 
-def writer(rows: DataFrame, partition: str | None) -> DataFrameWriter:
-    """A writer that gives a small partition one file and shares a large one among many tasks."""
-    if partition is None:
-        return rows.write
-    return rows.hint("rebalance", partition).write.partitionBy(partition)
+def writer(rows: DataFrame, partition: str | None, order: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer of ``gathered`` partitions, whose files are each sorted by ``order``."""
+    partitions = [] if partition is None else [partition]
+    rows = gathered(rows, partition)
+    if order:
+        rows = rows.sortWithinPartitions(*partitions, *order)
+    return rows.write.partitionBy(*partitions)
 
 
 def partition_values(rows: DataFrame, partition: str) -> set[date | None]:
@@ -62,17 +60,22 @@ def partition_values(rows: DataFrame, partition: str) -> set[date | None]:
     return {row[0] for row in rows.select(partition).distinct().collect()}
 
 
-def in_partitions(rows: DataFrame, partition: str, values: Collection[date | None]) -> DataFrame:
-    """The rows of the listed partitions, where ``None`` lists that of the undated rows."""
+def in_partitions(rows: DataFrame, partition: str, values: Collection[PartitionValue]) -> DataFrame:
+    """The rows of the listed partitions, where ``None`` lists that of the rows without a value."""
     listed = F.col(partition).isin([value for value in values if value is not None])
     return rows.where(listed | F.isnull(partition) if None in values else listed)
 
 
-def partition_folder(partition: str, value: date | None) -> str:
-    """The name that Spark gives the folder of a date partition."""
-    return f"{partition}={NULL_PARTITION if value is None else value.isoformat()}"
+def partition_folder(partition: str, value: PartitionValue) -> str:
+    """The name that Spark gives the folder of a partition."""
+    return f"{partition}={NULL_PARTITION if value is None else value}"
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets Spark drop the joins and unions that they take part in."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
+def one_row(spark: SparkSession, counts: Mapping[str, int | None]) -> DataFrame:
+    """A job's named totals as its result."""
+    return spark.range(1).select([F.lit(n).cast("long").alias(name) for name, n in counts.items()])

@@ -1,17 +1,28 @@
 """A Parquet table whose rows are replaced by key."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside import storage
 from quayside.operators.joins import BROADCAST_ROWS, lookup, matching, not_matching
-from quayside.sinks.files import empty_table
+from quayside.sinks.files import SHORT_PAGES, empty_table, gathered
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
+_N_BUCKETS = 4096
+_INDEXED = ".indexed"
+
+
+class Write(NamedTuple):
+    """The number of a finished write, and the label that its writer gave it."""
+
+    number: int
+    label: str
+
 
 def _all(rows: DataFrame) -> DataFrame:
     return rows
@@ -27,7 +38,8 @@ class KeyedTable:
     written anew. Superseded folders are no longer read and are left for the storage's retention
     rules. There must be one writer at a time.
 
-    Until its first write the table holds ``initial``, or nothing.
+    An ``indexed`` table sorts its files by a hash bucket of the first key, so that finding a few
+    keys reads only their pages. Until its first write the table holds ``initial``, or nothing.
     """
 
     def __init__(
@@ -39,6 +51,7 @@ class KeyedTable:
         initial: DataFrame | None = None,
         max_changes: int = 16,
         max_share: float = 0.25,
+        indexed: bool = False,
     ):
         self.spark = spark
         self.path = path
@@ -47,11 +60,17 @@ class KeyedTable:
         self.initial = initial
         self.max_changes = max_changes
         self.max_share = max_share
+        self.indexed = indexed
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._live_folders())
 
+    def last_write(self) -> Write:
+        """The newest write that has finished, or number 0 if none has."""
+        folder = _name(max(self._live_folders(), default="0-full"))
+        return Write(_number(folder), "".join(folder.split("-")[1:-1]))
+
     def read(self, by_key: Narrowing = _all) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows.
 
@@ -70,14 +89,20 @@ class KeyedTable:
         def narrow(rows: DataFrame) -> DataFrame:
             return matching(rows, wanted, columns)
 
-        if set(columns) <= set(self.keys):
-            return self.read(narrow)
-        return self._read(self._live_folders(), by_value=narrow)
-
-    def merge(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+        live = self._live_folders()
+        if not set(columns) <= set(self.keys):
+            return self._read(live, by_value=narrow)
+        has_index = self.indexed and all(_INDEXED in _name(folder) for folder in live)
+        if not (live and has_index and self.keys[0] in columns):
+            return self._read(live, narrow)
+        buckets = [str(bucket) for (bucket,) in wanted.select(self._bucket()).distinct().collect()]
+        is_near = f"bucket IN ({', '.join(buckets) or 'NULL'})"
+        return self._read(live, lambda rows: narrow(rows.where(is_near)))
+
+    def merge(self, rows: DataFrame, cleared: DataFrame | None = None, label: str = "") -> None:
         """Replace the stored rows of each key in ``rows``; drop those of the keys in ``cleared``.
 
-        A key that is in both ends up with its new rows.
+        A key that is in both ends up with its new rows. A ``label`` has only letters and digits.
         """
         live = self._live_folders()
         rows = rows.select(*self.schema.names)
@@ -85,12 +110,24 @@ class KeyedTable:
         if 0 < len(live) <= self.max_changes:
             kind, written = "changes", self._as_changes(rows, cleared, number)
         elif live and self._has_small_changes(live):
-            changes = self._changes(live[1:]).unionByName(self._as_changes(rows, cleared, number))
+            newest = self._as_changes(rows, cleared, number)
+            changes = self._changes(live[1:]).unionByName(newest, allowMissingColumns=True)
             kind, written = "merged", self._not_superseded(changes, changes)
         else:
             kind, written = "full", self._as_full_copy(rows, cleared, live)
-        marking = written.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marking.parquet(f"{self.path}/{number:010d}-{kind}")
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        if self.indexed:
+            placed = gathered(written.withColumn("bucket", self._bucket()), "bucket")
+            written, options = placed.sortWithinPartitions("bucket"), options | SHORT_PAGES
+        name = "-".join(filter(None, [f"{number:010d}{_INDEXED * self.indexed}", label, kind]))
+        written.write.options(**options).parquet(f"{self.path}/{name}")
+
+    def _bucket(self) -> Column:
+        first = self.schema[self.keys[0]]
+        return F.pmod(F.hash(F.col(first.name).cast(first.dataType)), F.lit(_N_BUCKETS))
+
+    def _stored_schema(self) -> str:
+        return self.schema.toDDL() + (", bucket INT" if self.indexed else "")
 
     def _has_small_changes(self, live: list[str]) -> bool:
         full_copy, *later = (storage.size(self.spark, folder) for folder in live)
@@ -117,7 +154,7 @@ class KeyedTable:
         self, live: list[str], by_key: Narrowing = _all, by_value: Narrowing = _all
     ) -> DataFrame:
         if live:
-            rows = self.spark.read.schema(self.schema).parquet(live[0])
+            rows = self.spark.read.schema(self._stored_schema()).parquet(live[0])
         else:
             rows = empty_table(self.spark, self.schema) if self.initial is None else self.initial
         rows = by_value(by_key(rows)).select(*self.schema.names)
@@ -130,7 +167,7 @@ class KeyedTable:
         return self._not_superseded(versions, changes, few).select(*self.schema.names)
 
     def _changes(self, folders: list[str]) -> DataFrame:
-        schema = f"{self.schema.toDDL()}, is_row BOOLEAN, write_number INT"
+        schema = f"{self._stored_schema()}, is_row BOOLEAN, write_number INT"
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _not_superseded(
@@ -162,5 +199,9 @@ class KeyedTable:
         return live
 
 
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
 def _number(folder: str) -> int:
-    return int(folder.partition("-")[0])
+    return int(folder.partition("-")[0].removesuffix(_INDEXED))

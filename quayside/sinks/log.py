@@ -9,7 +9,14 @@ from pyspark.sql.types import StructType
 from quayside import storage
 from quayside.operators.execution import materialize
 from quayside.operators.joins import counted_keys
-from quayside.sinks.files import empty_table, partition_folder, partition_values, writer
+from quayside.operators.pruning import key_ranges, within
+from quayside.sinks.files import (
+    SHORT_PAGES,
+    empty_table,
+    partition_folder,
+    partition_values,
+    writer,
+)
 from quayside.sources.csv import CSV_OPTIONS
 
 
@@ -18,7 +25,8 @@ class AppendLog:
 
     An append skips the keys that are already there, so repeating one, also one that stopped midway,
     logs nothing twice. ``partition`` names a date column whose value follows from the key; an
-    append then reads only the partitions that it writes to. There must be one writer at a time.
+    append then reads only the partitions that it writes to. Files are sorted by key, and of them it
+    reads only the pages whose range holds one of its own keys. There must be one writer at a time.
     """
 
     def __init__(
@@ -36,7 +44,7 @@ class AppendLog:
         self.keys = list(keys)
         self.partition = partition
         self.file_format = file_format
-        self.options = CSV_OPTIONS if file_format == "csv" else {}
+        self.options = CSV_OPTIONS if file_format == "csv" else SHORT_PAGES
 
     def read(self) -> DataFrame:
         """The log as it is now."""
@@ -56,14 +64,15 @@ class AppendLog:
         """Add those of ``rows``, which have one row per key, that are not logged yet."""
         if storage.exists(self.spark, self.path):
             rows = self._unseen(materialize(rows))
-        appending = writer(rows.select(*self.schema.names), self.partition).mode("append")
+        appending = writer(rows.select(*self.schema.names), self.partition, self.keys)
         # With a staging folder of its own, this write cannot publish the leftovers of a killed one.
         appending = appending.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        appending.save(self.path, self.file_format, **self.options)
+        appending.save(self.path, self.file_format, "append", **self.options)
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
         """The log is first narrowed to the keys at hand, so a small append does not shuffle it."""
-        logged = self.read_around(rows).join(counted_keys(rows, self.keys), self.keys, "left_semi")
+        near = self.read_around(rows).where(within(self.keys[0], key_ranges(rows, self.keys[0])))
+        logged = near.join(counted_keys(rows, self.keys), self.keys, "left_semi")
         return rows.join(logged, self.keys, "left_anti")
 
     def _load(self, paths: list[str]) -> DataFrame:

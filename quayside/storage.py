@@ -1,4 +1,6 @@
-"""Looking at folders on any file system that Spark can read."""
+"""Folders and small files on any file system that Spark can read."""
+
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -36,7 +38,28 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def sql_string(text: str) -> str:
+    """A text, such as a path, as a string literal of Spark SQL."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def sql_location(spark: SparkSession, path: str) -> str:
     """A path in full, as a string literal of Spark SQL."""
-    escaped = qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+    return sql_string(qualified(spark, path))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new small file, which appears whole or not at all."""
+    filesystem, draft = locate(spark, f"{path}.draft")
+    with closing(filesystem.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not filesystem.rename(draft, locate(spark, path)[1]):
+        raise OSError(f"Could not finish writing {path}")

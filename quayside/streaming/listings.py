@@ -4,10 +4,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.jobs.listing_store import open_outbox, open_store, report_stages, settle
-from quayside.operators.joins import counted_keys
+from quayside.jobs.listing_store import open_outbox, open_store, settle_triage
 from quayside.plans import crawl, listings
 from quayside.session import scratch_folder
+from quayside.sinks.files import empty_table
 from quayside.sources.tables import stream_table
 from quayside.streaming.runner import CATCH_UP, Pace, run_batches
 
@@ -27,13 +27,16 @@ def stream_listings(
     """
     out_dir = out_dir or scratch_folder(spark)
     store, outbox = open_store(spark, data_dir, out_dir), open_outbox(spark, out_dir)
+    is_first_batch = True
 
     def process(pages: DataFrame) -> None:
-        # Only a listing with a detail page can be ingested, so no others need to be looked up.
-        described = counted_keys(pages.where("kind = 'detail'"), store.keys)
-        ingested = crawl.ingest(pages, store.find(described), page_limit)
-        triaged = listings.triage(store.read(), ingested, datetime.now(UTC), threshold)
-        report_stages(settle(triaged, store, outbox))
+        nonlocal is_first_batch
+        # A triage leaves no listing under way, so only the first need search the store for such.
+        waiting = store.read() if is_first_batch else empty_table(spark, store.row_schema)
+        ingested = crawl.ingest(pages, store.find(crawl.described_ids(pages)), page_limit)
+        triaged = listings.triage(waiting, ingested, datetime.now(UTC), threshold)
+        settle_triage(triaged, store, outbox)
+        is_first_batch = False
 
     pages = stream_table(spark, data_dir, "crawl_pages", pace.files_per_batch)
     run_batches(pages, process, out_dir, "listings", pace)

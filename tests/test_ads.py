@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from quayside import jobs, streaming
-from quayside.jobs.ads import FACT_SCHEMA
+from quayside.jobs.ads import FACT_SCHEMA, open_fact
 from quayside.plans.ads import LEVELS, PATH
 from tests.support import at, data_files, land, table, tuples
 
@@ -48,7 +48,11 @@ def test_the_load_keeps_the_newest_valid_version_and_can_be_repeated(spark, data
 def test_a_refresh_rewrites_only_the_months_that_change(spark, data, out, tmp_path):
     land(data, "ad_feed", [ad(1, 5), ad(2, click_date=FEBRUARY), ad(3, click_date=None)])
     jobs.ads_fact_load(spark, data, out)
-    january = data_files(f"{out}/ads_fact/month={JANUARY}")
+
+    def files_of_january():
+        return open_fact(spark, out).read().where(f"month = '{JANUARY}'").inputFiles()
+
+    (january,) = files_of_january()
     restated = [ad(1, 4, click_date=MARCH), ad(1, 5), ad(2, 1, click_date=MARCH)]
     delivery = land(tmp_path / "delivery", "ad_feed", [*restated, ad(3, 1, click_date=None)])
     land(delivery, "ad_units", UNITS)
@@ -58,7 +62,7 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, data, out, tmp_pa
         (FEBRUARY, 1, 0, 0, True),
         (MARCH, 0, 1, 5, True),
     ]
-    assert data_files(f"{out}/ads_fact/month={JANUARY}") == january
+    assert files_of_january() == [january]
     files = data_files(f"{out}/ads_fact")
     assert jobs.ads_monthly_refresh(spark, delivery, out).where("changed").isEmpty()
     assert data_files(f"{out}/ads_fact") == files

@@ -8,7 +8,7 @@ import pytest
 from quayside import jobs
 from quayside.jobs.listing_store import open_outbox, open_store
 from quayside.jobs.listings import MERGE_TIME, ingest_with_standby
-from quayside.sinks.keyed import KeyedTable
+from quayside.sinks.bucketed import BucketedTable
 from tests import brute_force
 from tests.support import (
     START,
@@ -159,6 +159,13 @@ def test_triage_touches_only_listings_under_way_and_alerts_once(spark, data, out
     assert tuples(open_outbox(spark, out).read(), "job_id") == alerted
 
 
+def test_the_totals_of_a_triage_are_those_of_its_runs(spark, sample, out):
+    per_run = jobs.crawl_stage_counts(spark, sample[0])
+    expected = tuples(per_run.groupBy().sum("ingested", "scored", "notified"))
+    assert tuples(jobs.triage_totals(spark, sample[0], out)) == expected != [(0, 0, 0)]
+    assert tuples(jobs.triage_totals(spark, sample[0], out)) == [(0, 0, 0)]
+
+
 def test_triage_starts_without_a_store_and_follows_its_settings(spark, data, out, tmp_path):
     land_crawls(data, crawl(1, {"1": "SQL"}), crawl(1, {"2": "SQL"}, 1), crawl(2, {}))
     standby = land(tmp_path / "standby", "job_store", [listing("s1", description="none")])
@@ -190,7 +197,7 @@ def test_routing_that_stopped_before_the_store_alerts_once(spark, data, out, mon
     ]
     land(data, "api_responses", rows)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(KeyedTable, "merge", lambda *_: 1 / 0)
+        patch.setattr(BucketedTable, "merge", lambda *_: 1 / 0)
         jobs.route_scored_listings(spark, data, out)
     statuses = [("low", "skipped"), ("sent", "notified"), ("unsent", "notified_console")]
     assert tuples(jobs.route_scored_listings(spark, data, out), "job_id", "new_status") == statuses

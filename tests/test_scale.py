@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside import jobs, streaming
+from quayside.jobs.listing_store import open_store
 from quayside.operators.dedup import latest
 from quayside.operators.joins import counted_keys, lookup, matching, optional_lookup
 from quayside.plans import event_reports, events
@@ -181,12 +182,17 @@ def test_a_batch_does_not_shuffle_the_state_of_other_keys(
     stream(spark, land(data, source, rows[:third]), out)
     stream(spark, land(data, source, rows[third:-third]), out)
 
-    (full_copy,) = map(str, Path(out, state).glob("*-full"))
-    stored = spark.read.parquet(full_copy).limit(1)
-    first = stored.schema[0]
-    numbered = stored.withColumn("n", F.explode(F.sequence(F.lit(-50_000), F.lit(-1))))
-    others = numbered.withColumn(first.name, F.col("n").cast(first.dataType)).drop("n")
-    others.write.parquet(full_copy, mode="append")
+    def others_like(stored):
+        first = stored.schema[0]
+        numbered = stored.limit(1).withColumn("n", F.explode(F.sequence(F.lit(-50_000), F.lit(-1))))
+        return numbered.withColumn(first.name, F.col("n").cast(first.dataType)).drop("n")
+
+    if state == "job_store":
+        store = open_store(spark, data, out)
+        store.merge(others_like(store.read()))
+    else:
+        (full_copy,) = map(str, Path(out, state).glob("*-full"))
+        others_like(spark.read.parquet(full_copy)).write.parquet(full_copy, mode="append")
 
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     with measured(spark) as cost:

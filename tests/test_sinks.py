@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.sinks.files import overwrite_csv, overwrite_table, replace_partitions
+from quayside.sinks.files import overwrite_counting, overwrite_csv
 from quayside.sinks.keyed import KeyedTable
 from quayside.sinks.log import AppendLog
 from quayside.sources.csv import read_csv
-from tests.support import at, data_files, table, tuples
+from tests.support import at, data_files, measured, table, tuples
 
 PAIRS = "key INT, value STRING"
 DATED = "key INT, day DATE"
@@ -54,19 +54,18 @@ def test_a_csv_file_without_line_breaks_in_fields_is_split(spark, tmp_path, sett
     assert rows.select(F.spark_partition_id()).distinct().count() > 5
 
 
-def test_only_the_listed_partitions_are_replaced_even_by_nothing(spark, out):
-    old = [(1, MONDAY), (2, TUESDAY), (3, WEDNESDAY), (4, None)]
-    stored = overwrite_table(table(DATED, old), out, "day")
-    untouched = data_files(f"{out}/day={MONDAY}")
-    new = stored.where("key < 3").withColumn("key", F.col("key") * 10)
-    replace_partitions(new, out, "day", [TUESDAY, WEDNESDAY, None])
-    assert tuples(spark.read.schema(DATED).parquet(out)) == [(1, MONDAY), (20, TUESDAY)]
-    assert data_files(f"{out}/day={MONDAY}") == untouched
+@pytest.mark.parametrize("rows", [[], [(1, MONDAY), (2, MONDAY), (3, None)]])
+def test_a_write_counts_its_rows_without_a_second_action(spark, out, rows):
+    dated = table(DATED, rows)
+    with measured(spark) as cost:
+        written, n_rows = overwrite_counting(dated, out, "day")
+    assert (tuples(written), n_rows, cost.n_actions) == (rows, len(rows), 1)
 
 
-def test_a_keyed_table_replaces_whole_keys_before_and_after_a_full_copy(spark, out):
+@pytest.mark.parametrize("indexed", [False, True])
+def test_a_keyed_table_replaces_whole_keys_before_and_after_a_full_copy(spark, out, indexed):
     initial = table(PAIRS, [(1, "a"), (1, "b"), (2, "c"), (None, "d")])
-    keyed = KeyedTable(spark, out, PAIRS, ["key"], initial, max_changes=2)
+    keyed = KeyedTable(spark, out, PAIRS, ["key"], initial, max_changes=2, indexed=indexed)
     steps = [
         ([(1, "e")], [], [(None, "d"), (1, "e"), (2, "c")]),
         ([(None, "f"), (3, "g"), (3, "h")], [2], [(None, "f"), (1, "e"), (3, "g"), (3, "h")]),
