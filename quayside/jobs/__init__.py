@@ -29,6 +29,7 @@ from quayside.jobs.events import (
     attribute_clicks_to_views,
     backfill_event_metrics,
     chart_reach_approx,
+    chart_sessions_load,
     conversion_rates,
     event_quality_report,
     events_batch_load,
@@ -42,6 +43,7 @@ from quayside.jobs.league import (
     current_standings,
     harmonize_standings,
     land_league_payloads,
+    league_load_totals,
     league_run_metrics,
     league_standings,
     league_teams,
@@ -69,6 +71,7 @@ from quayside.jobs.listings import (
     score_listings,
     technology_demand,
     triage_listings,
+    triage_totals,
     upsert_listings,
 )
 from quayside.jobs.model import (
@@ -103,6 +106,7 @@ from quayside.jobs.prices import (
     stock_dimension,
 )
 from quayside.jobs.users import country_order_amounts, country_orders, users_csv_load
+from quayside.jobs.warehouse import publish_warehouse_tables
 
 __all__ = [
     "ad_rollup",
@@ -122,6 +126,7 @@ __all__ = [
     "bundle_corpus",
     "bundle_corpus_parts",
     "chart_reach_approx",
+    "chart_sessions_load",
     "check_listing_links",
     "cluster_users",
     "company_slugs",
@@ -149,6 +154,7 @@ __all__ = [
     "ingest_new_listings",
     "land_league_payloads",
     "latency_percentiles_approx",
+    "league_load_totals",
     "league_run_metrics",
     "league_standings",
     "league_teams",
@@ -164,6 +170,7 @@ __all__ = [
     "price_star_load",
     "product_click_report",
     "provider_reliability",
+    "publish_warehouse_tables",
     "quote_prices_long",
     "rank_standings",
     "reconcile_providers",
@@ -189,6 +196,7 @@ __all__ = [
     "telemetry_report",
     "top_campaigns",
     "triage_listings",
+    "triage_totals",
     "upsert_listings",
     "users_csv_load",
 ]
