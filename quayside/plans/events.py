@@ -27,6 +27,8 @@ SEGMENTS = {
     "inactive": "true",
 }
 
+ENRICHED_EVENT_COLUMNS = ("event_id", "event_time", "event_type", "user_id", "link_id")
+
 CLEAN_COLUMNS = (
     "event_id",
     "event_date",
@@ -112,6 +114,40 @@ def hourly_counts(hourly: DataFrame) -> DataFrame:
     return hourly.groupBy("window_start", "chart").agg(*type_counts(), late)
 
 
+def live_counts(events: DataFrame, retention: str | None = None) -> DataFrame:
+    """Views and clicks per hour and chart of a stream's on-time events, each counted once.
+
+    Spark's state store holds the ids seen and the counts so far. Given a ``retention``, it forgets
+    the events received that long before the newest one, and drops any such that still arrive.
+    """
+    on_time = events.where(f"{IS_COUNTABLE} AND NOT {IS_LATE}").select(
+        "event_id", "received_at", "event_time", "chart", "event_type"
+    )
+    if retention:
+        on_time = on_time.withWatermark("received_at", retention)
+    return (
+        on_time.dropDuplicates(["event_id", "received_at"])
+        .drop("received_at")
+        .groupBy(F.window("event_time", "1 hour"), "chart")
+        .agg(*type_counts())
+        .selectExpr("window.start AS window_start", "chart", "n_views", "n_clicks")
+    )
+
+
+def with_metadata(events: DataFrame, user_details: DataFrame, links: DataFrame) -> DataFrame:
+    """The main columns of ``enrich``, and whether each event has a ``known_user``."""
+    known = user_details.select("user_id", "country", "plan", F.lit(True).alias("known_user"))
+    return enrich(events, known, links).selectExpr(
+        *ENRICHED_EVENT_COLUMNS,
+        "known_user IS TRUE AS known_user",
+        "country",
+        "plan",
+        "partner",
+        "product_id",
+        "product_name",
+    )
+
+
 def private_export(events: DataFrame, users: DataFrame, secret: str) -> DataFrame:
     """One row per event, under a pseudonym, to the hour, and without the referrer's parameters."""
     blurred = events.select(

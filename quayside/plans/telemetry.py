@@ -86,22 +86,17 @@ def runtime_trend(run_log: DataFrame, span: int) -> DataFrame:
     return with_trailing(numbered, ["league"], "run_number", max(span - 1, 1), trend)
 
 
-def hourly_runs(run_log: DataFrame) -> DataFrame:
-    """What ``hourly_health`` needs of each record, with the hour in which the run started."""
-    return run_log.selectExpr(
-        "run_id",
-        "date_trunc('hour', started_at) AS window_start",
-        f"{HAS_FAILED} AS failed",
-        "api_call_count",
-        "processing_time_ms",
-    )
+def hourly_health(run_log: DataFrame, error_budget: float) -> DataFrame:
+    """Per hour in which runs started: load, duration, and an alert if failures exceed the budget.
 
-
-def hourly_health(runs: DataFrame, error_budget: float) -> DataFrame:
-    """Per hour of ``hourly_runs``: load, duration, and an alert if failures exceed the budget."""
+    Each run counts once. ``run_log`` may be a table or a stream.
+    """
+    runs = run_log.selectExpr(
+        "run_id", "started_at", f"{HAS_FAILED} AS failed", "api_call_count", "processing_time_ms"
+    )
     hours = (
-        runs.distinct()
-        .groupBy("window_start")
+        runs.dropDuplicates(["run_id"])
+        .groupBy(F.window("started_at", "1 hour"))
         .agg(
             F.expr("count(*) AS n_runs"),
             F.expr("count_if(failed) AS n_failed"),
@@ -109,5 +104,6 @@ def hourly_health(runs: DataFrame, error_budget: float) -> DataFrame:
             F.expr("avg(processing_time_ms) AS mean_time_ms"),
             F.expr("max(processing_time_ms) AS max_time_ms"),
         )
+        .selectExpr("window.start AS window_start", "* EXCEPT (window)")
     )
     return hours.withColumn("alert", F.expr("n_failed / n_runs") > error_budget)

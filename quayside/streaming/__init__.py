@@ -3,18 +3,15 @@
 Each follows a landed table, keeps its results beneath ``out_dir`` and returns them. Called again
 with the same ``out_dir``, it carries on where it stopped.
 
-None of them may lose a row for being late, so none uses a watermark. What they must remember for
-good lies in tables rather than in Spark's state store, and every batch is written so that doing it
-twice gives the same tables as doing it once.
+None of them may lose a row for being late, so none uses a watermark unless asked to. Ids seen and
+running counts lie in Spark's state store; rows that later ones are joined with lie in tables. Every
+batch is written so that doing it twice gives the same tables as doing it once.
 """
 
 from quayside.streaming.ads import stream_campaign_spend
-from quayside.streaming.events import (
-    serve_event_metrics,
-    stream_event_dedup,
-    stream_event_enrich,
-    stream_event_metrics,
-)
+from quayside.streaming.audience import stream_audience_metrics
+from quayside.streaming.enrichment import stream_event_enrich, stream_event_enrich_fresh
+from quayside.streaming.events import serve_event_metrics, stream_event_dedup, stream_event_metrics
 from quayside.streaming.league import stream_current_standings
 from quayside.streaming.listings import stream_listings
 from quayside.streaming.prices import stream_price_report
@@ -22,10 +19,12 @@ from quayside.streaming.telemetry import stream_run_health
 
 __all__ = [
     "serve_event_metrics",
+    "stream_audience_metrics",
     "stream_campaign_spend",
     "stream_current_standings",
     "stream_event_dedup",
     "stream_event_enrich",
+    "stream_event_enrich_fresh",
     "stream_event_metrics",
     "stream_listings",
     "stream_price_report",

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.jobs.ads import quarantine
 from quayside.operators.dedup import newer_than
 from quayside.operators.execution import materialize, together
-from quayside.operators.joins import counted_keys, not_matching
-from quayside.plans import ad_reports, ads
+from quayside.operators.joins import counted_keys
+from quayside.plans import ads
 from quayside.session import scratch_folder
 from quayside.sinks.keyed import KeyedTable
 from quayside.sources.tables import read_table, stream_table
 from quayside.streaming.runner import CATCH_UP, Pace, run_batches
+from quayside.streaming.totals import restate
 
 SPEND_SCHEMA = """
     campaign_id BIGINT, n_ads BIGINT, impressions BIGINT, clicks BIGINT, cost DECIMAL(20,2)"""
@@ -25,32 +26,30 @@ def stream_campaign_spend(
 ) -> DataFrame:
     """Keep ``campaign_spend``: each campaign's totals over the newest valid version of its ads.
 
-    A restated ad takes its figures along to the campaign that it now names. A batch sums anew only
-    the campaigns that gain or lose a version. Invalid rows go to ``ads_quarantine``.
+    A restated ad takes its figures along to the campaign that it now names. A batch looks up only
+    its own ads, and adds to the totals what they change. Invalid rows go to ``ads_quarantine``.
     """
     out_dir = out_dir or scratch_folder(spark)
     units = read_table(spark, data_dir, "ad_units")
-    known_ads = KeyedTable(spark, f"{out_dir}/state/ads", _AD_SCHEMA, ["ad_id"])
+    known_ads = KeyedTable(spark, f"{out_dir}/state/ads", _AD_SCHEMA, ["ad_id"], indexed=True)
     spend = KeyedTable(spark, f"{out_dir}/campaign_spend", SPEND_SCHEMA, ["campaign_id"])
 
-    def restate(checked: DataFrame) -> None:
+    def book(checked: DataFrame) -> None:
         delivered = ads.newest_versions(checked).select(*known_ads.schema.names)
         rivals = known_ads.find(counted_keys(checked, known_ads.keys))
         fresh = materialize(newer_than(delivered, rivals, known_ads.keys, ["loaded_at"]))
-        moves = "explode(array_compact(array(campaign_id, replaced.campaign_id))) AS campaign_id"
-        touched = counted_keys(fresh.selectExpr(moves), spend.keys)
-        restated = counted_keys(fresh, known_ads.keys)
-        staying = not_matching(known_ads.find(touched, spend.keys), restated, known_ads.keys)
-        current = fresh.drop("replaced").unionByName(staying)
-        totals = current.groupBy("campaign_id").agg(*ad_reports.totals())
-        spend.merge(totals, cleared=touched)
-        # The ads go last: until they are written, a repeated batch still finds what it changes.
-        known_ads.merge(fresh)
+        replaced = fresh.where("replaced IS NOT NULL").select("replaced.*")
+        restate(known_ads, fresh, spend, _signed(fresh, 1).union(_signed(replaced, -1)))
 
     def process(batch: DataFrame) -> None:
         checked = materialize(ads.check_feed(batch, units))
-        together(spark, lambda: restate(checked), lambda: quarantine(checked, out_dir))
+        together(spark, lambda: book(checked), lambda: quarantine(checked, out_dir))
 
     feed = stream_table(spark, data_dir, "ad_feed", pace.files_per_batch)
     run_batches(feed, process, out_dir, "campaign_spend", pace)
     return spend.read()
+
+
+def _signed(versions: DataFrame, sign: int) -> DataFrame:
+    figures = [f"{sign} * {name} AS {name}" for name in ("impressions", "clicks", "cost")]
+    return versions.selectExpr("campaign_id", f"{sign} AS n_ads", *figures)

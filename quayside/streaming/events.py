@@ -1,28 +1,26 @@
-"""Chart events as they arrive: without copies, with metadata, and counted by the hour."""
+"""Chart events as they arrive: without copies, and counted by the hour."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside import storage
-from quayside.jobs.events import HISTORY_TABLE, backfill_event_metrics
-from quayside.operators.execution import materialize, together
-from quayside.operators.joins import matching
+from quayside.jobs.events import backfill_event_metrics, open_history
+from quayside.operators.execution import together
 from quayside.plans import events
 from quayside.session import scratch_folder
 from quayside.sinks.files import partition_values
 from quayside.sinks.keyed import KeyedTable
 from quayside.sinks.log import AppendLog
 from quayside.sources.tables import SCHEMAS, read_table, stream_table
-from quayside.streaming.runner import CATCH_UP, Pace, run, run_batches
+from quayside.streaming.runner import CATCH_UP, Pace, batches, run, run_batches, updates
 
 METRICS_SCHEMA = "window_start TIMESTAMP, chart STRING, n_views BIGINT, n_clicks BIGINT"
 BACKFILL_BEFORE = date(2025, 3, 1)
 
-_HOURLY_EVENT_SCHEMA = """
-    event_id BIGINT, window_start TIMESTAMP, chart STRING, event_type STRING, is_late BOOLEAN"""
+_LATE_SCHEMA = """
+    event_id BIGINT, window_start TIMESTAMP, chart STRING, event_type STRING, month DATE"""
 
 
 def stream_event_dedup(
@@ -30,7 +28,8 @@ def stream_event_dedup(
 ) -> DataFrame:
     """Append each event once to ``unique_events``, however long after it a copy arrives.
 
-    A copy carries the original's ``received_at``, so a batch is checked against those days only.
+    A copy carries the original's ``received_at``, so a batch is checked against those days only,
+    and within them against the ranges of ids that it touches.
     """
     out_dir = out_dir or scratch_folder(spark)
     schema = f"{SCHEMAS['chart_events']}, day DATE"
@@ -41,70 +40,31 @@ def stream_event_dedup(
     return log.read().drop("day")
 
 
-def stream_event_enrich(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Append every arriving row to ``enriched_events`` with its user, link and product metadata.
-
-    The metadata is taken as it stands when the stream starts.
-    """
-    out_dir = out_dir or scratch_folder(spark)
-    path = f"{out_dir}/enriched_events"
-    profiles = events.profiles(read_table(spark, data_dir, "site_users"))
-    enriched = events.enrich(
-        stream_table(spark, data_dir, "chart_events", pace.files_per_batch),
-        materialize(profiles).withColumn("known_user", F.lit(True)),
-        read_table(spark, data_dir, "affiliate_links"),
-    ).selectExpr(
-        "event_id",
-        "event_time",
-        "event_type",
-        "user_id",
-        "link_id",
-        "known_user IS TRUE AS known_user",
-        "country",
-        "plan",
-        "partner",
-        "product_id",
-        "product_name",
-    )
-    run(enriched.writeStream.format("parquet").option("path", path), out_dir, "event_enrich", pace)
-    return spark.read.schema(enriched.schema).parquet(path)
-
-
 def stream_event_metrics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    retention: str | None = None,
 ) -> DataFrame:
     """Keep ``live_event_metrics``, the hourly views and clicks of each chart, each counted once.
 
     An event that reached the collector over an hour after it happened is not counted; it goes to
-    ``late_events``, whose months are the ones to backfill. A batch recounts only the hours it
-    touches.
+    ``late_events``, whose months are the ones to backfill. A batch reads no earlier events.
+
+    Every id is remembered for good, unless ``retention``, such as ``"7 days"``, bounds that. Events
+    that land so long behind later ones are then left to the backfill as well.
     """
     out_dir = out_dir or scratch_folder(spark)
     metrics = _live_metrics(spark, out_dir)
-
-    def log(name: str, partition: str) -> AppendLog:
-        schema = f"{_HOURLY_EVENT_SCHEMA}, {partition} DATE"
-        return AppendLog(spark, f"{out_dir}/{name}", schema, ["event_id"], partition)
-
-    counted, set_aside = log("state/counted_events", "day"), log("late_events", "month")
-
-    def process(batch: DataFrame) -> None:
-        arrived = materialize(batch.distinct()).withColumn("day", F.to_date("window_start"))
-        on_time = arrived.where("NOT is_late")
-        late = arrived.where("is_late").withColumn("month", F.trunc("day", "month"))
-        same_hours = matching(counted.read_around(on_time), on_time, metrics.keys)
-        earlier = same_hours.join(on_time, "event_id", "left_anti")
-        together(
-            spark,
-            lambda: metrics.merge(events.hourly_counts(on_time.unionByName(earlier))),
-            lambda: counted.append(on_time),
-            lambda: set_aside.append(late),
-        )
-
+    set_aside = AppendLog(spark, f"{out_dir}/late_events", _LATE_SCHEMA, ["event_id"], "month")
     arriving = stream_table(spark, data_dir, "chart_events", pace.files_per_batch)
-    run_batches(events.by_hour(arriving), process, out_dir, "event_metrics", pace)
+    late = events.by_hour(arriving).where("is_late").withColumn("month", _month("window_start"))
+    writers = {
+        "event_counts": updates(events.live_counts(arriving, retention), metrics.merge),
+        "late_events": batches(late, lambda batch: set_aside.append(batch.distinct())),
+    }
+    run(writers, out_dir, pace)
     return metrics.read()
 
 
@@ -124,7 +84,7 @@ def serve_event_metrics(
     def backfill() -> None:
         raw = read_table(spark, data_dir, "chart_events")
         past = raw.where(F.col("event_time") < before.replace(day=1))
-        dated = past.select(F.trunc(F.to_date("event_time"), "month").alias("month"))
+        dated = past.select(_month("event_time").alias("month"))
         if wanted := months or partition_values(dated, "month"):
             backfill_event_metrics(spark, data_dir, out_dir, list(wanted))
 
@@ -140,14 +100,18 @@ def read_event_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
     live = _live_metrics(spark, out_dir).read().selectExpr(
         "window_start", "chart", "'live' AS origin", "n_views", "n_clicks", "0L AS n_late"
     )
-    path = f"{out_dir}/{HISTORY_TABLE}"
-    if not storage.exists(spark, path):
+    stored = open_history(spark, out_dir)
+    if not stored.exists():
         return live
-    history = spark.read.schema(f"{METRICS_SCHEMA}, n_late BIGINT, month DATE").parquet(path)
-    month = F.trunc(F.to_date("window_start"), "month")
-    later = live.where(~month.isin(list(partition_values(history, "month"))))
+    history = stored.read()
+    later = live.where(~_month("window_start").isin(list(partition_values(history, "month"))))
     return later.union(history.withColumn("origin", F.lit("backfill")).select(*live.columns))
 
 
 def _live_metrics(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{out_dir}/live_event_metrics", METRICS_SCHEMA, ["window_start"])
+    path = f"{out_dir}/live_event_metrics"
+    return KeyedTable(spark, path, METRICS_SCHEMA, ["window_start", "chart"])
+
+
+def _month(time: str) -> Column:
+    return F.trunc(F.to_date(time), "month")

@@ -30,8 +30,9 @@ def stream_current_standings(
     aliases = read_table(spark, data_dir, "team_aliases")
     responses = stream_table(spark, data_dir, "api_responses", pace.files_per_batch)
     run_schema = league.runs(league.read_calls(responses)).schema.toNullable().toDDL()
-    known_runs = KeyedTable(spark, f"{out_dir}/state/league_runs", run_schema, ["run_id"])
-    index = KeyedTable(spark, f"{out_dir}/state/league_tables", _INDEX_SCHEMA, ["run_id"])
+    state = f"{out_dir}/state"
+    known_runs = KeyedTable(spark, f"{state}/league_runs", run_schema, ["run_id"], indexed=True)
+    index = KeyedTable(spark, f"{state}/league_tables", _INDEX_SCHEMA, ["run_id"])
     if known_runs.exists() and not index.exists():
         index.merge(_delivered(known_runs.read()))
     tables = {

@@ -1,10 +1,13 @@
-"""Starting a stream and waiting for it."""
+"""Starting streams and waiting for them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from quayside.operators.execution import materialize
 
 
 @dataclass(frozen=True)
@@ -23,15 +26,39 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run(writer: DataStreamWriter, out_dir: str, name: str, pace: Pace) -> None:
-    """Run a stream until it ends, noting how far it got beneath ``out_dir/progress``."""
+def batches(stream: DataFrame, process: Callable[[DataFrame], None]) -> DataStreamWriter:
+    """Hand each batch of rows to ``process``. After a stop, it gets the last one again."""
+    return stream.writeStream.foreachBatch(lambda batch, _: process(batch))
+
+
+def updates(aggregate: DataFrame, process: Callable[[DataFrame], None]) -> DataStreamWriter:
+    """Hand ``process`` the groups that each batch changes, with their totals so far.
+
+    Being totals and not increments, they can be stored twice without harm.
+    """
+    return batches(aggregate, lambda groups: process(materialize(groups))).outputMode("update")
+
+
+def start(writer: DataStreamWriter, out_dir: str, name: str, pace: Pace) -> StreamingQuery:
+    """Start a stream that notes how far it got, and its state, beneath ``out_dir/progress``."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     resumable = writer.option("checkpointLocation", f"{out_dir}/progress/{name}")
-    resumable.trigger(**trigger).start().awaitTermination()
+    return resumable.trigger(**trigger).start()
+
+
+def run(writers: Mapping[str, DataStreamWriter], out_dir: str, pace: Pace) -> None:
+    """Run the named streams side by side until they end. If one fails, the others are stopped."""
+    with ExitStack() as cleanup:
+        running = []
+        for name, writer in writers.items():
+            running.append(start(writer, out_dir, name, pace))
+            cleanup.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
 
 
 def run_batches(
     stream: DataFrame, process: Callable[[DataFrame], None], out_dir: str, name: str, pace: Pace
 ) -> None:
-    """Like ``run``, handing each batch to ``process``. After a stop, it gets the last one again."""
-    run(stream.writeStream.foreachBatch(lambda batch, _: process(batch)), out_dir, name, pace)
+    """Run one stream, handing each of its batches to ``process``."""
+    run({name: batches(stream, process)}, out_dir, pace)

@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators.execution import together
-from quayside.operators.joins import matching
 from quayside.plans import telemetry
 from quayside.session import scratch_folder
 from quayside.sinks.keyed import KeyedTable
 from quayside.sinks.log import AppendLog
 from quayside.sources.tables import SCHEMAS, stream_table
-from quayside.streaming.runner import CATCH_UP, Pace, run_batches
+from quayside.streaming.runner import CATCH_UP, Pace, batches, run, updates
 
 HEALTH_SCHEMA = """
     window_start TIMESTAMP, n_runs BIGINT, n_failed BIGINT, api_calls BIGINT, mean_time_ms DOUBLE,
@@ -25,23 +23,18 @@ def stream_run_health(
 ) -> DataFrame:
     """Append each run once to ``run_records``, by month, and keep the hourly ``run_health``.
 
-    An hour raises its alert when the share of failed runs exceeds ``error_budget``. A batch
-    recomputes only the hours it touches.
+    An hour raises its alert when the share of failed runs exceeds ``error_budget``. The ids seen
+    and the figures so far lie in Spark's state store, so a batch reads no earlier runs.
     """
     out_dir = out_dir or scratch_folder(spark)
     schema = f"{SCHEMAS['run_log']}, month DATE"
     log = AppendLog(spark, f"{out_dir}/run_records", schema, ["run_id"], partition="month")
     health = KeyedTable(spark, f"{out_dir}/run_health", HEALTH_SCHEMA, ["window_start"])
-
-    def process(batch: DataFrame) -> None:
-        arrived = telemetry.hourly_runs(batch)
-        earlier = matching(telemetry.hourly_runs(log.read_around(batch)), arrived, health.keys)
-        together(
-            spark,
-            lambda: health.merge(telemetry.hourly_health(arrived.union(earlier), error_budget)),
-            lambda: log.append(batch.distinct()),
-        )
-
     records = stream_table(spark, data_dir, "run_log", pace.files_per_batch)
-    run_batches(telemetry.with_month(records), process, out_dir, "run_health", pace)
+    dated = telemetry.with_month(records)
+    writers = {
+        "run_counts": updates(telemetry.hourly_health(records, error_budget), health.merge),
+        "run_records": batches(dated, lambda batch: log.append(batch.distinct())),
+    }
+    run(writers, out_dir, pace)
     return health.read()

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from quayside import jobs, streaming
 from quayside.equivalent_sql import statement
+from quayside.sinks.bucketed import BucketedTable
 from quayside.sinks.keyed import KeyedTable
 from quayside.sinks.log import AppendLog
 from quayside.streaming.events import read_event_metrics
@@ -38,6 +39,8 @@ STREAMS = {
     "stream_event_metrics": ("chart_events", [], "live_event_metrics"),
     "stream_run_health": ("run_log", [], "run_records"),
     "stream_event_enrich": ("chart_events", ["site_users", "affiliate_links"], None),
+    "stream_event_enrich_fresh": ("chart_events", ["site_users", "affiliate_links"], None),
+    "stream_audience_metrics": ("site_users", ["chart_events"], "audience_metrics"),
 }
 
 
@@ -63,16 +66,18 @@ def stopping_after():
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(KeyedTable, "merge", failing(KeyedTable.merge))
+        patch.setattr(BucketedTable, "merge", failing(BucketedTable.merge))
         patch.setattr(AppendLog, "append", failing(AppendLog.append))
         yield stopping
 
 
 def forget_last_batch(out):
     """Leave a stream as if it had stopped after writing a batch but before noting that."""
-    (commits,) = Path(out).glob("progress/*/commits")
-    last = max(int(file.name) for file in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
+    for progress in Path(out, "progress").iterdir():
+        commits = progress / "commits"
+        last = max(int(file.name) for file in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
 def copy_sample(data, *names):
