@@ -45,11 +45,12 @@ def hosted_model_batch(
     """Send the prompts that have no usable reply yet, land the replies, and return all landed ones.
 
     ``urls`` are the first model and its fallback, for which the executors need the provider's key
-    in ``MODEL_API_KEY``. Without any, the recorded ``model_replies`` are replayed as a rehearsal.
+    in ``MODEL_API_KEY``. Without any, the recorded ``model_replies`` are replayed as a rehearsal;
+    that costs nothing to repeat, so it is one join and not a chunk at a time.
     """
     exchange = ModelExchange(spark, out_dir or scratch_folder(spark))
     senders = _senders(spark, data_dir, urls, key_header, tasks)
-    exchange.ask(render_model_prompts(spark, data_dir), senders, chunk_requests)
+    exchange.ask(render_model_prompts(spark, data_dir), senders, chunk_requests if urls else None)
     return exchange.landed.read()
 
 
@@ -70,7 +71,8 @@ def settle_model_requests(
     stored, files = read_listings(spark, data_dir), read_table(spark, data_dir, "corpus_files")
     parts = _prompts(stored, stored.where("description IS NOT NULL"), files)
     exchange = ModelExchange(spark, out_dir or scratch_folder(spark))
-    exchange.ask(parts, _senders(spark, data_dir, urls, key_header, tasks), chunk_requests)
+    senders = _senders(spark, data_dir, urls, key_header, tasks)
+    exchange.ask(parts, senders, chunk_requests if urls else None)
     return exchange.outcomes(parts)
 
 

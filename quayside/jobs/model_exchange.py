@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.execution import materialize
+from quayside.operators.execution import materialize, materialize_with_totals
 from quayside.operators.joins import broadcast_if_few, lookup
 from quayside.plans import prompts, replies
 from quayside.session import scratch_folder
@@ -41,20 +41,37 @@ class ModelExchange:
         self._tasks = tasks
 
     def ask(
-        self, parts: DataFrame, senders: Sequence[Sender], chunk_requests: int = CHUNK_REQUESTS
+        self,
+        parts: DataFrame,
+        senders: Sequence[Sender],
+        chunk_requests: int | None = CHUNK_REQUESTS,
     ) -> None:
         """Send every prompt that has no usable reply yet, and land whatever comes back.
 
         A request goes to one sender after the other until a reply is usable or its task allows no
-        more attempts. The replies of about ``chunk_requests`` requests land at a time.
+        more attempts. The replies of about ``chunk_requests`` requests land at a time, or all at
+        once without that. Each chunk gets ids beyond all earlier ones, so landing it reads none of
+        the earlier replies.
         """
         answered = self._attempts().where("usable")
-        pending = materialize(prompts.requests(parts).join(answered, _PROMPT_KEY, "left_anti"))
-        n_chunks = math.ceil(pending.count() / chunk_requests)
+        pending, totals = materialize_with_totals(
+            prompts.requests(parts).join(answered, _PROMPT_KEY, "left_anti"),
+            F.expr("count(*) AS n_requests"),
+        )
+        if not totals["n_requests"]:
+            return
+        n_chunks = math.ceil(totals["n_requests"] / chunk_requests) if chunk_requests else 1
+        used = self._noted.read().select("reply_id").union(self.landed.read().select("reply_id"))
+        last_id = used.agg(F.expr("nvl(max(reply_id), 0)")).first()[0]
         for chunk in _chunks(lookup(parts, pending, REQUEST_KEY, "inner"), n_chunks):
             for attempt, send in enumerate(senders, 1):
                 chunk = chunk.where(F.col("task").isin(self._tasks_allowing(attempt)))
-                settled = self._attempt(chunk, send, attempt).where("usable")
+                received, totals = materialize_with_totals(
+                    send(chunk, self._tasks, last_id + 1),
+                    F.expr("nvl(max(reply_id), 0) AS last_id"),
+                )
+                last_id = max(last_id, totals["last_id"])
+                settled = self._land(chunk, received, attempt).where("usable")
                 chunk = chunk.join(broadcast_if_few(settled), REQUEST_KEY, "left_anti")
 
     def outcomes(self, parts: DataFrame) -> DataFrame:
@@ -79,10 +96,7 @@ class ModelExchange:
     def _attempts(self) -> DataFrame:
         return self._noted.read().join(self.landed.read(), "reply_id", "left_semi")
 
-    def _attempt(self, chunk: DataFrame, send: Sender, attempt: int) -> DataFrame:
-        used = self._noted.read().select("reply_id").union(self.landed.read().select("reply_id"))
-        first_id = used.agg(F.expr("nvl(max(reply_id), 0) + 1")).first()[0]
-        received = materialize(send(chunk, self._tasks, first_id))
+    def _land(self, chunk: DataFrame, received: DataFrame, attempt: int) -> DataFrame:
         asked = chunk.where("part = 1").select(*_PROMPT_KEY, F.lit(attempt).alias("attempt"))
         noted = materialize(replies.judged(received).join(asked, REQUEST_KEY))
         self._noted.append(noted)
@@ -92,8 +106,7 @@ class ModelExchange:
 
 def _chunks(parts: DataFrame, n_chunks: int) -> Iterator[DataFrame]:
     """Store the prompts with a folder per chunk, so that a chunk reads only its own."""
-    if n_chunks:
-        dealt = parts.withColumn("chunk", F.pmod(F.hash(*REQUEST_KEY), F.lit(n_chunks)))
-        stored = overwrite_table(dealt, f"{scratch_folder(parts.sparkSession)}/prompts", "chunk")
-        for chunk in range(n_chunks):
-            yield stored.where(F.col("chunk") == chunk)
+    dealt = parts.withColumn("chunk", F.pmod(F.hash(*REQUEST_KEY), F.lit(n_chunks)))
+    stored = overwrite_table(dealt, f"{scratch_folder(parts.sparkSession)}/prompts", "chunk")
+    for chunk in range(n_chunks):
+        yield stored.where(F.col("chunk") == chunk)

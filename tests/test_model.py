@@ -13,7 +13,7 @@ from quayside.jobs.model_exchange import ModelExchange
 from quayside.plans.prompts import TASKS
 from quayside.sinks.log import AppendLog
 from quayside.sources.hosted_model import HttpSender, Replay
-from tests.support import at, corpus_file, land, listing, reply, table, tuples
+from tests.support import at, corpus_file, land, listing, measured, reply, table, tuples
 
 PARTS = "task STRING, subject STRING, part BIGINT, prompt STRING"
 GOOD = '{"match_score": 9}'
@@ -131,6 +131,22 @@ def test_a_rerun_resumes_and_asks_only_prompts_without_a_usable_reply(spark, out
     assert tuples(exchange.landed.read()) == tuples(replay.recorded)
 
 
+def test_a_chunk_reads_none_of_the_replies_of_earlier_ones(spark, tmp_path):
+    def send(parts, _, first_id):
+        return parts.selectExpr(
+            f"{first_id} + bigint(subject) AS reply_id",
+            *("task", "subject", "500 AS status_code", "now() AS received_at", "'' AS body"),
+        )
+
+    def rows_read(n_chunks):
+        with measured(spark) as cost:
+            ModelExchange(spark, f"{tmp_path}/{n_chunks}").ask(parts, [send], 6000 // n_chunks)
+        return cost.read_rows
+
+    parts = table(PARTS, [("score", str(n), 1, "prompt") for n in range(6000)])
+    assert rows_read(6) < 1.25 * rows_read(3)
+
+
 def test_a_request_carries_its_parts_in_order_with_the_settings_of_its_task():
     class Echo(HttpSender):
         def send(self, message):
