@@ -2,7 +2,8 @@
 
 Spark's reader gives a file whose fields hold line breaks to a single task, since a task that starts
 in the middle cannot tell whether it is inside quotes. Here each split first counts its quotes. The
-parity of all those before a split answers that, so such files are read by many tasks as well.
+parity of all those before a split answers that, so such files are read by many tasks as well. That
+shuffles their lines once, so files that need no splitting or no such help go to Spark's reader.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside import storage
-from quayside.operators.execution import with_costly
+from quayside.operators.execution import split_bytes, with_costly
 
 CSV_OPTIONS = {
     "header": "true",
@@ -42,9 +43,10 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         F.expr("count_if(is_odd) AS n_odd"),
         F.expr("min_by(endswith(line, '\\r'), if(start = 0, place, NULL)) AS has_cr"),
     )
-    layout = splits.selectExpr("min(has_cr)", "max(has_cr)", "max(n_odd) > 0", "max(start) > 0")
-    all_cr, any_cr, has_breaks, is_split = map(bool, layout.first())
-    if all_cr != any_cr or (has_breaks and is_split):
+    exceeds_a_task = f"max(start + length) > {split_bytes(spark)}"
+    layout = splits.selectExpr("min(has_cr)", "max(has_cr)", "max(n_odd) > 0", exceeds_a_task)
+    all_cr, any_cr, has_breaks, is_large = map(bool, layout.first())
+    if all_cr != any_cr or (has_breaks and is_large):
         return _parse(_records(lines, splits), path, StructType.fromDDL(schema))
     options = {**_STRICT, "lineSep": "\r\n" if all_cr else "\n", "multiLine": has_breaks}
     return spark.read.schema(schema).options(**options).csv(path)
