@@ -16,7 +16,7 @@ from quayside.operators.dedup import earliest, latest
 from quayside.operators.execution import with_costly
 from quayside.operators.joins import lookup
 from quayside.plans.league_formats import FIGURES, FORMATS, ListFormat
-from quayside.plans.responses import FETCH_ORDER, answered_body, has_bad_status
+from quayside.plans.responses import FETCH_ORDER, has_bad_status
 from quayside.plans.telemetry import execution_status
 
 # Each provider, and the prefix of its columns in tables that show both.
@@ -49,7 +49,7 @@ def read_calls(responses: DataFrame, formats: Sequence[ListFormat] = FORMATS) ->
     calls = league_responses(responses)
     for endpoint in endpoints:
         readings = [
-            F.when(_is_call(form.source, endpoint), form.read(answered_body()))
+            F.when(_is_call(form.source, endpoint), form.reading)
             for form in formats
             if form.endpoint == endpoint
         ]

@@ -6,12 +6,14 @@ entries whose numbers are text.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quayside.functions import strict_json as js
 from quayside.functions.numbers import coerce_int
+from quayside.plans.responses import answered_body
 
 A_TEAM = """STRUCT<
     team: STRUCT<id: STRING, name: STRING, founded: STRING>,
@@ -62,8 +64,13 @@ class ListFormat:
     entry_schema: str = "VARIANT"
     columns: Mapping[str, tuple[str, str]] | None = None
 
-    def read(self, body: Column) -> Column:
-        """Whether the body is ``accepted``, and its ``entries``; null if it is no JSON."""
+    @cached_property
+    def reading(self) -> Column:
+        """Whether a response's body is ``accepted``, and its ``entries``; null if it is no JSON.
+
+        The expression is slow to build, and a stream needs it in every batch.
+        """
+        body = answered_body()
 
         def finish(value: Column) -> Column:
             if self.source == "league_a":
