@@ -25,17 +25,23 @@ _LEAK = "STRUCT<item_id: BIGINT, start: BIGINT, stop: BIGINT, score: BIGINT, sim
 class LeakRule:
     """Which passages are aligned with an item, and which alignments are leaks.
 
-    A seed is a run of ``seed_words`` words of an item. It is rare if the corpus's word frequencies
-    give it ``seed_bits`` of surprise, after allowing for how often the benchmark itself has it. An
-    item's rarest quarter of seeds is always used. Since rarity is judged from single words, an item
-    keeps its seeds however often it has leaked.
+    A seed is a few words of an item, standing as in one of the ``seed_shapes``. It meets the same
+    words in any of those shapes in a text, so a copy is found even if every second or third word
+    was replaced, added or dropped. An item shorter than all shapes is one seed, unless its words
+    have fewer than ``min_whole_bytes`` in all, since clean texts hold so short a one by chance.
+
+    A seed is rare if the corpus's word frequencies give it ``seed_bits`` of surprise, after
+    allowing for how often the benchmark itself has it. An item's rarest quarter of seeds is always
+    used. Since rarity is judged from single words, an item keeps its seeds however often it has
+    leaked.
 
     An alignment is a leak if it scores ``min_similarity`` of an exact copy of the item, but no less
     than an exact copy of ``few_words``, or all of a shorter item, would. One that scores as much as
     ``many_words`` is a leak however long the item is.
     """
 
-    seed_words: int = 3
+    seed_shapes: tuple[tuple[int, ...], ...] = ((0, 1, 2), (0, 1, 3), (0, 2, 4))
+    min_whole_bytes: int = 8
     seed_bits: float = 24.0
     min_similarity: float = 0.45
     few_words: int = 7
@@ -54,14 +60,16 @@ def find_leaks(
 
     A leak has the ``item_id``, the passage from character ``start``, counted from 0, to before
     ``stop``, the Smith-Waterman ``score`` and its ``similarity``, which is 1 for an exact copy.
-    Words are compared without case and punctuation.
+    Words are compared without case and punctuation; in scripts without spaces, each character is
+    one.
 
     The seeds of about ``block_bytes`` of items at a time are joined to all texts within their
     tasks, so no text is shuffled. A larger benchmark takes one such pass per block.
 
-    A null or empty text has no leaks, and an item that is null or shorter than a seed matches
-    nothing. Repeated items count once. Of equal alignments of overlapping passages, the first is
-    given. Every row of ``docs`` is kept as it is, but for a column ``leaks``, which is replaced.
+    A null or empty text has no leaks, and an item that is null or has no words matches nothing.
+    Repeated items count once. Of equal alignments of overlapping passages, the first is given.
+    Every row of ``docs`` is kept as it is, but for a column ``leaks``, which is replaced. A text of
+    any length is searched whole. Without documents there are no rows, and without items no leaks.
     """
     items = benchmark.select(F.col("item_id").cast("long"), readable_text()).distinct()
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
@@ -127,12 +135,23 @@ class _SeedIndex:
     """The words of a block of items, and where their rare seeds stand."""
 
     def __init__(self, items: pa.Table, docs: DataFrame, rule: LeakRule) -> None:
-        words = plain_words(items["text"].combine_chunks())
-        firsts, hashes = words.ngrams(rule.seed_words)
-        owners = words.owners()[firsts]
-        surprise = _word_surprise(words.hashes, docs)
+        words = plain_words(items["text"].combine_chunks(), cut_unspaced=True)
+        word_owners, surprise = words.owners(), _word_surprise(words.hashes, docs)
+        too_short = range(1, min(shape[-1] for shape in rule.seed_shapes) + 1)
+        whole = [tuple(range(length)) for length in too_short if length in words.counts]
+        self._shapes = [*rule.seed_shapes, *whole]
+        seeds = []
+        for shape in self._shapes:
+            firsts, hashes = words.patterns(shape)
+            if shape in whole:
+                n_bytes = sum((words.ends - words.starts)[firsts + step] for step in shape)
+                fits = words.counts[word_owners[firsts]] == len(shape)
+                fits &= n_bytes >= rule.min_whole_bytes
+                firsts, hashes = firsts[fits], hashes[fits]
+            seeds.append((firsts, hashes, sum(surprise[firsts + step] for step in shape)))
+        firsts, hashes, bits = map(np.concatenate, zip(*seeds))
+        owners = word_owners[firsts]
         _, kinds, uses = np.unique(hashes, return_inverse=True, return_counts=True)
-        bits = sum(surprise[firsts + step] for step in range(rule.seed_words))
         bits -= np.log2(uses[kinds])
         rarest_quarter = pd.Series(bits).groupby(owners).rank("max", pct=True).to_numpy() > 0.75
         rare = np.flatnonzero((bits >= rule.seed_bits) | rarest_quarter)
@@ -147,7 +166,7 @@ class _SeedIndex:
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The leaks in each text, as the field ``found``."""
-        words = plain_words(texts)
+        words = plain_words(texts, cut_unspaced=True)
         aligned = [
             (text, item, low + start, low + stop - 1, score)
             for text, item, low, high in self._passages(words)
@@ -174,7 +193,7 @@ class _SeedIndex:
 
         Runs of one text and item that overlap are merged.
         """
-        firsts, hashes = words.ngrams(self._rule.seed_words)
+        firsts, hashes = map(np.concatenate, zip(*map(words.patterns, self._shapes)))
         seeds = self._seeds.get_indexer(hashes)
         firsts, seeds = firsts[seeds >= 0], seeds[seeds >= 0]
         n_uses = self._seed_bounds[seeds + 1] - self._seed_bounds[seeds]
@@ -200,9 +219,8 @@ def _word_surprise(hashes: np.ndarray, docs: DataFrame) -> np.ndarray:
     wanted = pd.Index(distinct)
 
     def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found, counts = np.unique(
-            wanted.get_indexer(plain_words(batch["text"]).hashes), return_counts=True
-        )
+        words = plain_words(batch["text"], cut_unspaced=True)
+        found, counts = np.unique(wanted.get_indexer(words.hashes), return_counts=True)
         return pa.record_batch({"word": found, "n": counts})
 
     partial = map_texts(docs.select(readable_text()), tally, "word BIGINT, n BIGINT")

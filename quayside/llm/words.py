@@ -14,6 +14,16 @@ _ASCII_LETTERS = bytes(bytes([byte]).isalpha() for byte in range(256))
 _ASCII_LETTERS_AND_DIGITS = bytes(bytes([byte]).isalnum() for byte in range(256))
 _NOT_ASCII_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+# The blocks of Thai and Lao, Myanmar, Khmer, kana and Han, which are written without spaces.
+_UNSPACED_BLOCKS = (
+    (0x0E00, 0x0F00),
+    (0x1000, 0x10A0),
+    (0x1780, 0x1800),
+    (0x3040, 0x3100),
+    (0x3400, 0xA000),
+    (0xF900, 0xFB00),
+    (0x20000, 0x40000),
+)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -39,9 +49,13 @@ class Words:
 
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every run of ``n`` words within one text."""
-        firsts = ranges(self.bounds[:-1], np.maximum(self.counts - n + 1, 0))
+        return self.patterns(range(n))
+
+    def patterns(self, offsets: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``ngrams``, for the words at rising ``offsets`` from 0. Gaps are not hashed."""
+        firsts = ranges(self.bounds[:-1], np.maximum(self.counts - offsets[-1], 0))
         rolled = self.hashes.copy()
-        for shift in range(1, n):
+        for shift in offsets[1:]:
             rolled *= _STEP
             rolled[:-shift] += self.hashes[shift:]
         return firsts, mix(rolled[firsts])
@@ -92,8 +106,11 @@ def spaced_words(texts: pa.Array) -> Words:
     return _split(np.frombuffer(lowered, np.uint8), text_bounds, inside)
 
 
-def plain_words(texts: pa.Array, digits: bool = True) -> Words:
-    """The lower-cased runs of letters, marks and, unless left out, digits of any script."""
+def plain_words(texts: pa.Array, digits: bool = True, cut_unspaced: bool = False) -> Words:
+    """The lower-cased runs of letters, marks and, unless left out, digits of any script.
+
+    With ``cut_unspaced``, each character of a script that is written without spaces is a word.
+    """
     data, text_bounds = bytes_of(pc.utf8_lower(texts))
     table = _ASCII_LETTERS_AND_DIGITS if digits else _ASCII_LETTERS
     inside = np.frombuffer(bytearray(data).translate(table), bool)
@@ -103,7 +120,9 @@ def plain_words(texts: pa.Array, digits: bool = True) -> Words:
     fits = [unicodedata.category(chr(point))[0] in wanted for point in distinct.tolist()]
     chosen = np.array(fits, bool)[kinds]
     inside[ranges(leads[chosen], widths[chosen])] = True
-    return _split(data, text_bounds, inside)
+    is_unspaced = np.searchsorted(np.ravel(_UNSPACED_BLOCKS), distinct, "right") % 2 == 1
+    alone = (is_unspaced & cut_unspaced)[kinds]
+    return _split(data, text_bounds, inside, np.append(leads[alone], leads[alone] + widths[alone]))
 
 
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -122,10 +141,12 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(hashes)
 
 
-def _split(data: np.ndarray, text_bounds: np.ndarray, inside: np.ndarray) -> Words:
+def _split(
+    data: np.ndarray, text_bounds: np.ndarray, inside: np.ndarray, cuts: np.ndarray | int = 0
+) -> Words:
     continued = np.zeros(len(data) + 1, bool)
     continued[1:-1] = inside[1:] & inside[:-1]
-    continued[text_bounds] = False
+    continued[text_bounds] = continued[cuts] = False
     starts = np.flatnonzero(inside & ~continued[:-1])
     ends = np.flatnonzero(inside & ~continued[1:]) + 1
     bounds = np.searchsorted(starts, text_bounds)
