@@ -5,7 +5,7 @@ good text among the unlabelled is found by best-bin estimation (Garg and others,
 """
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,9 +22,8 @@ from quayside.llm.arrays import (
     struct_array,
 )
 from quayside.llm.batches import with_text_fields
-from quayside.llm.rows import sampled_texts
 from quayside.llm.words import Words, spaced_words
-from quayside.operators.execution import together
+from quayside.operators.execution import materialize, together
 
 # The kinds of ASCII character whose shares are features. All other bytes form one more kind.
 _CHARACTER_KINDS = (
@@ -44,6 +43,12 @@ _KIND_OF_BYTE = bytes(
 )
 _WORD_LENGTH_STEPS = (1, 3, 6, 10, 20)
 _WORD_BUCKETS = 128
+_PENALTY = 0.0002
+# Sums over the corpus are taken in whole multiples of this, so that their order does not matter.
+_SUM_UNIT = 2.0**-20
+
+# Sums, over all unlabelled rows, what a function makes of each batch of them: whole numbers.
+Summer = Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -60,33 +65,45 @@ def train_quality_model(
     trusted: DataFrame,
     *,
     max_rows: int = 20_000,
+    n_passes: int = 4,
     prior: float | None = None,
     seed: int = 0,
 ) -> QualityModel:
     """Learn what sets the documents whose ``doc_id`` is in ``trusted`` apart from all ``docs``.
 
-    The model is fitted on the features of a seeded sample of at most ``max_rows`` trusted and as
-    many unlabelled documents. ``prior``, the share of good documents, is estimated unless given.
+    The trusted examples are a seeded sample of at most ``max_rows``. All documents are the
+    unlabelled ones: their features are stored once, and ``prior``, the share of good documents, is
+    estimated from all of them unless given. Each of ``n_passes`` sums the risk's gradient over all
+    of them; the steps between two passes follow a pilot sample of ``max_rows``, corrected by that.
+
     Rows without an id or without words are not learned from, and a repeated id counts once. With
-    fewer than two examples of either kind, the model gives every text with words 0.5.
+    fewer than two examples of either kind, as in an empty table, every text with words gets 0.5.
     """
-
-    def sample(ids: DataFrame, sample_seed: int) -> np.ndarray:
-        texts = sampled_texts(docs, ids.select("doc_id").distinct(), max_rows, sample_seed)
-        return _collect_features(texts)
-
-    positives, unlabelled = together(
-        docs.sparkSession, lambda: sample(trusted, seed), lambda: sample(docs, seed + 1)
+    stored = materialize(_features_by_id(docs))
+    known = trusted.select("doc_id").distinct().join(stored, "doc_id", "left_semi")
+    positives, pilot = together(
+        docs.sparkSession,
+        lambda: _sample(stored, known, max_rows, seed),
+        lambda: _sample(stored, stored, max_rows, seed + 1),
     )
-    if min(len(positives), len(unlabelled)) < 2:
+    if min(len(positives), len(pilot)) < 2:
         return QualityModel(np.zeros(positives.shape[1]), 0.0, 0.5)
-    centre, scale = np.median(unlabelled, 0), unlabelled.std(0) + 0.01
+    sums = _sum_over(stored, lambda rows: _column_sums(_with_intercept(np.hstack([rows, rows**2]))))
+    means, squares = (sums[:-1] / sums[-1]).reshape(2, -1)
+    centre = np.median(pilot, 0)
+    scale = np.sqrt(np.maximum(squares - means**2, 0)).astype(np.float32) + 0.01
     # The many word buckets together get no more room to vary than one other feature.
     scale[-_WORD_BUCKETS:] = 1
-    positives, unlabelled = (_with_intercept((x - centre) / scale) for x in (positives, unlabelled))
+
+    def scaled(rows: np.ndarray) -> np.ndarray:
+        return _with_intercept((rows - centre) / scale)
+
+    def sum_all(function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        return _sum_over(stored, lambda rows: function(scaled(rows)))
+
     if prior is None:
-        prior = estimate_prior(positives, unlabelled)
-    *weights, bias = minimise_risk(positives, unlabelled, prior)
+        prior = estimate_prior(scaled(positives), scaled(pilot), sum_all)
+    *weights, bias = minimise_risk(scaled(positives), scaled(pilot), prior, sum_all, n_passes)
     return QualityModel(weights / scale, float(bias - centre @ (weights / scale)), prior)
 
 
@@ -94,7 +111,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, from 0 for junk to 1 for a ``text`` like the trusted ones, without a shuffle.
 
     A text that is null or has no words scores 0. Every row is scored on its own, whatever its other
-    columns hold; a column ``score`` is replaced.
+    columns hold; a column ``score`` is replaced. A text of any length is scored whole.
     """
 
     def scores(texts: pa.Array) -> pa.Array:
@@ -135,46 +152,87 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return features.astype(np.float32), words.counts > 0
 
 
-def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of positives among the unlabelled rows.
+def estimate_prior(
+    positives: np.ndarray, pilot: np.ndarray, sum_all: Summer | None = None
+) -> float:
+    """The share of positives among the unlabelled rows, which are ``pilot`` unless summed apart.
+
+    A classifier that tells positives and pilot apart ranks hidden negatives last. Above a cut that
+    no negative passes, the share of unlabelled rows is the prior times the share of positives. Half
+    of each sample fits the classifier, all other rows choose the cut with the least upper
+    confidence bound, and then the halves change places.
+    """
+
+    def estimate(half: int) -> float:
+        weights = _tell_apart(positives[half::2], pilot[half::2]).astype(float)
+        cuts = np.sort(np.round(positives[1 - half :: 2] @ weights, 9))
+
+        def count(rows: np.ndarray) -> np.ndarray:
+            n_passed = np.searchsorted(cuts, np.round(rows @ weights, 9), "right")
+            return np.bincount(n_passed, minlength=len(cuts) + 1)
+
+        counts = (sum_all(count) if sum_all else count(pilot)) - count(pilot[half::2])
+        known_above = 1 - np.searchsorted(cuts, cuts) / len(cuts)
+        ratios = (1 - np.cumsum(counts)[:-1] / counts.sum()) / known_above
+        doubt = sum(np.sqrt(np.log(40) / (2 * n_rows)) for n_rows in (len(cuts), counts.sum()))
+        return ratios[np.argmin(ratios + doubt / known_above)]
+
+    return float(np.clip((estimate(0) + estimate(1)) / 2, 0.01, 0.99))
+
 
-    A classifier that tells the two samples apart ranks hidden negatives last. Above a cut that no
-    negative passes, the share of unlabelled rows is the prior times the share of positives. Half
-    the rows fit the classifier, the others choose the cut with the least upper confidence bound,
-    and then the halves change places.
+def minimise_risk(
+    positives: np.ndarray, pilot: np.ndarray, prior: float, sum_all: Summer, n_passes: int
+) -> np.ndarray:
+    """The weights that minimise the non-negative positive-unlabelled risk over all rows.
+
+    They start from the pilot's. A pass finds by how much the pilot misjudges the mean score and its
+    slope at the present weights, and the next steps allow for that, staying near enough for it to
+    hold (Shamir, Srebro and Zhang, 2014). They come to rest only where the true gradient vanishes.
     """
-    halves = [(positives[half::2], unlabelled[half::2]) for half in (0, 1)]
-    estimates = []
-    for fitted, judged in (halves, halves[::-1]):
-        weights = _tell_apart(*fitted)
-        known, unknown = (np.sort(rows @ weights) for rows in judged)
-        known_above = 1 - np.searchsorted(known, known) / len(known)
-        ratios = (1 - np.searchsorted(unknown, known) / len(unknown)) / known_above
-        doubt = sum(np.sqrt(np.log(40) / (2 * len(rows))) for rows in judged)
-        estimates.append(ratios[np.argmin(ratios + doubt / known_above)])
-    return float(np.clip(np.mean(estimates), 0.01, 0.99))
 
+    def on_pilot(weights: np.ndarray, error: np.ndarray | float = 0.0) -> np.ndarray:
+        return risk_slope(mean_score(positives, weights), mean_score(pilot, weights) + error, prior)
+
+    def refine(anchor: np.ndarray) -> np.ndarray:
+        sums = sum_all(lambda rows: _column_sums(_with_intercept(_score_terms(rows, anchor))))
+        error = sums[:-1] / sums[-1] - mean_score(pilot, anchor)
+
+        def corrected(weights: np.ndarray) -> np.ndarray:
+            moved = weights - anchor
+            here = np.append(error[0] + error[1:] @ moved, error[1:])
+            return on_pilot(weights, here) + moved / np.sqrt(len(pilot))
 
-def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """The weights that minimise the non-negative positive-unlabelled risk under sigmoid loss.
+        return _descend(corrected, anchor, n_steps=50, rate=0.5, penalty=_PENALTY)
+
+    weights = _descend(on_pilot, np.zeros(pilot.shape[1]), n_steps=400, rate=2.0, penalty=_PENALTY)
+    for _ in range(n_passes):
+        weights = refine(weights)
+    return weights
+
+
+def mean_score(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The rows' mean score, followed by its slope in each weight."""
+    scores = sigmoid(rows @ weights)
+    return np.append(scores.mean(), scores * (1 - scores) @ rows / len(rows))
+
+
+def risk_slope(known: np.ndarray, unknown: np.ndarray, prior: float) -> np.ndarray:
+    """The risk's slope under sigmoid loss, from the ``mean_score`` of positives and of unlabelled.
 
     The loss on negatives is estimated as that on the unlabelled rows less the positives' part in
     it. Only overfitting can make this negative, and a step then goes back up instead.
     """
+    on_negatives = unknown - prior * known
+    return -on_negatives[1:] if on_negatives[0] < 0 else on_negatives[1:] - prior * known[1:]
 
-    def mean_score(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = sigmoid(rows @ weights)
-        return scores.mean(), scores * (1 - scores) @ rows / len(rows)
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        known, known_slope = mean_score(positives, weights)
-        unknown, unknown_slope = mean_score(unlabelled, weights)
-        negative_slope = unknown_slope - prior * known_slope
-        if unknown - prior * known < 0:
-            return -negative_slope
-        return negative_slope - prior * known_slope
+def _score_terms(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    scores = sigmoid(rows @ weights.astype(float))[:, None]
+    return np.hstack([scores, scores * (1 - scores) * rows])
 
-    return _descend(gradient, positives.shape[1], n_steps=400, rate=2.0, penalty=0.0002)
+
+def _column_sums(terms: np.ndarray) -> np.ndarray:
+    return np.rint(terms / _SUM_UNIT).astype(np.int64).sum(0)
 
 
 def _tell_apart(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
@@ -184,18 +242,18 @@ def _tell_apart(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
         too_high = sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled)
         return too_high - sigmoid(-(positives @ weights)) @ positives / len(positives)
 
-    return _descend(gradient, positives.shape[1], n_steps=100, rate=0.2, penalty=0.02)
+    return _descend(gradient, np.zeros(positives.shape[1]), n_steps=100, rate=0.2, penalty=0.02)
 
 
 def _descend(
     gradient: Callable[[np.ndarray], np.ndarray],
-    size: int,
+    start: np.ndarray,
     n_steps: int,
     rate: float,
     penalty: float,
 ) -> np.ndarray:
     """Gradient descent with momentum and a falling rate. The last weight is not penalised."""
-    weights, velocity = np.zeros((2, size), np.float32)
+    weights, velocity = start.astype(np.float32), np.zeros(len(start), np.float32)
     for step in range(n_steps):
         velocity = 0.8 * velocity + gradient(weights)
         velocity[:-1] += penalty * weights[:-1]
@@ -216,17 +274,35 @@ def _repeated_share(words: Words, owners: np.ndarray, n: int) -> np.ndarray:
     return (n_all - n_distinct) / np.maximum(n_all, 1)
 
 
-def _collect_features(sample: DataFrame) -> np.ndarray:
-    width = text_features(pa.array([""]))[0].shape[1]
-
+def _features_by_id(docs: DataFrame) -> DataFrame:
     def packed(texts: pa.Array) -> pa.Array:
         features, has_words = text_features(texts)
-        rows = binary_array(features.ravel(), np.arange(len(texts) + 1) * width)
+        bounds = np.arange(len(texts) + 1) * features.shape[1]
+        rows = binary_array(features.astype(np.float16).ravel(), bounds)
         return struct_array(features=rows, has_words=has_words)
 
-    described = with_text_fields(sample, packed, "features BINARY, has_words BOOLEAN")
-    per_id = described.where("has_words").groupBy("doc_id").agg(F.min("features").alias("features"))
-    table = per_id.select(F.hash("doc_id").alias("draw"), "features").toArrow()
-    shuffled = table.sort_by([("draw", "ascending"), ("features", "ascending")])
-    data, _ = bytes_of(shuffled["features"].combine_chunks())
-    return data.view(np.float32).reshape(-1, width)
+    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    described = with_text_fields(texts, packed, "features BINARY, has_words BOOLEAN")
+    return described.where("has_words").groupBy("doc_id").agg(F.min("features").alias("features"))
+
+
+def _unpacked(features: pa.Array) -> np.ndarray:
+    width = text_features(pa.array([""]))[0].shape[1]
+    return bytes_of(features)[0].view(np.float16).reshape(-1, width).astype(np.float32)
+
+
+def _sample(stored: DataFrame, ids: DataFrame, max_rows: int, seed: int) -> np.ndarray:
+    chosen = ids.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_rows)
+    rows = stored.join(F.broadcast(chosen), "doc_id").withColumn("draw", F.hash("doc_id")).toArrow()
+    shuffled = rows.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
+    return _unpacked(shuffled["features"].combine_chunks())
+
+
+def _sum_over(stored: DataFrame, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.atleast_1d(sum(function(_unpacked(batch["features"])) for batch in batches))
+        yield pa.record_batch({"place": np.arange(len(sums)), "n": sums})
+
+    by_task = stored.mapInArrow(sum_batches, "place BIGINT, n BIGINT")
+    totals = by_task.groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    return totals.sort_by("place")["n"].to_numpy()

@@ -1,7 +1,16 @@
+import math
+
 import numpy as np
 import pytest
 
-from quayside.llm.quality import estimate_prior, score_quality, train_quality_model
+from quayside.llm.quality import (
+    estimate_prior,
+    mean_score,
+    minimise_risk,
+    risk_slope,
+    score_quality,
+    train_quality_model,
+)
 from tests.llm.corpus import corpus_table, documents, prose, with_clashing_columns, words
 from tests.support import table, tuples
 
@@ -39,6 +48,45 @@ def test_the_prior_of_a_known_mixture_is_recovered(prior):
     assert estimate_prior(positives, unlabelled) == pytest.approx(prior, abs=0.04)
 
 
+def risk(weights, positives, unlabelled, prior):
+    def loss(rows, label):
+        return sum(1 / (1 + math.exp(label * (row @ weights))) for row in rows) / len(rows)
+
+    return prior * loss(positives, 1) + max(loss(unlabelled, -1) - prior * loss(positives, -1), 0)
+
+
+def two_classes():
+    positives, unlabelled = np.random.default_rng(0).standard_normal((2, 3000, 4))
+    unlabelled[::2, 0] += 1.5
+    positives[:, -1] = unlabelled[:, -1] = 1
+    return positives, unlabelled
+
+
+def test_the_slope_is_that_of_the_risk_summed_row_by_row():
+    samples, weights = two_classes(), np.array([-0.5, 0.2, 0.1, 0.3])
+    slope = risk_slope(*(mean_score(rows, weights) for rows in samples), 0.5)
+    rises = [risk(weights + step, *samples, 0.5) for step in 1e-6 * np.eye(4)]
+    assert slope == pytest.approx((np.array(rises) - risk(weights, *samples, 0.5)) / 1e-6, abs=1e-5)
+
+
+def test_passes_over_all_rows_make_up_for_a_poor_pilot():
+    positives, unlabelled = two_classes()
+
+    def risk_after(n_pilot, n_passes):
+        pilot = unlabelled[:n_pilot]
+        weights = minimise_risk(positives, pilot, 0.5, lambda add: add(unlabelled), n_passes)
+        return risk(weights, positives, unlabelled, 0.5)
+
+    best = risk_after(3000, 0)
+    assert risk_after(60, 30) - best < (risk_after(60, 0) - best) / 2
+
+
+def test_the_prior_counts_the_documents_beyond_the_pilot():
+    texts = [text(4 * (n % 50) + (n < 1000)) for n in range(4000)]
+    docs, trusted = documents(texts), trusting(range(200))
+    assert train_quality_model(docs, trusted, max_rows=100).prior == pytest.approx(0.25, abs=0.02)
+
+
 def test_the_whole_text_counts_and_one_without_words_scores_zero(model):
     spoiled = prose(2000) + " spam" * 300_000
     rows = [(None, None), (1, ""), (1, ""), (2, " \n"), (3, spoiled)]
