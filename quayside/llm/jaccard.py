@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import binary_array, bounds_of, bytes_of, list_array, ranges, run_bounds
-from quayside.llm.batches import in_tiles, map_groups
+from quayside.llm.batches import map_groups
 from quayside.llm.counting import BLOCK_BYTES, Blocks, Tally, Totals, count_keys, total_of_each
 from quayside.llm.prefix_tree import PrefixTree
 from quayside.llm.words import spaced_words
@@ -19,12 +19,16 @@ from quayside.operators.components import connected_components
 from quayside.operators.execution import materialize
 from quayside.operators.joins import broadcast_if_few, lookup
 
+STRIPE_SHINGLES = 1_000_000
+
 _HASH_BITS = 56
 _ORDERED_SETS = """
     doc_id BIGINT, text_hash BIGINT, n_shingles BIGINT, digest BINARY, prefix ARRAY<BIGINT>,
     tokens BINARY"""
 # What a set weighs in a stripe besides its shingles, so that stripes of tiny sets stay bounded too.
 _SET_WEIGHT = 200
+# The sets of a group that are compared with one copy of its leader.
+_STAR_SIZE = 32
 
 
 def jaccard_join(
@@ -32,8 +36,9 @@ def jaccard_join(
     n_words: int = 5,
     threshold: float = 0.8,
     *,
+    count_links: bool = True,
     block_bytes: int = BLOCK_BYTES,
-    stripe_shingles: int = 1_000_000,
+    stripe_shingles: int = STRIPE_SHINGLES,
 ) -> DataFrame:
     """Link all documents whose sets of word shingles have a Jaccard similarity of ``threshold``.
 
@@ -46,11 +51,46 @@ def jaccard_join(
     tree joins them. Equal sets travel once, a large group is joined in tiles of two stripes of
     ``stripe_shingles``, and a tile reports link counts and a spanning forest instead of pairs.
 
+    Counting the links of a cluster takes all its pairs. Without ``count_links`` there is no
+    ``n_links``: a large group is first joined with its leader alone, and two sets that both link
+    with that one are not compared. The components are the same, and a tight cluster costs linear
+    work.
+
     Words stand between ASCII white space, with A to Z in lower case. A text of fewer than
     ``n_words`` has one shingle; one that is null or has no words has none, and no links. Every row
     is a document of its own, so repeated rows link with each other. A null id comes after all
-    others. Other columns are ignored.
+    others. Other columns are ignored, a text of any length counts whole, and no rows give no rows.
+    """
+    joined = _join(docs, n_words, threshold, count_links, block_bytes, stripe_shingles)
+    return joined if count_links else joined.drop("n_links")
+
+
+def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The rows of ``docs``, unchanged, with only the first of each component of ``jaccard_join``.
+
+    Of linked rows that agree in ``doc_id`` and ``text``, one stays. Rows without words all stay.
     """
+    key = F.struct("doc_id", "text_hash").alias("key")
+    linked = _join(docs, n_words, threshold, count_links=False).where("n_links > 0")
+    surplus = materialize(linked.groupBy(key, "kept").count().where("NOT kept OR count > 1"))
+    rows = docs.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("row"))
+    kept = rows.join(broadcast_if_few(surplus.select("key")), "key", "left_anti")
+    repeated = surplus.where("kept").select("key")
+    if not repeated.isEmpty():
+        copies = rows.join(broadcast_if_few(repeated), "key", "left_semi")
+        kept = kept.unionByName(copies.dropDuplicates(["key"]))
+    return kept.select("row.*")
+
+
+def _join(
+    docs: DataFrame,
+    n_words: int,
+    threshold: float,
+    count_links: bool,
+    block_bytes: int = BLOCK_BYTES,
+    stripe_shingles: int = STRIPE_SHINGLES,
+) -> DataFrame:
+    """Unless links are counted, ``n_links`` tells no more than whether there are any."""
     if n_words < 1 or not 0 < threshold <= 1:
         raise ValueError("n_words must be positive, and threshold above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
@@ -62,13 +102,15 @@ def jaccard_join(
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first"),
     )
     sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
-    tiles = _tiles(sets, linkable, stripe_shingles)
-    forest = map_groups(
-        tiles,
-        ["leader", "low", "high"],
-        lambda batch, bounds: _join_tiles(batch, bounds, ratio),
-        "node BIGINT, root BIGINT, n_links BIGINT",
-    )
+    members = _members(sets)
+    if count_links:
+        unsettled = members.withColumn("starred", F.lit(False))
+        forest = _forest(_tiles(unsettled, linkable, stripe_shingles), ratio)
+    else:
+        stars = materialize(_forest(_stars(members, linkable), ratio, own_pairs_only=False))
+        starred = stars.select("leader", "node", F.lit(True).alias("starred")).distinct()
+        marked = members.join(starred, ["leader", "node"], "left").fillna({"starred": False})
+        forest = stars.union(_forest(_tiles(marked, linkable, stripe_shingles), ratio))
     linked = lookup(linkable, _classes(sets, materialize(forest)), ["digest"])
     alone = ordered.where("digest IS NULL")
     return linked.unionByName(alone, allowMissingColumns=True).selectExpr(
@@ -81,23 +123,6 @@ def jaccard_join(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs``, unchanged, with only the first of each component of ``jaccard_join``.
-
-    Of linked rows that agree in ``doc_id`` and ``text``, one stays. Rows without words all stay.
-    """
-    key = F.struct("doc_id", "text_hash").alias("key")
-    linked = jaccard_join(docs, n_words, threshold).where("n_links > 0")
-    surplus = materialize(linked.groupBy(key, "kept").count().where("NOT kept OR count > 1"))
-    rows = docs.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("row"))
-    kept = rows.join(broadcast_if_few(surplus.select("key")), "key", "left_anti")
-    repeated = surplus.where("kept").select("key")
-    if not repeated.isEmpty():
-        copies = rows.join(broadcast_if_few(repeated), "key", "left_semi")
-        kept = kept.unionByName(copies.dropDuplicates(["key"]))
-    return kept.select("row.*")
-
-
 def _identity() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 
@@ -157,7 +182,7 @@ def _ordered_sets(blocks: Blocks, n_words: int, threshold: Fraction) -> DataFram
     return blocks.map_with_totals(tally, order, _ORDERED_SETS)
 
 
-def _tiles(sets: DataFrame, linkable: DataFrame, stripe_shingles: int) -> DataFrame:
+def _members(sets: DataFrame) -> DataFrame:
     """Bring together the sets that share a prefix token.
 
     Near copies share many, so all tokens whose first set is the same ``leader`` form one group, to
@@ -167,18 +192,56 @@ def _tiles(sets: DataFrame, linkable: DataFrame, stripe_shingles: int) -> DataFr
     shared = postings.groupBy("token").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     placed = lookup(postings, shared.where("n > 1"), ["token"], "inner")
     members = placed.groupBy("node", "n_shingles", "leader")
-    members = materialize(members.agg(F.collect_list("token").alias("leads")))
-    n_stripes = F.ceil(F.sum(F.col("n_shingles") + _SET_WEIGHT) / stripe_shingles)
-    groups = members.groupBy("leader").agg(F.least(n_stripes, F.count("*")).alias("n_stripes"))
-    described = lookup(members, groups, ["leader"]).join(
-        sets.select("node", "digest", "n_copies"), "node"
+    members = members.agg(F.collect_list("token").alias("leads"))
+    return materialize(members.join(sets.select("node", "digest", "n_copies"), "node"))
+
+
+def _with_tokens(members: DataFrame, linkable: DataFrame) -> DataFrame:
+    return members.join(linkable.select("digest", "tokens").dropDuplicates(["digest"]), "digest")
+
+
+def _stars(members: DataFrame, linkable: DataFrame) -> DataFrame:
+    """Tiles that pair a few sets of a large group with its leader, which is stripe -1."""
+    sizes = members.groupBy("leader").agg(F.ceil(F.count("*") / _STAR_SIZE).alias("n_stripes"))
+    large = materialize(lookup(members, sizes.where("n_stripes > 1"), ["leader"], "inner"))
+    needed = linkable.join(broadcast_if_few(large.select("digest")), "digest", "left_semi")
+    lows = "if(node = leader, sequence(0, n_stripes - 1), array(pmod(xxhash64(node), n_stripes)))"
+    placed = _with_tokens(large, needed).withColumn("low", F.explode(F.expr(lows)))
+    return placed.selectExpr("*", "-1L AS high", "if(node = leader, -1L, low) AS stripe")
+
+
+def _tiles(members: DataFrame, linkable: DataFrame, stripe_shingles: int) -> DataFrame:
+    """Deal each group into stripes, and pair all of those but two stripes of ``starred`` sets."""
+
+    def n_stripes(chosen: Column) -> Column:
+        weight = F.sum(F.when(chosen, F.col("n_shingles") + _SET_WEIGHT).otherwise(0))
+        return F.least(F.ceil(weight / stripe_shingles), F.count_if(chosen))
+
+    groups = members.groupBy("leader").agg(
+        n_stripes(~F.col("starred")).alias("n_open"), n_stripes(F.col("starred")).alias("n_starred")
+    )
+    described = lookup(members, groups.where("n_open > 0"), ["leader"], "inner")
+    paired = _with_tokens(described, linkable).selectExpr(
+        "*",
+        "if(starred, n_open, 0) + pmod(xxhash64(node), if(starred, n_starred, n_open)) AS stripe",
+        "explode(sequence(0, n_open + if(starred, 0, n_starred) - 1)) AS partner",
+    )
+    ends = {"low": F.least("stripe", "partner"), "high": F.greatest("stripe", "partner")}
+    return paired.withColumns(ends)
+
+
+def _forest(tiles: DataFrame, threshold: Fraction, own_pairs_only: bool = True) -> DataFrame:
+    """A pair that several groups hold is the own of the one that has its first common token."""
+    return map_groups(
+        tiles,
+        ["leader", "low", "high"],
+        lambda batch, bounds: _join_tiles(batch, bounds, threshold, own_pairs_only),
+        "leader BIGINT, node BIGINT, root BIGINT, n_links BIGINT",
     )
-    contents = linkable.select("digest", "tokens").dropDuplicates(["digest"])
-    return in_tiles(described.join(contents, "digest"), "node", F.col("n_stripes"))
 
 
 def _join_tiles(
-    batch: pa.RecordBatch, bounds: np.ndarray, threshold: Fraction
+    batch: pa.RecordBatch, bounds: np.ndarray, threshold: Fraction, own_pairs_only: bool
 ) -> Iterator[pa.RecordBatch]:
     """For every set with links in a tile: how many, copies included, and the least it reaches."""
     nodes, sizes, copies = (batch[name].to_numpy() for name in ("node", "n_shingles", "n_copies"))
@@ -193,7 +256,7 @@ def _join_tiles(
             continue
         distinct, numbers = np.unique(tokens[offsets[start] : offsets[stop]], return_inverse=True)
         sets = dict(enumerate(np.split(numbers, offsets[start + 1 : stop] - offsets[start]), start))
-        may_lead = np.zeros(len(distinct), bool)
+        may_lead = np.full(len(distinct), not own_pairs_only)
         may_lead[np.searchsorted(distinct, batch["leads"][start:stop].flatten().to_numpy())] = True
         tree = PrefixTree([sets[row] for row in stored], sizes[stored])
         probes = [sets[row] for row in probing]
@@ -205,7 +268,8 @@ def _join_tiles(
             joined = np.append(roots[partners], roots[row])
             if joined.min() < joined.max():
                 roots[start:stop][np.isin(roots[start:stop], joined)] = joined.min()
-    yield pa.record_batch({"node": nodes, "root": roots, "n_links": n_links}).filter(n_links > 0)
+    found = {"leader": batch["leader"], "node": nodes, "root": roots, "n_links": n_links}
+    yield pa.record_batch(found).filter(n_links > 0)
 
 
 def _classes(sets: DataFrame, forest: DataFrame) -> DataFrame:
