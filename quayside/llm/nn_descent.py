@@ -1,12 +1,14 @@
 """Near-duplicate embeddings, from a graph refined by NN-descent (Dong, Charikar and Li, 2011)."""
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import list_array
@@ -15,13 +17,10 @@ from quayside.llm.neighbours import GRAPH, LISTS, ListRule, unit_rows
 from quayside.llm.rows import wide_hash
 from quayside.operators.components import connected_components
 from quayside.operators.execution import materialize, shuffle_width
-from quayside.operators.joins import lookup
+from quayside.operators.joins import broadcast_if_few, lookup
 
 log = logging.getLogger(__name__)
 
-# Once a round adds less than this share to the linked vectors, only those look for more links.
-_SETTLED_GROWTH = 0.002
-
 
 @dataclass(frozen=True)
 class Descent:
@@ -29,8 +28,10 @@ class Descent:
 
     A pass seeds the lists from ``n_projections`` random orders, cut into leaves of ``leaf_size``,
     and then joins neighbours of neighbours until a round finds no link or ``max_rounds`` are done.
-    Passes go on, up to ``max_passes``, until ``audit_size`` sampled vectors have ``min_recall`` of
-    the links that comparing them with all vectors gives.
+    The vectors whose id is divisible by ``audit_every`` are compared with all vectors, in blocks of
+    ``audit_block``. Passes go on until they have ``min_recall`` of those links or, if they have no
+    links to judge by, until a whole pass finds nothing new. If ``max_passes`` do not get there, all
+    vectors are compared in tiles of ``stripe_size``, unless ``finish_exactly`` is turned off.
     """
 
     list_size: int = 8
@@ -40,8 +41,10 @@ class Descent:
     stripe_size: int = 512
     max_rounds: int = 12
     max_passes: int = 16
-    audit_size: int = 2000
+    audit_every: int = 50
+    audit_block: int = 4000
     min_recall: float = 0.97
+    finish_exactly: bool = True
     seed: int = 0
 
 
@@ -51,7 +54,8 @@ class NearDuplicates:
 
     classes: DataFrame  # vec_id, n_links, component_id, kept, representative_id
     links: DataFrame  # vec_id, other_id, cosine: each pair of representatives once
-    recall: float
+    recall: float | None  # unknown if the audited vectors have no links
+    n_audited_links: int
 
 
 def find_near_duplicates(
@@ -62,12 +66,13 @@ def find_near_duplicates(
     A row's ``n_links`` counts the other rows linked with it, its ``component_id`` is the least
     ``vec_id`` that its links reach, and it is ``kept`` if that is its own. Equal vectors are one
     node of the graph, named by their least id. No link is false; some may be missed, which the
-    audit measures, with a warning if the last pass ends below ``descent.min_recall``.
+    audit measures. Equally near vectors enter a full list in the order of their nodes, and a link
+    always finds room.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do two of different lengths. Every row is a vector of its own, so repeated rows link
     with each other; rows of one id are kept together. A null id names no component that has
-    another. Other columns are ignored.
+    another. Other columns are ignored, and an empty table gives an empty one.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
@@ -81,11 +86,12 @@ def find_near_duplicates(
         F.when(usable, wide_hash("embedding")).alias("key"),
     )
     nodes = rows.where("key IS NOT NULL").groupBy("key")
-    nodes = nodes.agg(F.first("vector"), F.min("vec_id"), F.count("*"))
-    nodes = nodes.toDF("key", "vector", "representative_id", "n_copies")
+    is_audited = F.max(F.col("vec_id") % descent.audit_every == 0)
+    nodes = nodes.agg(F.first("vector"), F.min("vec_id"), F.count("*"), is_audited)
+    nodes = nodes.toDF("key", "vector", "representative_id", "n_copies", "is_audited")
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
     rule = ListRule(threshold, descent.list_size, descent.n_pivots)
-    graph, recall = _search(nodes, rule, descent)
+    graph, *audit = _search(nodes, rule, descent)
     classes = _classes(nodes.drop("vector"), graph)
     placed = lookup(rows.where("key IS NOT NULL").drop("vector"), classes, ["key"])
     every = placed.unionByName(rows.where("key IS NULL").drop("vector"), allowMissingColumns=True)
@@ -96,44 +102,51 @@ def find_near_duplicates(
         "vec_id <=> nvl(component_id, vec_id) AS kept",
         "nvl(representative_id, vec_id) AS representative_id",
     )
-    return NearDuplicates(described, _named_links(nodes, graph), recall)
+    return NearDuplicates(described, _named_links(nodes, graph), *audit)
 
 
-def _search(nodes: DataFrame, rule: ListRule, descent: Descent) -> tuple[DataFrame, float]:
-    """The neighbour graph and its audited recall."""
+def _search(
+    nodes: DataFrame, rule: ListRule, descent: Descent
+) -> tuple[DataFrame, float | None, int]:
+    """The neighbour graph, its audited recall, and the number of links that this rests on."""
     truth = _true_link_counts(nodes, rule.threshold, descent)
     graph = nodes.sparkSession.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{GRAPH}>>))")
     for attempt in range(descent.max_passes):
-        seed = descent.seed * descent.max_passes + attempt
+        seed, earlier = descent.seed * descent.max_passes + attempt, graph
         seeded = _improve(graph, _seed_lists(nodes, rule, descent, seed), rule, seed)
         graph = _descend(nodes, seeded, rule, descent, seed)
-        recall = _recall(graph, truth)
-        log.info("The audited recall after pass %d is %.3f", attempt + 1, recall)
-        if recall >= descent.min_recall:
-            break
-    else:
-        log.warning("The audited recall stayed at %.3f, below %s", recall, descent.min_recall)
-    return graph, recall
+        recall, n_audited = _recall(graph, truth)
+        log.info("Pass %d: the recall of %d audited links is %s", attempt + 1, n_audited, recall)
+        if recall is None and attempt and _count_links(graph) == _count_links(earlier):
+            return graph, None, 0
+        if recall is not None and recall >= descent.min_recall:
+            return graph, recall, n_audited
+    log.warning("%d passes did not show a recall of %s", descent.max_passes, descent.min_recall)
+    if descent.finish_exactly:
+        everyone = nodes.selectExpr("0L AS pivot", "node", "vector", "1D AS floor")
+        n_stripes = F.lit(max(math.ceil(nodes.count() / descent.stripe_size), 1))
+        graph = _improve(graph, _compare_in_tiles(everyone, n_stripes, rule), rule, descent.seed)
+    return graph, *_recall(graph, truth)
 
 
 def _descend(
     nodes: DataFrame, graph: DataFrame, rule: ListRule, descent: Descent, seed: int
 ) -> DataFrame:
     """Join neighbours of neighbours until a round finds no new link."""
-    progress = ["nvl(sum(n_links), 0)", "count_if(n_links > 0)"]
-    links_before, linked_before = -1, -1
+    links_before = -1
     for step in range(descent.max_rounds):
-        n_links, n_linked = graph.selectExpr(*progress).first()
-        if n_links <= links_before:
+        if (n_links := _count_links(graph)) <= links_before:
             break
-        settled = n_linked - linked_before <= _SETTLED_GROWTH * n_linked
-        active = graph.where("n_links > 0") if settled else graph
-        proposals = _join_neighbours(nodes, graph, active, rule, descent.stripe_size)
+        proposals = _join_neighbours(nodes, graph, rule, descent.stripe_size)
         graph = _improve(graph, proposals, rule, seed * descent.max_rounds + step + 1)
-        links_before, linked_before = n_links, n_linked
+        links_before = n_links
     return graph
 
 
+def _count_links(graph: DataFrame) -> int:
+    return graph.selectExpr("nvl(sum(n_links), 0)").first()[0]
+
+
 def _seed_lists(nodes: DataFrame, rule: ListRule, descent: Descent, seed: int) -> DataFrame:
     """Sort the vectors by their sides of random planes, and compare those that end up close.
 
@@ -163,17 +176,21 @@ def _seed_lists(nodes: DataFrame, rule: ListRule, descent: Descent, seed: int) -
 
 
 def _join_neighbours(
-    nodes: DataFrame, graph: DataFrame, active: DataFrame, rule: ListRule, stripe_size: int
+    nodes: DataFrame, graph: DataFrame, rule: ListRule, stripe_size: int
 ) -> DataFrame:
     """Compare, around every node, its sampled neighbours and the nodes that have sampled it."""
     meetings = """inline(array(
         struct(node, pivot), struct(pivot AS node, node AS pivot), struct(pivot AS node, pivot)))"""
-    sampled = active.select("node", F.explode("pivots").alias("pivot"))
+    sampled = graph.select("node", F.explode("pivots").alias("pivot"))
     guests = sampled.selectExpr(meetings).distinct()
     sizes = guests.groupBy("pivot").agg(F.ceil(F.count("*") / stripe_size).alias("n_stripes"))
     described = nodes.select("node", "vector").join(graph.select("node", "floor"), "node")
     members = lookup(lookup(guests, sizes, ["pivot"]), described, ["node"], "inner")
-    tiled = in_tiles(members, "node", F.col("n_stripes")).selectExpr(
+    return _compare_in_tiles(members, F.col("n_stripes"), rule)
+
+
+def _compare_in_tiles(members: DataFrame, n_stripes: Column, rule: ListRule) -> DataFrame:
+    tiled = in_tiles(members, "node", n_stripes).selectExpr(
         "pivot", "low", "high", "node", "vector", "floor", "IF(low = high, node, stripe) AS side"
     )
     return map_groups(tiled, ["pivot", "low", "high"], rule.compare, LISTS)
@@ -186,9 +203,18 @@ def _improve(graph: DataFrame, proposals: DataFrame, rule: ListRule, seed: int)
 
 
 def _true_link_counts(nodes: DataFrame, threshold: float, descent: Descent) -> DataFrame:
-    """For the sampled nodes that have links, ``n_true``: how many, by comparing with all nodes."""
-    shuffled = nodes.orderBy(F.xxhash64("key", F.lit(descent.seed)))
-    sample = shuffled.limit(descent.audit_size).select("node", "vector").toArrow()
+    """For the audited nodes that have links, ``n_true``: how many, by comparing with all nodes."""
+    audited = nodes.where("is_audited").select("node", "vector")
+    n_blocks = max(math.ceil(audited.count() / descent.audit_block), 1)
+    block = F.pmod(F.xxhash64("node"), F.lit(n_blocks))
+    blocks = (audited.where(block == number).toArrow() for number in range(n_blocks))
+    counts = [materialize(_compare_with_all(one, nodes, threshold, descent)) for one in blocks]
+    return broadcast_if_few(reduce(DataFrame.union, counts))
+
+
+def _compare_with_all(
+    sample: pa.Table, nodes: DataFrame, threshold: float, descent: Descent
+) -> DataFrame:
     audited = sample["node"].to_numpy()
     queries, query_dimensions = unit_rows(sample["vector"].combine_chunks())
 
@@ -204,17 +230,17 @@ def _true_link_counts(nodes: DataFrame, threshold: float, descent: Descent) -> D
         yield pa.record_batch({"node": audited, "n": counts}).filter(counts > 0)
 
     partial = nodes.select("node", "vector").mapInArrow(count_links, "node BIGINT, n BIGINT")
-    return F.broadcast(materialize(partial.groupBy("node").agg(F.sum("n").alias("n_true"))))
+    return partial.groupBy("node").agg(F.sum("n").alias("n_true"))
 
 
-def _recall(graph: DataFrame, truth: DataFrame) -> float:
-    """The share of the audited links that were found, or its mean per vector if that is less."""
+def _recall(graph: DataFrame, truth: DataFrame) -> tuple[float | None, int]:
+    """The found share of the audited links, or its mean per vector if less, and their number."""
     n_vectors, n_true = truth.agg(F.count("*"), F.sum("n_true")).first()
     if not n_vectors:
-        return 1.0
+        return None, 0
     audited = graph.join(truth, "node")
     n_found, shares = audited.selectExpr("sum(n_links)", "sum(n_links / n_true)").first()
-    return min((n_found or 0) / n_true, (shares or 0) / n_vectors)
+    return min((n_found or 0) / n_true, (shares or 0) / n_vectors), n_true
 
 
 def _named_links(nodes: DataFrame, graph: DataFrame) -> DataFrame:

@@ -23,7 +23,11 @@ from quayside.operators.joins import broadcast_if_few
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links at a cosine of 0.95 and its class, with the audited recall."""
     found = find_near_duplicates(read_corpus_table(spark, data_dir, "embeddings"), 0.95)
-    return found.classes.withColumn("audited_recall", F.lit(found.recall))
+    return found.classes.select(
+        "*",
+        F.lit(found.recall).cast("double").alias("audited_recall"),
+        F.lit(found.n_audited_links).cast("long").alias("audited_links"),
+    )
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +103,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and links at a Jaccard similarity of 0.9 between word trigrams."""
-    joined = jaccard_join(read_corpus_table(spark, data_dir, "documents"), 3, 0.9)
-    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
+    """Each document's class at a Jaccard similarity of 0.9 between word trigrams."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    joined = jaccard_join(docs, 3, 0.9, count_links=False)
+    return joined.select("doc_id", "n_shingles", "component_id")
 
 
 def predicted_languages(

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quayside.llm import queries
 from quayside.llm.jaccard import drop_near_duplicates, jaccard_join
 from quayside.llm.prefix_tree import PrefixTree
 from tests.llm.corpus import (
@@ -16,7 +17,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words,
 )
-from tests.support import tuples
+from tests.support import landed, measured, sample_dir, tuples
 
 TOKENS = [0, 1, 2, 63, 64, 65, 127, 128, 199]
 SETS = st.lists(st.sets(st.sampled_from(TOKENS), min_size=1), min_size=1, max_size=12)
@@ -82,6 +83,37 @@ def test_links_and_components_are_those_of_comparing_all_pairs(n_words, threshol
     assert actual == by_brute_force(texts, n_words, threshold)
 
 
+@pytest.mark.parametrize(("n_words", "threshold"), [(3, 0.9), (1, 0.5)])
+def test_components_are_the_same_when_links_are_not_counted(n_words, threshold):
+    base = words(200, "loose")
+    # Few of these link with any one of the others, but chains of links join them.
+    loose = [" ".join(base[n % 20 : 200 - n // 4]) for n in range(80)]
+    texts = families() + loose
+    joined = jaccard_join(
+        documents(texts), n_words, threshold, count_links=False, stripe_shingles=4000
+    )
+    expected = [row[:3] for row in by_brute_force(texts, n_words, threshold)]
+    assert tuples(joined, "doc_id", "n_shingles", "component_id") == expected
+
+
+def test_twice_the_near_copies_cost_twice_the_shuffle(spark):
+    def shuffled_bytes(size):
+        docs = spark.range(size).selectExpr("id AS doc_id", f"concat('{prose(200)} ', id) AS text")
+        with measured(spark) as cost:
+            joined = jaccard_join(docs, count_links=False, stripe_shingles=40_000)
+            assert tuples(joined.select("component_id").distinct()) == [(0,)]
+        return cost.shuffled_bytes
+
+    assert shuffled_bytes(4000) < 2.2 * shuffled_bytes(2000)
+
+
+def test_the_classes_of_the_sample_corpus(spark):
+    folder = sample_dir("sf0.001")
+    ids, texts = zip(*sorted((row["doc_id"], row["text"]) for row in landed(folder, "documents")))
+    expected = [(ids[n], size, ids[low]) for n, size, low, _ in by_brute_force(texts, 3, 0.9)]
+    assert tuples(queries.shingle_duplicates(spark, folder)) == expected
+
+
 def test_a_pair_exactly_at_the_threshold_links_and_whole_texts_count():
     numbers, long = [str(n) for n in range(102)], prose(100_000)
     texts = [" ".join(numbers), " ".join(numbers[:92]), " ".join(numbers[11:])]

@@ -40,7 +40,8 @@ def test_descent_lifts_the_recall_of_a_poor_start_and_the_audit_measures_it(capl
 
     def search(max_rounds):
         poor_start = {"n_projections": 2, "leaf_size": 6, "max_passes": 1}
-        weak = Descent(n_pivots=8, max_rounds=max_rounds, **poor_start)
+        audit = {"audit_every": 1, "audit_block": 1000, "finish_exactly": False}
+        weak = Descent(n_pivots=8, max_rounds=max_rounds, **poor_start, **audit)
         found = find_near_duplicates(embeddings(vectors), 0.95, weak)
         links = {tuple(sorted(pair)) for pair in tuples(found.links, "vec_id", "other_id")}
         assert links <= pairs
@@ -53,6 +54,22 @@ def test_descent_lifts_the_recall_of_a_poor_start_and_the_audit_measures_it(capl
     assert search(max_rounds=4) > 0.9
 
 
+def test_a_search_that_falls_short_is_finished_exactly():
+    vectors = np.random.default_rng(2).standard_normal((600, 5)).astype(np.float32)
+    weak = Descent(n_projections=1, leaf_size=2, max_rounds=0, max_passes=1, stripe_size=150)
+    found = find_near_duplicates(embeddings(vectors), 0.95, weak)
+    links = true_links(vectors)
+    assert tuples(found.classes, "vec_id", "n_links") == list(enumerate(map(len, links)))
+    assert (found.recall, found.n_audited_links) == (1, sum(map(len, links[::50])))
+
+
+def test_no_recall_is_claimed_without_audited_links_and_ties_overfill_a_list():
+    rows = [(0, [0.0, 1.0]), *[(n, [float(n), 0.0]) for n in range(1, 21)]]
+    found = find_near_duplicates(corpus_table("embeddings", rows), 0.95, Descent(max_rounds=0))
+    assert (found.recall, found.n_audited_links) == (None, 0)
+    assert tuples(found.classes, "n_links") == [(0,), *[(19,)] * 20]
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other():
     odd = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 0]] * 2
     rows = [*enumerate(odd), (20, [1, 0]), (20, [1, 0]), (None, [2, 0]), (21, [1, 0, 0])]
