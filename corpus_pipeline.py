@@ -1,14 +1,19 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
-corpus's other tables. As a script, this takes that folder and a new one for the results.
+corpus's other tables. As a script, this takes that folder and one for the results.
+
+All stages drop any columns beyond those of ``documents``, whatever their names, work on the whole
+of a text of any length, and give no rows for no rows. Each states what it does with other odd rows.
 """
 
 import argparse
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside import storage
 from quayside.llm import recipe
 from quayside.llm.decontamination import decontaminate
 from quayside.llm.jaccard import drop_near_duplicates
@@ -22,7 +27,7 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the positive-unlabelled classifier rejects, which includes texts without words.
 
-    With no trusted labels to learn from, all other documents stay.
+    With no trusted labels to learn from, all other documents stay. Repeated rows fare alike.
     """
     scored = recipe.with_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
     return scored.where(F.col("score") >= recipe.MIN_QUALITY).select(DOCUMENT_COLUMNS)
@@ -45,7 +50,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the recipe's mixture, with a row for each time that a document is used.
 
-    A null language or source is one of its own, with the default weight.
+    A null language or source is one of its own, with the default weight. Repeated rows are drawn
+    together, and a text without words is drawn only along with others of its source.
     """
     return recipe.mixture(docs.select(DOCUMENT_COLUMNS)).select(DOCUMENT_COLUMNS)
 
@@ -68,21 +74,34 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Take ``documents`` through all stages, and return the last one's table.
 
     Each stage is written as Parquet to a new folder of its name beneath ``out_dir``, by default a
-    scratch folder in the session's shared one, and is read from there by the next.
+    scratch folder in the session's shared one, and is read from there by the next. Given the
+    ``out_dir`` of a run that stopped, this carries on after the stages that were finished.
     """
     out_dir = out_dir or scratch_folder(spark)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}")
-        docs = spark.read.parquet(f"{out_dir}/{name}")
+        folder = _finished_or_new(spark, f"{out_dir}/{name}")
+        if not storage.exists(spark, folder):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
+def _finished_or_new(spark: SparkSession, path: str) -> str:
+    """``path``, or a numbered one beside it if an unfinished write lies there."""
+    folders = (f"{path}-{attempt}" if attempt > 1 else path for attempt in count(1))
+    return next(
+        folder
+        for folder in folders
+        if storage.exists(spark, f"{folder}/_SUCCESS") or not storage.exists(spark, folder)
+    )
+
+
 def main() -> None:
     """Run the pipeline, and write the shards' files to ``shards`` beside the stages' tables."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
-    parser.add_argument("out_dir", help="a new folder for the results")
+    parser.add_argument("out_dir", help="a folder for the results")
     folders = parser.parse_args()
     sharded = run(build_session("corpus_pipeline"), folders.data_dir, folders.out_dir)
     write_shards(sharded, f"{folders.out_dir}/shards")
