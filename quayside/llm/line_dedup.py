@@ -26,7 +26,7 @@ _NEW_COLUMNS = ("n_lines", "dropped_lines", "kept")
 def drop_common_lines(
     docs: DataFrame, min_documents: int = 5, min_length: int = 40, n_batches: int = 5
 ) -> DataFrame:
-    """Add each text's ``n_lines``, the numbers from 0 of its ``dropped_lines``, and what is ``kept``.
+    """Add each text's ``n_lines``, its ``dropped_lines``, numbered from 0, and what is ``kept``.
 
     A line of at least ``min_length`` characters that is in at least ``min_documents`` documents
     stays only in the one with the greatest ``doc_id``, as often as it is there. The corpus is taken
@@ -64,7 +64,7 @@ def drop_seen_lines(
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    lines = texts.select("doc_id", "text_hash", F.posexplode(_lines("text")).alias("number", "line"))
+    lines = texts.select("*", F.posexplode(_lines("text")).alias("number", "line"))
     stripped = with_costly(lines, "key", F.btrim("line", F.lit(string.whitespace)))
     long = stripped.where(F.length("key") >= min_length)
     # On ASCII the general lower-casing gives the same, and is many times faster.
@@ -85,9 +85,9 @@ def _batch_number(docs: DataFrame, n_batches: int) -> Column:
 
 def _repeats(lines: DataFrame, seen: SortedRuns, batch: int) -> DataFrame:
     """Add a batch to the runs, and give those of its lines that their document did not bring."""
-    brought = seen.add(lines, batch).select(*HASH, F.struct(F.col("keeper").alias("id")).alias("by"))
-    signed = lines.withColumn("by", F.struct(F.col("doc_id").cast("long").alias("id")))
-    return signed.join(brought, [*HASH, "by"], "left_anti").drop("by")
+    brought = seen.add(lines, batch).selectExpr(*HASH, "struct(keeper AS id) AS holder")
+    signed = lines.selectExpr("*", "struct(bigint(doc_id) AS id) AS holder")
+    return signed.join(brought, [*HASH, "holder"], "left_anti").drop("holder")
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

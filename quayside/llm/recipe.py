@@ -13,7 +13,7 @@ MIN_TOXICITY = 0.5
 N_SHARDS = 40
 RECORD_HEADER_BYTES = 16
 
-# Documents carry no domain, so it follows from the source. Any source not listed is "web".
+# Where a document carries no domain, it follows from the source. Any source not listed is "web".
 SOURCES_BY_DOMAIN = {
     "reference": ("src10", "src11", "src12", "src13", "src14"),
     "forums": ("src15", "src16", "src17", "src18", "src19"),
@@ -41,9 +41,11 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def mixture(docs: DataFrame) -> DataFrame:
-    """The documents drawn for training, each with its ``domain`` and ``epoch``."""
+    """The documents drawn for training, with their ``epoch`` and given or derived ``domain``."""
     domain = F.lit("web")
     for name, sources in SOURCES_BY_DOMAIN.items():
         domain = F.when(F.col("source").isin(*sources), name).otherwise(domain)
+    if "domain" in docs.columns:
+        domain = F.coalesce(F.col("domain").cast("string"), domain)
     placed = docs.withColumn("domain", domain)
     return mix(placed, MIXTURE_LEVELS, corpus_share=MIXTURE_SHARE, max_epochs=MAX_EPOCHS)

@@ -62,7 +62,8 @@ def remove_repeats(
     split by making each whole window its own anchor.
 
     A null text is empty, and a text shorter than the window is kept whole. Every row is a document
-    of its own, whatever its id, so repeated rows lose their text. Other columns are ignored.
+    of its own, whatever its id, so repeated rows lose their text. Other columns are ignored. A text
+    of any length is searched whole, and an empty table gives an empty one.
     """
     if window < _HASH_BYTES:
         raise ValueError(f"window must be at least {_HASH_BYTES} bytes")

@@ -1,9 +1,10 @@
 """Drawing from a corpus the documents whose hashed n-grams resemble those of a target.
 
 This is importance resampling (Xie, Santurkar, Ma and Liang, 2023). One pass counts the features of
-all texts by bucket, a second weighs each text by the log-ratios of its buckets, and the Gumbel trick
-turns the weights into a draw without replacement. Only bucket counts and short rows are shuffled.
-All logarithms are in whole thousandths, so no sum depends on how the corpus is partitioned.
+all texts by bucket, a second weighs each text by the log-ratios of its buckets, and the Gumbel
+trick turns the weights into a draw without replacement. Only bucket counts and short rows are
+shuffled. All logarithms are in whole thousandths, so no sum depends on how the corpus is
+partitioned.
 """
 
 import math
@@ -37,7 +38,7 @@ class Features:
 
 @dataclass(frozen=True)
 class Gains:
-    """Per bucket of ``features``, the log-ratio of its share in the target to that in the corpus."""
+    """Per bucket of ``features``, the log-ratio of its shares in the target and in the corpus."""
 
     features: Features
     by_bucket: np.ndarray

@@ -30,8 +30,8 @@ def interleave(
 
     Null is a stratum like any other, and the text plays no part. Every row gets a place of its own,
     also with a null or repeated ``doc_id``; the copies of a repeated row are shuffled apart. With
-    fewer rows than shards, some shards stay empty. Columns named like the two new ones are
-    replaced, and all others are kept.
+    fewer rows than shards, or none, some shards stay empty. A text of any length travels whole, and
+    counts as one row. Columns named like the two new ones are replaced, and all others are kept.
     """
     if min(n_shards, lot_size) < 1:
         raise ValueError("n_shards and lot_size must be at least 1")

@@ -84,7 +84,7 @@ class SortedRuns:
         return self.read(self._write(self.unseen(hashes), batch, batch, 0, n_buckets))
 
     def unseen(self, hashes: DataFrame) -> DataFrame:
-        """The hashes that are in no run, each once, with their greatest ``doc_id`` as ``keeper``."""
+        """Each hash that is in no run, once, with its greatest ``doc_id`` as ``keeper``."""
         fresh = hashes.groupBy(*HASH).agg(F.max("doc_id").cast("long").alias("keeper"))
         for run in self.runs():
             fresh = fresh.join(self.read(run).hint("merge"), HASH, "left_anti")

@@ -46,7 +46,7 @@ def hashes(spark, start, stop, doc_id):
 @pytest.mark.parametrize(("min_documents", "n_batches"), [(5, 5), (2, 1), (4, 2)])
 def test_odd_rows_lose_the_lines_that_counting_finds(min_documents, n_batches):
     rng = random.Random(1)
-    pool = [prose(12, n) for n in range(50)] + ["é" * 39, "é" * 40, "x" * 39, "x" * 40, "", "É" * 40]
+    pool = [prose(12, n) for n in range(50)] + ["", *(c * n for c in "éÉx" for n in (39, 40))]
 
     def line():
         chosen = rng.choice(pool)

@@ -1,11 +1,13 @@
 import hashlib
+import math
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
-from quayside.llm import queries
+from quayside.llm import queries, recipe
 from tests.llm.corpus import corpus_table, prose, with_clashing_columns
 from tests.support import and_odd, landed, records, sample_dir, tuples
 
@@ -85,3 +87,65 @@ def test_the_pipeline_takes_odd_rows_and_empty_tables(spark, data, n_rows):
         corpus_table(name, []).write.parquet(f"{data}/{name}.parquet")
     kept = {doc_id for (doc_id,) in tuples(corpus_pipeline.run(spark, data), "doc_id")}
     assert kept == ({None, 1, 4} if n_rows else set())
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.keep_good_quality, [None, 1, 1]),
+        (corpus_pipeline.keep_one_of_each, [None, 1, 2, 3]),
+        (corpus_pipeline.drop_benchmark_leaks, [1, 1, 2, 3]),
+        (corpus_pipeline.mix_to_weights, [None, 1, 1]),
+        (corpus_pipeline.assign_shards, [None, 1, 1, 2, 3]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, data, stage, kept):
+    rows = [(1, prose(50), "de", "a")] * 2 + [(None, prose(100, 1), None, "b"), (2, None), (3, "")]
+    corpus_table("labels", []).write.parquet(f"{data}/labels.parquet")
+    corpus_table("benchmark", [(1, prose(30, 1))]).write.parquet(f"{data}/benchmark.parquet")
+    result = stage(spark, with_clashing_columns(corpus_table("documents", rows)), data)
+    assert result.drop("shard", "slot").columns == corpus_pipeline.DOCUMENT_COLUMNS
+    assert tuples(result, "doc_id") == list(zip(kept))
+
+
+def test_a_stopped_pipeline_carries_on_after_its_finished_stages(spark, out, monkeypatch):
+    def stage(_, docs, __):
+        return docs.selectExpr("doc_id + 1 AS doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", None), ("second", stage)])
+    spark.range(1).toDF("doc_id").write.parquet(f"{out}/first")
+    Path(out, "second", "_temporary").mkdir(parents=True)
+    assert tuples(corpus_pipeline.run(spark, sample_dir("sf0.001"), out)) == [(1,)]
+
+
+def test_the_mixture_goes_by_a_given_domain_and_derives_a_missing_one():
+    docs = corpus_table("documents", [(n, prose(50, n), "en", "src10") for n in range(2)])
+    mixed = recipe.mixture(docs.selectExpr("*", "if(doc_id = 0, 'code', NULL) AS domain"))
+    assert set(tuples(mixed, "doc_id", "domain")) == {(0, "code"), (1, "reference")}
+
+
+def test_the_training_mixture_takes_its_share_of_the_tokens(spark):
+    folder = sample_dir("sf0.01")
+    sizes = {n: len((row["text"] or "").split()) for n, row in by_id(folder, "documents").items()}
+    uses, longest = records(queries.training_mixture(spark, folder)), Counter()
+    for use in uses:
+        assert use["n_tokens"] == sizes[use["doc_id"]] and use["epoch"] in (0, 1)
+        leaf = use["lang"], use["source"]
+        longest[leaf] = max(longest[leaf], use["n_tokens"])
+    assert 0 <= sum(use["n_tokens"] for use in uses) - 0.8 * sum(sizes.values()) < longest.total()
+
+
+def test_the_leak_report_flags_the_documents_that_hold_an_item(spark):
+    folder = sample_dir("sf0.01")
+    items = [row["text"] for row in landed(folder, "benchmark")]
+    texts = sorted((n, row["text"] or "") for n, row in by_id(folder, "documents").items())
+    expected = [(n, any(item in text for item in items)) for n, text in texts]
+    assert tuples(queries.benchmark_leaks(spark, folder), "doc_id", "contaminated") == expected
+
+
+def test_embeddings_link_just_above_the_production_threshold_and_not_just_below(spark, data):
+    angles = [0, math.acos(0.9501), -math.acos(0.9499)]
+    vectors = [(n, [math.cos(angle), math.sin(angle)]) for n, angle in enumerate(angles)]
+    corpus_table("embeddings", vectors).write.parquet(f"{data}/embeddings.parquet")
+    found = tuples(queries.embedding_duplicates(spark, data), "n_links", "component_id", "kept")
+    assert found == [(0, 2, True), (1, 0, False), (1, 0, True)]
