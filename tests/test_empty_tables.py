@@ -8,8 +8,14 @@ from quayside.jobs.events import SECRET_SETTING
 from quayside.sources.tables import SCHEMAS
 from tests.support import land
 
-# The audits list every rule, even without a row to break it.
-ROWS_OF_AUDITS = {"audit_standings_constraints": 10, "audit_ad_constraints": 22}
+# These list every rule, column or total, even without a row to count.
+ROWS_OF_AUDITS = {
+    "audit_standings_constraints": 10,
+    "audit_ad_constraints": 22,
+    "publish_warehouse_tables": 55,
+    "league_load_totals": 1,
+    "triage_totals": 1,
+}
 
 
 def reads_only_landed_tables(name):
