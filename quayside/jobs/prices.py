@@ -113,7 +113,8 @@ def daily_price_fact_load(
     out_dir = out_dir or scratch_folder(spark)
     fact = open_daily_fact(spark, out_dir)
     keys = fact.keys
-    versions = KeyedTable(spark, f"{out_dir}/state/daily_price_versions", _VERSION_SCHEMA, keys)
+    state = f"{out_dir}/state/daily_price_versions"
+    versions = KeyedTable(spark, state, _VERSION_SCHEMA, keys, indexed=True)
     quotes = materialize(warehouse.checked_daily_prices(_responses(spark, data_dir)))
     if versions.exists():
         loaded = versions.find(counted_keys(quotes, keys))

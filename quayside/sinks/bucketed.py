@@ -49,7 +49,12 @@ class BucketedTable(PublishedTable):
         self.row_schema = StructType(self.schema.fields[:-1])
         self.keys = list(keys)
         earlier = KeyedTable(spark, path, schema, keys)
-        self.initial = earlier.read() if not self.version().folder and earlier.exists() else initial
+        self._takes_over = not self.version().folder and earlier.exists()
+        self.initial = earlier.read() if self._takes_over else initial
+
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return self._takes_over or super().exists()
 
     def read(self) -> DataFrame:
         """The table's rows, without their segments."""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from quayside import storage
 from quayside.operators.joins import BROADCAST_ROWS, lookup, matching, not_matching
-from quayside.sinks.files import SHORT_PAGES, empty_table, gathered
+from quayside.sinks.files import SHORT_PAGES, empty_table
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -71,13 +71,20 @@ class KeyedTable:
         folder = _name(max(self._live_folders(), default="0-full"))
         return Write(_number(folder), "".join(folder.split("-")[1:-1]))
 
-    def read(self, by_key: Narrowing = _all) -> DataFrame:
+    def read(self, by_key: Narrowing = _all, near: DataFrame | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows.
 
         ``by_key`` may filter rows by their key columns. It is applied to every folder before
-        versions are compared, so the rows that it drops are never shuffled.
+        versions are compared, so the rows that it drops are never shuffled. If it keeps only rows
+        whose first key occurs in ``near``, an indexed table does not even read the others.
         """
-        return self._read(self._live_folders(), by_key)
+        live = self._live_folders()
+        has_index = self.indexed and all(_INDEXED in _name(folder) for folder in live)
+        if near is None or not (live and has_index):
+            return self._read(live, by_key)
+        buckets = [str(bucket) for (bucket,) in near.select(self._bucket()).distinct().collect()]
+        is_near = f"bucket IN ({', '.join(buckets) or 'NULL'})"
+        return self._read(live, lambda rows: by_key(rows.where(is_near)))
 
     def find(self, wanted: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """The rows whose ``columns``, by default the keys, occur in ``wanted``.
@@ -89,15 +96,9 @@ class KeyedTable:
         def narrow(rows: DataFrame) -> DataFrame:
             return matching(rows, wanted, columns)
 
-        live = self._live_folders()
-        if not set(columns) <= set(self.keys):
-            return self._read(live, by_value=narrow)
-        has_index = self.indexed and all(_INDEXED in _name(folder) for folder in live)
-        if not (live and has_index and self.keys[0] in columns):
-            return self._read(live, narrow)
-        buckets = [str(bucket) for (bucket,) in wanted.select(self._bucket()).distinct().collect()]
-        is_near = f"bucket IN ({', '.join(buckets) or 'NULL'})"
-        return self._read(live, lambda rows: narrow(rows.where(is_near)))
+        if set(columns) <= set(self.keys):
+            return self.read(narrow, wanted if self.keys[0] in columns else None)
+        return self._read(self._live_folders(), by_value=narrow)
 
     def merge(self, rows: DataFrame, cleared: DataFrame | None = None, label: str = "") -> None:
         """Replace the stored rows of each key in ``rows``; drop those of the keys in ``cleared``.
@@ -117,7 +118,9 @@ class KeyedTable:
             kind, written = "full", self._as_full_copy(rows, cleared, live)
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         if self.indexed:
-            placed = gathered(written.withColumn("bucket", self._bucket()), "bucket")
+            placed = written.withColumn("bucket", self._bucket())
+            if kind != "changes":
+                placed = placed.repartitionByRange("bucket", *self.keys)
             written, options = placed.sortWithinPartitions("bucket"), options | SHORT_PAGES
         name = "-".join(filter(None, [f"{number:010d}{_INDEXED * self.indexed}", label, kind]))
         written.write.options(**options).parquet(f"{self.path}/{name}")

@@ -178,7 +178,7 @@ class PublishedTable:
     def _add_partitions(self, name: str, version: Version, parts: Collection[str]) -> None:
         if parts:
             placed = (f"{_spec(p)} LOCATION {self._location(version.homes[p], p)}" for p in parts)
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(placed)}")
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(placed)}")
 
     def _listed(self, version: Version) -> str:
         name, folder = self._plain_name, self._listed_folder(self._plain_name)

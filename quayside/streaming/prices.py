@@ -33,17 +33,17 @@ class _Progress(NamedTuple):
     state: KeyedTable
     fresh: DataFrame
 
-    def current(self, by_key: Narrowing) -> DataFrame:
+    def current(self, by_key: Narrowing, near: DataFrame | None) -> DataFrame:
         """Those of the feed's rows after the batch that ``by_key`` keeps."""
         keys = self.state.keys
-        kept = not_matching(self.state.read(by_key), counted_keys(self.fresh, keys), keys)
+        kept = not_matching(self.state.read(by_key, near), counted_keys(self.fresh, keys), keys)
         fresh = by_key(self.fresh).select(*kept.columns, "is_changed")
         return fresh.union(kept.withColumn("is_changed", F.lit(False))).drop(*FETCH_ORDER)
 
     def current_for(self, rows: DataFrame, key: str) -> DataFrame:
         """The feed's rows after the batch whose ``key`` occurs in ``rows``."""
         wanted = counted_keys(rows, [key])
-        return self.current(lambda feed: matching(feed, wanted, [key]))
+        return self.current(lambda feed: matching(feed, wanted, [key]), wanted)
 
     def changed(self, keys: Sequence[str], flag: str) -> DataFrame:
         """The ``keys`` of the rows that have changed, each with the column ``flag`` set."""
@@ -59,14 +59,15 @@ def stream_price_report(
     """
     out_dir = out_dir or scratch_folder(spark)
 
-    def table(name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(spark, f"{out_dir}/{name}", schema, keys)
+    def feed_state(name: str, schema: str, *keys: str) -> KeyedTable:
+        return KeyedTable(spark, f"{out_dir}/state/{name}", schema, keys, indexed=True)
 
-    report = table("live_price_report", prices.REPORT_SCHEMA, prices.QUOTE_KEY)
+    path = f"{out_dir}/live_price_report"
+    report = KeyedTable(spark, path, prices.REPORT_SCHEMA, prices.QUOTE_KEY)
     states = [
-        table("state/quotes", _QUOTE_SCHEMA, prices.QUOTE_KEY),
-        table("state/currencies", _CURRENCY_SCHEMA, ["ticker"]),
-        table("state/rates", _RATES_SCHEMA, prices.RATES_KEY),
+        feed_state("quotes", _QUOTE_SCHEMA, "date", "ticker"),
+        feed_state("currencies", _CURRENCY_SCHEMA, "ticker"),
+        feed_state("rates", _RATES_SCHEMA, "date", "ticker_currency"),
     ]
 
     def process(batch: DataFrame) -> None:
@@ -101,6 +102,7 @@ def _affected_quotes(quotes: _Progress, currencies: _Progress, rates: _Progress)
     """The quotes with anything new, each with its rates, or with null if it has none any more.
 
     Every state is narrowed to the tickers and dates at hand before it is shuffled for any join.
+    Only a changed currency makes the quotes of all other days be read.
     """
     changes = [
         quotes.changed(prices.QUOTE_KEY, "new_quote"),
@@ -113,7 +115,10 @@ def _affected_quotes(quotes: _Progress, currencies: _Progress, rates: _Progress)
             rows = lookup(rows, changed, changed.columns[:-1])
         return rows.where("new_quote OR new_currency OR new_day")
 
-    near = quotes.current(near_a_change).select(*prices.QUOTE_KEY, "prices", "is_changed")
+    days = None
+    if currencies.fresh.where("is_changed").isEmpty():
+        days = quotes.fresh.select("date").union(rates.fresh.select("date"))
+    near = quotes.current(near_a_change, days).select(*prices.QUOTE_KEY, "prices", "is_changed")
     near = materialize(lookup(near, changes[1], ["ticker"]))
     traded = prices.with_currency(near, currencies.current_for(near, "ticker"))
     day_rates = rates.current_for(near, "date").withColumnRenamed("is_changed", "new_rates")
