@@ -13,12 +13,12 @@ PIECES = [b"a", b"b", b"ab", b"ba", b"aab", b"abab", b" a", b"xy"]
 LETTERS = {"aa": "aaabbc", "cc": "abcccé", "xx": "xyz日"}
 
 
-def segmentations(word):
+def segmentations(word, pieces=PIECES):
     if not word:
         yield []
-    for number, piece in enumerate(PIECES):
+    for number, piece in enumerate(pieces):
         if word.startswith(piece):
-            yield from ([number, *rest] for rest in segmentations(word[len(piece) :]))
+            yield from ([number, *rest] for rest in segmentations(word[len(piece) :], pieces))
 
 
 def test_the_lattice_sums_over_every_segmentation():
@@ -35,6 +35,37 @@ def test_the_lattice_sums_over_every_segmentation():
     assert np.allclose(lattice.expected_counts(np.log(chances[0]), weights), expected)
 
 
+def test_training_and_scores_equal_those_of_listing_every_segmentation():
+    def ways(word, chances):
+        pieces = [*PIECES, b" "]
+        spellings = segmentations(f" {word}".encode(), pieces)
+        return [(way, math.prod(chances[piece] for piece in way)) for way in spellings]
+
+    def trained(words):
+        chances = np.full(len(PIECES) + 1, 1 / vocabulary.size)
+        for _ in range(3):
+            counts = np.zeros_like(chances)
+            for spellings in (ways(word, chances) for word in words):
+                for way, chance in spellings:
+                    np.add.at(counts, way, chance / sum(other for _, other in spellings))
+            chances = 0.99 * counts / counts.sum() + 0.01 / vocabulary.size
+        return chances
+
+    def joint(text, lang):
+        own = [one for one, its in rows if its == lang]
+        chances = trained(" ".join(own).split())
+        return len(own) * math.prod(sum(p for _, p in ways(word, chances)) for word in text.split())
+
+    vocabulary, unseen = Vocabulary(PIECES), ["ab", "ba a", "aab b", "b abab"]
+    rows = [("aab ab a ba", "x"), ("abab b ab", "x"), ("ba b ab baa a", "y")]
+    docs = corpus_table("documents", [(n, *row) for n, row in enumerate(rows)])
+    found = identify_language(documents(unseen), train_language_models(docs, vocabulary))
+    for doc_id, lang, score in tuples(found, "doc_id", "lang_pred", "score"):
+        joints = {one: joint(unseen[doc_id], one) for one in "xy"}
+        assert lang == max(joints, key=joints.get)
+        assert score == pytest.approx(joints[lang] / sum(joints.values()), rel=1e-4)
+
+
 def test_a_word_of_any_length_has_a_finite_likelihood():
     vocabulary = Vocabulary(PIECES)
     lattice = vocabulary.lattice(pa.array([b"z" * 3000]))

@@ -53,6 +53,23 @@ def test_each_leaf_gives_a_prefix_of_its_seeded_epochs():
     assert drawn != draw(docs, 500, seed=1)
 
 
+def test_the_selection_equals_reading_each_leaf_until_its_quota():
+    leaves = [("en", "big")] * 300 + [("en", "small")] * 9 + [("de", "big")] * 36
+    docs = corpus_table("documents", [(n, "w " * (1 + n % 9), *at) for n, at in enumerate(leaves)])
+    # The small source can give three times 45 tokens, and its sibling makes up the rest.
+    missing = {("en", "big"): 265, ("en", "small"): 135, ("de", "big"): 400}
+    offered = docs.selectExpr("explode(sequence(0, 2)) AS epoch", "*").selectExpr(
+        "epoch", "xxhash64(xxhash64(0, doc_id, text), epoch)", "doc_id"
+    )
+    expected = []
+    for epoch, _, doc_id in tuples(offered):
+        if missing[leaves[doc_id]] > 0:
+            missing[leaves[doc_id]] -= 1 + doc_id % 9
+            expected.append((doc_id, epoch))
+    mixed = mix(docs, [Level("lang"), Level("source")], total_tokens=800, max_epochs=3)
+    assert tuples(mixed, "doc_id", "epoch") == sorted(expected)
+
+
 def test_odd_rows_are_mixed_without_a_shuffle_of_the_texts():
     rows = [(1, "a b", None, None)] * 2 + [(None, "c " * 300_000, "en", None)]
     docs = with_clashing_columns(corpus_table("documents", [*rows, (2, None, "fr"), (3, "", "fr")]))

@@ -27,6 +27,20 @@ def test_every_shard_has_the_mixture_and_gapless_slots():
             assert all(abs(held[name] - n * len(stretch) / 1003) < 2 for name, n in SIZES.items())
 
 
+def test_places_equal_those_of_sorting_in_one_list():
+    draws = "xxhash64(0, doc_id, 1L)", "pmod(xxhash64(0, struct(source)), 1048576) / 1048576"
+    ranks, sequence = Counter(), []
+    for _, phase, source, doc_id in tuples(skewed().selectExpr(*draws, "source", "doc_id")):
+        ranks[source] += 1
+        sequence.append(((ranks[source] - phase) / SIZES[source], doc_id))
+    filled, expected = Counter(), []
+    for number, (_, doc_id) in enumerate(sorted(sequence)):
+        shard = number * 7 // len(sequence)
+        expected.append((shard, filled[shard], doc_id))
+        filled[shard] += 1
+    assert tuples(interleave(skewed(), 7), "shard", "slot", "doc_id") == expected
+
+
 def test_the_seed_decides_and_neither_partitioning_nor_other_columns_do():
     def places(docs, seed):
         return tuples(interleave(docs, 5, seed=seed), "doc_id", "shard", "slot")

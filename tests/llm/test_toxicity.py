@@ -1,4 +1,7 @@
+import math
 import random
+from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -58,6 +61,48 @@ def test_unseen_texts_are_told_apart(model):
     assert [score >= 0.5 for _, score in scores] == [n % 2 == 1 for n in range(41)]
 
 
+def test_log_odds_calibration_and_scores_equal_a_plain_version():
+    texts = [list(dict.fromkeys(words(20, n, "abc"))) for n in range(100)]
+    for n in (*range(0, 100, 5), 1):
+        texts[n][3], texts[n][15] = INSULTS[n % 3], INSULTS[n % 3 - 1]
+    toxic = [n % 5 == 0 for n in range(100)]
+    clean_uses, toxic_uses = uses = [Counter(), Counter()]
+    for text, label in zip(texts, toxic):
+        uses[label].update(text)
+    share = toxic_uses.total() / (toxic_uses.total() + clean_uses.total())
+
+    def segments(text, left_out=None):
+        weights = []
+        for word in text:
+            bad = toxic_uses[word] - (left_out is True) + 2 * share
+            good = clean_uses[word] - (left_out is False) + 2 * (1 - share)
+            log_odds = math.log(bad / share / (good / (1 - share))) - math.sqrt(1 / bad + 1 / good)
+            weights.append(max(log_odds - 1.5, 0) - 0.02)
+        return sorted((score for *_, score in best_segments(weights, 0, len(text))), reverse=True)
+
+    clean = [text for text, label in zip(texts, toxic) if not label]
+    by_chance = [1, *(score for text in clean for score in segments(text, False))]
+    decay, rate = len(by_chance) / sum(by_chance), len(by_chance) / (sum(map(len, clean)) + 1)
+    docs = documents(map(" ".join, texts))
+    labels = corpus_table("labels", [(n, None, int(label)) for n, label in enumerate(toxic)])
+    model = train_toxicity_model(docs, labels, stem_bytes=())
+    assert len(by_chance) > 1
+    assert (model.chance.decay, model.chance.rate) == pytest.approx((decay, rate), rel=1e-5)
+
+    def evidence_and_score(text, left_out=None):
+        ranked = enumerate(segments(text, left_out), 1)
+        gains = [decay * score + math.log(rank / (rate * len(text))) for rank, score in ranked]
+        evidence = math.log1p(math.log1p(math.exp(max(accumulate(gains), default=-math.inf))))
+        return evidence, 1 / (1 + math.exp(-model.slope * evidence - model.intercept))
+
+    outcomes = [*toxic, False]
+    evidence, scores = np.transpose(list(map(evidence_and_score, [*texts, []], outcomes)))
+    slopes = [(outcomes - scores) @ evidence, (outcomes - scores).sum()]
+    assert slopes == pytest.approx([0.1 * model.slope, 0.1 * model.intercept], abs=1e-4)
+    found = [score for _, score in tuples(score_toxicity(docs, model), "doc_id", "score")]
+    assert found == pytest.approx([evidence_and_score(text)[1] for text in texts], abs=1e-5)
+
+
 def test_unseen_inflections_count_by_their_stem():
     # Every example has an ending of its own, on a made-up stem.
     texts = [prose(120, n) + f" zorkvurm{n}a zorkvurm{n}b" * (n % 5 == 0) for n in range(200)]
