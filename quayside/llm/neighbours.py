@@ -37,10 +37,12 @@ class ListRule:
     def compare(self, members: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Propose to each member of a group the others that beat the ``floor`` of its list.
 
-        Members with an equal ``side`` are not compared.
+        Members with an equal ``side`` or ``cluster`` are not compared.
         """
         units, dimensions = unit_rows(members["vector"])
-        nodes, sides, floors = (members[name].to_numpy() for name in ("node", "side", "floor"))
+        nodes, sides, clusters, floors = (
+            members[name].to_numpy() for name in ("node", "side", "cluster", "floor")
+        )
         sizes = np.diff(bounds)
         for size in np.unique(sizes[sizes > 1]).tolist():
             groups = bounds[:-1][sizes == size, None] + np.arange(size)
@@ -49,7 +51,7 @@ class ListRule:
                 left, right = rows[:, :, None], rows[:, None, :]
                 cosines = units[rows] @ units[rows].transpose(0, 2, 1)
                 barred = (sides[left] == sides[right]) | (dimensions[left] != dimensions[right])
-                cosines[barred] = -np.inf
+                cosines[barred | (clusters[left] == clusters[right])] = -np.inf
                 nearest = np.sort(cosines, 2)[:, :, max(size - self.size, 0), None]
                 improving = (cosines >= nearest) & (cosines > floors[left])
                 group, own, other = chosen = np.nonzero(improving | (cosines >= self.threshold))

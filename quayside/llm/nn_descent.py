@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm import dense_clusters
 from quayside.llm.arrays import list_array
 from quayside.llm.batches import in_tiles, map_groups
 from quayside.llm.neighbours import GRAPH, LISTS, ListRule, unit_rows
@@ -32,6 +33,9 @@ class Descent:
     ``audit_block``. Passes go on until they have ``min_recall`` of those links or, if they have no
     links to judge by, until a whole pass finds nothing new. If ``max_passes`` do not get there, all
     vectors are compared in tiles of ``stripe_size``, unless ``finish_exactly`` is turned off.
+
+    Beforehand, vectors with ``dense_links`` within one leaf are gathered in dense clusters. All
+    links within such a cluster are counted exactly, and its members' lists hold only other vectors.
     """
 
     list_size: int = 8
@@ -39,6 +43,7 @@ class Descent:
     n_projections: int = 6
     leaf_size: int = 256
     stripe_size: int = 512
+    dense_links: int = 32
     max_rounds: int = 12
     max_passes: int = 16
     audit_every: int = 50
@@ -90,6 +95,7 @@ def find_near_duplicates(
     nodes = nodes.agg(F.first("vector"), F.min("vec_id"), F.count("*"), is_audited)
     nodes = nodes.toDF("key", "vector", "representative_id", "n_copies", "is_audited")
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
+    nodes = _with_dense_clusters(nodes, threshold, descent)
     rule = ListRule(threshold, descent.list_size, descent.n_pivots)
     graph, *audit = _search(nodes, rule, descent)
     classes = _classes(nodes.drop("vector"), graph)
@@ -102,7 +108,20 @@ def find_near_duplicates(
         "vec_id <=> nvl(component_id, vec_id) AS kept",
         "nvl(representative_id, vec_id) AS representative_id",
     )
-    return NearDuplicates(described, _named_links(nodes, graph), *audit)
+    inner = dense_clusters.inner_links(nodes.where("is_dense"), threshold, descent.stripe_size)
+    return NearDuplicates(described, _named_links(nodes, graph, inner), *audit)
+
+
+def _with_dense_clusters(nodes: DataFrame, threshold: float, descent: Descent) -> DataFrame:
+    """Add each node's ``cluster``, which is itself unless it ``is_dense``, and its links there."""
+    # The leaves of two orders overlap enough to join up a cluster of any size.
+    ordered = _ordered(nodes.select("node", "vector"), 2, ~descent.seed)
+    found = dense_clusters.find_clusters(ordered, threshold, descent.leaf_size, descent.dense_links)
+    members = materialize(nodes.join(found, "node"))
+    counts = dense_clusters.inner_link_counts(members, threshold, descent.stripe_size)
+    joined = nodes.join(members.select("node", "cluster").join(counts, "node"), "node", "left")
+    marks = {"is_dense": F.isnotnull("cluster"), "cluster": F.coalesce("cluster", "node")}
+    return materialize(joined.withColumns(marks).fillna(0, ["n_inner", "n_inner_rows"]))
 
 
 def _search(
@@ -123,9 +142,9 @@ def _search(
             return graph, recall, n_audited
     log.warning("%d passes did not show a recall of %s", descent.max_passes, descent.min_recall)
     if descent.finish_exactly:
-        everyone = nodes.selectExpr("0L AS pivot", "node", "vector", "1D AS floor")
+        everyone = nodes.selectExpr("0L AS pivot", "node", "vector", "cluster", "1D AS floor")
         n_stripes = F.lit(max(math.ceil(nodes.count() / descent.stripe_size), 1))
-        graph = _improve(graph, _compare_in_tiles(everyone, n_stripes, rule), rule, descent.seed)
+        graph = _improve(graph, _compare(_tiles(everyone, n_stripes), rule), rule, descent.seed)
     return graph, *_recall(graph, truth)
 
 
@@ -147,53 +166,77 @@ def _count_links(graph: DataFrame) -> int:
     return graph.selectExpr("nvl(sum(n_links), 0)").first()[0]
 
 
-def _seed_lists(nodes: DataFrame, rule: ListRule, descent: Descent, seed: int) -> DataFrame:
-    """Sort the vectors by their sides of random planes, and compare those that end up close.
-
-    Leaves are cut by count, so they are bounded however many vectors fall on the same sides.
-    """
+def _ordered(nodes: DataFrame, n_orders: int, seed: int) -> DataFrame:
+    """The nodes, several times over, sorted by their sides of random planes."""
 
     @F.arrow_udf("ARRAY<BIGINT>")
     def sides(vectors: pa.Array) -> pa.Array:
         units, _ = unit_rows(vectors)
-        shape = (units.shape[1], 64 * descent.n_projections)
+        shape = (units.shape[1], 64 * n_orders)
         planes = np.random.default_rng(seed % 2**64).standard_normal(shape)
         codes = np.packbits(units @ planes > 0).view(">i8").astype(np.int64)
-        return list_array(codes, np.arange(len(vectors) + 1) * descent.n_projections)
+        return list_array(codes, np.arange(len(vectors) + 1) * n_orders)
+
+    coded = nodes.select("*", F.posexplode(sides("vector")).alias("order", "code"))
+    keys = ["order", "code", F.xxhash64("node", "order", F.lit(seed))]
+    ranged = coded.repartitionByRange(shuffle_width(nodes.sparkSession), *keys)
+    return ranged.sortWithinPartitions(*keys)
+
+
+def _seed_lists(nodes: DataFrame, rule: ListRule, descent: Descent, seed: int) -> DataFrame:
+    """Compare the vectors that end up close in random orders.
+
+    Leaves are cut by count, so they are bounded however many vectors fall on the same sides.
+    """
 
     def compare_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bounds = np.append(np.arange(0, len(batch), descent.leaf_size), len(batch))
             yield from rule.compare(batch, bounds)
 
-    coded = nodes.select("node", "vector", F.posexplode(sides("vector")).alias("order", "code"))
-    keys = ["order", "code", F.xxhash64("node", "order", F.lit(seed))]
-    ordered = coded.repartitionByRange(shuffle_width(nodes.sparkSession), *keys)
-    members = ordered.sortWithinPartitions(*keys)
-    return members.selectExpr("node", "vector", "node AS side", "-1D AS floor").mapInArrow(
-        compare_leaves, LISTS
-    )
+    members = _ordered(nodes.select("node", "vector", "cluster"), descent.n_projections, seed)
+    return members.selectExpr("*", "node AS side", "-1D AS floor").mapInArrow(compare_leaves, LISTS)
 
 
 def _join_neighbours(
     nodes: DataFrame, graph: DataFrame, rule: ListRule, stripe_size: int
 ) -> DataFrame:
-    """Compare, around every node, its sampled neighbours and the nodes that have sampled it."""
+    """Compare, around every node, its sampled neighbours and the nodes that have sampled it.
+
+    A node that has sampled a member of a dense cluster also meets all the other members. The
+    members themselves would all crowd around the same few nodes, so they follow only their links.
+    """
     meetings = """inline(array(
         struct(node, pivot), struct(pivot AS node, node AS pivot), struct(pivot AS node, pivot)))"""
-    sampled = graph.select("node", F.explode("pivots").alias("pivot"))
-    guests = sampled.selectExpr(meetings).distinct()
+    dense = nodes.where("is_dense").select("node", "cluster")
+    sampled = (
+        graph.join(dense, "node", "left")
+        .select("*", F.posexplode("pivots").alias("place", "pivot"))
+        .where("cluster IS NULL OR place < n_links")
+    )
+    described = nodes.join(graph, "node", "left").selectExpr(
+        "node", "vector", "cluster", "nvl(floor, -1D) AS floor"
+    )
+    guests = sampled.where("cluster IS NULL").selectExpr(meetings).distinct()
     sizes = guests.groupBy("pivot").agg(F.ceil(F.count("*") / stripe_size).alias("n_stripes"))
-    described = nodes.select("node", "vector").join(graph.select("node", "floor"), "node")
     members = lookup(lookup(guests, sizes, ["pivot"]), described, ["node"], "inner")
-    return _compare_in_tiles(members, F.col("n_stripes"), rule)
+    tiles = _tiles(members, F.col("n_stripes"))
+    if not dense.isEmpty():
+        visits = lookup(sampled, dense.toDF("pivot", "host"), ["pivot"], "inner")
+        visitors = visits.selectExpr("node", "host AS pivot").distinct().join(described, "node")
+        hosts = dense.toDF("node", "pivot").join(described, "node")
+        tiles = tiles.unionByName(dense_clusters.visiting_tiles(hosts, visitors, stripe_size))
+    return _compare(tiles, rule)
 
 
-def _compare_in_tiles(members: DataFrame, n_stripes: Column, rule: ListRule) -> DataFrame:
-    tiled = in_tiles(members, "node", n_stripes).selectExpr(
-        "pivot", "low", "high", "node", "vector", "floor", "IF(low = high, node, stripe) AS side"
-    )
-    return map_groups(tiled, ["pivot", "low", "high"], rule.compare, LISTS)
+def _tiles(members: DataFrame, n_stripes: Column) -> DataFrame:
+    side = "IF(low = high, node, stripe) AS side"
+    tiled = in_tiles(members, "node", n_stripes)
+    return tiled.selectExpr(*dense_clusters.TILE, "node", "vector", "cluster", "floor", side)
+
+
+def _compare(tiles: DataFrame, rule: ListRule) -> DataFrame:
+    return map_groups(tiles, dense_clusters.TILE, rule.compare, LISTS)
 
 
 def _improve(graph: DataFrame, proposals: DataFrame, rule: ListRule, seed: int) -> DataFrame:
@@ -209,7 +252,8 @@ def _true_link_counts(nodes: DataFrame, threshold: float, descent: Descent) -> D
     block = F.pmod(F.xxhash64("node"), F.lit(n_blocks))
     blocks = (audited.where(block == number).toArrow() for number in range(n_blocks))
     counts = [materialize(_compare_with_all(one, nodes, threshold, descent)) for one in blocks]
-    return broadcast_if_few(reduce(DataFrame.union, counts))
+    known = nodes.where("is_audited").select("node", "n_inner")
+    return broadcast_if_few(materialize(reduce(DataFrame.union, counts).join(known, "node")))
 
 
 def _compare_with_all(
@@ -235,18 +279,17 @@ def _compare_with_all(
 
 def _recall(graph: DataFrame, truth: DataFrame) -> tuple[float | None, int]:
     """The found share of the audited links, or its mean per vector if less, and their number."""
-    n_vectors, n_true = truth.agg(F.count("*"), F.sum("n_true")).first()
-    if not n_vectors:
-        return None, 0
-    audited = graph.join(truth, "node")
-    n_found, shares = audited.selectExpr("sum(n_links)", "sum(n_links / n_true)").first()
-    return min((n_found or 0) / n_true, (shares or 0) / n_vectors), n_true
+    listed = graph.join(truth, "node").select("node", "n_true", "n_links")
+    both = listed.union(truth.select("node", "n_true", "n_inner"))
+    found = both.groupBy("node", "n_true").agg(F.sum("n_links").alias("n_found"))
+    recall = "least(sum(n_found) / sum(n_true), avg(n_found / n_true))"
+    return tuple(found.selectExpr(recall, "nvl(sum(n_true), 0)").first())
 
 
-def _named_links(nodes: DataFrame, graph: DataFrame) -> DataFrame:
+def _named_links(nodes: DataFrame, graph: DataFrame, inner: DataFrame) -> DataFrame:
     """Each link once, though it is in the lists of both its ends."""
     entries = "inline(slice(arrays_zip(neighbours, cosines), 1, n_links)) AS (b, cosine)"
-    links = graph.selectExpr("node AS a", entries).where("a < b")
+    links = graph.selectExpr("node AS a", entries).where("a < b").union(inner)
     names = nodes.select("node", "representative_id")
     named = lookup(links, names.toDF("a", "vec_id"), ["a"])
     return lookup(named, names.toDF("b", "other_id"), ["b"]).select("vec_id", "other_id", "cosine")
@@ -255,7 +298,7 @@ def _named_links(nodes: DataFrame, graph: DataFrame) -> DataFrame:
 def _classes(nodes: DataFrame, graph: DataFrame) -> DataFrame:
     """By ``key``: the ``n_links`` of a node's rows, copies included, and their ``component_id``.
 
-    A node's circle is itself and its links. The members of a dense cluster have one and the same,
+    A node's circle is itself and its links. The members of a clique have one and the same,
     so taking apart only the distinct circles does not make a row for every pair.
     """
     circle = "array_sort(array_append(slice(neighbours, 1, n_links), node)) AS circle"
@@ -263,14 +306,15 @@ def _classes(nodes: DataFrame, graph: DataFrame) -> DataFrame:
     circles = linked.groupBy("circle").agg(F.sum("n_copies").alias("n_rows"))
     stars = materialize(circles.selectExpr("circle[0] AS a", "explode(circle) AS b", "n_rows"))
     counts = stars.groupBy(F.col("b").alias("node")).agg(F.sum("n_rows").alias("n_rows"))
-    components = connected_components(stars.select("a", "b"))
+    joins = stars.select("a", "b").union(nodes.select("cluster", "node"))
+    components = connected_components(joins)
     joined = nodes.join(counts, "node", "left").join(components, "node", "left")
     labelled = materialize(
         joined.selectExpr(
             "key",
             "representative_id",
             "nvl(component, node) AS component",
-            "nvl(n_rows, n_copies) - 1 AS n_links",
+            "nvl(n_rows, n_copies) + n_inner_rows - 1 AS n_links",
         )
     )
     names = labelled.groupBy("component").agg(F.min("representative_id").alias("component_id"))

@@ -6,7 +6,7 @@ import pytest
 
 from quayside.llm.nn_descent import Descent, find_near_duplicates
 from tests.llm.corpus import corpus_table, least_reachable, with_clashing_columns
-from tests.support import tuples
+from tests.support import measured, tuples
 
 
 def embeddings(vectors):
@@ -34,6 +34,32 @@ def test_clusters_far_larger_than_a_list_get_all_their_links():
     assert found.recall == 1
 
 
+def test_dense_clusters_keep_their_links_with_each_other_and_with_their_fringe():
+    rng = np.random.default_rng(3)
+
+    def around(angle, size):
+        return [math.cos(angle), math.sin(angle), *[0] * 6] + 0.01 * rng.standard_normal((size, 8))
+
+    # The second and third group each reach only a part of the first.
+    groups = [around(0, 200), around(0.34, 150), around(-0.32, 5), rng.standard_normal((100, 8))]
+    vectors = rng.permutation(np.vstack([*groups, groups[0][:7]])).astype(np.float32)
+    descent = Descent(leaf_size=40, stripe_size=64, dense_links=16)
+    found, links = find_near_duplicates(embeddings(vectors), 0.95, descent), true_links(vectors)
+    expected = [(n, len(links[n]), low) for n, low in enumerate(least_reachable(links))]
+    assert tuples(found.classes, "vec_id", "n_links", "component_id") == expected
+    n_pairs = sum(map(len, true_links(np.unique(vectors, axis=0)))) // 2
+    assert found.recall == 1 and found.links.count() == n_pairs
+
+
+def test_the_pairs_of_a_large_cluster_are_counted_without_being_shuffled(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.vstack([1 + 0.05 * rng.standard_normal((4000, 64)), rng.standard_normal((99, 64))])
+    with measured(spark) as cost:
+        found = find_near_duplicates(embeddings(vectors))
+        assert tuples(found.classes.groupBy("n_links").count()) == [(0, 99), (3999, 4000)]
+    assert cost.shuffled_bytes < 100e6
+
+
 def test_descent_lifts_the_recall_of_a_poor_start_and_the_audit_measures_it(caplog):
     vectors = np.random.default_rng(1).standard_normal((1500, 6)).astype(np.float32)
     pairs = {(a, b) for a, linked in enumerate(true_links(vectors)) for b in linked if a < b}
