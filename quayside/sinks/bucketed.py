@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators.joins import BROADCAST_ROWS, matching, not_matching
-from quayside.sinks.files import NULL_PARTITION, in_partitions, writer
+from quayside.sinks.files import NULL_PARTITION, empty_table, in_partitions, writer
 from quayside.sinks.keyed import KeyedTable
 from quayside.sinks.published import PublishedTable, Version
 
@@ -121,7 +121,10 @@ class BucketedTable(PublishedTable):
         self._publish(self._placed(rows, n_buckets), None, n_buckets)
 
     def _rows(self, version: Version, segments: Collection[int | None] | None = None) -> DataFrame:
-        rows = self.spark.table(self._listed(version))
+        if version == Version():
+            rows = empty_table(self.spark, self.schema)
+        else:
+            rows = self.spark.table(self._listed(version))
         if segments is not None:
             rows = in_partitions(rows, "segment", segments)
         rows = rows.drop("segment")

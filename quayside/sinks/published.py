@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 from quayside import storage
 from quayside.sinks.files import in_partitions, partition_folder, writer
 
-_VERSION = re.compile(r"v(\d{10})")
-_NOTE = "_PUBLISHED"
+_VERSION = re.compile(r"v\d{10}")
+_NOTE = "_{}.published"
 _FOLDER_PROPERTY = "quayside.folder"
 # Beyond this many partitions, a new catalog entry is made sooner than they are moved one by one.
 _MAX_SWITCHES = 64
@@ -36,8 +36,8 @@ class PublishedTable:
 
     A write goes to a new folder beneath ``path``. Only when that is complete is the catalog pointed
     at it, so a write that fails leaves the earlier contents, and may itself read them. Partitions
-    that it does not replace keep their files. A note in the folder says which those are; from it,
-    any session restores a catalog entry that is missing or was left halfway through a switch.
+    that it does not replace keep their files. A note beside the folder says which those are; from
+    it, any session restores a catalog entry that is missing or was left halfway through a switch.
 
     ``defaults`` are SQL expressions for columns that a write leaves out. Until ``take_name`` is
     called, the catalog has the table under ``name`` and a suffix made from its path, so that tables
@@ -70,15 +70,14 @@ class PublishedTable:
 
     def version(self) -> Version:
         """The newest published contents; before any, whatever lies directly in ``path``."""
-        folder, note = "", {"kept": {}, "n_buckets": None}
-        for name in reversed(self._version_folders()):
-            if storage.exists(self.spark, f"{self._root}/{name}/{_NOTE}"):
-                folder = name
-                note = json.loads(storage.read_text(self.spark, f"{self._root}/{name}/{_NOTE}"))
-                break
-        names = storage.child_names(self.spark, f"{self._root}/{folder}") if self.partition else []
+        names, note = set(storage.child_names(self.spark, self._root)), {"kept": {}}
+        folder = max((name for name in names if _NOTE.format(name) in names), default="")
+        if folder:
+            note = json.loads(storage.read_text(self.spark, f"{self._root}/{_NOTE.format(folder)}"))
+            inside = f"{self._root}/{folder}"
+            names = storage.child_names(self.spark, inside) if self.partition else []
         own = {name: folder for name in names if name.startswith(f"{self.partition}=")}
-        return Version(folder, note["kept"] | own, note["n_buckets"])
+        return Version(folder, note["kept"] | own, note.get("n_buckets"))
 
     def catalog_name(self) -> str:
         """The name by which SQL finds the table, once the catalog has been brought up to date."""
@@ -126,17 +125,16 @@ class PublishedTable:
     ) -> None:
         """Stage ``rows`` in place of the ``replaced`` partitions, or of everything, and switch."""
         old = self.version()
-        name = self._listed(old)
         number = max((int(taken[1:]) for taken in self._version_folders()), default=0) + 1
-        folder = f"{self._root}/v{number:010d}"
-        self._stage(rows, folder, n_buckets)
+        folder = f"v{number:010d}"
+        self._stage(rows, f"{self._root}/{folder}", n_buckets)
         kept = {}
         if replaced is not None:
             gone = {partition_folder(self.partition, value) for value in replaced}
             kept = {part: home for part, home in old.homes.items() if part not in gone}
         note = json.dumps({"kept": kept, "n_buckets": n_buckets})
-        storage.write_text(self.spark, f"{folder}/{_NOTE}", note)
-        self._switch(name, old, self.version())
+        storage.write_text(self.spark, f"{self._root}/{_NOTE.format(folder)}", note)
+        self._switch(old, self.version())
 
     def _stage(self, rows: DataFrame, folder: str, n_buckets: int | None) -> None:
         writer(rows, self.partition).parquet(folder)
@@ -144,9 +142,11 @@ class PublishedTable:
     def _layout(self, version: Version) -> str:
         return f"PARTITIONED BY ({self.partition})" if self.partition else ""
 
-    def _switch(self, name: str, old: Version, new: Version) -> None:
+    def _switch(self, old: Version, new: Version) -> None:
+        name, listed = self._entry()
+        can_move = listed == f"{self._root}/{old.folder}" and self._layout(old) == self._layout(new)
         changed = [part for part, home in old.homes.items() if new.homes.get(part) != home]
-        if self._layout(old) != self._layout(new) or len(changed) > _MAX_SWITCHES:
+        if not can_move or len(changed) > _MAX_SWITCHES:
             self._register(name, new)
             return
         self._add_partitions(name, new, new.homes.keys() - old.homes.keys())
@@ -181,13 +181,17 @@ class PublishedTable:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(placed)}")
 
     def _listed(self, version: Version) -> str:
-        name, folder = self._plain_name, self._listed_folder(self._plain_name)
-        if not self._is_own(folder):
-            name, folder = self._own_name, self._listed_folder(self._own_name)
-        if folder != f"{self._root}/{version.folder}":
+        name, listed = self._entry()
+        if listed != f"{self._root}/{version.folder}":
             self._register(name, version)
         return name
 
+    def _entry(self) -> tuple[str, str | None]:
+        """The table's name in the catalog, and the folder that the catalog last switched it to."""
+        if self._is_own(listed := self._listed_folder(self._plain_name)):
+            return self._plain_name, listed
+        return self._own_name, self._listed_folder(self._own_name)
+
     def _listed_folder(self, name: str) -> str | None:
         if not self.spark.catalog.tableExists(name):
             return None
