@@ -128,13 +128,12 @@ def with_ranks(weighted: DataFrame, draw: Draw = Draw()) -> DataFrame:
     rows give no rows. All columns are sorted along, so leave the texts out.
     """
     score = (F.col("weight") + _gumbel_noise(draw.seed)).alias("score")
-    scored = materialize(
-        weighted.drop("score", "rank").select(F.struct("*").alias("row"), "doc_id", score)
-    )
-    is_candidate = F.col("row.n_words") >= draw.min_words
+    row = F.struct("*").alias("row")
+    scored = materialize(weighted.drop("score", "rank").select(row, "doc_id", "n_words", score))
+    is_candidate = F.col("n_words") >= draw.min_words
     candidates = scored.where(is_candidate).withColumn("falling", -F.col("score"))
     n_drawn = draw.percent * candidates.count() // 100
-    placed = number_rows(candidates, [], ["falling", "doc_id", "row"], "place")
+    placed = number_rows(candidates, [], ["falling", "doc_id", "n_words"], "place")
     ranked = placed.select("row", "score", F.when(placed.place <= n_drawn, placed.place))
     too_short = scored.where(~is_candidate).select("row", "score", F.lit(None))
     return ranked.union(too_short).toDF("row", "score", "rank").select("row.*", "score", "rank")

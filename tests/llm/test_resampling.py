@@ -98,6 +98,7 @@ def test_odd_rows_are_ranked_as_one_by_one(features, draw, n_targets):
     rows += [rows[30], (None, prose(30)), (-1, None), (-2, ""), (-3, "?!"), (-4, prose(100_000))]
     targets = [None, "", *(prose(200, -n, "abcdé") for n in range(3))][:n_targets]
     docs = with_clashing_columns(corpus_table("documents", rows).repartition(3))
+    docs = docs.selectExpr("*", "map('a', 1) AS tags")
     ranked = with_ranks(with_weights(docs, fit_gains(docs, documents(targets), features)), draw)
     assert_same_rows(tuples(ranked, *COLUMNS), ranked_one_by_one(rows, targets, features, draw))
     assert tuples(ranked.select("row", "`with.dot`").distinct()) == [("extra", "extra")]
