@@ -22,8 +22,9 @@ def stream_listings(
 ) -> DataFrame:
     """Ingest, score and route each batch of pages against the ``job_store`` that earlier ones left.
 
-    Runs must land whole and in order, so that no batch ends in the middle of one. Returns the
-    store, with ``alerted`` marking the listings in the ``outbox``.
+    Runs must land whole and in order, so that no batch ends in the middle of one. Listings that
+    other jobs left under way are taken up when the stream starts. Returns the store, with
+    ``alerted`` marking the listings in the ``outbox``.
     """
     out_dir = out_dir or scratch_folder(spark)
     store, outbox = open_store(spark, data_dir, out_dir), open_outbox(spark, out_dir)
