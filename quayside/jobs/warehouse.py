@@ -36,11 +36,12 @@ def publish_warehouse_tables(
     loads = (prices.daily_price_fact_load, league.standings_warehouse_load)
     together(spark, load_listings, *[partial(load, spark, data_dir, out_dir) for load in loads])
 
-    def describe(name: str) -> DataFrame:
-        rows = spark.sql(f"SELECT * EXCEPT (segment) FROM {name}").drop(*listings.SCORE_DETAILS)
-        return profile_columns(rows).select(F.lit(name).alias("table_name"), "*")
+    def describe(table: BucketedTable) -> DataFrame:
+        rows = spark.sql(f"SELECT * EXCEPT (segment) FROM {table.catalog_name()}")
+        counts = profile_columns(rows.drop(*listings.SCORE_DETAILS))
+        return counts.select(F.lit(table.name).alias("table_name"), "*")
 
-    return materialize(reduce(DataFrame.union, [describe(table.name) for table in tables]))
+    return materialize(reduce(DataFrame.union, map(describe, tables)))
 
 
 def attach(spark: SparkSession, out_dir: str) -> list[str]:

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators.execution import materialize_with_totals
 from quayside.sinks.files import overwrite_counting, overwrite_csv
 from quayside.sinks.keyed import KeyedTable
 from quayside.sinks.log import AppendLog
@@ -62,6 +63,13 @@ def test_a_write_counts_its_rows_without_a_second_action(spark, out, rows):
     assert (tuples(written), n_rows, cost.n_actions) == (rows, len(rows), 1)
 
 
+def test_totals_come_from_the_one_pass_that_keeps_the_rows(spark):
+    with measured(spark) as cost:
+        kept, totals = materialize_with_totals(spark.range(1000), F.sum("id").alias("sum"))
+    assert (kept.count(), totals) == (1000, {"sum": 499_500})
+    assert (cost.n_actions, cost.read_rows) == (1, 1000)
+
+
 @pytest.mark.parametrize("indexed", [False, True])
 def test_a_keyed_table_replaces_whole_keys_before_and_after_a_full_copy(spark, out, indexed):
     initial = table(PAIRS, [(1, "a"), (1, "b"), (2, "c"), (None, "d")])
