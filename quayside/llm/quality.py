@@ -46,6 +46,7 @@ _WORD_BUCKETS = 128
 _PENALTY = 0.0002
 # Sums over the corpus are taken in whole multiples of this, so that their order does not matter.
 _SUM_UNIT = 2.0**-20
+_N_ADDERS = 4
 
 # Sums, over all unlabelled rows, what a function makes of each batch of them: whole numbers.
 Summer = Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
@@ -299,10 +300,17 @@ def _sample(stored: DataFrame, ids: DataFrame, max_rows: int, seed: int) -> np.n
 
 
 def _sum_over(stored: DataFrame, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.atleast_1d(sum(function(_unpacked(batch["features"])) for batch in batches))
-        yield pa.record_batch({"place": np.arange(len(sums)), "n": sums})
+    """Each task sends one vector, and a few tasks add those up before any is collected."""
 
-    by_task = stored.mapInArrow(sum_batches, "place BIGINT, n BIGINT")
-    totals = by_task.groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    return totals.sort_by("place")["n"].to_numpy()
+    def summed(rows: DataFrame, terms: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+        def one_vector(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if np.ndim(sums := sum(map(terms, batches))):
+                yield pa.record_batch({"sums": [sums]})
+
+        return rows.mapInArrow(one_vector, "sums ARRAY<BIGINT>")
+
+    def added(vectors: pa.RecordBatch | pa.Table) -> np.ndarray:
+        return sum(vectors["sums"].to_numpy(zero_copy_only=False))
+
+    by_task = summed(stored, lambda batch: function(_unpacked(batch["features"])))
+    return added(summed(by_task.repartition(_N_ADDERS), added).toArrow())
