@@ -35,11 +35,16 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A null text counts as no bytes.
     """
-    sharded = interleave(read_corpus_table(spark, data_dir, "documents"), recipe.N_SHARDS)
-    return sharded.select(
+    records = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id",
+        "source",
         (_n_bytes("text") + recipe.RECORD_HEADER_BYTES).alias("size"),
         F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"),
+    )
+    return interleave(records, recipe.N_SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
