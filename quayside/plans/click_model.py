@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -22,6 +22,7 @@ from quayside.plans.events import (
     profiles,
     type_counts,
 )
+from quayside.session import scratch_folder
 
 FEATURES = ("chart", "device", "plan", "country")
 
@@ -58,7 +59,11 @@ def predict_clicks(views: DataFrame, cutoff: datetime, ridge: float = 100.0) ->
     if n_views:
         hasher = FeatureHasher(numFeatures=1 << 14, inputCols=list(FEATURES), outputCol="features")
         regression = LogisticRegression(weightCol="count", regParam=ridge / n_views, tol=1e-3)
-        later = regression.fit(hasher.transform(cells)).transform(hasher.transform(later))
+        # A fresh model's training summary holds the session, which cannot travel to the tasks once
+        # any job has observed totals in it. A saved model has no summary.
+        path = f"{scratch_folder(views.sparkSession)}/click_model"
+        regression.fit(hasher.transform(cells)).save(path)
+        later = LogisticRegressionModel.load(path).transform(hasher.transform(later))
         # Rounding hides the last bits, which depend on the order in which tasks finish.
         probability = F.round(vector_to_array(F.col("probability"))[1], 6)
     else:
