@@ -60,8 +60,8 @@ def _judged(mark: Column, value: Column) -> Column:
 def _read_again(text: Column | str, schema: str, value: Column) -> Column:
     """Where a key's last value is mistyped Spark keeps an earlier one, so those are taken out."""
     if isinstance(DataType.fromDDL(schema), NumericType | StructType | ArrayType):
-        rewritten = F.array(_attempt(_as_written(_without_repeats(text)), schema))
-        value = F.transform(rewritten, lambda parsed: parsed["document"]["value"])[0]
+        rewritten = F.concat(F.lit('{"value": '), _as_written(_without_repeats(text)), F.lit("}"))
+        value = F.from_json(rewritten, f"value {schema}", _STRICT)["value"]
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_MARK}"]')))
     return _judged(F.try_variant_get(marked, "$[1]", "string"), value)
 
