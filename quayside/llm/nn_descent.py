@@ -208,24 +208,24 @@ def _join_neighbours(
     """
     meetings = """inline(array(
         struct(node, pivot), struct(pivot AS node, node AS pivot), struct(pivot AS node, pivot)))"""
-    dense = nodes.where("is_dense").select("node", "cluster")
-    sampled = (
-        graph.join(dense, "node", "left")
-        .select("*", F.posexplode("pivots").alias("place", "pivot"))
-        .where("cluster IS NULL OR place < n_links")
-    )
-    described = nodes.join(graph, "node", "left").selectExpr(
-        "node", "vector", "cluster", "nvl(floor, -1D) AS floor"
+    state = materialize(
+        nodes.join(graph, "node", "left").selectExpr(
+            *("node", "vector", "cluster", "is_dense", "nvl(floor, -1D) AS floor"),
+            "if(is_dense, slice(pivots, 1, n_links), pivots) AS pivots",
+        )
     )
-    guests = sampled.where("cluster IS NULL").selectExpr(meetings).distinct()
+    sampled = state.select("node", "is_dense", F.explode("pivots").alias("pivot"))
+    described = state.select("node", "vector", "cluster", "floor")
+    guests = sampled.where("NOT is_dense").selectExpr(meetings).distinct()
     sizes = guests.groupBy("pivot").agg(F.ceil(F.count("*") / stripe_size).alias("n_stripes"))
     members = lookup(lookup(guests, sizes, ["pivot"]), described, ["node"], "inner")
     tiles = _tiles(members, F.col("n_stripes"))
-    if not dense.isEmpty():
-        visits = lookup(sampled, dense.toDF("pivot", "host"), ["pivot"], "inner")
-        visitors = visits.selectExpr("node", "host AS pivot").distinct().join(described, "node")
-        hosts = dense.toDF("node", "pivot").join(described, "node")
-        tiles = tiles.unionByName(dense_clusters.visiting_tiles(hosts, visitors, stripe_size))
+    hosts = state.where("is_dense").selectExpr(*described.columns, "cluster AS pivot")
+    if not hosts.isEmpty():
+        visits = sampled.join(hosts.selectExpr("node AS pivot", "cluster"), "pivot")
+        visitors = visits.selectExpr("node", "cluster AS pivot").distinct().join(described, "node")
+        visiting = dense_clusters.visiting_tiles(hosts, materialize(visitors), stripe_size)
+        tiles = tiles.unionByName(visiting)
     return _compare(tiles, rule)
 
 
