@@ -6,16 +6,25 @@ and inserts the new suffixes into the Burrows-Wheeler transform of all shorter o
 and its common-prefix lengths lie in files, which a round reads and writes once, page by page.
 """
 
-import io
-import tempfile
-from contextlib import ExitStack
-from typing import BinaryIO
+import uuid
+from contextlib import closing
+from urllib.parse import quote
 
 import numpy as np
+import pyarrow as pa
+from pyarrow import fs
 
 PAGE_ENTRIES = 1 << 16
 
 
+def open_folder(folder: str) -> fs.FileSystem:
+    """The files in a folder, named as Spark would, on a mounted disk, HDFS or an object store."""
+    if not folder.startswith("/"):
+        folder = quote(folder.replace("s3a://", "s3://", 1), safe="/:@")
+    filesystem, path = fs.FileSystem.from_uri(folder)
+    return fs.SubTreeFileSystem(path, filesystem)
+
+
 def sort_suffixes(
     data: np.ndarray,
     bounds: np.ndarray,
@@ -26,16 +35,15 @@ def sort_suffixes(
     """Sort the suffixes of the non-empty strings that lie between ``bounds`` in ``data``.
 
     Gives their places in ``data`` in order, and the length, up to ``max_prefix``, of the prefix
-    that each shares with the one before. A suffix ends with its string. The files are made nameless
-    in ``folder`` and vanish when closed; without a folder they are held in memory.
+    that each shares with the one before. A suffix ends with its string. The files get new names
+    in ``folder`` and are removed once read; without a folder they are held in memory.
     """
     longest_first = np.argsort(-np.diff(bounds), kind="stable")
     starts, lengths = bounds[longest_first], np.diff(bounds)[longest_first]
     # A string joins when the column reaches its end, so that all finish in the last round.
     n_joined = np.searchsorted(-lengths, -np.arange(lengths[0] + 1), "right")
-    with ExitStack() as stack:
-        files = [tempfile.TemporaryFile(dir=folder) if folder else io.BytesIO() for _ in range(4)]
-        transform = _Transform(list(map(stack.enter_context, files)), max_prefix, page_entries)
+    storage = open_folder(folder) if folder else None
+    with closing(_Transform(storage, max_prefix, page_entries)) as transform:
         scan = _Scan(0, transform.prefix_type)
         for column in range(lengths[0], -1, -1):
             joined = n_joined[column]
@@ -100,13 +108,37 @@ class _Scan:
         return (np.cumsum(counts) - counts)[self._leading] + self._ranks
 
 
+class _Tape:
+    """A file that is written once and then read once, without seeking, as any storage allows."""
+
+    def __init__(self, storage: fs.FileSystem | None) -> None:
+        self._storage, self._name = storage, f"transform-{uuid.uuid4().hex}"
+        self.stream = storage.open_output_stream(self._name) if storage else pa.BufferOutputStream()
+
+    def rewind(self) -> None:
+        """Finish writing, and read from the start."""
+        self.stream.close()
+        if self._storage:
+            self.stream = self._storage.open_input_stream(self._name)
+        else:
+            self.stream = pa.BufferReader(self.stream.getvalue())
+
+    def discard(self) -> None:
+        """Close the file and remove it."""
+        self.stream.close()
+        if self._storage:
+            self._storage.delete_file(self._name)
+
+
 class _Transform:
     """For the sorted suffixes so far: the symbol before each, and its common-prefix length."""
 
-    def __init__(self, files: list[BinaryIO], max_prefix: int, page_entries: int) -> None:
+    def __init__(self, storage: fs.FileSystem | None, max_prefix: int, page_entries: int) -> None:
         self.prefix_type = np.min_scalar_type(max_prefix)
         self._types = [np.dtype(np.uint8), self.prefix_type]
-        self._current, self._next = files[:2], files[2:]
+        self._storage = storage
+        self._current: list[_Tape] = []
+        self._next: list[_Tape] = []
         self._max_prefix, self._page_entries, self._size = max_prefix, page_entries, 0
 
     def insert(self, places: np.ndarray, symbols: np.ndarray, found: _Scan) -> _Scan:
@@ -117,6 +149,7 @@ class _Transform:
         places, symbols, (before, after) = places[strings], symbols[strings], shared[:, strings]
         self._size += len(places)
         scan = _Scan(len(places), self.prefix_type)
+        self._next.extend(_Tape(self._storage) for _ in self._types)
         for start in range(0, self._size, self._page_entries):
             stop = min(start + self._page_entries, self._size)
             new = slice(*np.searchsorted(places, [start, stop]))
@@ -125,14 +158,21 @@ class _Transform:
             page_symbols, page_prefixes = page = self._read_around(gaps, stop - start)
             page_symbols[gaps], page_prefixes[gaps] = symbols[new], before[new]
             page_prefixes[places[followed] + 1 - start] = after[followed]
-            for file, entries in zip(self._next, page):
-                file.write(entries)
+            for tape, entries in zip(self._next, page):
+                tape.stream.write(entries)
             scan.read_page(page_symbols, page_prefixes, gaps, strings[new])
         self._current, self._next = self._next, self._current
-        for file in self._current + self._next:
-            file.seek(0)
+        while self._next:
+            self._next.pop().discard()
+        for tape in self._current:
+            tape.rewind()
         return scan
 
+    def close(self) -> None:
+        """Remove the files that are left."""
+        for tape in self._current + self._next:
+            tape.discard()
+
     def read(self) -> list[np.ndarray]:
         """The whole transform and its common prefixes."""
         return self._read_around(np.zeros(0, np.int64), self._size)
@@ -141,8 +181,8 @@ class _Transform:
         old = np.ones(size, bool)
         old[gaps] = False
         page = [np.empty(size, kind) for kind in self._types]
-        for file, entries in zip(self._current, page):
-            content = file.read((size - len(gaps)) * entries.itemsize)
+        for tape, entries in zip(self._current, page):
+            content = tape.stream.read((size - len(gaps)) * entries.itemsize)
             entries[old] = np.frombuffer(content, entries.dtype)
         return page
 

@@ -5,18 +5,25 @@ So texts are cut into short pieces, and pieces that could share a window are sor
 
 Every window picks an *anchor* within itself, by its content alone, so equal windows pick equal
 anchors. A *piece* is the text under the consecutive windows that pick one anchor, and every window
-belongs to exactly one. Spark groups the pieces by anchor, and each task builds the suffix arrays of
-its groups, in which a repeated window shares a prefix of its full length with a neighbour. The
-anchor is the same throughout a group, so it is abbreviated to its hash, which saves many rounds.
+belongs to exactly one. Spark groups the pieces by the hashes of their anchors, and each task builds
+the suffix arrays of its groups. A window is repeated if it shares a prefix of its full length with
+another suffix. Hashes only route text: a collision costs time, but cannot change the result.
+
+A piece divides into *strips*, by how far its windows start before the anchor. The windows of a
+strip all cover one *core*, which is longer than the anchor, and equal windows have equal cores.
+Crowded groups are regrouped by core, and within a task a core is numbered and sorted as that
+number, which saves most of the rounds.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,20 +38,29 @@ from quayside.llm.arrays import (
     struct_array,
 )
 from quayside.llm.batches import map_groups, portions
-from quayside.llm.collection_bwt import sort_suffixes
+from quayside.llm.collection_bwt import open_folder, sort_suffixes
 from quayside.llm.counting import BLOCK_BYTES, Blocks, Tally, Totals, count_keys, total_of_each
 from quayside.operators.execution import materialize
 from quayside.operators.joins import broadcast_if_few
 
-_HASH_BYTES = 8
-_COLLECTION_BYTES = 1 << 19
+_log = logging.getLogger(__name__)
+
+_PICK_BYTES = 8
+_NUMBER_BYTES = 4
+# The windows in a strip that is sorted, and how many times narrower each regrouping makes strips.
+_STRIP_WINDOWS = 12
+_NARROWING = 12
+_COLLECTION_WINDOWS = 1 << 18
 _WINDOWS_AT_ONCE = 1 << 15
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
-# Runs of windows that occur only once, by the bytes of a block at which they start.
-_RUNS = "block BIGINT, start BIGINT, stop BIGINT"
-_RESULT = """
-    doc_id BIGINT, n_bytes BIGINT, spans ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>, kept BINARY"""
+# A text whose anchor begins at ``offset``. It stands at ``starts`` in its ``source``, which is a
+# block or a wider piece, and so for ``copies`` occurrences in the corpus.
+_PIECES = """
+    anchor BIGINT, text BINARY, offset BIGINT, copies BIGINT, source BIGINT, starts ARRAY<BIGINT>"""
+_RANGES = "ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>"
+_SORTED = f"source BIGINT, starts ARRAY<BIGINT>, runs {_RANGES}"
+_RESULT = f"doc_id BIGINT, n_bytes BIGINT, spans {_RANGES}, kept BINARY"
 
 
 def remove_repeats(
@@ -56,47 +72,38 @@ def remove_repeats(
     from byte ``start`` to before ``stop``, and the ``kept`` bytes, which may part a character. All
     occurrences go, overlapping ones and those within one text too. No match crosses two texts.
 
-    Pieces are counted by 64-bit hashes before any is shuffled. The copies of a piece enter a suffix
-    array once, and a group with just one distinct piece has nothing to sort and stays where it is.
-    A group of more than ``max_group`` distinct pieces, as at the edge of a very common passage, is
-    split by making each whole window its own anchor.
+    Every removal comes from a common prefix in a suffix array. Only a piece whose anchor occurs
+    nowhere else is not sorted, since it has nothing to be compared with. A group of more than
+    ``max_group`` pieces, as around a very common passage, is sorted in smaller groups.
 
     A null text is empty, and a text shorter than the window is kept whole. Every row is a document
     of its own, whatever its id, so repeated rows lose their text. Other columns are ignored. A text
     of any length is searched whole, and an empty table gives an empty one.
     """
-    if window < _HASH_BYTES:
-        raise ValueError(f"window must be at least {_HASH_BYTES} bytes")
+    if window < _PICK_BYTES:
+        raise ValueError(f"window must be at least {_PICK_BYTES} bytes")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     blocks = Blocks(texts, block_bytes)
-    cut = materialize(_cut(blocks, window))
-    pieces = cut.where("text IS NOT NULL")
-    short_window = window - _anchor_bytes(window) + _HASH_BYTES
-    unique = cut.where("text IS NULL").select("block", "start", "stop")
-    sizes = pieces.groupBy("anchor").agg(F.count_distinct("digest").alias("size"))
-    crowded = materialize(sizes.where(sizes.size > max_group))
-    if not crowded.isEmpty():
-        crowded = broadcast_if_few(crowded)
-        split = pieces.join(crowded, "anchor", "left_semi")
-        unique = unique.union(_unique_by_window(split, short_window, block_bytes))
-        pieces = pieces.join(crowded, "anchor", "left_anti")
-    unique = unique.union(_unique_by_suffixes(pieces, short_window))
-    return blocks.map_with(unique, lambda _, rows, runs: _remove(rows, runs, window), _RESULT)
+    pieces = materialize(_cut(blocks, window))
+    runs = _repeated_runs(pieces, window, window - _anchor_bytes(window) + 1, max_group)
+    runs = runs.withColumnRenamed("source", "block")
+    return blocks.map_with(runs, lambda _, rows, found: _remove(rows, found, window), _RESULT)
 
 
 @dataclass(frozen=True)
 class _Pieces:
     """The pieces of some texts: the windows that start from ``starts`` to before ``stops``."""
 
+    content: bytes
     starts: np.ndarray
     stops: np.ndarray
     anchors: np.ndarray
-    hashes: np.ndarray  # of the anchors in the first row, and of the whole pieces in the second
+    hashes: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, window: int) -> "_Pieces":
         data, bounds = bytes_of(texts)
-        anchor_bytes = _anchor_bytes(window)
+        content, anchor_bytes = data.tobytes(), _anchor_bytes(window)
         changes, picks = _pick_anchors(data, window, window - anchor_bytes + 1)
         ends = np.maximum(bounds[1:] - window + 1, bounds[:-1])
         cuts = np.sort(np.concatenate([changes, bounds, ends]))
@@ -104,24 +111,12 @@ class _Pieces:
         within = cuts[:-1] < ends[np.searchsorted(bounds, cuts[:-1], "right") - 1]
         starts, stops = cuts[:-1][within], cuts[1:][within]
         anchors = picks[np.searchsorted(changes, starts, "right") - 1]
-        # Both kinds of hash are counted together, and a piece may be no longer than its anchor.
-        of_anchors = ~_hash(data, anchors, anchors + anchor_bytes)
-        of_pieces = _hash(data, starts, stops + window - 1)
-        return cls(starts, stops, anchors, np.stack([of_anchors, of_pieces]))
-
-    def abbreviate(self, chosen: np.ndarray, texts: pa.Array, window: int) -> pa.Array:
-        """The bytes of some pieces, each with its anchor's hash in place of the anchor."""
-        content, skipped = bytes_of(texts)[0].tobytes(), _anchor_bytes(window)
-        parts = (self.starts, self.anchors, self.hashes[0], self.stops + window - 1)
-        spelled = [
-            content[start:anchor] + mark.to_bytes(_HASH_BYTES) + content[anchor + skipped : end]
-            for start, anchor, mark, end in zip(*(part[chosen].tolist() for part in parts))
-        ]
-        return pa.array(spelled, pa.binary())
+        hashes = map(xxhash.xxh3_64_intdigest, _slices(content, anchors, anchors + anchor_bytes))
+        return cls(content, starts, stops, anchors, np.fromiter(hashes, np.uint64, len(anchors)))
 
 
 def _anchor_bytes(window: int) -> int:
-    return max(window * 3 // 5, _HASH_BYTES)
+    return max(window // 3, _PICK_BYTES)
 
 
 def _pick_anchors(data: np.ndarray, window: int, n_choices: int) -> np.ndarray:
@@ -146,87 +141,138 @@ def _pick_anchors(data: np.ndarray, window: int, n_choices: int) -> np.ndarray:
     return np.hstack(found)
 
 
-def _hash(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    content = data.tobytes()
-    parts = map(content.__getitem__, map(slice, memoryview(starts), memoryview(stops)))
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(starts))
+def _slices(content: bytes, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
+    return map(content.__getitem__, map(slice, memoryview(starts), memoryview(stops)))
 
 
 def _cut(blocks: Blocks, window: int) -> DataFrame:
-    """The pieces that share their anchor with others, and without ``text`` those that are alone.
-
-    Every window of a piece with copies is repeated, so it is given once and without its place.
-    """
+    """The pieces that share their anchor with others. Equal ones of a block are one row."""
 
     def tally(rows: pa.RecordBatch) -> Tally:
         return count_keys(_Pieces.of(rows["text"], window).hashes)
 
     def cut(block: int, rows: pa.RecordBatch, totals: Totals) -> pa.Table:
         pieces = _Pieces.of(rows["text"], window)
-        n_in_group, n_copies = total_of_each(pieces.hashes, totals)
-        starts, stops = _merge(pieces.starts[n_in_group == 1], pieces.stops[n_in_group == 1])
-        alone = {"block": np.full(len(starts), block), "start": starts, "stop": stops}
-        mixed = np.flatnonzero(n_in_group > n_copies)
-        mixed = mixed[np.sort(np.unique(pieces.hashes[1, mixed], return_index=True)[1])]
-        grouped = {
-            "block": pa.array(np.full(len(mixed), block), mask=n_copies[mixed] > 1),
-            "start": pieces.starts[mixed],
-            "anchor": pieces.hashes[0, mixed].view(np.int64),
-            "digest": pieces.hashes[1, mixed].view(np.int64),
-            "text": pieces.abbreviate(mixed, rows["text"], window),
-        }
-        return pa.concat_tables([pa.table(alone), pa.table(grouped)], promote_options="default")
-
-    return blocks.map_with_totals(tally, cut, f"{_RUNS}, anchor BIGINT, digest BIGINT, text BINARY")
-
-
-def _unique_by_suffixes(pieces: DataFrame, window: int) -> DataFrame:
-    folder = _mounted_shared_folder(pieces.sparkSession)
-
-    def sort_groups(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
-        # A group in which every piece has copies holds no window that could be unique.
-        undecided = batch["block"].is_valid().to_numpy(zero_copy_only=False)
-        batch = batch.filter(np.logical_or.reduceat(undecided, groups[:-1])[owners_of(groups)])
-        groups = run_bounds(batch["anchor"].to_numpy())
-        for cut in portions(np.diff(bytes_of(batch["text"])[1][groups]), _COLLECTION_BYTES):
-            collection = batch[groups[cut.start] : groups[cut.stop]]
-            data, bounds = bytes_of(collection["text"])
-            suffixes, prefixes = sort_suffixes(data, bounds, window, folder)
-            matched = np.flatnonzero(prefixes == window)
-            unique = np.ones(len(data), bool)
-            unique[suffixes[matched]] = unique[suffixes[matched - 1]] = False
-            places = _windows(bounds, window)
-            yield _runs(collection, bounds, places[unique[places]])
-
-    return map_groups(pieces.dropDuplicates(["anchor", "digest"]), ["anchor"], sort_groups, _RUNS)
-
-
-def _unique_by_window(pieces: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    def hashes(rows: pa.RecordBatch) -> np.ndarray:
-        data, bounds = bytes_of(rows["text"])
-        places = _windows(bounds, window)
-        return _hash(data, places, places + window)
-
-    def find(_: int, rows: pa.RecordBatch, totals: Totals) -> pa.Table:
-        _, bounds = bytes_of(rows["text"])
-        alone = total_of_each(hashes(rows), totals) == 1
-        return pa.table(_runs(rows, bounds, _windows(bounds, window)[alone]))
-
-    blocks = Blocks(pieces.select("block", "start", "text"), block_bytes)
-    return blocks.map_with_totals(lambda rows: count_keys(hashes(rows)), find, _RUNS)
-
-
-def _windows(bounds: np.ndarray, window: int) -> np.ndarray:
-    return ranges(bounds[:-1], np.diff(bounds) - window + 1)
+        shared = np.flatnonzero(total_of_each(pieces.hashes, totals) > 1)
+        texts = _slices(pieces.content, pieces.starts[shared], pieces.stops[shared] + window - 1)
+        numbers: dict[bytes, int] = {}
+        kinds = np.fromiter((numbers.setdefault(text, len(numbers)) for text in texts), np.int64)
+        shared, bounds = shared[np.argsort(kinds, kind="stable")], bounds_of(np.bincount(kinds))
+        firsts = shared[bounds[:-1]]
+        return pa.table(
+            {
+                "anchor": pieces.hashes[firsts].view(np.int64),
+                "text": pa.array(list(numbers), pa.binary()),
+                "offset": pieces.anchors[firsts] - pieces.starts[firsts],
+                "copies": np.diff(bounds),
+                "source": np.full(len(firsts), block),
+                "starts": list_array(pieces.starts[shared], bounds),
+            }
+        )
+
+    return blocks.map_with_totals(tally, cut, _PIECES)
+
+
+def _repeated_runs(pieces: DataFrame, window: int, width: int, max_group: int) -> DataFrame:
+    """The runs of repeated windows in each ``source``, from pieces of up to ``width`` windows.
+
+    The distinct pieces of the crowded groups are cut into narrower strips, which are searched in
+    the same way. That ends, at the latest, with groups of one distinct window.
+    """
+    crowded = materialize(pieces.groupBy("anchor").count().where(F.col("count") > max_group))
+    if crowded.isEmpty():
+        return _sort_groups(pieces, window)
+    crowded = broadcast_if_few(crowded)
+    common, rare = (pieces.join(crowded, "anchor", how) for how in ("left_semi", "left_anti"))
+    distinct = common.groupBy("anchor", "text", "offset").agg(F.sum("copies").alias("copies"))
+    distinct = materialize(distinct.withColumn("source", F.monotonically_increasing_id()))
+    if width == 1:
+        found = _sort_groups(_strips(distinct, window, 1), window)
+    else:
+        width = -(-width // _NARROWING)
+        found = _repeated_runs(_strips(distinct, window, width), window, width, max_group)
+    by_text = distinct.join(found, "source").select("text", "start", "stop")
+    return _sort_groups(rare, window).union(_in_sources(common.join(by_text, "text")))
+
+
+def _strips(pieces: DataFrame, window: int, width: int) -> DataFrame:
+    """Cut pieces into strips of up to ``width`` windows, each with its core as its anchor."""
+    last_window = F.octet_length("text") - window
+    numbers = F.sequence(*(F.floor((F.col("offset") - at) / width) for at in (last_window, 0)))
+    core = F.col("offset") - F.col("strip") * width
+    first, last = F.greatest(core - width + 1, F.lit(0)), F.least(core, last_window)
+    return pieces.withColumn("strip", F.explode(numbers)).select(
+        F.xxhash64("strip", F.substring("text", core + 1, window - width + 1)).alias("anchor"),
+        F.substring("text", first + 1, last - first + window).alias("text"),
+        (F.col("offset") - first).alias("offset"),
+        "copies",
+        "source",
+        F.array(first).alias("starts"),
+    )
 
 
-def _runs(pieces: pa.RecordBatch, bounds: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """Turn places in the joined texts of pieces into runs of places in their blocks."""
+def _in_sources(runs: DataFrame) -> DataFrame:
+    """Move runs within pieces to every place at which those pieces stand."""
+    placed = runs.select("source", "start", "stop", F.explode("starts").alias("shift"))
+    return placed.selectExpr("source", "start + shift AS start", "stop + shift AS stop")
+
+
+def _sort_groups(pieces: DataFrame, window: int) -> DataFrame:
+    """The runs of repeated windows in each ``source``, from groups of bounded size."""
+    folder = _shared_folder(pieces.sparkSession)
+
+    def sort(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
+        n_windows = np.diff(bytes_of(batch["text"])[1]) - window + 1
+        for cut in portions(np.add.reduceat(n_windows, groups[:-1]), _COLLECTION_WINDOWS):
+            rows = batch[groups[cut.start] : groups[cut.stop]]
+            kinds = rows["text"].dictionary_encode().indices.to_numpy()
+            firsts = np.unique(kinds, return_index=True)[1]
+            # A third copy of a string would only repeat the common prefixes of the second.
+            seconds = firsts[np.bincount(kinds, rows["copies"].to_numpy()) > 1]
+            entered = rows.select(["text", "offset"]).take(np.append(firsts, seconds))
+            runs = _matched_runs(entered["text"], entered["offset"].to_numpy(), window, folder)
+            yield rows.select(["source", "starts"]).append_column("runs", runs.take(kinds))
+
+    found = map_groups(pieces, ["anchor"], sort, _SORTED)
+    return _in_sources(found.select("source", "starts", F.inline("runs")))
+
+
+def _matched_runs(
+    texts: pa.Array, offsets: np.ndarray, window: int, folder: str | None
+) -> pa.Array:
+    """For each piece, the runs of its windows that share their whole length with another suffix."""
+    data, bounds = bytes_of(texts)
+    width = min(_STRIP_WINDOWS, window // 2)
+    core_bytes, short_window = window - width + 1, width - 1 + _NUMBER_BYTES
+    anchors, last_windows = bounds[:-1] + offsets, bounds[1:] - window
+    lowest = (anchors - last_windows) // width
+    n_strips = offsets // width - lowest + 1
+    pieces = owners_of(bounds_of(n_strips))
+    cores = anchors[pieces] - width * ranges(lowest, n_strips)
+    n_before = np.minimum(cores - bounds[pieces], width - 1)
+    n_after = np.minimum(bounds[pieces + 1] - cores - core_bytes, width - 1)
+
+    spelled = sliding_window_view(data, core_bytes)[cores].ravel()
+    numbers = binary_array(spelled, core_bytes * np.arange(len(cores) + 1)).dictionary_encode()
+    symbols = np.append(data, numbers.indices.to_numpy().view(np.uint8))
+    at_numbers = len(data) + _NUMBER_BYTES * np.arange(len(cores))
+    parts = np.column_stack([cores - n_before, at_numbers, cores + core_bytes])
+    sizes = np.column_stack([n_before, np.full(len(cores), _NUMBER_BYTES), n_after])
+    strings, string_bounds = symbols[ranges(parts.ravel(), sizes.ravel())], bounds_of(sizes.sum(1))
+    suffixes, prefixes = sort_suffixes(strings, string_bounds, short_window, folder)
+
+    matched = prefixes == short_window
+    chosen = matched | np.roll(matched, -1)
+    suffixes, classes = suffixes[chosen], np.cumsum(~matched[chosen])
+    strips = owners_of(string_bounds)[suffixes]
+    # Text can look like a core's number, so equal suffixes must have theirs at the same place.
+    distances = (string_bounds[:-1] + n_before)[strips] - suffixes
+    equal = pd.Index(classes * width + distances).duplicated(keep=False)
+    places = np.sort((cores[strips] - distances)[equal])
     starts, stops = _merge(places, places + 1)
-    owners = np.searchsorted(bounds, starts, "right") - 1
-    shifts = pieces["start"].to_numpy()[owners] - bounds[owners]
-    runs = {"block": pieces["block"].take(owners), "start": starts + shifts, "stop": stops + shifts}
-    return pa.record_batch(runs).drop_null()
+    run_starts = np.searchsorted(starts, bounds)
+    shifts = bounds[owners_of(run_starts)]
+    return list_array(struct_array(start=starts - shifts, stop=stops - shifts), run_starts)
 
 
 def _merge(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -236,13 +282,11 @@ def _merge(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[apart[:-1]], stops[apart[1:]]
 
 
-def _remove(rows: pa.RecordBatch, unique: pa.Table, window: int) -> pa.Table:
-    """Take out what lies under any window between the runs of ``unique`` ones."""
+def _remove(rows: pa.RecordBatch, repeated: pa.Table, window: int) -> pa.Table:
+    """Take out what lies under any window of the ``repeated`` runs."""
     data, bounds = bytes_of(rows["text"])
-    ends = np.maximum(bounds[1:] - window + 1, bounds[:-1])
-    starts = np.sort(np.concatenate([bounds[:-1], unique["stop"].to_numpy()]))
-    stops = np.sort(np.concatenate([ends, unique["start"].to_numpy()]))
-    starts, stops = starts[starts < stops], stops[starts < stops] + window - 1
+    starts = np.sort(repeated["start"].to_numpy())
+    stops = np.sort(repeated["stop"].to_numpy()) + window - 1
     # With a place left free after every text, the spans of two texts cannot touch.
     spaced = bounds + np.arange(len(bounds))
     owners = np.searchsorted(bounds, starts, "right") - 1
@@ -263,7 +307,12 @@ def _remove(rows: pa.RecordBatch, unique: pa.Table, window: int) -> pa.Table:
     )
 
 
-def _mounted_shared_folder(spark: SparkSession) -> str | None:
-    """The session's checkpoint folder, if tasks can open plain files in it."""
-    location = urlparse(spark.sparkContext.getCheckpointDir())
-    return unquote(location.path) if location.scheme == "file" else None
+def _shared_folder(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder, unless Arrow has no way to open it."""
+    folder = spark.sparkContext.getCheckpointDir()
+    try:
+        open_folder(folder)
+    except (OSError, pa.ArrowException) as error:
+        _log.warning("Suffixes are sorted in memory, since %s cannot be used: %s", folder, error)
+        return None
+    return folder

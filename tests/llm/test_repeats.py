@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quayside.llm import repeats
 from quayside.llm.arrays import bytes_of, owners_of
 from quayside.llm.collection_bwt import sort_suffixes
 from quayside.llm.repeats import remove_repeats
@@ -28,10 +29,13 @@ def test_columnwise_construction_sorts_like_sorting(strings, page_entries, max_p
     assert prefixes.tolist() == [min(length, max_prefix) for length in shared]
 
 
-def test_the_files_give_the_same_order_and_leave_nothing_behind(tmp_path):
-    places, prefixes = sort_suffixes(*bytes_of(pa.array(["banana"])), 9, str(tmp_path), 2)
+@pytest.mark.parametrize("scheme", ["", "file:"])
+def test_the_files_give_the_same_order_and_leave_nothing_behind(tmp_path, scheme):
+    folder = tmp_path / "100% shared"
+    folder.mkdir()
+    places, prefixes = sort_suffixes(*bytes_of(pa.array(["banana"])), 9, f"{scheme}{folder}", 2)
     assert (places.tolist(), prefixes.tolist()) == ([5, 3, 1, 0, 4, 2], [0, 1, 3, 0, 0, 2])
-    assert not list(tmp_path.iterdir())
+    assert not list(folder.iterdir())
 
 
 def by_brute_force(texts, window):
@@ -76,6 +80,37 @@ def test_chance_repeats_in_a_tiny_alphabet_are_removed_to_the_byte(window):
     assert_like_brute_force(texts, window, max_group=12, block_bytes=2000)
 
 
+def test_bytes_that_look_like_the_number_of_a_core_match_nothing():
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("\0\0\0\1\2", k=rng.randint(12, 30))) for _ in range(40)]
+    assert_like_brute_force(texts, 12)
+
+
+def test_a_passage_in_a_third_of_the_texts_is_sorted_in_bounded_groups(monkeypatch):
+    largest, sort_groups = [], repeats._sort_groups
+
+    def watched(pieces, window):
+        largest.append(max(n for _, n in [(0, 0), *tuples(pieces.groupBy("anchor").count())]))
+        return sort_groups(pieces, window)
+
+    monkeypatch.setattr(repeats, "_sort_groups", watched)
+    texts = [f"{prose(20, n)}{prose(50, 'all') * (n % 3 == 0)}{prose(20, -n)}" for n in range(300)]
+    assert_like_brute_force(texts, 200, max_group=8, block_bytes=3000)
+    assert len(largest) > 1 and max(largest) <= 8
+
+
+def test_colliding_anchors_change_nothing(monkeypatch):
+    cut = repeats._cut
+
+    def colliding(blocks, window):
+        pieces = cut(blocks, window)
+        return pieces.withColumn("anchor", pieces.anchor % 2)
+
+    monkeypatch.setattr(repeats, "_cut", colliding)
+    texts = [f"{prose(20, n)}{prose(20 + n % 40, n % 5)}{prose(20, -n)}" for n in range(60)]
+    assert_like_brute_force(texts, 200)
+
+
 def test_repeated_rows_are_copies_and_other_columns_are_ignored():
     rows = [(1, prose(99))] * 2 + [(1, "x"), (None, None)]
     docs = with_clashing_columns(corpus_table("documents", rows))
