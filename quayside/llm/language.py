@@ -3,6 +3,10 @@
 Every language gives each piece of one fixed byte-level vocabulary a probability. A word's
 likelihood is the sum over all ways to spell it in pieces, which the forward algorithm computes on
 the word's lattice. Pieces do not cross words, so a text's likelihood is the product of its words'.
+
+The same product holds within a word, at any place that no piece crosses, and a very long word is
+cut at such places. Only in a stretch without any, such as one letter repeated a thousand times,
+does a cut leave out the segmentations that have a piece across it.
 """
 
 import base64
@@ -38,8 +42,10 @@ MAX_LANGUAGES = 500
 
 # The more text at once, the more of its words are repeats that need no lattice of their own.
 _TEXT_BYTES = 4 << 20
-# The forward pass takes a step per byte, so a longer run of letters counts as several words.
-_MAX_WORD_BYTES = 1020
+# The forward pass takes a step per byte, so a longer word is scored in parts of about this size.
+_PART_BYTES = 1020
+# How many places are tried for a cut between two parts that no piece crosses.
+_CUT_CHOICES = 128
 # The bytes of words in one lattice, times the languages that are scored on it.
 _LATTICE_CELLS = 1 << 19
 
@@ -75,6 +81,11 @@ class Lattice:
             sums[:, targets[step][firsts]] = arriving + before.take(firsts, 1)
         return sums
 
+    def crossed(self) -> np.ndarray:
+        """For each node, whether any piece starts before it and ends after it."""
+        entering = np.bincount(self.sources + 1, minlength=self.bounds[-1])
+        return np.cumsum(entering - np.bincount(self.targets, minlength=self.bounds[-1])) > 0
+
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
         """Each word's log-likelihood under each row of piece log-probabilities."""
         return self.forward(log_probs)[:, self.bounds[1:] - 1]
@@ -104,7 +115,7 @@ class Vocabulary:
             for byte in piece:
                 node = children.setdefault(node << 8 | byte, len(children) + 1)
             ends.append(node)
-        self.size = len(pieces)
+        self.size, self.longest = len(pieces), max(map(len, pieces))
         self._steps = pd.Index(list(children))
         self._piece_at = np.full(len(children) + 1, -1)
         self._piece_at[ends] = np.arange(len(pieces))
@@ -132,6 +143,18 @@ class Vocabulary:
             starts, nodes = starts[going], nodes[going]
         return Lattice(bounds + np.arange(len(bounds)), *np.hstack(edges))
 
+    def cuts(self, words: Words) -> np.ndarray:
+        """Where to divide long words: after each part's length, at the first uncrossed place."""
+        probe_bytes = _CUT_CHOICES + 2 * self.longest
+        step = max(_PART_BYTES, probe_bytes)
+        long = np.flatnonzero(words.ends - words.starts >= step + probe_bytes)
+        n_cuts = (words.ends[long] - words.starts[long] - probe_bytes) // step
+        earliest = np.repeat(words.starts[long], n_cuts) + step * ranges(np.ones_like(long), n_cuts)
+        sizes = np.full(len(earliest), probe_bytes)
+        probes = binary_array(words.data[ranges(earliest - self.longest, sizes)], bounds_of(sizes))
+        crossed = self.lattice(probes).crossed().reshape(-1, probe_bytes + 1)
+        return earliest + crossed[:, self.longest : self.longest + _CUT_CHOICES].argmin(1)
+
 
 @dataclass(frozen=True)
 class LanguageModels:
@@ -158,7 +181,7 @@ def train_language_models(
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     languages = sorted(sizes)
     log_probs = np.full((len(languages), vocabulary.size), -np.log(vocabulary.size), np.float32)
-    words = _word_counts(labelled, languages)
+    words = _word_counts(labelled, languages, vocabulary)
     for _ in range(n_rounds):
         counts = _expected_counts(words, vocabulary, log_probs)
         shares = counts / np.maximum(counts.sum(1, keepdims=True), 1e-9)
@@ -191,9 +214,9 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
 def text_log_likelihoods(texts: pa.Array, models: LanguageModels) -> np.ndarray:
     """A row per language with the log-likelihood of each text's words."""
-    words = _letter_words(texts)
-    codes, examples = _distinct(words.hashes)
-    spellings = _spell(words, examples)
+    words, opening = _letter_words(texts, models.vocabulary)
+    codes, examples = _distinct(words.hashes + opening)
+    spellings = _spell(words, opening, examples)
     sizes = (words.ends - words.starts)[examples] * len(models.languages)
     per_word = np.zeros((len(models.languages), len(examples)), np.float32)
     for cut in portions(sizes, _LATTICE_CELLS):
@@ -203,8 +226,15 @@ def text_log_likelihoods(texts: pa.Array, models: LanguageModels) -> np.ndarray:
     return np.array([np.bincount(owners, row[codes], len(texts)) for row in per_word])
 
 
-def _letter_words(texts: pa.Array) -> Words:
-    return plain_words(texts, digits=False).divided(_MAX_WORD_BYTES)
+def _letter_words(texts: pa.Array, vocabulary: Vocabulary) -> tuple[Words, np.ndarray]:
+    """The runs of letters, with the long ones in parts, and whether each is the start of a run."""
+    words = plain_words(texts, digits=False)
+    cuts = vocabulary.cuts(words)
+    if len(cuts):
+        words = words.divided(cuts)
+    opening = np.ones(len(words.starts), bool)
+    opening[np.searchsorted(words.starts, cuts)] = False
+    return words, opening
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -215,24 +245,25 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, examples
 
 
-def _spell(words: Words, chosen: np.ndarray) -> pa.Array:
-    """The bytes of some words, each after the space with which the vocabulary begins a word."""
-    sizes = words.ends[chosen] - words.starts[chosen] + 1
+def _spell(words: Words, opening: np.ndarray, chosen: np.ndarray) -> pa.Array:
+    """The bytes of some words, the ``opening`` ones after the space that begins a word's pieces."""
+    starts = words.starts[chosen] - opening[chosen]
+    sizes = words.ends[chosen] - starts
     bounds = bounds_of(sizes)
-    data = words.data[ranges(words.starts[chosen] - 1, sizes)]
-    data[bounds[:-1]] = ord(" ")
+    data = words.data[ranges(starts, sizes)]
+    data[bounds[:-1][opening[chosen]]] = ord(" ")
     return binary_array(data, bounds)
 
 
-def _word_counts(labelled: DataFrame, languages: list[str]) -> DataFrame:
+def _word_counts(labelled: DataFrame, languages: list[str], vocabulary: Vocabulary) -> DataFrame:
     """How often each language, by its number, has each word, as the binary column ``text``."""
 
     def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = _letter_words(batch["text"])
+        words, opening = _letter_words(batch["text"], vocabulary)
         numbers = pc.index_in(batch["lang"], pa.array(languages, batch["lang"].type)).to_numpy()
         numbers = numbers[words.owners()]
-        codes, examples = _distinct(words.hashes + numbers.astype(np.uint64))
-        spellings = _spell(words, examples)
+        codes, examples = _distinct(words.hashes + opening + 2 * numbers.astype(np.uint64))
+        spellings = _spell(words, opening, examples)
         return pa.record_batch(
             {"language": numbers[examples], "text": spellings, "n": np.bincount(codes)}
         )

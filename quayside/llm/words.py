@@ -78,15 +78,11 @@ class Words:
         terms = mix(self.hashes[ranges(self.bounds[texts], counts)] + places)
         return mix(np.add.reduceat(terms, bounds_of(counts)[:-1]))
 
-    def divided(self, max_bytes: int) -> "Words":
-        """The same bytes, with every longer word divided into words of ``max_bytes`` at most."""
-        n_parts = -((self.starts - self.ends) // max_bytes)
-        if n_parts.max(initial=1) == 1:
-            return self
-        parts = ranges(np.zeros_like(n_parts), n_parts)
-        starts = np.repeat(self.starts, n_parts) + max_bytes * parts
-        ends = np.minimum(starts + max_bytes, np.repeat(self.ends, n_parts))
-        bounds, hashes = bounds_of(n_parts)[self.bounds], hash_ranges(self.data, starts, ends)
+    def divided(self, cuts: np.ndarray) -> "Words":
+        """The same bytes, with the words divided at these places within them in ``data``."""
+        starts, ends = (np.sort(np.append(places, cuts)) for places in (self.starts, self.ends))
+        bounds = np.searchsorted(starts, self.text_bounds)
+        hashes = hash_ranges(self.data, starts, ends)
         return Words(self.data, self.text_bounds, starts, ends, bounds, hashes)
 
     def character_spans(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:

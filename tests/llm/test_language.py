@@ -4,7 +4,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quayside.llm.language import Vocabulary, identify_language, train_language_models
+from quayside.llm.language import (
+    LanguageModels,
+    Vocabulary,
+    identify_language,
+    text_log_likelihoods,
+    train_language_models,
+)
 from tests.llm.corpus import corpus_table, documents, prose, with_clashing_columns
 from tests.support import tuples
 
@@ -73,6 +79,15 @@ def test_a_word_of_any_length_has_a_finite_likelihood():
     assert math.isclose(total, -45_000)
 
 
+def test_a_long_word_scores_in_parts_as_it_does_on_one_lattice():
+    vocabulary, rng = Vocabulary(PIECES), np.random.default_rng(0)
+    log_probs = np.log(rng.dirichlet(np.ones(vocabulary.size), 2))
+    texts = ["".join(rng.choice(list("aabbxy日"), size)) for size in (5, 900, 1000, 2000, 7000)]
+    whole = vocabulary.lattice(pa.array([f" {text}" for text in texts])).log_likelihoods(log_probs)
+    models = LanguageModels(vocabulary, ["x", "y"], np.zeros(2), log_probs)
+    assert np.allclose(text_log_likelihoods(pa.array(texts), models), whole, rtol=0, atol=0.01)
+
+
 @pytest.fixture(scope="module")
 def models():
     rows = [(n, prose(100, n, LETTERS[lang]), lang) for lang in LETTERS for n in range(9)]
