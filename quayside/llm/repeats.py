@@ -48,9 +48,9 @@ _log = logging.getLogger(__name__)
 _PICK_BYTES = 8
 _NUMBER_BYTES = 4
 # The windows in a strip that is sorted, and how many times narrower each regrouping makes strips.
-_STRIP_WINDOWS = 12
+_STRIP_WINDOWS = 8
 _NARROWING = 12
-_COLLECTION_WINDOWS = 1 << 18
+_COLLECTION_WINDOWS = 1 << 19
 _WINDOWS_AT_ONCE = 1 << 15
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -72,9 +72,10 @@ def remove_repeats(
     from byte ``start`` to before ``stop``, and the ``kept`` bytes, which may part a character. All
     occurrences go, overlapping ones and those within one text too. No match crosses two texts.
 
-    Every removal comes from a common prefix in a suffix array. Only a piece whose anchor occurs
-    nowhere else is not sorted, since it has nothing to be compared with. A group of more than
-    ``max_group`` pieces, as around a very common passage, is sorted in smaller groups.
+    Every removal comes from a common prefix in a suffix array. Windows that cannot change the
+    result are left unsorted: those with an anchor or core that occurs nowhere else, and those whose
+    bytes all lie under other repeated windows of their piece. A group of more than ``max_group``
+    pieces, as around a very common passage, is sorted in smaller groups.
 
     A null text is empty, and a text shorter than the window is kept whole. Every row is a document
     of its own, whatever its id, so repeated rows lose their text. Other columns are ignored. A text
@@ -227,52 +228,82 @@ def _sort_groups(pieces: DataFrame, window: int) -> DataFrame:
             rows = batch[groups[cut.start] : groups[cut.stop]]
             kinds = rows["text"].dictionary_encode().indices.to_numpy()
             firsts = np.unique(kinds, return_index=True)[1]
+            copied = np.bincount(kinds, rows["copies"].to_numpy()) > 1
             # A third copy of a string would only repeat the common prefixes of the second.
-            seconds = firsts[np.bincount(kinds, rows["copies"].to_numpy()) > 1]
-            entered = rows.select(["text", "offset"]).take(np.append(firsts, seconds))
-            runs = _matched_runs(entered["text"], entered["offset"].to_numpy(), window, folder)
+            entered = np.append(firsts, firsts[copied])
+            texts, offsets = rows["text"].take(entered), rows["offset"].to_numpy()[entered]
+            collection = _Collection.of(texts, offsets, copied[kinds[entered]], window)
+            runs = _runs_by_piece(collection.matched_windows(folder), bytes_of(texts)[1])
             yield rows.select(["source", "starts"]).append_column("runs", runs.take(kinds))
 
     found = map_groups(pieces, ["anchor"], sort, _SORTED)
     return _in_sources(found.select("source", "starts", F.inline("runs")))
 
 
-def _matched_runs(
-    texts: pa.Array, offsets: np.ndarray, window: int, folder: str | None
-) -> pa.Array:
-    """For each piece, the runs of its windows that share their whole length with another suffix."""
-    data, bounds = bytes_of(texts)
-    width = min(_STRIP_WINDOWS, window // 2)
-    core_bytes, short_window = window - width + 1, width - 1 + _NUMBER_BYTES
-    anchors, last_windows = bounds[:-1] + offsets, bounds[1:] - window
-    lowest = (anchors - last_windows) // width
-    n_strips = offsets // width - lowest + 1
-    pieces = owners_of(bounds_of(n_strips))
-    cores = anchors[pieces] - width * ranges(lowest, n_strips)
-    n_before = np.minimum(cores - bounds[pieces], width - 1)
-    n_after = np.minimum(bounds[pieces + 1] - cores - core_bytes, width - 1)
-
-    spelled = sliding_window_view(data, core_bytes)[cores].ravel()
-    numbers = binary_array(spelled, core_bytes * np.arange(len(cores) + 1)).dictionary_encode()
-    symbols = np.append(data, numbers.indices.to_numpy().view(np.uint8))
-    at_numbers = len(data) + _NUMBER_BYTES * np.arange(len(cores))
-    parts = np.column_stack([cores - n_before, at_numbers, cores + core_bytes])
-    sizes = np.column_stack([n_before, np.full(len(cores), _NUMBER_BYTES), n_after])
-    strings, string_bounds = symbols[ranges(parts.ravel(), sizes.ravel())], bounds_of(sizes.sum(1))
-    suffixes, prefixes = sort_suffixes(strings, string_bounds, short_window, folder)
-
-    matched = prefixes == short_window
-    chosen = matched | np.roll(matched, -1)
-    suffixes, classes = suffixes[chosen], np.cumsum(~matched[chosen])
-    strips = owners_of(string_bounds)[suffixes]
-    # Text can look like a core's number, so equal suffixes must have theirs at the same place.
-    distances = (string_bounds[:-1] + n_before)[strips] - suffixes
-    equal = pd.Index(classes * width + distances).duplicated(keep=False)
-    places = np.sort((cores[strips] - distances)[equal])
+@dataclass(frozen=True)
+class _Collection:
+    """The strips of some pieces as short strings, each with a number in place of its core."""
+
+    symbols: np.ndarray
+    bounds: np.ndarray
+    numbers: np.ndarray  # where each string has its number in ``symbols``
+    cores: np.ndarray  # where that core lies in the joined pieces
+    width: int
+
+    @classmethod
+    def of(
+        cls, texts: pa.Array, offsets: np.ndarray, copied: np.ndarray, window: int
+    ) -> "_Collection":
+        data, bounds = bytes_of(texts)
+        width = min(_STRIP_WINDOWS, window // 2)
+        core_bytes, anchors = window - width + 1, bounds[:-1] + offsets
+        lowest = (anchors - bounds[1:] + window) // width
+        n_strips = offsets // width - lowest + 1
+        strip_bounds = bounds_of(n_strips)
+        pieces = owners_of(strip_bounds)
+        cores = anchors[pieces] - width * ranges(lowest, n_strips)
+        spelled = sliding_window_view(data, core_bytes)[cores].ravel()
+        spelled = binary_array(spelled, core_bytes * np.arange(len(cores) + 1))
+        numbers = spelled.dictionary_encode().indices.to_numpy()
+
+        # The two end strips of a piece cover all its bytes. So if it has a copy, its inner strips
+        # matter only as matches for the strips of other pieces.
+        in_question = ~copied[pieces]
+        in_question[strip_bounds[:-1]] = in_question[strip_bounds[1:] - 1] = True
+        wanted = ((np.bincount(numbers, in_question) > 0) & (np.bincount(numbers) > 1))[numbers]
+        pieces, cores, numbers = pieces[wanted], cores[wanted], numbers[wanted]
+
+        n_before = np.minimum(cores - bounds[pieces], width - 1)
+        n_after = np.minimum(bounds[pieces + 1] - cores - core_bytes, width - 1)
+        appended = len(data) + _NUMBER_BYTES * np.arange(len(cores))
+        parts = np.column_stack([cores - n_before, appended, cores + core_bytes])
+        sizes = np.column_stack([n_before, np.full(len(cores), _NUMBER_BYTES), n_after])
+        symbols = np.append(data, numbers.view(np.uint8))[ranges(parts.ravel(), sizes.ravel())]
+        string_bounds = bounds_of(sizes.sum(1))
+        return cls(symbols, string_bounds, string_bounds[:-1] + n_before, cores, width)
+
+    def matched_windows(self, folder: str | None) -> np.ndarray:
+        """Where, in the joined pieces, a window shares its whole length with another suffix."""
+        if not len(self.cores):
+            return self.cores
+        length = self.width - 1 + _NUMBER_BYTES
+        suffixes, prefixes = sort_suffixes(self.symbols, self.bounds, length, folder)
+        matched = prefixes == length
+        chosen = matched | np.roll(matched, -1)
+        suffixes, classes = suffixes[chosen], np.cumsum(~matched[chosen])
+        strings = owners_of(self.bounds)[suffixes]
+        # Text can look like a core's number, so equal suffixes must have theirs at the same place.
+        distances = self.numbers[strings] - suffixes
+        equal = pd.Index(classes * self.width + distances).duplicated(keep=False)
+        return np.sort((self.cores[strings] - distances)[equal])
+
+
+def _runs_by_piece(places: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Turn ascending places in the joined pieces into a list of runs within each piece."""
     starts, stops = _merge(places, places + 1)
-    run_starts = np.searchsorted(starts, bounds)
-    shifts = bounds[owners_of(run_starts)]
-    return list_array(struct_array(start=starts - shifts, stop=stops - shifts), run_starts)
+    list_bounds = np.searchsorted(starts, bounds)
+    shifts = bounds[owners_of(list_bounds)]
+    return list_array(struct_array(start=starts - shifts, stop=stops - shifts), list_bounds)
 
 
 def _merge(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
