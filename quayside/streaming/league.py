@@ -15,6 +15,14 @@ from quayside.sources.tables import read_table, stream_table
 from quayside.streaming.runner import CATCH_UP, Pace, run_batches
 
 _INDEX_SCHEMA = "run_id BIGINT, source STRING, league STRING, season INT, ingested_at TIMESTAMP"
+# The league comes first, so that a batch reads only the pages of the leagues that it names.
+_INDEX_KEY = ("league", "source", "season", "run_id")
+
+
+def open_table_index(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The stream's record of which run delivered which league table, and when."""
+    path = f"{out_dir}/state/runs_by_league"
+    return KeyedTable(spark, path, _INDEX_SCHEMA, _INDEX_KEY, indexed=True)
 
 
 def stream_current_standings(
@@ -24,7 +32,8 @@ def stream_current_standings(
 
     A run's responses may land in different batches and in any order. All runs are remembered, since
     a correction can empty the newest table and so bring back the one before it. An index of their
-    tables finds that run, so a batch takes apart the payloads of no others.
+    tables finds that run, so a batch takes apart the payloads of no others. The index is read by
+    league, and is built anew from the remembered runs if it is missing.
     """
     out_dir = out_dir or scratch_folder(spark)
     aliases = read_table(spark, data_dir, "team_aliases")
@@ -32,7 +41,7 @@ def stream_current_standings(
     run_schema = league.runs(league.read_calls(responses)).schema.toNullable().toDDL()
     state = f"{out_dir}/state"
     known_runs = KeyedTable(spark, f"{state}/league_runs", run_schema, ["run_id"], indexed=True)
-    index = KeyedTable(spark, f"{state}/league_tables", _INDEX_SCHEMA, ["run_id"])
+    index = open_table_index(spark, out_dir)
     if known_runs.exists() and not index.exists():
         index.merge(_delivered(known_runs.read()))
     tables = {
@@ -46,17 +55,18 @@ def stream_current_standings(
         run_ids = counted_keys(batch, known_runs.keys)
         arrived = league.runs(league.read_calls(batch))
         pieces = materialize(arrived.unionByName(known_runs.find(run_ids)))
-        updated, touched = league.combine_runs(pieces), _tables_named(pieces)
+        updated, named = league.combine_runs(pieces), _tables_named(pieces)
+        touched = counted_keys(named, league.TABLE_KEY)
         rivals = _delivered(updated)
         if known_runs.exists():
-            others = not_matching(index.find(touched, league.TABLE_KEY), run_ids, index.keys)
+            others = not_matching(index.find(touched, league.TABLE_KEY), run_ids, known_runs.keys)
             newest = materialize(latest(others, league.TABLE_KEY, league.DELIVERY_ORDER))
             stored = _delivered(known_runs.find(counted_keys(newest, known_runs.keys)))
             rivals = rivals.unionByName(stored.join(newest, ["run_id", "source"], "left_semi"))
         rows = materialize(league.harmonize(league.current(rivals), aliases))
         together(
             spark,
-            lambda: index.merge(_delivered(updated), cleared=updated),
+            lambda: index.merge(_delivered(updated), cleared=named),
             *[partial(_replace, *table, rows, touched) for table in tables.items()],
         )
         # The runs go last: until they are written, a repeated batch still finds what it changes.
@@ -71,13 +81,13 @@ def _delivered(runs: DataFrame) -> DataFrame:
 
 
 def _tables_named(runs: DataFrame) -> DataFrame:
-    """The tables that any standings call of these runs is, or was, for."""
+    """Each run with the tables that any of its standings calls is, or was, for."""
     keys = [
         f"'{source}', {prefix}_standings.league, {prefix}_standings.season"
         for source, prefix in league.SOURCES.items()
     ]
-    named = runs.selectExpr(f"stack({len(keys)}, {', '.join(keys)})").toDF(*league.TABLE_KEY)
-    return counted_keys(named.where("league IS NOT NULL"), league.TABLE_KEY)
+    named = runs.selectExpr("run_id", f"stack({len(keys)}, {', '.join(keys)})")
+    return named.toDF("run_id", *league.TABLE_KEY).where("league IS NOT NULL")
 
 
 def _replace(source: str, table: KeyedTable, rows: DataFrame, touched: DataFrame) -> None:
