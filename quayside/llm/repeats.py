@@ -16,7 +16,7 @@ number, which saves most of the rounds.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,12 +54,13 @@ _COLLECTION_WINDOWS = 1 << 19
 _WINDOWS_AT_ONCE = 1 << 15
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
-# A text whose anchor begins at ``offset``. It stands at ``starts`` in its ``source``, which is a
-# block or a wider piece, and so for ``copies`` occurrences in the corpus.
+# A text whose anchor begins at ``offset``. It stands at ``starts`` in a ``block`` of documents or
+# of wider pieces, and so for ``copies`` occurrences in the corpus.
 _PIECES = """
-    anchor BIGINT, text BINARY, offset BIGINT, copies BIGINT, source BIGINT, starts ARRAY<BIGINT>"""
+    anchor BIGINT, text BINARY, offset BIGINT, copies BIGINT, block BIGINT, starts ARRAY<BIGINT>"""
 _RANGES = "ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>"
-_SORTED = f"source BIGINT, starts ARRAY<BIGINT>, runs {_RANGES}"
+_SORTED = f"block BIGINT, starts ARRAY<BIGINT>, runs {_RANGES}"
+_HAS_RUNS = "size(runs) > 0"
 _RESULT = f"doc_id BIGINT, n_bytes BIGINT, spans {_RANGES}, kept BINARY"
 
 
@@ -86,8 +87,8 @@ def remove_repeats(
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     blocks = Blocks(texts, block_bytes)
     pieces = materialize(_cut(blocks, window))
-    runs = _repeated_runs(pieces, window, window - _anchor_bytes(window) + 1, max_group)
-    runs = runs.withColumnRenamed("source", "block")
+    width = window - _anchor_bytes(window) + 1
+    runs = _repeated_runs(pieces, window, width, max_group, block_bytes)
     return blocks.map_with(runs, lambda _, rows, found: _remove(rows, found, window), _RESULT)
 
 
@@ -100,6 +101,7 @@ class _Pieces:
     stops: np.ndarray
     anchors: np.ndarray
     hashes: np.ndarray
+    copies: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, window: int) -> "_Pieces":
@@ -112,8 +114,21 @@ class _Pieces:
         within = cuts[:-1] < ends[np.searchsorted(bounds, cuts[:-1], "right") - 1]
         starts, stops = cuts[:-1][within], cuts[1:][within]
         anchors = picks[np.searchsorted(changes, starts, "right") - 1]
-        hashes = map(xxhash.xxh3_64_intdigest, _slices(content, anchors, anchors + anchor_bytes))
-        return cls(content, starts, stops, anchors, np.fromiter(hashes, np.uint64, len(anchors)))
+        hashes = _hashes(content, anchors, anchor_bytes)
+        return cls(content, starts, stops, anchors, hashes, np.ones(len(starts), np.int64))
+
+    @classmethod
+    def strips_of(cls, wider: pa.RecordBatch, window: int, width: int) -> "_Pieces":
+        """The strips of up to ``width`` windows in wider pieces, hashed by their cores."""
+        data, bounds = bytes_of(wider["text"])
+        content, offsets = data.tobytes(), wider["offset"].to_numpy()
+        cores, strip_bounds = _cores(bounds, offsets, window, width)
+        owners = owners_of(strip_bounds)
+        starts = np.maximum(cores - width + 1, bounds[owners])
+        stops = np.minimum(cores, bounds[owners + 1] - window) + 1
+        anchors, copies = bounds[owners] + offsets[owners], wider["copies"].to_numpy()[owners]
+        hashes = _hashes(content, cores, window - width + 1)
+        return cls(content, starts, stops, anchors, hashes, copies)
 
 
 def _anchor_bytes(window: int) -> int:
@@ -146,14 +161,40 @@ def _slices(content: bytes, starts: np.ndarray, stops: np.ndarray) -> Iterator[b
     return map(content.__getitem__, map(slice, memoryview(starts), memoryview(stops)))
 
 
+def _hashes(content: bytes, starts: np.ndarray, length: int) -> np.ndarray:
+    hashes = map(xxhash.xxh3_64_intdigest, _slices(content, starts, starts + length))
+    return np.fromiter(hashes, np.uint64, len(starts))
+
+
+def _cores(
+    bounds: np.ndarray, offsets: np.ndarray, window: int, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where each strip has its core in the joined pieces, and the bounds of each piece's strips."""
+    anchors = bounds[:-1] + offsets
+    lowest = (anchors - bounds[1:] + window) // width
+    n_strips = offsets // width - lowest + 1
+    return np.repeat(anchors, n_strips) - width * ranges(lowest, n_strips), bounds_of(n_strips)
+
+
 def _cut(blocks: Blocks, window: int) -> DataFrame:
-    """The pieces that share their anchor with others. Equal ones of a block are one row."""
+    """The pieces of documents that share their anchor with others."""
+    return _shared(blocks, window, lambda rows: _Pieces.of(rows["text"], window))
+
+
+def _strips(blocks: Blocks, window: int, width: int) -> DataFrame:
+    """The strips of pieces that share their core with others, each with that as its anchor."""
+    return _shared(blocks, window, lambda rows: _Pieces.strips_of(rows, window, width))
+
+
+def _shared(blocks: Blocks, window: int, divide: Callable[[pa.RecordBatch], _Pieces]) -> DataFrame:
+    """The pieces whose hash occurs more than once. Equal ones of a block are one row."""
 
     def tally(rows: pa.RecordBatch) -> Tally:
-        return count_keys(_Pieces.of(rows["text"], window).hashes)
+        pieces = divide(rows)
+        return count_keys(np.append(pieces.hashes, pieces.hashes[pieces.copies > 1]))
 
     def cut(block: int, rows: pa.RecordBatch, totals: Totals) -> pa.Table:
-        pieces = _Pieces.of(rows["text"], window)
+        pieces = divide(rows)
         shared = np.flatnonzero(total_of_each(pieces.hashes, totals) > 1)
         texts = _slices(pieces.content, pieces.starts[shared], pieces.stops[shared] + window - 1)
         numbers: dict[bytes, int] = {}
@@ -165,8 +206,8 @@ def _cut(blocks: Blocks, window: int) -> DataFrame:
                 "anchor": pieces.hashes[firsts].view(np.int64),
                 "text": pa.array(list(numbers), pa.binary()),
                 "offset": pieces.anchors[firsts] - pieces.starts[firsts],
-                "copies": np.diff(bounds),
-                "source": np.full(len(firsts), block),
+                "copies": np.diff(bounds_of(pieces.copies[shared])[bounds]),
+                "block": np.full(len(firsts), block),
                 "starts": list_array(pieces.starts[shared], bounds),
             }
         )
@@ -174,52 +215,39 @@ def _cut(blocks: Blocks, window: int) -> DataFrame:
     return blocks.map_with_totals(tally, cut, _PIECES)
 
 
-def _repeated_runs(pieces: DataFrame, window: int, width: int, max_group: int) -> DataFrame:
-    """The runs of repeated windows in each ``source``, from pieces of up to ``width`` windows.
+def _repeated_runs(
+    pieces: DataFrame, window: int, width: int, max_group: int, block_bytes: int
+) -> DataFrame:
+    """The ``runs`` of repeated windows in those pieces, of up to ``width`` windows, that have any.
 
-    The distinct pieces of the crowded groups are cut into narrower strips, which are searched in
-    the same way. That ends, at the latest, with groups of one distinct window.
+    The distinct pieces of the crowded groups are put in blocks and cut into narrower strips, which
+    are searched in the same way. That ends, at the latest, with groups of one distinct window. A
+    block joins up the runs of its strips, so that each of its pieces comes back as one row.
     """
+
+    def gather(_: int, rows: pa.RecordBatch, found: pa.Table) -> pa.Table:
+        runs = _runs_by_piece(*_in_block(found), bytes_of(rows["text"])[1])
+        return pa.table({"text": rows["text"], "runs": runs})
+
     crowded = materialize(pieces.groupBy("anchor").count().where(F.col("count") > max_group))
     if crowded.isEmpty():
         return _sort_groups(pieces, window)
     crowded = broadcast_if_few(crowded)
     common, rare = (pieces.join(crowded, "anchor", how) for how in ("left_semi", "left_anti"))
     distinct = common.groupBy("anchor", "text", "offset").agg(F.sum("copies").alias("copies"))
-    distinct = materialize(distinct.withColumn("source", F.monotonically_increasing_id()))
+    blocks = Blocks(distinct.sortWithinPartitions("anchor"), block_bytes)
     if width == 1:
-        found = _sort_groups(_strips(distinct, window, 1), window)
+        found = _sort_groups(_strips(blocks, window, 1), window)
     else:
         width = -(-width // _NARROWING)
-        found = _repeated_runs(_strips(distinct, window, width), window, width, max_group)
-    by_text = distinct.join(found, "source").select("text", "start", "stop")
-    return _sort_groups(rare, window).union(_in_sources(common.join(by_text, "text")))
-
-
-def _strips(pieces: DataFrame, window: int, width: int) -> DataFrame:
-    """Cut pieces into strips of up to ``width`` windows, each with its core as its anchor."""
-    last_window = F.octet_length("text") - window
-    numbers = F.sequence(*(F.floor((F.col("offset") - at) / width) for at in (last_window, 0)))
-    core = F.col("offset") - F.col("strip") * width
-    first, last = F.greatest(core - width + 1, F.lit(0)), F.least(core, last_window)
-    return pieces.withColumn("strip", F.explode(numbers)).select(
-        F.xxhash64("strip", F.substring("text", core + 1, window - width + 1)).alias("anchor"),
-        F.substring("text", first + 1, last - first + window).alias("text"),
-        (F.col("offset") - first).alias("offset"),
-        "copies",
-        "source",
-        F.array(first).alias("starts"),
-    )
-
-
-def _in_sources(runs: DataFrame) -> DataFrame:
-    """Move runs within pieces to every place at which those pieces stand."""
-    placed = runs.select("source", "start", "stop", F.explode("starts").alias("shift"))
-    return placed.selectExpr("source", "start + shift AS start", "stop + shift AS stop")
+        strips = materialize(_strips(blocks, window, width))
+        found = _repeated_runs(strips, window, width, max_group, block_bytes)
+    by_text = blocks.map_with(found, gather, f"text BINARY, runs {_RANGES}").where(_HAS_RUNS)
+    return _sort_groups(rare, window).union(common.join(by_text, "text").select(*found.columns))
 
 
 def _sort_groups(pieces: DataFrame, window: int) -> DataFrame:
-    """The runs of repeated windows in each ``source``, from groups of bounded size."""
+    """The ``runs`` of repeated windows in the pieces that have any, from groups of bounded size."""
     folder = _shared_folder(pieces.sparkSession)
 
     def sort(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -233,11 +261,11 @@ def _sort_groups(pieces: DataFrame, window: int) -> DataFrame:
             entered = np.append(firsts, firsts[copied])
             texts, offsets = rows["text"].take(entered), rows["offset"].to_numpy()[entered]
             collection = _Collection.of(texts, offsets, copied[kinds[entered]], window)
-            runs = _runs_by_piece(collection.matched_windows(folder), bytes_of(texts)[1])
-            yield rows.select(["source", "starts"]).append_column("runs", runs.take(kinds))
+            matched = collection.matched_windows(folder)
+            runs = _runs_by_piece(matched, matched + 1, bytes_of(texts)[1])
+            yield rows.select(["block", "starts"]).append_column("runs", runs.take(kinds))
 
-    found = map_groups(pieces, ["anchor"], sort, _SORTED)
-    return _in_sources(found.select("source", "starts", F.inline("runs")))
+    return map_groups(pieces, ["anchor"], sort, _SORTED).where(_HAS_RUNS)
 
 
 @dataclass(frozen=True)
@@ -256,12 +284,8 @@ class _Collection:
     ) -> "_Collection":
         data, bounds = bytes_of(texts)
         width = min(_STRIP_WINDOWS, window // 2)
-        core_bytes, anchors = window - width + 1, bounds[:-1] + offsets
-        lowest = (anchors - bounds[1:] + window) // width
-        n_strips = offsets // width - lowest + 1
-        strip_bounds = bounds_of(n_strips)
-        pieces = owners_of(strip_bounds)
-        cores = anchors[pieces] - width * ranges(lowest, n_strips)
+        cores, strip_bounds = _cores(bounds, offsets, window, width)
+        core_bytes, pieces = window - width + 1, owners_of(strip_bounds)
         spelled = sliding_window_view(data, core_bytes)[cores].ravel()
         spelled = binary_array(spelled, core_bytes * np.arange(len(cores) + 1))
         numbers = spelled.dictionary_encode().indices.to_numpy()
@@ -298,9 +322,20 @@ class _Collection:
         return np.sort((self.cores[strings] - distances)[equal])
 
 
-def _runs_by_piece(places: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Turn ascending places in the joined pieces into a list of runs within each piece."""
-    starts, stops = _merge(places, places + 1)
+def _in_block(found: pa.Table) -> list[np.ndarray]:
+    """The ascending starts and stops of runs, at every place at which their pieces stand."""
+    places, runs = (found[name].combine_chunks() for name in ("starts", "runs"))
+    bounds = bounds_of(places.value_lengths().to_numpy())
+    pieces = owners_of(bounds_of(runs.value_lengths().to_numpy()))
+    n_places = np.diff(bounds)[pieces]
+    shifts = places.flatten().to_numpy()[ranges(bounds[pieces], n_places)]
+    ends = (runs.flatten().field(name).to_numpy() for name in ("start", "stop"))
+    return [np.sort(np.repeat(end, n_places) + shifts) for end in ends]
+
+
+def _runs_by_piece(starts: np.ndarray, stops: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Turn ascending ranges in the joined pieces into a list of maximal runs within each piece."""
+    starts, stops = _merge(starts, stops)
     list_bounds = np.searchsorted(starts, bounds)
     shifts = bounds[owners_of(list_bounds)]
     return list_array(struct_array(start=starts - shifts, stop=stops - shifts), list_bounds)
@@ -316,8 +351,8 @@ def _merge(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _remove(rows: pa.RecordBatch, repeated: pa.Table, window: int) -> pa.Table:
     """Take out what lies under any window of the ``repeated`` runs."""
     data, bounds = bytes_of(rows["text"])
-    starts = np.sort(repeated["start"].to_numpy())
-    stops = np.sort(repeated["stop"].to_numpy()) + window - 1
+    starts, stops = _in_block(repeated)
+    stops += window - 1
     # With a place left free after every text, the spans of two texts cannot touch.
     spaced = bounds + np.arange(len(bounds))
     owners = np.searchsorted(bounds, starts, "right") - 1

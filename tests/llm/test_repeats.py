@@ -13,7 +13,7 @@ from quayside.llm.arrays import bytes_of, owners_of
 from quayside.llm.collection_bwt import sort_suffixes
 from quayside.llm.repeats import remove_repeats
 from tests.llm.corpus import corpus_table, documents, prose, with_clashing_columns
-from tests.support import records, tuples
+from tests.support import measured, records, tuples
 
 STRINGS = st.lists(st.lists(st.sampled_from(b"ab\x00\xff"), min_size=1).map(bytes), min_size=1)
 
@@ -99,6 +99,13 @@ def test_a_passage_in_a_third_of_the_texts_is_sorted_in_bounded_groups(monkeypat
     assert len(largest) > 1 and max(largest) <= 8
 
 
+def test_a_common_passage_costs_a_few_rows_per_text_not_one_per_strip(spark):
+    texts = [f"{prose(60, n)}{prose(80, 'all')}{prose(60, -n)}" for n in range(1, 1501)]
+    with measured(spark) as cost:
+        assert_like_brute_force(texts, 200)
+    assert cost.shuffled_rows < 30 * len(texts)
+
+
 def test_colliding_anchors_change_nothing(monkeypatch):
     cut = repeats._cut
 
