@@ -1,65 +1,79 @@
 """Daily views, clicks and users by country and plan, while profiles change under the events.
 
-Between the events and the figures stands a *ledger*: a row per user and day with that day's counts
-and the country and plan that they are booked under, and a row without a day for the user's profile.
-However many events a user has, the calendar bounds their rows.
+Between the events and the figures stands a *ledger*: a row per user and day with that day's counts.
+However many events a user has, the calendar bounds their rows. Profiles are kept apart from it, so
+new events touch only their own days, and a new profile moves counts without rewriting them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.plans.events import IS_COUNTABLE, type_counts
+from quayside.plans.events import IS_COUNTABLE, IS_VIEW
 
+COUNTED_SCHEMA = "event_id BIGINT, day DATE"
 LEDGER_KEY = ("user_id", "day")
-LEDGER_SCHEMA = """
-    user_id BIGINT, day DATE, country STRING, plan STRING, n_views BIGINT, n_clicks BIGINT"""
+LEDGER_SCHEMA = "user_id BIGINT, day DATE, n_views BIGINT, n_clicks BIGINT"
+PROFILE_ORDER = ("updated_at", "country", "plan")
+PROFILE_SCHEMA = "user_id BIGINT, updated_at TIMESTAMP, country STRING, plan STRING"
 METRICS_KEY = ("day", "country", "plan")
 METRICS_SCHEMA = """
     day DATE, country STRING, plan STRING, n_views BIGINT, n_clicks BIGINT, n_users BIGINT"""
 
 
-def user_totals(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Each user's counts per day and newest profile, as ledger rows that are not yet booked."""
+def arrivals(events: DataFrame, users: DataFrame) -> DataFrame:
+    """The events that count, which have a ``day``, and the profiles, which have none."""
     dated = events.where(IS_COUNTABLE).selectExpr(
-        "event_id", "user_id", "to_date(event_time) AS day", "event_type"
+        "event_id", "user_id", "to_date(event_time) AS day", f"{IS_VIEW} AS is_view"
     )
-    versions = users.selectExpr("user_id", "struct(updated_at, country, plan) AS profile")
-    return (
-        dated.dropDuplicates(["event_id"])
-        .unionByName(versions, allowMissingColumns=True)
-        .groupBy(*LEDGER_KEY)
-        .agg(F.max("profile").alias("profile"), *type_counts())
-        .select(*LEDGER_KEY, "profile.country", "profile.plan", "n_views", "n_clicks")
+    return dated.unionByName(users.select("user_id", *PROFILE_ORDER), allowMissingColumns=True)
+
+
+def events_and_profiles(arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Take a batch of ``arrivals`` apart again."""
+    events = arrived.where("day IS NOT NULL").select("event_id", *LEDGER_KEY, "is_view")
+    return events, arrived.where("day IS NULL").select("user_id", *PROFILE_ORDER)
+
+
+def user_totals(events: DataFrame) -> DataFrame:
+    """Each user's counts per day, as ledger rows that are not yet booked."""
+    return events.groupBy(*LEDGER_KEY).agg(
+        F.expr("count_if(is_view) AS n_views"), F.expr("count_if(NOT is_view) AS n_clicks")
     )
 
 
 def bookings(totals: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The ledger rows that new ``totals`` change, each as it was ``before`` and is ``after``.
+    """The ledger rows that the ``totals`` of new events change, each with what was ``added``.
 
-    ``ledger`` must hold all the stored rows of the users in ``totals``.
+    ``ledger`` must hold the stored rows of the users and days in ``totals``.
     """
-    entry = F.struct("country", "plan", "n_views", "n_clicks")
-    paired = (
-        ledger.select(*LEDGER_KEY, entry.alias("before"))
-        .unionByName(totals.select(*LEDGER_KEY, entry.alias("new")), allowMissingColumns=True)
-        .repartition("user_id")
-        .groupBy(*LEDGER_KEY)
-        .agg(F.max("before").alias("before"), F.expr("nvl(max(new), max(before)) AS newest"))
+    stored = ledger.toDF(*(f"old_{name}" for name in ledger.columns))
+    paired = totals.join(stored, F.expr("user_id <=> old_user_id AND day = old_day"), "left")
+    n_users = "bigint(user_id IS NOT NULL AND old_day IS NULL) AS n_users"
+    return paired.selectExpr(
+        *LEDGER_KEY,
+        f"struct(n_views, n_clicks, {n_users}) AS added",
+        "n_views + nvl(old_n_views, 0) AS n_views",
+        "n_clicks + nvl(old_n_clicks, 0) AS n_clicks",
     )
-    profile = F.max(F.when(F.isnull("day"), F.col("newest"))).over(Window.partitionBy("user_id"))
-    after = F.struct("profile.country", "profile.plan", "newest.n_views", "newest.n_clicks")
-    booked = paired.withColumn("profile", profile).withColumn("after", after)
-    return booked.where("NOT before <=> after").select(*LEDGER_KEY, "before", "after")
 
 
-def metric_changes(booked: DataFrame) -> DataFrame:
-    """What the ``bookings`` add to their new groups and take from their old ones."""
+def metric_changes(booked: DataFrame, profiles: DataFrame) -> DataFrame:
+    """What the ``bookings`` add to the groups that their users' ``profiles`` name."""
+    return _summed(booked.join(profiles, "user_id", "left").select(*METRICS_KEY, "added.*"))
+
+
+def metric_moves(ledger: DataFrame, profiles: DataFrame) -> DataFrame:
+    """What new ``profiles`` add to their groups, and take from those of the ones ``replaced``."""
+    moved = profiles.where("NOT (country <=> replaced.country AND plan <=> replaced.plan)")
+    sides = F.array(
+        F.expr("struct(country, plan, 1L AS sign)"),
+        F.expr("struct(replaced.country, replaced.plan, -1L AS sign)"),
+    )
+    signed = ledger.join(moved.select("user_id", F.inline(sides)), "user_id")
+    figures = ("sign * n_views AS n_views", "sign * n_clicks AS n_clicks", "sign AS n_users")
+    return _summed(signed.selectExpr(*METRICS_KEY, *figures))
 
-    def signed(side: str, sign: int) -> Column:
-        return F.expr(
-            f"nvl2({side}, struct({side}.country, {side}.plan, {sign} * {side}.n_views AS n_views,"
-            f" {sign} * {side}.n_clicks AS n_clicks, nvl2(user_id, {sign}L, 0L) AS n_users), NULL)"
-        )
 
-    both = F.array_compact(F.array(signed("before", -1), signed("after", 1)))
-    return booked.where("day IS NOT NULL").select("day", F.inline(both))
+def _summed(changes: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n_views", "n_clicks", "n_users")]
+    return changes.groupBy(*METRICS_KEY).agg(*sums)

@@ -63,14 +63,23 @@ class AppendLog:
     def append(self, rows: DataFrame) -> None:
         """Add those of ``rows``, which have one row per key, that are not logged yet."""
         if storage.exists(self.spark, self.path):
-            rows = self._unseen(materialize(rows))
+            rows = self.unseen(materialize(rows))
+        self.append_unseen(rows)
+
+    def append_unseen(self, rows: DataFrame) -> None:
+        """Add rows that ``unseen`` has given since the last write, without checking them again."""
         appending = writer(rows.select(*self.schema.names), self.partition, self.keys)
         # With a staging folder of its own, this write cannot publish the leftovers of a killed one.
         appending = appending.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         appending.save(self.path, self.file_format, "append", **self.options)
 
-    def _unseen(self, rows: DataFrame) -> DataFrame:
-        """The log is first narrowed to the keys at hand, so a small append does not shuffle it."""
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows``, which are read several times, whose keys are not logged yet.
+
+        The log is first narrowed to the keys at hand, so a small batch does not shuffle it.
+        """
+        if not storage.exists(self.spark, self.path):
+            return rows
         near = self.read_around(rows).where(within(self.keys[0], key_ranges(rows, self.keys[0])))
         logged = near.join(counted_keys(rows, self.keys), self.keys, "left_semi")
         return rows.join(logged, self.keys, "left_anti")

@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.operators.dedup import latest, newer_than
 from quayside.operators.execution import materialize
-from quayside.operators.joins import counted_keys
+from quayside.operators.joins import counted_keys, matching
 from quayside.plans import audience
 from quayside.session import scratch_folder
+from quayside.sinks.files import in_partitions, partition_values
 from quayside.sinks.keyed import KeyedTable
+from quayside.sinks.log import AppendLog
 from quayside.sources.tables import stream_table
-from quayside.streaming.runner import CATCH_UP, Pace, start, updates
-from quayside.streaming.totals import restate
+from quayside.streaming.runner import CATCH_UP, Pace, start
+from quayside.streaming.totals import add_once, restate
+
+_USER = ["user_id"]
 
 
 def stream_audience_metrics(
@@ -19,8 +24,8 @@ def stream_audience_metrics(
     """Keep ``audience_metrics``: daily views, clicks and users by the users' country and plan.
 
     Each event counts once, under its user's newest profile, so a profile that lands later moves the
-    user's earlier counts. A batch looks up only the users that it names, and reads none of their
-    events again. No name or address is read.
+    user's earlier counts. A batch looks up only the users that it names, and of earlier events
+    only the ids near its own, on its own days. No name or address is read.
     """
     out_dir = out_dir or scratch_folder(spark)
     start_audience_metrics(spark, data_dir, out_dir, pace).awaitTermination()
@@ -33,18 +38,48 @@ def start_audience_metrics(
     """Start ``stream_audience_metrics`` without waiting for it."""
     metrics, path = audience_metrics(spark, out_dir), f"{out_dir}/state/audience"
     ledger = KeyedTable(spark, path, audience.LEDGER_SCHEMA, audience.LEDGER_KEY, indexed=True)
+    profiles = KeyedTable(spark, f"{path}_profiles", audience.PROFILE_SCHEMA, _USER, indexed=True)
+    counted = AppendLog(spark, f"{path}_events", audience.COUNTED_SCHEMA, ["event_id"], "day")
+
+    def move(versions: DataFrame) -> None:
+        stored = profiles.find(counted_keys(versions, _USER))
+        newest = latest(versions, _USER, audience.PROFILE_ORDER)
+        fresh = materialize(newer_than(newest, stored, _USER, audience.PROFILE_ORDER))
+        # In a repeated batch, an empty write would hide the label that its events left.
+        if not fresh.isEmpty():
+            days = ledger.find(counted_keys(fresh, _USER), _USER)
+            restate(profiles, fresh, metrics, materialize(audience.metric_moves(days, fresh)))
+
+    def book(events: DataFrame, label: str) -> None:
+        totals = materialize(audience.user_totals(events))
+        users = counted_keys(materialize(totals.select(*_USER).distinct()), _USER)
+        days = partition_values(totals, "day")
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return matching(in_partitions(rows, "day", days), users, _USER)
+
+        booked = materialize(audience.bookings(totals, ledger.read(narrow, near=users)))
+        add_once(metrics, materialize(audience.metric_changes(booked, profiles.find(users))), label)
+        ledger.merge(booked, label=label)
 
-    def process(totals: DataFrame) -> None:
-        stored = ledger.find(counted_keys(totals, ["user_id"]), ["user_id"])
-        booked = materialize(audience.bookings(totals, stored))
-        rows = booked.select(*ledger.keys, "after.*")
-        restate(ledger, rows, metrics, audience.metric_changes(booked))
+    def process(batch: DataFrame, number: int) -> None:
+        events, versions = audience.events_and_profiles(batch)
+        if not versions.isEmpty():
+            move(versions)
+        if not events.isEmpty():
+            unseen = materialize(counted.unseen(events).dropDuplicates(["event_id"]))
+            # The ids are logged last. So if a stopped batch comes again, either the ledger's label
+            # shows that it was booked, or all its new events are still unseen.
+            if ledger.last_write().label != (label := f"batch{number}"):
+                book(unseen, label)
+            counted.append_unseen(unseen)
 
     arriving = (
         stream_table(spark, data_dir, name, pace.files_per_batch)
         for name in ("chart_events", "site_users")
     )
-    return start(updates(audience.user_totals(*arriving), process), out_dir, "audience", pace)
+    writer = audience.arrivals(*arriving).writeStream.foreachBatch(process)
+    return start(writer, out_dir, "audience", pace)
 
 
 def audience_metrics(spark: SparkSession, out_dir: str) -> KeyedTable:

@@ -18,7 +18,12 @@ def restate(details: KeyedTable, rows: DataFrame, totals: KeyedTable, changes: D
     a stopped batch comes again, either that label shows that its changes were added, or the details
     were written too and it has no changes left.
     """
-    label = f"after{details.last_write().number}"
+    add_once(totals, changes, f"after{details.last_write().number}")
+    details.merge(rows)
+
+
+def add_once(totals: KeyedTable, changes: DataFrame, label: str) -> None:
+    """Add ``changes`` to ``totals`` in a write with this ``label``, unless the last one has it."""
     if totals.last_write().label != label:
         changes = changes.select(*totals.schema.names)
         if totals.exists():
@@ -28,4 +33,3 @@ def restate(details: KeyedTable, rows: DataFrame, totals: KeyedTable, changes: D
         summed = materialize(changes.groupBy(*totals.keys).agg(*sums))
         remaining = summed.where(" OR ".join(f"{field.name} <> 0" for field in figures))
         totals.merge(remaining, cleared=summed, label=label)
-    details.merge(rows)

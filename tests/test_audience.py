@@ -4,8 +4,11 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from quayside import streaming
+from quayside.sinks.keyed import KeyedTable
+from quayside.sinks.log import AppendLog
 from quayside.streaming import enrichment
 from quayside.streaming.audience import audience_metrics, start_audience_metrics
 from quayside.streaming.runner import Pace, start
@@ -61,6 +64,45 @@ def test_a_changed_profile_reads_neither_events_nor_the_other_users(spark, data,
     assert cost.read_rows < 5000 and cost.shuffled_rows < 100
 
 
+def test_earlier_days_are_neither_shuffled_for_events_nor_rewritten_for_profiles(spark, data, out):
+    users = range(100)
+    history = [event("view", user, at(days=day)) for user in users for day in range(200)]
+    land(land(data, "site_users", []), "chart_events", history)
+    streaming.stream_audience_metrics(spark, data, out)
+    with measured(spark) as new_day:
+        land(data, "chart_events", [event("view", user, at(days=200)) for user in users])
+        streaming.stream_audience_metrics(spark, data, out)
+    with measured(spark) as new_plans:
+        land(data, "site_users", [profile(user, "pro") for user in users])
+        metrics = streaming.stream_audience_metrics(spark, data, out)
+    assert tuples(metrics, "plan", "n_views", "n_users") == [("pro", 100, 100)] * 201
+    assert new_day.shuffled_rows < 2000 and new_plans.written_rows < 2000
+
+
+def test_a_batch_that_stops_after_each_of_its_writes_counts_once(spark, data, out, monkeypatch):
+    def stopping(write):
+        def write_and_stop(sink, *args, **options):
+            write(sink, *args, **options)
+            if (step := (sink.path, options.get("label"))) not in stopped:
+                stopped.add(step)
+                raise RuntimeError("stopped by the test")
+
+        return write_and_stop
+
+    stopped, first = set(), [event("view", 1, START), event("view", None, START)]
+    land(land(data, "site_users", [profile(1, "free")]), "chart_events", first)
+    streaming.stream_audience_metrics(spark, data, out)
+    later = [event("click", 1, START), event("click", None, START), event("view", 1, at(days=1))]
+    land(land(data, "site_users", [profile(1, "pro", 1)]), "chart_events", first + later * 2)
+    monkeypatch.setattr(KeyedTable, "merge", stopping(KeyedTable.merge))
+    monkeypatch.setattr(AppendLog, "append_unseen", stopping(AppendLog.append_unseen))
+    for _ in range(5):
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            streaming.stream_audience_metrics(spark, data, out)
+    expected = [(TODAY, None, 1, 1, 0), (TODAY, "pro", 1, 1, 1), (TOMORROW, "pro", 1, 0, 1)]
+    assert tuples(streaming.stream_audience_metrics(spark, data, out).drop("country")) == expected
+
+
 @pytest.mark.parametrize(
     ("refresh", "second"), [(False, (False, None, None)), (True, (True, "pro", "Shop"))]
 )
