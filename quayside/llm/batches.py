@@ -6,16 +6,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import bounds_of, run_bounds
+from quayside.operators.arrow import limit_batches
 from quayside.operators.execution import spread
 
 # The arrays made from this much text still fit a core's cache.
 PORTION_BYTES = 1 << 20
 _ROW_BYTES = 64
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def readable_text() -> Column:
@@ -47,7 +47,7 @@ def with_text_fields(
         cuts = portions(_row_sizes(texts), portion_bytes)
         return pa.concat_arrays([function(texts[cut]) for cut in cuts])
 
-    _limit_batches(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     # A generator is computed once, however many filters later use its columns.
     added = F.inline(F.array(from_text(readable_text())))
     return docs.drop(*from_text.returnType.names).select("*", added)
@@ -66,7 +66,7 @@ def map_texts(
             for cut in portions(_row_sizes(batch["text"]), portion_bytes):
                 yield function(batch[cut])
 
-    _limit_batches(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     return docs.mapInArrow(from_texts, schema)
 
 
@@ -84,7 +84,7 @@ def fold_texts(
             texts[cut] for texts in columns for cut in portions(_row_sizes(texts), portion_bytes)
         )
 
-    _limit_batches(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     return docs.select(readable_text()).mapInArrow(from_texts, schema)
 
 
@@ -113,7 +113,7 @@ def map_groups(
         for batch in unfinished:
             yield from function(batch, group_bounds(batch))
 
-    _limit_batches(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     return spread(rows, *keys).sortWithinPartitions(*keys).mapInArrow(from_groups, schema)
 
 
@@ -131,8 +131,3 @@ def in_tiles(members: DataFrame, identity: str, n_stripes: Column) -> DataFrame:
 
 def _row_sizes(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
-
-
-def _limit_batches(spark: SparkSession) -> None:
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, "7m")

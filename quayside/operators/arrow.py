@@ -6,30 +6,46 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
+# As Python objects, values and their results take several times the room that they do in Arrow.
+PORTION_BYTES = 256 << 10
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the bytes that Spark sends to Python at once, unless the session has its own bound."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "7m")
+
+
 def map_column(
     rows: DataFrame, source: str, target: str, data_type: str, function: Callable[[Any], Any]
 ) -> DataFrame:
     """Replace the column ``source`` by ``target``, which is ``function`` of it.
 
-    Spark cannot look into this step, so filter the rows and choose the columns before it.
+    Spark cannot look into this step, so filter the rows and choose the columns before it. A task
+    holds Python objects for about ``PORTION_BYTES`` of rows at a time, or for one larger row.
     """
     field = StructField(target, DataType.fromDDL(data_type))
     arrow_type = to_arrow_type(field.dataType)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = [function(value) for value in batch.column(source).to_pylist()]
-            yield batch.append_column(target, pa.array(results, arrow_type)).drop_columns(source)
-
+            if batch.num_rows > 1 and batch.nbytes > PORTION_BYTES:
+                half = batch.num_rows // 2
+                yield from convert(iter([batch[:half], batch[half:]]))
+                continue
+            results = pa.array([function(value) for value in batch[source].to_pylist()], arrow_type)
+            yield batch.append_column(target, results).drop_columns(source)
+
+    limit_batches(rows.sparkSession)
     kept = [column for column in rows.schema if column.name != source]
     return rows.mapInArrow(convert, StructType([*kept, field]))

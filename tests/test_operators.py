@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators import constraints, dedup, joins, merge
+from quayside.operators.arrow import map_column
 from quayside.operators.components import connected_components
 from quayside.operators.execution import together
 from quayside.operators.fuzzy import closest_candidates
@@ -166,3 +167,22 @@ def test_the_as_of_join_finds_what_comparing_all_pairs_finds(forward):
         forward=forward,
     )
     assert tuples(found, "id", "nearest_id", "gap_micros") == expected
+
+
+def test_a_mapped_column_is_held_in_python_a_portion_at_a_time(spark):
+    class Result(dict):
+        n_alive = 0
+
+        def __init__(self, html):
+            type(self).n_alive += 1
+            self.update(length=html and len(html), n_alive=self.n_alive)
+
+        def __del__(self):
+            type(self).n_alive -= 1
+
+    size = "CASE id WHEN 7 THEN 1000000 WHEN 8 THEN NULL ELSE 10000 END AS size"
+    pages = spark.range(1000, numPartitions=1).selectExpr("id", size, "repeat('x', size) AS html")
+    mapped = map_column(pages, "html", "result", "STRUCT<length: INT, n_alive: INT>", Result)
+    ids, sizes, lengths, n_alive = zip(*tuples(mapped, "id", "size", "result.*"))
+    assert ids == tuple(range(1000)) and lengths == sizes
+    assert max(n_alive) < 30
