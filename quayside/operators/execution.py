chart_sessions_load: shuffle an ordinary user's events only once

Symptom: chart_sessions_load shuffled about ten times the bytes that it read.
Evidence: On 0.03 GB it wrote and read 329 MB in 8 exchanges. Every user went through the time slots that only very busy users need, and summing by slot hardly shrank the rows (1,433,035 to 1,323,176).
Fix: Count the events by hash bucket of the user first. Ordinary users are partitioned once, and are deduplicated, ordered and summed in that task; users too large for a task keep the slots.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 634 -> 370 s, shuffle 3.33 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.80 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 470 -> 137 MB; at 6 GB of input CPU 2101 -> 1515 s, shuffle 20.20 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 4.75 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 839 -> 638 MB; with hot keys, at 1 GB of input CPU 581 -> 649 s, shuffle 3.01 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.77 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 369 -> 137 MB.

@@ -1,6 +1,6 @@
 """Keeping, spreading and overlapping the work of a job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 
 from quayside.session import shared_folder
 
+# A key is crowded if it alone has more than this share of the rows of an average task.
+CROWDED_SHARE = 0.25
+BUCKETS_PER_TASK = 16
+ROWS_WORTH_A_TASK = 10_000
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where no lost executor takes them."""
@@ -50,6 +55,25 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
+def split_crowded(rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, partitioned by key, and apart from them those of crowded keys.
+
+    Windows and aggregates within an ordinary key then need no further shuffle. As one task does all
+    those steps, a large table gets twice the session's partitions, to keep each task's memory down.
+
+    The rows are counted by hash bucket, so there are a few counts per task, however many the keys.
+    A small key that shares a bucket with a crowded one goes along with it.
+    """
+    most_tasks = 2 * shuffle_width(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(most_tasks * BUCKETS_PER_TASK))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    n_rows = sum(sizes.values())
+    n_tasks = min(most_tasks, n_rows // ROWS_WORTH_A_TASK + 1)
+    limit = CROWDED_SHARE * n_rows / n_tasks
+    is_crowded = bucket.isin([number for number, size in sizes.items() if size > limit])
+    return rows.where(~is_crowded).repartition(n_tasks, *keys), rows.where(is_crowded)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.execution import materialize
+from quayside.operators.execution import materialize, split_crowded
 from quayside.operators.joins import lookup
 from quayside.plans.events import IS_CLICK, IS_COUNTABLE, IS_VIEW, once_each, type_counts
 
@@ -23,29 +23,55 @@ def sessions(events: DataFrame, gap: timedelta) -> DataFrame:
     Events are ordered by time, then id. A session takes its id, chart and device from its first
     event, and has ``converted`` if a click follows a view.
 
-    Time is cut into slots so short that no session can end inside one. Events are summed up by slot
-    and chart, and only the slots are put in order, so no task holds all the events of a busy user
-    or of a long session.
+    Most users' events are shuffled once, by user, and all else happens within that task. Those of a
+    user with too many for one task are summed up by time slot before they meet.
     """
     reach = gap // timedelta(microseconds=1)
     if reach < 0:
         raise ValueError("The gap that ends a session cannot be negative.")
     counted = events.where(f"{IS_COUNTABLE} AND user_id IS NOT NULL")
-    pieces = materialize(
-        once_each(counted, "user_id", "event_time", "event_type", "chart", "device")
-        .withColumn("clock", F.unix_micros("event_time"))
-        .groupBy("user_id", F.expr(f"clock - pmod(clock, {reach + 1}L) AS slot"), "chart")
-        .agg(
-            F.expr("min(struct(event_time, event_id, chart, device)) AS entry"),
-            F.expr("max(event_time) AS ended_at"),
-            F.expr(f"min(if({IS_VIEW}, struct(event_time, event_id), NULL)) AS first_view"),
-            F.expr(f"max(if({IS_CLICK}, struct(event_time, event_id), NULL)) AS last_click"),
-            *type_counts(),
-        )
+    ordinary, busy = split_crowded(counted, "user_id")
+    return _by_event(ordinary, reach).unionByName(_by_slot(busy, reach))
+
+
+def _by_event(events: DataFrame, reach: int) -> DataFrame:
+    """The sessions, found by putting all of a user's events in order."""
+    numbered = _with_session(_timed(events), "clock", "clock", reach)
+    return _sum_up(_pieces(numbered, "session"))
+
+
+def _by_slot(events: DataFrame, reach: int) -> DataFrame:
+    """The sessions, found without any task holding all the events of a user or of a session.
+
+    Time is cut into slots so short that no session can end inside one. Events are summed up by slot
+    and chart, and only the slots are put in order.
+    """
+    slotted = _timed(events).withColumn("slot", F.expr(f"clock - pmod(clock, {reach + 1}L)"))
+    pieces = materialize(_pieces(slotted, "slot"))
+    return _sum_up(lookup(pieces, _number_slots(pieces, reach), ["user_id", "slot"], "inner"))
+
+
+def _timed(events: DataFrame) -> DataFrame:
+    """Each event once, with its time in microseconds as ``clock``."""
+    unique = once_each(events, "user_id", "event_time", "event_type", "chart", "device")
+    return unique.withColumn("clock", F.unix_micros("event_time"))
+
+
+def _pieces(events: DataFrame, stretch: str) -> DataFrame:
+    """The events summed up by user, chart and a ``stretch`` of time within one session."""
+    return events.groupBy("user_id", stretch, "chart").agg(
+        F.expr("min(struct(event_time, event_id, chart, device)) AS entry"),
+        F.expr("max(event_time) AS ended_at"),
+        F.expr(f"min(if({IS_VIEW}, struct(event_time, event_id), NULL)) AS first_view"),
+        F.expr(f"max(if({IS_CLICK}, struct(event_time, event_id), NULL)) AS last_click"),
+        *type_counts(),
     )
+
+
+def _sum_up(pieces: DataFrame) -> DataFrame:
+    """One row per session, from pieces that have its number."""
     return (
-        lookup(pieces, _number_slots(pieces, reach), ["user_id", "slot"], "inner")
-        .groupBy("user_id", "session")
+        pieces.groupBy("user_id", "session")
         .agg(
             F.expr("min(entry) AS entry"),
             F.expr("max(ended_at) AS ended_at"),
@@ -75,7 +101,12 @@ def _number_slots(pieces: DataFrame, reach: int) -> DataFrame:
         F.expr("unix_micros(min(entry.event_time)) AS opened"),
         F.expr("unix_micros(max(ended_at)) AS closed"),
     )
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    pause = F.col("opened") - F.lag("closed").over(in_order)
-    marked = slots.withColumn("after_gap", pause > reach)
-    return marked.select("user_id", "slot", F.count_if("after_gap").over(in_order).alias("session"))
+    return _with_session(slots, "opened", "closed", reach).select("user_id", "slot", "session")
+
+
+def _with_session(rows: DataFrame, opened: str, closed: str, reach: int) -> DataFrame:
+    """Add ``session``: how often the user has paused for over ``reach`` before a row has opened."""
+    in_order = Window.partitionBy("user_id").orderBy(opened)
+    pause = F.col(opened) - F.lag(closed).over(in_order)
+    marked = rows.withColumn("after_gap", pause > reach)
+    return marked.withColumn("session", F.count_if("after_gap").over(in_order))

@@ -1,8 +1,10 @@
+import math
 import sys
 
 import pytest
 
 from quayside import build_session
+from quayside.operators import execution
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -59,3 +61,9 @@ def setting(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture(params=[math.inf, 0], ids=["ordinary", "crowded"])
+def either_kind_of_key(request, monkeypatch):
+    """Runs a test with no key taken for crowded, and again with every key."""
+    monkeypatch.setattr(execution, "CROWDED_SHARE", request.param)

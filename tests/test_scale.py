@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quayside import jobs, streaming
 from quayside.jobs.listing_store import open_store
 from quayside.operators.dedup import latest
+from quayside.operators.execution import split_crowded
 from quayside.operators.joins import counted_keys, lookup, matching, optional_lookup
 from quayside.plans import event_reports, events
 from quayside.sinks.keyed import KeyedTable
@@ -122,6 +123,16 @@ def test_events_without_a_user_are_spread_over_tasks(spark, as_if_large, setting
     assert largest_share_of_a_task(enriched) < 0.05
 
 
+def test_crowded_keys_are_set_apart_and_the_others_spread_evenly(spark):
+    key = "CASE id % 5 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS k"
+    rows = spark.range(200_000).selectExpr(key)
+    ordinary, crowded = split_crowded(rows, "k")
+    assert crowded.where("k = 0 OR k IS NULL").count() == 80_000
+    assert crowded.count() == 200_000 - ordinary.count() < 82_000
+    assert largest_share_of_a_task(ordinary) < 0.07
+    assert [part.count() for part in split_crowded(rows.limit(0), "k")] == [0, 0]
+
+
 def test_a_burst_of_one_user_on_one_chart_is_attributed_by_many_tasks(spark, as_if_large, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     one_hour = spark.range(36_000).selectExpr(

@@ -5,7 +5,7 @@ from quayside.plans.sessions import sessions
 from tests.support import START, at, event, land, measured, tuples
 
 
-def test_only_a_pause_of_more_than_the_gap_ends_a_session(spark, data):
+def test_only_a_pause_of_more_than_the_gap_ends_a_session(spark, data, either_kind_of_key):
     last = at(minutes=90, microseconds=1)
     rows = [
         event("click", 1, START, event_id=1, chart=None),
@@ -23,6 +23,17 @@ def test_only_a_pause_of_more_than_the_gap_ends_a_session(spark, data):
     ]
 
 
+def test_rows_that_share_an_id_count_once_only_if_they_are_copies(spark, data, either_kind_of_key):
+    first = event("view", 1, START, event_id=1, chart=None)
+    rows = [first, first, first | {"event_type": "click"}, first | {"user_id": 2}]
+    rows += [first | {"event_time": at(minutes=31), "chart": ""}]
+    assert tuples(jobs.chart_sessions_load(spark, land(data, "chart_events", rows))) == [
+        (1, 1, START, START, None, None, 1, 1, 0, False),
+        (1, 1, at(minutes=31), at(minutes=31), "", None, 1, 0, 1, False),
+        (1, 2, START, START, None, None, 1, 0, 0, False),
+    ]
+
+
 def test_a_late_event_joins_two_sessions_and_leaves_no_stale_one(spark, data, out):
     def after(minutes, **options):
         land(data, "chart_events", [event("view", 1, at(minutes=n), event_id=n) for n in minutes])
@@ -48,3 +59,18 @@ def test_the_events_of_one_endless_session_are_summed_before_they_meet(spark):
     assert found == [(0, 200_000, 3)]
     # Each event is shuffled once, by its id, to remove copies.
     assert cost.shuffled_rows < 210_000
+
+
+def test_the_events_of_ordinary_users_are_shuffled_once(spark):
+    events = spark.range(60_000).selectExpr(
+        "id AS event_id",
+        "timestamp_seconds(id) AS event_time",
+        "if(id % 5 = 0, 0, id % 5000) AS user_id",
+        "'view' AS event_type",
+        "'plans' AS chart",
+        "'phone' AS device",
+    )
+    with measured(spark) as cost:
+        found = tuples(sessions(events, timedelta(minutes=30)), "n_views")
+    assert found == [(1,)] * 48_000 + [(12_000,)]
+    assert cost.shuffled_rows < 70_000
