attribute_clicks_to_views: keep time slots for crowded keys only

Symptom: attribute_clicks_to_views shuffled about six times the bytes that it read.
Evidence: On 0.03 GB it wrote and read 181 MB in 4 exchanges, each with nearly every event. Ten-second slots protect against bursts, but leave an ordinary user about one row per event (1,401,797 slots from 1,639,316 rows).
Fix: Partition ordinary pairs of user and chart once and search each in one window, then remove copies from the clicks alone. Pairs too large for a task are still deduplicated first and cut into slots.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 323 -> 401 s, shuffle 1.93 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.68 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 117 MB; at 6 GB of input CPU 1139 -> 899 s, shuffle 11.77 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 4.06 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 805 -> 570 MB; with hot keys, at 1 GB of input CPU 399 -> 432 s, shuffle 1.92 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.67 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -64,7 +64,7 @@ def with_nearest(
     sought: Column,
     within: timedelta,
     forward: bool = False,
-    slot: timedelta = timedelta(seconds=10),
+    slot: timedelta | None = timedelta(seconds=10),
 ) -> DataFrame:
     """An as-of join within one table: the ``seeking`` rows, each with its nearest ``sought`` row.
 
@@ -74,34 +74,31 @@ def with_nearest(
 
     Time is cut into slots that are worked on apart, so even a burst of one key spreads over many
     tasks. A table with a row per slot hands the last sought row on to the later slots within its
-    reach, and no pairs are ever formed.
+    reach, and no pairs are ever formed. Where no key is crowded, a ``slot`` of ``None`` saves that
+    table: each key is worked on whole, and rows that are partitioned by key are not shuffled.
     """
-    reach, width = (span // timedelta(microseconds=1) for span in (within, slot))
+    reach = within // timedelta(microseconds=1)
     placeable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in [*keys, time]))
     clock = -F.unix_micros(time) if forward else F.unix_micros(time)
     placed = events.where(seeking | (sought & placeable)).withColumns(
         {
             "clock": clock,
-            # Rows that can match nothing are scattered, so that nulls make no hot group.
-            "slot": F.when(placeable, F.floor(clock / width)).otherwise(F.xxhash64(identity)),
             "offer": F.when(sought & placeable, F.struct(clock.alias("clock"), identity)),
             "is_seeking": seeking,
         }
     )
-    earlier = Window.partitionBy(*keys).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    handed_on = (
-        placed.where(placeable)
-        .groupBy(*keys, "slot")
-        .agg(F.max("offer").alias("offer"), F.max("is_seeking").alias("has_seeker"))
-        .withColumn("offer", F.max("offer").over(earlier))
-        .where(f"has_seeker AND slot * {width} - offer.clock <= {reach}")
-        .select(*keys, "slot", "offer", "offer.clock")
-    )
-    so_far = Window.partitionBy(*keys, "slot").orderBy("clock")
+    groups = list(keys)
+    if slot is not None:
+        width = slot // timedelta(microseconds=1)
+        # Rows that can match nothing are scattered, so that nulls make no hot group.
+        number = F.when(placeable, F.floor(clock / width)).otherwise(F.xxhash64(identity))
+        placed, groups = placed.withColumn("slot", number), [*keys, "slot"]
+        handed_on = _handed_on(placed.where(placeable), keys, width, reach)
+        placed = placed.unionByName(handed_on, allowMissingColumns=True)
+    so_far = Window.partitionBy(*groups).orderBy("clock")
     gap = F.col("clock") - F.col("nearest.clock")
     return (
-        placed.unionByName(handed_on, allowMissingColumns=True)
-        .withColumn("nearest", F.max("offer").over(so_far))
+        placed.withColumn("nearest", F.max("offer").over(so_far))
         .where("is_seeking")
         .select(
             *events.columns,
@@ -109,3 +106,15 @@ def with_nearest(
             F.when(gap <= reach, gap).alias("gap_micros"),
         )
     )
+
+
+def _handed_on(slotted: DataFrame, keys: Sequence[str], width: int, reach: int) -> DataFrame:
+    """For each slot with a seeking row, the last offer of the earlier slots, if within reach."""
+    earlier = Window.partitionBy(*keys).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        slotted.groupBy(*keys, "slot")
+        .agg(F.max("offer").alias("offer"), F.max("is_seeking").alias("has_seeker"))
+        .withColumn("offer", F.max("offer").over(earlier))
+        .where(f"has_seeker AND slot * {width} - offer.clock <= {reach}")
+        .select(*keys, "slot", "offer", "offer.clock")
+    )

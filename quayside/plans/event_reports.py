@@ -5,10 +5,12 @@ and a hot user is reduced to one row per task before any shuffle.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.execution import split_crowded
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import with_nearest
 from quayside.plans.events import (
@@ -74,17 +76,27 @@ def product_clicks(events: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def attribute_clicks(events: DataFrame, within: timedelta) -> DataFrame:
-    """Each click with the same user's last view of the same chart, if that was recent enough."""
-    columns = ["event_time", "event_type", "user_id", "chart", "link_id"]
-    return with_nearest(
-        once_each(events.where(IS_VIEW_OR_CLICK), *columns),
-        ["user_id", "chart"],
+    """Each click with the same user's last view of the same chart, if that was recent enough.
+
+    The views of an ordinary user and chart are shuffled once. Copies of a view change nothing, so
+    only the clicks are rid of theirs. Crowded pairs lose their copies first, and go by time slots.
+    """
+    keys = ["user_id", "chart"]
+    columns = ["event_time", "event_type", *keys, "link_id"]
+    with_view = partial(
+        with_nearest,
+        keys=keys,
         time="event_time",
         identity="event_id",
         seeking=F.expr(IS_CLICK),
         sought=F.expr(IS_VIEW),
         within=within,
-    ).selectExpr(
+    )
+    ordinary, crowded = split_crowded(events.where(IS_VIEW_OR_CLICK), *keys)
+    # The clicks move on to tasks of their own, so that none holds them beside its sorted events.
+    clicks = with_view(ordinary, slot=None).repartition("event_id")
+    unique = once_each(clicks, *columns, "nearest_id", "gap_micros")
+    return unique.unionByName(with_view(once_each(crowded, *columns))).selectExpr(
         "event_id AS click_id",
         "user_id",
         "chart",

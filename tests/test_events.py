@@ -143,7 +143,7 @@ def test_clicks_without_a_product_form_a_group_of_their_own(spark, data):
     ]
 
 
-def test_a_click_takes_the_last_view_of_the_half_hour_before_it(spark, data):
+def test_a_click_takes_the_last_view_of_the_half_hour_before_it(spark, data, either_kind_of_key):
     views = [event("view", user, START, event_id=n) for n, user in [(1, 1), (2, 1), (3, None)]]
     times = [START, at(microseconds=1999), at(minutes=30), at(minutes=30, microseconds=1)]
     times += [at(microseconds=-1), None]
@@ -160,6 +160,19 @@ def test_a_click_takes_the_last_view_of_the_half_hour_before_it(spark, data):
     ]
 
 
+def test_clicks_that_share_an_id_count_once_only_if_they_are_copies(
+    spark, data, either_kind_of_key
+):
+    view, click = event("view", 1, START, event_id=1), event("click", 1, START, event_id=2)
+    rows = [view, click, click | {"event_time": at(microseconds=1)}, click | {"chart": None}]
+    land(data, "chart_events", [*rows, view | {"chart": None}] * 2)
+    attributed = jobs.attribute_clicks_to_views(spark, data)
+    assert tuples(attributed, "click_id", "chart", "view_id", "delay_ms") == [
+        (2, None, None, None),
+        *[(2, "plans", 1, 0)] * 2,
+    ]
+
+
 def test_an_event_may_fail_several_quality_checks(spark, data):
     rows = [
         event("click", 1, at(hours=-1), received_at=START, link_id=1),

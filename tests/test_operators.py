@@ -138,8 +138,9 @@ def test_a_hot_group_is_numbered_and_windowed_across_slices_and_blocks():
     )
 
 
+@pytest.mark.parametrize("slotting", [{}, {"slot": None}])
 @pytest.mark.parametrize("forward", [False, True])
-def test_the_as_of_join_finds_what_comparing_all_pairs_finds(forward):
+def test_the_as_of_join_finds_what_comparing_all_pairs_finds(forward, slotting):
     generator = random.Random(4)
     minutes = [None, *range(0, 1500, 10)]
     rows = [
@@ -165,6 +166,7 @@ def test_the_as_of_join_finds_what_comparing_all_pairs_finds(forward):
         sought=~F.col("seeks"),
         within=timedelta(minutes=30),
         forward=forward,
+        **slotting,
     )
     assert tuples(found, "id", "nearest_id", "gap_micros") == expected
 

@@ -149,6 +149,22 @@ def test_a_burst_of_one_user_on_one_chart_is_attributed_by_many_tasks(spark, as_
     assert largest_share_of_a_task(right) < 0.1
 
 
+def test_the_views_of_ordinary_users_are_shuffled_once_for_attribution(spark):
+    visits = spark.range(50_000).selectExpr(
+        "id AS event_id",
+        "timestamp_seconds(id * 60) AS event_time",
+        "if(id % 10 = 9, 'click', 'view') AS event_type",
+        "id DIV 100 AS user_id",
+        "string(id DIV 10 % 10) AS chart",
+        "1 AS link_id",
+    )
+    with measured(spark) as cost:
+        attributed = event_reports.attribute_clicks(visits, timedelta(minutes=30))
+        found = tuples(attributed, "click_id", "view_id")
+    assert found == [(n, n - 1) for n in range(9, 50_000, 10)]
+    assert cost.shuffled_rows < 70_000
+
+
 @pytest.mark.parametrize(
     ("name", "source"), [("split_responses", "api_responses"), ("ads_fact_load", "ad_feed")]
 )
