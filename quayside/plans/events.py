@@ -11,6 +11,7 @@ from quayside.functions.links import without_query_or_fragment
 from quayside.functions.privacy import pseudonym
 from quayside.operators.constraints import check, not_null
 from quayside.operators.dedup import latest
+from quayside.operators.execution import split_crowded
 from quayside.operators.joins import optional_lookup
 
 IS_VIEW = "event_type = 'view'"
@@ -84,9 +85,15 @@ def segments(events: DataFrame, users: DataFrame, rules: dict[str, str] = SEGMEN
 
 
 def check_events(events: DataFrame) -> DataFrame:
-    """One row per event with its number of ``copies``, checked for having a time and a type."""
+    """One row per event with its number of ``copies``, checked for having a time and a type.
+
+    An ordinary user's events end up in one partition, so counts per user are complete before they
+    are shuffled. Those of a crowded user are spread by their ids.
+    """
     kept = ["event_id", "event_time", "event_type", "user_id", "chart", "link_id"]
-    counted = events.groupBy(*kept).agg(F.expr("count(*) - 1 AS copies"))
+    copies = F.expr("count(*) - 1 AS copies")
+    ordinary, crowded = split_crowded(events, "user_id")
+    counted = ordinary.groupBy(*kept).agg(copies).unionByName(crowded.groupBy(*kept).agg(copies))
     return check(counted, not_null(["event_time", "event_type"]))
 
 

@@ -19,7 +19,7 @@ def metadata(data):
     )
 
 
-def test_the_load_accounts_for_every_row_and_can_be_repeated(spark, data, out):
+def test_the_load_accounts_for_every_row_and_can_be_repeated(spark, data, out, either_kind_of_key):
     sound = [
         event("click", 1, START, link_id=1), event("view", None, START), event("View", 2, START)
     ]
@@ -38,6 +38,16 @@ def test_the_load_accounts_for_every_row_and_can_be_repeated(spark, data, out):
     assert not {"name", "email"} & set(spark.read.parquet(f"{out}/user_segments").columns)
 
 
+def test_the_load_keeps_rows_that_share_an_id_but_differ(spark, data, out, either_kind_of_key):
+    first = event("view", 1, START, event_id=1)
+    land(data, "chart_events", [first, first, first | {"user_id": None}, first | {"chart": None}])
+    assert tuples(jobs.events_batch_load(spark, data, out), "user_id", "chart", "segment") == [
+        (None, "plans", "anonymous"),
+        (1, None, "viewer"),
+        (1, "plans", "viewer"),
+    ]
+
+
 def test_the_load_fails_if_a_join_multiplies_events(spark, data, out):
     land(data, "affiliate_links", [{"link_id": 1, "url": "https://second.example"}])
     land(data, "chart_events", [event("click", 1, START, link_id=1)])

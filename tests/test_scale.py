@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside import jobs, streaming
 from quayside.jobs.listing_store import open_store
 from quayside.operators.dedup import latest
-from quayside.operators.execution import split_crowded
+from quayside.operators.execution import materialize, split_crowded
 from quayside.operators.joins import counted_keys, lookup, matching, optional_lookup
 from quayside.plans import event_reports, events
 from quayside.sinks.keyed import KeyedTable
@@ -133,6 +133,24 @@ def test_crowded_keys_are_set_apart_and_the_others_spread_evenly(spark):
     assert [part.count() for part in split_crowded(rows.limit(0), "k")] == [0, 0]
 
 
+def test_checked_events_are_counted_per_user_before_they_are_shuffled_again(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    views = spark.range(50_000).selectExpr(
+        "id AS event_id",
+        "timestamp_seconds(id) AS event_time",
+        "'view' AS event_type",
+        "if(id % 5 = 0, 0, id % 5000) AS user_id",
+        "string(id % 3) AS chart",
+        "id % 7 AS link_id",
+    )
+    checked = materialize(events.check_events(views))
+    with measured(spark) as cost:
+        found = tuples(events.segments(checked, views.select("user_id").limit(0)), "n_views")
+    assert found == [(10,)] * 4000 + [(10_000,)]
+    assert cost.shuffled_rows < 5000
+    assert largest_share_of_a_task(checked.where("user_id = 0")) < 0.2
+
+
 def test_a_burst_of_one_user_on_one_chart_is_attributed_by_many_tasks(spark, as_if_large, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     one_hour = spark.range(36_000).selectExpr(
